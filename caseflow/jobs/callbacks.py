@@ -1,0 +1,22 @@
+"""Tickets for members who asked to be called back."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from caseflow.operators.chat import callback_tickets
+from caseflow.sources.tables import CASES, CHATS, Table
+from caseflow.sources.warehouse import Warehouse
+
+TICKETS = Table(
+    "callback_tickets",
+    """request_id bigint, session_id string, case_id string, phone string, call_by timestamp, case_status string,
+    phone_on_file string, earlier_requests bigint""",
+    key=("request_id",),
+)
+
+
+def open_tickets(warehouse: Warehouse) -> DataFrame:
+    """Append a ticket for each escalation that has none; returns all tickets."""
+    warehouse.insert(TICKETS, callback_tickets(warehouse.read(CHATS), warehouse.read(CASES)))
+    return warehouse.read(TICKETS)

@@ -1,0 +1,49 @@
+"""The whole life of a case in one restartable run."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caseflow.functions.scores import REVIEW_THRESHOLD
+from caseflow.jobs.intake import DEFAULT_BUCKET, accept_uploads, open_cases
+from caseflow.jobs.review import apply_decisions, apply_reviews
+from caseflow.operators.audit import EVENT_ORDER
+from caseflow.operators.cases import current_cases
+from caseflow.operators.keyed import stacked
+from caseflow.operators.statuses import status_events
+from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, DOCUMENTS, FIELDS
+from caseflow.sources.warehouse import Warehouse
+from caseflow.streaming.worker import ExtractionWorker
+
+
+def run_lifecycle(
+    warehouse: Warehouse, requests: DataFrame, threshold: float = REVIEW_THRESHOLD, bucket: str = DEFAULT_BUCKET
+) -> None:
+    """Run intake, upload, extraction, review and decision; each stage sees what the earlier ones stored.
+
+    A case ends with the status of its latest event, whichever stage applied it.
+    """
+    open_cases(warehouse, requests)
+    accept_uploads(warehouse, requests, bucket)
+    ExtractionWorker(warehouse, threshold).start().awaitTermination()
+    apply_reviews(warehouse, requests)
+    apply_decisions(warehouse, requests)
+
+
+def reconciliation(warehouse: Warehouse) -> DataFrame:
+    """Per case: its rows in each table, and whether its status is the one that the audit trail ends with."""
+    counted = {"documents": DOCUMENTS, "fields": FIELDS, "corrections": CORRECTIONS, "audit_events": AUDIT}
+    children = [
+        table.once(warehouse.read(table), "case_id").select("case_id", F.lit(True).alias(name))
+        for name, table in counted.items()
+    ]
+    logged = status_events(warehouse.read(AUDIT)).select("case_id", F.struct(*EVENT_ORDER, "status").alias("event"))
+    totals = stacked(children).groupBy("case_id").agg(*[F.count(name).alias(name) for name in counted])
+    return (
+        current_cases(warehouse.read(CASES), "status", "updated_at")
+        .join(totals, "case_id", "left")
+        .join(logged.groupBy("case_id").agg(F.max("event")["status"].alias("logged_status")), "case_id", "left")
+        .fillna(0)
+        .withColumn("consistent", F.col("status").eqNullSafe(F.col("logged_status")))
+    )
