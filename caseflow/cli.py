@@ -10,8 +10,11 @@ from datetime import date, datetime, timezone
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from pyspark.sql import DataFrame, SparkSession
+
 from caseflow.plans import all_queries
 from caseflow.session import build_session
+from caseflow.sources.tables import INPUT_TABLES
 from caseflow.sources.warehouse import Warehouse
 
 
@@ -21,6 +24,13 @@ def instant(text: str) -> datetime:
     return parsed.astimezone(timezone.utc) if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+def sql(spark: SparkSession, source: Warehouse, statement: str, values: Mapping[str, object] | None = None) -> DataFrame:
+    """Run a Spark SQL statement over the tables, with values for its :named parameters."""
+    for table in INPUT_TABLES:
+        source.create_view(table)
+    return spark.sql(statement, values)
+
+
 def _reading(annotation) -> dict:
     """How argparse is to read a value of the annotated type."""
     origin = get_origin(annotation)
@@ -36,15 +46,16 @@ def _reading(annotation) -> dict:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="caseflow", description="Run a loan-intake job or report on Spark.")
     commands = parser.add_subparsers(metavar="QUERY", required=True)
-    for name, query in sorted(all_queries().items()):
+    for name, query in sorted({**all_queries(), "sql": sql}.items()):
         command = commands.add_parser(name, help=inspect.getdoc(query), description=inspect.getdoc(query))
         command.set_defaults(query=query)
         command.add_argument("--tables", required=True, help="folder of <table>.parquet; never written")
         command.add_argument("--warehouse", help="folder for everything that jobs store (default: a new one)")
         command.add_argument("--output", help="new folder for the result as Parquet (default: print the first rows)")
         for option in list(inspect.signature(query, eval_str=True).parameters.values())[2:]:
-            flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, default=option.default, help="default: %(default)s", **_reading(option.annotation))
+            optional = {"default": option.default, "help": "default: %(default)s"}
+            usage = {"required": True} if option.default is option.empty else optional
+            command.add_argument(f"--{option.name.replace('_', '-')}", **usage, **_reading(option.annotation))
     return parser
 
 

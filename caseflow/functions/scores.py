@@ -29,7 +29,7 @@ def entity_count() -> Column:
     return F.coalesce(F.array_size("entities.confidence"), F.lit(0)).cast("long")
 
 
-def field_preference() -> Column:
+def field_rank() -> Column:
     """Sort key whose least value marks the best field row: most confident, then newest, then least id."""
     confidence = F.col("confidence")
     return F.struct(confidence.isNull(), -confidence, -F.unix_micros("extracted_at"), "extraction_id")
@@ -38,7 +38,7 @@ def field_preference() -> Column:
 def best_value(field_name: str) -> Column:
     """Aggregate: the best non-null value of the named field in a group of field rows."""
     eligible = (F.col("field_name") == field_name) & F.col("value").isNotNull()
-    return F.min_by("value", F.when(eligible, field_preference()))
+    return F.min_by("value", F.when(eligible, field_rank()))
 
 
 def document_status(score: Column, threshold: float = REVIEW_THRESHOLD) -> Column:

@@ -26,6 +26,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / (DAY // SECOND)).cast("int"))
 
 
+def day_start(day: Column | str) -> Column:
+    """The first instant of a UTC date."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * (DAY // SECOND))
+
+
 def utc_month(instant: Column | str) -> Column:
     """The first day of an instant's UTC month."""
     return F.trunc(utc_day(instant), "month")

@@ -1,25 +1,18 @@
-"""Batch work around extraction: storing fields, retrying, reading again and recovering messages."""
+"""Batch work on the reading service's replies: storing fields, retrying, setting statuses and reading again."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.ids import message_id
 from caseflow.functions.scores import REVIEW_THRESHOLD
-from caseflow.jobs.effects import change_case_statuses, change_document_statuses, live_messages
+from caseflow.jobs.effects import change_case_statuses, change_document_statuses
 from caseflow.operators import extraction
 from caseflow.operators.cases import merge_statuses
 from caseflow.operators.extraction import RetryPolicy
-from caseflow.operators.keyed import lacking
-from caseflow.operators.messages import plan_replay, stuck_documents
-from caseflow.operators.text_fields import Extractor, extract_text_fields, unreadable_uploads
 from caseflow.session import checkpointed, concurrently
-from caseflow.sources.tables import CASES, CHATS, DOCUMENTS, FIELDS, MESSAGES, REPLIES, Table
-from caseflow.sources.warehouse import Warehouse
+from caseflow.sources.tables import CASES, CHATS, DOCUMENTS, FIELDS, REPLIES, Table
+from caseflow.sources.warehouse import Days, Warehouse
 
 PENDING_RETRIES = "pending_retries"
 EXHAUSTED_DOCUMENTS = Table(
@@ -32,18 +25,6 @@ FIELD_VERSIONS = Table(
     "document_id string, call_id bigint, replied_at timestamp, version_id string",
     key=("document_id", "call_id"),
 )
-HANDLED_DEAD_LETTERS = Table(
-    "handled_dead_letters",
-    """message_id bigint, case_id string, document_id string, action string, batch_number bigint, body string,
-    handled_at timestamp""",
-    key=("message_id",),
-)
-UNREADABLE_UPLOADS = Table(
-    "unreadable_uploads",
-    """request_id bigint, received_at timestamp, case_id string, document_type string, content_type string,
-    status string, error string""",
-    key=("request_id",),
-)
 
 
 def store_new_fields(warehouse: Warehouse) -> DataFrame:
@@ -54,14 +35,6 @@ def store_new_fields(warehouse: Warehouse) -> DataFrame:
     return rows
 
 
-def read_text_uploads(
-    warehouse: Warehouse, requests: DataFrame, extractors: Mapping[str, Extractor] | None = None
-) -> DataFrame:
-    """The fields of the text uploads; the files that are not text are set aside as failed."""
-    warehouse.insert(UNREADABLE_UPLOADS, unreadable_uploads(requests))
-    return extract_text_fields(requests, extractors)
-
-
 def schedule_retries(warehouse: Warehouse, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Store which documents are due for another attempt and which have used up theirs; returns all attempts."""
     replies = warehouse.read(REPLIES).drop("entities", "page_count")
@@ -98,35 +71,6 @@ def reextract(warehouse: Warehouse, threshold: float = REVIEW_THRESHOLD) -> Data
     return asked
 
 
-def current_fields(warehouse: Warehouse) -> DataFrame:
+def current_fields(warehouse: Warehouse, days: Days = None) -> DataFrame:
     """The stored fields, of each document's latest version only."""
-    return extraction.latest_version_fields(warehouse.read(FIELDS), warehouse.read(FIELD_VERSIONS))
-
-
-def replay_dead_letters(warehouse: Warehouse, now: datetime, batch_size: int = 100) -> DataFrame:
-    """Handle every new dead letter and republish those that still need it; returns all handled so far.
-
-    The decisions are stored first, invalid bodies included, and the messages follow from the stored decisions.
-    """
-
-    def republished(handled: DataFrame) -> DataFrame:
-        chosen = handled.where(F.col("action") == "republish")
-        # Each batch is a microsecond younger than the last, which keeps them in order on the topic.
-        published_at = F.timestamp_micros(F.unix_micros("handled_at") + F.col("batch_number"))
-        return live_messages(chosen, message_id("replay", "message_id"), published_at, F.col("body"))
-
-    earlier = warehouse.read(HANDLED_DEAD_LETTERS)
-    messages = lacking(warehouse.read(MESSAGES), earlier, ["message_id"]).unionByName(republished(earlier))
-    decided = plan_replay(messages, warehouse.read(FIELDS), batch_size)
-    warehouse.insert(HANDLED_DEAD_LETTERS, decided.withColumn("handled_at", F.lit(now)))
-    handled = warehouse.read(HANDLED_DEAD_LETTERS)
-    warehouse.insert(MESSAGES, republished(handled))
-    return handled
-
-
-def requeue_stuck_documents(warehouse: Warehouse, now: datetime) -> DataFrame:
-    """Publish a message for each overdue document that never had one; returns all overdue documents."""
-    stuck = checkpointed(stuck_documents(*map(warehouse.read, (DOCUMENTS, FIELDS, MESSAGES)), now))
-    lost = stuck.where(F.isnotnull("message"))
-    warehouse.insert(MESSAGES, live_messages(lost, message_id("requeue", "document_id"), F.lit(now), F.col("message")))
-    return stuck
+    return extraction.latest_version_fields(warehouse.read(FIELDS, days), warehouse.read(FIELD_VERSIONS))

@@ -10,11 +10,11 @@ from caseflow.functions.payloads import json_object
 from caseflow.jobs.effects import live_messages, quarantine
 from caseflow.operators.audit import audit_events
 from caseflow.operators.intake import assign_case_ids, intake_answers, parse_applications
-from caseflow.operators.keyed import having, key_set, lacking
+from caseflow.operators.keyed import lacking
 from caseflow.operators.messages import upload_message
-from caseflow.operators.uploads import judge_uploads
+from caseflow.operators.uploads import assess_uploads, with_linked_files
 from caseflow.session import checkpointed, concurrently
-from caseflow.sources.document_files import file_path, write_files
+from caseflow.sources.document_files import INCOMING, file_path, read_incoming_files, write_files
 from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, MESSAGES, Table
 from caseflow.sources.warehouse import Warehouse
 
@@ -56,9 +56,13 @@ def accept_uploads(warehouse: Warehouse, requests: DataFrame, bucket: str = DEFA
     """Store, record, audit and announce each new file, quarantine refused uploads, and answer each request.
 
     Files go to the warehouse's folder ``files``; ``bucket`` is the address under which the reading service finds
-    that folder. A file is stored before its row and the row before its message, so no step points at a missing one.
+    that folder. An upload may also name a file that was staged there in ``incoming/``. A file is stored before its
+    row and the row before its message, so no step points at a missing one.
     """
-    uploads = checkpointed(judge_uploads(requests, warehouse.read(CASES), warehouse.read(DOCUMENTS)))
+    root = warehouse.folder / FILES_FOLDER
+    if (root / INCOMING).exists():
+        requests = with_linked_files(requests, read_incoming_files(warehouse.spark, root.path, bucket))
+    uploads = checkpointed(assess_uploads(requests, warehouse.read(CASES), warehouse.read(DOCUMENTS)))
     new = uploads.where(F.col("upload_status") == "success").withColumns(
         {
             "gcs_uri": F.concat(F.lit(f"{bucket}/"), file_path()),
@@ -73,7 +77,7 @@ def accept_uploads(warehouse: Warehouse, requests: DataFrame, bucket: str = DEFA
 
     def store() -> None:
         contents = requests.where(F.col("route") == "upload").select("request_id", "content")
-        write_files(contents.join(new, "request_id"), (warehouse.folder / FILES_FOLDER).path)
+        write_files(contents.join(new, "request_id"), root.path)
         warehouse.insert(DOCUMENTS, new)
         warehouse.insert(MESSAGES, messages)
 

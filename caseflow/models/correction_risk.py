@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.audit import of_type
-from caseflow.operators.corrections import FIELD, with_corrections
+from caseflow.operators.corrections import with_corrections
 from caseflow.operators.keyed import lookup
 from caseflow.operators.ordered import RunningSum, in_order
 from caseflow.session import checkpointed
@@ -49,24 +49,27 @@ def examples(fields: DataFrame, corrections: DataFrame, audit: DataFrame, test_f
     ``test_from`` are for training. Features come from the field and its document, never from corrections.
     """
     signals = _own_signals()
-    described = FIELDS.once(fields.withColumns(signals), *FIELD, "processor_id", "extracted_at", *signals)
+    reviews = of_type(audit, "REVIEW_COMPLETED").groupBy("case_id").agg(F.max("timestamp").alias("reviewed_at"))
+    period = F.when(F.col("extracted_at") < test_from, "train").otherwise("test")
+    described = checkpointed(
+        lookup(with_corrections(fields, corrections), reviews, ["case_id"]).select(
+            "extraction_id",
+            "document_id",
+            F.when(F.col("reviewed_at") >= F.col("extracted_at"), period).otherwise("unreviewed").alias("split"),
+            F.isnotnull("correction").alias("corrected"),
+            *_CATEGORIES,
+            *[signal.alias(name) for name, signal in signals.items()],
+        )
+    )
     documents = described.groupBy("document_id").agg(
         F.avg("doubt").alias("document_doubt"),
         F.avg("letter_in_number").alias("document_misreads"),
         F.log(F.count("*")).alias("document_size"),
     )
-    reviews = of_type(audit, "REVIEW_COMPLETED").groupBy("case_id").agg(F.max("timestamp").alias("reviewed_at"))
-    period = F.when(F.col("extracted_at") < test_from, "train").otherwise("test")
-    rows = lookup(lookup(with_corrections(described, corrections), documents, ["document_id"]), reviews, ["case_id"])
     hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=_CATEGORY_BUCKETS)
     assembler = VectorAssembler(inputCols=[*signals, *documents.columns[1:], "categories"], outputCol="features")
-    return assembler.transform(hasher.transform(rows)).select(
-        "extraction_id",
-        F.when(F.col("reviewed_at") >= F.col("extracted_at"), period).otherwise("unreviewed").alias("split"),
-        F.isnotnull("correction").alias("corrected"),
-        "doubt",
-        "features",
-    )
+    featured = assembler.transform(hasher.transform(lookup(described, checkpointed(documents), ["document_id"])))
+    return featured.select("extraction_id", "split", "corrected", "doubt", "features")
 
 
 def fit(train: DataFrame) -> LogisticRegressionModel:
@@ -102,7 +105,7 @@ def score_fields(warehouse: Warehouse, test_from: datetime) -> DataFrame:
 
     With nothing to learn from, the risk is one minus the confidence.
     """
-    rows = checkpointed(examples(*map(warehouse.read, (FIELDS, CORRECTIONS, AUDIT)), test_from))
+    rows = examples(*map(warehouse.read, (FIELDS, CORRECTIONS, AUDIT)), test_from)
     train = rows.where(F.col("split") == "train")
     if train.isEmpty():
         scored = rows.withColumn("risk", F.col("doubt"))

@@ -1,0 +1,33 @@
+"""The document model that is used when no other is given. It does no character recognition."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+
+from caseflow.operators.scans import DocumentModel
+
+
+def plain_text_model() -> DocumentModel:
+    """A model that reads the ``Label: value`` lines of files that are text already, and fails all others.
+
+    Such text is exact, so confidence is 1. Boxes are measured in characters and lines from the top left of the page.
+    """
+    labelled = re.compile(r"\s*([A-Za-z][A-Za-z0-9 ]*+)\s*:\s*(.*)")
+
+    def read(content: bytes, mime_type: str, processor: str) -> Iterator[dict]:
+        if mime_type != "text/plain":
+            raise ValueError(f"Reading {mime_type} needs a character-recognition model")
+        for page, text in enumerate(content.decode().split("\f")):
+            for top, line in enumerate(text.split("\n")):
+                if found := labelled.fullmatch(line.rstrip()):
+                    left, right = found.span(2)
+                    corners = [(left, top), (right, top), (right, top + 1), (left, top + 1)]
+                    yield {
+                        "entity_type": "_".join(found[1].lower().split()),
+                        "mention_text": found[2] or None,
+                        "confidence": 1.0,
+                        "page_refs": [{"page": page, "vertices": [{"x": x, "y": y} for x, y in corners]}],
+                    }
+
+    return read

@@ -26,7 +26,7 @@ def best_values(fields: DataFrame, by: str, names: Sequence[str]) -> DataFrame:
 def extracted_applicant(fields: DataFrame) -> DataFrame:
     """Per case and field, the best value and how many candidates and different values there are."""
     columns = ("case_id", "field_name", "value", "confidence", "document_id", "extracted_at")
-    candidate = F.struct(scores.field_preference().alias("rank"), "value", "confidence", "document_id")
+    candidate = F.struct(scores.field_rank().alias("rank"), "value", "confidence", "document_id")
     return (
         FIELDS.once(fields.dropna(subset=["value"]), *columns)
         .groupBy("case_id", "field_name")
@@ -80,7 +80,7 @@ def case_details(
 def origination_records(cases: DataFrame, fields: DataFrame, corrections: DataFrame) -> DataFrame:
     """One record per case for a loan-origination system. A field's latest correction beats any extracted value."""
     read = fields.dropna(subset=["value"]).select(
-        "case_id", "field_name", F.struct(scores.field_preference().alias("rank"), "value").alias("reading")
+        "case_id", "field_name", F.struct(scores.field_rank().alias("rank"), "value").alias("reading")
     )
     corrected = corrections.select(
         "case_id", "field_name", F.struct("review_timestamp", "correction_id", "corrected_value").alias("correction")

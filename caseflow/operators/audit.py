@@ -35,11 +35,12 @@ def audit_events(
 ) -> DataFrame:
     """One audit event per row, by ``system`` unless the column ``actor`` says otherwise.
 
-    The event's id follows from ``identity``. The caller's address and user agent are kept where rows have them.
+    The event's id is its type and a hash of ``identity``, so a status change sorts after the event of the same
+    instant that caused it. The caller's address and user agent are kept where rows have them.
     """
     caller = {name: F.col(name) if name in rows.columns else F.lit(None) for name in ("ip_address", "user_agent")}
     return rows.select(
-        derived_id("evt", F.lit(event_type), *identity).alias("event_id"),
+        derived_id(event_type.lower(), *identity).alias("event_id"),
         "case_id",
         F.lit(event_type).alias("event_type"),
         (F.col(actor) if actor else F.lit("system")).alias("actor"),

@@ -1,4 +1,4 @@
-"""Judging documents and cases by the confidence of their extracted fields."""
+"""Assessing documents and cases by the confidence of their extracted fields."""
 
 from __future__ import annotations
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.keyed import lacking, lookup
+from caseflow.operators.keyed import lacking, lookup, stacked
 from caseflow.operators.ordered import GroupSum, Previous, in_order, position
-from caseflow.sources.tables import FIELDS
 
 UNKNOWN_EXTRACTION = "unknown"
 FIELD = ("case_id", "document_id", "field_name")
@@ -20,20 +19,27 @@ def _by_id_and_by_name(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
     return corrections.where(has_id), corrections.where(~has_id)
 
 
+def winning_corrections(fields: DataFrame, corrections: DataFrame, *details: str) -> DataFrame:
+    """Per corrected ``extraction_id``, the ``correction`` that counts: the time, id and ``details`` of the latest.
+
+    Corrections by name are resolved to ids on the fields' key columns, so that wide rows need to be joined only once.
+    """
+    by_id, by_name = _by_id_and_by_name(corrections.withColumn("correction", F.struct(*REVISION_ORDER, *details)))
+    latest = F.max("correction").alias("correction")
+    resolved = lookup(fields.select("extraction_id", *FIELD), by_name.groupBy(*FIELD).agg(latest), FIELD, "inner")
+    return stacked([by_id, resolved]).groupBy("extraction_id").agg(latest)
+
+
 def with_corrections(fields: DataFrame, corrections: DataFrame, *details: str) -> DataFrame:
-    """Add ``correction`` to distinct fields: the time, id and ``details`` of the latest one that applies, or null."""
-    by_id, by_name = _by_id_and_by_name(corrections)
-    latest = F.max(F.struct(*REVISION_ORDER, *details))
-    direct = fields.join(by_id.groupBy("extraction_id").agg(latest.alias("_by_id")), "extraction_id", "left")
-    both = lookup(direct, by_name.groupBy(*FIELD).agg(latest.alias("_by_name")), FIELD)
-    return both.withColumn("correction", F.greatest("_by_id", "_by_name")).drop("_by_id", "_by_name")
+    """Each distinct field with its entry of `winning_corrections`, or null. One shuffle drops copies and joins."""
+    winners = winning_corrections(fields, corrections, *details)
+    return fields.dropDuplicates(["extraction_id"]).join(winners, "extraction_id", "left")
 
 
 def corrected_fields(fields: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every field with its current ``value`` beside the ``original_value``, and who corrected it when."""
-    stored = FIELDS.once(fields, *FIELD, "value", "is_corrected")
     applies = F.isnotnull("correction")
-    return with_corrections(stored, corrections, "corrected_value", "reviewer_id").select(
+    return with_corrections(fields, corrections, "corrected_value", "reviewer_id").select(
         "extraction_id",
         *FIELD,
         F.when(applies, F.col("correction.corrected_value")).otherwise(F.col("value")).alias("value"),

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions import payloads
-from caseflow.functions.text import names_that_apply
 from caseflow.functions.times import HOUR, SECOND, WEEK, utc_day, utc_month, whole_units_between
 from caseflow.operators.keyed import stacked, top_by
 from caseflow.sources.tables import CASES, LOGS
@@ -53,6 +52,11 @@ def daily_usage(logs: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def usage_report(usage: DataFrame) -> DataFrame:
+    """`daily_usage` in the units of the bill."""
+    return usage.select("day", F.col("pages").cast("long"), _terabytes(F.col("bytes")).alias("tb_scanned"), "cost_usd")
+
+
 def cost_per_case(usage: DataFrame, cases: DataFrame) -> DataFrame:
     """`daily_usage` by month, priced and divided by the month's applications."""
     monthly = usage.groupBy(F.trunc("day", "month").alias("month")).agg(

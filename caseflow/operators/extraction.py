@@ -13,10 +13,10 @@ from caseflow.functions.ids import derived_id
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.functions.times import MILLISECOND, SECOND, iso_text, later, whole_units_between
 from caseflow.operators.confidence import document_scores
-from caseflow.operators.keyed import first_by, having, lacking, last_by, lookup, stacked, top_by
+from caseflow.operators.keyed import first_by, flagged, having, key_set, lacking, last_by, lookup, stacked, top_by
 from caseflow.operators.messages import DOCUMENT
 from caseflow.operators.ordered import Previous, in_order
-from caseflow.operators.routing import processor_for
+from caseflow.operators.routing import processor
 from caseflow.sources.tables import DOCUMENTS
 
 REPLY_ORDER = ("replied_at", "call_id")
@@ -46,12 +46,24 @@ def version_id() -> Column:
     return derived_id("ext", *DOCUMENT, "call_id")
 
 
-def field_rows(readings: DataFrame) -> DataFrame:
-    """Flatten replies, joined with ``case_id`` and ``document_type``, into one field row per typed entity."""
+def entity_columns() -> list[Column]:
+    """A row's ``entity`` as the columns of a field. Only its first page counts, and missing coordinates are 0."""
     page = F.get("entity.page_refs", 0)
     corners = F.transform(
         page["vertices"], lambda corner: F.struct(*[F.coalesce(corner[axis], F.lit(0)).alias(axis) for axis in "xy"])
     )
+    box = F.when(F.array_size(page["vertices"]) > 0, payloads.json_object(corners.alias("vertices")))
+    return [
+        F.col("entity.entity_type").alias("field_name"),
+        F.col("entity.mention_text").alias("value"),
+        F.col("entity.confidence"),
+        F.when(F.isnotnull("entity"), F.coalesce(page["page"], F.lit(0))).alias("page_number"),
+        box.alias("bounding_box"),
+    ]
+
+
+def field_rows(readings: DataFrame) -> DataFrame:
+    """Flatten replies, joined with ``case_id`` and ``document_type``, into one field row per typed entity."""
     return (
         readings.withColumn("version_id", version_id())
         .select("*", F.posexplode("entities").alias("position", "entity"))
@@ -61,20 +73,32 @@ def field_rows(readings: DataFrame) -> DataFrame:
             "position",
             F.concat_ws("-", "version_id", "position").alias("extraction_id"),
             "case_id",
-            F.col("entity.entity_type").alias("field_name"),
-            F.col("entity.mention_text").alias("value"),
-            "entity.confidence",
-            F.coalesce(page["page"], F.lit(0)).alias("page_number"),
-            F.when(F.array_size(page["vertices"]) > 0, payloads.json_object(corners.alias("vertices"))).alias(
-                "bounding_box"
-            ),
-            processor_for("document_type").alias("processor_id"),
+            *entity_columns(),
+            processor().alias("processor_id"),
             F.col("replied_at").alias("extracted_at"),
             F.lit(False).alias("is_corrected"),
         )
     )
 
 
+def rehearsal_replies(documents: DataFrame, samples: DataFrame) -> DataFrame:
+    """A successful reply for every document, to try out a deployment without the reading service.
+
+    ``samples`` has the ``entities`` to answer with for each ``document_type``; the type ``*`` stands for all others.
+    """
+    sampled = flagged(DOCUMENTS.once(documents, "document_type", "uploaded_at"), samples, ["document_type"], "listed")
+    sample = F.when(F.col("listed"), F.col("document_type")).otherwise("*")
+    return lookup(sampled.withColumn("document_type", sample), samples, ["document_type"]).select(
+        F.xxhash64("document_id").alias("call_id"),
+        F.col("uploaded_at").alias("replied_at"),
+        "document_id",
+        F.lit("ok").alias("outcome"),
+        F.lit(None).cast("string").alias("error_message"),
+        F.lit(1).cast("long").alias("page_count"),
+        "entities",
+    )
+
+
 def new_field_rows(replies: DataFrame, documents: DataFrame, fields: DataFrame) -> DataFrame:
     """The field rows of the first successful reply for every document that has none yet."""
     unprocessed = lacking(DOCUMENTS.once(documents, "case_id", "document_type"), fields, DOCUMENT)
@@ -111,8 +135,14 @@ def attempts(replies: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFra
 def work_results(
     work: DataFrame, replies: DataFrame, threshold: float = REVIEW_THRESHOLD, policy: RetryPolicy = RetryPolicy()
 ) -> DataFrame:
-    """Add to each document in ``work`` its last attempt and the ``result`` that it leads to."""
-    tried = attempts(having(replies, work, ["document_id"]), policy).where(F.col("attempt") == F.col("attempts"))
+    """Add to each document in ``work`` its last attempt and the ``result`` that it leads to.
+
+    Replies before a document's ``replies_from``, if it has one, belong to attempts that were given up.
+    """
+    restarts = work.dropna(subset=["replies_from"]).groupBy("document_id").agg(F.max("replies_from").alias("since"))
+    relevant = lookup(having(replies, key_set(work, "document_id"), ["document_id"]), restarts, ["document_id"])
+    counted = relevant.where(F.isnull("since") | (F.col("replied_at") >= F.col("since")))
+    tried = attempts(counted, policy).where(F.col("attempt") == F.col("attempts"))
     last = tried.select("document_id", *REPLY_ORDER, "action", "attempts", "error_message", "entities")
     extracted = F.col("action") == "ack"
     result = (
@@ -166,19 +196,20 @@ def reextractions(
         .groupBy("params.document_id")
         .agg(F.max("received_at").alias("requested_at"))
     )
-    stored = DOCUMENTS.once(having(documents, asked, ["document_id"]), "case_id", "document_type", "status")
+    named = key_set(asked, "document_id")
+    documents, replies, fields = (having(rows, named, ["document_id"]) for rows in (documents, replies, fields))
+    stored = DOCUMENTS.once(documents, "case_id", "document_type", "status")
     since = lookup(successful(replies, "entities"), asked, ["document_id"], "inner").where(
         F.col("replied_at") >= F.col("requested_at")
     )
     new = first_by(since.drop("requested_at"), ["document_id"], REPLY_ORDER).withColumns(
         {"new_fields": scores.entity_count(), "new_confidence": scores.entity_confidence()}
     )
-    old = document_scores(having(fields, asked, ["document_id"]))
     new_status = F.when(F.isnotnull("call_id"), scores.document_status(F.col("new_confidence"), threshold))
     return (
         stored.join(asked, "document_id")
         .join(new, "document_id", "left")
-        .join(old, "document_id", "left")
+        .join(document_scores(fields), "document_id", "left")
         .withColumnsRenamed({"fields_extracted": "old_fields", "avg_confidence": "old_confidence"})
         .fillna(0, ["old_fields", "old_confidence"])
         .withColumn("status", F.coalesce(new_status, "status"))

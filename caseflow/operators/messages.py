@@ -79,17 +79,17 @@ def plan_replay(messages: DataFrame, fields: DataFrame, batch_size: int = 100) -
         .when(F.col("extracted"), "already_extracted")
         .when(F.col("queued_at") > F.col("published_at"), "already_queued")
     )
-    judged = checkpointed(
+    assessed = checkpointed(
         lookup(flagged(letters, fields, DOCUMENT, "extracted"), queued, DOCUMENT).select(
             *PUBLICATION, *DOCUMENT, "body", obstacle.alias("obstacle")
         )
     )
-    firsts = judged.where(F.isnull("obstacle")).groupBy(*DOCUMENT).agg(F.min(F.struct(*PUBLICATION)).alias("first"))
+    firsts = assessed.where(F.isnull("obstacle")).groupBy(*DOCUMENT).agg(F.min(F.struct(*PUBLICATION)).alias("first"))
     batches = in_order(firsts.select("first.*"), [], PUBLICATION, place=position()).select(
         "message_id", F.ceil(F.col("place") / batch_size).alias("batch_number")
     )
     action = F.coalesce("obstacle", F.when(F.isnull("batch_number"), "duplicate").otherwise("republish"))
-    return judged.join(batches, "message_id", "left").select(
+    return assessed.join(batches, "message_id", "left").select(
         *PUBLICATION, *DOCUMENT, "body", action.alias("action"), "batch_number"
     )
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.text import names_that_apply
-from caseflow.functions.times import DAY, HOUR, MINUTE, floor_time, later, utc_day, whole_units_between
+from caseflow.functions.times import DAY, HOUR, MINUTE, day_start, floor_time, later, utc_day, whole_units_between
 from caseflow.operators.distributions import distribution
 from caseflow.operators.keyed import lookup, stacked
 from caseflow.operators.logs import is_server_error
 from caseflow.operators.messages import DEAD_LETTER, LIVE, parse_messages
-from caseflow.operators.ordered import RunningSum, in_order
+from caseflow.operators.ordered import Previous, RunningSum, in_order
+from caseflow.operators.routing import ADVANCED_QUOTA, STANDARD_QUOTA
+from caseflow.session import checkpointed
 from caseflow.sources.tables import LOGS, MESSAGES
 
 LATENCY_PERCENTS = (50, 95, 99)
@@ -37,20 +40,6 @@ ALERT_RULES = {
 }
 
 
-class Quota(NamedTuple):
-    """What the document-reading service allows per minute."""
-
-    requests: int
-    pages: int
-
-    def usage(self) -> Column:
-        return F.greatest(F.col("requests") / self.requests, F.col("pages") / self.pages)
-
-
-STANDARD_QUOTA = Quota(requests=15, pages=60)
-ADVANCED_QUOTA = Quota(requests=600, pages=600)
-
-
 def _exceeds(column: str, rule: str) -> Column:
     return F.col(column) > ALERT_RULES[rule].limit
 
@@ -178,7 +167,7 @@ def message_backlog(messages: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def quota_usage(replies: DataFrame) -> DataFrame:
-    """Requests and pages per minute against both tiers, from a table or stream; ``level`` judges the standard tier."""
+    """Requests and pages per minute against both tiers, from a table or stream; ``level`` is for the standard tier."""
     level = F.when(F.col("standard_usage") > 1, "exceeded").when(_exceeds("standard_usage", "quota_usage"), "warning")
     return (
         replies.groupBy(F.window("replied_at", "1 minute"))
@@ -192,3 +181,49 @@ def quota_usage(replies: DataFrame) -> DataFrame:
         )
         .withColumn("level", level.otherwise("ok"))
     )
+
+
+def watched_metrics(health: DataFrame, backlog: DataFrame, quota: DataFrame, usage: DataFrame) -> DataFrame:
+    """`service_health`, `message_backlog`, `quota_usage` and daily usage as ``period_start``, ``metric``, ``value``."""
+
+    def series(rows: DataFrame, start: Column | str, **metrics: Column) -> DataFrame:
+        values = F.map_from_arrays(F.lit(list(metrics)), F.array(*[each.cast("double") for each in metrics.values()]))
+        return rows.select(start, F.explode(values)).toDF("period_start", "metric", "value").dropna()
+
+    def of(service: str, column: str) -> Column:
+        return F.when(F.col("service") == service, F.col(column))
+
+    hourly = {
+        "api_error_rate": of("api", "error_rate"),
+        "api_latency": of("api", "p95_ms"),
+        "worker_time": of("worker", "p95_ms"),
+    }
+    return stacked(
+        [
+            series(health, "hour", **hourly),
+            series(backlog, "minute", backlog=F.col("backlog"), dead_letters=F.col("dead_letters")),
+            series(quota, "minute", quota_usage=F.col("standard_usage")),
+            series(usage, day_start("day"), daily_cost=F.col("cost_usd")),
+        ]
+    )
+
+
+def incidents(metrics: DataFrame, rules: Mapping[str, AlertRule] = ALERT_RULES) -> DataFrame:
+    """One row per unbroken run of `watched_metrics` above their limit; ``cleared_at`` is null while it lasts."""
+    rule = F.coalesce(
+        *[
+            F.when(F.col("metric") == name, F.struct(F.lit(float(limit)).alias("limit"), F.lit(level).alias("level")))
+            for name, (limit, level) in rules.items()
+        ]
+    )
+    high = F.col("value") > F.col("rule.limit")
+    ruled = checkpointed(metrics.withColumn("rule", rule).where(F.isnotnull("rule")))
+    # Walking backwards, all periods of a run share the calm period that ends it.
+    calm = Previous(F.when(~high, F.col("period_start")))
+    return (
+        in_order(ruled, ["metric"], [F.desc("period_start")], cleared_at=calm)
+        .where(high)
+        .groupBy("metric", "rule", "cleared_at")
+        .agg(F.min("period_start").alias("raised_at"), F.count("*").alias("periods"), F.max("value").alias("peak"))
+        .select("metric", "raised_at", "cleared_at", "rule.level", "rule.limit", "peak", "periods")
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.text import names_that_apply
 from caseflow.functions.times import HOUR, MICROSECOND, MINUTE, as_seconds, micros_between, midnight, utc_month
 from caseflow.operators.audit import of_type
-from caseflow.operators.corrections import FIELD, with_corrections
+from caseflow.operators.corrections import with_corrections
 from caseflow.operators.distributions import distribution
 from caseflow.operators.keyed import lookup
 from caseflow.sources.tables import DOCUMENTS, FIELDS
@@ -45,7 +45,7 @@ def extraction_accuracy(documents: DataFrame, fields: DataFrame, today: date, da
 
 def correction_rates(fields: DataFrame, corrections: DataFrame, documents: DataFrame) -> DataFrame:
     """By document type and field: how often officers corrected it, and how confident the reading had been."""
-    checked = with_corrections(FIELDS.once(fields, *FIELD, "confidence"), corrections)
+    checked = with_corrections(fields, corrections)
     corrected = F.isnotnull("correction")
     return (
         lookup(checked, DOCUMENTS.once(documents, "document_type"), ["document_id"], "inner")

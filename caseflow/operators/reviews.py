@@ -11,7 +11,7 @@ from caseflow.functions import payloads
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.functions.times import DAY, HOUR, SECOND, WEEK, later
 from caseflow.operators.cases import current_cases
-from caseflow.operators.keyed import flagged, having, stacked
+from caseflow.operators.keyed import flagged, having
 from caseflow.operators.ordered import in_order, position
 from caseflow.operators.requests import ARRIVAL, requests_to
 from caseflow.sources.tables import AUDIT
@@ -52,14 +52,14 @@ def parse_reviews(requests: DataFrame, cases: DataFrame) -> DataFrame:
     )
     officer = F.coalesce(payloads.text("json.reviewer_id", F.col("spelled.reviewer_id")), F.lit("anonymous"))
     accepted = F.isnull("error")
-    judged = parsed.withColumn("error", error).select(
+    assessed = parsed.withColumn("error", error).select(
         *reviews.columns,
         "error",
         F.when(accepted, officer).alias("reviewer_id"),
         F.when(accepted, F.coalesce(F.transform("entries", _correction), F.array())).alias("corrections"),
     )
     moved_on = F.when(accepted & F.col("case_known"), "READY_FOR_DECISION")
-    return flagged(judged, cases, ["case_id"], "case_known").withColumn("case_status", moved_on).drop("case_known")
+    return flagged(assessed, cases, ["case_id"], "case_known").withColumn("case_status", moved_on).drop("case_known")
 
 
 def _is_incomplete(entry: Column) -> Column:

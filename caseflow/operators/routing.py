@@ -1,18 +1,35 @@
-"""Which processor of the document-reading service takes which document."""
+"""The document-reading service: which of its processors takes which document, and how much it allows."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 IDENTITY_TYPES = ("drivers_license", "passport")
 
 
-def is_identity_document(document_type: str = "document_type") -> Column:
-    """Whether a document proves who the applicant is."""
-    return F.col(document_type).isin(*IDENTITY_TYPES)
+class Quota(NamedTuple):
+    """What the service allows per minute."""
+
+    requests: int
+    pages: int
+
+    def usage(self) -> Column:
+        """The share of the quota that a row's ``requests`` and ``pages`` take."""
+        return F.greatest(F.col("requests") / self.requests, F.col("pages") / self.pages)
+
+
+STANDARD_QUOTA = Quota(requests=15, pages=60)
+ADVANCED_QUOTA = Quota(requests=600, pages=600)
+
+
+def is_identity_document() -> Column:
+    """Whether a row's ``document_type`` proves who the applicant is."""
+    return F.col("document_type").isin(*IDENTITY_TYPES)
 
 
-def processor_for(document_type: str = "document_type") -> Column:
+def processor() -> Column:
     """``identity`` for identity documents; the general ``form`` reader takes the rest, unknown types too."""
-    return F.when(is_identity_document(document_type), "identity").otherwise("form")
+    return F.when(is_identity_document(), "identity").otherwise("form")

@@ -14,7 +14,6 @@ from caseflow.operators.cases import current_cases
 from caseflow.operators.distributions import distribution
 from caseflow.operators.keyed import last_by
 from caseflow.operators.ordered import Previous, in_order
-from caseflow.session import checkpointed
 
 # The statuses that each status may lead to. Staying in a status is always legal.
 LEGAL_MOVES = {

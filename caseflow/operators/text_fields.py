@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.operators.keyed import stacked
-from caseflow.operators.routing import processor_for
+from caseflow.operators.routing import processor
 
 FIELD_COLUMNS = {"line_number": "int", "field_name": "string", "value": "string", "page_number": "int"}
 
@@ -90,7 +90,7 @@ def extract_text_fields(
     routes.append((document_type.isNull() | ~document_type.isin(*extractors), default))
     return stacked(
         extractor(text_uploads(requests.where(chosen), "case_id", "document_type")).select(
-            "request_id", "line_number", "case_id", processor_for().alias("processor"), *list(FIELD_COLUMNS)[1:]
+            "request_id", "line_number", "case_id", processor().alias("processor"), *list(FIELD_COLUMNS)[1:]
         )
         for chosen, extractor in routes
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.functions import payloads
 from caseflow.functions.ids import derived_id
-from caseflow.operators.keyed import flagged, having, lookup, stacked
+from caseflow.operators.keyed import flagged, having, key_set, lookup, stacked
 from caseflow.operators.requests import ARRIVAL, requests_to
 from caseflow.session import checkpointed
 from caseflow.sources.tables import DOCUMENTS
@@ -14,7 +15,20 @@ from caseflow.sources.tables import DOCUMENTS
 SAME_FILE = ("case_id", "file_hash_sha256")
 
 
-def judge_uploads(requests: DataFrame, cases: DataFrame, documents: DataFrame) -> DataFrame:
+def with_linked_files(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Complete the uploads that bring no bytes but name one of ``files`` (``gcs_uri``, ``content``) in their body."""
+    links = (F.col("route") == "upload") & F.isnull("content")
+    parsed = payloads.with_json(requests.where(links).drop("content"), "body", "gcs_uri", "document_type")
+    named = parsed.withColumn("gcs_uri", payloads.string("json.gcs_uri")).withColumns(
+        {
+            "document_type": F.coalesce("document_type", payloads.string("json.document_type")),
+            "file_name": F.coalesce("file_name", F.substring_index("gcs_uri", "/", -1)),
+        }
+    )
+    return requests.where(~links).unionByName(lookup(named, files, ["gcs_uri"]).select(*requests.columns))
+
+
+def assess_uploads(requests: DataFrame, cases: DataFrame, documents: DataFrame) -> DataFrame:
     """Each upload's ``upload_status`` (case_not_found, no_file, duplicate or success) and the document it stands for.
 
     Files are hashed where they are read, so their bytes are never shuffled. A document's id follows from its request;
@@ -30,9 +44,10 @@ def judge_uploads(requests: DataFrame, cases: DataFrame, documents: DataFrame) -
         F.sha2("content", 256).alias("file_hash_sha256"),
         F.octet_length("content").cast("long").alias("file_size_bytes"),
     ).withColumn("own_id", derived_id("doc", "request_id"))
-    uploads = checkpointed(flagged(uploads, cases, ["case_id"], "case_known"))
+    uploads = checkpointed(uploads)
+    named = key_set(uploads, "case_id")
 
-    stored = having(documents.select(*SAME_FILE, "uploaded_at", "document_id"), uploads, SAME_FILE)
+    stored = having(documents, named, ["case_id"]).select(*SAME_FILE, "uploaded_at", "document_id")
     originals = (
         stacked([stored, uploads.select(*SAME_FILE, *ARRIVAL, "own_id")])
         .groupBy(*SAME_FILE)
@@ -48,7 +63,8 @@ def judge_uploads(requests: DataFrame, cases: DataFrame, documents: DataFrame) -
     is_new = has_file & (original == F.col("own_id"))
     status = F.when(is_new, "success").when(has_file, "duplicate").when(F.col("case_known"), "no_file")
     extension = F.when(F.col("file_name").contains("."), F.substring_index("file_name", ".", -1)).otherwise("pdf")
-    return lookup(uploads, originals, SAME_FILE).select(
+    checked = flagged(uploads, having(cases, named, ["case_id"]), ["case_id"], "case_known")
+    return lookup(checked, originals, SAME_FILE).select(
         "request_id",
         "case_id",
         status.otherwise("case_not_found").alias("upload_status"),

@@ -6,7 +6,7 @@ WITH status_events AS (
 moves AS (
     SELECT *, lag(status) OVER (PARTITION BY case_id ORDER BY timestamp, event_id) AS from_status FROM status_events
 ),
-judged AS (
+assessed AS (
     SELECT *, from_status <> status AND (from_status, status) NOT IN (
         ('SUBMITTED', 'EXTRACTING'), ('EXTRACTING', 'NEEDS_REVIEW'), ('EXTRACTING', 'READY_FOR_REVIEW'),
         ('NEEDS_REVIEW', 'READY_FOR_REVIEW'), ('NEEDS_REVIEW', 'READY_FOR_DECISION'),
@@ -17,4 +17,4 @@ judged AS (
 )
 SELECT case_id, last(status ORDER BY timestamp, event_id) AS status, max(timestamp) AS updated_at,
     count(*) AS events, count(*) FILTER (illegal) AS illegal_moves
-FROM judged GROUP BY 1
+FROM assessed GROUP BY 1

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.jobs import extraction as jobs
+from caseflow.jobs import reading, recovery
 from caseflow.models.document_types import classify_uploads
+from caseflow.models.plain_text import plain_text_model
 from caseflow.operators.extraction import RetryPolicy
+from caseflow.operators.routing import STANDARD_QUOTA, Quota
 from caseflow.plans.inputs import NOW, Source, warehouse_of
 from caseflow.sources.tables import CASES, REQUESTS
 from caseflow.streaming.histories import DEADLINES, start_deadlines
@@ -61,12 +65,12 @@ def extraction_retry_schedule(
 
 def dead_letter_replay(spark: SparkSession, source: Source, now: datetime = NOW, batch_size: int = 100) -> DataFrame:
     """Republish dead letters in batches, leaving out work that is done or queued already."""
-    return jobs.replay_dead_letters(warehouse_of(spark, source), now, batch_size).drop("body", "handled_at")
+    return recovery.replay_dead_letters(warehouse_of(spark, source), now, batch_size).drop("body", "handled_at")
 
 
 def stuck_document_requeue(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
     """Explain why overdue documents were never extracted, and publish the messages that got lost."""
-    return jobs.requeue_stuck_documents(warehouse_of(spark, source), now)
+    return recovery.requeue_stuck_documents(warehouse_of(spark, source), now)
 
 
 def document_reextraction(spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
@@ -88,7 +92,25 @@ def case_status_merge(spark: SparkSession, source: Source, threshold: float = RE
 def text_field_extraction(spark: SparkSession, source: Source) -> DataFrame:
     """Read the labelled lines of uploaded text files as fields, and set the files that are not text aside."""
     warehouse = warehouse_of(spark, source)
-    return jobs.read_text_uploads(warehouse, warehouse.read(REQUESTS))
+    return reading.read_text_uploads(warehouse, warehouse.read(REQUESTS))
+
+
+def scanned_document_extraction(
+    spark: SparkSession,
+    source: Source,
+    model: str | None = None,
+    requests_per_minute: int = STANDARD_QUOTA.requests,
+    pages_per_minute: int = STANDARD_QUOTA.pages,
+    minutes: int | None = None,
+) -> DataFrame:
+    """Read fields, confidences and positions from the uploads with a document model, in minutes that fit its quota.
+
+    The model is named as module:function. Without one, text files are read, and images and PDFs fail.
+    """
+    warehouse = warehouse_of(spark, source)
+    name, reader = (model, resolve_name(model)) if model else ("plain text", plain_text_model())
+    quota = Quota(requests_per_minute, pages_per_minute)
+    return reading.read_uploads_with_model(warehouse, warehouse.read(REQUESTS), name, reader, quota, minutes)
 
 
 def document_type_classifier(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,7 +2,7 @@ WITH delivered AS (
     SELECT message_id, try(if(json_type(body) = 'OBJECT', body, NULL)) AS j, count(*) AS deliveries
     FROM upload_messages WHERE topic = 'uploaded' GROUP BY ALL
 ),
-judged AS (
+assessed AS (
     SELECT *, CASE
         WHEN j IS NULL THEN 'malformed'
         WHEN json_type(j, 'case_id') IS DISTINCT FROM 'VARCHAR' THEN 'missing_case_id'
@@ -18,6 +18,6 @@ usable AS (
         regexp_extract(j ->> 'gcs_uri', '^gs://([^/]*)', 1) AS bucket,
         CASE WHEN contains((j ->> 'gcs_uri')[6:], '/')
              THEN regexp_extract(j ->> 'gcs_uri', '(?s)^gs://[^/]*/(.*)', 1) END AS object_path
-    FROM judged WHERE problem IS NULL
+    FROM assessed WHERE problem IS NULL
 )
-SELECT * EXCLUDE (j) FROM judged LEFT JOIN usable USING (message_id)
+SELECT * EXCLUDE (j) FROM assessed LEFT JOIN usable USING (message_id)

@@ -6,7 +6,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.sources.tables import Table
+from caseflow.jobs.extraction import current_fields
+from caseflow.sources.tables import FIELDS, Table
 from caseflow.sources.warehouse import Days, Warehouse, read_table
 
 Source = str | Warehouse
@@ -22,8 +23,10 @@ def warehouse_of(spark: SparkSession, source: Source) -> Warehouse:
 
 
 def table(spark: SparkSession, source: Source, wanted: Table, days: Days = None) -> DataFrame:
-    """One table of the source, or some of its days."""
-    return source.read(wanted, days) if isinstance(source, Warehouse) else read_table(spark, source, wanted, days)
+    """One table of the source, or some of its days. Fields that a later reading has replaced are left out."""
+    if not isinstance(source, Warehouse):
+        return read_table(spark, source, wanted, days)
+    return current_fields(source, days) if wanted == FIELDS else source.read(wanted, days)
 
 
 def tables(spark: SparkSession, source: Source, *wanted: Table) -> list[DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +68,24 @@ def quota_usage_stream(
     return warehouse.read(QUOTA_USAGE)
 
 
+def operations_incidents(spark: SparkSession, source: Source, limits: Mapping[str, float] | None = None) -> DataFrame:
+    """List when each watched metric went over its limit, how high it rose and when it came back."""
+    entries, messages, replies, history = tables(spark, source, LOGS, MESSAGES, REPLIES, QUERY_HISTORY)
+    metrics = monitoring.watched_metrics(
+        monitoring.service_health(entries),
+        monitoring.message_backlog(messages, replies),
+        monitoring.quota_usage(replies),
+        costs.daily_usage(entries, history),
+    )
+    changed = {name: monitoring.ALERT_RULES[name]._replace(limit=limit) for name, limit in (limits or {}).items()}
+    return monitoring.incidents(metrics, monitoring.ALERT_RULES | changed)
+
+
+def daily_usage_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Count each day's pages read and terabytes scanned, and what they cost."""
+    return costs.usage_report(costs.daily_usage(*tables(spark, source, LOGS, QUERY_HISTORY)))
+
+
 def scan_cost_by_user(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
     """Show whose queries scanned the most in the last week, and what that cost."""
     return costs.scan_cost_by_user(table(spark, source, QUERY_HISTORY), now)

@@ -27,7 +27,7 @@ def confidence_policies(
     critical_threshold: float = confidence.CRITICAL_THRESHOLD,
     critical_fields: Sequence[str] = confidence.CRITICAL_FIELDS,
 ) -> DataFrame:
-    """Judge each processed document by its mean, by its critical fields and by its weakest field."""
+    """Assess each processed document by its mean, by its critical fields and by its weakest field."""
     documents, fields = tables(spark, source, DOCUMENTS, FIELDS)
     return confidence.policy_verdicts(documents, fields, threshold, critical_threshold, critical_fields)
 

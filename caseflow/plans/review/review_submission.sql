@@ -6,7 +6,7 @@ listed AS (
         if(kind = 'ARRAY', json_extract(j, '$.field_corrections[*]'), []) AS entries
     FROM reviews
 ),
-judged AS (
+assessed AS (
     SELECT *, case_id IS NOT NULL AND j IS NOT NULL AND kind IN ('NULL', 'ARRAY')
         AND len(list_filter(entries, lambda e: (e ->> 'field_name') IS NULL OR NOT json_exists(e, 'corrected_value'))) = 0
         AND (len(entries) = 0 OR (j ->> 'document_id') IS NOT NULL) AS accepted
@@ -14,7 +14,7 @@ judged AS (
 ),
 entries AS (
     SELECT request_id, j, unnest(entries) AS e, (generate_subscripts(entries, 1) - 1)::INT AS place
-    FROM judged WHERE accepted
+    FROM assessed WHERE accepted
 ),
 corrections AS (
     SELECT request_id, place, j ->> 'document_id' AS document_id,
@@ -28,4 +28,4 @@ SELECT request_id, coalesce(place, -1) AS position, case_id, accepted,
     CASE WHEN accepted THEN len(entries)::INT END AS corrections_applied,
     CASE WHEN accepted AND case_id IN (SELECT case_id FROM loan_cases) THEN 'READY_FOR_DECISION' END AS case_status,
     corrections.* EXCLUDE (request_id, place)
-FROM judged LEFT JOIN corrections USING (request_id)
+FROM assessed LEFT JOIN corrections USING (request_id)

@@ -21,7 +21,8 @@ from caseflow.sources.warehouse import read_table
 
 
 def _records(spark: SparkSession, source: Source) -> dict[Table, DataFrame]:
-    return {each: table(spark, source, each) for each in RECORD_TABLES}
+    warehouse = warehouse_of(spark, source)
+    return {each: warehouse.read(each) for each in RECORD_TABLES}
 
 
 def warehouse_load(spark: SparkSession, source: Source) -> DataFrame:

@@ -20,6 +20,12 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Streams checkpoint DataFrames in every batch; Spark drops those files once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of the worker generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from caseflow.sources.folders import Folder
 
+INCOMING = "incoming"
+
 _LONGEST_SEGMENT = 100
-_FILE_PATH = r"/([^/]+)/([^/.]*)\.?([^/]*)\z"
+_EMPTY_ID = "%"
+_FILE_PATH = rf"/(?:{_EMPTY_ID}|([^/]+))/([^/.]*)\.?([^/]*)\z"
 
 
 def _segment(value: Column | str) -> Column:
@@ -25,7 +28,8 @@ def _segment(value: Column | str) -> Column:
 
 def file_path() -> Column:
     """Where the file of a row with ``case_id``, ``document_id`` and ``extension`` lies below the root."""
-    return F.format_string("cases/%s/%s.%s", _segment("case_id"), _segment("document_id"), _segment("extension"))
+    case_folder = F.when(F.col("case_id") == "", _EMPTY_ID).otherwise(_segment("case_id"))
+    return F.format_string("cases/%s/%s.%s", case_folder, _segment("document_id"), _segment("extension"))
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -54,6 +58,12 @@ def write_files(files: DataFrame, root: str) -> None:
     located.mapInArrow(store, "path string").write.format("noop").mode("append").save()
 
 
+def read_incoming_files(spark: SparkSession, root: str, bucket: str) -> DataFrame:
+    """The ``content`` of the files staged in ``incoming/`` for bulk import, by their ``gcs_uri`` in ``bucket``."""
+    uri = F.concat(F.lit(f"{bucket}/{INCOMING}/"), F.substring_index("path", "/", -1))
+    return spark.read.format("binaryFile").load(f"{root}/{INCOMING}").select(uri.alias("gcs_uri"), "content")
+
+
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty file of the tree: the ids in its path, its ``size_bytes`` and its ``content``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/cases")

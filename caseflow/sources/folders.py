@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 from caseflow.session import shared_folder
 
+EXPIRED = "_EXPIRED"
 _COMPLETE = "_COMPLETE"
-_EXPIRED = "_EXPIRED"
 
 
 @dataclass(frozen=True)
@@ -74,13 +74,13 @@ class Folder:
     def current(self) -> str:
         """The path of the newest complete edition, which supersedes all earlier ones."""
         editions = self.editions()
-        if not editions or (self / _EXPIRED).exists():
+        if not editions or (self / EXPIRED).exists():
             raise FileNotFoundError(f"There is no current edition in {self.path}")
         return editions[-1]
 
     def release(self) -> None:
         """Give the folder up. It is only flagged: erasing a lender's records is left to the owner of the storage."""
-        self.mark(_EXPIRED)
+        self.mark(EXPIRED)
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

@@ -108,12 +108,12 @@ MESSAGES = Table(
     time="published_at",
     cluster=("published_at",),
 )
+ENTITIES = """array<struct<entity_type: string, mention_text: string, confidence: double,
+    page_refs: array<struct<page: bigint, vertices: array<struct<x: int, y: int>>>>>>"""
 REPLIES = Table(
     "processor_replies",
-    """call_id bigint not null, replied_at timestamp not null, document_id string not null,
-    outcome string not null, error_message string, page_count bigint,
-    entities array<struct<entity_type: string, mention_text: string, confidence: double,
-        page_refs: array<struct<page: bigint, vertices: array<struct<x: int, y: int>>>>>>""",
+    f"""call_id bigint not null, replied_at timestamp not null, document_id string not null,
+    outcome string not null, error_message string, page_count bigint, entities {ENTITIES}""",
     key=("call_id",),
     time="replied_at",
 )

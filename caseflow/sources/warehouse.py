@@ -13,6 +13,7 @@ of one per day, which makes each write all or nothing. Each table takes one writ
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection
 from datetime import date, datetime
 
@@ -20,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caseflow.functions.times import DAY, midnight, utc_day
+from caseflow.functions.times import DAY, MICROSECOND, midnight, utc_day
 from caseflow.operators.keyed import lacking, last_by, stacked
-from caseflow.sources.folders import Folder, scratch_folder
+from caseflow.sources.folders import EXPIRED, Folder, scratch_folder
 from caseflow.sources.tables import Table
 
 _LOADED = "_LOADED"
@@ -99,6 +100,10 @@ class Warehouse:
             if day.name < f"day={kept_from}":
                 day.release()
 
+    def released(self) -> list[str]:
+        """The folders of expired days and snapshots: nothing reads them any more, and their owner may erase them."""
+        return [marker.parent.path for marker in self.folder.glob(f"*/*/*/{EXPIRED}")]
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a derived table that is rebuilt as a whole, superseding its earlier edition, and read it back."""
         return self.spark.read.schema(rows.schema).parquet((self.folder / name).publish(rows.write.parquet))
@@ -154,7 +159,9 @@ class Warehouse:
         if table.time is None:
             folder.publish(stamped.write.parquet)
         else:
-            stamped.write.partitionBy("day").parquet(folder.path, mode="append")
+            # Under the default id, this write would also commit the finished tasks that a killed one left behind.
+            writer = stamped.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+            writer.partitionBy("day").parquet(folder.path, mode="append")
 
 
 def read_table(spark: SparkSession, folder: str, table: Table, days: Days = None) -> DataFrame:
@@ -162,8 +169,8 @@ def read_table(spark: SparkSession, folder: str, table: Table, days: Days = None
     rows = spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
     if days is None:
         return rows
-    time = F.col(table.time)
-    return rows.where((time >= midnight(min(days))) & (time < midnight(max(days) + DAY)) & utc_day(time).isin(*days))
+    span = F.col(table.time).between(midnight(min(days)), midnight(max(days)) + (DAY - MICROSECOND))
+    return rows.where(span & utc_day(table.time).isin(*days))
 
 
 def days_of(rows: DataFrame, time: str) -> list[date]:

@@ -1,4 +1,4 @@
-"""Streams in which a late row changes how earlier rows are judged.
+"""Streams in which a late row changes how earlier rows are assessed.
 
 They need a key's whole history, which for a busy key fits in no state store entry. So the history goes to a narrow
 table, and each batch works out again the keys that it touched.

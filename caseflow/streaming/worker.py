@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.jobs.effects import change_case_statuses, change_document_statuses
+from caseflow.jobs.recovery import DEAD_LETTERS, republished_messages
 from caseflow.operators import extraction
 from caseflow.operators.audit import audit_events
 from caseflow.operators.extraction import RetryPolicy
-from caseflow.operators.keyed import first_by, flagged, having, key_set, lacking, stacked
+from caseflow.operators.keyed import first_by, flagged, having, key_set, lacking, last_by, stacked
 from caseflow.operators.messages import DOCUMENT, LIVE, PUBLICATION, parse_messages
 from caseflow.session import checkpointed, concurrently
 from caseflow.sources.tables import FIELDS, MESSAGES, REPLIES, Table
@@ -23,25 +24,22 @@ from caseflow.streaming.runner import start
 QUEUE = Table(
     "extraction_queue",
     """case_id string, document_id string, document_type string, message_id bigint, published_at timestamp,
-    body string, result string, attempts int""",
-    DOCUMENT,
+    body string, replies_from timestamp, result string, attempts int""",
+    key=DOCUMENT,
 )
 RESULTS = Table(
     "extraction_results",
     """case_id string, document_id string, published_at timestamp, result string, attempts int,
     fields_extracted bigint, avg_confidence double, replied_at timestamp, call_id bigint""",
-    DOCUMENT,
-    "published_at",
+    key=(*DOCUMENT, "published_at"),
+    time="published_at",
     cluster=DOCUMENT,
 )
 COMPLETIONS = Table(
-    "completion_messages", "case_id string, document_id string, replied_at timestamp, body string", DOCUMENT, "replied_at"
-)
-DEAD_LETTERS = Table(
-    "dead_letters",
-    "message_id bigint, published_at timestamp, body string, error string, attempts int",
-    MESSAGES.key,
-    MESSAGES.time,
+    "completion_messages",
+    "case_id string, document_id string, replied_at timestamp, body string",
+    key=DOCUMENT,
+    time="replied_at",
 )
 
 
@@ -50,7 +48,8 @@ class ExtractionWorker:
     """Works in two steps that can each be repeated: `accept` queues documents and `settle` finishes them.
 
     Whether a document had fields already is noted when it is queued, so the worker never mistakes the fields of its
-    own interrupted batch for finished work. A document leaves the queue only after all of its writes.
+    own interrupted batch for finished work. A document leaves the queue only after all of its writes. It is worked
+    on once however often it is announced, unless its dead letter is replayed, which grants it fresh attempts.
     """
 
     warehouse: Warehouse
@@ -70,41 +69,27 @@ class ExtractionWorker:
         return start(self.warehouse, "extraction_worker", parse_messages(live), handle, every)
 
     def accept(self, messages: DataFrame) -> None:
-        """Queue the documents of parsed ``messages`` that are new to the worker, and dead-letter invalid messages."""
-        warehouse = self.warehouse
-        valid = messages.where(F.isnull("problem")).select(*DOCUMENT, *PUBLICATION, "document_type", "body")
-        invalid = messages.where(F.isnotnull("problem")).select(*PUBLICATION, "body", F.col("problem").alias("error"))
-
-        def enqueue() -> None:
-            named = key_set(valid, *DOCUMENT)
-            queue = self._queue()
-            known = stacked([queue, having(warehouse.read(RESULTS), named, DOCUMENT)])
-            new = lacking(first_by(valid, DOCUMENT, PUBLICATION), known, DOCUMENT)
-            checked = flagged(new, having(warehouse.read(FIELDS), named, DOCUMENT), DOCUMENT, "has_fields")
-            result = F.when(F.col("has_fields"), "SKIPPED").otherwise("EXTRACTING")
-            self._save_queue(stacked([queue, checked.withColumns({"result": result, "attempts": F.lit(0)})]))
-
+        """Queue the documents of parsed ``messages`` that need work, and dead-letter the invalid messages."""
+        messages = checkpointed(messages.select(*DOCUMENT, *PUBLICATION, "document_type", "body", "problem"))
+        invalid = messages.where(F.isnotnull("problem")).withColumns({"error": F.col("problem"), "attempts": F.lit(0)})
         concurrently(
-            warehouse.spark,
-            enqueue,
-            lambda: warehouse.insert(DEAD_LETTERS, invalid.distinct().withColumn("attempts", F.lit(0))),
+            self.warehouse.spark,
+            lambda: self._enqueue(messages.where(F.isnull("problem"))),
+            lambda: self.warehouse.insert(DEAD_LETTERS, invalid.distinct()),
         )
 
     def settle(self) -> None:
         """Apply the replies to the queue. Documents without a decisive reply stay for the next batch."""
-        warehouse = self.warehouse
-        queue = self._queue()
-        waiting = F.col("result") == "EXTRACTING"
+        warehouse, queue = self.warehouse, self._queue()
+        waiting, given_up = F.col("result") == "EXTRACTING", F.col("result") == "DEAD_LETTER"
         work = queue.where(waiting).drop("result", "attempts")
         results = checkpointed(extraction.work_results(work, warehouse.read(REPLIES), self.threshold, self.policy))
-
         extracted = results.where(F.isnotnull("avg_confidence")).withColumn("body", extraction.completion_message())
-        given_up = F.col("result") == "DEAD_LETTER"
-        status = F.when(given_up, "FAILED").otherwise(F.col("result"))
+        statuses = results.select("document_id", F.when(given_up, "FAILED").otherwise(F.col("result")).alias("new_status"))
         concurrently(
             warehouse.spark,
             lambda: warehouse.insert(FIELDS, extraction.field_rows(extracted)),
-            lambda: change_document_statuses(warehouse, results.select("document_id", status.alias("new_status")).distinct()),
+            lambda: change_document_statuses(warehouse, statuses.distinct()),
             lambda: self._change_cases(extracted),
             lambda: warehouse.insert(DEAD_LETTERS, results.where(given_up).withColumnRenamed("error_message", "error")),
         )
@@ -117,8 +102,35 @@ class ExtractionWorker:
 
     def results(self) -> DataFrame:
         """Where every document stands that the worker has been told about."""
-        everything = stacked([self.warehouse.read(RESULTS), self._queue()])
-        return everything.select(*DOCUMENT, "result", "attempts", "fields_extracted", "avg_confidence")
+        shown = ("result", "attempts", "fields_extracted", "avg_confidence")
+        everything = stacked([self.warehouse.read(RESULTS), self._queue()]).select(*DOCUMENT, "published_at", *shown)
+        return last_by(everything, DOCUMENT, ["published_at"]).drop("published_at")
+
+    def _enqueue(self, messages: DataFrame) -> None:
+        warehouse, queue = self.warehouse, self._queue()
+        named = key_set(messages, *DOCUMENT)
+        finished = (
+            having(warehouse.read(RESULTS), named, DOCUMENT)
+            .groupBy(*DOCUMENT)
+            .agg(F.max(F.struct("published_at", "result")).alias("last"))
+        )
+        replays = having(messages, republished_messages(warehouse), MESSAGES.key)
+        replayed = replays.groupBy(*DOCUMENT).agg(F.max(F.struct(*PUBLICATION)).alias("replay"))
+        reopened = (F.col("last.result") == "DEAD_LETTER") & (F.col("replay.published_at") > F.col("last.published_at"))
+        new = (
+            lacking(first_by(messages, DOCUMENT, PUBLICATION), queue, DOCUMENT)
+            .join(finished, list(DOCUMENT), "left")
+            .join(replayed, list(DOCUMENT), "left")
+            .where(F.isnull("last") | reopened)
+        )
+        entry = {
+            **{name: F.coalesce(f"replay.{name}", name) for name in PUBLICATION},
+            "replies_from": F.col("replay.published_at"),
+            "result": F.when(F.col("has_fields"), "SKIPPED").otherwise("EXTRACTING"),
+            "attempts": F.lit(0),
+        }
+        checked = flagged(new, having(warehouse.read(FIELDS), named, DOCUMENT), DOCUMENT, "has_fields")
+        self._save_queue(stacked([queue, checked.withColumns(entry)]))
 
     def _queue(self) -> DataFrame:
         return self.warehouse.saved(QUEUE.name, QUEUE.schema)

@@ -106,5 +106,6 @@ def write_tables(folder: Path | str, rows: Iterable[TableRow]) -> str:
         if own or not target.exists():
             target.mkdir(parents=True, exist_ok=True)
             content = pa.Table.from_pylist(own, to_arrow_schema(table.schema.toNullable()))
-            pq.write_table(content, target / f"{uuid.uuid4().hex}.parquet")
+            pq.write_table(content, target / "_unfinished")
+            (target / "_unfinished").rename(target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)

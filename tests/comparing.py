@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -31,13 +33,22 @@ def keyed(frame: DataFrame, key: str) -> dict:
     return {row[key]: row for row in rows}
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run a query and describe the plan that adaptive execution settled on."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(folder: str, sql: str) -> list[dict]:
     """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
             path = Path(folder, f"{table.name}.parquet")
             if path.exists():
-                connection.execute(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
         result = connection.sql(sql)
         return [_plain(dict(zip(result.columns, row))) for row in result.fetchall()]
 
