@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from caseflow.functions.payloads import json_object
 from caseflow.operators.audit import audit_events
 from caseflow.operators.cases import merge_statuses
-from caseflow.operators.keyed import having, key_set, lookup, stacked
+from caseflow.operators.keyed import lookup, stacked
 from caseflow.operators.messages import LIVE
 from caseflow.session import checkpointed
-from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, REQUESTS, Table
+from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, MESSAGES, REQUESTS, Table
 from caseflow.sources.warehouse import Warehouse
 
 REFUSED_REQUESTS = Table("refused_requests", f"{REQUESTS.ddl}, error string", REQUESTS.key, REQUESTS.time)
@@ -28,9 +28,7 @@ def quarantine(warehouse: Warehouse, requests: DataFrame, route: str, verdicts:
 
 def live_messages(rows: DataFrame, message_id: Column, published_at: Column, body: Column) -> DataFrame:
     """One message per row for the topic that the extraction worker reads."""
-    return rows.select(
-        message_id.alias("message_id"), published_at.alias("published_at"), F.lit(LIVE).alias("topic"), body.alias("body")
-    )
+    return rows.select(message_id, published_at, F.lit(LIVE), body).toDF(*MESSAGES.columns)
 
 
 def change_case_statuses(
@@ -40,7 +38,7 @@ def change_case_statuses(
 
     The log is written first: once a case has changed, a repeated run no longer sees a move to log.
     """
-    touched = having(warehouse.read(CASES), key_set(changes, "case_id"), ["case_id"])
+    touched = warehouse.read(CASES, matching=changes.select("case_id"))
     written = checkpointed(merge_statuses(touched, changes, wins_ties).where("written"))
     move = ["case_id", "status", "updated_at"]
     moves = written.where(F.col("status") != F.col("previous_status")).select(*move).distinct()
@@ -52,6 +50,6 @@ def change_case_statuses(
 
 def change_document_statuses(warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge ``changes`` (``document_id`` and ``new_status``, one per document) into the documents."""
-    touched = having(warehouse.read(DOCUMENTS), key_set(changes, "document_id"), ["document_id"]).distinct()
+    touched = warehouse.read(DOCUMENTS, matching=changes.select("document_id")).distinct()
     changed = touched.join(changes, "document_id").where(F.col("status") != F.col("new_status"))
     warehouse.update(DOCUMENTS, changed.withColumn("status", F.col("new_status")))

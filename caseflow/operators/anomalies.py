@@ -11,7 +11,7 @@ from caseflow.functions.times import HOUR, MICROSECOND, floor_time, later
 from caseflow.operators.audit import of_type
 from caseflow.operators.cases import current_cases
 from caseflow.operators.components import component_roots
-from caseflow.operators.keyed import flagged, having, lacking, lookup
+from caseflow.operators.keyed import flagged, having, key_set, lacking, lookup
 from caseflow.session import checkpointed
 from caseflow.sources.tables import AUDIT
 
@@ -40,27 +40,30 @@ def mass_export_suspects(audit: DataFrame, now: datetime, limit: int = EXPORTS_P
     return _busy_in_last_hour(of_type(audit, "CASE_EXPORTED"), now, "actor", "export_count", limit)
 
 
-def busy_hours(events: DataFrame, key: str, count: str, limit: int, *extras: Column) -> DataFrame:
-    """The hours, starting every five minutes, in which a key has more than ``limit`` of the distinct ``events``."""
-    counts = events.groupBy(key, F.window("timestamp", "1 hour", "5 minutes")).agg(F.count("*").alias(count), *extras)
-    return counts.where(F.col(count) > limit).select(
-        key, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *counts.columns[2:]
+def _sliding_hours(events: DataFrame, key: str, *measures: Column) -> DataFrame:
+    hours = events.groupBy(key, F.window("timestamp", "1 hour", "5 minutes")).agg(*measures)
+    return hours.select(
+        key, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *hours.columns[2:]
     )
 
 
-def request_floods(requests: DataFrame, limit: int = REQUESTS_PER_MINUTE) -> DataFrame:
-    """The minutes in which an address has more than ``limit`` of the distinct logged ``requests``."""
+def hourly_applications(events: DataFrame) -> DataFrame:
+    """Count a table or stream of distinct events by address, in hours that start every five minutes."""
+    return _sliding_hours(events, "ip_address", F.count("*").alias("case_count"))
+
+
+def hourly_exports(events: DataFrame) -> DataFrame:
+    """Count a table or stream of distinct events by actor, in hours that start every five minutes."""
+    span = F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
+    return _sliding_hours(events, "actor", F.count("*").alias("export_count"), *span)
+
+
+def requests_per_minute(requests: DataFrame) -> DataFrame:
+    """Count a table or stream of distinct logged requests by address and minute."""
     return (
         requests.groupBy("remote_ip", F.window("logged_at", "1 minute"))
         .agg(F.count("*").alias("requests"), F.count_if(F.col("http_status") >= 400).alias("refused_or_failed"))
-        .where(F.col("requests") > limit)
-        .select(
-            "remote_ip",
-            F.col("window.start").alias("minute"),
-            "requests",
-            (F.col("requests") - limit).alias("excess"),
-            "refused_or_failed",
-        )
+        .select("remote_ip", F.col("window.start").alias("minute"), "requests", "refused_or_failed")
     )
 
 
@@ -87,7 +90,8 @@ def bulk_exporters(audit: DataFrame, limit: int = EXPORTS_PER_HOUR) -> DataFrame
 
 def breach_exposure(audit: DataFrame, cases: DataFrame, fields: DataFrame, limit: int = EXPORTS_PER_HOUR) -> DataFrame:
     """For every bulk exporter, the members whose cases it ever touched and whether those held an SSN."""
-    suspect_events = having(audit.where(F.isnotnull("case_id")), checkpointed(bulk_exporters(audit, limit)), ["actor"])
+    suspects = key_set(checkpointed(bulk_exporters(audit, limit)), "actor")
+    suspect_events = having(audit.where(F.isnotnull("case_id")), suspects, ["actor"])
     touched = (
         AUDIT.once(suspect_events, "actor", "case_id", "timestamp")
         .groupBy("actor", "case_id")

@@ -43,8 +43,9 @@ def mean_amount() -> Column:
     return total / F.count("loan_amount")
 
 
-def daily_summary(applications: DataFrame, *extras: Column) -> DataFrame:
-    """Count and mean amount by day, status and loan type, of a table or stream of distinct applications."""
+def daily_summary(cases: DataFrame, *extras: Column) -> DataFrame:
+    """The count and mean amount of applications by day, status and loan type, and any ``extras`` on the amount."""
+    applications = CASES.once(cases, "loan_type", "status", "loan_amount")
     return applications.groupBy(utc_day("created_at").alias("day"), "status", "loan_type").agg(
         F.count("*").alias("case_count"), mean_amount().alias("avg_loan_amount"), *extras
     )
@@ -54,9 +55,7 @@ def recent_summary(cases: DataFrame, today: date, days: int = 30) -> DataFrame:
     """`daily_summary` of the last ``days`` with the range of amounts; newest day first, then largest count."""
     recent = cases.where(F.col("created_at") >= midnight(today - timedelta(days)))
     summary = daily_summary(
-        CASES.once(recent, "loan_type", "status", "loan_amount"),
-        F.min("loan_amount").alias("min_loan_amount"),
-        F.max("loan_amount").alias("max_loan_amount"),
+        recent, F.min("loan_amount").alias("min_loan_amount"), F.max("loan_amount").alias("max_loan_amount")
     )
     return summary.select(
         "day", "loan_type", "status", "case_count", "avg_loan_amount", "min_loan_amount", "max_loan_amount"

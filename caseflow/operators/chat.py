@@ -10,7 +10,7 @@ from caseflow.functions.text import name_key, translated
 from caseflow.functions.times import HOUR, later, utc_day
 from caseflow.operators.cases import current_cases
 from caseflow.operators.checklists import CHAT, Checklist, display_names, with_received
-from caseflow.operators.keyed import having, key_set, lookup
+from caseflow.operators.keyed import having, lookup
 from caseflow.operators.ordered import in_order, position
 from caseflow.operators.requests import ARRIVAL
 from caseflow.sources.tables import CHATS
@@ -84,10 +84,8 @@ def status_messages(cases: DataFrame, documents: DataFrame, checklist: Checklist
 
 
 def answer_requests(chats: DataFrame, cases: DataFrame, documents: DataFrame) -> DataFrame:
-    """The kind of ``answer`` and the JSON ``response`` for each request. Only the cases asked about are worded."""
+    """The kind of ``answer`` and the JSON ``response`` for each request."""
     requests = chats.select(*ARRIVAL, "tag", "params.case_id", "params.phone").distinct()
-    asked = key_set(chats.where(F.col("tag") == STATUS_TAG), "params.case_id")
-    messages = status_messages(having(cases, asked, ["case_id"]), having(documents, asked, ["case_id"]))
     about_status = F.col("tag") == STATUS_TAG
     answer = (
         F.when(F.col("tag") == ESCALATION_TAG, "callback")
@@ -103,7 +101,7 @@ def answer_requests(chats: DataFrame, cases: DataFrame, documents: DataFrame) ->
     )
     text = F.coalesce(translated(F.col("answer"), FIXED_ANSWERS), F.when(found, F.col("message")), callback)
     return (
-        lookup(requests, messages, ["case_id"])
+        lookup(requests, status_messages(cases, documents), ["case_id"])
         .withColumn("answer", answer)
         .withColumn("case_status", F.when(found, F.col("status")))
         .withColumn("has_missing_docs", F.when(about_status, found & (F.size("waiting") > 0)))

@@ -12,7 +12,7 @@ from caseflow.jobs.exports import export_origination_records
 from caseflow.operators import applicants, cases, checklists, members
 from caseflow.plans.inputs import TODAY, Source, table, tables, warehouse_of
 from caseflow.sources.tables import CASES, CORRECTIONS, DOCUMENTS, FIELDS, MEMBERS
-from caseflow.streaming.monitors import CASE_SUMMARY, start_case_summary
+from caseflow.streaming.summary import case_summary, start_case_summary
 
 PROPOSED_RULES = {"mortgage": ["proof_of_insurance"], "personal": ["utility_bill"]}
 
@@ -41,7 +41,7 @@ def case_summary_refresh_stream(spark: SparkSession, source: Source, every: str
     """Keep the dashboard's daily summary of applications current from the stream of cases."""
     warehouse = warehouse_of(spark, source)
     start_case_summary(warehouse, every).awaitTermination()
-    return warehouse.read(CASE_SUMMARY)
+    return case_summary(warehouse)
 
 
 def metadata_custom_fields(

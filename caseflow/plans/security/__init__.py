@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.models.fraud import score_applications
 from caseflow.operators import anomalies, audit, privacy
@@ -40,7 +41,7 @@ def same_ip_alert_stream(
     """Keep a table of every hour in which one address sent too many applications."""
     warehouse = warehouse_of(spark, source)
     monitors.start_same_ip_alerts(warehouse, limit, every, lateness).awaitTermination()
-    return warehouse.read(monitors.SAME_IP_ALERTS)
+    return warehouse.read(monitors.SAME_IP_ALERTS.result)
 
 
 def mass_export_alert_stream(
@@ -53,7 +54,7 @@ def mass_export_alert_stream(
     """Keep a table of every hour in which one actor exported too many cases."""
     warehouse = warehouse_of(spark, source)
     monitors.start_mass_export_alerts(warehouse, limit, every, lateness).awaitTermination()
-    return warehouse.read(monitors.MASS_EXPORT_ALERTS)
+    return warehouse.read(monitors.MASS_EXPORT_ALERTS.result)
 
 
 def request_rate_stream(
@@ -66,7 +67,9 @@ def request_rate_stream(
     """Keep a table of every minute in which one address flooded the case service."""
     warehouse = warehouse_of(spark, source)
     monitors.start_request_floods(warehouse, limit, every, lateness).awaitTermination()
-    return warehouse.read(monitors.REQUEST_FLOODS)
+    return warehouse.read(monitors.REQUEST_FLOODS.result).select(
+        "remote_ip", "minute", "requests", (F.col("requests") - limit).alias("excess"), "refused_or_failed"
+    )
 
 
 def actor_footprint(spark: SparkSession, source: Source, actors: Sequence[str] | None = None) -> DataFrame:

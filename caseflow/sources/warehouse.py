@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseflow.functions.times import DAY, MICROSECOND, midnight, utc_day
-from caseflow.operators.keyed import lacking, last_by, stacked
+from caseflow.operators.keyed import having, key_set, lacking, last_by, stacked
+from caseflow.session import checkpointed
 from caseflow.sources.folders import EXPIRED, Folder, scratch_folder
 from caseflow.sources.tables import Table
 
@@ -45,20 +46,26 @@ class Warehouse:
         self.base = base
         self.folder = Folder(spark, location) if location else scratch_folder(spark)
 
-    def read(self, table: Table, days: Days = None, as_of: datetime | None = None) -> DataFrame:
-        """The table's rows, or those of some UTC ``days``. With ``as_of``, whatever was written later is left out."""
-        rows = self._current(table, days, as_of)
+    def read(
+        self, table: Table, days: Days = None, matching: DataFrame | None = None, as_of: datetime | None = None
+    ) -> DataFrame:
+        """The table's current rows.
+
+        ``days`` limits them to some UTC days and ``matching`` to those that agree with one of its rows in all of its
+        columns, which must be ones that never change. With ``as_of``, whatever was written later is left out.
+        """
+        rows = self._current(table, days, matching, as_of)
         return _no_rows(self.spark, table.schema) if rows is None else rows.select(*table.columns)
 
     def create_view(self, table: Table) -> None:
         """Name the table, as it stands now, for Spark SQL. Filters on its extra column ``day`` skip whole folders."""
-        rows = self._current(table, None, None)
+        rows = self._current(table)
         dated = _dated(table, _no_rows(self.spark, table.schema)) if rows is None else rows
         dated.createOrReplaceTempView(table.name)
 
     def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
-        """The table's rows as a stream: what is there now, then every file that arrives."""
-        patterns = [(self.folder / table.name / "rows" / "day=*").path]
+        """The table as a stream: the rows and changed rows that are there now, then every file that arrives."""
+        patterns = [(self.folder / table.name / "{rows,changes}" / "day=*").path]
         if self.base:
             # As a pattern, the path may name a single file as well as a folder of files.
             patterns.append(f"{self.base}/{{{table.name}.parquet}}")
@@ -68,7 +75,8 @@ class Warehouse:
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key the table lacks. Only the days that they fall on are searched for it."""
         if self._reads_base(table) or (self.folder / table.name).exists():
-            present = self._current(table, days_of(rows, table.time) if table.time else None, None)
+            rows = checkpointed(rows.select(*table.columns))
+            present = self._current(table, days_of(rows, table.time) if table.time else None, rows.select(*table.key))
             rows = rows if present is None else lacking(rows, present, table.key)
         self._append(table, "rows", _rebalanced(table, rows))
 
@@ -119,21 +127,30 @@ class Warehouse:
         handed_over = bool(self.base) and Folder(self.spark, f"{self.base}/{table.name}.parquet").exists()
         return handed_over and not (self.folder / table.name / _LOADED).exists()
 
-    def _current(self, table: Table, days: Days, as_of: datetime | None) -> DataFrame | None:
+    def _current(
+        self, table: Table, days: Days = None, matching: DataFrame | None = None, as_of: datetime | None = None
+    ) -> DataFrame | None:
         if days is not None and not days:
             return None
-        parts = [self._given(table, days), self._stored(table, "rows", days, as_of)]
-        parts = [part.drop("written_at") for part in parts if part is not None]
-        changes = self._stored(table, "changes", days, as_of)
-        if changes is not None:
-            newest = last_by(changes, [*_partitioning(table), *table.key], ["written_at"]).drop("written_at")
-            parts = [lacking(stacked(parts), changes, table.key), newest] if parts else [newest]
+        found = {part: self._stored(table, part, days, as_of) for part in ("rows", "changes")}
+        parts = {part: rows for part, rows in {"base": self._given(table, days), **found}.items() if rows is not None}
         if not parts:
             return None
-        rows = stacked(parts)
-        for marker in (self.folder / table.name).glob(f"{_KEPT_FROM}*")[-1:]:
-            rows = rows.where(F.col("day") >= date.fromisoformat(marker.name.removeprefix(_KEPT_FROM)))
-        return rows
+        if matching is not None:
+            keys = key_set(matching, *matching.columns)
+            parts = {part: having(rows, keys, keys.columns) for part, rows in parts.items()}
+        changes = parts.pop("changes", None)
+        current = [stacked(parts.values())] if parts else []
+        if changes is not None:
+            current = [lacking(rows, changes, table.key) for rows in current]
+            current.append(last_by(changes, [*_partitioning(table), *table.key], ["written_at"]))
+        return self._unexpired(table, stacked(current).drop("written_at"))
+
+    def _unexpired(self, table: Table, rows: DataFrame) -> DataFrame:
+        markers = (self.folder / table.name).glob(f"{_KEPT_FROM}*")
+        if not markers:
+            return rows
+        return rows.where(F.col("day") >= date.fromisoformat(markers[-1].name.removeprefix(_KEPT_FROM)))
 
     def _given(self, table: Table, days: Days) -> DataFrame | None:
         return _dated(table, read_table(self.spark, self.base, table, days)) if self._reads_base(table) else None

@@ -23,6 +23,8 @@ def start_chat(warehouse: Warehouse, every: str | None = None) -> StreamingQuery
     """Store one reply per request, worded from the cases and documents as they stand when it first arrives."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        warehouse.insert(CHAT_REPLIES, answer_requests(batch, warehouse.read(CASES), warehouse.read(DOCUMENTS)))
+        asked = batch.select("params.case_id")
+        cases, documents = warehouse.read(CASES, matching=asked), warehouse.read(DOCUMENTS, matching=asked)
+        warehouse.insert(CHAT_REPLIES, answer_requests(batch, cases, documents))
 
     return start(warehouse, CHAT_REPLIES.name, warehouse.stream(CHATS), handle, every)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.functions.times import DAY
 from caseflow.operators.extraction import EXTRACTION_DEADLINE, deadline_matches, successful
-from caseflow.operators.keyed import having, key_set, stacked
+from caseflow.operators.keyed import stacked
 from caseflow.operators.messages import LIVE, parse_messages
 from caseflow.operators.statuses import case_states, status_events
 from caseflow.session import checkpointed, concurrently
@@ -52,7 +52,7 @@ def start_case_states(warehouse: Warehouse, every: str | None = None) -> Streami
 
     def handle(batch: DataFrame, _: int) -> None:
         events = checkpointed(batch.distinct())
-        earlier = having(warehouse.read(STATUS_EVENTS), key_set(events, "case_id"), ["case_id"])
+        earlier = warehouse.read(STATUS_EVENTS, matching=events.select("case_id"))
         concurrently(
             warehouse.spark,
             lambda: warehouse.insert(STATUS_EVENTS, events),
@@ -72,16 +72,12 @@ def start_deadlines(
 
     def handle(batch: DataFrame, _: int) -> None:
         arrived = checkpointed(batch.distinct().withColumn("at", F.coalesce("published_at", "replied_at")))
-        documents = key_set(arrived, "document_id")
+        documents = arrived.select("document_id")
         messages, readings = (arrived.select(*table.columns).dropna() for table in (ANNOUNCEMENTS, READINGS))
         message_days = {day - DAY * back for day in days_of(arrived, "at") for back in range(reach + 1)}
         reply_days = {day + DAY * ahead for day in message_days for ahead in range(reach + 1)}
-
-        def with_earlier(new: DataFrame, stored: DataFrame) -> DataFrame:
-            return new.unionByName(having(stored, documents, ["document_id"])).distinct()
-
-        all_messages = with_earlier(messages, warehouse.read(ANNOUNCEMENTS, message_days))
-        all_readings = with_earlier(readings, warehouse.read(READINGS, reply_days))
+        all_messages = messages.unionByName(warehouse.read(ANNOUNCEMENTS, message_days, documents)).distinct()
+        all_readings = readings.unionByName(warehouse.read(READINGS, reply_days, documents)).distinct()
         concurrently(
             warehouse.spark,
             lambda: warehouse.insert(ANNOUNCEMENTS, messages),

@@ -1,35 +1,69 @@
-"""Counts over time windows, kept in the state store, and the alert tables that they feed."""
+"""Counts over time windows, and the alert tables that they feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caseflow.functions.times import HOUR
 from caseflow.operators import anomalies
+from caseflow.operators.anomalies import APPLICATIONS_PER_HOUR, EXPORTS_PER_HOUR, REQUESTS_PER_MINUTE
 from caseflow.operators.audit import of_type
-from caseflow.operators.cases import daily_summary
 from caseflow.operators.monitoring import quota_usage
-from caseflow.sources.tables import AUDIT, CASES, LOGS, REPLIES, Table
+from caseflow.sources.tables import AUDIT, LOGS, REPLIES, Table
 from caseflow.sources.warehouse import Warehouse
-from caseflow.streaming.runner import keep_current, without_copies
+from caseflow.streaming.runner import Rollup, store_updates
 
-CASE_SUMMARY = Table(
-    "case_summary",
-    "day date, status string, loan_type string, case_count bigint, avg_loan_amount double",
-    key=("day", "status", "loan_type"),
+SAME_IP_ALERTS = Rollup(
+    history=Table(
+        "counted_applications",
+        "event_id string, timestamp timestamp, ip_address string",
+        key=AUDIT.key,
+        time=AUDIT.time,
+        cluster=("ip_address",),
+    ),
+    result=Table(
+        "same_ip_alerts",
+        "ip_address string, window_start timestamp, window_end timestamp, case_count bigint",
+        key=("ip_address", "window_start"),
+        time="window_start",
+    ),
+    aggregate=anomalies.hourly_applications,
+    reach=HOUR,
 )
-SAME_IP_ALERTS = Table(
-    "same_ip_alerts",
-    "ip_address string, window_start timestamp, window_end timestamp, case_count bigint",
-    key=("ip_address", "window_start"),
-    time="window_start",
+MASS_EXPORT_ALERTS = Rollup(
+    history=Table(
+        "counted_exports",
+        "event_id string, timestamp timestamp, actor string",
+        key=AUDIT.key,
+        time=AUDIT.time,
+        cluster=("actor",),
+    ),
+    result=Table(
+        "mass_export_alerts",
+        """actor string, window_start timestamp, window_end timestamp, export_count bigint, first_at timestamp,
+        last_at timestamp""",
+        key=("actor", "window_start"),
+        time="window_start",
+    ),
+    aggregate=anomalies.hourly_exports,
+    reach=HOUR,
 )
-MASS_EXPORT_ALERTS = Table(
-    "mass_export_alerts",
-    """actor string, window_start timestamp, window_end timestamp, export_count bigint, first_at timestamp,
-    last_at timestamp""",
-    key=("actor", "window_start"),
-    time="window_start",
+REQUEST_FLOODS = Rollup(
+    history=Table(
+        "counted_requests",
+        "log_id bigint, logged_at timestamp, remote_ip string, http_status int",
+        key=LOGS.key,
+        time=LOGS.time,
+        cluster=("remote_ip",),
+    ),
+    result=Table(
+        "request_floods",
+        "remote_ip string, minute timestamp, requests bigint, refused_or_failed bigint",
+        key=("remote_ip", "minute"),
+        time="minute",
+    ),
+    aggregate=anomalies.requests_per_minute,
 )
 QUOTA_USAGE = Table(
     "quota_usage",
@@ -37,55 +71,37 @@ QUOTA_USAGE = Table(
     key=("minute",),
     time="minute",
 )
-REQUEST_FLOODS = Table(
-    "request_floods",
-    "remote_ip string, minute timestamp, requests bigint, excess bigint, refused_or_failed bigint",
-    key=("remote_ip", "minute"),
-    time="minute",
-)
-
-
-def start_case_summary(warehouse: Warehouse, every: str | None = "15 minutes") -> StreamingQuery:
-    """Keep the dashboard's count and mean amount by day, status and loan type current as cases arrive."""
-    applications = without_copies(warehouse.stream(CASES), CASES, None)
-    return keep_current(warehouse, CASE_SUMMARY, daily_summary(applications), every)
 
 
 def start_same_ip_alerts(
-    warehouse: Warehouse,
-    limit: int = anomalies.APPLICATIONS_PER_HOUR,
-    every: str | None = None,
-    lateness: str | None = None,
+    warehouse: Warehouse, limit: int = APPLICATIONS_PER_HOUR, every: str | None = None, lateness: str | None = None
 ) -> StreamingQuery:
     """Alert on every hour in which one address sends more than ``limit`` applications."""
-    events = without_copies(anomalies.addressed_applications(warehouse.stream(AUDIT)), AUDIT, lateness)
-    return keep_current(warehouse, SAME_IP_ALERTS, anomalies.busy_hours(events, "ip_address", "case_count", limit), every)
+    applications = anomalies.addressed_applications(warehouse.stream(AUDIT))
+    return SAME_IP_ALERTS.start(warehouse, applications, every, lateness, F.col("case_count") > limit)
 
 
 def start_mass_export_alerts(
-    warehouse: Warehouse, limit: int = anomalies.EXPORTS_PER_HOUR, every: str | None = None, lateness: str | None = None
+    warehouse: Warehouse, limit: int = EXPORTS_PER_HOUR, every: str | None = None, lateness: str | None = None
 ) -> StreamingQuery:
     """Alert on every hour in which one actor exports more than ``limit`` cases."""
-    events = without_copies(of_type(warehouse.stream(AUDIT), "CASE_EXPORTED"), AUDIT, lateness)
-    span = F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
-    alerts = anomalies.busy_hours(events, "actor", "export_count", limit, *span)
-    return keep_current(warehouse, MASS_EXPORT_ALERTS, alerts, every)
-
-
-def start_quota_usage(warehouse: Warehouse, every: str | None = None, lateness: str | None = None) -> StreamingQuery:
-    """Keep each minute's use of the reading service's quotas current. Replies never come twice."""
-    replies = warehouse.stream(REPLIES)
-    watched = replies.withWatermark(REPLIES.time, lateness) if lateness else replies
-    return keep_current(warehouse, QUOTA_USAGE, quota_usage(watched), every)
+    exports = of_type(warehouse.stream(AUDIT), "CASE_EXPORTED")
+    return MASS_EXPORT_ALERTS.start(warehouse, exports, every, lateness, F.col("export_count") > limit)
 
 
 def start_request_floods(
-    warehouse: Warehouse,
-    limit: int = anomalies.REQUESTS_PER_MINUTE,
-    every: str | None = None,
-    lateness: str | None = None,
+    warehouse: Warehouse, limit: int = REQUESTS_PER_MINUTE, every: str | None = None, lateness: str | None = None
 ) -> StreamingQuery:
     """Record every minute in which one address sends the case service more than ``limit`` requests."""
     requests = warehouse.stream(LOGS).where((F.col("service") == "api") & F.isnotnull("remote_ip"))
-    floods = anomalies.request_floods(without_copies(requests, LOGS, lateness), limit)
-    return keep_current(warehouse, REQUEST_FLOODS, floods, every)
+    return REQUEST_FLOODS.start(warehouse, requests, every, lateness, F.col("requests") > limit)
+
+
+def start_quota_usage(warehouse: Warehouse, every: str | None = None, lateness: str | None = None) -> StreamingQuery:
+    """Keep each minute's use of the reading service's quotas current.
+
+    Replies never come twice, so the state is one row per minute even without a ``lateness``.
+    """
+    replies = warehouse.stream(REPLIES)
+    watched = replies.withWatermark(REPLIES.time, lateness) if lateness else replies
+    return store_updates(warehouse, QUOTA_USAGE, quota_usage(watched), every)

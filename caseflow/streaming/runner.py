@@ -1,14 +1,20 @@
-"""Starting streams."""
+"""Starting streams, and keeping an aggregate of a stream current."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caseflow.functions.times import later
+from caseflow.operators.keyed import having
+from caseflow.session import checkpointed, concurrently
 from caseflow.sources.tables import Table
-from caseflow.sources.warehouse import Warehouse
+from caseflow.sources.warehouse import Warehouse, days_of
 
 
 def start(
@@ -28,16 +34,49 @@ def start(
     )
 
 
-def keep_current(warehouse: Warehouse, table: Table, aggregate: DataFrame, every: str | None) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate. Each batch writes only the rows that it changed."""
+def store_updates(warehouse: Warehouse, table: Table, aggregate: DataFrame, every: str | None) -> StreamingQuery:
+    """Keep ``table`` equal to a stateful streaming aggregate. Each batch writes only the rows that it changed."""
     return start(warehouse, table.name, aggregate, lambda changed, _: warehouse.update(table, changed), every)
 
 
-def without_copies(stream: DataFrame, table: Table, lateness: str | None) -> DataFrame:
-    """Pass each row of ``table`` on once, across batches.
+@dataclass(frozen=True)
+class Rollup:
+    """An aggregate by key and time window over a stream whose rows can come late and more than once.
 
-    With ``lateness`` None, rows count however late they are, and the state store keeps every key. A ``lateness``
-    such as ``"30 days"`` bounds the state by a watermark, at the price of ignoring rows later than that.
+    ``history`` describes the rows and is clustered by the key. ``aggregate`` turns distinct rows, of a table or a
+    stream, into those of ``result``. A row's windows extend no further than ``reach`` beyond the row's own day.
     """
-    watched = stream.withWatermark(table.time, lateness) if lateness else stream
-    return watched.dropDuplicates(list(dict.fromkeys([*table.key, table.time])))
+
+    history: Table
+    result: Table
+    aggregate: Callable[[DataFrame], DataFrame]
+    reach: timedelta = timedelta(0)
+
+    def start(
+        self, warehouse: Warehouse, stream: DataFrame, every: str | None, lateness: str | None, kept: Column
+    ) -> StreamingQuery:
+        """Keep the aggregate's rows for which ``kept`` holds, a condition that more input cannot undo.
+
+        With a ``lateness`` such as ``"2 days"``, the counts live in the state store under that watermark, and later
+        rows are ignored. Without one, every row counts. The state store would then grow for ever, so the rows go to
+        the ``history`` table instead, and each batch counts again the windows that it touched.
+        """
+        rows = stream.select(*self.history.columns)
+        if lateness:
+            distinct = rows.withWatermark(self.history.time, lateness).distinct()
+            return store_updates(warehouse, self.result, self.aggregate(distinct).where(kept), every)
+        return start(warehouse, self.result.name, rows, lambda batch, _: self._recount(warehouse, batch, kept), every)
+
+    def _recount(self, warehouse: Warehouse, batch: DataFrame, kept: Column) -> None:
+        arrived, time = checkpointed(batch.distinct()), self.history.time
+        ends = F.explode(F.array(later(time, -self.reach), later(time, self.reach)))
+        days = days_of(arrived.select(ends.alias(time)), time)
+        earlier = warehouse.read(self.history, days, matching=arrived.select(*self.history.cluster))
+        recounted = self.aggregate(arrived.unionByName(earlier).distinct()).where(kept)
+        # Other windows are unchanged, and those at the edge of the days read would be incomplete.
+        touched = having(recounted, self.aggregate(arrived), self.result.key)
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.insert(self.history, arrived),
+            lambda: warehouse.update(self.result, touched),
+        )

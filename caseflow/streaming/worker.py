@@ -14,7 +14,7 @@ from caseflow.jobs.recovery import DEAD_LETTERS, republished_messages
 from caseflow.operators import extraction
 from caseflow.operators.audit import audit_events
 from caseflow.operators.extraction import RetryPolicy
-from caseflow.operators.keyed import first_by, flagged, having, key_set, lacking, last_by, stacked
+from caseflow.operators.keyed import first_by, flagged, having, lacking, last_by, stacked
 from caseflow.operators.messages import DOCUMENT, LIVE, PUBLICATION, parse_messages
 from caseflow.session import checkpointed, concurrently
 from caseflow.sources.tables import FIELDS, MESSAGES, REPLIES, Table
@@ -85,11 +85,12 @@ class ExtractionWorker:
         work = queue.where(waiting).drop("result", "attempts")
         results = checkpointed(extraction.work_results(work, warehouse.read(REPLIES), self.threshold, self.policy))
         extracted = results.where(F.isnotnull("avg_confidence")).withColumn("body", extraction.completion_message())
-        statuses = results.select("document_id", F.when(given_up, "FAILED").otherwise(F.col("result")).alias("new_status"))
+        status = F.when(given_up, "FAILED").otherwise(F.col("result"))
+        statuses = results.select("document_id", status.alias("new_status")).distinct()
         concurrently(
             warehouse.spark,
             lambda: warehouse.insert(FIELDS, extraction.field_rows(extracted)),
-            lambda: change_document_statuses(warehouse, statuses.distinct()),
+            lambda: change_document_statuses(warehouse, statuses),
             lambda: self._change_cases(extracted),
             lambda: warehouse.insert(DEAD_LETTERS, results.where(given_up).withColumnRenamed("error_message", "error")),
         )
@@ -108,9 +109,9 @@ class ExtractionWorker:
 
     def _enqueue(self, messages: DataFrame) -> None:
         warehouse, queue = self.warehouse, self._queue()
-        named = key_set(messages, *DOCUMENT)
+        named = messages.select(*DOCUMENT)
         finished = (
-            having(warehouse.read(RESULTS), named, DOCUMENT)
+            warehouse.read(RESULTS, matching=named)
             .groupBy(*DOCUMENT)
             .agg(F.max(F.struct("published_at", "result")).alias("last"))
         )
@@ -129,7 +130,7 @@ class ExtractionWorker:
             "result": F.when(F.col("has_fields"), "SKIPPED").otherwise("EXTRACTING"),
             "attempts": F.lit(0),
         }
-        checked = flagged(new, having(warehouse.read(FIELDS), named, DOCUMENT), DOCUMENT, "has_fields")
+        checked = flagged(new, warehouse.read(FIELDS, matching=named), DOCUMENT, "has_fields")
         self._save_queue(stacked([queue, checked.withColumns(entry)]))
 
     def _queue(self) -> DataFrame:
@@ -140,8 +141,7 @@ class ExtractionWorker:
 
     def _change_cases(self, extracted: DataFrame) -> None:
         # A document of an earlier batch may have finished later than this batch's, so those count as well.
-        finished = self.warehouse.read(RESULTS).where(F.isnotnull("avg_confidence"))
-        earlier = having(finished, key_set(extracted, "case_id"), ["case_id"])
-        changes = extraction.case_changes(stacked([extracted, earlier]), self.threshold)
+        finished = stacked([extracted, self.warehouse.read(RESULTS, matching=extracted.select("case_id"))])
+        changes = extraction.case_changes(finished.where(F.isnotnull("avg_confidence")), self.threshold)
         events = audit_events(extracted, "EXTRACTION_COMPLETED", [*DOCUMENT, "call_id"], "replied_at", F.col("body"))
         change_case_statuses(self.warehouse, changes, [events], wins_ties=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,6 +11,7 @@ from caseflow import Warehouse
 from caseflow.jobs import callbacks, effects, extraction, reading, recovery, review, upkeep
 from caseflow.jobs.intake import ISSUED_IDS
 from caseflow.plans import all_queries
+from caseflow.session import concurrently
 from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, DOCUMENTS, FIELDS, MESSAGES
 from caseflow.streaming import histories, monitors, validation, worker
 from caseflow.streaming.chat import CHAT_REPLIES
@@ -21,7 +24,7 @@ ROWS = [
     case("C1"),
     *[document(f"D{number}") for number in range(1, 7)],
     field(document_id="D4"),
-    event(event_type="CASE_CREATED", payload={"status": "SUBMITTED"}),
+    *[event(event_type="CASE_CREATED", payload={"status": "SUBMITTED"}, ip_address="192.0.2.1") for _ in range(6)],
     *[announcement(f"D{number}") for number in range(1, 5)],
     announcement("D5", topic="dead_letter"),
     message(body="{"),
@@ -56,7 +59,7 @@ WRITTEN_BY = {
     "upload_message_validation_stream": [validation.PARSED_MESSAGES, validation.FAULTY_MESSAGES, validation.DELIVERIES],
     "case_state_stream": [histories.STATUS_EVENTS, histories.CASE_STATES],
     "extraction_deadline_stream": [histories.ANNOUNCEMENTS, histories.READINGS, histories.DEADLINES],
-    "case_summary_refresh_stream": [monitors.CASE_SUMMARY],
+    "same_ip_alert_stream": [monitors.SAME_IP_ALERTS.history, monitors.SAME_IP_ALERTS.result],
     "quota_usage_stream": [monitors.QUOTA_USAGE],
 }
 
@@ -74,12 +77,12 @@ class FailingWarehouse(Warehouse):
 
     def insert(self, table, rows):
         if table == self.fatal_table:
-            raise Stopped
+            raise Stopped("stopped on purpose")
         super().insert(table, rows)
 
     def update(self, table, rows):
         if table == self.fatal_table:
-            raise Stopped
+            raise Stopped("stopped on purpose")
         super().update(table, rows)
 
 
@@ -96,9 +99,10 @@ def test_a_job_can_stop_at_any_write_and_be_repeated(spark, given, name):
         for table in tables:
             assert_same_rows(rows_of(warehouse.read(table)), expected[table])
 
-    assert_a_rerun_ends_well(clean)
-    for fatal_table in tables:
-        stopped = given(*ROWS)
-        with pytest.raises((Stopped, StreamingQueryException)):
-            job(spark, FailingWarehouse(stopped, fatal_table))
-        assert_a_rerun_ends_well(stopped)
+    def stop_and_rerun(warehouse: Warehouse, fatal_table) -> None:
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            job(spark, FailingWarehouse(warehouse, fatal_table))
+        assert_a_rerun_ends_well(warehouse)
+
+    stops = [partial(stop_and_rerun, given(*ROWS), table) for table in tables]
+    concurrently(spark, partial(assert_a_rerun_ends_well, clean), *stops)

@@ -10,14 +10,16 @@ from caseflow import Warehouse
 from caseflow.jobs.recovery import DEAD_LETTERS
 from caseflow.plans import all_queries, sql_of
 from caseflow.plans.audit import case_state_stream
+from caseflow.plans.cases import case_summary_refresh_stream
 from caseflow.plans.extraction import dead_letter_replay, extraction_deadline_stream, extraction_worker_stream
+from caseflow.plans.review import review_submission
 from caseflow.plans.security import same_ip_alert_stream
 from caseflow.sources.tables import CASES, DOCUMENTS, FIELDS, MESSAGES
 from caseflow.streaming.histories import overdue_messages
-from caseflow.streaming.monitors import CASE_SUMMARY, start_case_summary
+from caseflow.streaming.summary import case_summary, start_case_summary
 from caseflow.streaming.worker import COMPLETIONS
 from tests.awkward import awkward_rows
-from tests.building import announcement, at, case, document, entities, event, field, message, reply, write_tables
+from tests.building import announcement, at, case, document, entities, event, field, message, reply, request, write_tables
 from tests.comparing import assert_same_rows, keyed, rows_of, run_sql, values_of
 
 STREAMS = [name for name in all_queries() if name.endswith("_stream") and name not in ("chat_webhook_stream", "extraction_worker_stream")]
@@ -128,6 +130,12 @@ def test_a_late_reply_from_after_midnight_clears_an_overdue_message(spark, given
     assert overdue_messages(warehouse).isEmpty()
 
 
+@pytest.mark.parametrize("name", ["same_ip_alert", "mass_export_alert", "request_rate", "quota_usage"])
+def test_a_generous_watermark_gives_the_batch_result_too(spark, awkward, name):
+    query = all_queries()[f"{name}_stream"]
+    assert_same_rows(rows_of(query(spark, awkward, lateness="9999 days")), run_sql(awkward, sql_of(query)))
+
+
 def test_a_lateness_limit_ignores_only_what_is_later(spark, given):
     def burst(address: str, days: int):
         return [event(event_type="CASE_CREATED", ip_address=address, timestamp=at(days=days)) for _ in range(6)]
@@ -148,4 +156,23 @@ def test_a_running_stream_picks_up_new_files(given):
         running.processAllAvailable()
     finally:
         running.stop()
-    assert values_of(warehouse.read(CASE_SUMMARY), "case_count") == [2]
+    assert values_of(case_summary(warehouse), "case_count") == [2]
+
+
+def test_the_summary_follows_status_changes(spark, given):
+    warehouse = given(case("C1"), case("C2", created_at=at(days=-9)), request(route="review", case_id="C1", body={}))
+    case_summary_refresh_stream(spark, warehouse)
+    review_submission(spark, warehouse)
+    summary = case_summary_refresh_stream(spark, warehouse)
+    assert values_of(summary, "status", "case_count") == [("READY_FOR_DECISION", 1), ("SUBMITTED", 1)]
+
+
+def test_a_window_across_midnight_keeps_its_count_when_one_day_is_counted_again(spark, given):
+    def applications(count: int, **offset):
+        return [event(event_type="CASE_CREATED", ip_address="a", timestamp=at(**offset)) for _ in range(count)]
+
+    warehouse = given(*applications(6, hours=6, minutes=-1))
+    for arriving in ([], applications(6, hours=6), applications(1, hours=12)):
+        write_tables(warehouse.base, arriving)
+        alerts = same_ip_alert_stream(spark, warehouse)
+    assert values_of(alerts, "case_count") == [6, 6] + [12] * 11
