@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime, timezone
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -24,7 +24,9 @@ def instant(text: str) -> datetime:
     return parsed.astimezone(timezone.utc) if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
-def sql(spark: SparkSession, source: Warehouse, statement: str, values: Mapping[str, object] | None = None) -> DataFrame:
+def sql(
+    spark: SparkSession, source: Warehouse, statement: str, values: Mapping[str, object] | None = None
+) -> DataFrame:
     """Run a Spark SQL statement over the tables, with values for its :named parameters."""
     for table in INPUT_TABLES:
         source.create_view(table)
@@ -36,7 +38,7 @@ def _reading(annotation) -> dict:
     origin = get_origin(annotation)
     if origin is UnionType:
         return _reading(next(each for each in get_args(annotation) if each is not NoneType))
-    if origin is Sequence:
+    if origin in (Sequence, Collection):
         return {**_reading(get_args(annotation)[0]), "nargs": "+"}
     if origin is Mapping:
         return {"type": json.loads, "metavar": "JSON"}

@@ -9,14 +9,16 @@ from caseflow.functions.ids import derived_id
 from caseflow.jobs.effects import change_case_statuses, quarantine
 from caseflow.operators.audit import audit_events
 from caseflow.operators.corrections import corrected_fields, unmatched_corrections
-from caseflow.operators.keyed import having
 from caseflow.operators.reviews import final_decisions, parse_decisions, parse_reviews, review_answers
 from caseflow.session import checkpointed, concurrently
 from caseflow.sources.tables import CASES, CORRECTIONS, FIELDS, Table
 from caseflow.sources.warehouse import Warehouse
 
 DECISIONS = Table(
-    "decisions", "request_id bigint, received_at timestamp, case_id string, status string", ("request_id",), "received_at"
+    "decisions",
+    "request_id bigint, received_at timestamp, case_id string, status string",
+    ("request_id",),
+    "received_at",
 )
 # A member hears once of each outcome, however often the origination system repeats it.
 NOTICES = Table(
@@ -57,7 +59,7 @@ def apply_decisions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     cases = warehouse.read(CASES)
     callbacks = checkpointed(parse_decisions(requests, cases))
     valid = callbacks.where(F.isnull("error")).select(*DECISIONS.columns)
-    earlier = having(warehouse.read(DECISIONS), valid, ["case_id"])
+    earlier = warehouse.read(DECISIONS, matching=valid.select("case_id"))
     decided = checkpointed(final_decisions(valid.unionByName(earlier).distinct(), cases))
     changes = decided.select("case_id", F.col("status").alias("new_status"), F.col("updated_at").alias("changed_at"))
     concurrently(

@@ -15,6 +15,7 @@ from caseflow.operators.keyed import stacked
 from caseflow.operators.logs import parse_entries
 from caseflow.operators.retention import RETENTION_DAYS, expiry_report, kept_from
 from caseflow.session import concurrently
+from caseflow.sources.formats import read_json_lines
 from caseflow.sources.tables import AUDIT, LOGS, RECORD_TABLES, Table
 from caseflow.sources.warehouse import Days, Warehouse
 
@@ -51,6 +52,13 @@ def load_tables(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> None
     concurrently(warehouse.spark, *[partial(load, table, rows) for table, rows in tables.items()])
 
 
+def import_lines(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
+    """Append the new rows among the JSON lines at ``path``; returns the lines that were saved aside as unreadable."""
+    rows = read_json_lines(warehouse.spark, path, table)
+    warehouse.insert(table, rows.where(F.isnull("unreadable")).distinct())
+    return warehouse.save(f"unreadable_{table.name}", rows.select(F.col("unreadable").alias("line")).dropna())
+
+
 def ingest_logs(warehouse: Warehouse, logs: DataFrame) -> None:
     """Store parsed log entries by day, each once. The raw payload stays for the keys that have no column."""
     warehouse.insert(PARSED_LOGS, parse_entries(logs))

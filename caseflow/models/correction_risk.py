@@ -73,7 +73,7 @@ def examples(fields: DataFrame, corrections: DataFrame, audit: DataFrame, test_f
 
 
 def fit(train: DataFrame) -> LogisticRegressionModel:
-    """Learn ``corrected`` from ``features``. The intercept is not penalised, so mean risk matches the share corrected."""
+    """Learn ``corrected`` from ``features``. The intercept is free, so mean risk matches the share corrected."""
     labelled = train.select("features", F.col("corrected").cast("double").alias("label"))
     return LogisticRegression(family="binomial", regParam=0.005, maxIter=30, tol=1e-4).fit(labelled)
 

@@ -112,7 +112,8 @@ def signals(cases: DataFrame, audit: DataFrame, documents: DataFrame, fields: Da
 def _levels(measured: DataFrame) -> DataFrame:
     """Signals on a logarithmic scale of whole levels, which bounds the model's size."""
     level = F.least(F.ceil(F.log2(1 + F.round("value", 6)) * _LEVELS_PER_DOUBLING), F.lit(_TOP_LEVEL))
-    return measured.unpivot("case_id", list(SIGNALS), "signal", "value").select("case_id", "signal", level.alias("level"))
+    values = measured.unpivot("case_id", list(SIGNALS), "signal", "value")
+    return values.select("case_id", "signal", level.alias("level"))
 
 
 def fit(measured: DataFrame) -> DataFrame:

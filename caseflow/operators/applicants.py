@@ -35,9 +35,8 @@ def extracted_applicant(fields: DataFrame) -> DataFrame:
             F.count("*").alias("candidates"),
             F.count_distinct("value").alias("distinct_values"),
         )
-        .select(
-            "case_id", "field_name", "best.value", "best.confidence", "best.document_id", "candidates", "distinct_values"
-        )
+        .select("case_id", "field_name", "best.*", "candidates", "distinct_values")
+        .drop("rank")
     )
 
 

@@ -147,7 +147,8 @@ def lacking_events(cases: DataFrame, audit: DataFrame) -> DataFrame:
         "REVIEW_COMPLETED": F.col("status").isin(*REVIEWED_STATUSES),
     }
     seen = [F.bool_or(F.col("event_type") == name).alias(name) for name in needed]
-    logged = current_cases(cases, "status").join(of_type(audit, *needed).groupBy("case_id").agg(*seen), "case_id", "left")
+    events = of_type(audit, *needed).groupBy("case_id").agg(*seen)
+    logged = current_cases(cases, "status").join(events, "case_id", "left")
     lacks = names_that_apply(**{name: implied & ~F.col(name) for name, implied in needed.items()})
     return logged.fillna(False).select("case_id", "status", lacks.alias("lacks"))
 

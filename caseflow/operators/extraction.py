@@ -235,7 +235,8 @@ def deadline_matches(messages: DataFrame, readings: DataFrame, deadline: timedel
             readings.select("document_id", F.struct(*REPLY_ORDER).alias("reply")),
         ]
     )
-    backwards = [F.coalesce("published_at", "reply.replied_at").desc(), F.desc_nulls_last("reply.call_id"), "message_id"]
+    moment = F.coalesce("published_at", "reply.replied_at")
+    backwards = [moment.desc(), F.desc_nulls_last("reply.call_id"), "message_id"]
     walked = in_order(timeline, ["document_id"], backwards, next_reply=Previous(F.col("reply")))
     on_time = F.coalesce(F.col("next_reply.replied_at") <= later("published_at", deadline), F.lit(False))
     return walked.where(F.isnotnull("message_id")).select(

@@ -51,7 +51,10 @@ def match_identities(documents: DataFrame, fields: DataFrame, cases: DataFrame,
     return (
         lookup(lookup(read, current_cases(cases, "member_id"), ["case_id"]), profiles, ["member_id"])
         .select(
-            "document_id", "member_id", _verdict(same_name).alias("name_check"), _verdict(same_birth).alias("birth_check")
+            "document_id",
+            "member_id",
+            _verdict(same_name).alias("name_check"),
+            _verdict(same_birth).alias("birth_check"),
         )
         .withColumn("verified", (F.col("name_check") == "match") & (F.col("birth_check") == "match"))
     )

@@ -110,10 +110,11 @@ def stuck_documents(
         .agg(F.bool_or(F.col("topic") == DEAD_LETTER).alias("given_up"))
     )
     lost = F.isnull("given_up")
+    reason = F.when(lost, "never_published").when(F.col("given_up"), "dead_lettered").otherwise("unfinished")
     return lookup(lacking(waiting, fields, DOCUMENT), announced, ["document_id"]).select(
         "document_id",
         "case_id",
         whole_units_between("uploaded_at", F.lit(now), SECOND).alias("waiting_seconds"),
-        F.when(lost, "never_published").when(F.col("given_up"), "dead_lettered").otherwise("unfinished").alias("reason"),
+        reason.alias("reason"),
         F.when(lost, upload_message("requeue")).alias("message"),
     )

@@ -131,12 +131,8 @@ def message_backlog(messages: DataFrame, replies: DataFrame) -> DataFrame:
         .groupBy("document_id")
         .agg(F.min("published_at").alias("entered_at"))
     )
-    endings = stacked(
-        [
-            replies.where(F.col("outcome").isin("ok", "permanent")).select("document_id", F.col("replied_at").alias("at")),
-            named.where(is_dead).select("document_id", F.col("published_at").alias("at")),
-        ]
-    )
+    decided = replies.where(F.col("outcome").isin("ok", "permanent")).select("document_id", "replied_at")
+    endings = decided.union(named.where(is_dead).select("document_id", "published_at")).toDF("document_id", "at")
     exits = (
         lookup(endings, entries, ["document_id"], "inner")
         .where(F.col("at") >= F.col("entered_at"))

@@ -81,7 +81,8 @@ def processing_times(audit: DataFrame) -> DataFrame:
         .select("month", F.inline("measures"))
     )
     in_time = F.col("micros") < F.col("target")
-    return distribution(durations, ["month", "measure"], "micros", [95], cases=F.lit(True), within_target=in_time).select(
+    monthly = distribution(durations, ["month", "measure"], "micros", [95], cases=F.lit(True), within_target=in_time)
+    return monthly.select(
         "month",
         "measure",
         "cases",

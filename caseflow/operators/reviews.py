@@ -64,7 +64,8 @@ def parse_reviews(requests: DataFrame, cases: DataFrame) -> DataFrame:
 
 def _is_incomplete(entry: Column) -> Column:
     # A corrected_value of JSON null clears the field; only a missing key is a fault.
-    return payloads.is_missing(payloads.member(entry, "field_name")) | payloads.member(entry, "corrected_value").isNull()
+    name, value = payloads.member(entry, "field_name"), payloads.member(entry, "corrected_value")
+    return payloads.is_missing(name) | value.isNull()
 
 
 def _correction(entry: Column, index: Column) -> Column:

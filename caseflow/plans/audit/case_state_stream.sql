@@ -1,7 +1,8 @@
 WITH status_events AS (
     SELECT DISTINCT event_id, case_id, timestamp, actor, j ->> 'status' AS status
     FROM (SELECT *, try(if(json_type(payload) = 'OBJECT', payload, NULL)) AS j FROM audit_log)
-    WHERE event_type IN ('CASE_CREATED', 'STATUS_CHANGED') AND case_id IS NOT NULL AND json_type(j, 'status') = 'VARCHAR'
+    WHERE event_type IN ('CASE_CREATED', 'STATUS_CHANGED') AND case_id IS NOT NULL
+        AND json_type(j, 'status') = 'VARCHAR'
 ),
 moves AS (
     SELECT *, lag(status) OVER (PARTITION BY case_id ORDER BY timestamp, event_id) AS from_status FROM status_events

@@ -11,7 +11,8 @@ required AS (
 counts AS (
     SELECT month, document_type, count(*) AS required_cases, count(*) - count(arrived) AS missing_cases
     FROM required
-    LEFT JOIN (SELECT DISTINCT case_id, document_type, true AS arrived FROM case_documents) USING (case_id, document_type)
+    LEFT JOIN (SELECT DISTINCT case_id, document_type, true AS arrived
+        FROM case_documents) USING (case_id, document_type)
     GROUP BY ALL
 )
 SELECT month, row_number() OVER (PARTITION BY month ORDER BY missing_cases DESC, document_type)::INT AS place,

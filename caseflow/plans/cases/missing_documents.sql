@@ -14,7 +14,8 @@ lists AS (
     SELECT 'chat', case_id, loan_type, list_filter(required, lambda type: type <> 'proof_of_insurance') FROM intake
 ),
 required AS (
-    SELECT ruleset, case_id, unnest(required) AS document_type, generate_subscripts(required, 1)::INT AS position, loan_type
+    SELECT ruleset, case_id, unnest(required) AS document_type, generate_subscripts(required, 1)::INT AS position,
+        loan_type
     FROM lists
 )
 SELECT * FROM required ANTI JOIN case_documents USING (case_id, document_type)

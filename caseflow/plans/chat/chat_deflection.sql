@@ -1,5 +1,6 @@
 WITH sessions AS (
-    SELECT min(received_at) AS started_at, count(DISTINCT request_id) AS n, bool_or(tag = 'escalate_to_human') AS handed_over
+    SELECT min(received_at) AS started_at, count(DISTINCT request_id) AS n,
+        bool_or(tag = 'escalate_to_human') AS handed_over
     FROM chat_requests WHERE session_id IS NOT NULL GROUP BY session_id HAVING bool_or(tag = 'get_case_status')
 )
 SELECT (started_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS sessions, count(*) FILTER (handed_over) AS escalated,

@@ -76,15 +76,20 @@ def stuck_document_requeue(spark: SparkSession, source: Source, now: datetime =
 def document_reextraction(spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Store a new version of the fields of each document that an administrator asked to have read again."""
     return jobs.reextract(warehouse_of(spark, source), threshold).select(
-        "document_id", "requested_at", "call_id", "old_fields", "new_fields", "old_confidence", "new_confidence", "status"
+        "document_id",
+        "requested_at",
+        "call_id",
+        "old_fields",
+        "new_fields",
+        "old_confidence",
+        "new_confidence",
+        "status",
     )
 
 
 def case_status_merge(spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Update the stored cases from the replies: the document that was read last sets its case's status."""
-    warehouse = warehouse_of(spark, source)
-    warehouse.adopt(CASES)
-    return jobs.merge_reading_outcomes(warehouse, threshold).select(
+    return jobs.merge_reading_outcomes(warehouse_of(spark, source, copied=[CASES]), threshold).select(
         "case_id", "created_at", "previous_status", "status", "updated_at", "written"
     )
 

@@ -23,5 +23,6 @@ decided AS (
 )
 SELECT message_id, if(valid, case_id, NULL) AS case_id, if(valid, document_id, NULL) AS document_id, action,
     CASE WHEN action = 'republish'
-         THEN (row_number() OVER (PARTITION BY action ORDER BY published_at, message_id) + 99) // 100 END AS batch_number
+         THEN (row_number() OVER (PARTITION BY action ORDER BY published_at, message_id) + 99) // 100 END
+             AS batch_number
 FROM decided

@@ -9,5 +9,6 @@ SELECT document_id, attempt, call_id,
          WHEN attempt = 5 THEN 'dead_letter' ELSE 'retry' END AS action,
     CASE WHEN action = 'retry' THEN [10, 20, 40, 80][attempt] END AS wait_seconds,
     replied_at + to_seconds(wait_seconds) AS next_attempt_at,
-    action = 'retry' AND attempt = (SELECT count(*) FROM processor_replies r WHERE r.document_id = a.document_id) AS pending
+    action = 'retry' AND attempt = (SELECT count(*) FROM processor_replies r WHERE r.document_id = a.document_id)
+        AS pending
 FROM attempts a

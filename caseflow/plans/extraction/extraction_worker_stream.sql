@@ -23,7 +23,8 @@ SELECT case_id, document_id,
          WHEN attempt = 5 THEN 'DEAD_LETTER'
          ELSE 'EXTRACTING' END AS result,
     coalesce(attempt, 0) AS attempts,
-    CASE WHEN outcome = 'ok' THEN found END AS fields_extracted, CASE WHEN outcome = 'ok' THEN score END AS avg_confidence
+    CASE WHEN outcome = 'ok' THEN found END AS fields_extracted,
+        CASE WHEN outcome = 'ok' THEN score END AS avg_confidence
 FROM (FROM work ANTI JOIN extracted_fields USING (case_id, document_id)) LEFT JOIN last_attempts USING (document_id)
 UNION ALL
 SELECT case_id, document_id, 'SKIPPED', 0, NULL, NULL FROM work SEMI JOIN extracted_fields USING (case_id, document_id)

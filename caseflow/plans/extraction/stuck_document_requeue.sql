@@ -12,7 +12,8 @@ stuck AS (
         WHEN EXISTS (FROM messages m WHERE m.document_id = d.document_id) THEN 'unfinished'
         ELSE 'never_published' END AS reason
     FROM documents d ANTI JOIN extracted_fields USING (case_id, document_id)
-    WHERE status IN ('UPLOADED', 'EXTRACTING') AND uploaded_at < TIMESTAMPTZ '2025-12-30 18:00:00+00' - INTERVAL 600 SECOND
+    WHERE status IN ('UPLOADED', 'EXTRACTING')
+        AND uploaded_at < TIMESTAMPTZ '2025-12-30 18:00:00+00' - INTERVAL 600 SECOND
 )
 SELECT document_id, case_id,
     (epoch_us(TIMESTAMPTZ '2025-12-30 18:00:00+00') - epoch_us(uploaded_at)) // 1000000 AS waiting_seconds, reason,

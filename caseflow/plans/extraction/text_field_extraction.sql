@@ -3,7 +3,8 @@ WITH texts AS (
     FROM api_requests WHERE route = 'upload'
 ),
 lines AS (
-    SELECT * EXCLUDE (all_lines), unnest(all_lines) AS line, generate_subscripts(all_lines, 1)::INT AS line_number FROM texts
+    SELECT * EXCLUDE (all_lines), unnest(all_lines) AS line, generate_subscripts(all_lines, 1)::INT AS line_number
+    FROM texts
 ),
 labelled AS (
     SELECT *, ' ' || chr(9) || chr(13) || chr(12) AS blanks, split_part(line, ':', 1) AS head,

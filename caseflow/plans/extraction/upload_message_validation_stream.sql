@@ -13,7 +13,8 @@ assessed AS (
 ),
 usable AS (
     SELECT message_id, j ->> 'case_id' AS case_id, j ->> 'document_id' AS document_id,
-        coalesce(if(json_type(j, 'document_type') = 'VARCHAR', j ->> 'document_type', NULL), 'unknown') AS document_type,
+        coalesce(if(json_type(j, 'document_type') = 'VARCHAR', j ->> 'document_type', NULL), 'unknown')
+            AS document_type,
         if(json_type(j, 'correlation_id') = 'VARCHAR', j ->> 'correlation_id', NULL) AS correlation_id,
         regexp_extract(j ->> 'gcs_uri', '^gs://([^/]*)', 1) AS bucket,
         CASE WHEN contains((j ->> 'gcs_uri')[6:], '/')

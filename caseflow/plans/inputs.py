@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,13 @@ NOW = datetime(2025, 12, 30, 18, tzinfo=timezone.utc)
 TODAY = NOW.date()
 
 
-def warehouse_of(spark: SparkSession, source: Source) -> Warehouse:
-    """The given warehouse, or a new one over the given folder."""
-    return source if isinstance(source, Warehouse) else Warehouse(spark, base=str(source))
+def warehouse_of(spark: SparkSession, source: Source, copied: Sequence[Table] = ()) -> Warehouse:
+    """The given warehouse, or a new one over the given folder with its own copy of each table in ``copied``."""
+    if isinstance(source, Warehouse):
+        return source
+    warehouse = Warehouse(spark, base=str(source))
+    warehouse.adopt(*copied)
+    return warehouse
 
 
 def table(spark: SparkSession, source: Source, wanted: Table, days: Days = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Applications and uploads."""
+"""Applications and uploads. With ``days``, a job takes only the requests received on those days."""
 
 from __future__ import annotations
 
@@ -11,33 +11,38 @@ from caseflow.jobs.lifecycle import reconciliation, run_lifecycle
 from caseflow.operators import intake, uploads
 from caseflow.plans.inputs import Source, table, tables, warehouse_of
 from caseflow.sources.tables import CASES, CHATS, DOCUMENTS, REQUESTS
+from caseflow.sources.warehouse import Days
 
 
-def case_intake(spark: SparkSession, source: Source) -> DataFrame:
+def case_intake(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
     """Validate applications, store and audit the new cases, and tell each applicant which documents to send."""
     warehouse = warehouse_of(spark, source)
-    return open_cases(warehouse, warehouse.read(REQUESTS))
+    return open_cases(warehouse, warehouse.read(REQUESTS, days))
 
 
-def case_id_assignment(spark: SparkSession, source: Source) -> DataFrame:
+def case_id_assignment(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
     """Issue gapless yearly case numbers to accepted applications; a retried request gets its earlier number."""
     warehouse = warehouse_of(spark, source)
-    numbered = number_applications(warehouse, warehouse.read(REQUESTS))
+    numbered = number_applications(warehouse, warehouse.read(REQUESTS, days))
     return numbered.where(F.isnull("error")).select("request_id", "case_id", "is_new")
 
 
-def document_upload(spark: SparkSession, source: Source, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+def document_upload(spark: SparkSession, source: Source, days: Days = None, bucket: str = DEFAULT_BUCKET) -> DataFrame:
     """Store, record and announce uploaded files, unless their case is unknown or already has the same bytes."""
     warehouse = warehouse_of(spark, source)
-    return accept_uploads(warehouse, warehouse.read(REQUESTS), bucket)
+    return accept_uploads(warehouse, warehouse.read(REQUESTS, days), bucket)
 
 
 def case_lifecycle_run(
-    spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD, bucket: str = DEFAULT_BUCKET
+    spark: SparkSession,
+    source: Source,
+    days: Days = None,
+    threshold: float = REVIEW_THRESHOLD,
+    bucket: str = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Apply all requests and messages, from intake to decision, and reconcile every case with its audit trail."""
     warehouse = warehouse_of(spark, source)
-    run_lifecycle(warehouse, warehouse.read(REQUESTS), threshold, bucket)
+    run_lifecycle(warehouse, warehouse.read(REQUESTS, days), threshold, bucket)
     return reconciliation(warehouse)
 
 

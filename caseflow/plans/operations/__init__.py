@@ -11,14 +11,15 @@ from caseflow.jobs.upkeep import PARSED_LOGS, ingest_logs
 from caseflow.operators import costs, logs, monitoring
 from caseflow.plans.inputs import NOW, Source, table, tables, warehouse_of
 from caseflow.sources.tables import CASES, LOGS, MESSAGES, QUERY_HISTORY, REPLIES
+from caseflow.sources.warehouse import Days
 from caseflow.streaming.monitors import QUOTA_USAGE, start_quota_usage
 
 
-def service_log_ingest(spark: SparkSession, source: Source) -> DataFrame:
+def service_log_ingest(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
     """Store the services' log entries as a typed, searchable table, broken and plain-text ones included."""
     warehouse = warehouse_of(spark, source)
-    ingest_logs(warehouse, warehouse.read(LOGS))
-    return warehouse.read(PARSED_LOGS).drop("http_path", "http_status", "latency_ms", "remote_ip", "payload")
+    ingest_logs(warehouse, warehouse.read(LOGS, days))
+    return warehouse.read(PARSED_LOGS, days).drop("http_path", "http_status", "latency_ms", "remote_ip", "payload")
 
 
 def recent_error_logs(

@@ -1,7 +1,8 @@
 WITH logs AS (SELECT DISTINCT *, try(if(json_type(payload) = 'OBJECT', payload, NULL)) AS j FROM service_logs),
 usage AS (
     SELECT logged_at AS used_at,
-        if(json_type(j, 'pageCount') IN ('BIGINT', 'UBIGINT'), TRY_CAST(j ->> 'pageCount' AS BIGINT), NULL) AS page_count
+        if(json_type(j, 'pageCount') IN ('BIGINT', 'UBIGINT'), TRY_CAST(j ->> 'pageCount' AS BIGINT), NULL)
+            AS page_count
     FROM logs WHERE service = 'processor'
     UNION ALL BY NAME SELECT creation_time AS used_at, total_bytes_processed AS bytes FROM query_history
 ),

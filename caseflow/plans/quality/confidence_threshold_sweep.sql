@@ -1,6 +1,7 @@
 WITH fields AS (SELECT DISTINCT * FROM extracted_fields),
 scored AS (
-    SELECT coalesce(round(avg(confidence), 9), 0) AS score, document_id IN (SELECT document_id FROM field_corrections) AS corrected
+    SELECT coalesce(round(avg(confidence), 9), 0) AS score,
+        document_id IN (SELECT document_id FROM field_corrections) AS corrected
     FROM fields GROUP BY document_id
 ),
 counts AS (

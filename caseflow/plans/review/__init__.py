@@ -12,18 +12,19 @@ from caseflow.operators import audit, corrections, reports, reviews
 from caseflow.operators.keyed import limited_to
 from caseflow.plans.inputs import NOW, TODAY, Source, table, tables, warehouse_of
 from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, FIELDS, REQUESTS
+from caseflow.sources.warehouse import Days
 
 
-def review_submission(spark: SparkSession, source: Source) -> DataFrame:
+def review_submission(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
     """Apply officers' reviews: record their corrections, audit them and move the cases on to decision."""
     warehouse = warehouse_of(spark, source)
-    return apply_reviews(warehouse, warehouse.read(REQUESTS))
+    return apply_reviews(warehouse, warehouse.read(REQUESTS, days))
 
 
-def decision_callback_merge(spark: SparkSession, source: Source) -> DataFrame:
+def decision_callback_merge(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
     """Apply the origination system's approvals and rejections to the cases, and queue notices to the members."""
     warehouse = warehouse_of(spark, source)
-    return apply_decisions(warehouse, warehouse.read(REQUESTS))
+    return apply_decisions(warehouse, warehouse.read(REQUESTS, days))
 
 
 def corrected_fields_merge(spark: SparkSession, source: Source) -> DataFrame:

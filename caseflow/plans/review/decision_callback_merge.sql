@@ -1,6 +1,7 @@
 WITH cases AS (SELECT DISTINCT ON (case_id) * FROM loan_cases ORDER BY case_id, created_at DESC),
 callbacks AS (
-    SELECT DISTINCT request_id, received_at, case_id, try(if(json_type(body) = 'OBJECT', body, NULL)) ->> 'status' AS decision
+    SELECT DISTINCT request_id, received_at, case_id,
+        try(if(json_type(body) = 'OBJECT', body, NULL)) ->> 'status' AS decision
     FROM api_requests WHERE route = 'decision'
 )
 SELECT case_id, decision AS status, request_id, received_at AS updated_at, count(*) OVER same_case AS decisions,

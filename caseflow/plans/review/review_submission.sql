@@ -1,5 +1,6 @@
 WITH reviews AS (
-    SELECT DISTINCT request_id, case_id, try(if(json_type(body) = 'OBJECT', body, NULL)) AS j FROM api_requests WHERE route = 'review'
+    SELECT DISTINCT request_id, case_id, try(if(json_type(body) = 'OBJECT', body, NULL)) AS j FROM api_requests
+    WHERE route = 'review'
 ),
 listed AS (
     SELECT *, coalesce(json_type(j, 'field_corrections'), 'NULL') AS kind,
@@ -8,7 +9,8 @@ listed AS (
 ),
 assessed AS (
     SELECT *, case_id IS NOT NULL AND j IS NOT NULL AND kind IN ('NULL', 'ARRAY')
-        AND len(list_filter(entries, lambda e: (e ->> 'field_name') IS NULL OR NOT json_exists(e, 'corrected_value'))) = 0
+        AND len(list_filter(entries, lambda e: (e ->> 'field_name') IS NULL OR NOT json_exists(e,
+            'corrected_value'))) = 0
         AND (len(entries) = 0 OR (j ->> 'document_id') IS NOT NULL) AS accepted
     FROM listed
 ),

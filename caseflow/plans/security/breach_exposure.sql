@@ -6,5 +6,6 @@ suspects AS (
 )
 SELECT actor, member_id, count(DISTINCT case_id) AS cases, count(*) AS accesses,
     min(timestamp) AS first_at, max(timestamp) AS last_at,
-    bool_or(case_id IN (SELECT case_id FROM extracted_fields WHERE field_name = 'ssn' AND value IS NOT NULL)) AS ssn_exposed
+    bool_or(case_id IN (SELECT case_id FROM extracted_fields WHERE field_name = 'ssn' AND value IS NOT NULL))
+        AS ssn_exposed
 FROM logged JOIN cases USING (case_id) WHERE actor IN (FROM suspects) GROUP BY 1, 2

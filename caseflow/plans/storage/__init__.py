@@ -16,7 +16,7 @@ from caseflow.operators.uploads import check_files
 from caseflow.plans.inputs import TODAY, Source, table, warehouse_of
 from caseflow.session import concurrently
 from caseflow.sources.document_files import read_files
-from caseflow.sources.tables import CASES, DOCUMENTS, RECORD_TABLES, Table
+from caseflow.sources.tables import CASES, DOCUMENTS, INPUT_TABLES, RECORD_TABLES, Table
 from caseflow.sources.warehouse import read_table
 
 
@@ -34,14 +34,17 @@ def warehouse_load(spark: SparkSession, source: Source) -> DataFrame:
     return integrity.daily_inventory({each: spark.table(each.name) for each in RECORD_TABLES})
 
 
+def import_json_lines(spark: SparkSession, source: Source, into: str, path: str) -> DataFrame:
+    """Append a feed of JSON lines, such as requests or log entries, to a table, and list the lines that do not fit."""
+    return upkeep.import_lines(warehouse_of(spark, source), {each.name: each for each in INPUT_TABLES}[into], path)
+
+
 def retention_purge(
     spark: SparkSession, source: Source, today: date = TODAY, retention_days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Drop the days that are past their legal retention from the warehouse's own copies, and report what went."""
-    warehouse = warehouse_of(spark, source)
+    """Drop the days that are past their legal retention from the warehouse, and report what went."""
     expiring = [each for each in RECORD_TABLES if retention.kept_from(each, today)]
-    concurrently(spark, *[partial(warehouse.adopt, each) for each in expiring])
-    return upkeep.purge(warehouse, today, retention_days)
+    return upkeep.purge(warehouse_of(spark, source, copied=expiring), today, retention_days)
 
 
 def storage_tiering(
@@ -55,7 +58,7 @@ def snapshot_tables(spark: SparkSession, source: Source, today: date = TODAY) ->
     """Keep today's snapshot of each record table, retire those older than 90 days, and describe what was kept."""
     warehouse = warehouse_of(spark, source)
     records = _records(spark, warehouse)
-    concurrently(spark, *[partial(upkeep.take_snapshot, warehouse, each, rows, today) for each, rows in records.items()])
+    concurrently(spark, *[partial(upkeep.take_snapshot, warehouse, each, records[each], today) for each in records])
     return stacked(integrity.extent(each, upkeep.read_snapshot(warehouse, each, today)) for each in records)
 
 

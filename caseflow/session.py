@@ -57,6 +57,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Submit independent Spark actions side by side, wait for all of them and raise the first failure."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor() as pool:
         for future in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
             future.result()

@@ -16,6 +16,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Collection
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from caseflow.functions.times import DAY, MICROSECOND, midnight, utc_day
 from caseflow.operators.keyed import having, key_set, lacking, last_by, stacked
-from caseflow.session import checkpointed
+from caseflow.session import checkpointed, concurrently
 from caseflow.sources.folders import EXPIRED, Folder, scratch_folder
 from caseflow.sources.tables import Table
 
@@ -85,7 +86,7 @@ class Warehouse:
         self._append(table, "changes", _rebalanced(table, rows))
 
     def load(self, table: Table, rows: DataFrame) -> None:
-        """Store ``rows`` in bulk, in place of the table in ``base``; a load that stopped midway can be repeated.
+        """Store in bulk those of ``rows`` that are not stored yet. From then on the table is not read from ``base``.
 
         Ranges of day, cluster columns and key give files of even size, however large one day or case is.
         """
@@ -95,10 +96,10 @@ class Warehouse:
         self._append(table, "rows", _dated(table, absent).repartitionByRange(tasks, "day", *table.cluster, *table.key))
         (self.folder / table.name).mark(_LOADED)
 
-    def adopt(self, table: Table) -> None:
-        """Make a stored copy of a table that is still read from ``base``, row for row."""
-        if self._reads_base(table):
-            self.load(table, read_table(self.spark, self.base, table))
+    def adopt(self, *tables: Table) -> None:
+        """`load` tables from ``base`` row for row, copies included."""
+        loads = [partial(self.load, table, read_table(self.spark, self.base, table)) for table in tables]
+        concurrently(self.spark, *loads)
 
     def expire(self, table: Table, kept_from: date) -> None:
         """Drop the days before ``kept_from`` from the table and release their folders; other days are untouched."""

@@ -21,7 +21,10 @@ PARSED_MESSAGES = Table(
     MESSAGES.time,
 )
 FAULTY_MESSAGES = Table(
-    "faulty_messages", "message_id bigint, published_at timestamp, problem string, body string", MESSAGES.key, MESSAGES.time
+    "faulty_messages",
+    "message_id bigint, published_at timestamp, problem string, body string",
+    MESSAGES.key,
+    MESSAGES.time,
 )
 # Counts are kept per batch, so that a batch that is handled twice cannot add to them twice.
 DELIVERIES = Table(

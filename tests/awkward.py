@@ -22,7 +22,8 @@ CASE_IDS = [BUSY_CASE, *[f"CU-2025-{number:05}" for number in range(10, 30)], "C
 CASE_IDS += ["cu-2025-00010", "CU-2025-00011\n", "", " ", "../up", "_hidden", "日本"]
 DOCUMENT_IDS = [f"doc-{number}" for number in range(70)]
 LOAN_TYPES = ["auto", "auto", "personal", "mortgage", "Auto", " auto", "boat", ""]
-CASE_STATUSES = "SUBMITTED EXTRACTING NEEDS_REVIEW NEEDS_REVIEW READY_FOR_REVIEW READY_FOR_DECISION APPROVED REJECTED odd"
+CASE_STATUSES = """SUBMITTED EXTRACTING NEEDS_REVIEW NEEDS_REVIEW READY_FOR_REVIEW READY_FOR_DECISION APPROVED
+    REJECTED odd"""
 DOCUMENT_TYPES = """drivers_license drivers_license passport paystub_recent_2 paystub bank_statement_30days
     bank_statement_60days w2_2years tax_returns_2years proof_of_insurance utility_bill form_1099misc ÉTAT_civil"""
 FIELD_NAMES = "full_name date_of_birth annual_income ssn employer_ein address transaction Full_Name"
@@ -32,7 +33,9 @@ TEXTS = [None, "", " ", " x ", "a,b", 'say "hi"', "back\\slash\\", "two\r\nlines
 NAMES = [None, "", "Núñez", "NÚÑEZ ", "Nunez", "Oak", " oak", "Elm", "Fir", "Yew", "Ash"]
 CONFIDENCES = [None, 0.0, 0.5, 0.7, 0.8, 0.85, 0.85, 0.9, 0.95, 0.95, 0.96, 1.0, 1.0]
 NOT_OBJECTS = [None, "", "null", "7", '"text"', "[]", '[{"status": "APPROVED"}]', "plain text", "{'status': 'x'}"]
-CONTENTS = [None, b"", b"\xff\xd8\x00", b"no colon", b"Full Name: Al Oak\r\n\fTax  Year :\t2024: x\n\f\n \fB:\n1x: y\n:"]
+CONTENTS = [
+    None, b"", b"\xff\xd8\x00", b"no colon", b"Full Name: Al Oak\r\n\fTax  Year :\t2024: x\n\f\n \fB:\n1x: y\n:"
+]
 CONTENTS += [f"Label {number}: value".encode() for number in range(6)]
 ABSENT = object()
 EDGES = [
@@ -61,7 +64,9 @@ class _Dice(random.Random):
 
     def json(self, **pools):
         text = json.dumps(self.keys(**pools), ensure_ascii=self.random() < 0.5, indent=self.one([None, 1]))
-        return text if self.random() < 0.85 else self.one([*NOT_OBJECTS, text[:-1], text + " x", text + text, f" {text}\n"])
+        if self.random() < 0.85:
+            return text
+        return self.one([*NOT_OBJECTS, text[:-1], text + " x", text + text, f" {text}\n"])
 
     def some(self, make, most=3):
         if self.random() < 0.1:
@@ -134,7 +139,8 @@ def _records(dice: _Dice):
             actor=dice.one(["system", "system", "ann", "Ann", "", "exporter-0", "exporter-1", "exporter-2"]),
             timestamp=dice.time(),
             payload=dice.json(
-                status=[*_mostly(*CASE_STATUSES.split()), 2.5, [1], {"a": 1}], document_id=_mostly(dice.document_id(), "?")
+                status=[*_mostly(*CASE_STATUSES.split()), 2.5, [1], {"a": 1}],
+                document_id=_mostly(dice.document_id(), "?"),
             ),
             ip_address=dice.one([None, "", "192.0.2.1", "192.0.2.1", "192.0.2.1, 192.0.2.2"]),
             user_agent=dice.one(TEXTS),

@@ -39,7 +39,9 @@ def _builder(table: Table, **defaults) -> Callable[..., TableRow]:
     def build(row_id=None, /, **values) -> TableRow:
         if row_id is None:
             row_id = next(_serial) if kind == "bigint" else f"id-{next(_serial)}"
-        texts = {name: json.dumps(value) for name, value in values.items() if isinstance(value, dict) and name != "params"}
+        texts = {
+            name: json.dumps(value) for name, value in values.items() if isinstance(value, dict) and name != "params"
+        }
         return TableRow(table, {**defaults, identifier: row_id, **values, **texts})
 
     return build
@@ -63,7 +65,13 @@ document = _builder(
     status="UPLOADED",
 )
 field = _builder(
-    tables.FIELDS, case_id="C1", document_id="D1", field_name="name", value="x", confidence=0.9, extracted_at=at(hours=-9)
+    tables.FIELDS,
+    case_id="C1",
+    document_id="D1",
+    field_name="name",
+    value="x",
+    confidence=0.9,
+    extracted_at=at(hours=-9),
 )
 correction = _builder(
     tables.CORRECTIONS,

@@ -30,7 +30,9 @@ def statuses_and_gaps(folder: str) -> tuple[dict, list]:
 
 
 def test_a_status_message_lists_what_came_and_what_is_missing(spark, given):
-    warehouse = given(case("C1", status="NEEDS_REVIEW"), document(), document(), document(document_type="form_1099misc"))
+    warehouse = given(
+        case("C1", status="NEEDS_REVIEW"), document(), document(), document(document_type="form_1099misc")
+    )
     assert values_of(chat_status_message(spark, warehouse), "message") == [
         "Your application C1 has been under review.\n\n"
         "Documents received:\n✅ Driver's License\n✅ Form 1099Misc\n\n"
@@ -88,8 +90,12 @@ def test_a_request_that_comes_again_keeps_its_first_answer(spark, given):
 
 
 def test_raw_webhook_calls_become_chat_requests(spark):
-    body = {"fulfillmentInfo": {"tag": "get_timeline"}, "sessionInfo": {"session": "s", "parameters": {"case_id": "C1"}}}
-    calls = spark.createDataFrame([(1, at(), json.dumps(body)), (2, at(), "{")], "request_id long, received_at timestamp, body string")
+    body = {
+        "fulfillmentInfo": {"tag": "get_timeline"}, "sessionInfo": {"session": "s", "parameters": {"case_id": "C1"}}
+    }
+    calls = spark.createDataFrame(
+        [(1, at(), json.dumps(body)), (2, at(), "{")], "request_id long, received_at timestamp, body string"
+    )
     assert values_of(from_webhook_calls(calls), "request_id", "session_id", "tag", "params.case_id") == [
         (1, "s", "get_timeline", "C1"),
         (2, None, None, None),

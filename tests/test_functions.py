@@ -34,7 +34,8 @@ def parsed(spark, texts, *columns) -> list[tuple]:
 @given(values=st.lists(json_values, min_size=30, max_size=30))
 def test_json_values_keep_their_kind(spark, values):
     texts = [json.dumps({"b": value, "a": value}) for value in values]
-    assert parsed(spark, texts, payloads.string("json.a"), payloads.integer("json.a"), payloads.is_missing("json.a")) == [
+    readings = payloads.string("json.a"), payloads.integer("json.a"), payloads.is_missing("json.a")
+    assert parsed(spark, texts, *readings) == [
         (
             value if isinstance(value, str) else None,
             value if type(value) is int and -(2**63) <= value < 2**63 else None,
@@ -93,7 +94,8 @@ def test_case_numbers_are_padded_but_never_cut(spark):
 
 
 def test_derived_ids_tell_where_their_parts_end(spark):
-    first, second = spark.range(1).select(*[ids.derived_id("x", *map(F.lit, parts)) for parts in (("ab", "c"), ("a", "bc"))]).first()
+    both = [ids.derived_id("x", *map(F.lit, parts)) for parts in (("ab", "c"), ("a", "bc"))]
+    first, second = spark.range(1).select(*both).first()
     assert first != second
 
 

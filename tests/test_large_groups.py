@@ -21,7 +21,11 @@ from tests.comparing import final_plan, keyed, run_sql, values_of
 def readings():
     dice = random.Random(3)
     return [
-        (number, dice.choice(["hot", "hot", None, f"g{dice.randrange(30)}"]), dice.choice([None] * 9 + [dice.randrange(9)]))
+        (
+            number,
+            dice.choice(["hot", "hot", None, f"g{dice.randrange(30)}"]),
+            dice.choice([None] * 9 + [dice.randrange(9)]),
+        )
         for number in dice.sample(range(999), 300)
     ]
 
@@ -79,7 +83,9 @@ def test_components_follow_long_chains_and_big_stars(spark):
     pairs = [*zip(nodes[:200], nodes[1:200]), *[(nodes[200], node) for node in nodes[201:350]]]
     pairs += zip(nodes[350::2], nodes[351::2])
     roots = component_roots(spark.createDataFrame([(max(each), min(each)) for each in pairs], "node int, lesser int"))
-    assert values_of(roots, "node", "root") == sorted(each for each in least_connected(pairs).items() if each[0] != each[1])
+    assert values_of(roots, "node", "root") == sorted(
+        each for each in least_connected(pairs).items() if each[0] != each[1]
+    )
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
@@ -94,11 +100,14 @@ def test_linked_groups_equal_the_closure_of_all_pairs(spark, request, tables):
         return {(kind, value) for kind, value in [*enumerate(own), *hashes] if value and value.strip(" ")}
 
     known = {case["case_id"]: traits(case) for case in cases}
-    groups = least_connected((one, other) for one in known for other in known if one == other or known[one] & known[other])
+    groups = least_connected(
+        (one, other) for one in known for other in known if one == other or known[one] & known[other]
+    )
     members = defaultdict(list)
     for case in cases:
         members[groups[case["case_id"]]].append(case["member_id"])
-    assert values_of(linked_application_groups(spark, folder), "case_id", "group_id", "group_cases", "group_members") == sorted(
+    found = linked_application_groups(spark, folder)
+    assert values_of(found, "case_id", "group_id", "group_cases", "group_members") == sorted(
         (case_id, group, len(members[group]), len(set(members[group]))) for case_id, group in groups.items()
     )
 
@@ -111,7 +120,9 @@ def test_null_keys_match_nothing(spark):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates(spark, configured):
-    facts = spark.range(0, 60_000, numPartitions=8).withColumn("name", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    facts = spark.range(0, 60_000, numPartitions=8).withColumn(
+        "name", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    )
     table = facts.groupBy("name").agg(F.max("id").alias("newest"))
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

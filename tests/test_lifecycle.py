@@ -14,7 +14,19 @@ from caseflow.plans import cases, extraction, intake, quality, review, storage
 from caseflow.plans.audit import audit_completeness, audit_trail
 from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, FIELDS, MESSAGES, RECORD_TABLES
 from tests.awkward import awkward_rows
-from tests.building import announcement, at, case, chat, correction, document, entities, field, reply, request, write_tables
+from tests.building import (
+    announcement,
+    at,
+    case,
+    chat,
+    correction,
+    document,
+    entities,
+    field,
+    reply,
+    request,
+    write_tables,
+)
 from tests.comparing import assert_same_rows, keyed, rows_of, values_of
 
 APPLICATION = {"member_id": "M-1", "loan_type": "mortgage", "loan_amount": 250000}
@@ -28,9 +40,13 @@ def test_a_case_goes_from_application_to_approval(spark, given):
     case_id = "CU-2025-00001"
     warehouse = given(
         request(route="create", body=APPLICATION, received_at=at(hours=1)),
-        request(route="upload", case_id=case_id, document_type="drivers_license", content=b"x", received_at=at(hours=2)),
+        request(
+            route="upload", case_id=case_id, document_type="drivers_license", content=b"x", received_at=at(hours=2)
+        ),
     )
-    assert values_of(intake.case_lifecycle_run(spark, warehouse), "status", "documents", "fields") == [("SUBMITTED", 1, 0)]
+    assert values_of(intake.case_lifecycle_run(spark, warehouse), "status", "documents", "fields") == [
+        ("SUBMITTED", 1, 0)
+    ]
 
     [document_id] = values_of(warehouse.read(DOCUMENTS), "document_id")
     verdict = {"document_id": document_id, "field_corrections": [{"field_name": "field_1", "corrected_value": "right"}]}
@@ -41,7 +57,9 @@ def test_a_case_goes_from_application_to_approval(spark, given):
     ]
     write_tables(warehouse.base, later_traffic)
     outcome = intake.case_lifecycle_run(spark, warehouse)
-    assert values_of(outcome, "status", "documents", "fields", "corrections", "consistent") == [("APPROVED", 1, 2, 1, True)]
+    assert values_of(outcome, "status", "documents", "fields", "corrections", "consistent") == [
+        ("APPROVED", 1, 2, 1, True)
+    ]
     assert values_of(audit_trail(spark, warehouse), "position", "event_type", "status_change") == [
         (1, "CASE_CREATED", "SUBMITTED"),
         (2, "DOCUMENT_UPLOADED", "UPLOADED"),
@@ -52,7 +70,9 @@ def test_a_case_goes_from_application_to_approval(spark, given):
         (7, "STATUS_CHANGED", "APPROVED"),
     ]
     assert values_of(audit_completeness(spark, warehouse), "complete_share") == [1.0]
-    assert values_of(review.corrected_fields_merge(spark, warehouse), "value", "original_value") == [("right", "x"), ("x", "x")]
+    assert values_of(review.corrected_fields_merge(spark, warehouse), "value", "original_value") == [
+        ("right", "x"), ("x", "x")
+    ]
     assert values_of(cases.case_detail_view(spark, warehouse), "missing_documents") == [
         ["paystub_recent_2", "w2_2years", "bank_statement_60days", "tax_returns_2years"]
     ]
@@ -84,6 +104,13 @@ def test_intake_stores_the_case_its_event_and_the_refusal(spark, given):
     ]
 
 
+def test_a_scheduled_run_takes_only_the_requests_of_its_days(spark, given):
+    warehouse = given(*[request(age, route="create", body=APPLICATION, received_at=at(days=-age)) for age in range(3)])
+    assert values_of(intake.case_intake(spark, warehouse, days=[at().date(), at(days=-2).date()]), "request_id") == [
+        0, 2
+    ]
+
+
 def test_amounts_are_converted_exactly(spark, given):
     largest = "9" * 29 + "." + "9" * 9
     amounts = {
@@ -98,7 +125,9 @@ def test_amounts_are_converted_exactly(spark, given):
         '"12\\n"': None,
     }
     bodies = [f'{{"member_id": "M-1", "loan_type": "auto", "loan_amount": {amount}}}' for amount in amounts]
-    answers = intake.case_intake(spark, given(*[request(index, route="create", body=body) for index, body in enumerate(bodies)]))
+    answers = intake.case_intake(
+        spark, given(*[request(index, route="create", body=body) for index, body in enumerate(bodies)])
+    )
     assert values_of(answers, "request_id", "loan_amount") == list(enumerate(amounts.values()))
 
 
@@ -120,7 +149,9 @@ def test_numbers_and_idempotency_keys_carry_over_to_later_runs(spark, given):
 
 def test_a_file_is_stored_and_announced_once(spark, given):
     def upload(request_id: int, hours: int):
-        return request(request_id, route="upload", case_id="C1", content=b"\x00\xff", file_name="a.gz", received_at=at(hours=hours))
+        return request(
+            request_id, route="upload", case_id="C1", content=b"\x00\xff", file_name="a.gz", received_at=at(hours=hours)
+        )
 
     warehouse = given(case("C1"), upload(1, 2), upload(2, 3))
     intake.document_upload(spark, warehouse)
@@ -143,7 +174,9 @@ def test_names_in_a_request_cannot_lead_out_of_the_file_tree(spark, given):
     intake.document_upload(spark, warehouse)
     assert [path.count("/") for path in files_in(f"{warehouse.folder.path}/files/cases")] == [1] * len(names)
     scanned = storage.check_document_files(spark, warehouse)
-    assert values_of(scanned, "case_id", "extension", "registered") == [(name, "/etc/name", True) for name in sorted(names)]
+    assert values_of(scanned, "case_id", "extension", "registered") == [
+        (name, "/etc/name", True) for name in sorted(names)
+    ]
 
 
 def test_an_upload_can_name_a_staged_file(spark, given):
@@ -175,7 +208,9 @@ def test_a_late_older_decision_changes_neither_case_nor_notice(spark, given):
 
 
 def test_corrections_that_fit_no_field_are_kept_aside(spark, given):
-    warehouse = given(field("F1"), correction("fits"), correction("by id", extraction_id="F9"), correction("by name", field_name="?"))
+    warehouse = given(
+        field("F1"), correction("fits"), correction("by id", extraction_id="F9"), correction("by name", field_name="?")
+    )
     review.corrected_fields_merge(spark, warehouse)
     assert values_of(warehouse.saved(UNMATCHED_CORRECTIONS), "correction_id") == ["by id", "by name"]
 
@@ -183,13 +218,18 @@ def test_corrections_that_fit_no_field_are_kept_aside(spark, given):
 def test_reports_see_only_the_latest_version_of_a_document(spark, given):
     warehouse = given(
         *[row for name in ("D1", "D2", "D3") for row in (document(name), field(document_id=name))],
-        *[chat(tag="retry_extraction", params={"document_id": name}, received_at=at(hours=-3)) for name in ("D1", "D2")],
+        *[
+            chat(tag="retry_extraction", params={"document_id": name}, received_at=at(hours=-3))
+            for name in ("D1", "D2")
+        ],
         reply(document_id="D1", entities=entities(1.0, 1.0)),
         reply(document_id="D2", entities=[]),
     )
     extraction.document_reextraction(spark, warehouse)
     assert warehouse.read(FIELDS).count() == 5
-    assert values_of(quality.document_extraction_summary(spark, warehouse), "document_id", "fields_extracted", "status") == [
+    assert values_of(
+        quality.document_extraction_summary(spark, warehouse), "document_id", "fields_extracted", "status"
+    ) == [
         ("D1", 2, "EXTRACTED"),
         ("D2", 0, "NEEDS_REVIEW"),
         ("D3", 1, "UPLOADED"),

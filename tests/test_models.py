@@ -24,7 +24,8 @@ FIELD_LABELS = """
                 AND timestamp >= extracted_at) THEN 'unreviewed'
              WHEN extracted_at < TIMESTAMPTZ '2025-12-01 00:00:00+00' THEN 'train' ELSE 'test' END AS split,
         extraction_id IN (SELECT extraction_id FROM field_corrections) OR (case_id, document_id, field_name) IN (
-            SELECT (case_id, document_id, field_name) FROM field_corrections WHERE extraction_id = 'unknown') AS corrected
+            SELECT (case_id, document_id, field_name) FROM field_corrections WHERE extraction_id = 'unknown'
+        ) AS corrected
     FROM extracted_fields f
 """
 UPLOAD_LABELS = """
@@ -52,7 +53,9 @@ def test_document_types_are_recognised(spark, data_root):
 def test_test_labels_do_not_influence_predictions(spark, sample):
     warehouse = Warehouse(spark, base=sample)
     requests = warehouse.read(REQUESTS)
-    relabelled = requests.withColumn("document_type", F.when(F.sha2("content", 256) < "3", "x").otherwise(F.col("document_type")))
+    relabelled = requests.withColumn(
+        "document_type", F.when(F.sha2("content", 256) < "3", "x").otherwise(F.col("document_type"))
+    )
     first, second = (document_types.classify_uploads(warehouse, each) for each in (requests, relabelled))
     assert values_of(first, "request_id", "predicted_type") == values_of(second, "request_id", "predicted_type")
 
@@ -62,7 +65,8 @@ def test_every_text_upload_gets_a_type_that_was_learned(spark, request, tables):
     folder = request.getfixturevalue(tables)
     predicted = document_type_classifier(spark, folder)
     assert_same_rows(rows_of(predicted.drop("predicted_type")), run_sql(folder, UPLOAD_LABELS))
-    assert set(values_of(predicted, "predicted_type")) <= set(values_of(predicted.where("split = 'train'"), "declared_type"))
+    learned = values_of(predicted.where("split = 'train'"), "declared_type")
+    assert set(values_of(predicted, "predicted_type")) <= set(learned)
 
 
 @pytest.mark.parametrize(("declared", "predicted"), [("paystub", "paystub"), ("", ""), (None, None)])
@@ -73,13 +77,18 @@ def test_the_classifier_copes_with_one_wordless_example_or_none(spark, given, de
 
 def test_correction_risk_is_calibrated_and_ranks_as_well_as_confidence(spark, data_root):
     warehouse = Warehouse(spark, base=str(data_root / "sf0.1"))
-    doubts = run_sql(warehouse.base, "SELECT DISTINCT extraction_id, coalesce(1 - confidence, 0) AS doubt FROM extracted_fields")
+    doubts = run_sql(
+        warehouse.base, "SELECT DISTINCT extraction_id, coalesce(1 - confidence, 0) AS doubt FROM extracted_fields"
+    )
     scored = pd.DataFrame(rows_of(correction_risk_model(spark, warehouse))).merge(pd.DataFrame(doubts))
     train, test = scored.query("split == 'train'"), scored.query("split == 'test'")
-    areas = {"model": area_under_roc(test.risk, test.corrected), "confidence": area_under_roc(test.doubt, test.corrected)}
+    areas = {
+        "model": area_under_roc(test.risk, test.corrected), "confidence": area_under_roc(test.doubt, test.corrected)
+    }
     assert areas["model"] >= areas["confidence"] - 0.03
     assert train.risk.mean() == pytest.approx(train.corrected.mean(), abs=0.02)
-    assert dict(values_of(warehouse.saved(correction_risk.QUALITY_REPORT), "ranking", "area_under_roc")) == pytest.approx(areas)
+    reported = warehouse.saved(correction_risk.QUALITY_REPORT)
+    assert dict(values_of(reported, "ranking", "area_under_roc")) == pytest.approx(areas)
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
@@ -92,7 +101,9 @@ def test_every_field_gets_a_risk(spark, request, tables):
 
 @pytest.mark.parametrize("corrections", [[], [correction()]])
 def test_the_risk_model_copes_with_a_single_label(spark, given, corrections):
-    warehouse = given(field(extracted_at=at(days=-90), confidence=None), event(event_type="REVIEW_COMPLETED"), *corrections)
+    warehouse = given(
+        field(extracted_at=at(days=-90), confidence=None), event(event_type="REVIEW_COMPLETED"), *corrections
+    )
     assert values_of(correction_risk_model(spark, warehouse), "split", "risk") == [("train", len(corrections))]
 
 

@@ -14,7 +14,8 @@ from tests.comparing import rows_of, run_sql, values_of
 
 EXACT_REACH = """
     WITH dated AS (SELECT DISTINCT *, (timestamp AT TIME ZONE 'UTC')::DATE AS day FROM audit_log)
-    SELECT ends.event_type, ends.day, count(*) AS events, count(DISTINCT case_id) AS cases, count(DISTINCT actor) AS actors
+    SELECT ends.event_type, ends.day, count(*) AS events,
+        count(DISTINCT case_id) AS cases, count(DISTINCT actor) AS actors
     FROM (SELECT DISTINCT event_type, day FROM dated) ends
     JOIN dated ON dated.event_type = ends.event_type AND dated.day BETWEEN ends.day - 89 AND ends.day
     GROUP BY 1, 2
@@ -65,7 +66,8 @@ def test_estimated_latencies_are_within_half_a_percentile(spark, folder):
 def test_consecutive_bad_hours_are_one_incident(spark, given):
     latencies = [100, 2500, 3000, 2000, 9000]
     warehouse = given(*[log(latency_ms=latency, logged_at=at(hours=hour)) for hour, latency in enumerate(latencies)])
-    assert values_of(operations.operations_incidents(spark, warehouse), "metric", "raised_at", "cleared_at", "peak") == [
+    incidents = operations.operations_incidents(spark, warehouse)
+    assert values_of(incidents, "metric", "raised_at", "cleared_at", "peak") == [
         ("api_latency", at(hours=1), at(hours=3), 3000),
         ("api_latency", at(hours=4), None, 9000),
     ]
@@ -74,7 +76,9 @@ def test_consecutive_bad_hours_are_one_incident(spark, given):
 
 def test_incidents_cover_exactly_the_periods_that_raise_alerts(spark, folder):
     def count(query, condition: str) -> int:
-        return sum(bool(row["raised"]) for row in run_sql(folder, f"SELECT {condition} AS raised FROM ({sql_of(query)})"))
+        return sum(
+            bool(row["raised"]) for row in run_sql(folder, f"SELECT {condition} AS raised FROM ({sql_of(query)})")
+        )
 
     hourly = ("api_error_rate", "api_latency", "worker_time")
     expected = {
@@ -108,7 +112,9 @@ def test_views_expose_only_what_their_readers_may_see(spark, given):
     security.role_views(spark, warehouse)
     security.masked_case_view(spark, warehouse)
     assert spark.table("cases_for_chatbot").columns == ["case_id", "status", "loan_type"]
-    assert set(spark.table("cases_for_auditor").columns) - set(spark.table("cases_for_loan_officer").columns) == {"audit_events"}
+    assert set(spark.table("cases_for_auditor").columns) - set(spark.table("cases_for_loan_officer").columns) == {
+        "audit_events"
+    }
     assert "900-12" not in str(rows_of(spark.table("cases_masked")))
     with pytest.raises(PermissionError):
         privacy.for_role(spark.table("cases_for_auditor"), "developer")

@@ -72,7 +72,9 @@ def test_a_model_is_given_a_minute_at_a_time_and_failures_are_told_apart(given):
     def recovered_model(content: bytes, mime_type: str, processor: str):
         return [{"entity_type": "second try"}]
 
-    warehouse = given(upload(1, TWO_PAGE_PDF, document_type="passport"), upload(2, JPEG + b"torn"), upload(3, JPEG + b"busy"))
+    warehouse = given(
+        upload(1, TWO_PAGE_PDF, document_type="passport"), upload(2, JPEG + b"torn"), upload(3, JPEG + b"busy")
+    )
 
     def run(reader):
         return read_uploads_with_model(warehouse, warehouse.read(REQUESTS), "made up", reader, Quota(2, 60), minutes=1)
@@ -91,7 +93,9 @@ def test_the_plain_text_model_finds_what_the_extractor_finds_and_fails_images(sp
     folder = request.getfixturevalue(tables)
     read = extraction.scanned_document_extraction(spark, folder)
     columns = ("request_id", "field_name", "value", "page_number")
-    assert values_of(read.dropna(subset=["field_name"]), *columns) == values_of(extraction.text_field_extraction(spark, folder), *columns)
+    assert values_of(read.dropna(subset=["field_name"]), *columns) == values_of(
+        extraction.text_field_extraction(spark, folder), *columns
+    )
     assert all((row["outcome"] == "ok") == (row["mime_type"] == "text/plain") for row in rows_of(read))
 
 

@@ -44,7 +44,9 @@ WRITTEN_BY = {
     "document_upload": [DOCUMENTS, MESSAGES, AUDIT, effects.REFUSED_REQUESTS],
     "review_submission": [CORRECTIONS, AUDIT, CASES, effects.REFUSED_REQUESTS],
     "decision_callback_merge": [review.DECISIONS, review.NOTICES, AUDIT, CASES, effects.REFUSED_REQUESTS],
-    "extraction_worker_stream": [recovery.DEAD_LETTERS, AUDIT, CASES, FIELDS, DOCUMENTS, worker.COMPLETIONS, worker.RESULTS],
+    "extraction_worker_stream": [
+        recovery.DEAD_LETTERS, AUDIT, CASES, FIELDS, DOCUMENTS, worker.COMPLETIONS, worker.RESULTS
+    ],
     "extraction_field_rows": [FIELDS],
     "extraction_retry_schedule": [extraction.EXHAUSTED_DOCUMENTS],
     "document_reextraction": [FIELDS, extraction.FIELD_VERSIONS, DOCUMENTS],

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from caseflow import Warehouse
 from caseflow.jobs import upkeep
-from caseflow.plans import audit, cases, security, storage
+from caseflow.plans import audit, cases, extraction, security, storage
 from caseflow.plans.inputs import TODAY
-from caseflow.sources.formats import read_json_lines
 from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, LOGS
 from tests.building import at, case, correction, event, field, write_tables
 from tests.comparing import final_plan, keyed, values_of
 
 # Texts that tend to break exports, made up for the test.
-HARD_TEXTS = ["", " ", " x ", '"', '""', ",", "\\", '\\"', "a\r\nb", "\r", "#x", "﻿x", "null", "é😀", "<&>", "x" * 300_000]
+HARD_TEXTS = [
+    "", " ", " x ", '"', '""', ",", "\\", '\\"', "a\r\nb", "\r", "#x", "\ufeffx", "null", "é😀", "<&>", "x" * 300_000
+]
 HARD_TEXTS += ["\x00", "a\fb\x01", "_x000C_"]
 
 
@@ -42,8 +43,19 @@ def test_a_load_stores_complete_rows_once_by_day_and_clustered(spark, given):
     for path in files:
         stored = pq.read_table(path)["status"].to_pylist()
         assert stored == sorted(stored) and len(stored) < 30
-    assert values_of(warehouse.saved(upkeep.refused_rows(CASES)), "case_id", "missing_column") == [("incomplete", "loan_type")]
-    assert values_of(spark.sql("SELECT case_id FROM loan_cases WHERE day = :day", {"day": "2025-12-21"}), "case_id") == ["old"]
+    assert values_of(warehouse.saved(upkeep.refused_rows(CASES)), "case_id", "missing_column") == [
+        ("incomplete", "loan_type")
+    ]
+    of_day = spark.sql("SELECT case_id FROM loan_cases WHERE day = :day", {"day": "2025-12-21"})
+    assert values_of(of_day, "case_id") == ["old"]
+
+
+def test_files_that_arrive_after_a_merge_or_purge_are_read(spark, given):
+    warehouse = given(case("C1"))
+    extraction.case_status_merge(spark, warehouse)
+    storage.retention_purge(spark, warehouse)
+    write_tables(warehouse.base, [case("C2")])
+    assert values_of(warehouse.read(CASES), "case_id") == ["C1", "C2"]
 
 
 def test_one_day_is_read_from_that_day_alone(spark, given):
@@ -96,7 +108,7 @@ def test_a_purge_drops_expired_days_and_erases_only_its_own_folders(spark, given
         correction(review_timestamp=at(days=-9000)),
     )
     warehouse = Warehouse(spark, base=warehouse.base) if own_folder else warehouse
-    warehouse.adopt(CASES)
+    warehouse.adopt(CASES, AUDIT)
     folder = f"{warehouse.folder.path}/loan_cases"
     base_before, before = parquet_files(warehouse.base), parquet_files(folder)
 
@@ -135,7 +147,9 @@ def test_a_restore_with_other_rows_is_refused(given):
 def test_the_audit_export_is_standard_csv_and_a_rerun_supersedes_it(spark, given):
     warehouse = given(event("first"))
     audit.audit_csv_export(spark, warehouse)
-    write_tables(warehouse.base, [event(str(index), payload=each, user_agent=each) for index, each in enumerate(HARD_TEXTS)])
+    write_tables(
+        warehouse.base, [event(str(index), payload=each, user_agent=each) for index, each in enumerate(HARD_TEXTS)]
+    )
     exported = keyed(audit.audit_csv_export(spark, warehouse), "event_id")
     expected = {"first": None} | {str(index): each for index, each in enumerate(HARD_TEXTS)}
     for column in ("payload", "user_agent"):
@@ -151,14 +165,18 @@ def test_the_audit_export_is_standard_csv_and_a_rerun_supersedes_it(spark, given
 
 def test_the_origination_export_holds_the_same_values_in_all_formats(spark, given):
     expected = {f"field {index:02}": each for index, each in enumerate(HARD_TEXTS)}
-    warehouse = given(case("C1"), case("C2"), *[field(field_name=name, value=value) for name, value in expected.items()])
+    warehouse = given(
+        case("C1"), case("C2"), *[field(field_name=name, value=value) for name, value in expected.items()]
+    )
     records = keyed(cases.origination_export(spark, warehouse), "case_id")
     assert {each["name"]: each["value"] for each in records["C1"]["fields"]} == expected
     assert records["C2"]["fields"] == []
 
     folder = Path((warehouse.folder / "exports/origination").current().removeprefix("file:"))
     in_xml = {
-        element.findtext("name"): re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), element.findtext("value"))
+        element.findtext("name"): re.sub(
+            "_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), element.findtext("value")
+        )
         for path in folder.glob("xml/*.xml")
         for element in ElementTree.parse(path).findall("case/fields/field")
     }
@@ -171,15 +189,15 @@ def test_the_origination_export_holds_the_same_values_in_all_formats(spark, give
     assert {line["name"]: line["value"] for line in lines if line["case_id"] == "C1"} == expected
 
 
-def test_log_lines_that_do_not_fit_are_kept(spark, tmp_path):
+def test_json_lines_are_imported_once_and_those_that_do_not_fit_are_kept(spark, given, tmp_path):
     # The last two lines are corrupted on purpose.
-    lines = ['{"log_id": 1, "logged_at": "2025-12-30T18:00:00Z", "service": "api", "payload": {"a": 1}}', "{}", '{"log']
-    (tmp_path / "api.log").write_text("\n".join(lines))
-    assert values_of(read_json_lines(spark, str(tmp_path), LOGS), "unreadable", "logged_at", "payload") == [
-        (None, at(), '{"a":1}'),
-        ('{"log', None, None),
-        ("{}", None, None),
-    ]
+    entry = '{"log_id": 1, "logged_at": "2025-12-30T18:00:00Z", "service": "api", "payload": {"a": 1}}'
+    (tmp_path / "api.log").write_text("\n".join([entry, entry, "{}", '{"log']))
+    warehouse = given()
+    for _ in range(2):
+        unreadable = storage.import_json_lines(spark, warehouse, "service_logs", str(tmp_path))
+        assert values_of(unreadable, "line") == ['{"log', "{}"]
+        assert values_of(warehouse.read(LOGS), "logged_at", "payload") == [(at(), '{"a":1}')]
 
 
 def test_a_missing_folder_of_tables_is_an_error(spark, tmp_path):

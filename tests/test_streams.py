@@ -19,10 +19,26 @@ from caseflow.streaming.histories import overdue_messages
 from caseflow.streaming.summary import case_summary, start_case_summary
 from caseflow.streaming.worker import COMPLETIONS
 from tests.awkward import awkward_rows
-from tests.building import announcement, at, case, document, entities, event, field, message, reply, request, write_tables
+from tests.building import (
+    announcement,
+    at,
+    case,
+    document,
+    entities,
+    event,
+    field,
+    message,
+    reply,
+    request,
+    write_tables,
+)
 from tests.comparing import assert_same_rows, keyed, rows_of, run_sql, values_of
 
-STREAMS = [name for name in all_queries() if name.endswith("_stream") and name not in ("chat_webhook_stream", "extraction_worker_stream")]
+STREAMS = [
+    name
+    for name in all_queries()
+    if name.endswith("_stream") and name not in ("chat_webhook_stream", "extraction_worker_stream")
+]
 
 
 def run_in_instalments(warehouse: Warehouse, query, rows, instalments=3):
@@ -55,7 +71,11 @@ def test_the_worker_stores_the_same_in_instalments_as_at_once(spark, given):
 def test_the_worker_handles_every_kind_of_document(spark, given):
     warehouse = given(
         case("C1"),
-        *[row for name in ("good", "weak", "done", "bad", "dead", "slow") for row in (document(name), announcement(name))],
+        *[
+            row
+            for name in ("good", "weak", "done", "bad", "dead", "slow")
+            for row in (document(name), announcement(name))
+        ],
         message(body="[]"),
         field(document_id="done"),
         reply(document_id="good", entities=entities(0.8, 0.9), replied_at=at(hours=-2)),
@@ -64,7 +84,8 @@ def test_the_worker_handles_every_kind_of_document(spark, given):
         *[reply(document_id="dead", outcome="transient", error_message=f"try {number}") for number in range(1, 7)],
         reply(document_id="slow", outcome="transient"),
     )
-    assert values_of(extraction_worker_stream(spark, warehouse), "document_id", "result", "attempts", "avg_confidence") == [
+    results = extraction_worker_stream(spark, warehouse)
+    assert values_of(results, "document_id", "result", "attempts", "avg_confidence") == [
         ("bad", "FAILED", 1, None),
         ("dead", "DEAD_LETTER", 5, None),
         ("done", "SKIPPED", 0, None),
@@ -98,13 +119,18 @@ def test_a_waiting_document_is_finished_when_its_reply_comes(spark, given):
     warehouse = given(announcement("D1"), reply(outcome="transient"))
     assert values_of(extraction_worker_stream(spark, warehouse), "result") == ["EXTRACTING"]
     write_tables(warehouse.base, [reply(entities=entities(0.9), replied_at=at())])
-    assert values_of(extraction_worker_stream(spark, warehouse, threshold=0.95), "result", "attempts") == [("NEEDS_REVIEW", 2)]
+    assert values_of(extraction_worker_stream(spark, warehouse, threshold=0.95), "result", "attempts") == [
+        ("NEEDS_REVIEW", 2)
+    ]
 
 
 def test_only_a_replay_gives_a_dead_letter_new_attempts(spark, given):
     warehouse = given(document("D1"), announcement("D1"), *[reply(outcome="transient") for _ in range(5)])
     extraction_worker_stream(spark, warehouse)
-    write_tables(warehouse.base, [announcement("D1", published_at=at(hours=-1)), reply(entities=entities(1.0), replied_at=at(hours=1))])
+    write_tables(
+        warehouse.base,
+        [announcement("D1", published_at=at(hours=-1)), reply(entities=entities(1.0), replied_at=at(hours=1))],
+    )
     assert values_of(extraction_worker_stream(spark, warehouse), "result") == ["DEAD_LETTER"]
     assert values_of(dead_letter_replay(spark, warehouse), "action") == ["republish"]
     assert values_of(extraction_worker_stream(spark, warehouse), "result", "attempts") == [("EXTRACTED", 1)]
