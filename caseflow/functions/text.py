@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
-def translated(value: Column, wording: Mapping[str, str]) -> Column:
+def translated(value: Column, wording: Mapping[str, str | float]) -> Column:
     """The entry of ``wording`` for ``value``, null if it has none."""
     return F.try_element_at(F.map_from_arrays(F.lit(list(wording)), F.lit(list(wording.values()))), value)
 

@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from caseflow.session import checkpointed, concurrently
 from caseflow.sources import formats
-from caseflow.sources.folders import Folder
 from caseflow.sources.tables import AUDIT
+from caseflow.sources.warehouse import Warehouse
 
+AUDIT_EXPORT = "exports/audit_log"
+ORIGINATION_EXPORT = "exports/origination"
 
-def export_audit_log(audit: DataFrame, since: datetime, target: Folder) -> DataFrame:
+
+def export_audit_log(warehouse: Warehouse, audit: DataFrame, since: datetime) -> DataFrame:
     """Write the events from ``since`` on as CSV and return them as read back from the files."""
     events = audit.where(F.col("timestamp") >= since).distinct()
-    path = target.publish(lambda edition: formats.write_csv(events, edition))
+    path = warehouse.publish(AUDIT_EXPORT, lambda edition: formats.write_csv(events, edition))
     return formats.read_csv(audit.sparkSession, path, AUDIT.schema)
 
 
-def export_origination_records(records: DataFrame, target: Folder) -> DataFrame:
+def export_origination_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Write `origination_records` as ``json``, ``xml`` and flat ``csv``; returns them as read back from the JSON."""
     records = checkpointed(records)
     lines = records.select("*", F.inline_outer("fields")).drop("fields")
@@ -33,7 +36,8 @@ def export_origination_records(records: DataFrame, target: Folder) -> DataFrame:
             lambda: formats.write_csv(lines, f"{edition}/csv"),
         )
 
-    return formats.read_json(records.sparkSession, f"{target.publish(write)}/json", records.schema)
+    path = warehouse.publish(ORIGINATION_EXPORT, write)
+    return formats.read_json(records.sparkSession, f"{path}/json", records.schema)
 
 
 def _fit_for_xml(records: DataFrame) -> DataFrame:

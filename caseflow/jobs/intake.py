@@ -12,7 +12,7 @@ from caseflow.operators.audit import audit_events
 from caseflow.operators.intake import assign_case_ids, intake_answers, parse_applications
 from caseflow.operators.keyed import lacking
 from caseflow.operators.messages import upload_message
-from caseflow.operators.uploads import assess_uploads, with_linked_files
+from caseflow.operators.uploads import accepted_files, assess_uploads, with_linked_files
 from caseflow.session import checkpointed, concurrently
 from caseflow.sources.document_files import INCOMING, file_path, read_incoming_files, write_files
 from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, MESSAGES, Table
@@ -33,13 +33,13 @@ def number_applications(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     applications = checkpointed(parse_applications(requests))
     issued = warehouse.read(ISSUED_IDS)
     unnumbered = lacking(applications.where(F.isnull("error")), issued, ["request_id"])
-    warehouse.insert(ISSUED_IDS, assign_case_ids(unnumbered, warehouse.read(CASES), issued))
+    warehouse.append(ISSUED_IDS, assign_case_ids(unnumbered, warehouse.read(CASES), issued))
     return applications.join(warehouse.read(ISSUED_IDS).select("request_id", "case_id", "is_new"), "request_id", "left")
 
 
 def open_cases(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Store a case and an audit event per new application, quarantine the rejected ones, and answer each request."""
-    applications = number_applications(warehouse, requests)
+    applications = checkpointed(number_applications(warehouse, requests))
     new = applications.where("is_new")
     payload = json_object("member_id", "loan_type", "loan_amount", "status", "source_channel")
     created = audit_events(new, "CASE_CREATED", ["request_id"], "created_at", payload, actor="member_id")
@@ -76,8 +76,7 @@ def accept_uploads(warehouse: Warehouse, requests: DataFrame, bucket: str = DEFA
     verdicts = uploads.withColumn("error", F.when(F.isnull("document_id"), F.col("upload_status")))
 
     def store() -> None:
-        contents = requests.where(F.col("route") == "upload").select("request_id", "content")
-        write_files(contents.join(new, "request_id"), root.path)
+        write_files(accepted_files(requests, uploads), root.path)
         warehouse.insert(DOCUMENTS, new)
         warehouse.insert(MESSAGES, messages)
 

@@ -7,13 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.extraction import entity_columns
+from caseflow.functions.ids import message_id
+from caseflow.jobs.intake import FILES_FOLDER
+from caseflow.operators.extraction import RetryPolicy, due_attempts, entity_columns
 from caseflow.operators.keyed import lacking, stacked
 from caseflow.operators.routing import STANDARD_QUOTA, Quota
-from caseflow.operators.scans import DocumentModel, plan_calls, read_with_model, uploaded_files
+from caseflow.operators.scans import DocumentModel, plan_calls, read_with_model, uploaded_files, with_format
 from caseflow.operators.text_fields import Extractor, extract_text_fields, unreadable_uploads
 from caseflow.session import checkpointed
-from caseflow.sources.tables import ENTITIES, Table
+from caseflow.sources.document_files import path_in, with_content
+from caseflow.sources.tables import ENTITIES, REPLIES, Table
 from caseflow.sources.warehouse import Warehouse
 
 UNREADABLE_UPLOADS = Table(
@@ -39,6 +42,25 @@ def read_text_uploads(
     return extract_text_fields(requests, extractors)
 
 
+def read_stored_documents(
+    warehouse: Warehouse, work: DataFrame, replies: DataFrame, model: DocumentModel, bucket: str, policy: RetryPolicy
+) -> None:
+    """Let ``model`` make the attempt that is due on each document of ``work`` whose file is in the warehouse's tree.
+
+    Its answers are stored as replies, like those of an outside service. Each is dated when it fell due, so working
+    off a backlog gives the same history as keeping up would have.
+    """
+    own = work.withColumn("path", path_in(bucket)).dropna(subset=["path"])
+    due = due_attempts(own, replies, policy).select("document_id", "document_type", "path", "due_at")
+    answers = read_with_model(with_format(with_content(due, (warehouse.folder / FILES_FOLDER).path)), model)
+    reply = {
+        "call_id": message_id("call", "document_id", "due_at"),
+        "replied_at": F.col("due_at"),
+        "page_count": F.when(F.col("outcome") == "ok", F.col("pages")),
+    }
+    warehouse.append(REPLIES, answers.withColumns(reply))
+
+
 def read_uploads_with_model(
     warehouse: Warehouse,
     requests: DataFrame,

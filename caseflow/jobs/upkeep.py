@@ -14,7 +14,7 @@ from caseflow.operators.integrity import differences, extent
 from caseflow.operators.keyed import stacked
 from caseflow.operators.logs import parse_entries
 from caseflow.operators.retention import RETENTION_DAYS, expiry_report, kept_from
-from caseflow.session import concurrently
+from caseflow.session import checkpointed, concurrently
 from caseflow.sources.formats import read_json_lines
 from caseflow.sources.tables import AUDIT, LOGS, RECORD_TABLES, Table
 from caseflow.sources.warehouse import Days, Warehouse
@@ -54,14 +54,14 @@ def load_tables(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> None
 
 def import_lines(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
     """Append the new rows among the JSON lines at ``path``; returns the lines that were saved aside as unreadable."""
-    rows = read_json_lines(warehouse.spark, path, table)
+    rows = checkpointed(read_json_lines(warehouse.spark, path, table))
     warehouse.insert(table, rows.where(F.isnull("unreadable")).distinct())
     return warehouse.save(f"unreadable_{table.name}", rows.select(F.col("unreadable").alias("line")).dropna())
 
 
 def ingest_logs(warehouse: Warehouse, logs: DataFrame) -> None:
     """Store parsed log entries by day, each once. The raw payload stays for the keys that have no column."""
-    warehouse.insert(PARSED_LOGS, parse_entries(logs))
+    warehouse.append(PARSED_LOGS, parse_entries(warehouse.absent(PARSED_LOGS, logs)))
 
 
 def refresh_audit_sketches(warehouse: Warehouse, days: Days = None) -> DataFrame:
@@ -86,9 +86,9 @@ def purge(
 def take_snapshot(warehouse: Warehouse, table: Table, rows: DataFrame, day: date) -> None:
     """Keep ``rows`` as the table's snapshot of ``day`` and release the snapshots that are too old by then."""
     warehouse.save(_snapshot_name(table, day), rows)
-    for snapshot in (warehouse.folder / "snapshots" / table.name).glob("????-??-??"):
+    for snapshot in (warehouse.folder / "snapshots" / table.name).children("????-??-??"):
         if snapshot.name < str(day - timedelta(SNAPSHOT_DAYS)):
-            snapshot.release()
+            warehouse.release(snapshot)
 
 
 def read_snapshot(warehouse: Warehouse, table: Table, day: date) -> DataFrame:

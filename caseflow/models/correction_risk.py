@@ -110,6 +110,6 @@ def score_fields(warehouse: Warehouse, test_from: datetime) -> DataFrame:
     if train.isEmpty():
         scored = rows.withColumn("risk", F.col("doubt"))
     else:
-        scored = score(LogisticRegressionModel.load((warehouse.folder / MODEL).publish(fit(train).save)), rows)
+        scored = score(LogisticRegressionModel.load(warehouse.publish(MODEL, fit(train).save)), rows)
     warehouse.save(QUALITY_REPORT, ranking_quality(scored.where(F.col("split") == "test")))
     return scored.select("extraction_id", "split", "corrected", "risk")

@@ -70,7 +70,7 @@ def classify_uploads(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     train = texts.where(F.col("split") == "train")
     if train.isEmpty():
         return texts.drop("terms").withColumn("predicted_type", F.lit(None).cast("string"))
-    path = (warehouse.folder / MODEL).publish(fit(train).save)
+    path = warehouse.publish(MODEL, fit(train).save)
     predictions = predict(PipelineModel.load(path), texts)
     warehouse.save(ACCURACY_REPORT, accuracy_by_type(predictions))
     return predictions

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,9 +90,8 @@ def case_access(audit: DataFrame) -> DataFrame:
     )
 
 
-def monthly_activity(audit: DataFrame, now: datetime, months: int = 3) -> DataFrame:
-    """Events, cases and actors of the last ``months`` by month and type; newest month first, then most events."""
-    since = (now - pd.DateOffset(months=months)).to_pydatetime()
+def monthly_activity(audit: DataFrame, since: datetime) -> DataFrame:
+    """Events, cases and actors from ``since`` on, by month and type; newest month first, then most events."""
     return (
         audit.where(F.col("timestamp") >= since)
         .groupBy(utc_month("timestamp").alias("month"), "event_type")

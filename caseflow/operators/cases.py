@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions import payloads
-from caseflow.functions.times import midnight, utc_day
+from caseflow.functions.times import HOUR, floor_time, midnight, utc_day
 from caseflow.operators.keyed import last_by, lookup
 from caseflow.sources.tables import CASES
 
@@ -29,8 +29,13 @@ def current_cases(cases: DataFrame, *columns: str) -> DataFrame:
 
 
 def newest_cases(cases: DataFrame, limit: int = 5) -> DataFrame:
-    """The ``limit`` newest applications, numbered from 1."""
-    newest = CASES.once(cases, "status").orderBy(F.desc("created_at"), "case_id").limit(limit)
+    """The ``limit`` newest applications, numbered from 1.
+
+    They lie within the ``limit`` newest hours that have any, so only those hours are searched for copies.
+    """
+    hours = cases.select(floor_time("created_at", HOUR).alias("hour")).distinct().orderBy(F.desc("hour")).limit(limit)
+    candidates = cases.where(F.col("created_at") >= hours.agg(F.min("hour")).scalar())
+    newest = CASES.once(candidates, "status").orderBy(F.desc("created_at"), "case_id").limit(limit)
     listed = F.array_sort(F.collect_list(F.struct(-F.unix_micros("created_at"), "case_id", "status", "created_at")))
     return newest.select(F.posexplode(listed).alias("index", "case")).select(
         (F.col("index") + 1).alias("position"), "case.case_id", "case.status", "case.created_at"

@@ -19,6 +19,7 @@ STATUS_TAG = "get_case_status"
 ESCALATION_TAG = "escalate_to_human"
 TIMELINE_TAG = "get_timeline"
 CALLBACK_WITHIN = 2 * HOUR
+DEFLECTION_TARGET = 0.5
 DEFAULT_PHONE = "the number on file"
 
 # How each status is put to members; any other status is "in progress".
@@ -60,6 +61,16 @@ def from_webhook_calls(calls: DataFrame) -> DataFrame:
     )
 
 
+def status_phrase() -> Column:
+    """How a row's ``status`` is put to members."""
+    return F.coalesce(translated(F.col("status"), STATUS_PHRASES), F.lit("in progress"))
+
+
+def status_sentence() -> Column:
+    """The sentence that tells a member the ``status`` of the row's case."""
+    return F.format_string("Your application %s has been %s.", "case_id", status_phrase())
+
+
 def _section(heading: str, bullet: str, names: Column) -> Column:
     return F.when(F.size(names) > 0, F.concat_ws(f"\n{bullet} ", F.lit(heading), names))
 
@@ -68,14 +79,14 @@ def status_messages(cases: DataFrame, documents: DataFrame, checklist: Checklist
     """Per case: its ``status``, the ``phrase`` for it, the documents it is ``waiting`` for and the whole message."""
     worded = with_received(current_cases(cases, "status", "loan_type"), documents).withColumns(
         {
-            "phrase": F.coalesce(translated(F.col("status"), STATUS_PHRASES), F.lit("in progress")),
+            "phrase": status_phrase(),
             "arrived": display_names("received"),
             "waiting": display_names(checklist.missing()),
         }
     )
     message = F.concat_ws(
         "\n\n",
-        F.format_string("Your application %s has been %s.", "case_id", "phrase"),
+        status_sentence(),
         _section("Documents received:", "✅", F.col("arrived")),
         _section("Still waiting for:", "⏳", F.col("waiting")),
         translated(F.col("status"), CLOSING_LINES),
@@ -162,7 +173,7 @@ def find_by_last_name(chats: DataFrame, members: DataFrame, cases: DataFrame) ->
     )
 
 
-def deflection(chats: DataFrame, target: float = 0.5) -> DataFrame:
+def deflection(chats: DataFrame, target: float = DEFLECTION_TARGET) -> DataFrame:
     """Per day, the share of sessions about a case's status that ended without a request for a person."""
     sessions = (
         CHATS.once(chats.dropna(subset=["session_id"]), "session_id", "received_at", "tag")

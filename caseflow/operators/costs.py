@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 
@@ -10,15 +10,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions import payloads
+from caseflow.functions.text import translated
 from caseflow.functions.times import HOUR, SECOND, WEEK, utc_day, utc_month, whole_units_between
 from caseflow.operators.keyed import stacked, top_by
-from caseflow.sources.tables import CASES, LOGS
+from caseflow.sources.tables import CASES, DOCUMENTS, LOGS, MESSAGES
 
 USD_PER_PAGE = Decimal("0.015")
 USD_PER_TB = 5
 MONTHLY_BUDGET_USD = 100
 BUDGET_PERCENTS = (50, 90)
 DAILY_LIMITS_USD = {"dev": 50, "prod": 500}
+# What one unit of each item on the bill costs.
+UNIT_PRICES_USD = {
+    "api_requests": 0.00008,
+    "worker_requests": 0.004,
+    "webhook_requests": 0.0006,
+    "pages_read": float(USD_PER_PAGE),
+    "terabytes_scanned": float(USD_PER_TB),
+    "gigabytes_stored": 0.05,
+    "messages": 0.0000002,
+}
+BILLED_SERVICES = ("api", "worker", "webhook")
 
 GB = 10**9
 TB = 10**12
@@ -74,6 +86,44 @@ def cost_per_case(usage: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def itemised_bill(
+    usage: DataFrame,
+    logs: DataFrame,
+    messages: DataFrame,
+    documents: DataFrame,
+    prices: Mapping[str, float] = UNIT_PRICES_USD,
+) -> DataFrame:
+    """Per month with any activity and ``item`` of ``prices``: the ``quantity`` used and its cost.
+
+    ``usage`` is `daily_usage`. A request is a log entry with a status or a latency, and storage is charged on all
+    files uploaded by the end of the month.
+    """
+    requests = logs.where(F.isnotnull("http_status") | F.isnotnull("latency_ms"))
+    meters = [
+        usage.select("day", F.col("pages").alias("pages_read"), _terabytes(F.col("bytes")).alias("terabytes_scanned")),
+        LOGS.once(requests.withColumn("day", utc_day("logged_at")), "day", "service"),
+        MESSAGES.once(messages.withColumn("day", utc_day("published_at")), "day"),
+        DOCUMENTS.once(documents.withColumn("day", utc_day("uploaded_at")), "day", "file_size_bytes"),
+    ]
+    months = (
+        stacked(meters)
+        .groupBy(F.trunc("day", "month").alias("month"))
+        .agg(
+            *[F.count_if(F.col("service") == service).alias(f"{service}_requests") for service in BILLED_SERVICES],
+            *[F.sum(item).alias(item) for item in ("pages_read", "terabytes_scanned")],
+            (_exact_sum("file_size_bytes").cast("double") / GB).alias("gigabytes_stored"),
+            F.count("message_id").alias("messages"),
+        )
+    )
+    so_far = F.sum("quantity").over(Window.partitionBy("item").orderBy("month"))
+    return (
+        months.fillna(0)
+        .unpivot("month", list(prices), "item", "quantity")
+        .withColumn("quantity", F.when(F.col("item") == "gigabytes_stored", so_far).otherwise(F.col("quantity")))
+        .withColumn("cost_usd", F.col("quantity") * translated(F.col("item"), prices))
+    )
+
+
 def budget_alerts(
     usage: DataFrame, budget_usd: float = MONTHLY_BUDGET_USD, percents: Sequence[int] = BUDGET_PERCENTS
 ) -> DataFrame:

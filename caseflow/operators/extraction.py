@@ -11,9 +11,19 @@ from pyspark.sql import functions as F
 from caseflow.functions import payloads, scores
 from caseflow.functions.ids import derived_id
 from caseflow.functions.scores import REVIEW_THRESHOLD
-from caseflow.functions.times import MILLISECOND, SECOND, iso_text, later, whole_units_between
+from caseflow.functions.times import MICROSECOND, MILLISECOND, SECOND, iso_text, later, whole_units_between
 from caseflow.operators.confidence import document_scores
-from caseflow.operators.keyed import first_by, flagged, having, key_set, lacking, last_by, lookup, stacked, top_by
+from caseflow.operators.keyed import (
+    broadcast_if_small,
+    first_by,
+    having,
+    key_set,
+    lacking,
+    last_by,
+    lookup,
+    stacked,
+    top_by,
+)
 from caseflow.operators.messages import DOCUMENT
 from caseflow.operators.ordered import Previous, in_order
 from caseflow.operators.routing import processor
@@ -81,24 +91,6 @@ def field_rows(readings: DataFrame) -> DataFrame:
     )
 
 
-def rehearsal_replies(documents: DataFrame, samples: DataFrame) -> DataFrame:
-    """A successful reply for every document, to try out a deployment without the reading service.
-
-    ``samples`` has the ``entities`` to answer with for each ``document_type``; the type ``*`` stands for all others.
-    """
-    sampled = flagged(DOCUMENTS.once(documents, "document_type", "uploaded_at"), samples, ["document_type"], "listed")
-    sample = F.when(F.col("listed"), F.col("document_type")).otherwise("*")
-    return lookup(sampled.withColumn("document_type", sample), samples, ["document_type"]).select(
-        F.xxhash64("document_id").alias("call_id"),
-        F.col("uploaded_at").alias("replied_at"),
-        "document_id",
-        F.lit("ok").alias("outcome"),
-        F.lit(None).cast("string").alias("error_message"),
-        F.lit(1).cast("long").alias("page_count"),
-        "entities",
-    )
-
-
 def new_field_rows(replies: DataFrame, documents: DataFrame, fields: DataFrame) -> DataFrame:
     """The field rows of the first successful reply for every document that has none yet."""
     unprocessed = lacking(DOCUMENTS.once(documents, "case_id", "document_type"), fields, DOCUMENT)
@@ -132,18 +124,31 @@ def attempts(replies: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFra
     )
 
 
-def work_results(
-    work: DataFrame, replies: DataFrame, threshold: float = REVIEW_THRESHOLD, policy: RetryPolicy = RetryPolicy()
-) -> DataFrame:
-    """Add to each document in ``work`` its last attempt and the ``result`` that it leads to.
+def _last_attempts(work: DataFrame, replies: DataFrame, policy: RetryPolicy) -> DataFrame:
+    """The last of the `attempts` of each document in ``work`` that has had any.
 
     Replies before a document's ``replies_from``, if it has one, belong to attempts that were given up.
     """
-    restarts = work.dropna(subset=["replies_from"]).groupBy("document_id").agg(F.max("replies_from").alias("since"))
-    relevant = lookup(having(replies, key_set(work, "document_id"), ["document_id"]), restarts, ["document_id"])
+    restarts = work.groupBy("document_id").agg(F.max("replies_from").alias("since"))
+    relevant = lookup(replies, broadcast_if_small(restarts), ["document_id"], "inner")
     counted = relevant.where(F.isnull("since") | (F.col("replied_at") >= F.col("since")))
-    tried = attempts(counted, policy).where(F.col("attempt") == F.col("attempts"))
-    last = tried.select("document_id", *REPLY_ORDER, "action", "attempts", "error_message", "entities")
+    return attempts(counted, policy).where(F.col("attempt") == F.col("attempts"))
+
+
+def due_attempts(work: DataFrame, replies: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
+    """One row per document in ``work`` that is untried or whose wait is over, with the time it was ``due_at``."""
+    last = _last_attempts(work, replies, policy).select("document_id", "action", "next_attempt_at")
+    due = lookup(work, last, ["document_id"]).where(F.isnull("action") | (F.col("next_attempt_at") <= F.now()))
+    due_at = F.coalesce("next_attempt_at", later("published_at", MICROSECOND))
+    return first_by(due.select(*work.columns, due_at.alias("due_at")), ["document_id"], ["due_at", "case_id"])
+
+
+def work_results(
+    work: DataFrame, replies: DataFrame, threshold: float = REVIEW_THRESHOLD, policy: RetryPolicy = RetryPolicy()
+) -> DataFrame:
+    """Add to each document in ``work`` its last attempt and the ``result`` that it leads to."""
+    reply = (*REPLY_ORDER, "action", "attempts", "error_message", "entities")
+    last = _last_attempts(work, replies, policy).select("document_id", *reply)
     extracted = F.col("action") == "ack"
     result = (
         F.when(extracted, scores.document_status(F.col("avg_confidence"), threshold))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.caseflow.broadcast.maxKeyBytes"
@@ -41,15 +41,28 @@ def flagged(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) ->
     return lookup(rows, present, on).withColumn(flag, F.col(flag).isNotNull())
 
 
-def key_set(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct keys of ``rows`` for `having`, measured now and marked for broadcast if they are small enough.
+def size_in_bytes(*columns: str) -> Column:
+    """Aggregate: what these columns of all rows would take up in a broadcast."""
+    return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *columns)) + _ROW_OVERHEAD), F.lit(0))
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a measured `size_in_bytes` is within the session's limit for broadcasts."""
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure ``rows`` now, and mark them for broadcast if they are small enough; otherwise a join shuffles them.
 
     Adaptive execution would learn their size only after it had shuffled the large table that they are meant to thin.
     """
-    keys = rows.select(*columns).distinct()
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
-    size = keys.agg(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD)).first()[0]
-    return F.broadcast(keys) if (size or 0) <= limit else keys
+    size = rows.agg(size_in_bytes(*rows.columns)).first()[0]
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows
+
+
+def key_set(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct keys of ``rows`` for `having` or `lacking`, broadcast if they are few."""
+    return broadcast_if_small(rows.select(*columns).distinct())
 
 
 def limited_to(rows: DataFrame, ids: DataFrame | Sequence[str] | None, column: str = "case_id") -> DataFrame:

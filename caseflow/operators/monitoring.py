@@ -9,7 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.text import names_that_apply
-from caseflow.functions.times import DAY, HOUR, MINUTE, day_start, floor_time, later, utc_day, whole_units_between
+from caseflow.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MILLISECOND,
+    MINUTE,
+    day_start,
+    floor_time,
+    later,
+    micros_between,
+    utc_day,
+    whole_units_between,
+)
+from caseflow.operators.costs import daily_usage
 from caseflow.operators.distributions import distribution
 from caseflow.operators.keyed import lookup, stacked
 from caseflow.operators.logs import is_server_error
@@ -20,6 +33,7 @@ from caseflow.session import checkpointed
 from caseflow.sources.tables import LOGS, MESSAGES
 
 LATENCY_PERCENTS = (50, 95, 99)
+RESERVED_SLOTS = 100
 
 
 class AlertRule(NamedTuple):
@@ -36,6 +50,7 @@ ALERT_RULES = {
     "backlog": AlertRule(100, "warning"),
     "dead_letters": AlertRule(5, "critical"),
     "quota_usage": AlertRule(0.8, "warning"),
+    "slot_utilization": AlertRule(0.9, "warning"),
     "daily_cost": AlertRule(500, "warning"),
 }
 
@@ -179,8 +194,30 @@ def quota_usage(replies: DataFrame) -> DataFrame:
     )
 
 
-def watched_metrics(health: DataFrame, backlog: DataFrame, quota: DataFrame, usage: DataFrame) -> DataFrame:
-    """`service_health`, `message_backlog`, `quota_usage` and daily usage as ``period_start``, ``metric``, ``value``."""
+def slot_utilization(history: DataFrame, slots: int = RESERVED_SLOTS) -> DataFrame:
+    """Per hour in which a finished query ran: the mean number of busy slots and their share of the reserved ``slots``.
+
+    A query's slot time is spread evenly over the time it ran.
+    """
+    finished = history.where((F.col("end_time") >= F.col("start_time")) & F.isnotnull("total_slot_ms"))
+    end = F.greatest("end_time", later("start_time", MICROSECOND))
+    first_hour = floor_time("start_time", HOUR)
+    offsets = F.sequence(F.lit(0), whole_units_between(first_hour, later(end, -MICROSECOND), HOUR))
+    within_hour = micros_between(F.greatest("start_time", "hour"), F.least(end, later("hour", HOUR)))
+    slot_ms = F.col("total_slot_ms") * (within_hour / micros_between("start_time", end))
+    return (
+        finished.withColumn("offset", F.explode(offsets))
+        .withColumn("hour", later(first_hour, HOUR, F.col("offset")))
+        .groupBy("hour")
+        .agg(F.count("*").alias("queries"), (F.sum(slot_ms) / (HOUR // MILLISECOND)).alias("busy_slots"))
+        .withColumn("utilization", F.col("busy_slots") / slots)
+        .withColumn("warning", _exceeds("utilization", "slot_utilization"))
+    )
+
+
+def watched_metrics(logs: DataFrame, messages: DataFrame, replies: DataFrame, history: DataFrame) -> DataFrame:
+    """Every metric of `ALERT_RULES` as a series of ``period_start``, ``metric`` and ``value``."""
+    backlog = message_backlog(messages, replies)
 
     def series(rows: DataFrame, start: Column | str, **metrics: Column) -> DataFrame:
         values = F.map_from_arrays(F.lit(list(metrics)), F.array(*[each.cast("double") for each in metrics.values()]))
@@ -196,10 +233,11 @@ def watched_metrics(health: DataFrame, backlog: DataFrame, quota: DataFrame, usa
     }
     return stacked(
         [
-            series(health, "hour", **hourly),
+            series(service_health(logs), "hour", **hourly),
             series(backlog, "minute", backlog=F.col("backlog"), dead_letters=F.col("dead_letters")),
-            series(quota, "minute", quota_usage=F.col("standard_usage")),
-            series(usage, day_start("day"), daily_cost=F.col("cost_usd")),
+            series(quota_usage(replies), "minute", quota_usage=F.col("standard_usage")),
+            series(slot_utilization(history), "hour", slot_utilization=F.col("utilization")),
+            series(daily_usage(logs, history), day_start("day"), daily_cost=F.col("cost_usd")),
         ]
     )
 

@@ -1,0 +1,86 @@
+"""Extraction without a reading service, for demonstrations and for trying out a deployment at no cost."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caseflow.functions import scores
+from caseflow.functions.ids import message_id
+from caseflow.functions.scores import REVIEW_THRESHOLD
+from caseflow.operators.routing import processor
+from caseflow.sources.tables import DOCUMENTS, ENTITIES
+
+Samples = Mapping[str, Sequence[tuple[str, str, float]]]
+
+ANY_OTHER_TYPE = "*"
+# The made-up fields (name, value, confidence) with which a rehearsal answers for each document type.
+SAMPLE_FIELDS: Samples = {
+    "drivers_license": [
+        ("full_name", "John Doe", 0.98),
+        ("date_of_birth", "1985-03-15", 0.99),
+        ("license_number", "D1234567", 0.95),
+        ("address", "123 Main St, Anytown, CA 12345", 0.92),
+        ("expiration_date", "2027-03-15", 0.97),
+        ("state", "CA", 0.99),
+        ("gender", "M", 0.96),
+        ("height", "5'10\"", 0.88),
+    ],
+    "paystub": [
+        ("employee_name", "John Doe", 0.96),
+        ("employer_name", "Acme Corporation", 0.94),
+        ("employer_ein", "12-3456789", 0.78),
+        ("pay_period_start", "2024-01-01", 0.92),
+        ("pay_period_end", "2024-01-15", 0.93),
+        ("gross_pay", "2500.00", 0.97),
+        ("net_pay", "1950.00", 0.95),
+        ("ytd_gross", "7500.00", 0.89),
+    ],
+    "bank_statement_30days": [
+        ("account_holder", "John Doe", 0.97),
+        ("account_number", "****1234", 0.91),
+        ("statement_date", "2024-01-31", 0.98),
+        ("beginning_balance", "5000.00", 0.96),
+        ("ending_balance", "4750.00", 0.95),
+        ("bank_name", "First National Bank", 0.99),
+    ],
+    ANY_OTHER_TYPE: [("document_date", "2024-01-15", 0.90), ("name", "John Doe", 0.85)],
+}
+
+
+def rehearsal_replies(documents: DataFrame, samples: Samples = SAMPLE_FIELDS) -> DataFrame:
+    """A successful reply for every document, beside its ``case_id`` and ``document_type``.
+
+    Inserted into the reply table of a trial warehouse, they let the extraction worker run from end to end.
+    """
+    keys = ("entity_type", "mention_text", "confidence")
+    listed = {name: [dict(zip(keys, field)) for field in fields] for name, fields in samples.items()}
+    by_type = F.from_json(F.lit(json.dumps(listed)), f"map<string, {ENTITIES}>")
+    return DOCUMENTS.once(documents, "case_id", "document_type", "uploaded_at").withColumns(
+        {
+            "call_id": message_id("rehearsal", "document_id"),
+            "replied_at": F.col("uploaded_at"),
+            "outcome": F.lit("ok"),
+            "error_message": F.lit(None).cast("string"),
+            "page_count": F.lit(1),
+            "entities": F.coalesce(F.try_element_at(by_type, "document_type"), by_type[ANY_OTHER_TYPE]),
+        }
+    )
+
+
+def rehearsed_fields(documents: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+    """One row per document and sample field, with the score and the status that the document would get."""
+    scored = rehearsal_replies(documents).withColumn("avg_confidence", scores.entity_confidence())
+    return scored.withColumn("entity", F.explode("entities")).select(
+        "document_id",
+        F.col("entity.entity_type").alias("field_name"),
+        F.col("entity.mention_text").alias("value"),
+        "entity.confidence",
+        "case_id",
+        processor().alias("processor"),
+        "avg_confidence",
+        scores.document_status(F.col("avg_confidence"), threshold).alias("status"),
+    )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,19 @@ from caseflow.sources.tables import DOCUMENTS, FIELDS
 FAILED_RATE_TARGET = 0.05
 RESUBMISSION_RATE_TARGET = 0.20
 PROCESSING_SECONDS_TARGET = 30
-# For each measure of speed: the event that ends it and the time it should stay under.
-MILESTONES = {"first_response": ("EXTRACTION_COMPLETED", 10 * MINUTE), "review": ("REVIEW_COMPLETED", 48 * HOUR)}
+
+
+class Milestone(NamedTuple):
+    """The event that an applicant waits for, and the time that the wait should stay under."""
+
+    event_type: str
+    target: timedelta
+
+
+MILESTONES = {
+    "first_response": Milestone("EXTRACTION_COMPLETED", 10 * MINUTE),
+    "review": Milestone("REVIEW_COMPLETED", 48 * HOUR),
+}
 
 
 def extraction_accuracy(documents: DataFrame, fields: DataFrame, today: date, days: int = 7) -> DataFrame:
@@ -60,8 +73,8 @@ def correction_rates(fields: DataFrame, corrections: DataFrame, documents: DataF
     )
 
 
-def processing_times(audit: DataFrame) -> DataFrame:
-    """Per month of application, the time to the first response and to the completed review."""
+def milestone_durations(audit: DataFrame) -> DataFrame:
+    """Per case and ``measure`` of `MILESTONES`: its ``month``, the ``micros`` it took, if reached, and the target."""
     events = audit.where(F.isnotnull("case_id")).select("case_id", "event_type", "timestamp")
     starts = of_type(events, "CASE_CREATED").groupBy("case_id").agg(F.min("timestamp").alias("started_at"))
     elapsed = micros_between("started_at", "timestamp")
@@ -74,13 +87,17 @@ def processing_times(audit: DataFrame) -> DataFrame:
         for measure, (event_type, target) in MILESTONES.items()
     ]
     relevant = of_type(events, "CASE_CREATED", *[event_type for event_type, _ in MILESTONES.values()])
-    durations = (
+    return (
         lookup(relevant, starts, ["case_id"], "inner")
         .groupBy("case_id", utc_month("started_at").alias("month"))
         .agg(F.array(*measures).alias("measures"))
         .select("month", F.inline("measures"))
     )
-    in_time = F.col("micros") < F.col("target")
+
+
+def processing_times(audit: DataFrame) -> DataFrame:
+    """Per month of application, the time to the first response and to the completed review."""
+    durations, in_time = milestone_durations(audit), F.col("micros") < F.col("target")
     monthly = distribution(durations, ["month", "measure"], "micros", [95], cases=F.lit(True), within_target=in_time)
     return monthly.select(
         "month",
@@ -93,8 +110,8 @@ def processing_times(audit: DataFrame) -> DataFrame:
     )
 
 
-def document_kpis(documents: DataFrame, fields: DataFrame) -> DataFrame:
-    """Per document type: failed extractions, resubmissions and processing time, and the targets that they miss."""
+def reading_speed(documents: DataFrame, fields: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: its ``documents``, how many ``failed``, and the ``p95`` of the microseconds until the first field."""
     first_read = fields.groupBy("document_id").agg(F.min("extracted_at").alias("read_at"))
     elapsed = micros_between("uploaded_at", "read_at")
     timed = (
@@ -102,23 +119,27 @@ def document_kpis(documents: DataFrame, fields: DataFrame) -> DataFrame:
         .join(first_read, "document_id", "left")
         .withColumn("micros", F.when(elapsed >= 0, elapsed))
     )
-    speed = distribution(
-        timed, ["document_type"], "micros", [95], documents=F.lit(True), failed=F.col("status") == "FAILED"
-    )
+    return distribution(timed, by, "micros", [95], documents=F.lit(True), failed=F.col("status") == "FAILED")
+
+
+def resubmissions(documents: DataFrame) -> DataFrame:
+    """Per document type and case, whether it was ``resubmitted``: sent as different files. No hash means different."""
     file = F.struct("file_hash_sha256", F.when(F.isnull("file_hash_sha256"), F.col("document_id")))
-    resubmissions = (
-        documents.groupBy("document_type", "case_id")
-        .agg((F.min(file) != F.max(file)).alias("resubmitted"))
-        .groupBy("document_type")
-        .agg((F.count_if("resubmitted") / F.count("*")).alias("resubmission_rate"))
-    )
+    return documents.groupBy("document_type", "case_id").agg((F.min(file) != F.max(file)).alias("resubmitted"))
+
+
+def document_kpis(documents: DataFrame, fields: DataFrame) -> DataFrame:
+    """Per document type: failed extractions, resubmissions and processing time, and the targets that they miss."""
+    rate = F.count_if("resubmitted") / F.count("*")
+    resubmitted = resubmissions(documents).groupBy("document_type").agg(rate.alias("resubmission_rate"))
     missed = names_that_apply(
         failed=F.col("failed_rate") >= FAILED_RATE_TARGET,
         resubmission=F.col("resubmission_rate") >= RESUBMISSION_RATE_TARGET,
         speed=F.col("p95_seconds") >= PROCESSING_SECONDS_TARGET,
     )
     return (
-        speed.join(resubmissions, "document_type")
+        reading_speed(documents, fields, by=["document_type"])
+        .join(resubmitted, "document_type")
         .select(
             "document_type",
             "documents",

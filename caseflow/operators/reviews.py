@@ -11,7 +11,7 @@ from caseflow.functions import payloads
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.functions.times import DAY, HOUR, SECOND, WEEK, later
 from caseflow.operators.cases import current_cases
-from caseflow.operators.keyed import flagged, having
+from caseflow.operators.keyed import flagged
 from caseflow.operators.ordered import in_order, position
 from caseflow.operators.requests import ARRIVAL, requests_to
 from caseflow.sources.tables import AUDIT
@@ -96,14 +96,10 @@ def review_answers(reviews: DataFrame) -> DataFrame:
 def review_queue(cases: DataFrame, fields: DataFrame, now: datetime, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """The cases that need review, numbered: those about to break the promise first, then the least confident."""
     waiting = current_cases(cases, "status", "created_at").where(F.col("status") == "NEEDS_REVIEW")
-    candidates = cases.where(F.col("status") == "NEEDS_REVIEW")
-    doubts = (
-        having(fields, candidates, ["case_id"])
-        .groupBy("case_id")
-        .agg(
-            F.min("confidence").alias("min_confidence"),
-            F.count_distinct(F.when(F.col("confidence") < threshold, F.col("extraction_id"))).alias("low_fields"),
-        )
+    # Only the low fields are shuffled one by one; all others reduce to a minimum per case where they are read.
+    doubts = fields.groupBy("case_id").agg(
+        F.min("confidence").alias("min_confidence"),
+        F.count_distinct(F.when(F.col("confidence") < threshold, F.col("extraction_id"))).alias("low_fields"),
     )
     queue = (
         waiting.select("case_id", later("created_at", REVIEW_PROMISE).alias("due_at"))

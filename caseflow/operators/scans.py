@@ -30,23 +30,23 @@ SIGNATURES = {
 }
 
 
-def uploaded_files(requests: DataFrame) -> DataFrame:
-    """Each distinct non-empty upload with its ``mime_type`` and ``pages``, both assessed from the bytes.
+def with_format(files: DataFrame) -> DataFrame:
+    """Add each file's ``mime_type`` and ``pages``, both assessed from its ``content`` and not from what senders say.
 
     A PDF that compresses its page objects counts as one page, and so does every image.
     """
     known = [F.when(F.substring("content", 1, len(start)) == F.lit(start), name) for start, name in SIGNATURES.items()]
     mime_type = F.coalesce(*known, F.when(is_text(), "text/plain").otherwise("application/octet-stream"))
     characters = F.decode("content", "ISO-8859-1")
-    pages = F.when(F.col("mime_type") == "application/pdf", F.regexp_count(characters, F.lit(r"/Type\s*/Page\b"))).when(
-        F.col("mime_type") == "text/plain", F.regexp_count(characters, F.lit("\f")) + 1
-    )
-    return (
-        requests.where((F.col("route") == "upload") & (F.octet_length("content") > 0))
-        .withColumn("mime_type", mime_type)
-        .select(*ARRIVAL, "case_id", "document_type", "mime_type", F.greatest(pages, F.lit(1)).alias("pages"))
-        .distinct()
-    )
+    pdf_pages = F.when(F.col("mime_type") == "application/pdf", F.regexp_count(characters, F.lit(r"/Type\s*/Page\b")))
+    text_pages = F.when(F.col("mime_type") == "text/plain", F.regexp_count(characters, F.lit("\f")) + 1)
+    return files.withColumn("mime_type", mime_type).withColumn("pages", F.greatest(pdf_pages, text_pages, F.lit(1)))
+
+
+def uploaded_files(requests: DataFrame) -> DataFrame:
+    """Each distinct non-empty upload `with_format`, but without its bytes."""
+    uploads = requests.where((F.col("route") == "upload") & (F.octet_length("content") > 0))
+    return with_format(uploads).select(*ARRIVAL, "case_id", "document_type", "mime_type", "pages").distinct()
 
 
 def plan_calls(files: DataFrame, quota: Quota) -> DataFrame:
@@ -77,7 +77,9 @@ def read_with_model(files: DataFrame, model: DocumentModel) -> DataFrame:
     reply = StructType([REPLIES.schema[name] for name in ("outcome", "error_message", "entities")]).toNullable()
     kept_names, reply_layout = kept.names, to_arrow_schema(reply)
 
-    def answer(content: bytes, mime_type: str, route: str) -> dict:
+    def answer(content: bytes | None, mime_type: str, route: str) -> dict:
+        if content is None:
+            return {"outcome": "permanent", "error_message": "The file is not in the store"}
         try:
             return {"outcome": "ok", "entities": list(model(content, mime_type, route))}
         except ValueError as error:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions import payloads
 from caseflow.functions.ids import derived_id
-from caseflow.operators.keyed import flagged, having, key_set, lookup, stacked
+from caseflow.operators.keyed import flagged, having, key_set, lacking, lookup, stacked
 from caseflow.operators.requests import ARRIVAL, requests_to
 from caseflow.session import checkpointed
 from caseflow.sources.tables import DOCUMENTS
@@ -43,7 +43,7 @@ def assess_uploads(requests: DataFrame, cases: DataFrame, documents: DataFrame)
         "content_type",
         F.sha2("content", 256).alias("file_hash_sha256"),
         F.octet_length("content").cast("long").alias("file_size_bytes"),
-    ).withColumn("own_id", derived_id("doc", "request_id"))
+    ).withColumn("own_id", _own_id())
     uploads = checkpointed(uploads)
     named = key_set(uploads, "case_id")
 
@@ -62,7 +62,6 @@ def assess_uploads(requests: DataFrame, cases: DataFrame, documents: DataFrame)
     has_file = F.col("case_known") & F.isnotnull("file_hash_sha256")
     is_new = has_file & (original == F.col("own_id"))
     status = F.when(is_new, "success").when(has_file, "duplicate").when(F.col("case_known"), "no_file")
-    extension = F.when(F.col("file_name").contains("."), F.substring_index("file_name", ".", -1)).otherwise("pdf")
     checked = flagged(uploads, having(cases, named, ["case_id"]), ["case_id"], "case_known")
     return lookup(checked, originals, SAME_FILE).select(
         "request_id",
@@ -74,13 +73,32 @@ def assess_uploads(requests: DataFrame, cases: DataFrame, documents: DataFrame)
         F.when(has_file, original).alias("document_id"),
         F.when(is_new, F.coalesce("document_type", F.lit("unknown"))).alias("document_type"),
         F.when(is_new, F.coalesce(F.nullif("content_type", F.lit("")), F.lit("application/pdf"))).alias("mime_type"),
-        F.when(is_new, extension).alias("extension"),
+        F.when(is_new, _extension()).alias("extension"),
         "received_at",
         "ip_address",
         "user_agent",
     )
 
 
+def accepted_files(requests: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The ids, ``extension`` and ``content`` of the files that `assess_uploads` found to be new, copies included.
+
+    The other uploads are the few, so they are what is looked up; while they fit a broadcast, no bytes are shuffled.
+    """
+    passed_over = key_set(uploads.where(F.col("upload_status") != "success"), "request_id")
+    return lacking(requests.where(F.col("route") == "upload"), passed_over, ["request_id"]).select(
+        "case_id", _own_id().alias("document_id"), _extension().alias("extension"), "content"
+    )
+
+
+def _own_id() -> Column:
+    return derived_id("doc", "request_id")
+
+
+def _extension() -> Column:
+    return F.when(F.col("file_name").contains("."), F.substring_index("file_name", ".", -1)).otherwise("pdf")
+
+
 def duplicate_documents(documents: DataFrame) -> DataFrame:
     """The documents that repeat a file of their case, each with the first upload, which survives."""
     hashed = DOCUMENTS.once(documents.dropna(subset=["file_hash_sha256"]), *SAME_FILE, "uploaded_at")

@@ -8,12 +8,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.times import DAY, midnight
+from caseflow.functions.times import DAY, midnight, months_before
 from caseflow.jobs.exports import export_audit_log
 from caseflow.jobs.upkeep import refresh_audit_sketches
 from caseflow.operators import audit, statuses
 from caseflow.operators.keyed import limited_to
-from caseflow.plans.inputs import NOW, Source, table, tables, warehouse_of
+from caseflow.plans.inputs import NOW, Source, recent, table, tables, warehouse_of
 from caseflow.session import checkpointed
 from caseflow.sources.tables import AUDIT, CASES
 from caseflow.streaming.histories import CASE_STATES, start_case_states
@@ -31,7 +31,8 @@ def case_access_report(spark: SparkSession, source: Source, case_ids: Sequence[s
 
 def quarterly_audit_report(spark: SparkSession, source: Source, now: datetime = NOW, months: int = 3) -> DataFrame:
     """Sum up the last quarter's events, cases and actors by month and event type for compliance."""
-    return audit.monthly_activity(table(spark, source, AUDIT), now, months)
+    since = months_before(now, months)
+    return audit.monthly_activity(recent(spark, source, AUDIT, since), since)
 
 
 def audit_completeness(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,8 +51,7 @@ def audit_reach_approx(
 
 def audit_csv_export(spark: SparkSession, source: Source, since: date = date(2024, 1, 1)) -> DataFrame:
     """Export the audit log as CSV for examiners, with every value intact, and read it back."""
-    target = warehouse_of(spark, source).folder / "exports/audit_log"
-    return export_audit_log(table(spark, source, AUDIT), midnight(since), target)
+    return export_audit_log(warehouse_of(spark, source), recent(spark, source, AUDIT, since), midnight(since))
 
 
 def case_status_as_of(spark: SparkSession, source: Source, instant: datetime = NOW - 2 * DAY) -> DataFrame:

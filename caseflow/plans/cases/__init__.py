@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseflow.functions.times import DAY
 from caseflow.jobs.exports import export_origination_records
 from caseflow.operators import applicants, cases, checklists, members
-from caseflow.plans.inputs import TODAY, Source, table, tables, warehouse_of
+from caseflow.plans.inputs import TODAY, Source, recent, table, tables, warehouse_of
 from caseflow.sources.tables import CASES, CORRECTIONS, DOCUMENTS, FIELDS, MEMBERS
 from caseflow.streaming.summary import case_summary, start_case_summary
 
@@ -34,7 +34,7 @@ def newest_cases(spark: SparkSession, source: Source, limit: int = 5) -> DataFra
 
 def case_summary_report(spark: SparkSession, source: Source, today: date = TODAY, days: int = 30) -> DataFrame:
     """Sum up recent applications and their amounts by day, loan type and status."""
-    return cases.recent_summary(table(spark, source, CASES), today, days)
+    return cases.recent_summary(recent(spark, source, CASES, today - days * DAY), today, days)
 
 
 def case_summary_refresh_stream(spark: SparkSession, source: Source, every: str | None = None) -> DataFrame:
@@ -93,4 +93,4 @@ def extracted_applicant(spark: SparkSession, source: Source) -> DataFrame:
 def origination_export(spark: SparkSession, source: Source) -> DataFrame:
     """Export each case with its best and corrected values as JSON, XML and CSV for a loan-origination system."""
     records = applicants.origination_records(*tables(spark, source, CASES, FIELDS, CORRECTIONS))
-    return export_origination_records(records, warehouse_of(spark, source).folder / "exports/origination")
+    return export_origination_records(warehouse_of(spark, source), records)

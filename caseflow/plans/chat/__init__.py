@@ -1,13 +1,16 @@
-"""The member chat."""
+"""Talking to members: chat, callbacks, notices and reminders."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.jobs.callbacks import open_tickets
-from caseflow.operators import chat
-from caseflow.plans.inputs import Source, table, tables, warehouse_of
+from caseflow.jobs.outreach import open_tickets, queue_status_notices
+from caseflow.operators import chat, notices
+from caseflow.plans.inputs import NOW, Source, table, tables, warehouse_of
 from caseflow.sources.tables import CASES, CHATS, DOCUMENTS, MEMBERS
+from caseflow.sources.warehouse import Days
 from caseflow.streaming.chat import CHAT_REPLIES, start_chat
 
 
@@ -36,3 +39,15 @@ def last_name_case_lookup(spark: SparkSession, source: Source) -> DataFrame:
 def chat_deflection(spark: SparkSession, source: Source) -> DataFrame:
     """Measure by day how many status inquiries chat settles without a person."""
     return chat.deflection(table(spark, source, CHATS))
+
+
+def member_status_notices(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
+    """Queue an e-mail or text message to the member whenever there is news of a case's status."""
+    return queue_status_notices(warehouse_of(spark, source), days)
+
+
+def stalled_applications(
+    spark: SparkSession, source: Source, now: datetime = NOW, idle_days: int = notices.STALLED_AFTER_DAYS
+) -> DataFrame:
+    """Find the applications that are stalled on missing documents, and word a reminder for each."""
+    return notices.stalled_applications(*tables(spark, source, CASES, DOCUMENTS), now, idle_days)

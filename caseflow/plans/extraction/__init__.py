@@ -3,29 +3,37 @@
 from __future__ import annotations
 
 from datetime import datetime
-from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.jobs import extraction as jobs
 from caseflow.jobs import reading, recovery
+from caseflow.jobs.intake import DEFAULT_BUCKET
 from caseflow.models.document_types import classify_uploads
-from caseflow.models.plain_text import plain_text_model
 from caseflow.operators.extraction import RetryPolicy
+from caseflow.operators.rehearsal import rehearsed_fields
 from caseflow.operators.routing import STANDARD_QUOTA, Quota
-from caseflow.plans.inputs import NOW, Source, warehouse_of
-from caseflow.sources.tables import CASES, REQUESTS
+from caseflow.plans.inputs import NOW, OUTSIDE_SERVICE, PLAIN_TEXT, Source, document_model, table, warehouse_of
+from caseflow.sources.tables import DOCUMENTS, REQUESTS
 from caseflow.streaming.histories import DEADLINES, start_deadlines
 from caseflow.streaming.validation import start_validation, validated_messages
 from caseflow.streaming.worker import ExtractionWorker
 
 
 def extraction_worker_stream(
-    spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD, every: str | None = None
+    spark: SparkSession,
+    source: Source,
+    threshold: float = REVIEW_THRESHOLD,
+    model: str = OUTSIDE_SERVICE,
+    bucket: str = DEFAULT_BUCKET,
+    horizon_days: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Work off the upload messages: store fields, set statuses, announce completions and dead-letter failures."""
-    worker = ExtractionWorker(warehouse_of(spark, source), threshold)
+    worker = ExtractionWorker(
+        warehouse_of(spark, source), threshold, model=document_model(model), bucket=bucket, horizon_days=horizon_days
+    )
     worker.start(every).awaitTermination()
     return worker.results()
 
@@ -49,6 +57,11 @@ def extraction_field_rows(spark: SparkSession, source: Source) -> DataFrame:
     return jobs.store_new_fields(warehouse_of(spark, source)).withColumnRenamed("processor_id", "processor")
 
 
+def extraction_rehearsal(spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+    """Show what extraction would do with every document, using sample fields in place of the reading service."""
+    return rehearsed_fields(table(spark, source, DOCUMENTS), threshold)
+
+
 def extraction_retry_schedule(
     spark: SparkSession,
     source: Source,
@@ -89,7 +102,7 @@ def document_reextraction(spark: SparkSession, source: Source, threshold: float
 
 def case_status_merge(spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Update the stored cases from the replies: the document that was read last sets its case's status."""
-    return jobs.merge_reading_outcomes(warehouse_of(spark, source, copied=[CASES]), threshold).select(
+    return jobs.merge_reading_outcomes(warehouse_of(spark, source), threshold).select(
         "case_id", "created_at", "previous_status", "status", "updated_at", "written"
     )
 
@@ -103,7 +116,7 @@ def text_field_extraction(spark: SparkSession, source: Source) -> DataFrame:
 def scanned_document_extraction(
     spark: SparkSession,
     source: Source,
-    model: str | None = None,
+    model: str = PLAIN_TEXT,
     requests_per_minute: int = STANDARD_QUOTA.requests,
     pages_per_minute: int = STANDARD_QUOTA.pages,
     minutes: int | None = None,
@@ -113,9 +126,8 @@ def scanned_document_extraction(
     The model is named as module:function. Without one, text files are read, and images and PDFs fail.
     """
     warehouse = warehouse_of(spark, source)
-    name, reader = (model, resolve_name(model)) if model else ("plain text", plain_text_model())
-    quota = Quota(requests_per_minute, pages_per_minute)
-    return reading.read_uploads_with_model(warehouse, warehouse.read(REQUESTS), name, reader, quota, minutes)
+    requests, quota = warehouse.read(REQUESTS), Quota(requests_per_minute, pages_per_minute)
+    return reading.read_uploads_with_model(warehouse, requests, model, document_model(model), quota, minutes)
 
 
 def document_type_classifier(spark: SparkSession, source: Source) -> DataFrame:

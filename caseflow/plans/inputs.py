@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.jobs.extraction import current_fields
+from caseflow.models.plain_text import plain_text_model
+from caseflow.operators.scans import DocumentModel
 from caseflow.sources.tables import FIELDS, Table
 from caseflow.sources.warehouse import Days, Warehouse, read_table
 
@@ -17,6 +20,9 @@ Source = str | Warehouse
 NOW = datetime(2025, 12, 30, 18, tzinfo=timezone.utc)
 TODAY = NOW.date()
 
+PLAIN_TEXT = "plain-text"
+OUTSIDE_SERVICE = "outside-service"
+
 
 def warehouse_of(spark: SparkSession, source: Source, copied: Sequence[Table] = ()) -> Warehouse:
     """The given warehouse, or a new one over the given folder with its own copy of each table in ``copied``."""
@@ -34,6 +40,23 @@ def table(spark: SparkSession, source: Source, wanted: Table, days: Days = None)
     return current_fields(source, days) if wanted == FIELDS else source.read(wanted, days)
 
 
+def recent(spark: SparkSession, source: Source, wanted: Table, since: date | datetime) -> DataFrame:
+    """A table for a query that looks back no further than ``since`` and applies the exact bound itself.
+
+    A filter on a time column cannot rule out the warehouse's day folders, so the earlier days are left out here.
+    """
+    if not isinstance(source, Warehouse):
+        return read_table(spark, source, wanted)
+    return source.read(wanted, since=since.astimezone(timezone.utc).date() if isinstance(since, datetime) else since)
+
+
 def tables(spark: SparkSession, source: Source, *wanted: Table) -> list[DataFrame]:
     """Several tables of the source, in the order asked for."""
     return [table(spark, source, each) for each in wanted]
+
+
+def document_model(name: str) -> DocumentModel | None:
+    """The model named `PLAIN_TEXT` or ``module:function``; None for `OUTSIDE_SERVICE`, whose replies are a table."""
+    if name == OUTSIDE_SERVICE:
+        return None
+    return plain_text_model() if name == PLAIN_TEXT else resolve_name(name)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.jobs.intake import DEFAULT_BUCKET, accept_uploads, number_applications, open_cases
-from caseflow.jobs.lifecycle import reconciliation, run_lifecycle
 from caseflow.operators import intake, uploads
-from caseflow.plans.inputs import Source, table, tables, warehouse_of
+from caseflow.plans.inputs import PLAIN_TEXT, Source, document_model, table, tables, warehouse_of
 from caseflow.sources.tables import CASES, CHATS, DOCUMENTS, REQUESTS
 from caseflow.sources.warehouse import Days
+from caseflow.streaming.lifecycle import reconciliation, start_lifecycle
+from caseflow.streaming.worker import ExtractionWorker
 
 
 def case_intake(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
@@ -36,13 +37,19 @@ def document_upload(spark: SparkSession, source: Source, days: Days = None, buck
 def case_lifecycle_run(
     spark: SparkSession,
     source: Source,
-    days: Days = None,
     threshold: float = REVIEW_THRESHOLD,
+    model: str = PLAIN_TEXT,
     bucket: str = DEFAULT_BUCKET,
+    horizon_days: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Apply all requests and messages, from intake to decision, and reconcile every case with its audit trail."""
     warehouse = warehouse_of(spark, source)
-    run_lifecycle(warehouse, warehouse.read(REQUESTS, days), threshold, bucket)
+    reader = document_model(model)
+    worker = ExtractionWorker(
+        warehouse, threshold, model=reader, bucket=bucket, marks_extracting=True, horizon_days=horizon_days
+    )
+    start_lifecycle(worker, every).awaitTermination()
     return reconciliation(warehouse)
 
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.functions.times import MINUTE, WEEK
 from caseflow.jobs.upkeep import PARSED_LOGS, ingest_logs
 from caseflow.operators import costs, logs, monitoring
-from caseflow.plans.inputs import NOW, Source, table, tables, warehouse_of
-from caseflow.sources.tables import CASES, LOGS, MESSAGES, QUERY_HISTORY, REPLIES
+from caseflow.operators.scorecard import SCORECARD_TABLES, scorecard
+from caseflow.plans.inputs import NOW, Source, recent, table, tables, warehouse_of
+from caseflow.sources.tables import CASES, DOCUMENTS, LOGS, MESSAGES, QUERY_HISTORY, REPLIES
 from caseflow.sources.warehouse import Days
 from caseflow.streaming.monitors import QUOTA_USAGE, start_quota_usage
 
@@ -26,7 +28,8 @@ def recent_error_logs(
     spark: SparkSession, source: Source, now: datetime = NOW, minutes: int = 10, limit: int = 50
 ) -> DataFrame:
     """Show whoever is on call each service's newest errors."""
-    return logs.recent_errors(table(spark, source, LOGS), now, timedelta(minutes=minutes), limit)
+    span = minutes * MINUTE
+    return logs.recent_errors(recent(spark, source, LOGS, now - span), now, span, limit)
 
 
 def case_log_trace(
@@ -69,15 +72,19 @@ def quota_usage_stream(
     return warehouse.read(QUOTA_USAGE)
 
 
+def slot_utilization(spark: SparkSession, source: Source, slots: int = monitoring.RESERVED_SLOTS) -> DataFrame:
+    """Show how busy the warehouse's query slots were in each hour, and warn above nine tenths."""
+    return monitoring.slot_utilization(table(spark, source, QUERY_HISTORY), slots)
+
+
+def kpi_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+    """Hold the whole service against its targets for speed, quality, compliance, availability and cost."""
+    return scorecard({each: table(spark, source, each) for each in SCORECARD_TABLES})
+
+
 def operations_incidents(spark: SparkSession, source: Source, limits: Mapping[str, float] | None = None) -> DataFrame:
     """List when each watched metric went over its limit, how high it rose and when it came back."""
-    entries, messages, replies, history = tables(spark, source, LOGS, MESSAGES, REPLIES, QUERY_HISTORY)
-    metrics = monitoring.watched_metrics(
-        monitoring.service_health(entries),
-        monitoring.message_backlog(messages, replies),
-        monitoring.quota_usage(replies),
-        costs.daily_usage(entries, history),
-    )
+    metrics = monitoring.watched_metrics(*tables(spark, source, LOGS, MESSAGES, REPLIES, QUERY_HISTORY))
     changed = {name: monitoring.ALERT_RULES[name]._replace(limit=limit) for name, limit in (limits or {}).items()}
     return monitoring.incidents(metrics, monitoring.ALERT_RULES | changed)
 
@@ -89,14 +96,14 @@ def daily_usage_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def scan_cost_by_user(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
     """Show whose queries scanned the most in the last week, and what that cost."""
-    return costs.scan_cost_by_user(table(spark, source, QUERY_HISTORY), now)
+    return costs.scan_cost_by_user(recent(spark, source, QUERY_HISTORY, now - WEEK), now)
 
 
 def costly_queries(
     spark: SparkSession, source: Source, now: datetime = NOW, chat_account: str = "webhook@lender.example"
 ) -> DataFrame:
     """List the slowest queries, the largest, and the chat service's heaviest."""
-    return costs.costly_queries(table(spark, source, QUERY_HISTORY), now, chat_account)
+    return costs.costly_queries(recent(spark, source, QUERY_HISTORY, now - WEEK), now, chat_account)
 
 
 def cost_per_case(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,6 +112,13 @@ def cost_per_case(spark: SparkSession, source: Source) -> DataFrame:
     return costs.cost_per_case(usage, table(spark, source, CASES))
 
 
+def itemised_bill(spark: SparkSession, source: Source, prices: Mapping[str, float] | None = None) -> DataFrame:
+    """Break each month's cost down into requests, pages, scans, file storage and messages."""
+    entries, history, messages, documents = tables(spark, source, LOGS, QUERY_HISTORY, MESSAGES, DOCUMENTS)
+    usage = costs.daily_usage(entries, history)
+    return costs.itemised_bill(usage, entries, messages, documents, {**costs.UNIT_PRICES_USD, **(prices or {})})
+
+
 def budget_alerts(spark: SparkSession, source: Source, budget_usd: float = costs.MONTHLY_BUDGET_USD) -> DataFrame:
     """Mark the days on which spending reaches half or nine tenths of the month's budget, or a daily limit."""
     return costs.budget_alerts(costs.daily_usage(*tables(spark, source, LOGS, QUERY_HISTORY)), budget_usd)

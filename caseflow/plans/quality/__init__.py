@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.functions.scores import REVIEW_THRESHOLD
-from caseflow.functions.times import midnight
+from caseflow.functions.times import DAY, midnight
 from caseflow.models.correction_risk import score_fields
 from caseflow.operators import confidence, reports
-from caseflow.plans.inputs import TODAY, Source, table, tables, warehouse_of
+from caseflow.plans.inputs import TODAY, Source, recent, table, tables, warehouse_of
 from caseflow.sources.tables import CORRECTIONS, DOCUMENTS, FIELDS
 
 
@@ -58,7 +58,8 @@ def confidence_threshold_sweep(
 
 def extraction_accuracy_report(spark: SparkSession, source: Source, today: date = TODAY, days: int = 7) -> DataFrame:
     """Report confidence and the share of corrected fields for recent uploads, by document type."""
-    return reports.extraction_accuracy(*tables(spark, source, DOCUMENTS, FIELDS), today, days)
+    documents = recent(spark, source, DOCUMENTS, today - days * DAY)
+    return reports.extraction_accuracy(documents, table(spark, source, FIELDS), today, days)
 
 
 def correction_rate_by_field(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,10 +7,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.functions.times import WEEK
 from caseflow.jobs.review import apply_decisions, apply_reviews, merge_corrections
 from caseflow.operators import audit, corrections, reports, reviews
 from caseflow.operators.keyed import limited_to
-from caseflow.plans.inputs import NOW, TODAY, Source, table, tables, warehouse_of
+from caseflow.plans.inputs import NOW, TODAY, Source, recent, table, tables, warehouse_of
 from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, FIELDS, REQUESTS
 from caseflow.sources.warehouse import Days
 
@@ -44,7 +45,7 @@ def review_queue(spark: SparkSession, source: Source, now: datetime = NOW) -> Da
 
 def completion_time_estimate(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
     """Estimate when each waiting case will be reviewed, from the queue ahead of it and last week's pace."""
-    return reviews.completion_estimates(*tables(spark, source, CASES, AUDIT), now)
+    return reviews.completion_estimates(table(spark, source, CASES), recent(spark, source, AUDIT, now - WEEK), now)
 
 
 def reviews_by_officer(spark: SparkSession, source: Source, day: date = TODAY) -> DataFrame:

@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.functions.times import HOUR
 from caseflow.models.fraud import score_applications
 from caseflow.operators import anomalies, audit, privacy
 from caseflow.operators.anomalies import APPLICATIONS_PER_HOUR, EXPORTS_PER_HOUR, REQUESTS_PER_MINUTE
 from caseflow.operators.keyed import limited_to
-from caseflow.plans.inputs import NOW, Source, table, tables, warehouse_of
+from caseflow.plans.inputs import NOW, Source, recent, table, tables, warehouse_of
 from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, FIELDS, MEMBERS
 from caseflow.streaming import monitors
 
@@ -21,14 +22,14 @@ def same_ip_applications(
     spark: SparkSession, source: Source, now: datetime = NOW, limit: int = APPLICATIONS_PER_HOUR
 ) -> DataFrame:
     """Flag the addresses that sent too many applications in the last hour."""
-    return anomalies.same_ip_applications(table(spark, source, AUDIT), now, limit)
+    return anomalies.same_ip_applications(recent(spark, source, AUDIT, now - HOUR), now, limit)
 
 
 def mass_export_suspects(
     spark: SparkSession, source: Source, now: datetime = NOW, limit: int = EXPORTS_PER_HOUR
 ) -> DataFrame:
     """Flag the actors who exported too many cases in the last hour."""
-    return anomalies.mass_export_suspects(table(spark, source, AUDIT), now, limit)
+    return anomalies.mass_export_suspects(recent(spark, source, AUDIT, now - HOUR), now, limit)
 
 
 def same_ip_alert_stream(
@@ -94,8 +95,9 @@ def application_fraud_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 def masked_case_view(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the view cases_masked, which lets developers see the cases without social security numbers."""
-    privacy.masked_cases(*tables(spark, source, CASES, MEMBERS)).createOrReplaceTempView("cases_masked")
-    return spark.table("cases_masked")
+    masked = privacy.masked_cases(*tables(spark, source, CASES, MEMBERS))
+    masked.createOrReplaceTempView("cases_masked")
+    return masked
 
 
 def role_views(spark: SparkSession, source: Source) -> DataFrame:

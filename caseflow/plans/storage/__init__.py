@@ -6,9 +6,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caseflow.jobs import upkeep
-from caseflow.jobs.intake import FILES_FOLDER
+from caseflow.jobs import extraction, outreach, reading, recovery, review, upkeep
+from caseflow.jobs.intake import FILES_FOLDER, ISSUED_IDS
 from caseflow.operators import integrity, retention
 from caseflow.operators.keyed import stacked
 from caseflow.operators.retention import RETENTION_DAYS
@@ -18,6 +19,29 @@ from caseflow.session import concurrently
 from caseflow.sources.document_files import read_files
 from caseflow.sources.tables import CASES, DOCUMENTS, INPUT_TABLES, RECORD_TABLES, Table
 from caseflow.sources.warehouse import read_table
+from caseflow.streaming import histories, monitors
+
+COMPACTED_TABLES = (
+    # Tables whose rows are updated.
+    CASES,
+    DOCUMENTS,
+    reading.MODEL_READINGS,
+    upkeep.AUDIT_SKETCHES,
+    histories.CASE_STATES,
+    histories.DEADLINES,
+    monitors.SAME_IP_ALERTS.result,
+    monitors.MASS_EXPORT_ALERTS.result,
+    monitors.REQUEST_FLOODS.result,
+    monitors.QUOTA_USAGE,
+    # Tables that gain a folder with every write.
+    ISSUED_IDS,
+    outreach.TICKETS,
+    extraction.EXHAUSTED_DOCUMENTS,
+    extraction.FIELD_VERSIONS,
+    reading.UNREADABLE_UPLOADS,
+    recovery.HANDLED_DEAD_LETTERS,
+    review.NOTICES,
+)
 
 
 def _records(spark: SparkSession, source: Source) -> dict[Table, DataFrame]:
@@ -29,9 +53,7 @@ def warehouse_load(spark: SparkSession, source: Source) -> DataFrame:
     """Load the five record tables into clustered day partitions, name them for SQL and take stock of each day."""
     warehouse = warehouse_of(spark, source)
     upkeep.load_tables(warehouse, {each: read_table(spark, warehouse.base, each) for each in RECORD_TABLES})
-    for each in RECORD_TABLES:
-        warehouse.create_view(each)
-    return integrity.daily_inventory({each: spark.table(each.name) for each in RECORD_TABLES})
+    return integrity.daily_inventory({each: warehouse.create_view(each) for each in RECORD_TABLES})
 
 
 def import_json_lines(spark: SparkSession, source: Source, into: str, path: str) -> DataFrame:
@@ -39,6 +61,21 @@ def import_json_lines(spark: SparkSession, source: Source, into: str, path: str)
     return upkeep.import_lines(warehouse_of(spark, source), {each.name: each for each in INPUT_TABLES}[into], path)
 
 
+def compact_tables(spark: SparkSession, source: Source) -> DataFrame:
+    """Rewrite the tables in which changes or small writes have piled up, so that they read as plain scans again."""
+    warehouse = warehouse_of(spark, source)
+    concurrently(spark, *[partial(warehouse.compact, each) for each in COMPACTED_TABLES])
+    return stacked(
+        warehouse.read(each).agg(F.lit(each.name).alias("table_name"), F.count("*").alias("row_count"))
+        for each in COMPACTED_TABLES
+    )
+
+
+def released_folders(spark: SparkSession, source: Source) -> DataFrame:
+    """List the warehouse's expired and superseded folders for whoever is allowed to erase them."""
+    return spark.createDataFrame([(path,) for path in warehouse_of(spark, source).released()], "path string")
+
+
 def retention_purge(
     spark: SparkSession, source: Source, today: date = TODAY, retention_days: int = RETENTION_DAYS
 ) -> DataFrame:

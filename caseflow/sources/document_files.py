@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from caseflow.sources.folders import Folder
 
 INCOMING = "incoming"
 
 _LONGEST_SEGMENT = 100
+_FILES_IN_MEMORY = 16
 _EMPTY_ID = "%"
+_SAFE_PATH = r"\Acases(/[\w%+-][\w%+.-]{0,200}){2}\z"
 _FILE_PATH = rf"/(?:{_EMPTY_ID}|([^/]+))/([^/.]*)\.?([^/]*)\z"
 
 
@@ -32,6 +36,12 @@ def file_path() -> Column:
     return F.format_string("cases/%s/%s.%s", case_folder, _segment("document_id"), _segment("extension"))
 
 
+def path_in(bucket: str) -> Column:
+    """The `file_path` that a row's ``gcs_uri`` names; null if it points anywhere but into the tree at ``bucket``."""
+    path = F.substr("gcs_uri", F.lit(len(bucket) + 2))
+    return F.when(F.col("gcs_uri").startswith(f"{bucket}/") & path.rlike(_SAFE_PATH), path)
+
+
 def write_files(files: DataFrame, root: str) -> None:
     """Store each row's ``content`` at its `file_path`, from the executors. Files already there are kept."""
     tree = Folder(files.sparkSession, root)
@@ -58,6 +68,27 @@ def write_files(files: DataFrame, root: str) -> None:
     located.mapInArrow(store, "path string").write.format("noop").mode("append").save()
 
 
+def with_content(rows: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` of the file at each row's ``path``, null if it is gone. The tree is not listed."""
+    root_uri = Folder(rows.sparkSession, root).uri()
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = arrow_fs.FileSystem.from_uri(root_uri)
+
+        def content(path: str) -> bytes | None:
+            with suppress(FileNotFoundError), system.open_input_stream(f"{base}/{path}", compression=None) as stream:
+                return stream.read()
+
+        for batch in batches:
+            for first in range(0, batch.num_rows, _FILES_IN_MEMORY):
+                few = batch.slice(first, _FILES_IN_MEMORY)
+                yield few.append_column("content", pa.array(map(content, few["path"].to_pylist()), pa.binary()))
+
+    # The rows are tiny and their files are not, so adaptive execution would give them to too few tasks.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "path")
+    return spread.mapInArrow(fetch, StructType([*rows.schema, StructField("content", BinaryType())]))
+
+
 def read_incoming_files(spark: SparkSession, root: str, bucket: str) -> DataFrame:
     """The ``content`` of the files staged in ``incoming/`` for bulk import, by their ``gcs_uri`` in ``bucket``."""
     uri = F.concat(F.lit(f"{bucket}/{INCOMING}/"), F.substring_index("path", "/", -1))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 from caseflow.session import shared_folder
 
-EXPIRED = "_EXPIRED"
 _COMPLETE = "_COMPLETE"
+_EXPIRED = "_EXPIRED"
 
 
 @dataclass(frozen=True)
@@ -29,10 +29,6 @@ class Folder:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    @property
-    def parent(self) -> Folder:
-        return Folder(self.spark, self.path.rpartition("/")[0])
-
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -46,11 +42,10 @@ class Folder:
         system, path = self._resolve()
         system.mkdirs(path)
 
-    def glob(self, pattern: str) -> list[Folder]:
-        """The entries that match a Hadoop glob, sorted by path."""
+    def children(self, pattern: str = "*") -> Iterator[Folder]:
+        """The entries that match a Hadoop glob, by descending name, which for days and editions is newest first."""
         system, path = (self / pattern)._resolve()
-        found = sorted(status.getPath().toString() for status in system.globStatus(path) or ())
-        return [replace(self, path=each) for each in found]
+        return (self / status.getPath().getName() for status in reversed(system.globStatus(path) or ()))
 
     def mark(self, marker: str) -> None:
         """Leave an empty file named ``marker`` in the folder."""
@@ -58,39 +53,39 @@ class Folder:
         system.createNewFile(path)
 
     def publish(self, write: Callable[[str], object]) -> str:
-        """Let ``write`` fill a new edition of the folder's content and return its path.
+        """Let ``write`` fill a new edition, a child that is named for the present time, and return its path.
 
         An edition counts only once it is complete, so a writer that stops midway leaves readers undisturbed.
         """
-        edition = self / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        edition = self / f"{edition_stamp(datetime.now(timezone.utc))}-{uuid.uuid4().hex[:8]}"
         write(edition.path)
         edition.mark(_COMPLETE)
         return edition.path
 
-    def editions(self) -> list[str]:
-        """The paths of the complete editions, oldest first."""
-        return [marker.parent.path for marker in self.glob(f"*/{_COMPLETE}")]
+    def editions(self) -> Iterator[Folder]:
+        """The complete editions, newest first."""
+        return (child for child in self.children("[0-9]*") if (child / _COMPLETE).exists())
 
     def current(self) -> str:
         """The path of the newest complete edition, which supersedes all earlier ones."""
-        editions = self.editions()
-        if not editions or (self / EXPIRED).exists():
+        newest = next(self.editions(), None)
+        if newest is None or (self / _EXPIRED).exists():
             raise FileNotFoundError(f"There is no current edition in {self.path}")
-        return editions[-1]
+        return newest.path
 
-    def release(self) -> None:
+    def expire(self) -> None:
         """Give the folder up. It is only flagged: erasing a lender's records is left to the owner of the storage."""
-        self.mark(EXPIRED)
+        self.mark(_EXPIRED)
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
 class _ScratchFolder(Folder):
     """A folder inside a tree that this run named and filled itself, and may therefore erase."""
 
-    def release(self) -> None:
+    def expire(self) -> None:
         system, path = self._resolve()
         system.delete(path, True)
 
@@ -98,3 +93,8 @@ class _ScratchFolder(Folder):
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, uniquely named folder on the cluster's shared storage."""
     return _ScratchFolder(spark, f"{shared_folder(spark)}/caseflow-{uuid.uuid4().hex}")
+
+
+def edition_stamp(instant: datetime) -> str:
+    """The text with which the name of an edition begun at ``instant`` starts. Such names sort by time."""
+    return f"{instant.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}"

@@ -2,9 +2,10 @@
 
 ::
 
-    base/<table>.parquet                  the tables as they were handed over; never written
-    location/<table>/rows/day=.../        rows added since
-    location/<table>/changes/day=.../     later versions of rows; the newest one counts
+    base/<table>.parquet                     the tables as they were handed over; never written
+    location/<table>/rows/day=.../           rows added since
+    location/<table>/changes/                later versions of rows; the newest one counts
+    location/<table>/compacted/<edition>/    after a compaction, the place of those two folders
 
 Nothing is rewritten in place. A job can therefore stop anywhere and be repeated, and changing a status costs as
 much as the changed rows, not as the days they lie in. A table without a time column has a folder per write instead
@@ -14,22 +15,24 @@ of one per day, which makes each write all or nothing. Each table takes one writ
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 from functools import partial
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseflow.functions.times import DAY, MICROSECOND, midnight, utc_day
-from caseflow.operators.keyed import having, key_set, lacking, last_by, stacked
-from caseflow.session import checkpointed, concurrently
-from caseflow.sources.folders import EXPIRED, Folder, scratch_folder
+from caseflow.operators.keyed import fits_broadcast, having, key_set, lacking, last_by, size_in_bytes, stacked
+from caseflow.session import concurrently
+from caseflow.sources.folders import Folder, edition_stamp, scratch_folder
 from caseflow.sources.tables import Table
 
 _LOADED = "_LOADED"
 _KEPT_FROM = "_KEPT_FROM_"
+_RELEASED = "_released"
 
 Days = Collection[date] | None
 
@@ -48,152 +51,255 @@ class Warehouse:
         self.folder = Folder(spark, location) if location else scratch_folder(spark)
 
     def read(
-        self, table: Table, days: Days = None, matching: DataFrame | None = None, as_of: datetime | None = None
+        self,
+        table: Table,
+        days: Days = None,
+        matching: DataFrame | None = None,
+        since: date | None = None,
+        as_of: datetime | None = None,
     ) -> DataFrame:
         """The table's current rows.
 
-        ``days`` limits them to some UTC days and ``matching`` to those that agree with one of its rows in all of its
-        columns, which must be ones that never change. With ``as_of``, whatever was written later is left out.
+        Args:
+            days: Only the rows of these UTC days; the folders of other days are not even listed.
+            matching: Only the rows that agree with one of its rows in all of its columns, which must be ones that
+                never change. They are picked out before anything is shuffled.
+            since: Only the rows from this UTC day on; the files of earlier days are not opened.
+            as_of: Leave out whatever was written later. It cannot reach back beyond the last compaction.
         """
-        rows = self._current(table, days, matching, as_of)
-        return _no_rows(self.spark, table.schema) if rows is None else rows.select(*table.columns)
+        return self._current(table, days, matching, since, as_of).select(*table.columns)
 
-    def create_view(self, table: Table) -> None:
+    def create_view(self, table: Table) -> DataFrame:
         """Name the table, as it stands now, for Spark SQL. Filters on its extra column ``day`` skip whole folders."""
-        rows = self._current(table)
-        dated = _dated(table, _no_rows(self.spark, table.schema)) if rows is None else rows
-        dated.createOrReplaceTempView(table.name)
+        view = self._current(table)
+        view.createOrReplaceTempView(table.name)
+        return view
 
     def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
-        """The table as a stream: the rows and changed rows that are there now, then every file that arrives."""
-        patterns = [(self.folder / table.name / "{rows,changes}" / "day=*").path]
+        """The table's rows and changed rows, each with its ``source_file``: those there now, then those that come."""
+        parts = ",".join(home + part for home in ("", "compacted/*/") for part in ("rows/day=*", "changes"))
+        patterns = [(self.folder / table.name / f"{{{parts}}}").path]
         if self.base:
             # As a pattern, the path may name a single file as well as a folder of files.
             patterns.append(f"{self.base}/{{{table.name}.parquet}}")
         reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-        return stacked(reader.parquet(pattern) for pattern in patterns)
+        source_file = F.col("_metadata.file_path").alias("source_file")
+        return stacked(reader.parquet(pattern).select(*table.columns, source_file) for pattern in patterns)
+
+    def absent(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key the table lacks. They need only its key and time columns.
+
+        These columns are computed more than once, so checkpoint ``rows`` if that is costly. Only the days that the
+        rows fall on are searched, and if their keys are few enough to broadcast, the table is not shuffled.
+        """
+        if not (self.folder / table.name).exists() and not self._handed_over(table):
+            return rows
+        day = utc_day(table.time) if table.time else F.lit(None).cast("date")
+        size, days = rows.agg(size_in_bytes(*table.key), F.collect_set(day)).first()
+        if not size:
+            return rows.limit(0)
+        parts = self._parts(table, days if table.time else None)
+        if not parts:
+            return rows
+        present = stacked(part.select(*table.key) for part in parts.values())
+        if fits_broadcast(self.spark, size):
+            present = F.broadcast(present.join(F.broadcast(rows.select(*table.key)), list(table.key), "left_semi"))
+        return lacking(rows, present, table.key)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows that are known to be new."""
+        _write_rows(self._home(table), table, _dated(table, rows).hint("rebalance", *_partitioning(table)), F.now())
 
     def insert(self, table: Table, rows: DataFrame) -> None:
-        """Append the rows whose key the table lacks. Only the days that they fall on are searched for it."""
-        if self._reads_base(table) or (self.folder / table.name).exists():
-            rows = checkpointed(rows.select(*table.columns))
-            present = self._current(table, days_of(rows, table.time) if table.time else None, rows.select(*table.key))
-            rows = rows if present is None else lacking(rows, present, table.key)
-        self._append(table, "rows", _rebalanced(table, rows))
+        """Add those of ``rows``, one per key, that are `absent`; doing it twice adds nothing."""
+        self.append(table, self.absent(table, rows))
 
     def update(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the current version of their keys."""
-        self._append(table, "changes", _rebalanced(table, rows))
+        changes = _dated(table, rows).select(*table.columns).hint("rebalance").withColumn("written_at", F.now())
+        _appending(changes).parquet((self._home(table) / "changes").path)
 
     def load(self, table: Table, rows: DataFrame) -> None:
-        """Store in bulk those of ``rows`` that are not stored yet. From then on the table is not read from ``base``.
-
-        Ranges of day, cluster columns and key give files of even size, however large one day or case is.
-        """
-        present = self._stored(table, "rows", None, None)
-        absent = rows if present is None else lacking(rows, present, table.key)
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self._append(table, "rows", _dated(table, absent).repartitionByRange(tasks, "day", *table.cluster, *table.key))
-        (self.folder / table.name).mark(_LOADED)
+        """Store in bulk those of ``rows`` that are not stored yet. From then on the table is not read from ``base``."""
+        home = self._home(table)
+        present = _stored_rows(home, table)
+        new = _from_day(table, _dated(table, rows), self._kept_from(table))
+        _write_rows(home, table, _ranged(table, new if present is None else lacking(new, present, table.key)), F.now())
+        home.mark(_LOADED)
 
     def adopt(self, *tables: Table) -> None:
         """`load` tables from ``base`` row for row, copies included."""
         loads = [partial(self.load, table, read_table(self.spark, self.base, table)) for table in tables]
         concurrently(self.spark, *loads)
 
+    def compact(self, table: Table) -> None:
+        """Write a table anew if changes or small writes have piled up, so that reading it is a plain scan again.
+
+        Like `load`, this ends the reading of the table from ``base``. The old files are `released`.
+        """
+        home = self._home(table)
+        piecemeal = table.time is None and len(list((home / "rows").editions())) > 1
+        if not piecemeal and not (home / "changes").exists():
+            return
+
+        def write(edition: str) -> None:
+            new_home = Folder(self.spark, edition)
+            _write_rows(new_home, table, _ranged(table, self._current(table)), F.timestamp_seconds(F.lit(0)))
+            new_home.mark(_LOADED)
+
+        (self.folder / table.name / "compacted").publish(write)
+        for part in home.children("{rows,changes}"):
+            self._list_as_released(part)
+
     def expire(self, table: Table, kept_from: date) -> None:
-        """Drop the days before ``kept_from`` from the table and release their folders; other days are untouched."""
-        folder = self.folder / table.name
-        folder.mark(f"{_KEPT_FROM}{kept_from}")
-        for day in folder.glob("*/day=*"):
+        """Drop the days before ``kept_from`` from the table and `release` their folders; other days are untouched."""
+        (self.folder / table.name).mark(f"{_KEPT_FROM}{kept_from}")
+        for day in (self._home(table) / "rows").children("day=*"):
             if day.name < f"day={kept_from}":
-                day.release()
+                self.release(day)
+
+    def release(self, folder: Folder) -> None:
+        """Give up a folder of the warehouse whose time is over."""
+        self._list_as_released(folder)
+        folder.expire()
 
     def released(self) -> list[str]:
-        """The folders of expired days and snapshots: nothing reads them any more, and their owner may erase them."""
-        return [marker.parent.path for marker in self.folder.glob(f"*/*/*/{EXPIRED}")]
+        """The folders that have expired or been superseded. Nothing reads them any more, so they may be erased."""
+        listed = [self.folder / unquote(entry.name) for entry in (self.folder / _RELEASED).children()]
+        return sorted(folder.path for folder in listed if folder.exists())
+
+    def publish(self, name: str, write: Callable[[str], object]) -> str:
+        """Let ``write`` fill the next edition of an export, model or table; returns its path, and releases the last."""
+        superseded = next((self.folder / name).editions(), None)
+        path = (self.folder / name).publish(write)
+        if superseded:
+            self._list_as_released(superseded)
+        return path
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a derived table that is rebuilt as a whole, superseding its earlier edition, and read it back."""
-        return self.spark.read.schema(rows.schema).parquet((self.folder / name).publish(rows.write.parquet))
+        """`publish` a derived table that is rebuilt as a whole, and read it back."""
+        return self.spark.read.schema(rows.schema).parquet(self.publish(name, rows.write.parquet))
 
     def saved(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The current edition of a table stored by `save`. Given its ``schema``, a table never saved reads as empty."""
         if schema is None:
             return self.spark.read.parquet((self.folder / name).current())
-        newest = (self.folder / name).editions()[-1:]
-        return self.spark.read.schema(schema).parquet(*newest) if newest else _no_rows(self.spark, schema)
-
-    def _reads_base(self, table: Table) -> bool:
-        handed_over = bool(self.base) and Folder(self.spark, f"{self.base}/{table.name}.parquet").exists()
-        return handed_over and not (self.folder / table.name / _LOADED).exists()
+        newest = next((self.folder / name).editions(), None)
+        return self.spark.read.schema(schema).parquet(newest.path) if newest else _no_rows(self.spark, schema)
 
     def _current(
-        self, table: Table, days: Days = None, matching: DataFrame | None = None, as_of: datetime | None = None
-    ) -> DataFrame | None:
-        if days is not None and not days:
-            return None
-        found = {part: self._stored(table, part, days, as_of) for part in ("rows", "changes")}
-        parts = {part: rows for part, rows in {"base": self._given(table, days), **found}.items() if rows is not None}
+        self,
+        table: Table,
+        days: Days = None,
+        matching: DataFrame | None = None,
+        since: date | None = None,
+        as_of: datetime | None = None,
+    ) -> DataFrame:
+        parts = self._parts(table, days, as_of)
         if not parts:
-            return None
+            return _dated(table, _no_rows(self.spark, table.schema))
+        first_day = max(filter(None, (since, self._kept_from(table))), default=None)
+        parts = {name: _from_day(table, rows, first_day) for name, rows in parts.items()}
         if matching is not None:
             keys = key_set(matching, *matching.columns)
-            parts = {part: having(rows, keys, keys.columns) for part, rows in parts.items()}
+            parts = {name: having(rows, keys, keys.columns) for name, rows in parts.items()}
         changes = parts.pop("changes", None)
         current = [stacked(parts.values())] if parts else []
         if changes is not None:
             current = [lacking(rows, changes, table.key) for rows in current]
             current.append(last_by(changes, [*_partitioning(table), *table.key], ["written_at"]))
-        return self._unexpired(table, stacked(current).drop("written_at"))
+        return stacked(current).drop("written_at")
 
-    def _unexpired(self, table: Table, rows: DataFrame) -> DataFrame:
-        markers = (self.folder / table.name).glob(f"{_KEPT_FROM}*")
-        if not markers:
-            return rows
-        return rows.where(F.col("day") >= date.fromisoformat(markers[-1].name.removeprefix(_KEPT_FROM)))
-
-    def _given(self, table: Table, days: Days) -> DataFrame | None:
-        return _dated(table, read_table(self.spark, self.base, table, days)) if self._reads_base(table) else None
-
-    def _stored(self, table: Table, part: str, days: Days, as_of: datetime | None) -> DataFrame | None:
-        folder = self.folder / table.name / part
-        reader = self.spark.read
-        if table.time is None:
-            reader, paths = reader.schema(f"{table.ddl}, written_at timestamp"), folder.editions()
-        else:
-            reader = reader.schema(f"{table.ddl}, written_at timestamp, day date").option("basePath", folder.path)
-            wanted = [folder] if days is None else [folder / f"day={day}" for day in set(days)]
-            paths = [each.path for each in wanted if each.exists()] if folder.exists() else []
-        if not paths:
-            return None
-        rows = reader.parquet(*paths)
-        return rows if as_of is None else rows.where(F.col("written_at") <= as_of)
-
-    def _append(self, table: Table, part: str, rows: DataFrame) -> None:
-        folder = self.folder / table.name / part
-        order = [*_partitioning(table), *table.cluster]
-        stamped = (rows.sortWithinPartitions(*order) if order else rows).withColumn("written_at", F.now())
-        if table.time is None:
-            folder.publish(stamped.write.parquet)
-        else:
-            # Under the default id, this write would also commit the finished tasks that a killed one left behind.
-            writer = stamped.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
-            writer.partitionBy("day").parquet(folder.path, mode="append")
+    def _parts(self, table: Table, days: Days, as_of: datetime | None = None) -> dict[str, DataFrame]:
+        """Whichever of ``base``, ``rows`` and ``changes`` can hold rows of ``days``."""
+        if days is not None and not days:
+            return {}
+        home = self._home(table)
+        stored = {"rows": _stored_rows(home, table, days), "changes": _stored_changes(home, table, days)}
+        parts = {name: rows for name, rows in stored.items() if rows is not None}
+        if as_of is not None:
+            if home.name != table.name and edition_stamp(as_of) < home.name:
+                raise ValueError(f"{table.name} was compacted after {as_of}; restore a snapshot instead")
+            parts = {name: rows.where(F.col("written_at") <= as_of) for name, rows in parts.items()}
+        if self._handed_over(table) and not (home / _LOADED).exists():
+            parts["base"] = _dated(table, read_table(self.spark, self.base, table, days))
+        return parts
+
+    def _home(self, table: Table) -> Folder:
+        """The folder that holds the table's ``rows`` and ``changes`` at present."""
+        first = self.folder / table.name
+        return next((first / "compacted").editions(), first)
+
+    def _handed_over(self, table: Table) -> bool:
+        return bool(self.base) and Folder(self.spark, f"{self.base}/{table.name}.parquet").exists()
+
+    def _kept_from(self, table: Table) -> date | None:
+        marker = next((self.folder / table.name).children(f"{_KEPT_FROM}*"), None)
+        return date.fromisoformat(marker.name.removeprefix(_KEPT_FROM)) if marker else None
+
+    def _list_as_released(self, folder: Folder) -> None:
+        (self.folder / _RELEASED).mark(quote(folder.path.removeprefix(self.folder.path).lstrip("/"), safe=""))
 
 
 def read_table(spark: SparkSession, folder: str, table: Table, days: Days = None) -> DataFrame:
     """Read ``<folder>/<table>.parquet`` with the declared schema, or only the row groups that can hold ``days``."""
-    rows = spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
-    if days is None:
-        return rows
-    span = F.col(table.time).between(midnight(min(days)), midnight(max(days)) + (DAY - MICROSECOND))
-    return rows.where(span & utc_day(table.time).isin(*days))
+    return on_days(table, spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet"), days)
 
 
 def days_of(rows: DataFrame, time: str) -> list[date]:
     """The UTC days that rows fall on. The calendar bounds the list, whatever the number of rows."""
-    return [row.day for row in rows.select(utc_day(time).alias("day")).distinct().collect()]
+    return rows.agg(F.collect_set(utc_day(time))).first()[0]
+
+
+def on_days(table: Table, rows: DataFrame, days: Days) -> DataFrame:
+    """The rows of a table that fall on ``days``, by a filter that reaches the scan. None keeps all."""
+    if not days:
+        return rows if days is None else rows.limit(0)
+    span = F.col(table.time).between(midnight(min(days)), midnight(max(days)) + (DAY - MICROSECOND))
+    # One expression for the whole list; ``isin`` would make a call to the JVM for each day.
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return rows.where(span).withColumn("_day", utc_day(table.time)).where(f"_day IN ({listed})").drop("_day")
+
+
+def _from_day(table: Table, dated: DataFrame, first_day: date | None) -> DataFrame:
+    """The test of ``day`` skips folders, and that of the time skips row groups where there are no such folders."""
+    if first_day is None:
+        return dated
+    return dated.where((F.col("day") >= first_day) & (F.col(table.time) >= midnight(first_day)))
+
+
+def _stored_rows(home: Folder, table: Table, days: Days = None) -> DataFrame | None:
+    folder = home / "rows"
+    if not folder.exists():
+        return None
+    if table.time is None:
+        reader, wanted = home.spark.read.schema(f"{table.ddl}, written_at timestamp"), list(folder.editions())
+    else:
+        reader = home.spark.read.schema(f"{table.ddl}, written_at timestamp, day date").option("basePath", folder.path)
+        wanted = [folder] if days is None else list(folder.children(f"day={{{','.join(map(str, days))}}}"))
+    return reader.parquet(*[each.path for each in wanted]) if wanted else None
+
+
+def _stored_changes(home: Folder, table: Table, days: Days) -> DataFrame | None:
+    folder = home / "changes"
+    if not folder.exists():
+        return None
+    changes = on_days(table, home.spark.read.schema(f"{table.ddl}, written_at timestamp").parquet(folder.path), days)
+    return changes.withColumn("day", utc_day(table.time)) if table.time else changes
+
+
+def _write_rows(home: Folder, table: Table, rows: DataFrame, written_at: Column) -> None:
+    order = [*_partitioning(table), *table.cluster]
+    stamped = (rows.sortWithinPartitions(*order) if order else rows).withColumn("written_at", written_at)
+    if table.time is None:
+        (home / "rows").publish(stamped.write.parquet)
+    else:
+        _appending(stamped).partitionBy("day").parquet((home / "rows").path)
+
+
+def _appending(rows: DataFrame) -> DataFrameWriter:
+    # Under the default id, this write would also commit the finished tasks that a killed one left behind.
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
 
 
 def _partitioning(table: Table) -> list[str]:
@@ -201,14 +307,16 @@ def _partitioning(table: Table) -> list[str]:
 
 
 def _dated(table: Table, rows: DataFrame) -> DataFrame:
-    typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
+    """The table's columns with their declared types, and the ``day`` by which it is split."""
+    typed = rows.to(table.schema.toNullable())
     return typed.withColumn("day", utc_day(table.time)) if table.time else typed
 
 
-def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
-    """Adaptive execution gathers small days into one writing task and splits a large day over many."""
-    return _dated(table, rows).hint("rebalance", *_partitioning(table))
+def _ranged(table: Table, dated: DataFrame) -> DataFrame:
+    """Ranges of day, cluster columns and key give files of even size, however large one day or case is."""
+    tasks = int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dated.repartitionByRange(tasks, *_partitioning(table), *table.cluster, *table.key)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)

@@ -25,6 +25,6 @@ def start_chat(warehouse: Warehouse, every: str | None = None) -> StreamingQuery
     def handle(batch: DataFrame, _: int) -> None:
         asked = batch.select("params.case_id")
         cases, documents = warehouse.read(CASES, matching=asked), warehouse.read(DOCUMENTS, matching=asked)
-        warehouse.insert(CHAT_REPLIES, answer_requests(batch, cases, documents))
+        warehouse.append(CHAT_REPLIES, answer_requests(warehouse.absent(CHAT_REPLIES, batch), cases, documents))
 
     return start(warehouse, CHAT_REPLIES.name, warehouse.stream(CHATS), handle, every)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.functions.times import later
-from caseflow.operators.keyed import having
+from caseflow.operators.keyed import having, stacked
 from caseflow.session import checkpointed, concurrently
 from caseflow.sources.tables import Table
 from caseflow.sources.warehouse import Warehouse, days_of
@@ -34,6 +36,22 @@ def start(
     )
 
 
+def woken_by(stream: DataFrame, warehouse: Warehouse, *tables: Table) -> DataFrame:
+    """The same stream, but with a batch, if need be an empty one, whenever one of ``tables`` gains a file."""
+    return stacked([stream, *[warehouse.stream(table).select().where(F.lit(False)) for table in tables]])
+
+
+def rescanned(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame | None:
+    """The files that a batch names as ``source_file``, as a table; None if there are none.
+
+    Every use of a batch itself reads all of its columns. A plain scan lets each step read only what it needs. The
+    list of files is bounded by the stream's files per batch.
+    """
+    files = batch.agg(F.collect_set("source_file")).first()[0]
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in sorted(files)]
+    return warehouse.spark.read.schema(table.schema).parquet(*literal_paths) if files else None
+
+
 def store_updates(warehouse: Warehouse, table: Table, aggregate: DataFrame, every: str | None) -> StreamingQuery:
     """Keep ``table`` equal to a stateful streaming aggregate. Each batch writes only the rows that it changed."""
     return start(warehouse, table.name, aggregate, lambda changed, _: warehouse.update(table, changed), every)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.jobs.effects import change_case_statuses, change_document_statuses
+from caseflow.jobs.intake import DEFAULT_BUCKET
+from caseflow.jobs.reading import read_stored_documents
 from caseflow.jobs.recovery import DEAD_LETTERS, republished_messages
 from caseflow.operators import extraction
 from caseflow.operators.audit import audit_events
 from caseflow.operators.extraction import RetryPolicy
 from caseflow.operators.keyed import first_by, flagged, having, lacking, last_by, stacked
 from caseflow.operators.messages import DOCUMENT, LIVE, PUBLICATION, parse_messages
+from caseflow.operators.scans import DocumentModel
 from caseflow.session import checkpointed, concurrently
 from caseflow.sources.tables import FIELDS, MESSAGES, REPLIES, Table
-from caseflow.sources.warehouse import Warehouse
-from caseflow.streaming.runner import start
+from caseflow.sources.warehouse import Warehouse, days_of
+from caseflow.streaming.runner import start, woken_by
 
 QUEUE = Table(
     "extraction_queue",
-    """case_id string, document_id string, document_type string, message_id bigint, published_at timestamp,
-    body string, replies_from timestamp, result string, attempts int""",
+    """case_id string, document_id string, document_type string, gcs_uri string, message_id bigint,
+    published_at timestamp, body string, replies_from timestamp, result string, attempts int""",
     key=DOCUMENT,
 )
 RESULTS = Table(
@@ -50,15 +54,28 @@ class ExtractionWorker:
     Whether a document had fields already is noted when it is queued, so the worker never mistakes the fields of its
     own interrupted batch for finished work. A document leaves the queue only after all of its writes. It is worked
     on once however often it is announced, unless its dead letter is replayed, which grants it fresh attempts.
+
+    Attributes:
+        threshold: The score below which a document needs review.
+        policy: How often a document is tried, and how long it waits in between.
+        model: Reads the files in the warehouse's own tree. Without one, all replies come from an outside service.
+        bucket: The address by which messages name that tree.
+        marks_extracting: Move a SUBMITTED case to EXTRACTING when work on its first document begins.
+        horizon_days: A promise that a document's upload, replies and fields are at most this many days older than
+            its message. A batch then reads only recent days of those tables, instead of scanning all of them.
     """
 
     warehouse: Warehouse
     threshold: float = REVIEW_THRESHOLD
     policy: RetryPolicy = RetryPolicy()
+    model: DocumentModel | None = None
+    bucket: str = DEFAULT_BUCKET
+    marks_extracting: bool = False
+    horizon_days: int | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Retry what an earlier run left waiting, then follow the message stream."""
-        if not self._queue().isEmpty():
+        """Follow the message stream. New replies also start a batch, since they may finish waiting documents."""
+        if self.model and not self._queue().isEmpty():
             self.settle()
 
         def handle(batch: DataFrame, _: int) -> None:
@@ -66,11 +83,12 @@ class ExtractionWorker:
             self.settle()
 
         live = self.warehouse.stream(MESSAGES).where(F.col("topic") == LIVE)
-        return start(self.warehouse, "extraction_worker", parse_messages(live), handle, every)
+        messages = parse_messages(live).select(*DOCUMENT, *PUBLICATION, "document_type", "gcs_uri", "body", "problem")
+        return start(self.warehouse, "extraction_worker", woken_by(messages, self.warehouse, REPLIES), handle, every)
 
     def accept(self, messages: DataFrame) -> None:
         """Queue the documents of parsed ``messages`` that need work, and dead-letter the invalid messages."""
-        messages = checkpointed(messages.select(*DOCUMENT, *PUBLICATION, "document_type", "body", "problem"))
+        messages = checkpointed(messages)
         invalid = messages.where(F.isnotnull("problem")).withColumns({"error": F.col("problem"), "attempts": F.lit(0)})
         concurrently(
             self.warehouse.spark,
@@ -83,15 +101,20 @@ class ExtractionWorker:
         warehouse, queue = self.warehouse, self._queue()
         waiting, given_up = F.col("result") == "EXTRACTING", F.col("result") == "DEAD_LETTER"
         work = queue.where(waiting).drop("result", "attempts")
-        results = checkpointed(extraction.work_results(work, warehouse.read(REPLIES), self.threshold, self.policy))
+        since = self._first_day(work)
+        if self.model:
+            earlier = warehouse.read(REPLIES, since=since)
+            read_stored_documents(warehouse, work, earlier, self.model, self.bucket, self.policy)
+        replies = warehouse.read(REPLIES, since=since)
+        results = checkpointed(extraction.work_results(work, replies, self.threshold, self.policy))
         extracted = results.where(F.isnotnull("avg_confidence")).withColumn("body", extraction.completion_message())
         status = F.when(given_up, "FAILED").otherwise(F.col("result"))
         statuses = results.select("document_id", status.alias("new_status")).distinct()
         concurrently(
             warehouse.spark,
             lambda: warehouse.insert(FIELDS, extraction.field_rows(extracted)),
-            lambda: change_document_statuses(warehouse, statuses),
-            lambda: self._change_cases(extracted),
+            lambda: change_document_statuses(warehouse, statuses, since),
+            lambda: self._change_cases(work, extracted, since),
             lambda: warehouse.insert(DEAD_LETTERS, results.where(given_up).withColumnRenamed("error_message", "error")),
         )
         concurrently(
@@ -109,9 +132,9 @@ class ExtractionWorker:
 
     def _enqueue(self, messages: DataFrame) -> None:
         warehouse, queue = self.warehouse, self._queue()
-        named = messages.select(*DOCUMENT)
+        named, since = messages.select(*DOCUMENT), self._first_day(messages)
         finished = (
-            warehouse.read(RESULTS, matching=named)
+            warehouse.read(RESULTS, matching=named, since=since)
             .groupBy(*DOCUMENT)
             .agg(F.max(F.struct("published_at", "result")).alias("last"))
         )
@@ -130,7 +153,7 @@ class ExtractionWorker:
             "result": F.when(F.col("has_fields"), "SKIPPED").otherwise("EXTRACTING"),
             "attempts": F.lit(0),
         }
-        checked = flagged(new, warehouse.read(FIELDS, matching=named), DOCUMENT, "has_fields")
+        checked = flagged(new, warehouse.read(FIELDS, matching=named, since=since), DOCUMENT, "has_fields")
         self._save_queue(stacked([queue, checked.withColumns(entry)]))
 
     def _queue(self) -> DataFrame:
@@ -139,9 +162,17 @@ class ExtractionWorker:
     def _save_queue(self, documents: DataFrame) -> None:
         self.warehouse.save(QUEUE.name, documents.select(*QUEUE.columns))
 
-    def _change_cases(self, extracted: DataFrame) -> None:
+    def _first_day(self, messages: DataFrame) -> date | None:
+        """The earliest day that can hold anything about the documents of ``messages``; None for any day."""
+        days = [] if self.horizon_days is None else days_of(messages, "published_at")
+        return min(days) - timedelta(self.horizon_days) if days else None
+
+    def _change_cases(self, work: DataFrame, extracted: DataFrame, since: date | None) -> None:
+        if self.marks_extracting:
+            begun = F.lit("EXTRACTING").alias("new_status"), F.min("published_at").alias("changed_at")
+            change_case_statuses(self.warehouse, work.groupBy("case_id").agg(*begun), only_from="SUBMITTED")
         # A document of an earlier batch may have finished later than this batch's, so those count as well.
-        finished = stacked([extracted, self.warehouse.read(RESULTS, matching=extracted.select("case_id"))])
-        changes = extraction.case_changes(finished.where(F.isnotnull("avg_confidence")), self.threshold)
+        finished = stacked([extracted, self.warehouse.read(RESULTS, matching=extracted.select("case_id"), since=since)])
+        changes = extraction.case_changes(finished.dropna(subset=["avg_confidence"]), self.threshold)
         events = audit_events(extracted, "EXTRACTION_COMPLETED", [*DOCUMENT, "call_id"], "replied_at", F.col("body"))
         change_case_statuses(self.warehouse, changes, [events], wins_ties=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from caseflow.plans.inputs import NOW
@@ -117,3 +118,11 @@ def write_tables(folder: Path | str, rows: Iterable[TableRow]) -> str:
             pq.write_table(content, target / "_unfinished")
             (target / "_unfinished").rename(target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with its own settings and views, which leaves other tests undisturbed."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import math
-from contextlib import redirect_stdout
 from datetime import datetime, timezone
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -33,12 +31,15 @@ def keyed(frame: DataFrame, key: str) -> dict:
     return {row[key]: row for row in rows}
 
 
+def planned(frame: DataFrame) -> str:
+    """The text of a query's physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a query and describe the plan that adaptive execution settled on."""
     frame.collect()
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return planned(frame).partition("== Initial Plan ==")[0]
 
 
 def run_sql(folder: str, sql: str) -> list[dict]:

@@ -1,18 +1,26 @@
-"""The Spark session and the data sets that the tests share."""
+"""The Spark session and the data sets that the tests share.
+
+On tables this small, a Spark job is mostly planning and keeps one core busy. So the tests that need nothing but the
+shared fixtures are all started at the outset, on a pool of threads, and each is reported when its turn comes. Pass
+``--threads 1`` to run them one after another, as for a debugger.
+"""
 
 from __future__ import annotations
 
+import inspect
 import os
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
+from pyspark.java_gateway import ensure_callback_server_started
 
 from caseflow import Warehouse, build_session
 from caseflow.operators.keyed import BROADCAST_LIMIT_SETTING
 from caseflow.operators.ordered import GROUP_LIMIT_SETTING
 from tests.awkward import awkward_rows
-from tests.building import write_tables
+from tests.building import with_settings, write_tables
 
 # With these settings a few hundred rows take the paths that huge tables take, in a zone far from UTC.
 AS_IF_HUGE = {
@@ -22,70 +30,97 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "Australia/Lord_Howe",
 }
+SHARED_FIXTURES = {"spark", "as_if_huge", "folders", "given"}
+THREADS = min(os.cpu_count(), 8)
+
+
+def pytest_addoption(parser):
+    parser.addoption("--threads", type=int, default=THREADS, help="tests to run side by side")
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: (item.path.parent, _runs_alone(item)))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    started = pyfuncitem.funcargs["started_tests"].get(pyfuncitem)
+    if started is None:
+        return None
+    started.result()
+    return True
+
+
+def _parameters(item) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _fixtures(item) -> set[str]:
+    return set(inspect.signature(item.obj).parameters) - set(_parameters(item))
+
+
+def _runs_alone(item) -> bool:
+    return bool(item.get_closest_marker("alone")) or not _fixtures(item) <= SHARED_FIXTURES
+
+
+@pytest.fixture(scope="package", autouse=True)
+def started_tests(request):
+    """The future of every selected test that need not run alone."""
+    threads = request.config.getoption("--threads", THREADS)
+    shared = {name: request.getfixturevalue(name) for name in SHARED_FIXTURES}
+    pool = ThreadPoolExecutor(threads)
+    yield {
+        item: pool.submit(item.obj, **_parameters(item), **{name: shared[name] for name in _fixtures(item)})
+        for item in request.session.items
+        if threads > 1 and request.node in item.listchain() and not _runs_alone(item)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs do not repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "50",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
+    # The first stream would do this, but two that start at once would race for it.
+    ensure_callback_server_started(session.sparkContext._gateway)
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def as_if_huge(spark):
+    """A second session, which treats every table as huge."""
+    return with_settings(spark, AS_IF_HUGE)
 
 
 @pytest.fixture(scope="session")
-def sample(data_root) -> str:
-    return str(data_root / "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def awkward(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=7))
+def folders(spark, tmp_path_factory) -> dict[str, str]:
+    """Folders of tables by name."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "sample": str(samples / "sf0.01"),
+        "large": str(samples / "sf0.1"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=7)),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), []),
+    }
 
 
 @pytest.fixture(scope="session")
-def empty(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), [])
-
-
-@pytest.fixture
-def configured(spark):
-    """A context manager that applies session settings and then restores the earlier ones."""
-
-    @contextmanager
-    def apply(settings):
-        before = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-    return apply
-
-
-@pytest.fixture
-def as_if_huge(configured):
-    with configured(AS_IF_HUGE):
-        yield
-
-
-@pytest.fixture
 def given(spark, tmp_path_factory):
     """Make a new warehouse whose base holds the rows passed, and empty tables for the rest."""
+    lenders = tmp_path_factory.mktemp("lenders")
 
     def make(*rows) -> Warehouse:
-        root = tmp_path_factory.mktemp("lender")
+        root = lenders / uuid4().hex
         return Warehouse(spark, str(root / "warehouse"), base=write_tables(root / "base", rows))
 
     return make

@@ -13,17 +13,17 @@ every_query = pytest.mark.parametrize(
 
 
 @every_query
-def test_on_sample_tables(spark, sample, query):
-    assert_same_rows(rows_of(query(spark, sample)), run_sql(sample, sql_of(query)))
+def test_on_sample_tables(spark, folders, query):
+    assert_same_rows(rows_of(query(spark, folders["sample"])), run_sql(folders["sample"], sql_of(query)))
 
 
 @every_query
-def test_on_awkward_tables_taken_for_huge(spark, awkward, as_if_huge, query):
-    expected = run_sql(awkward, sql_of(query))
+def test_on_awkward_tables_taken_for_huge(as_if_huge, folders, query):
+    expected = run_sql(folders["awkward"], sql_of(query))
     assert expected
-    assert_same_rows(rows_of(query(spark, awkward)), expected)
+    assert_same_rows(rows_of(query(as_if_huge, folders["awkward"])), expected)
 
 
 @every_query
-def test_on_empty_tables(spark, empty, query):
-    assert_same_rows(rows_of(query(spark, empty)), run_sql(empty, sql_of(query)))
+def test_on_empty_tables(spark, folders, query):
+    assert_same_rows(rows_of(query(spark, folders["empty"])), run_sql(folders["empty"], sql_of(query)))

@@ -9,8 +9,8 @@ import pytest
 from caseflow.operators.chat import from_webhook_calls
 from caseflow.plans import sql_of
 from caseflow.plans.cases import documents_received, missing_documents
-from caseflow.plans.chat import chat_status_message, chat_webhook_stream
-from tests.building import at, case, chat, document, write_tables
+from caseflow.plans.chat import chat_status_message, chat_webhook_stream, member_status_notices
+from tests.building import at, case, chat, document, event, write_tables
 from tests.comparing import keyed, run_sql, values_of
 
 PHRASES = {
@@ -42,8 +42,8 @@ def test_a_status_message_lists_what_came_and_what_is_missing(spark, given):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_every_case_gets_its_message(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_every_case_gets_its_message(spark, folders, tables):
+    folder = folders[tables]
     statuses, gaps = statuses_and_gaps(folder)
     received = {row["case_id"]: row["names"] for row in run_sql(folder, sql_of(documents_received))}
     messages = keyed(chat_status_message(spark, folder), "case_id")
@@ -59,8 +59,8 @@ def test_every_case_gets_its_message(spark, request, tables):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_every_request_is_answered_by_its_tag(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_every_request_is_answered_by_its_tag(spark, folders, tables):
+    folder = folders[tables]
     statuses, gaps = statuses_and_gaps(folder)
 
     def expected(tag: str | None, case_id: str | None) -> tuple:
@@ -89,6 +89,21 @@ def test_a_request_that_comes_again_keeps_its_first_answer(spark, given):
     assert values_of(chat_webhook_stream(spark, warehouse), "request_id", "answer") == [(1, "not_found"), (2, "status")]
 
 
+def test_a_days_notices_take_earlier_days_into_account(spark, given):
+    def moved(status: str, hours: int):
+        return event(event_type="STATUS_CHANGED", payload={"status": status}, timestamp=at(hours=hours))
+
+    warehouse = given(
+        case("C1", member_contact_email=" ", member_contact_phone="555"),
+        moved("EXTRACTING", -24),
+        moved("NEEDS_REVIEW", -2),
+        moved("APPROVED", -1),
+    )
+    assert values_of(member_status_notices(spark, warehouse, [at().date()]), "channel", "address", "message") == [
+        ("sms", "555", "Your application C1 has been approved! Congratulations.")
+    ]
+
+
 def test_raw_webhook_calls_become_chat_requests(spark):
     body = {
         "fulfillmentInfo": {"tag": "get_timeline"}, "sessionInfo": {"session": "s", "parameters": {"case_id": "C1"}}

@@ -6,11 +6,13 @@ import json
 import unicodedata
 from datetime import date, datetime, timezone
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from caseflow.functions import ids, payloads, text, times
+from tests.building import with_settings
 
 in_batches = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 json_values = st.recursive(
@@ -30,6 +32,7 @@ def parsed(spark, texts, *columns) -> list[tuple]:
     return [tuple(row) for row in payloads.with_json(rows, "body", "a").select(*columns).collect()]
 
 
+@pytest.mark.alone
 @in_batches
 @given(values=st.lists(json_values, min_size=30, max_size=30))
 def test_json_values_keep_their_kind(spark, values):
@@ -67,6 +70,7 @@ def test_long_payloads_are_read_whole(spark):
     assert parsed(spark, [body], payloads.text("json.a", payloads.spellings("body", "a string")["a"])) == [("2.5",)]
 
 
+@pytest.mark.alone
 @in_batches
 @given(values=st.lists(st.text("aZ9 '-éÉßǆΣσ日", max_size=8), min_size=40, max_size=40))
 def test_title_case_agrees_with_python(spark, values):
@@ -99,11 +103,11 @@ def test_derived_ids_tell_where_their_parts_end(spark):
     assert first != second
 
 
-def test_times_ignore_the_session_zone_and_its_daylight_saving(spark, configured):
+def test_times_ignore_the_session_zone_and_its_daylight_saving(spark):
     instants = [datetime(2025, 3, 8, 12, 0, 0, 5, timezone.utc), datetime(1969, 12, 31, 23, 59, 59, 0, timezone.utc)]
-    with configured({"spark.sql.session.timeZone": "America/New_York"}):
-        assert evaluated(spark, instants, times.utc_day("value"), "timestamp") == [date(2025, 3, 8), date(1969, 12, 31)]
-        assert evaluated(spark, instants, times.iso_text(times.later("value", times.DAY)), "timestamp") == [
-            "2025-03-09T12:00:00.000005Z",
-            "1970-01-01T23:59:59.000000Z",
-        ]
+    new_york = with_settings(spark, {"spark.sql.session.timeZone": "America/New_York"})
+    assert evaluated(new_york, instants, times.utc_day("value"), "timestamp") == [date(2025, 3, 8), date(1969, 12, 31)]
+    assert evaluated(new_york, instants, times.iso_text(times.later("value", times.DAY)), "timestamp") == [
+        "2025-03-09T12:00:00.000005Z",
+        "1970-01-01T23:59:59.000000Z",
+    ]

@@ -14,11 +14,11 @@ from caseflow.operators.distributions import distribution
 from caseflow.operators.keyed import BROADCAST_LIMIT_SETTING, flagged, having, key_set, lacking, lookup, top_by
 from caseflow.operators.ordered import GroupSum, Previous, RunningSum, in_order, position
 from caseflow.plans.security import linked_application_groups
+from tests.building import with_settings
 from tests.comparing import final_plan, keyed, run_sql, values_of
 
 
-@pytest.fixture
-def readings():
+def readings() -> list[tuple]:
     dice = random.Random(3)
     return [
         (
@@ -39,9 +39,9 @@ def least_connected(pairs) -> dict:
 
 
 @pytest.mark.parametrize("by", [["name"], []])
-def test_measures_in_order_equal_a_loop(spark, as_if_huge, readings, by):
+def test_measures_in_order_equal_a_loop(as_if_huge, by):
     measured = in_order(
-        spark.createDataFrame(readings, "id int, name string, value int"),
+        as_if_huge.createDataFrame(readings(), "id int, name string, value int"),
         by,
         [F.desc("id")],
         place=position(),
@@ -50,7 +50,7 @@ def test_measures_in_order_equal_a_loop(spark, as_if_huge, readings, by):
         before=Previous(F.col("value")),
     )
     groups = defaultdict(list)
-    for number, name, value in sorted(readings, reverse=True):
+    for number, name, value in sorted(readings(), reverse=True):
         groups[name if by else None].append((number, value))
     expected = []
     for rows in groups.values():
@@ -62,17 +62,17 @@ def test_measures_in_order_equal_a_loop(spark, as_if_huge, readings, by):
     assert values_of(measured, "id", "place", "so_far", "total", "before") == sorted(expected)
 
 
-def test_a_large_group_is_spread_over_tasks(spark, as_if_huge):
-    numbered = in_order(spark.range(8000).withColumn("name", F.lit("hot")), ["name"], ["id"], place=position())
+def test_a_large_group_is_spread_over_tasks(as_if_huge):
+    numbered = in_order(as_if_huge.range(8000).withColumn("name", F.lit("hot")), ["name"], ["id"], place=position())
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("place").alias("rows"))
     assert max(values_of(per_task, "rows")) < 4000
 
 
-def test_percentiles_equal_those_of_the_sorted_values(spark, as_if_huge, readings):
-    rows = spark.createDataFrame(readings, "id int, name string, value int")
+def test_percentiles_equal_those_of_the_sorted_values(as_if_huge):
+    rows = as_if_huge.createDataFrame(readings(), "id int, name string, value int")
     described = keyed(distribution(rows, ["name"], "id", [1, 50, 95, 100]), "name")
     for name, found in described.items():
-        ordered = sorted(number for number, group, _ in readings if group == name)
+        ordered = sorted(number for number, group, _ in readings() if group == name)
         for percent in (1, 50, 95, 100):
             assert found[f"p{percent}"] == ordered[math.ceil(len(ordered) * percent / 100) - 1]
         assert found["mean"] == pytest.approx(sum(ordered) / len(ordered))
@@ -89,8 +89,8 @@ def test_components_follow_long_chains_and_big_stars(spark):
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_linked_groups_equal_the_closure_of_all_pairs(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_linked_groups_equal_the_closure_of_all_pairs(spark, folders, tables):
+    folder = folders[tables]
     cases = run_sql(folder, "SELECT DISTINCT ON (case_id) * FROM loan_cases ORDER BY case_id, created_at DESC")
     files = run_sql(folder, "SELECT case_id, file_hash_sha256 FROM case_documents")
 
@@ -119,19 +119,17 @@ def test_null_keys_match_nothing(spark):
     assert values_of(flagged(rows, rows, ["name"], "found"), "name", "found") == [(None, False), ("a", True)]
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates(spark, configured):
-    facts = spark.range(0, 60_000, numPartitions=8).withColumn(
-        "name", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
-    )
-    table = facts.groupBy("name").agg(F.max("id").alias("newest"))
+def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with configured(tiny_limits):
-        assert "skew=true" in final_plan(lookup(facts, table, ["name"]).groupBy("name").sum("id", "newest"))
+    numbers = with_settings(spark, tiny_limits).range(0, 60_000, numPartitions=8)
+    facts = numbers.withColumn("name", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    table = facts.groupBy("name").agg(F.max("id").alias("newest"))
+    assert "skew=true" in final_plan(lookup(facts, table, ["name"]).groupBy("name").sum("id", "newest"))
 
 
 def test_top_rows_are_chosen_before_the_shuffle(spark):
@@ -141,8 +139,8 @@ def test_top_rows_are_chosen_before_the_shuffle(spark):
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [("1000000", True), ("100", False)])
-def test_keys_are_broadcast_only_if_they_are_small(spark, configured, limit, broadcast):
-    with configured({BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        thinned = having(spark.range(1000), key_set(spark.range(50), "id"), ["id"])
-        assert ("Broadcast" in final_plan(thinned)) == broadcast
-        assert thinned.count() == 50
+def test_keys_are_broadcast_only_if_they_are_small(spark, limit, broadcast):
+    session = with_settings(spark, {BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    thinned = having(session.range(1000), key_set(session.range(50), "id"), ["id"])
+    assert ("Broadcast" in final_plan(thinned)) == broadcast
+    assert thinned.count() == 50

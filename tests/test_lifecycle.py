@@ -11,8 +11,9 @@ from caseflow.jobs.extraction import PENDING_RETRIES
 from caseflow.jobs.review import NOTICES, UNMATCHED_CORRECTIONS
 from caseflow.operators.applicants import case_details
 from caseflow.plans import cases, extraction, intake, quality, review, storage
-from caseflow.plans.audit import audit_completeness, audit_trail
-from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, FIELDS, MESSAGES, RECORD_TABLES
+from caseflow.plans.audit import audit_completeness, audit_trail, illegal_status_moves
+from caseflow.plans.inputs import OUTSIDE_SERVICE
+from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, FIELDS, MESSAGES, RECORD_TABLES, REQUESTS
 from tests.awkward import awkward_rows
 from tests.building import (
     announcement,
@@ -44,9 +45,8 @@ def test_a_case_goes_from_application_to_approval(spark, given):
             route="upload", case_id=case_id, document_type="drivers_license", content=b"x", received_at=at(hours=2)
         ),
     )
-    assert values_of(intake.case_lifecycle_run(spark, warehouse), "status", "documents", "fields") == [
-        ("SUBMITTED", 1, 0)
-    ]
+    outcome = intake.case_lifecycle_run(spark, warehouse, model=OUTSIDE_SERVICE)
+    assert values_of(outcome, "status", "documents", "fields") == [("EXTRACTING", 1, 0)]
 
     [document_id] = values_of(warehouse.read(DOCUMENTS), "document_id")
     verdict = {"document_id": document_id, "field_corrections": [{"field_name": "field_1", "corrected_value": "right"}]}
@@ -56,19 +56,21 @@ def test_a_case_goes_from_application_to_approval(spark, given):
         request(route="decision", case_id=case_id, body={"status": "APPROVED"}, received_at=at(hours=5)),
     ]
     write_tables(warehouse.base, later_traffic)
-    outcome = intake.case_lifecycle_run(spark, warehouse)
+    outcome = intake.case_lifecycle_run(spark, warehouse, model=OUTSIDE_SERVICE)
     assert values_of(outcome, "status", "documents", "fields", "corrections", "consistent") == [
         ("APPROVED", 1, 2, 1, True)
     ]
     assert values_of(audit_trail(spark, warehouse), "position", "event_type", "status_change") == [
         (1, "CASE_CREATED", "SUBMITTED"),
         (2, "DOCUMENT_UPLOADED", "UPLOADED"),
-        (3, "EXTRACTION_COMPLETED", None),
-        (4, "STATUS_CHANGED", "NEEDS_REVIEW"),
-        (5, "REVIEW_COMPLETED", None),
-        (6, "STATUS_CHANGED", "READY_FOR_DECISION"),
-        (7, "STATUS_CHANGED", "APPROVED"),
+        (3, "STATUS_CHANGED", "EXTRACTING"),
+        (4, "EXTRACTION_COMPLETED", None),
+        (5, "STATUS_CHANGED", "NEEDS_REVIEW"),
+        (6, "REVIEW_COMPLETED", None),
+        (7, "STATUS_CHANGED", "READY_FOR_DECISION"),
+        (8, "STATUS_CHANGED", "APPROVED"),
     ]
+    assert illegal_status_moves(spark, warehouse).isEmpty()
     assert values_of(audit_completeness(spark, warehouse), "complete_share") == [1.0]
     assert values_of(review.corrected_fields_merge(spark, warehouse), "value", "original_value") == [
         ("right", "x"), ("x", "x")
@@ -79,10 +81,33 @@ def test_a_case_goes_from_application_to_approval(spark, given):
     assert storage.orphan_report(spark, warehouse).isEmpty()
 
 
-def test_the_whole_run_survives_awkward_tables_and_changes_nothing_the_second_time(spark, given):
+def test_uploaded_files_are_read_in_the_same_run(spark, given):
+    def upload(content: bytes, document_type: str):
+        return request(
+            route="upload",
+            case_id="CU-2025-00001",
+            content=content,
+            document_type=document_type,
+            received_at=at(hours=2),
+        )
+
+    warehouse = given(
+        request(route="create", body=APPLICATION), upload(b"Full Name: Al Oak", "passport"), upload(b"\xff", "paystub")
+    )
+    # A file name with characters that mean something in paths and patterns.
+    [file] = Path(warehouse.base, "api_requests.parquet").iterdir()
+    file.rename(file.with_name("day 1+[a].parquet"))
+    outcome = intake.case_lifecycle_run(spark, warehouse)
+    assert values_of(outcome, "status", "documents", "fields", "consistent") == [("READY_FOR_REVIEW", 2, 1, True)]
+    assert values_of(warehouse.read(DOCUMENTS), "status") == ["EXTRACTED", "FAILED"]
+    assert values_of(cases.case_detail_view(spark, warehouse), "full_name") == ["Al Oak"]
+
+
+def test_the_whole_run_survives_awkward_tables_and_ignores_requests_that_come_again(spark, given):
     warehouse = given(*awkward_rows(seed=13))
     first = rows_of(intake.case_lifecycle_run(spark, warehouse))
     stored = {table: rows_of(warehouse.read(table)) for table in (*RECORD_TABLES, MESSAGES)}
+    write_tables(warehouse.base, [row for row in awkward_rows(seed=13) if row.table is REQUESTS])
     assert_same_rows(rows_of(intake.case_lifecycle_run(spark, warehouse)), first)
     for table, rows in stored.items():
         assert_same_rows(rows_of(warehouse.read(table)), rows)

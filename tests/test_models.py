@@ -41,8 +41,8 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / (~labels).sum()
 
 
-def test_document_types_are_recognised(spark, data_root):
-    warehouse = Warehouse(spark, base=str(data_root / "sf0.1"))
+def test_document_types_are_recognised(spark, folders):
+    warehouse = Warehouse(spark, base=folders["large"])
     tested = pd.DataFrame(rows_of(document_type_classifier(spark, warehouse))).query("split == 'test'")
     right = tested.predicted_type == tested.declared_type
     assert right.mean() >= 0.85
@@ -50,8 +50,8 @@ def test_document_types_are_recognised(spark, data_root):
     assert reported == pytest.approx(right.groupby(tested.declared_type).mean().to_dict())
 
 
-def test_test_labels_do_not_influence_predictions(spark, sample):
-    warehouse = Warehouse(spark, base=sample)
+def test_test_labels_do_not_influence_predictions(spark, folders):
+    warehouse = Warehouse(spark, base=folders["sample"])
     requests = warehouse.read(REQUESTS)
     relabelled = requests.withColumn(
         "document_type", F.when(F.sha2("content", 256) < "3", "x").otherwise(F.col("document_type"))
@@ -61,8 +61,8 @@ def test_test_labels_do_not_influence_predictions(spark, sample):
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
-def test_every_text_upload_gets_a_type_that_was_learned(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_every_text_upload_gets_a_type_that_was_learned(spark, folders, tables):
+    folder = folders[tables]
     predicted = document_type_classifier(spark, folder)
     assert_same_rows(rows_of(predicted.drop("predicted_type")), run_sql(folder, UPLOAD_LABELS))
     learned = values_of(predicted.where("split = 'train'"), "declared_type")
@@ -75,8 +75,8 @@ def test_the_classifier_copes_with_one_wordless_example_or_none(spark, given, de
     assert values_of(document_type_classifier(spark, warehouse), "predicted_type") == [predicted]
 
 
-def test_correction_risk_is_calibrated_and_ranks_as_well_as_confidence(spark, data_root):
-    warehouse = Warehouse(spark, base=str(data_root / "sf0.1"))
+def test_correction_risk_is_calibrated_and_ranks_as_well_as_confidence(spark, folders):
+    warehouse = Warehouse(spark, base=folders["large"])
     doubts = run_sql(
         warehouse.base, "SELECT DISTINCT extraction_id, coalesce(1 - confidence, 0) AS doubt FROM extracted_fields"
     )
@@ -92,8 +92,8 @@ def test_correction_risk_is_calibrated_and_ranks_as_well_as_confidence(spark, da
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
-def test_every_field_gets_a_risk(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_every_field_gets_a_risk(spark, folders, tables):
+    folder = folders[tables]
     scored = correction_risk_model(spark, folder)
     assert_same_rows(rows_of(scored.drop("risk")), run_sql(folder, FIELD_LABELS))
     assert all(0 <= risk <= 1 for risk in values_of(scored, "risk"))
@@ -128,8 +128,8 @@ def test_a_planted_ring_gets_the_highest_fraud_scores(spark, given):
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
-def test_every_case_gets_a_finite_fraud_score(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_every_case_gets_a_finite_fraud_score(spark, folders, tables):
+    folder = folders[tables]
     scores = keyed(application_fraud_scores(spark, folder), "case_id")
     assert scores.keys() == {row["case_id"] for row in run_sql(folder, "SELECT case_id FROM loan_cases")}
     assert all(0 <= row["fraud_score"] < 100 for row in scores.values())

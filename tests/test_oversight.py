@@ -9,7 +9,7 @@ import pytest
 from caseflow.operators import privacy
 from caseflow.plans import audit, operations, security, sql_of
 from caseflow.plans.inputs import TODAY
-from tests.building import at, case, event, log, member, write_tables
+from tests.building import at, case, document, event, log, member, past_query, write_tables
 from tests.comparing import rows_of, run_sql, values_of
 
 EXACT_REACH = """
@@ -21,13 +21,12 @@ EXACT_REACH = """
     GROUP BY 1, 2
 """
 
+on_all_tables = pytest.mark.parametrize("tables", ["large", "awkward", "empty"])
 
-@pytest.fixture(params=["large", "awkward", "empty"])
-def folder(request, data_root) -> str:
-    return str(data_root / "sf0.1") if request.param == "large" else request.getfixturevalue(request.param)
 
-
-def test_estimated_reach_is_within_five_percent(spark, folder):
+@on_all_tables
+def test_estimated_reach_is_within_five_percent(spark, folders, tables):
+    folder = folders[tables]
     estimates = {(row["event_type"], row["day"]): row for row in rows_of(audit.audit_reach_approx(spark, folder))}
     exact = run_sql(folder, EXACT_REACH)
     assert len(estimates) == len(exact)
@@ -46,7 +45,9 @@ def test_reach_is_answered_from_stored_sketches_and_the_changed_days(spark, give
     assert values_of(audit.audit_reach_approx(spark, warehouse, days=1, changed_days=[]), "approx_cases") == [1, 1]
 
 
-def test_estimated_latencies_are_within_half_a_percentile(spark, folder):
+@on_all_tables
+def test_estimated_latencies_are_within_half_a_percentile(spark, folders, tables):
+    folder = folders[tables]
     latencies = defaultdict(list)
     for row in run_sql(folder, "SELECT DISTINCT * FROM service_logs WHERE latency_ms IS NOT NULL"):
         for period in ("all", str(row["logged_at"].date())):
@@ -74,7 +75,10 @@ def test_consecutive_bad_hours_are_one_incident(spark, given):
     assert values_of(operations.operations_incidents(spark, warehouse, {"api_latency": 1000}), "periods") == [4]
 
 
-def test_incidents_cover_exactly_the_periods_that_raise_alerts(spark, folder):
+@on_all_tables
+def test_incidents_cover_exactly_the_periods_that_raise_alerts(spark, folders, tables):
+    folder = folders[tables]
+
     def count(query, condition: str) -> int:
         return sum(
             bool(row["raised"]) for row in run_sql(folder, f"SELECT {condition} AS raised FROM ({sql_of(query)})")
@@ -86,12 +90,31 @@ def test_incidents_cover_exactly_the_periods_that_raise_alerts(spark, folder):
         "backlog": count(operations.message_backlog, "backlog_warning"),
         "dead_letters": count(operations.message_backlog, "dead_letter_critical"),
         "quota_usage": count(operations.quota_usage_stream, "level <> 'ok'"),
+        "slot_utilization": count(operations.slot_utilization, "warning"),
         "daily_cost": count(operations.budget_alerts, "over_prod_limit"),
     }
     periods = operations.operations_incidents(spark, folder).groupBy("metric").sum("periods").collect()
     assert dict(periods) == {name: number for name, number in expected.items() if number}
 
 
+def test_slot_time_is_spread_over_the_hours_in_which_a_query_ran(spark, given):
+    warehouse = given(past_query(start_time=at(minutes=-30), end_time=at(hours=1), total_slot_ms=150 * 3_600_000))
+    assert values_of(operations.slot_utilization(spark, warehouse), "hour", "busy_slots", "warning") == [
+        (at(hours=-1), pytest.approx(50), False),
+        (at(), pytest.approx(100), True),
+    ]
+
+
+def test_a_stored_file_is_billed_again_in_later_months(spark, given):
+    warehouse = given(document(file_size_bytes=100 * 10**9, uploaded_at=at(days=-40)), log(http_status=200))
+    bill = operations.itemised_bill(spark, warehouse, prices={"api_requests": 2})
+    assert values_of(bill.where("cost_usd > 0"), "item", "cost_usd") == [
+        ("api_requests", 2),
+        ("gigabytes_stored", 5),
+        ("gigabytes_stored", 5),
+    ]
+
+
 def test_incomplete_cases_are_stored_with_what_they_lack(spark, given):
     warehouse = given(case("C1", status="APPROVED"), event(event_type="DOCUMENT_UPLOADED"))
     audit.audit_completeness(spark, warehouse)
@@ -106,6 +129,7 @@ def test_trails_and_traces_can_be_limited_to_ids(spark, given):
     assert values_of(operations.case_log_trace(spark, warehouse, document_ids=["of C2"]), "case_id") == ["C2"]
 
 
+@pytest.mark.alone
 def test_views_expose_only_what_their_readers_may_see(spark, given):
     # A made-up social security number.
     warehouse = given(case("C1"), member("M-1", ssn="900-12-3456"))

@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow.jobs.reading import UNREADABLE_UPLOADS, read_text_uploads, read_uploads_with_model
-from caseflow.operators.extraction import rehearsal_replies
+from caseflow.operators.rehearsal import ANY_OTHER_TYPE, SAMPLE_FIELDS, rehearsal_replies
 from caseflow.operators.routing import Quota
 from caseflow.operators.scans import plan_calls
 from caseflow.operators.text_fields import python_extractor
 from caseflow.plans import extraction, quality
-from caseflow.sources.tables import DOCUMENTS, ENTITIES, REPLIES, REQUESTS
-from tests.building import at, document, entities, request
-from tests.comparing import rows_of, values_of
+from caseflow.sources.tables import DOCUMENTS, REPLIES, REQUESTS
+from tests.building import at, document, request
+from tests.comparing import rows_of, run_sql, values_of
 
 # The beginnings of made-up files; none is a real image or PDF.
 JPEG = b"\xff\xd8\xff\xe0"
@@ -47,10 +47,10 @@ def test_a_long_statement_is_read_to_its_last_line(spark, given):
     assert fields.where(F.col("value") == F.col("page_number")).count() == 50_000
 
 
-def test_no_minute_exceeds_the_quota_and_few_are_wasted(spark, as_if_huge):
+def test_no_minute_exceeds_the_quota_and_few_are_wasted(as_if_huge):
     dice = random.Random(1)
     sizes = [(number, at(), dice.choice([1, 1, 2, 4, 5, 9, 31, 60, 100, 180])) for number in range(500)]
-    files = spark.createDataFrame(sizes, "request_id long, received_at timestamp, pages int")
+    files = as_if_huge.createDataFrame(sizes, "request_id long, received_at timestamp, pages int")
     charges = defaultdict(list)
     for minute, pages in values_of(plan_calls(files, Quota(15, 60)), "minute", "pages"):
         for offset, done in enumerate(range(0, pages, 60)):
@@ -89,8 +89,8 @@ def test_a_model_is_given_a_minute_at_a_time_and_failures_are_told_apart(given):
 
 
 @pytest.mark.parametrize("tables", ["sample", "empty"])
-def test_the_plain_text_model_finds_what_the_extractor_finds_and_fails_images(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_the_plain_text_model_finds_what_the_extractor_finds_and_fails_images(spark, folders, tables):
+    folder = folders[tables]
     read = extraction.scanned_document_extraction(spark, folder)
     columns = ("request_id", "field_name", "value", "page_number")
     assert values_of(read.dropna(subset=["field_name"]), *columns) == values_of(
@@ -99,18 +99,25 @@ def test_the_plain_text_model_finds_what_the_extractor_finds_and_fails_images(sp
     assert all((row["outcome"] == "ok") == (row["mime_type"] == "text/plain") for row in rows_of(read))
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_a_rehearsal_gives_every_document_the_sample_of_its_type(spark, folders, tables):
+    documents = run_sql(folders[tables], "SELECT DISTINCT document_id, document_type FROM case_documents")
+    rehearsed = extraction.extraction_rehearsal(spark, folders[tables], threshold=0.9)
+    assert values_of(rehearsed, "document_id", "field_name", "value", "confidence", "status") == sorted(
+        (row["document_id"], *sample, "EXTRACTED" if row["document_type"] in SAMPLE_FIELDS else "NEEDS_REVIEW")
+        for row in documents
+        for sample in SAMPLE_FIELDS.get(row["document_type"], SAMPLE_FIELDS[ANY_OTHER_TYPE])
+    )
+
+
 def test_a_rehearsal_shows_how_the_policies_differ(spark, given):
-    samples = {
-        "drivers_license": entities(0.98, 0.99, 0.95, 0.92, 0.97, 0.99, 0.96, 0.88),
-        "paystub": entities(0.96, 0.94, 0.78, 0.92, 0.93, 0.97, 0.95, 0.89),
-        "*": entities(0.90, 0.85),
-    }
-    warehouse = given(*[document(name, document_type=name) for name in ("drivers_license", "paystub", "other")])
-    answers = spark.createDataFrame(list(samples.items()), f"document_type string, entities {ENTITIES}")
-    warehouse.insert(REPLIES, rehearsal_replies(warehouse.read(DOCUMENTS), answers))
+    types = ("bank_statement_30days", "drivers_license", "paystub", "other")
+    warehouse = given(*[document(name, document_type=name) for name in types])
+    warehouse.insert(REPLIES, rehearsal_replies(warehouse.read(DOCUMENTS)))
     extraction.extraction_field_rows(spark, warehouse)
-    verdicts = quality.confidence_policies(spark, warehouse, critical_fields=["field_2"])
+    verdicts = quality.confidence_policies(spark, warehouse)
     assert values_of(verdicts, "document_id", "avg_confidence", "by_average", "by_critical", "by_any_field") == [
+        ("bank_statement_30days", 0.96, "READY_FOR_REVIEW", "READY_FOR_DECISION", "READY_FOR_REVIEW"),
         ("drivers_license", 0.955, "READY_FOR_REVIEW", "READY_FOR_DECISION", "READY_FOR_REVIEW"),
         ("other", 0.875, "READY_FOR_REVIEW", "READY_FOR_DECISION", "READY_FOR_REVIEW"),
         ("paystub", 0.9175, "READY_FOR_REVIEW", "NEEDS_REVIEW", "NEEDS_HUMAN_REVIEW"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caseflow import Warehouse
-from caseflow.jobs import callbacks, effects, extraction, reading, recovery, review, upkeep
+from caseflow.jobs import effects, extraction, outreach, reading, recovery, review, upkeep
 from caseflow.jobs.intake import ISSUED_IDS
 from caseflow.plans import all_queries
 from caseflow.session import concurrently
@@ -55,7 +55,8 @@ WRITTEN_BY = {
     "stuck_document_requeue": [MESSAGES],
     "text_field_extraction": [reading.UNREADABLE_UPLOADS],
     "scanned_document_extraction": [reading.MODEL_READINGS],
-    "callback_tickets": [callbacks.TICKETS],
+    "callback_tickets": [outreach.TICKETS],
+    "member_status_notices": [outreach.STATUS_NOTICES],
     "service_log_ingest": [upkeep.PARSED_LOGS],
     "chat_webhook_stream": [CHAT_REPLIES],
     "upload_message_validation_stream": [validation.PARSED_MESSAGES, validation.FAULTY_MESSAGES, validation.DELIVERIES],
@@ -77,10 +78,10 @@ class FailingWarehouse(Warehouse):
         super().__init__(real.spark, real.folder.path, real.base)
         self.fatal_table = fatal_table
 
-    def insert(self, table, rows):
+    def append(self, table, rows):
         if table == self.fatal_table:
             raise Stopped("stopped on purpose")
-        super().insert(table, rows)
+        super().append(table, rows)
 
     def update(self, table, rows):
         if table == self.fatal_table:

@@ -15,23 +15,34 @@ from pyspark.sql import functions as F
 
 from caseflow import Warehouse
 from caseflow.jobs import upkeep
-from caseflow.plans import audit, cases, extraction, security, storage
+from caseflow.jobs.outreach import TICKETS, open_tickets
+from caseflow.plans import all_queries, audit, cases, extraction, security, sql_of, storage
 from caseflow.plans.inputs import TODAY
-from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, LOGS
-from tests.building import at, case, correction, event, field, write_tables
-from tests.comparing import final_plan, keyed, values_of
+from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, INPUT_TABLES, LOGS
+from tests.building import at, case, chat, correction, event, field, with_settings, write_tables
+from tests.comparing import assert_same_rows, keyed, planned, rows_of, run_sql, values_of
 
 # Texts that tend to break exports, made up for the test.
 HARD_TEXTS = [
     "", " ", " x ", '"', '""', ",", "\\", '\\"', "a\r\nb", "\r", "#x", "\ufeffx", "null", "é😀", "<&>", "x" * 300_000
 ]
 HARD_TEXTS += ["\x00", "a\fb\x01", "_x000C_"]
+WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "2000"}
 
 
 def parquet_files(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder.removeprefix("file:")).rglob("*.parquet")}
 
 
+def erase_released(warehouse: Warehouse) -> int:
+    """Do what the owner of the storage may do, and tell how many folders went."""
+    released = values_of(storage.released_folders(warehouse.spark, warehouse), "path")
+    for path in released:
+        shutil.rmtree(path)
+    return len(released)
+
+
+@pytest.mark.alone
 def test_a_load_stores_complete_rows_once_by_day_and_clustered(spark, given):
     statuses = ["SUBMITTED", "APPROVED", "REJECTED"] * 20
     rows = [case(f"C{number}", status=status) for number, status in enumerate(statuses)]
@@ -66,9 +77,30 @@ def test_one_day_is_read_from_that_day_alone(spark, given):
     assert {Path(path).parent.name for path in of_day.inputFiles()} == {"day=2025-12-29"}
 
 
-def test_filters_and_columns_reach_the_scan(spark, sample, configured):
-    with configured({"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = final_plan(security.same_ip_applications(spark, sample))
+@pytest.mark.parametrize(
+    ("name", "first_day"),
+    [
+        ("same_ip_applications", "2025-12-30"),
+        ("mass_export_suspects", "2025-12-30"),
+        ("quarterly_audit_report", "2025-09-30"),
+        ("case_summary_report", "2025-11-30"),
+        ("extraction_accuracy_report", "2025-12-23"),
+        ("recent_error_logs", "2025-12-30"),
+        ("scan_cost_by_user", "2025-12-23"),
+        ("costly_queries", "2025-12-23"),
+    ],
+)
+def test_a_lookback_skips_the_folders_of_earlier_days_and_loses_nothing(spark, folders, name, first_day):
+    session, query = with_settings(spark, WHOLE_PLANS), all_queries()[name]
+    warehouse = Warehouse(session, base=folders["awkward"])
+    warehouse.adopt(*[table for table in INPUT_TABLES if table.name in sql_of(query)])
+    result = query(session, warehouse)
+    assert re.search(rf"PartitionFilters: \[[^]]*day#\d+ >= {first_day}", planned(result))
+    assert_same_rows(rows_of(result), run_sql(warehouse.base, sql_of(query)))
+
+
+def test_filters_and_columns_reach_the_scan(spark, folders):
+    plan = planned(security.same_ip_applications(with_settings(spark, WHOLE_PLANS), folders["sample"]))
     assert "EqualTo(event_type,CASE_CREATED)" in plan and "GreaterThan(timestamp," in plan
     assert "payload" not in plan
 
@@ -88,6 +120,45 @@ def test_a_failed_save_leaves_the_earlier_edition_current(spark, given):
     with pytest.raises(Exception, match="lost"):
         warehouse.save("numbers", spark.range(9).where(F.assert_true(F.col("id") < 8, "lost").isNull()))
     assert warehouse.saved("numbers").count() == 3
+    assert warehouse.released() == []
+
+
+def test_a_superseded_edition_can_be_erased(spark, given):
+    warehouse = given()
+    for size in (1, 2, 3):
+        warehouse.save("numbers", spark.range(size))
+    assert erase_released(warehouse) == 2
+    assert warehouse.saved("numbers").count() == 3
+
+
+def test_compaction_keeps_every_row_and_makes_reading_a_plain_scan(spark, given):
+    def set_status(case_id: str, status: str) -> None:
+        chosen = warehouse.read(CASES).where(F.col("case_id") == case_id)
+        warehouse.update(CASES, chosen.withColumn("status", F.lit(status)))
+
+    warehouse = given(case("C1"), case("C2", created_at=at(days=-9)))
+    for case_id, statuses in (("C1", ["APPROVED", "SUBMITTED"]), ("C2", ["APPROVED", "APPROVED"])):
+        before = datetime.now(timezone.utc)
+        set_status(case_id, "NEEDS_REVIEW")
+        set_status(case_id, "APPROVED")
+        warehouse.compact(CASES)
+        assert erase_released(warehouse) > 0
+        assert values_of(warehouse.read(CASES), "case_id", "status") == list(zip(["C1", "C2"], statuses))
+        assert "Exchange" not in planned(warehouse.read(CASES))
+        assert values_of(cases.case_summary_refresh_stream(spark, warehouse), "status") == statuses
+        with pytest.raises(ValueError, match="compacted"):
+            warehouse.read(CASES, as_of=before)
+
+
+def test_compaction_gathers_small_writes_and_leaves_other_tables_alone(spark, given):
+    warehouse = given(case("C1"))
+    for request_id in (1, 2):
+        write_tables(warehouse.base, [chat(request_id, tag="escalate_to_human")])
+        open_tickets(warehouse)
+    counts = dict(values_of(storage.compact_tables(spark, warehouse), "table_name", "row_count"))
+    assert (counts[TICKETS.name], counts[CASES.name]) == (2, 1)
+    assert erase_released(warehouse) == 1
+    assert values_of(open_tickets(warehouse), "request_id") == [1, 2]
 
 
 def test_a_table_can_be_read_as_it_was(given):

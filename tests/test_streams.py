@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
 from caseflow import Warehouse
+from caseflow.jobs.intake import DEFAULT_BUCKET
 from caseflow.jobs.recovery import DEAD_LETTERS
+from caseflow.models.plain_text import plain_text_model
 from caseflow.plans import all_queries, sql_of
 from caseflow.plans.audit import case_state_stream
 from caseflow.plans.cases import case_summary_refresh_stream
 from caseflow.plans.extraction import dead_letter_replay, extraction_deadline_stream, extraction_worker_stream
+from caseflow.plans.inputs import PLAIN_TEXT
+from caseflow.plans.intake import document_upload
 from caseflow.plans.review import review_submission
 from caseflow.plans.security import same_ip_alert_stream
 from caseflow.sources.tables import CASES, DOCUMENTS, FIELDS, MESSAGES
 from caseflow.streaming.histories import overdue_messages
 from caseflow.streaming.summary import case_summary, start_case_summary
-from caseflow.streaming.worker import COMPLETIONS
+from caseflow.streaming.worker import COMPLETIONS, ExtractionWorker
 from tests.awkward import awkward_rows
 from tests.building import (
     announcement,
@@ -137,6 +142,53 @@ def test_only_a_replay_gives_a_dead_letter_new_attempts(spark, given):
     assert values_of(warehouse.read(DOCUMENTS), "status") == ["EXTRACTED"]
 
 
+def test_the_worker_retries_its_own_model_once_the_wait_is_over(spark, given):
+    def busy_model(content: bytes, mime_type: str, processor: str):
+        raise TimeoutError("busy")
+
+    def upload(case_id: str, days: int):
+        return request(route="upload", case_id=case_id, content=b"Net Pay: 5", received_at=at(days=days))
+
+    warehouse = given(case("due"), case("not due"), upload("due", -365), upload("not due", 36500))
+    document_upload(spark, warehouse)
+    for model in (busy_model, plain_text_model()):
+        worker = ExtractionWorker(warehouse, model=model)
+        worker.start().awaitTermination()
+    assert values_of(worker.results(), "case_id", "result", "attempts") == [
+        ("due", "EXTRACTED", 2),
+        ("not due", "EXTRACTING", 1),
+    ]
+    assert values_of(warehouse.read(FIELDS), "field_name", "value", "extracted_at") == [
+        ("net_pay", "5", at(days=-365, seconds=10, microseconds=1))
+    ]
+
+
+def test_the_worker_reads_no_file_outside_its_tree(spark, given):
+    # Hostile addresses, made up for the test.
+    paths = {"gone": "cases/C1/gone.txt", "upward": "cases/../secret", "beside": "secret"}
+    bodies = [{"case_id": "C1", "document_id": name, "gcs_uri": f"{DEFAULT_BUCKET}/{paths[name]}"} for name in paths]
+    warehouse = given(*[message(body=body) for body in bodies])
+    Path(warehouse.folder.path, "files/cases").mkdir(parents=True)
+    Path(warehouse.folder.path, "files/secret").write_text("Secret: 1")
+    results = extraction_worker_stream(spark, warehouse, model=PLAIN_TEXT)
+    assert values_of(results, "document_id", "result", "attempts") == [
+        ("beside", "EXTRACTING", 0),
+        ("gone", "FAILED", 1),
+        ("upward", "EXTRACTING", 0),
+    ]
+
+
+def test_a_horizon_hides_only_what_is_older_from_the_worker(spark, given):
+    ages = {"within": 7, "beyond": 8}
+    warehouse = given(
+        *[announcement(name) for name in ages],
+        *[reply(document_id=name, entities=entities(1.0)) for name in ages],
+        *[field(document_id=name, extracted_at=at(days=-age)) for name, age in ages.items()],
+    )
+    results = extraction_worker_stream(spark, warehouse, horizon_days=7)
+    assert values_of(results, "document_id", "result") == [("beyond", "EXTRACTED"), ("within", "SKIPPED")]
+
+
 def test_a_late_event_makes_an_illegal_move_legal(spark, given):
     def moved(status: str, minute: int):
         return event(event_type="STATUS_CHANGED", payload={"status": status}, timestamp=at(minutes=minute))
@@ -157,8 +209,8 @@ def test_a_late_reply_from_after_midnight_clears_an_overdue_message(spark, given
 
 
 @pytest.mark.parametrize("name", ["same_ip_alert", "mass_export_alert", "request_rate", "quota_usage"])
-def test_a_generous_watermark_gives_the_batch_result_too(spark, awkward, name):
-    query = all_queries()[f"{name}_stream"]
+def test_a_generous_watermark_gives_the_batch_result_too(spark, folders, name):
+    query, awkward = all_queries()[f"{name}_stream"], folders["awkward"]
     assert_same_rows(rows_of(query(spark, awkward, lateness="9999 days")), run_sql(awkward, sql_of(query)))
 
 
