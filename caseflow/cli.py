@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime, timezone
 from types import NoneType, UnionType
@@ -17,6 +18,15 @@ from caseflow.session import build_session
 from caseflow.sources.tables import INPUT_TABLES
 from caseflow.sources.warehouse import Warehouse
 
+_SHARED_OPTIONS = {
+    "every": 'keep running, with a batch at this interval, such as "1 minute"; else work off what is there and stop',
+    "lateness": 'ignore rows that come later than this, such as "2 days", for less work per batch',
+    "threshold": "the confidence that separates what passes from what needs a look",
+    "model": "plain-text, outside-service, or module:function of a document model",
+    "bucket": "the address by which messages name the warehouse's tree of files",
+    "horizon_days": "look only this many days back from a message for its document's rows",
+}
+
 
 def instant(text: str) -> datetime:
     """An ISO 8601 time, in UTC unless it says otherwise."""
@@ -45,27 +55,42 @@ def _reading(annotation) -> dict:
     return {"type": {date: date.fromisoformat, datetime: instant}.get(annotation, annotation)}
 
 
+def _default(option: inspect.Parameter) -> dict:
+    """How argparse is to treat an option that is left out. A run from the command line lives in the present."""
+    present = datetime.now(timezone.utc)
+    if option.name in ("now", "today"):
+        return {"default": present if option.name == "now" else present.date(), "help": "default: the present, in UTC"}
+    if option.default is option.empty or option.name in ("day", "instant", "test_from"):
+        return {"required": True}
+    return {"default": option.default, "help": f"{_SHARED_OPTIONS.get(option.name, '')} (default: %(default)s)"}
+
+
 def build_parser() -> argparse.ArgumentParser:
+    """The parser, with a subcommand for every named query and one for SQL."""
     parser = argparse.ArgumentParser(prog="caseflow", description="Run a loan-intake job or report on Spark.")
     commands = parser.add_subparsers(metavar="QUERY", required=True)
     for name, query in sorted({**all_queries(), "sql": sql}.items()):
-        command = commands.add_parser(name, help=inspect.getdoc(query), description=inspect.getdoc(query))
+        description = inspect.getdoc(query)
+        command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(query=query)
         command.add_argument("--tables", required=True, help="folder of <table>.parquet; never written")
         command.add_argument("--warehouse", help="folder for everything that jobs store (default: a new one)")
         command.add_argument("--output", help="new folder for the result as Parquet (default: print the first rows)")
         for option in list(inspect.signature(query, eval_str=True).parameters.values())[2:]:
-            optional = {"default": option.default, "help": "default: %(default)s"}
-            usage = {"required": True} if option.default is option.empty else optional
-            command.add_argument(f"--{option.name.replace('_', '-')}", **usage, **_reading(option.annotation))
+            flag = f"--{option.name.replace('_', '-')}"
+            command.add_argument(flag, **_default(option), **_reading(option.annotation))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the query that the arguments name, and print or store its result."""
     options = vars(build_parser().parse_args(arguments))
     query, tables, location, output = (options.pop(name) for name in ("query", "tables", "warehouse", "output"))
     spark = build_session()
-    result = query(spark, Warehouse(spark, location, base=tables), **options)
+    warehouse = Warehouse(spark, location, base=tables)
+    result = query(spark, warehouse, **options)
+    if not location and warehouse.folder.exists():
+        print(f"Stored in the new warehouse {warehouse.folder.path}", file=sys.stderr)
     if output:
         result.write.parquet(output)
     else:

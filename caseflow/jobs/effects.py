@@ -22,7 +22,7 @@ REFUSED_REQUESTS = Table("refused_requests", f"{REQUESTS.ddl}, error string", RE
 
 def quarantine(warehouse: Warehouse, requests: DataFrame, route: str, verdicts: DataFrame) -> None:
     """Keep, whole and with the reason, each request of a route whose verdict has an ``error``."""
-    errors = warehouse.absent(REFUSED_REQUESTS, verdicts.dropna(subset=["error"])).select("request_id", "error")
+    errors = warehouse.absent(REFUSED_REQUESTS, verdicts.where(F.isnotnull("error"))).select("request_id", "error")
     routed = requests.where(F.col("route") == route)
     if route != "upload":
         # Only uploads carry a file, and that column is most of the table.

@@ -50,7 +50,7 @@ def read_stored_documents(
     Its answers are stored as replies, like those of an outside service. Each is dated when it fell due, so working
     off a backlog gives the same history as keeping up would have.
     """
-    own = work.withColumn("path", path_in(bucket)).dropna(subset=["path"])
+    own = work.withColumn("path", path_in(bucket)).where(F.isnotnull("path"))
     due = due_attempts(own, replies, policy).select("document_id", "document_type", "path", "due_at")
     answers = read_with_model(with_format(with_content(due, (warehouse.folder / FILES_FOLDER).path)), model)
     reply = {

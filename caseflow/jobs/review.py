@@ -75,9 +75,7 @@ def apply_decisions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 def merge_corrections(warehouse: Warehouse) -> DataFrame:
     """Store the fields with corrections applied, and aside the corrections that fit none. The originals stay."""
     fields, corrections = warehouse.read(FIELDS), warehouse.read(CORRECTIONS)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.save(CORRECTED_FIELDS, corrected_fields(fields, corrections)),
-        lambda: warehouse.save(UNMATCHED_CORRECTIONS, unmatched_corrections(fields, corrections)),
-    )
-    return warehouse.saved(CORRECTED_FIELDS)
+    merged = warehouse.save(CORRECTED_FIELDS, corrected_fields(fields, corrections))
+    # Every field that a correction fits has been corrected, so the untouched majority need not be searched.
+    warehouse.save(UNMATCHED_CORRECTIONS, unmatched_corrections(merged.where(F.isnotnull("corrected_at")), corrections))
+    return merged

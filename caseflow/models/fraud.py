@@ -46,6 +46,7 @@ def _loan_signals(cases: DataFrame) -> DataFrame:
     size = F.log1p(F.greatest(F.col("loan_amount").cast("double"), F.lit(0.0)))
     loans = cases.select("case_id", "loan_type", size.alias("size"), hour.alias("hour"))
     peers = loans.groupBy("loan_type").agg(F.avg("size").alias("usual"), F.stddev_pop("size").alias("spread"))
+    # One row per hour of the day, so 24 at most.
     hours = loans.groupBy("hour").count()
     busiest = hours.agg(F.max("count")).scalar()
     return lookup(lookup(loans, peers, ["loan_type"]), F.broadcast(hours), ["hour"]).select(
@@ -132,7 +133,10 @@ def fit(measured: DataFrame) -> DataFrame:
 
 
 def score(model: DataFrame, measured: DataFrame) -> DataFrame:
-    """Each case's ``fraud_score`` and the ``reasons`` for it, the most surprising first."""
+    """Each case's ``fraud_score`` and the ``reasons`` for it, the most surprising first.
+
+    The model has a row per signal and level, under 5,000 whatever the data, so it is broadcast.
+    """
     reason = F.when(F.col("surprise") >= -log(REASON_SHARE), F.struct(-F.col("surprise"), "signal"))
     return (
         _levels(measured)

@@ -12,7 +12,7 @@ from caseflow.operators.cases import current_cases
 from caseflow.operators.checklists import INTAKE, Checklist
 from caseflow.operators.confidence import extraction_summary
 from caseflow.operators.keyed import limited_to, stacked
-from caseflow.sources.tables import FIELDS
+from caseflow.session import text_table
 
 APPLICANT_FIELDS = ("full_name", "date_of_birth", "annual_income")
 
@@ -25,19 +25,13 @@ def best_values(fields: DataFrame, by: str, names: Sequence[str]) -> DataFrame:
 
 def extracted_applicant(fields: DataFrame) -> DataFrame:
     """Per case and field, the best value and how many candidates and different values there are."""
-    columns = ("case_id", "field_name", "value", "confidence", "document_id", "extracted_at")
-    candidate = F.struct(scores.field_rank().alias("rank"), "value", "confidence", "document_id")
-    return (
-        FIELDS.once(fields.dropna(subset=["value"]), *columns)
-        .groupBy("case_id", "field_name")
-        .agg(
-            F.min(candidate).alias("best"),
-            F.count("*").alias("candidates"),
-            F.count_distinct("value").alias("distinct_values"),
-        )
-        .select("case_id", "field_name", "best.*", "candidates", "distinct_values")
-        .drop("rank")
+    by_field = fields.where(F.isnotnull("value")).groupBy("case_id", "field_name")
+    # Apart from the distinct counts, the wide candidates are weeded out where they are read and shuffled only once.
+    best = by_field.agg(F.min_by(F.struct("value", "confidence", "document_id"), scores.field_rank()).alias("best"))
+    counts = by_field.agg(
+        F.count_distinct("extraction_id").alias("candidates"), F.count_distinct("value").alias("distinct_values")
     )
+    return best.select("case_id", "field_name", "best.*").join(counts, ["case_id", "field_name"])
 
 
 def case_details(
@@ -71,14 +65,14 @@ def case_details(
     if case_ids is None:
         return details
     if not isinstance(case_ids, DataFrame):
-        case_ids = cases.sparkSession.createDataFrame([(case_id,) for case_id in case_ids], "case_id string")
+        case_ids = text_table(cases.sparkSession, ["case_id"], [(case_id,) for case_id in case_ids])
     asked = case_ids.select("case_id").distinct()
     return asked.join(details, "case_id", "left").withColumn("found", F.isnotnull("status"))
 
 
 def origination_records(cases: DataFrame, fields: DataFrame, corrections: DataFrame) -> DataFrame:
     """One record per case for a loan-origination system. A field's latest correction beats any extracted value."""
-    read = fields.dropna(subset=["value"]).select(
+    read = fields.where(F.isnotnull("value")).select(
         "case_id", "field_name", F.struct(scores.field_rank().alias("rank"), "value").alias("reading")
     )
     corrected = corrections.select(

@@ -56,7 +56,7 @@ def of_type(audit: DataFrame, *event_types: str) -> DataFrame:
 
 def audit_trail(audit: DataFrame) -> DataFrame:
     """Each case's events, numbered in time order, with the status that their payload carries."""
-    parsed = payloads.with_json(audit.dropna(subset=["case_id"]), "payload", "status")
+    parsed = payloads.with_json(audit.where(F.isnotnull("case_id")), "payload", "status")
     status = F.when(
         ~payloads.is_kind("json.status", "OBJECT", "ARRAY"),
         payloads.text("json.status", payloads.spellings("payload", "status string")["status"]),
@@ -70,7 +70,7 @@ def audit_trail(audit: DataFrame) -> DataFrame:
 def case_access(audit: DataFrame) -> DataFrame:
     """Who touched each case, how often and from where last; ``recency`` is 1 for the latest visitor."""
     visits = checkpointed(
-        AUDIT.once(audit.dropna(subset=["case_id"]), "case_id", "actor", "timestamp", "event_type", "ip_address")
+        AUDIT.once(audit.where(F.isnotnull("case_id")), "case_id", "actor", "timestamp", "event_type", "ip_address")
         .groupBy("case_id", "actor")
         .agg(
             F.count("*").alias("accesses"),

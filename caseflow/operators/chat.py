@@ -176,7 +176,7 @@ def find_by_last_name(chats: DataFrame, members: DataFrame, cases: DataFrame) ->
 def deflection(chats: DataFrame, target: float = DEFLECTION_TARGET) -> DataFrame:
     """Per day, the share of sessions about a case's status that ended without a request for a person."""
     sessions = (
-        CHATS.once(chats.dropna(subset=["session_id"]), "session_id", "received_at", "tag")
+        CHATS.once(chats.where(F.isnotnull("session_id")), "session_id", "received_at", "tag")
         .groupBy("session_id")
         .agg(
             F.min("received_at").alias("started_at"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.keyed import lacking, lookup, stacked
 from caseflow.operators.ordered import GroupSum, Previous, in_order, position
+from caseflow.sources.tables import FIELDS
 
 UNKNOWN_EXTRACTION = "unknown"
 FIELD = ("case_id", "document_id", "field_name")
@@ -32,8 +33,8 @@ def winning_corrections(fields: DataFrame, corrections: DataFrame, *details: str
 
 def with_corrections(fields: DataFrame, corrections: DataFrame, *details: str) -> DataFrame:
     """Each distinct field with its entry of `winning_corrections`, or null. One shuffle drops copies and joins."""
-    winners = winning_corrections(fields, corrections, *details)
-    return fields.dropDuplicates(["extraction_id"]).join(winners, "extraction_id", "left")
+    distinct = fields if FIELDS.is_vouched_for(fields) else fields.dropDuplicates(["extraction_id"])
+    return distinct.join(winning_corrections(fields, corrections, *details), "extraction_id", "left")
 
 
 def corrected_fields(fields: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions import payloads
 from caseflow.functions.times import utc_day
 from caseflow.operators.audit import of_type
 from caseflow.operators.corrections import UNKNOWN_EXTRACTION
-from caseflow.operators.keyed import lacking, stacked
+from caseflow.operators.keyed import broadcast_if_small, having, stacked
+from caseflow.session import checkpointed
 from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, DOCUMENTS, FIELDS, Table
 
 
@@ -69,7 +70,10 @@ def daily_inventory(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def orphans(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """The ids that child rows point to and their parent table lacks, along every relationship of the five tables."""
+    """The ids that child rows point to and their parent table lacks, along every relationship of the five tables.
+
+    The distinct ids are checked first. Only the few rows that hold a missing one are then shuffled to be counted.
+    """
     uploads = payloads.with_json(of_type(tables[AUDIT], "DOCUMENT_UPLOADED"), "payload", "document_id")
     relationships = [
         *[(child, tables[child], CASES) for child in (DOCUMENTS, FIELDS, CORRECTIONS, AUDIT)],
@@ -78,17 +82,19 @@ def orphans(tables: Mapping[Table, DataFrame]) -> DataFrame:
         (CORRECTIONS, tables[CORRECTIONS].where(F.col("extraction_id") != UNKNOWN_EXTRACTION), FIELDS),
     ]
 
-    def dangling(child: Table, rows: DataFrame, parent: Table) -> DataFrame:
-        column = parent.columns[0]
-        return lacking(rows.where(F.isnotnull(column)), tables[parent], [column]).select(
-            F.lit(child.name).alias("child_table"),
-            F.lit(column).alias("reference"),
-            F.col(column).alias("missing_id"),
-            *child.key,
-        )
-
-    children = stacked(dangling(*relationship) for relationship in relationships).distinct()
-    return children.groupBy("child_table", "reference", "missing_id").agg(F.count("*").alias("child_rows"))
+    def ids_of(parent: Table) -> list[Column]:
+        return [F.lit(parent.columns[0]).alias("reference"), F.col(parent.columns[0]).alias("missing_id")]
+
+    pointer = ["reference", "missing_id"]
+    children = stacked(
+        rows.select(F.lit(child.name).alias("child_table"), *ids_of(parent), *child.key)
+        for child, rows, parent in relationships
+    ).where(F.isnotnull("missing_id"))
+    parents = stacked(tables[parent].select(*ids_of(parent)) for parent in (CASES, DOCUMENTS, FIELDS))
+    seen = stacked([children, parents]).groupBy(*pointer).agg(F.bool_or(F.isnull("child_table")).alias("exists"))
+    missing = checkpointed(seen.where(~F.col("exists")).select(*pointer))
+    orphaned = having(children, broadcast_if_small(missing), pointer).distinct()
+    return orphaned.groupBy("child_table", *pointer).agg(F.count("*").alias("child_rows"))
 
 
 def differences(restored: DataFrame, live: DataFrame) -> DataFrame:

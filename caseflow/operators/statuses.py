@@ -28,11 +28,11 @@ STATUS_EVENT_TYPES = ("CASE_CREATED", "STATUS_CHANGED")
 
 def status_events(audit: DataFrame, *columns: str) -> DataFrame:
     """The events, copies included, that set a case's ``status``, from a table or stream of audit events."""
-    candidates = of_type(audit, *STATUS_EVENT_TYPES).dropna(subset=["case_id"])
+    candidates = of_type(audit, *STATUS_EVENT_TYPES).where(F.isnotnull("case_id"))
     return (
         payloads.with_json(candidates, "payload", "status")
         .select("event_id", "case_id", "timestamp", *columns, payloads.string("json.status").alias("status"))
-        .dropna(subset=["status"])
+        .where(F.isnotnull("status"))
     )
 
 

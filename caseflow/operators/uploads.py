@@ -101,7 +101,7 @@ def _extension() -> Column:
 
 def duplicate_documents(documents: DataFrame) -> DataFrame:
     """The documents that repeat a file of their case, each with the first upload, which survives."""
-    hashed = DOCUMENTS.once(documents.dropna(subset=["file_hash_sha256"]), *SAME_FILE, "uploaded_at")
+    hashed = DOCUMENTS.once(documents.where(F.isnotnull("file_hash_sha256")), *SAME_FILE, "uploaded_at")
     groups = hashed.groupBy(*SAME_FILE).agg(
         F.min_by("document_id", F.struct("uploaded_at", "document_id")).alias("survivor_id"),
         F.count("*").alias("group_size"),

@@ -20,23 +20,36 @@ from caseflow.streaming.histories import CASE_STATES, start_case_states
 
 
 def audit_trail(spark: SparkSession, source: Source, case_ids: Sequence[str] | None = None) -> DataFrame:
-    """Lay out each case's events in time order, with the status that each one carries."""
+    """Lay out each case's events in time order, with the status that each one carries.
+
+    Returns one row per event of a case, numbered by ``position``, for all cases or for ``case_ids``.
+    """
     return audit.audit_trail(limited_to(table(spark, source, AUDIT), case_ids))
 
 
 def case_access_report(spark: SparkSession, source: Source, case_ids: Sequence[str] | None = None) -> DataFrame:
-    """Show who has accessed each case and from where, the most recent first."""
+    """Show who has accessed each case and from where, the most recent first.
+
+    Every event counts as an access. Returns one row per case and actor; ``recency`` is 1 for the latest.
+    """
     return audit.case_access(limited_to(table(spark, source, AUDIT), case_ids))
 
 
 def quarterly_audit_report(spark: SparkSession, source: Source, now: datetime = NOW, months: int = 3) -> DataFrame:
-    """Sum up the last quarter's events, cases and actors by month and event type for compliance."""
+    """Sum up the last quarter's events, cases and actors by month and event type for compliance.
+
+    All counts are exact. Returns one row per month and event type, newest month first and then largest count.
+    """
     since = months_before(now, months)
     return audit.monthly_activity(recent(spark, source, AUDIT, since), since)
 
 
 def audit_completeness(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how many cases have all the events that their status implies, and store those that do not."""
+    """Measure how many cases have all the events that their status implies, and store those that do not.
+
+    Every case needs its creation on record, one in progress an upload, and a reviewed one its review. Returns one row
+    per status; ``incomplete_cases`` names what each case lacks.
+    """
     checked = checkpointed(audit.lacking_events(*tables(spark, source, CASES, AUDIT)))
     warehouse_of(spark, source).save("incomplete_cases", checked.where(F.size("lacks") > 0))
     return audit.completeness(checked)
@@ -45,33 +58,57 @@ def audit_completeness(spark: SparkSession, source: Source) -> DataFrame:
 def audit_reach_approx(
     spark: SparkSession, source: Source, days: int = 90, changed_days: Sequence[date] | None = None
 ) -> DataFrame:
-    """Estimate distinct cases and actors per event type over a rolling span, from stored daily sketches."""
+    """Estimate distinct cases and actors per event type over a rolling span, from stored daily sketches.
+
+    Returns one row per event type and day for the ``days`` that end on it, usually right to within two percent. Given
+    ``changed_days``, only those are read from the log, and the rest come from ``audit_sketches``.
+    """
     return audit.rolling_reach(refresh_audit_sketches(warehouse_of(spark, source), changed_days), days)
 
 
 def audit_csv_export(spark: SparkSession, source: Source, since: date = date(2024, 1, 1)) -> DataFrame:
-    """Export the audit log as CSV for examiners, with every value intact, and read it back."""
+    """Export the audit log as CSV for examiners, with every value intact, and read it back.
+
+    Quotes, line breaks and padding survive, and null stays apart from empty text. Writes a new edition of
+    ``exports/audit_log``, which replaces the last, with each event from ``since`` on once.
+    """
     return export_audit_log(warehouse_of(spark, source), recent(spark, source, AUDIT, since), midnight(since))
 
 
 def case_status_as_of(spark: SparkSession, source: Source, instant: datetime = NOW - 2 * DAY) -> DataFrame:
-    """Rebuild the cases as they stood at a past instant, and store them as a table of their own."""
+    """Rebuild the cases as they stood at a past instant, and store them as a table of their own.
+
+    The status comes from the last event up to ``instant``. Returns one row per case that existed then, with its
+    present status beside it, as stored under ``cases_as_of``.
+    """
     rebuilt = statuses.cases_as_of(*tables(spark, source, CASES, AUDIT), instant)
     return warehouse_of(spark, source).save(f"cases_as_of/{instant:%Y%m%dT%H%M%S%z}", rebuilt)
 
 
 def illegal_status_moves(spark: SparkSession, source: Source) -> DataFrame:
-    """List the status changes that the case state machine does not allow."""
+    """List the status changes that the case state machine does not allow.
+
+    Events are taken in time order, not in order of arrival. Returns one row per offending event;
+    `caseflow.operators.statuses.LEGAL_MOVES` holds the rules.
+    """
     return statuses.illegal_moves(table(spark, source, AUDIT))
 
 
 def status_dwell(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how long cases stay in each status, to find the bottleneck."""
+    """Measure how long cases stay in each status, to find the bottleneck.
+
+    Returns one row per status with the mean, median and 95th percentile of its finished stays, and the number still
+    open.
+    """
     return statuses.dwell_times(table(spark, source, AUDIT))
 
 
 def case_state_stream(spark: SparkSession, source: Source, every: str | None = None) -> DataFrame:
-    """Keep each case's status and its count of illegal moves current from the audit stream."""
+    """Keep each case's status and its count of illegal moves current from the audit stream.
+
+    A late event takes its place in the order, and the moves around it are assessed again. Returns the table
+    ``case_states``: one row per case.
+    """
     warehouse = warehouse_of(spark, source)
     start_case_states(warehouse, every).awaitTermination()
     return warehouse.read(CASE_STATES)

@@ -11,6 +11,7 @@ from caseflow.functions.times import DAY
 from caseflow.jobs.exports import export_origination_records
 from caseflow.operators import applicants, cases, checklists, members
 from caseflow.plans.inputs import TODAY, Source, recent, table, tables, warehouse_of
+from caseflow.session import text_table
 from caseflow.sources.tables import CASES, CORRECTIONS, DOCUMENTS, FIELDS, MEMBERS
 from caseflow.streaming.summary import case_summary, start_case_summary
 
@@ -18,27 +19,45 @@ PROPOSED_RULES = {"mortgage": ["proof_of_insurance"], "personal": ["utility_bill
 
 
 def case_detail_view(spark: SparkSession, source: Source, case_ids: Sequence[str] | None = None) -> DataFrame:
-    """Show everything about a case in one nested row: documents and their scores, gaps, and the applicant."""
+    """Show everything about a case in one nested row: documents and their scores, gaps, and the applicant.
+
+    Returns one row per case. With ``case_ids`` there is one per id asked for, and ``found`` is false for an unknown
+    one.
+    """
     return applicants.case_details(*tables(spark, source, CASES, DOCUMENTS, FIELDS), case_ids)
 
 
 def cases_of_day(spark: SparkSession, source: Source, day: date = TODAY - DAY) -> DataFrame:
-    """List one UTC day's applications, reading no other day."""
+    """List one UTC day's applications, reading no other day.
+
+    Returns one row per application; two applications that were given the same id both appear.
+    """
     return CASES.once(table(spark, source, CASES, [day]), "member_id", "loan_type", "loan_amount", "status")
 
 
 def newest_cases(spark: SparkSession, source: Source, limit: int = 5) -> DataFrame:
-    """Show the latest applications, as a quick sign that intake is alive."""
+    """Show the latest applications, as a quick sign that intake is alive.
+
+    Returns ``limit`` rows, numbered from the newest.
+    """
     return cases.newest_cases(table(spark, source, CASES), limit)
 
 
 def case_summary_report(spark: SparkSession, source: Source, today: date = TODAY, days: int = 30) -> DataFrame:
-    """Sum up recent applications and their amounts by day, loan type and status."""
+    """Sum up recent applications and their amounts by day, loan type and status.
+
+    Covers the ``days`` before ``today`` and everything since. Returns count, mean, least and greatest amount per
+    group, newest day first and then largest count.
+    """
     return cases.recent_summary(recent(spark, source, CASES, today - days * DAY), today, days)
 
 
 def case_summary_refresh_stream(spark: SparkSession, source: Source, every: str | None = None) -> DataFrame:
-    """Keep the dashboard's daily summary of applications current from the stream of cases."""
+    """Keep the dashboard's daily summary of applications current from the stream of cases.
+
+    Only the days on which a case arrived or changed are summed up again, however old they are. Returns the table
+    ``case_summary``: one row per day, status and loan type. Dashboards usually run it with ``every`` at 15 minutes.
+    """
     warehouse = warehouse_of(spark, source)
     start_case_summary(warehouse, every).awaitTermination()
     return case_summary(warehouse)
@@ -47,50 +66,84 @@ def case_summary_refresh_stream(spark: SparkSession, source: Source, every: str
 def metadata_custom_fields(
     spark: SparkSession, source: Source, attributes: Mapping[str, str] = cases.VEHICLE_ATTRIBUTES
 ) -> DataFrame:
-    """Turn a lender's own keys in the cases' JSON metadata into typed columns."""
+    """Turn a lender's own keys in the cases' JSON metadata into typed columns.
+
+    ``attributes`` maps each key to string, int, bigint, double or boolean. Returns one row per case; a value of
+    another kind gives null in its own column only.
+    """
     return cases.custom_attributes(table(spark, source, CASES), attributes)
 
 
 def missing_documents(spark: SparkSession, source: Source) -> DataFrame:
-    """List the required documents that each case still lacks, by the intake checklist and by the chat checklist."""
+    """List the required documents that each case still lacks, by the intake checklist and by the chat checklist.
+
+    A document counts as received in any status, but only under its exact type. Returns one row per checklist, case
+    and missing type, with its ``position`` on the list.
+    """
     return checklists.missing_documents(*tables(spark, source, CASES, DOCUMENTS))
 
 
 def documents_received(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which types of document each case has, what members call them and how far they are processed."""
+    """Show which types of document each case has, what members call them and how far they are processed.
+
+    Returns one row per case with three sorted lists, which are empty for a case without documents.
+    """
     return checklists.documents_received(*tables(spark, source, CASES, DOCUMENTS))
 
 
 def common_missing_documents(spark: SparkSession, source: Source, limit: int = 3) -> DataFrame:
-    """Rank the documents that each month's applicants most often fail to send."""
+    """Rank the documents that each month's applicants most often fail to send.
+
+    Shows where the instructions to applicants need work. Returns the top ``limit`` types per month, with the share of
+    the cases requiring a type that lack it.
+    """
     return checklists.most_often_missing(*tables(spark, source, CASES, DOCUMENTS), limit)
 
 
 def custom_checklist_completeness(
     spark: SparkSession, source: Source, added: Mapping[str, Sequence[str]] = PROPOSED_RULES
 ) -> DataFrame:
-    """Show how many complete cases would become incomplete if loan types required further documents."""
+    """Show how many complete cases would become incomplete if loan types required further documents.
+
+    ``added`` maps a loan type to its further document types, so a rule can be tried before it is adopted. Returns one
+    row per loan type.
+    """
     pairs = [(loan_type, document_type) for loan_type, types in added.items() for document_type in types]
-    rules = spark.createDataFrame(pairs, "loan_type string, document_type string")
+    rules = text_table(spark, ["loan_type", "document_type"], pairs)
     return checklists.completeness_with_rules(*tables(spark, source, CASES, DOCUMENTS), rules)
 
 
 def member_enrichment(spark: SparkSession, source: Source) -> DataFrame:
-    """Check each case's member against the core banking profiles, and add name, address and balances."""
+    """Check each case's member against the core banking profiles, and add name, address and balances.
+
+    Returns one row per case. A case of an unknown member stays, with ``member_found`` false.
+    """
     return members.enrich_cases(*tables(spark, source, CASES, MEMBERS))
 
 
 def identity_profile_match(spark: SparkSession, source: Source) -> DataFrame:
-    """Verify that the name and birth date on each identity document are the member's."""
+    """Verify that the name and birth date on each identity document are the member's.
+
+    Names are compared without regard to case or spacing, and dates in ISO or US form. Returns one row per licence or
+    passport; a check is unknown where a value is missing.
+    """
     return members.match_identities(*tables(spark, source, DOCUMENTS, FIELDS, CASES, MEMBERS))
 
 
 def extracted_applicant(spark: SparkSession, source: Source) -> DataFrame:
-    """Choose each case's best value for every field, and show where its documents disagree."""
+    """Choose each case's best value for every field, and show where its documents disagree.
+
+    The best value is the most confident one, then the newest; corrections are not applied. Returns one row per case
+    and field, with the number of candidates and of different values.
+    """
     return applicants.extracted_applicant(table(spark, source, FIELDS))
 
 
 def origination_export(spark: SparkSession, source: Source) -> DataFrame:
-    """Export each case with its best and corrected values as JSON, XML and CSV for a loan-origination system."""
+    """Export each case with its best and corrected values as JSON, XML and CSV for a loan-origination system.
+
+    A field's latest correction beats any extracted value. Writes a new edition of ``exports/origination``, which
+    replaces the last, and returns the records as read back from the JSON.
+    """
     records = applicants.origination_records(*tables(spark, source, CASES, FIELDS, CORRECTIONS))
     return export_origination_records(warehouse_of(spark, source), records)

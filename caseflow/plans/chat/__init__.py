@@ -15,39 +15,67 @@ from caseflow.streaming.chat import CHAT_REPLIES, start_chat
 
 
 def chat_webhook_stream(spark: SparkSession, source: Source, every: str | None = None) -> DataFrame:
-    """Answer each request of the chat stream once, from the stored cases and documents."""
+    """Answer each request of the chat stream once, from the stored cases and documents.
+
+    A request's tag chooses the answer: a status, a timeline, a callback or a fallback. Returns the table
+    ``chat_replies``: one row per request with the JSON ``response`` for the chat agent.
+    """
     warehouse = warehouse_of(spark, source)
     start_chat(warehouse, every).awaitTermination()
     return warehouse.read(CHAT_REPLIES).drop("received_at")
 
 
 def chat_status_message(spark: SparkSession, source: Source) -> DataFrame:
-    """Word each case's status and outstanding documents the way a member reads them in chat."""
+    """Word each case's status and outstanding documents the way a member reads them in chat.
+
+    Returns one row per case with the ``phrase`` for its status, the documents it is ``waiting`` for and the whole
+    ``message``.
+    """
     return chat.status_messages(*tables(spark, source, CASES, DOCUMENTS)).drop("status")
 
 
 def callback_tickets(spark: SparkSession, source: Source) -> DataFrame:
-    """Open a callback ticket, with the case's context, for every member who asked for a person."""
+    """Open a callback ticket, with the case's context, for every member who asked for a person.
+
+    The call is due within two hours. Returns the table ``callback_tickets``, in which each escalation gets one ticket
+    however often this runs.
+    """
     return open_tickets(warehouse_of(spark, source))
 
 
 def last_name_case_lookup(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the application of a member who gives only a last name, unless that could show someone else's."""
+    """Find the application of a member who gives only a last name, unless that could show someone else's.
+
+    Names match regardless of case, padding and Unicode form. Returns one row per such request with the ``outcome``
+    found, not_found or ambiguous.
+    """
     return chat.find_by_last_name(*tables(spark, source, CHATS, MEMBERS, CASES))
 
 
 def chat_deflection(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure by day how many status inquiries chat settles without a person."""
+    """Measure by day how many status inquiries chat settles without a person.
+
+    A session counts on the day it began. Returns one row per day; the target is more than half.
+    """
     return chat.deflection(table(spark, source, CHATS))
 
 
 def member_status_notices(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
-    """Queue an e-mail or text message to the member whenever there is news of a case's status."""
+    """Queue an e-mail or text message to the member whenever there is news of a case's status.
+
+    A move between statuses that are worded alike is no news. Returns the outbox ``status_notices``: one row per
+    notice with its ``channel``, which is null where the case has no contact. With ``days``, only the events of those
+    days are taken.
+    """
     return queue_status_notices(warehouse_of(spark, source), days)
 
 
 def stalled_applications(
     spark: SparkSession, source: Source, now: datetime = NOW, idle_days: int = notices.STALLED_AFTER_DAYS
 ) -> DataFrame:
-    """Find the applications that are stalled on missing documents, and word a reminder for each."""
+    """Find the applications that are stalled on missing documents, and word a reminder for each.
+
+    Returns one row per undecided case that lacks a required document and has had no upload for ``idle_days``, with
+    where to send the ``reminder``.
+    """
     return notices.stalled_applications(*tables(spark, source, CASES, DOCUMENTS), now, idle_days)

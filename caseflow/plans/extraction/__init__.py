@@ -30,7 +30,12 @@ def extraction_worker_stream(
     horizon_days: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Work off the upload messages: store fields, set statuses, announce completions and dead-letter failures."""
+    """Work off the upload messages: store fields, set statuses, announce completions and dead-letter failures.
+
+    A document that has fields already is skipped. Any other gets five attempts at most, and needs review if its mean
+    confidence is below ``threshold``. Returns one row per announced document with its ``result``. Also writes
+    ``completion_messages`` and ``dead_letters``.
+    """
     worker = ExtractionWorker(
         warehouse_of(spark, source), threshold, model=document_model(model), bucket=bucket, horizon_days=horizon_days
     )
@@ -39,26 +44,42 @@ def extraction_worker_stream(
 
 
 def upload_message_validation_stream(spark: SparkSession, source: Source, every: str | None = None) -> DataFrame:
-    """Sort the stream of upload messages into usable and faulty ones, naming each fault."""
+    """Sort the stream of upload messages into usable and faulty ones, naming each fault.
+
+    A bad message never stops the stream. Returns one row per message with its number of ``deliveries``, and keeps
+    them in ``parsed_messages`` and ``faulty_messages``.
+    """
     warehouse = warehouse_of(spark, source)
     start_validation(warehouse, every).awaitTermination()
     return validated_messages(warehouse)
 
 
 def extraction_deadline_stream(spark: SparkSession, source: Source, every: str | None = None) -> DataFrame:
-    """Match the streams of messages and replies to find the uploads that were not read within five minutes."""
+    """Match the streams of messages and replies to find the uploads that were not read within five minutes.
+
+    A reply that turns up late still clears its message. Returns the table ``extraction_deadlines``: one row per valid
+    message, overdue where ``on_time`` is false.
+    """
     warehouse = warehouse_of(spark, source)
     start_deadlines(warehouse, every=every).awaitTermination()
     return warehouse.read(DEADLINES)
 
 
 def extraction_field_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """Flatten the reading service's replies for unprocessed documents into field rows, and store them."""
+    """Flatten the reading service's replies for unprocessed documents into field rows, and store them.
+
+    A document's first successful reply counts. Returns the rows that were appended to the field table, one per
+    entity, so a second run returns none.
+    """
     return jobs.store_new_fields(warehouse_of(spark, source)).withColumnRenamed("processor_id", "processor")
 
 
 def extraction_rehearsal(spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-    """Show what extraction would do with every document, using sample fields in place of the reading service."""
+    """Show what extraction would do with every document, using sample fields in place of the reading service.
+
+    For demonstrations and for trying out routing and ``threshold`` at no cost; nothing is stored. Returns one row per
+    document and sample field.
+    """
     return rehearsed_fields(table(spark, source, DOCUMENTS), threshold)
 
 
@@ -69,7 +90,11 @@ def extraction_retry_schedule(
     first_wait_seconds: int = RetryPolicy.first_wait_seconds,
     max_wait_seconds: int = RetryPolicy.max_wait_seconds,
 ) -> DataFrame:
-    """Decide after each attempt whether to acknowledge, fail, wait and retry, or give the document up."""
+    """Decide after each attempt whether to acknowledge, fail, wait and retry, or give the document up.
+
+    The wait doubles with each passing failure. Returns one row per attempt, and stores ``pending_retries`` with their
+    due times and ``exhausted_documents`` with their last errors.
+    """
     policy = RetryPolicy(max_attempts, first_wait_seconds, max_wait_seconds)
     return jobs.schedule_retries(warehouse_of(spark, source), policy).select(
         "document_id", "attempt", "call_id", "action", "wait_seconds", "next_attempt_at", "pending"
@@ -77,17 +102,30 @@ def extraction_retry_schedule(
 
 
 def dead_letter_replay(spark: SparkSession, source: Source, now: datetime = NOW, batch_size: int = 100) -> DataFrame:
-    """Republish dead letters in batches, leaving out work that is done or queued already."""
+    """Republish dead letters in batches, leaving out work that is done or queued already.
+
+    Meant for after the cause of the failures is mended. Returns one row per dead letter with its ``action``. The
+    decisions are kept in ``handled_dead_letters``, where invalid bodies wait for a person, so nothing is republished
+    twice.
+    """
     return recovery.replay_dead_letters(warehouse_of(spark, source), now, batch_size).drop("body", "handled_at")
 
 
 def stuck_document_requeue(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
-    """Explain why overdue documents were never extracted, and publish the messages that got lost."""
+    """Explain why overdue documents were never extracted, and publish the messages that got lost.
+
+    A document is overdue after ten minutes without fields. Returns one row for each, with the ``reason``
+    dead_lettered, unfinished or never_published; only the last kind gets a new message.
+    """
     return recovery.requeue_stuck_documents(warehouse_of(spark, source), now)
 
 
 def document_reextraction(spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-    """Store a new version of the fields of each document that an administrator asked to have read again."""
+    """Store a new version of the fields of each document that an administrator asked to have read again.
+
+    The first successful reply after the request replaces the old fields for all reports, even if it is worse; the old
+    rows stay for audit. Returns one row per such document with both versions' scores and its new status.
+    """
     return jobs.reextract(warehouse_of(spark, source), threshold).select(
         "document_id",
         "requested_at",
@@ -101,14 +139,23 @@ def document_reextraction(spark: SparkSession, source: Source, threshold: float
 
 
 def case_status_merge(spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-    """Update the stored cases from the replies: the document that was read last sets its case's status."""
+    """Update the stored cases from the replies: the document that was read last sets its case's status.
+
+    A reading applies only if it is newer than the case's last update, so merging twice changes nothing. Returns every
+    application with its status before and after. Each move is audited.
+    """
     return jobs.merge_reading_outcomes(warehouse_of(spark, source), threshold).select(
         "case_id", "created_at", "previous_status", "status", "updated_at", "written"
     )
 
 
 def text_field_extraction(spark: SparkSession, source: Source) -> DataFrame:
-    """Read the labelled lines of uploaded text files as fields, and set the files that are not text aside."""
+    """Read the labelled lines of uploaded text files as fields, and set the files that are not text aside.
+
+    Returns one row per ``Label: value`` line of each whole file. Files that are not UTF-8 go to
+    ``unreadable_uploads``. To read a document type in another way, pass an extractor to
+    `caseflow.jobs.reading.read_text_uploads`.
+    """
     warehouse = warehouse_of(spark, source)
     return reading.read_text_uploads(warehouse, warehouse.read(REQUESTS))
 
@@ -123,14 +170,22 @@ def scanned_document_extraction(
 ) -> DataFrame:
     """Read fields, confidences and positions from the uploads with a document model, in minutes that fit its quota.
 
-    The model is named as module:function. Without one, text files are read, and images and PDFs fail.
+    ``model`` is named as module:function. The built-in one recognises no characters: it reads text files and fails
+    images and PDFs. Returns one row per field, or per file without any. Answers are kept in ``model_readings``, so no
+    file is paid for twice; ``minutes`` limits a run to that much of the quota.
     """
+    if model == OUTSIDE_SERVICE:
+        raise ValueError("Name the function that calls the service, as module:function")
     warehouse = warehouse_of(spark, source)
     requests, quota = warehouse.read(REQUESTS), Quota(requests_per_minute, pages_per_minute)
     return reading.read_uploads_with_model(warehouse, requests, model, document_model(model), quota, minutes)
 
 
 def document_type_classifier(spark: SparkSession, source: Source) -> DataFrame:
-    """Learn document types from the text of labelled uploads, so that unlabelled ones can be routed."""
+    """Learn document types from the text of labelled uploads, so that unlabelled ones can be routed.
+
+    Three sixteenths of the labelled files, chosen by their hash, are held out for testing. Returns one row per text
+    upload with its ``predicted_type``. Saves ``models/document_types`` and the report ``document_type_accuracy``.
+    """
     warehouse = warehouse_of(spark, source)
     return classify_uploads(warehouse, warehouse.read(REQUESTS))

@@ -16,7 +16,8 @@ from caseflow.sources.warehouse import Days, Warehouse, read_table
 
 Source = str | Warehouse
 
-# No query reads the clock, so results can be reproduced. Scheduled runs pass their own ``now`` or ``today``.
+# Reports do not read the clock, so their results can be reproduced. Callers pass their own ``now`` or ``today``, as
+# the command line does; this is the instant that applies otherwise.
 NOW = datetime(2025, 12, 30, 18, tzinfo=timezone.utc)
 TODAY = NOW.date()
 
@@ -37,7 +38,7 @@ def table(spark: SparkSession, source: Source, wanted: Table, days: Days = None)
     """One table of the source, or some of its days. Fields that a later reading has replaced are left out."""
     if not isinstance(source, Warehouse):
         return read_table(spark, source, wanted, days)
-    return current_fields(source, days) if wanted == FIELDS else source.read(wanted, days)
+    return _vouched(source, wanted, current_fields(source, days) if wanted == FIELDS else source.read(wanted, days))
 
 
 def recent(spark: SparkSession, source: Source, wanted: Table, since: date | datetime) -> DataFrame:
@@ -47,7 +48,8 @@ def recent(spark: SparkSession, source: Source, wanted: Table, since: date | dat
     """
     if not isinstance(source, Warehouse):
         return read_table(spark, source, wanted)
-    return source.read(wanted, since=since.astimezone(timezone.utc).date() if isinstance(since, datetime) else since)
+    first_day = since.astimezone(timezone.utc).date() if isinstance(since, datetime) else since
+    return _vouched(source, wanted, source.read(wanted, since=first_day))
 
 
 def tables(spark: SparkSession, source: Source, *wanted: Table) -> list[DataFrame]:
@@ -60,3 +62,8 @@ def document_model(name: str) -> DocumentModel | None:
     if name == OUTSIDE_SERVICE:
         return None
     return plain_text_model() if name == PLAIN_TEXT else resolve_name(name)
+
+
+def _vouched(warehouse: Warehouse, wanted: Table, rows: DataFrame) -> DataFrame:
+    """A load drops a table's copies once, so that reports need not shuffle the whole table to do it again."""
+    return wanted.vouch_for(rows) if warehouse.holds_rows_once(wanted) else rows

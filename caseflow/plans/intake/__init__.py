@@ -16,20 +16,35 @@ from caseflow.streaming.worker import ExtractionWorker
 
 
 def case_intake(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
-    """Validate applications, store and audit the new cases, and tell each applicant which documents to send."""
+    """Validate applications, store and audit the new cases, and tell each applicant which documents to send.
+
+    An application needs a member, a loan type and a readable amount; the first fault becomes its ``error``. Returns
+    one row per create request. Appends the cases and their CASE_CREATED events, and keeps rejected requests in
+    ``refused_requests``.
+    """
     warehouse = warehouse_of(spark, source)
     return open_cases(warehouse, warehouse.read(REQUESTS, days))
 
 
 def case_id_assignment(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
-    """Issue gapless yearly case numbers to accepted applications; a retried request gets its earlier number."""
+    """Issue gapless yearly case numbers to accepted applications; a retried request gets its earlier number.
+
+    Numbers continue each year's highest stored one in order of arrival. Requests that share an idempotency key share
+    an id, and only the first ``is_new``. Returns one row per accepted request, and keeps the ids in
+    ``issued_case_ids`` for later runs.
+    """
     warehouse = warehouse_of(spark, source)
     numbered = number_applications(warehouse, warehouse.read(REQUESTS, days))
     return numbered.where(F.isnull("error")).select("request_id", "case_id", "is_new")
 
 
 def document_upload(spark: SparkSession, source: Source, days: Days = None, bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """Store, record and announce uploaded files, unless their case is unknown or already has the same bytes."""
+    """Store, record and announce uploaded files, unless their case is unknown or already has the same bytes.
+
+    Files are told apart by their SHA-256. Returns one row per upload request with its ``upload_status``. A new file
+    goes to ``files/cases/<case>/``, and gets a document row, an upload message and an audit event; refusals go to
+    ``refused_requests``.
+    """
     warehouse = warehouse_of(spark, source)
     return accept_uploads(warehouse, warehouse.read(REQUESTS, days), bucket)
 
@@ -43,7 +58,12 @@ def case_lifecycle_run(
     horizon_days: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Apply all requests and messages, from intake to decision, and reconcile every case with its audit trail."""
+    """Apply all requests and messages, from intake to decision, and reconcile every case with its audit trail.
+
+    Follows the requests as a stream, so a later run takes only what is new and a stopped one resumes. Uploaded files
+    are read by ``model`` within the same run. Returns one row per case with its row counts, and whether its status is
+    ``consistent`` with the log.
+    """
     warehouse = warehouse_of(spark, source)
     reader = document_model(model)
     worker = ExtractionWorker(
@@ -54,10 +74,18 @@ def case_lifecycle_run(
 
 
 def case_id_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Find case ids, stored or typed in chat, that break the pattern or were issued twice."""
+    """Find case ids, stored or typed in chat, that break the pattern or were issued twice.
+
+    Returns one row per id, with the ``verdict`` valid, overflow or malformed. Nothing is trimmed, since lookups do
+    not trim either.
+    """
     return intake.check_case_ids(*tables(spark, source, CASES, CHATS))
 
 
 def duplicate_documents(spark: SparkSession, source: Source) -> DataFrame:
-    """Find files that slipped into a case twice, and name the upload to keep."""
+    """Find files that slipped into a case twice, and name the upload to keep.
+
+    Returns one row per surplus document with the ``survivor_id``, the earliest upload of the same bytes in the same
+    case.
+    """
     return uploads.duplicate_documents(table(spark, source, DOCUMENTS))

@@ -18,7 +18,11 @@ from caseflow.streaming.monitors import QUOTA_USAGE, start_quota_usage
 
 
 def service_log_ingest(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
-    """Store the services' log entries as a typed, searchable table, broken and plain-text ones included."""
+    """Store the services' log entries as a typed, searchable table, broken and plain-text ones included.
+
+    The well-known keys of a JSON payload become columns, and the raw payload is kept for the rest. Returns one row
+    per entry of ``parsed_logs``, for ``days`` or for all time.
+    """
     warehouse = warehouse_of(spark, source)
     ingest_logs(warehouse, warehouse.read(LOGS, days))
     return warehouse.read(PARSED_LOGS, days).drop("http_path", "http_status", "latency_ms", "remote_ip", "payload")
@@ -27,7 +31,11 @@ def service_log_ingest(spark: SparkSession, source: Source, days: Days = None) -
 def recent_error_logs(
     spark: SparkSession, source: Source, now: datetime = NOW, minutes: int = 10, limit: int = 50
 ) -> DataFrame:
-    """Show whoever is on call each service's newest errors."""
+    """Show whoever is on call each service's newest errors.
+
+    An entry is an error by its severity or by a status of 500 or more. Returns up to ``limit`` rows per service from
+    the last ``minutes``.
+    """
     span = minutes * MINUTE
     return logs.recent_errors(recent(spark, source, LOGS, now - span), now, span, limit)
 
@@ -39,86 +47,141 @@ def case_log_trace(
     case_ids: Sequence[str] | None = None,
     document_ids: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Follow each case through the services by its newest log entries."""
+    """Follow each case through the services by its newest log entries.
+
+    Returns up to ``limit`` entries per case with the case's ``total_entries``, for all cases or for the ids given.
+    """
     return logs.case_traces(table(spark, source, LOGS), limit, case_ids, document_ids)
 
 
 def service_health_alerts(spark: SparkSession, source: Source) -> DataFrame:
-    """Work out each service's hourly error rate and exact latency percentiles, and the alerts that they raise."""
+    """Work out each service's hourly error rate and exact latency percentiles, and the alerts that they raise.
+
+    Returns one row per service and hour with its ``alerts`` and their ``level``;
+    `caseflow.operators.monitoring.ALERT_RULES` holds the limits.
+    """
     return monitoring.service_health(table(spark, source, LOGS))
 
 
 def latency_percentiles_approx(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each service's daily and overall latency percentiles cheaply, for dashboards."""
+    """Estimate each service's daily and overall latency percentiles cheaply, for dashboards.
+
+    Returns one row per service and day, and one for the period ``all``. An estimate is a real latency within a
+    twentieth of a percentile of the true one.
+    """
     return monitoring.approximate_latencies(table(spark, source, LOGS))
 
 
 def processing_throughput(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the documents, pages and fields read per hour, with idle hours shown as zero."""
+    """Count the documents, pages and fields read per hour, with idle hours shown as zero.
+
+    Returns one row per hour from the first reply to the last, so that an outage shows.
+    """
     return monitoring.hourly_throughput(table(spark, source, REPLIES))
 
 
 def message_backlog(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow the extraction backlog and the dead letters minute by minute against their alert limits."""
+    """Follow the extraction backlog and the dead letters minute by minute against their alert limits.
+
+    A document waits from its first message until a decisive reply or its dead letter. Returns one row per minute in
+    which something moved.
+    """
     return monitoring.message_backlog(*tables(spark, source, MESSAGES, REPLIES))
 
 
 def quota_usage_stream(
     spark: SparkSession, source: Source, every: str | None = None, lateness: str | None = None
 ) -> DataFrame:
-    """Keep each minute's use of the reading service's quotas current, and warn before they run out."""
+    """Keep each minute's use of the reading service's quotas current, and warn before they run out.
+
+    Returns the table ``quota_usage``: one row per minute with the share used of both tiers. ``level`` warns above
+    four fifths of the standard tier.
+    """
     warehouse = warehouse_of(spark, source)
     start_quota_usage(warehouse, every, lateness).awaitTermination()
     return warehouse.read(QUOTA_USAGE)
 
 
 def slot_utilization(spark: SparkSession, source: Source, slots: int = monitoring.RESERVED_SLOTS) -> DataFrame:
-    """Show how busy the warehouse's query slots were in each hour, and warn above nine tenths."""
+    """Show how busy the warehouse's query slots were in each hour, and warn above nine tenths.
+
+    A query's slot time is spread over the time it ran. Returns one row per hour with the share of the reserved
+    ``slots`` in use.
+    """
     return monitoring.slot_utilization(table(spark, source, QUERY_HISTORY), slots)
 
 
 def kpi_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Hold the whole service against its targets for speed, quality, compliance, availability and cost."""
+    """Hold the whole service against its targets for speed, quality, compliance, availability and cost.
+
+    Returns one row per indicator with its ``value``, its ``target`` and whether that is ``met``;
+    `caseflow.operators.scorecard.TARGETS` lists them.
+    """
     return scorecard({each: table(spark, source, each) for each in SCORECARD_TABLES})
 
 
 def operations_incidents(spark: SparkSession, source: Source, limits: Mapping[str, float] | None = None) -> DataFrame:
-    """List when each watched metric went over its limit, how high it rose and when it came back."""
+    """List when each watched metric went over its limit, how high it rose and when it came back.
+
+    Returns one row per unbroken run above a limit; ``cleared_at`` is null while it lasts. ``limits`` replaces the
+    limits of the metrics that it names.
+    """
     metrics = monitoring.watched_metrics(*tables(spark, source, LOGS, MESSAGES, REPLIES, QUERY_HISTORY))
     changed = {name: monitoring.ALERT_RULES[name]._replace(limit=limit) for name, limit in (limits or {}).items()}
     return monitoring.incidents(metrics, monitoring.ALERT_RULES | changed)
 
 
 def daily_usage_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each day's pages read and terabytes scanned, and what they cost."""
+    """Count each day's pages read and terabytes scanned, and what they cost.
+
+    Returns one row per day with any usage.
+    """
     return costs.usage_report(costs.daily_usage(*tables(spark, source, LOGS, QUERY_HISTORY)))
 
 
 def scan_cost_by_user(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
-    """Show whose queries scanned the most in the last week, and what that cost."""
+    """Show whose queries scanned the most in the last week, and what that cost.
+
+    A terabyte costs five dollars. Returns one row per user, the costliest first.
+    """
     return costs.scan_cost_by_user(recent(spark, source, QUERY_HISTORY, now - WEEK), now)
 
 
 def costly_queries(
     spark: SparkSession, source: Source, now: datetime = NOW, chat_account: str = "webhook@lender.example"
 ) -> DataFrame:
-    """List the slowest queries, the largest, and the chat service's heaviest."""
+    """List the slowest queries, the largest, and the chat service's heaviest.
+
+    Returns three numbered lists: the last hour's 10 ``slowest`` and the week's 20 ``largest`` among those over a
+    gigabyte, and the 10 of ``chat_account`` that took the most slot time in the last hour.
+    """
     return costs.costly_queries(recent(spark, source, QUERY_HISTORY, now - WEEK), now, chat_account)
 
 
 def cost_per_case(spark: SparkSession, source: Source) -> DataFrame:
-    """Price each month's pages read and bytes scanned, in total and per application."""
+    """Price each month's pages read and bytes scanned, in total and per application.
+
+    A page costs one and a half cents and a terabyte five dollars. Returns one row per month with any usage.
+    """
     usage = costs.daily_usage(*tables(spark, source, LOGS, QUERY_HISTORY))
     return costs.cost_per_case(usage, table(spark, source, CASES))
 
 
 def itemised_bill(spark: SparkSession, source: Source, prices: Mapping[str, float] | None = None) -> DataFrame:
-    """Break each month's cost down into requests, pages, scans, file storage and messages."""
+    """Break each month's cost down into requests, pages, scans, file storage and messages.
+
+    Returns one row per month and item. ``prices`` replaces the unit prices that it names in
+    `caseflow.operators.costs.UNIT_PRICES_USD`.
+    """
     entries, history, messages, documents = tables(spark, source, LOGS, QUERY_HISTORY, MESSAGES, DOCUMENTS)
     usage = costs.daily_usage(entries, history)
     return costs.itemised_bill(usage, entries, messages, documents, {**costs.UNIT_PRICES_USD, **(prices or {})})
 
 
 def budget_alerts(spark: SparkSession, source: Source, budget_usd: float = costs.MONTHLY_BUDGET_USD) -> DataFrame:
-    """Mark the days on which spending reaches half or nine tenths of the month's budget, or a daily limit."""
+    """Mark the days on which spending reaches half or nine tenths of the month's budget, or a daily limit.
+
+    Returns one row per day with any usage; ``crossed`` lists the percentages of ``budget_usd`` that the month first
+    reached on it.
+    """
     return costs.budget_alerts(costs.daily_usage(*tables(spark, source, LOGS, QUERY_HISTORY)), budget_usd)

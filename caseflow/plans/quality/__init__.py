@@ -16,7 +16,10 @@ from caseflow.sources.tables import CORRECTIONS, DOCUMENTS, FIELDS
 
 
 def document_extraction_summary(spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-    """Give every document its number of fields, their mean confidence and whether that calls for a review."""
+    """Give every document its number of fields, their mean confidence and whether that calls for a review.
+
+    Returns one row per document. One that nothing has been read from yet scores 0 and needs no review.
+    """
     return confidence.extraction_summary(*tables(spark, source, DOCUMENTS, FIELDS), threshold)
 
 
@@ -27,51 +30,86 @@ def confidence_policies(
     critical_threshold: float = confidence.CRITICAL_THRESHOLD,
     critical_fields: Sequence[str] = confidence.CRITICAL_FIELDS,
 ) -> DataFrame:
-    """Assess each processed document by its mean, by its critical fields and by its weakest field."""
+    """Assess each processed document by its mean, by its critical fields and by its weakest field.
+
+    Lets a lender compare the three review policies before choosing one. Returns one row per processed document with
+    the case status that each policy would set.
+    """
     documents, fields = tables(spark, source, DOCUMENTS, FIELDS)
     return confidence.policy_verdicts(documents, fields, threshold, critical_threshold, critical_fields)
 
 
 def case_confidence_scopes(spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-    """Find the cases in which a good last document hides a weak earlier one."""
+    """Find the cases in which a good last document hides a weak earlier one.
+
+    The worker lets the last document set a case's status. Returns one row per case with that status beside the one
+    that all its documents warrant; ``hidden`` marks a difference.
+    """
     return confidence.case_scopes(table(spark, source, FIELDS), threshold)
 
 
 def low_confidence_fields(spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-    """Name the fields of each document that an officer has to verify."""
+    """Name the fields of each document that an officer has to verify.
+
+    Returns one row per document that has a field below ``threshold``.
+    """
     return confidence.low_confidence_fields(table(spark, source, FIELDS), threshold)
 
 
 def identity_confidence_gate(
     spark: SparkSession, source: Source, threshold: float = confidence.IDENTITY_THRESHOLD
 ) -> DataFrame:
-    """Find the identity documents that were read with too little confidence for anti-money-laundering checks."""
+    """Find the identity documents that were read with too little confidence for anti-money-laundering checks.
+
+    Name, birth date, address and number must each exceed ``threshold``; a missing confidence fails. Returns one row
+    per failing licence or passport.
+    """
     return confidence.identity_gate(*tables(spark, source, DOCUMENTS, FIELDS), threshold)
 
 
 def confidence_threshold_sweep(
     spark: SparkSession, source: Source, percents: Sequence[int] = confidence.CANDIDATE_PERCENTS
 ) -> DataFrame:
-    """Weigh candidate review thresholds: the work that each would cause against the errors it would catch."""
+    """Weigh candidate review thresholds: the work that each would cause against the errors it would catch.
+
+    A document counts as faulty if an officer corrected anything in it. Returns one row per entry of ``percents``.
+    """
     return confidence.threshold_sweep(*tables(spark, source, FIELDS, CORRECTIONS), percents)
 
 
 def extraction_accuracy_report(spark: SparkSession, source: Source, today: date = TODAY, days: int = 7) -> DataFrame:
-    """Report confidence and the share of corrected fields for recent uploads, by document type."""
+    """Report confidence and the share of corrected fields for recent uploads, by document type.
+
+    Covers the uploads of the ``days`` before ``today`` and since, and goes by the fields' stored ``is_corrected``
+    flag. Returns one row per type, the commonest first.
+    """
     documents = recent(spark, source, DOCUMENTS, today - days * DAY)
     return reports.extraction_accuracy(documents, table(spark, source, FIELDS), today, days)
 
 
 def correction_rate_by_field(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how often officers have to correct each field of each document type."""
+    """Measure how often officers have to correct each field of each document type.
+
+    Goes by the corrections themselves, as the stored flag is set for only some. Returns one row per type and field,
+    with the mean confidence of corrected and of untouched readings.
+    """
     return reports.correction_rates(*tables(spark, source, FIELDS, CORRECTIONS, DOCUMENTS))
 
 
 def document_kpi_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Hold each document type against the targets for failures, resubmissions and speed."""
+    """Hold each document type against the targets for failures, resubmissions and speed.
+
+    The targets are under 5 percent failed, under 20 percent resubmitted, and 95 percent read within 30 seconds.
+    Returns one row per type with its ``missed_targets``.
+    """
     return reports.document_kpis(*tables(spark, source, DOCUMENTS, FIELDS))
 
 
 def correction_risk_model(spark: SparkSession, source: Source, test_from: date = TODAY.replace(day=1)) -> DataFrame:
-    """Learn from past reviews how likely each field is to be wrong, so that officers look there first."""
+    """Learn from past reviews how likely each field is to be wrong, so that officers look there first.
+
+    Fields of reviewed cases train the model if they were read before ``test_from``, and test it otherwise. Returns
+    every field with its ``risk``. Saves ``models/correction_risk`` and ``correction_risk_quality``, which compares it
+    with ranking by confidence alone.
+    """
     return score_fields(warehouse_of(spark, source), midnight(test_from))

@@ -17,42 +17,72 @@ from caseflow.sources.warehouse import Days
 
 
 def review_submission(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
-    """Apply officers' reviews: record their corrections, audit them and move the cases on to decision."""
+    """Apply officers' reviews: record their corrections, audit them and move the cases on to decision.
+
+    A request with any faulty correction is refused whole and kept in ``refused_requests``. Returns one row per
+    correction, and one at position -1 for a request without any.
+    """
     warehouse = warehouse_of(spark, source)
     return apply_reviews(warehouse, warehouse.read(REQUESTS, days))
 
 
 def decision_callback_merge(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
-    """Apply the origination system's approvals and rejections to the cases, and queue notices to the members."""
+    """Apply the origination system's approvals and rejections to the cases, and queue notices to the members.
+
+    A case's latest decision wins, in whatever order they arrive. Returns one row per decided case, marked
+    ``conflicting`` if it was both approved and rejected. Notices go to ``member_notices`` and bad callbacks to
+    ``refused_requests``.
+    """
     warehouse = warehouse_of(spark, source)
     return apply_decisions(warehouse, warehouse.read(REQUESTS, days))
 
 
 def corrected_fields_merge(spark: SparkSession, source: Source) -> DataFrame:
-    """Store every field with its latest correction applied and its original value beside it."""
+    """Store every field with its latest correction applied and its original value beside it.
+
+    A correction names its field by id, or else by document and field name. Returns the table ``corrected_fields``;
+    corrections that fit no field go to ``unmatched_corrections``.
+    """
     return merge_corrections(warehouse_of(spark, source))
 
 
 def correction_history(spark: SparkSession, source: Source, case_ids: Sequence[str] | None = None) -> DataFrame:
-    """Show who changed which field from what to what, when and why."""
+    """Show who changed which field from what to what, when and why.
+
+    Returns one row per correction, numbered as a ``revision`` of its field.
+    """
     return corrections.correction_history(limited_to(table(spark, source, CORRECTIONS), case_ids))
 
 
 def review_queue(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
-    """Put the cases that need review in working order: the urgent first, then the least confident."""
+    """Put the cases that need review in working order: the urgent first, then the least confident.
+
+    A review is promised within 24 hours, and a case is urgent with less than two of them left. Returns one row per
+    case in NEEDS_REVIEW with its ``position``.
+    """
     return reviews.review_queue(*tables(spark, source, CASES, FIELDS), now)
 
 
 def completion_time_estimate(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
-    """Estimate when each waiting case will be reviewed, from the queue ahead of it and last week's pace."""
+    """Estimate when each waiting case will be reviewed, from the queue ahead of it and last week's pace.
+
+    Returns one row per waiting case, with the promised ``due_at`` beside the expected ``estimated_at``.
+    """
     return reviews.completion_estimates(table(spark, source, CASES), recent(spark, source, AUDIT, now - WEEK), now)
 
 
 def reviews_by_officer(spark: SparkSession, source: Source, day: date = TODAY) -> DataFrame:
-    """Count each officer's completed reviews on one day."""
+    """Count each officer's completed reviews on one day.
+
+    Returns one row per officer, the busiest first.
+    """
     return audit.reviews_by_officer(table(spark, source, AUDIT, [day]))
 
 
 def processing_time_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure by month how long applicants wait for a first response and for their review."""
+    """Measure by month how long applicants wait for a first response and for their review.
+
+    The targets are ten minutes and two days. Returns one row per month and measure, with the mean, the exact 95th
+    percentile and the number of cases within the target.
+    """
     return reports.processing_times(table(spark, source, AUDIT))

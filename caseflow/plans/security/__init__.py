@@ -21,14 +21,20 @@ from caseflow.streaming import monitors
 def same_ip_applications(
     spark: SparkSession, source: Source, now: datetime = NOW, limit: int = APPLICATIONS_PER_HOUR
 ) -> DataFrame:
-    """Flag the addresses that sent too many applications in the last hour."""
+    """Flag the addresses that sent too many applications in the last hour.
+
+    Returns one row per address with more than ``limit``, the busiest first.
+    """
     return anomalies.same_ip_applications(recent(spark, source, AUDIT, now - HOUR), now, limit)
 
 
 def mass_export_suspects(
     spark: SparkSession, source: Source, now: datetime = NOW, limit: int = EXPORTS_PER_HOUR
 ) -> DataFrame:
-    """Flag the actors who exported too many cases in the last hour."""
+    """Flag the actors who exported too many cases in the last hour.
+
+    Returns one row per actor with more than ``limit`` exports, the busiest first.
+    """
     return anomalies.mass_export_suspects(recent(spark, source, AUDIT, now - HOUR), now, limit)
 
 
@@ -39,7 +45,11 @@ def same_ip_alert_stream(
     every: str | None = None,
     lateness: str | None = None,
 ) -> DataFrame:
-    """Keep a table of every hour in which one address sent too many applications."""
+    """Keep a table of every hour in which one address sent too many applications.
+
+    Hours start every five minutes, so a burst across the full hour is seen too. Returns the table ``same_ip_alerts``:
+    one row per address and hour with more than ``limit``.
+    """
     warehouse = warehouse_of(spark, source)
     monitors.start_same_ip_alerts(warehouse, limit, every, lateness).awaitTermination()
     return warehouse.read(monitors.SAME_IP_ALERTS.result)
@@ -52,7 +62,11 @@ def mass_export_alert_stream(
     every: str | None = None,
     lateness: str | None = None,
 ) -> DataFrame:
-    """Keep a table of every hour in which one actor exported too many cases."""
+    """Keep a table of every hour in which one actor exported too many cases.
+
+    Hours start every five minutes. Returns the table ``mass_export_alerts``: one row per actor and hour with more
+    than ``limit``.
+    """
     warehouse = warehouse_of(spark, source)
     monitors.start_mass_export_alerts(warehouse, limit, every, lateness).awaitTermination()
     return warehouse.read(monitors.MASS_EXPORT_ALERTS.result)
@@ -65,7 +79,11 @@ def request_rate_stream(
     every: str | None = None,
     lateness: str | None = None,
 ) -> DataFrame:
-    """Keep a table of every minute in which one address flooded the case service."""
+    """Keep a table of every minute in which one address flooded the case service.
+
+    Returns the table ``request_floods``: one row per address and clock minute with more than ``limit`` requests, and
+    how many of them were refused or failed.
+    """
     warehouse = warehouse_of(spark, source)
     monitors.start_request_floods(warehouse, limit, every, lateness).awaitTermination()
     return warehouse.read(monitors.REQUEST_FLOODS.result).select(
@@ -74,34 +92,56 @@ def request_rate_stream(
 
 
 def actor_footprint(spark: SparkSession, source: Source, actors: Sequence[str] | None = None) -> DataFrame:
-    """Sum up what each account has done, as the first step when one is compromised."""
+    """Sum up what each account has done, as the first step when one is compromised.
+
+    Returns one row per actor, or per entry of ``actors``, with the cases and addresses it used and its busiest day.
+    """
     return audit.actor_footprints(limited_to(table(spark, source, AUDIT), actors, "actor"))
 
 
 def breach_exposure(spark: SparkSession, source: Source, limit: int = EXPORTS_PER_HOUR) -> DataFrame:
-    """List the members who are owed a breach notice because a bulk exporter touched their cases."""
+    """List the members who are owed a breach notice because a bulk exporter touched their cases.
+
+    An actor is a suspect if it ever exported more than ``limit`` cases within an hour. Returns one row per suspect
+    and member, telling whether a social security number was exposed.
+    """
     return anomalies.breach_exposure(*tables(spark, source, AUDIT, CASES, FIELDS), limit)
 
 
 def linked_application_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the cases that shared members, contacts or files connect, to surface possible fraud rings."""
+    """Group the cases that shared members, contacts or files connect, to surface possible fraud rings.
+
+    Links are followed through chains of any length. Returns one row per case with its ``group_id``, the group's least
+    case id, and the group's size in cases and members.
+    """
     return anomalies.linked_groups(*tables(spark, source, CASES, DOCUMENTS))
 
 
 def application_fraud_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Score each case by how unusual its amount, timing, contacts, address and documents are, and say why."""
+    """Score each case by how unusual its amount, timing, contacts, address and documents are, and say why.
+
+    There are no fraud labels to learn from, so a high score asks for a look and proves nothing. Returns one row per
+    case with its ``fraud_score``, ``reasons`` and signals, and saves ``models/fraud``.
+    """
     return score_applications(warehouse_of(spark, source))
 
 
 def masked_case_view(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish the view cases_masked, which lets developers see the cases without social security numbers."""
+    """Publish the view cases_masked, which lets developers see the cases without social security numbers.
+
+    Only a number's last four characters show. Returns the view's rows, one per application.
+    """
     masked = privacy.masked_cases(*tables(spark, source, CASES, MEMBERS))
     masked.createOrReplaceTempView("cases_masked")
     return masked
 
 
 def role_views(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish a view cases_for_<role> with only the columns that each role may see, and show them side by side."""
+    """Publish a view cases_for_<role> with only the columns that each role may see, and show them side by side.
+
+    The roles are auditor, loan_officer and chatbot; any other is refused. Returns one row per role and case, null
+    where the role may not look.
+    """
     classified = privacy.classified_cases(*tables(spark, source, CASES, MEMBERS, AUDIT))
     for role in privacy.CLEARANCES:
         privacy.for_role(classified, role).createOrReplaceTempView(f"cases_for_{role}")

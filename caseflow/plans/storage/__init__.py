@@ -15,7 +15,7 @@ from caseflow.operators.keyed import stacked
 from caseflow.operators.retention import RETENTION_DAYS
 from caseflow.operators.uploads import check_files
 from caseflow.plans.inputs import TODAY, Source, table, warehouse_of
-from caseflow.session import concurrently
+from caseflow.session import concurrently, text_table
 from caseflow.sources.document_files import read_files
 from caseflow.sources.tables import CASES, DOCUMENTS, INPUT_TABLES, RECORD_TABLES, Table
 from caseflow.sources.warehouse import read_table
@@ -50,19 +50,30 @@ def _records(spark: SparkSession, source: Source) -> dict[Table, DataFrame]:
 
 
 def warehouse_load(spark: SparkSession, source: Source) -> DataFrame:
-    """Load the five record tables into clustered day partitions, name them for SQL and take stock of each day."""
+    """Load the five record tables into clustered day partitions, name them for SQL and take stock of each day.
+
+    Each row is stored once, which spares later reports the search for copies, and loading again adds only what is
+    new. Rows that lack a required value go to ``refused_<table>``. Returns one row per table and day.
+    """
     warehouse = warehouse_of(spark, source)
     upkeep.load_tables(warehouse, {each: read_table(spark, warehouse.base, each) for each in RECORD_TABLES})
     return integrity.daily_inventory({each: warehouse.create_view(each) for each in RECORD_TABLES})
 
 
 def import_json_lines(spark: SparkSession, source: Source, into: str, path: str) -> DataFrame:
-    """Append a feed of JSON lines, such as requests or log entries, to a table, and list the lines that do not fit."""
+    """Append a feed of JSON lines, such as requests or log entries, to a table, and list the lines that do not fit.
+
+    ``into`` names the table and ``path`` the files. Rows that the table has already are passed over.
+    """
     return upkeep.import_lines(warehouse_of(spark, source), {each.name: each for each in INPUT_TABLES}[into], path)
 
 
 def compact_tables(spark: SparkSession, source: Source) -> DataFrame:
-    """Rewrite the tables in which changes or small writes have piled up, so that they read as plain scans again."""
+    """Rewrite the tables in which changes or small writes have piled up, so that they read as plain scans again.
+
+    Run it now and then while no other job writes. The files that it replaces are released, not erased. Returns each
+    such table's number of rows.
+    """
     warehouse = warehouse_of(spark, source)
     concurrently(spark, *[partial(warehouse.compact, each) for each in COMPACTED_TABLES])
     return stacked(
@@ -72,14 +83,22 @@ def compact_tables(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def released_folders(spark: SparkSession, source: Source) -> DataFrame:
-    """List the warehouse's expired and superseded folders for whoever is allowed to erase them."""
-    return spark.createDataFrame([(path,) for path in warehouse_of(spark, source).released()], "path string")
+    """List the warehouse's expired and superseded folders for whoever is allowed to erase them.
+
+    The library never erases a lender's records itself. Returns one row per folder that is still there.
+    """
+    return text_table(spark, ["path"], [(path,) for path in warehouse_of(spark, source).released()])
 
 
 def retention_purge(
     spark: SparkSession, source: Source, today: date = TODAY, retention_days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Drop the days that are past their legal retention from the warehouse, and report what went."""
+    """Drop the days that are past their legal retention from the warehouse, and report what went.
+
+    The audit log is kept three years longer than ``retention_days``, and corrections for good. Kept days are not
+    rewritten, and the handed-over files are never touched: given only their folder, the job purges a copy. Returns
+    one row per table.
+    """
     expiring = [each for each in RECORD_TABLES if retention.kept_from(each, today)]
     return upkeep.purge(warehouse_of(spark, source, copied=expiring), today, retention_days)
 
@@ -87,12 +106,19 @@ def retention_purge(
 def storage_tiering(
     spark: SparkSession, source: Source, today: date = TODAY, retention_days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Decide from its age which storage class each document belongs on, or whether it is to be deleted."""
+    """Decide from its age which storage class each document belongs on, or whether it is to be deleted.
+
+    Files move to cheaper storage after 90 days and again after a year. Returns one row per document with the date of
+    its ``next_change``.
+    """
     return retention.storage_classes(table(spark, source, DOCUMENTS), today, retention_days)
 
 
 def snapshot_tables(spark: SparkSession, source: Source, today: date = TODAY) -> DataFrame:
-    """Keep today's snapshot of each record table, retire those older than 90 days, and describe what was kept."""
+    """Keep today's snapshot of each record table, retire those older than 90 days, and describe what was kept.
+
+    Snapshots lie under ``snapshots/<table>/<day>``. Returns each one's number of rows and newest time.
+    """
     warehouse = warehouse_of(spark, source)
     records = _records(spark, warehouse)
     concurrently(spark, *[partial(upkeep.take_snapshot, warehouse, each, records[each], today) for each in records])
@@ -100,23 +126,36 @@ def snapshot_tables(spark: SparkSession, source: Source, today: date = TODAY) ->
 
 
 def restore_case_snapshot(spark: SparkSession, source: Source, day: date = TODAY) -> DataFrame:
-    """Restore a day's snapshot of the cases as a new, verified table, and list how it differs from the live one."""
+    """Restore a day's snapshot of the cases as a new, verified table, and list how it differs from the live one.
+
+    The live table is left alone; the copy is ``restored_loan_cases``. Returns one row per version of a case that one
+    ``side`` holds more often than the other.
+    """
     warehouse = warehouse_of(spark, source)
     changed = integrity.differences(upkeep.restore_snapshot(warehouse, CASES, day), warehouse.read(CASES))
     return changed.select("side", "case_id", "created_at", "status", "updated_at", "surplus")
 
 
 def check_document_files(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
-    """Hash every file of a document tree, by default the warehouse's, and tell whether a document row records it."""
+    """Hash every file of a document tree, by default the warehouse's, and tell whether a document row records it.
+
+    Finds files that were stored but never recorded, or that changed since. Returns one row per file.
+    """
     warehouse = warehouse_of(spark, source)
     return check_files(read_files(spark, root or (warehouse.folder / FILES_FOLDER).path), warehouse.read(DOCUMENTS))
 
 
 def table_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Report each record table's size, copies, colliding ids and freshness, as is checked after a restore."""
+    """Report each record table's size, copies, colliding ids and freshness, as is checked after a restore.
+
+    Returns one row per table. An id collides if different rows share it.
+    """
     return integrity.table_health(_records(spark, source))
 
 
 def orphan_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the ids that point at a case, document or field that does not exist."""
+    """Find the ids that point at a case, document or field that does not exist.
+
+    Returns one row per child table, column and missing id, with the number of rows that hold it.
+    """
     return integrity.orphans(_records(spark, source))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def text_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str]]) -> DataFrame:
+    """A few rows of text, such as a user's options, as a table whose size Spark knows when it plans a join."""
+    schema = pa.schema([(column, pa.string()) for column in columns])
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Submit independent Spark actions side by side, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor() as pool:

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_WITHOUT_COPIES = "caseflow.withoutCopies"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -38,7 +40,19 @@ class Table:
 
     def once(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The key and ``columns`` of each row, copies dropped. Only those columns are read and shuffled."""
-        return rows.select(*dict.fromkeys(self.key + columns)).distinct()
+        narrow = rows.select(*dict.fromkeys(self.key + columns))
+        return narrow if self.is_vouched_for(rows) else narrow.distinct()
+
+    def vouch_for(self, rows: DataFrame) -> DataFrame:
+        """Note on ``rows`` that they hold no copies, which spares `once` its shuffle.
+
+        The note is column metadata. It rightly survives filters and lookups, but it would also survive a union.
+        """
+        return rows.withMetadata(self.key[0], {_WITHOUT_COPIES: self.name})
+
+    def is_vouched_for(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` carry the note of `vouch_for`."""
+        return rows.schema[self.key[0]].metadata.get(_WITHOUT_COPIES) == self.name
 
 
 CASES = Table(

@@ -31,6 +31,7 @@ from caseflow.sources.folders import Folder, edition_stamp, scratch_folder
 from caseflow.sources.tables import Table
 
 _LOADED = "_LOADED"
+_HAS_COPIES = "_HAS_COPIES"
 _KEPT_FROM = "_KEPT_FROM_"
 _RELEASED = "_released"
 
@@ -120,7 +121,7 @@ class Warehouse:
         _appending(changes).parquet((self._home(table) / "changes").path)
 
     def load(self, table: Table, rows: DataFrame) -> None:
-        """Store in bulk those of ``rows`` that are not stored yet. From then on the table is not read from ``base``."""
+        """Store in bulk the distinct ``rows`` that are not stored yet. After that the table is not read from base."""
         home = self._home(table)
         present = _stored_rows(home, table)
         new = _from_day(table, _dated(table, rows), self._kept_from(table))
@@ -129,9 +130,16 @@ class Warehouse:
 
     def adopt(self, *tables: Table) -> None:
         """`load` tables from ``base`` row for row, copies included."""
+        for table in tables:
+            self._home(table).mark(_HAS_COPIES)
         loads = [partial(self.load, table, read_table(self.spark, self.base, table)) for table in tables]
         concurrently(self.spark, *loads)
 
+    def holds_rows_once(self, table: Table) -> bool:
+        """Whether the table is known to be free of copies, as it is from its `load` or compaction on."""
+        home = self._home(table)
+        return (home / _LOADED).exists() and not (home / _HAS_COPIES).exists()
+
     def compact(self, table: Table) -> None:
         """Write a table anew if changes or small writes have piled up, so that reading it is a plain scan again.
 
@@ -141,10 +149,11 @@ class Warehouse:
         piecemeal = table.time is None and len(list((home / "rows").editions())) > 1
         if not piecemeal and not (home / "changes").exists():
             return
+        rows = self._current(table) if self.holds_rows_once(table) else self._current(table).distinct()
 
         def write(edition: str) -> None:
             new_home = Folder(self.spark, edition)
-            _write_rows(new_home, table, _ranged(table, self._current(table)), F.timestamp_seconds(F.lit(0)))
+            _write_rows(new_home, table, _ranged(table, rows), written_at=F.timestamp_seconds(F.lit(0)))
             new_home.mark(_LOADED)
 
         (self.folder / table.name / "compacted").publish(write)

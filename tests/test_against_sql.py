@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
+from caseflow import Warehouse
 from caseflow.plans import all_queries, sql_of
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from caseflow.session import concurrently
+from tests.comparing import assert_same_rows, planned, rows_of, run_sql
 
 every_query = pytest.mark.parametrize(
     "query", [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
 )
+REPORTS_THAT_DROP_COPIES = """
+    actor_footprint audit_trail breach_exposure case_access_report case_confidence_scopes case_detail_view
+    case_id_check case_summary_report cases_of_day completion_time_estimate confidence_policies
+    confidence_threshold_sweep correction_rate_by_field cost_per_case document_extraction_summary document_kpi_report
+    documents_received duplicate_documents extraction_accuracy_report identity_confidence_gate identity_profile_match
+    itemised_bill kpi_scorecard low_confidence_fields masked_case_view newest_cases storage_tiering
+""".split()
 
 
 @every_query
@@ -27,3 +38,16 @@ def test_on_awkward_tables_taken_for_huge(as_if_huge, folders, query):
 @every_query
 def test_on_empty_tables(spark, folders, query):
     assert_same_rows(rows_of(query(spark, folders["empty"])), run_sql(folders["empty"], sql_of(query)))
+
+
+def test_reports_on_a_loaded_warehouse(spark, folders):
+    warehouse = Warehouse(spark, base=folders["awkward"])
+    summary = all_queries()["document_extraction_summary"]
+    shuffles_before = planned(summary(spark, warehouse)).count("Exchange hashpartitioning")
+    all_queries()["warehouse_load"](spark, warehouse)
+    assert planned(summary(spark, warehouse)).count("Exchange hashpartitioning") == shuffles_before - 2
+
+    def compare(query) -> None:
+        assert_same_rows(rows_of(query(spark, warehouse)), run_sql(warehouse.base, sql_of(query)))
+
+    concurrently(spark, *[partial(compare, all_queries()[name]) for name in REPORTS_THAT_DROP_COPIES])

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from caseflow.cli import build_parser, main
 from tests.building import at, case
 from tests.comparing import values_of
 
 
-def test_options_are_read_by_the_types_of_the_query_parameters():
-    def options(*arguments: str):
-        return build_parser().parse_args([*arguments, "--tables", "somewhere"])
+def options(*arguments: str):
+    return build_parser().parse_args([*arguments, "--tables", "somewhere"])
+
+
+def test_the_present_comes_from_the_clock():
+    before = datetime.now(timezone.utc)
+    assert before <= options("review_queue").now <= datetime.now(timezone.utc)
+    assert options("retention_purge").today >= before.date()
 
+
+def test_options_are_read_by_the_types_of_the_query_parameters():
     assert options("review_queue", "--now", "2025-12-30T19:00+01:00").now == at()
     assert options("cases_of_day", "--day", "2025-01-02").day == date(2025, 1, 2)
     assert options("confidence_threshold_sweep", "--percents", "60", "99").percents == [60, 99]

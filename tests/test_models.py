@@ -50,6 +50,13 @@ def test_document_types_are_recognised(spark, folders):
     assert reported == pytest.approx(right.groupby(tested.declared_type).mean().to_dict())
 
 
+def test_few_examples_are_enough_to_beat_the_commonest_type(spark, folders):
+    predicted = pd.DataFrame(rows_of(document_type_classifier(spark, folders["sample"])))
+    commonest = predicted.query("split == 'train'").declared_type.mode()[0]
+    tested = predicted.query("split == 'test'")
+    assert (tested.declared_type == tested.predicted_type).sum() > (tested.declared_type == commonest).sum()
+
+
 def test_test_labels_do_not_influence_predictions(spark, folders):
     warehouse = Warehouse(spark, base=folders["sample"])
     requests = warehouse.read(REQUESTS)

@@ -20,6 +20,7 @@ from caseflow.plans.intake import document_upload
 from caseflow.plans.review import review_submission
 from caseflow.plans.security import same_ip_alert_stream
 from caseflow.sources.tables import CASES, DOCUMENTS, FIELDS, MESSAGES
+from caseflow.streaming.feeds import kafka_messages, start_feed
 from caseflow.streaming.histories import overdue_messages
 from caseflow.streaming.summary import case_summary, start_case_summary
 from caseflow.streaming.worker import COMPLETIONS, ExtractionWorker
@@ -189,6 +190,20 @@ def test_a_horizon_hides_only_what_is_older_from_the_worker(spark, given):
     assert values_of(results, "document_id", "result") == [("beyond", "EXTRACTED"), ("within", "SKIPPED")]
 
 
+def test_kafka_records_become_upload_messages(spark, given):
+    # Made-up records; the second has a body that is not text.
+    body = announcement("D1").values["body"].encode()
+    records = [("uploads", 0, 7, at(), body), ("uploads", 1, 7, at(), b"\xff"), ("failures", 0, 7, at(), body)]
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
+    warehouse = given()
+    spark.createDataFrame(records, schema).write.parquet(f"{warehouse.base}/broker")
+    stream = spark.readStream.schema(schema).parquet(f"{warehouse.base}/broker")
+    start_feed(warehouse, MESSAGES, kafka_messages(stream, "failures")).awaitTermination()
+    assert len(keyed(warehouse.read(MESSAGES), "message_id")) == 3
+    validated = all_queries()["upload_message_validation_stream"](spark, warehouse)
+    assert values_of(validated, "problem", "document_id") == [(None, "D1"), ("malformed", None)]
+
+
 def test_a_late_event_makes_an_illegal_move_legal(spark, given):
     def moved(status: str, minute: int):
         return event(event_type="STATUS_CHANGED", payload={"status": status}, timestamp=at(minutes=minute))
