@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
+_END = "_end_of_text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Everything up to the next number that is not inside a string, then that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
@@ -19,12 +20,14 @@ _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 def with_json(rows: DataFrame, source: str, *keys: str) -> DataFrame:
     """Add ``json``: a struct with a variant per top-level key, null unless ``source`` is exactly one JSON object."""
-    schema = ArrayType(StructType([StructField(key, VariantType()) for key in keys]))
-    # Inside a list the parser has to read past the object, which exposes anything that trails it.
-    framed = F.from_json(F.concat(F.lit("["), source, F.lit(",null]")), schema, _STRICT)
+    schema = ArrayType(StructType([StructField(key, VariantType()) for key in (*keys, _END)]))
+    # Inside a list the parser has to read past the object, which exposes anything that trails it. The list ends with
+    # a hash of the text, so that a text cannot pass by closing the list itself.
+    seal = F.xxhash64(source)
+    framed = F.from_json(F.concat(F.lit("["), source, F.lit(f',{{"{_END}":'), seal, F.lit("}]")), schema, _STRICT)
     # Filters are not pushed through a generator, so each text is parsed once however often it is tested.
     parsed = rows.withColumn("json", F.explode(F.array(framed)))
-    whole = (F.size("json") == 2) & F.get("json", 1).isNull()
+    whole = converted(F.get("json", 1)[_END], "bigint") == seal
     return parsed.withColumn("json", F.when(whole, F.get("json", 0)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.ids import message_id
 from caseflow.jobs.intake import FILES_FOLDER
 from caseflow.operators.extraction import RetryPolicy, due_attempts, entity_columns
-from caseflow.operators.keyed import lacking, stacked
+from caseflow.operators.keyed import having, key_set, lacking, stacked
 from caseflow.operators.routing import STANDARD_QUOTA, Quota
 from caseflow.operators.scans import DocumentModel, plan_calls, read_with_model, uploaded_files, with_format
 from caseflow.operators.text_fields import Extractor, extract_text_fields, unreadable_uploads
@@ -82,8 +82,9 @@ def read_uploads_with_model(
     planned = checkpointed(plan_calls(checkpointed(lacking(uploaded_files(requests), settled, ["request_id"])), quota))
     due = planned if minutes is None else planned.where(F.col("minute") < minutes)
     contents = requests.where(F.col("route") == "upload").select("request_id", "content")
-    files = contents.join(due, "request_id").dropDuplicates(["request_id"])
-    warehouse.update(MODEL_READINGS, read_with_model(files, model).withColumn("model", F.lit(name)))
+    files = having(contents, key_set(due, "request_id"), ["request_id"]).dropDuplicates(["request_id"])
+    answers = read_with_model(files.join(due, "request_id"), model)
+    warehouse.update(MODEL_READINGS, answers.withColumn("model", F.lit(name)))
 
     unsent = lacking(planned, readings(), ["request_id"]).withColumn("outcome", F.lit("waiting"))
     described = ("request_id", "case_id", "mime_type", "pages", "minute", "outcome", "error_message")

@@ -51,8 +51,9 @@ def write_files(files: DataFrame, root: str) -> None:
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = arrow_fs.FileSystem.from_uri(root_uri)
         for batch in batches:
-            targets = system.get_file_info([f"{base}/{path}" for path in batch["path"].to_pylist()])
-            for target, content in zip(targets, batch["content"]):
+            contents = dict(zip(batch["path"].to_pylist(), batch["content"]))
+            targets = system.get_file_info([f"{base}/{path}" for path in contents])
+            for target, content in zip(targets, contents.values()):
                 if target.type != arrow_fs.FileType.NotFound:
                     continue
                 folder = target.path.rpartition("/")[0]

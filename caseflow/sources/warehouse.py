@@ -120,20 +120,27 @@ class Warehouse:
         changes = _dated(table, rows).select(*table.columns).hint("rebalance").withColumn("written_at", F.now())
         _appending(changes).parquet((self._home(table) / "changes").path)
 
-    def load(self, table: Table, rows: DataFrame) -> None:
-        """Store in bulk the distinct ``rows`` that are not stored yet. After that the table is not read from base."""
+    def load(self, table: Table, rows: DataFrame, *tie_breakers: str) -> None:
+        """Store in bulk those of ``rows`` that are not stored yet. After that the table is not read from ``base``.
+
+        The rows must be distinct, unless ``tie_breakers`` tell copies apart so that they can be spread over tasks.
+        """
         home = self._home(table)
+        if tie_breakers:
+            home.mark(_HAS_COPIES)
         present = _stored_rows(home, table)
-        new = _from_day(table, _dated(table, rows), self._kept_from(table))
-        _write_rows(home, table, _ranged(table, new if present is None else lacking(new, present, table.key)), F.now())
+        unexpired = _from_day(table, _dated(table, rows), self._kept_from(table))
+        new = unexpired if present is None else lacking(unexpired, present, table.key)
+        _write_rows(home, table, _ranged(table, new, *tie_breakers), F.now())
         home.mark(_LOADED)
 
     def adopt(self, *tables: Table) -> None:
         """`load` tables from ``base`` row for row, copies included."""
-        for table in tables:
-            self._home(table).mark(_HAS_COPIES)
-        loads = [partial(self.load, table, read_table(self.spark, self.base, table)) for table in tables]
-        concurrently(self.spark, *loads)
+
+        def copy(table: Table) -> None:
+            self.load(table, read_table(self.spark, self.base, table), "_metadata.row_index")
+
+        concurrently(self.spark, *[partial(copy, table) for table in tables])
 
     def holds_rows_once(self, table: Table) -> bool:
         """Whether the table is known to be free of copies, as it is from its `load` or compaction on."""
@@ -321,10 +328,10 @@ def _dated(table: Table, rows: DataFrame) -> DataFrame:
     return typed.withColumn("day", utc_day(table.time)) if table.time else typed
 
 
-def _ranged(table: Table, dated: DataFrame) -> DataFrame:
+def _ranged(table: Table, dated: DataFrame, *tie_breakers: str) -> DataFrame:
     """Ranges of day, cluster columns and key give files of even size, however large one day or case is."""
     tasks = int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dated.repartitionByRange(tasks, *_partitioning(table), *table.cluster, *table.key)
+    return dated.repartitionByRange(tasks, *_partitioning(table), *table.cluster, *table.key, *tie_breakers)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -52,12 +52,17 @@ def test_only_one_complete_object_counts_as_json(spark):
     # Deliberately broken texts, made up for the test.
     whole = '{"a": [1, {"b": "}"}], "c": 2}'
     broken = [whole[:length] for length in range(len(whole))]
-    broken += [whole + tail for tail in ("x", "}", "]", ",", ",{}", ",null", whole)]
+    broken += [whole + tail for tail in ("x", "}", "]", ",", ",{}", ",null", ",null] x", ',{"_end_of_text":0}]', whole)]
     broken += [None, f"[{whole}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "\t"}', "null", '""']
     assert set(parsed(spark, broken, F.isnull("json"))) == {(True,)}
     assert set(parsed(spark, [whole, f"\n {whole}\t", "{}"], F.isnull("json"))) == {(False,)}
 
 
+def test_the_last_of_a_repeated_key_counts_at_any_depth(spark):
+    texts = ['{"a": 1, "a": {"b": 2}}', '{"a": {"b": 1, "b": 2}}']
+    assert parsed(spark, texts, payloads.integer(payloads.member("json.a", "b"))) == [(2,), (2,)]
+
+
 def test_numbers_keep_their_spelling(spark):
     spellings = ["12.50", "1e3", "-0", "12345678.9", "1" * 45, "true"]
     texts = [f'{{"x": "q\\"7\\\\", "y": [-1, false], "a": {each}}}' for each in spellings]

@@ -61,6 +61,15 @@ def test_a_load_stores_complete_rows_once_by_day_and_clustered(spark, given):
     assert values_of(of_day, "case_id") == ["old"]
 
 
+def test_many_copies_of_one_row_are_written_by_several_tasks(given):
+    warehouse = given(*[case("C1")] * 800)
+    for _ in range(2):
+        warehouse.adopt(CASES)
+    sizes = [pq.read_metadata(path).num_rows for path in parquet_files(warehouse.folder.path)]
+    assert sum(sizes) == 800 and max(sizes) < 400
+    assert not warehouse.holds_rows_once(CASES)
+
+
 def test_files_that_arrive_after_a_merge_or_purge_are_read(spark, given):
     warehouse = given(case("C1"))
     extraction.case_status_merge(spark, warehouse)
