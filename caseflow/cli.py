@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-import sys
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime, timezone
 from types import NoneType, UnionType
@@ -86,11 +86,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the query that the arguments name, and print or store its result."""
     options = vars(build_parser().parse_args(arguments))
     query, tables, location, output = (options.pop(name) for name in ("query", "tables", "warehouse", "output"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("caseflow").setLevel(logging.INFO)
     spark = build_session()
     warehouse = Warehouse(spark, location, base=tables)
     result = query(spark, warehouse, **options)
     if not location and warehouse.folder.exists():
-        print(f"Stored in the new warehouse {warehouse.folder.path}", file=sys.stderr)
+        logging.getLogger(__name__).info("Stored in the new warehouse %s", warehouse.folder.path)
     if output:
         result.write.parquet(output)
     else:

@@ -10,7 +10,7 @@ from caseflow.functions.payloads import json_object
 from caseflow.jobs.effects import live_messages, quarantine
 from caseflow.operators.audit import audit_events
 from caseflow.operators.intake import assign_case_ids, intake_answers, parse_applications
-from caseflow.operators.keyed import lacking
+from caseflow.operators.keyed import stacked
 from caseflow.operators.messages import upload_message
 from caseflow.operators.uploads import accepted_files, assess_uploads, with_linked_files
 from caseflow.session import checkpointed, concurrently
@@ -31,10 +31,12 @@ DEFAULT_BUCKET = "gs://documents.example"
 def number_applications(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """The parsed applications, the accepted ones with their ``case_id``. An id, once issued, is kept for good."""
     applications = checkpointed(parse_applications(requests))
-    issued = warehouse.read(ISSUED_IDS)
-    unnumbered = lacking(applications.where(F.isnull("error")), issued, ["request_id"])
-    warehouse.append(ISSUED_IDS, assign_case_ids(unnumbered, warehouse.read(CASES), issued))
-    return applications.join(warehouse.read(ISSUED_IDS).select("request_id", "case_id", "is_new"), "request_id", "left")
+    accepted = applications.where(F.isnull("error"))
+    taken = stacked(warehouse.read(table).select("case_id") for table in (CASES, ISSUED_IDS))
+    retried = warehouse.read(ISSUED_IDS, matching=accepted.select("idempotency_key"))
+    warehouse.append(ISSUED_IDS, assign_case_ids(warehouse.absent(ISSUED_IDS, accepted), taken, retried))
+    issued = warehouse.read(ISSUED_IDS, matching=accepted.select("request_id"))
+    return applications.join(issued.select("request_id", "case_id", "is_new"), "request_id", "left")
 
 
 def open_cases(warehouse: Warehouse, requests: DataFrame) -> DataFrame:

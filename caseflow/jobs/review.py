@@ -22,15 +22,21 @@ DECISIONS = Table(
 )
 # A member hears once of each outcome, however often the origination system repeats it.
 NOTICES = Table(
-    "member_notices", "case_id string, status string, notify_email string, updated_at timestamp", ("case_id", "status")
+    "decision_notices",
+    "case_id string, status string, notify_email string, updated_at timestamp",
+    key=("case_id", "status"),
 )
 CORRECTED_FIELDS = "corrected_fields"
 UNMATCHED_CORRECTIONS = "unmatched_corrections"
 
 
+def _cases_named(warehouse: Warehouse, requests: DataFrame, route: str) -> DataFrame:
+    return warehouse.read(CASES, matching=requests.where(F.col("route") == route).select("case_id"))
+
+
 def apply_reviews(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Record the corrections of each accepted review, audit it and move its case on; refused ones are quarantined."""
-    reviews = checkpointed(parse_reviews(requests, warehouse.read(CASES)))
+    reviews = checkpointed(parse_reviews(requests, _cases_named(warehouse, requests, "review")))
     accepted = reviews.where(F.isnull("error"))
     corrections = accepted.select("*", F.posexplode("corrections").alias("position", "correction")).select(
         derived_id("corr", "request_id", "position").alias("correction_id"),
@@ -56,7 +62,7 @@ def apply_reviews(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
 def apply_decisions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Give each case the last decision on it, from this run or an earlier one, and queue a notice to the member."""
-    cases = warehouse.read(CASES)
+    cases = checkpointed(_cases_named(warehouse, requests, "decision").drop("metadata"))
     callbacks = checkpointed(parse_decisions(requests, cases))
     valid = callbacks.where(F.isnull("error")).select(*DECISIONS.columns)
     earlier = warehouse.read(DECISIONS, matching=valid.select("case_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.text import squeezed
 from caseflow.functions.times import DAY, HOUR, SECOND, floor_time
+from caseflow.jobs.extraction import current_fields
 from caseflow.operators.anomalies import addressed_applications, case_traits
 from caseflow.operators.cases import current_cases
 from caseflow.operators.keyed import lookup, stacked
@@ -151,5 +152,5 @@ def score(model: DataFrame, measured: DataFrame) -> DataFrame:
 
 def score_applications(warehouse: Warehouse) -> DataFrame:
     """Fit and save a model, and return every case with its score, reasons and signals."""
-    measured = checkpointed(signals(*map(warehouse.read, (CASES, AUDIT, DOCUMENTS, FIELDS))))
+    measured = checkpointed(signals(*map(warehouse.read, (CASES, AUDIT, DOCUMENTS)), current_fields(warehouse)))
     return score(warehouse.save(MODEL, fit(measured)), measured).join(measured, "case_id")

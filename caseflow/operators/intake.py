@@ -70,11 +70,12 @@ def _amount() -> Column:
     return F.when(size < 1e-12, "0").when(size < 1e30, digits).try_cast("decimal(38,9)")
 
 
-def assign_case_ids(applications: DataFrame, cases: DataFrame, issued: DataFrame) -> DataFrame:
+def assign_case_ids(applications: DataFrame, taken: DataFrame, issued: DataFrame) -> DataFrame:
     """A ``case_id`` for each accepted application, and whether it ``is_new``.
 
-    New ids continue each year's numbers, in ``cases`` and in the earlier result ``issued``, without gaps and in order
-    of arrival. A request whose idempotency key has been seen gets the id of the key's first request.
+    New ids continue each year's numbers in ``taken`` (``case_id``), without gaps and in order of arrival. A request
+    whose idempotency key has been seen gets the id of the key's first request; ``issued`` holds the results of
+    earlier runs for these keys.
     """
     requests = applications.select("request_id", "received_at", "idempotency_key")
     # A key's owner is the request that was given an id for it in an earlier run, or else its first request.
@@ -85,7 +86,7 @@ def assign_case_ids(applications: DataFrame, cases: DataFrame, issued: DataFrame
         .withColumn("owner", F.coalesce("owner", "request_id"))
         .withColumn("is_new", F.col("owner") == F.col("request_id"))
     )
-    opened = _next_ids(owned.where("is_new"), stacked([cases.select("case_id"), issued.select("case_id")]))
+    opened = _next_ids(owned.where("is_new"), taken)
     owner_ids = stacked([opened, issued.where("is_new")]).select(F.col("request_id").alias("owner"), "case_id")
     return lookup(owned, owner_ids, ["owner"]).select(*requests.columns, "case_id", "is_new")
 

@@ -69,7 +69,9 @@ def limited_to(rows: DataFrame, ids: DataFrame | Sequence[str] | None, column: s
     """The rows with one of ``ids``: a short list, which reaches the scan, or a table of any size. None keeps all."""
     if ids is None:
         return rows
-    return having(rows, ids, [column]) if isinstance(ids, DataFrame) else rows.where(F.col(column).isin(*ids))
+    if isinstance(ids, DataFrame):
+        return having(rows, key_set(ids, column), [column])
+    return rows.where(F.col(column).isin(*ids))
 
 
 def first_by(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -30,7 +30,7 @@ def decision_callback_merge(spark: SparkSession, source: Source, days: Days = No
     """Apply the origination system's approvals and rejections to the cases, and queue notices to the members.
 
     A case's latest decision wins, in whatever order they arrive. Returns one row per decided case, marked
-    ``conflicting`` if it was both approved and rejected. Notices go to ``member_notices`` and bad callbacks to
+    ``conflicting`` if it was both approved and rejected. Notices go to ``decision_notices`` and bad callbacks to
     ``refused_requests``.
     """
     warehouse = warehouse_of(spark, source)

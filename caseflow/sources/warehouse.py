@@ -14,6 +14,7 @@ of one per day, which makes each write all or nothing. Each table takes one writ
 
 from __future__ import annotations
 
+import logging
 import secrets
 from collections.abc import Callable, Collection
 from datetime import date, datetime
@@ -37,6 +38,8 @@ _RELEASED = "_released"
 
 Days = Collection[date] | None
 
+logger = logging.getLogger(__name__)
+
 
 class Warehouse:
     """The tables of the folder ``base`` together with everything that jobs have written under ``location``.
@@ -76,8 +79,11 @@ class Warehouse:
         view.createOrReplaceTempView(table.name)
         return view
 
-    def stream(self, table: Table, files_per_batch: int = 1000) -> DataFrame:
-        """The table's rows and changed rows, each with its ``source_file``: those there now, then those that come."""
+    def stream(self, table: Table, files_per_batch: int = 100_000) -> DataFrame:
+        """The table's rows and changed rows, each with its ``source_file``: those there now, then those that come.
+
+        Every batch looks at stored history, so a backlog is best worked off in few large batches.
+        """
         parts = ",".join(home + part for home in ("", "compacted/*/") for part in ("rows/day=*", "changes"))
         patterns = [(self.folder / table.name / f"{{{parts}}}").path]
         if self.base:
@@ -119,6 +125,7 @@ class Warehouse:
         """Make ``rows``, one per key, the current version of their keys."""
         changes = _dated(table, rows).select(*table.columns).hint("rebalance").withColumn("written_at", F.now())
         _appending(changes).parquet((self._home(table) / "changes").path)
+        logger.info("Updated %s", table.name)
 
     def load(self, table: Table, rows: DataFrame, *tie_breakers: str) -> None:
         """Store in bulk those of ``rows`` that are not stored yet. After that the table is not read from ``base``.
@@ -178,6 +185,7 @@ class Warehouse:
         """Give up a folder of the warehouse whose time is over."""
         self._list_as_released(folder)
         folder.expire()
+        logger.info("Released %s", folder.path)
 
     def released(self) -> list[str]:
         """The folders that have expired or been superseded. Nothing reads them any more, so they may be erased."""
@@ -188,6 +196,7 @@ class Warehouse:
         """Let ``write`` fill the next edition of an export, model or table; returns its path, and releases the last."""
         superseded = next((self.folder / name).editions(), None)
         path = (self.folder / name).publish(write)
+        logger.info("Published %s", path)
         if superseded:
             self._list_as_released(superseded)
         return path
@@ -311,6 +320,7 @@ def _write_rows(home: Folder, table: Table, rows: DataFrame, written_at: Column)
         (home / "rows").publish(stamped.write.parquet)
     else:
         _appending(stamped).partitionBy("day").parquet((home / "rows").path)
+    logger.info("Appended to %s", table.name)
 
 
 def _appending(rows: DataFrame) -> DataFrameWriter:

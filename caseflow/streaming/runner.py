@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caseflow.functions.times import later
-from caseflow.operators.keyed import having, stacked
+from caseflow.functions.times import HOUR, floor_time, later, whole_units_between
+from caseflow.operators.keyed import broadcast_if_small, having, stacked
 from caseflow.session import checkpointed, concurrently
 from caseflow.sources.tables import Table
 from caseflow.sources.warehouse import Warehouse, days_of
@@ -62,7 +62,7 @@ class Rollup:
     """An aggregate by key and time window over a stream whose rows can come late and more than once.
 
     ``history`` describes the rows and is clustered by the key. ``aggregate`` turns distinct rows, of a table or a
-    stream, into those of ``result``. A row's windows extend no further than ``reach`` beyond the row's own day.
+    stream, into those of ``result``. A row's windows extend no further than ``reach`` beyond the row's own hour.
     """
 
     history: Table
@@ -87,14 +87,21 @@ class Rollup:
 
     def _recount(self, warehouse: Warehouse, batch: DataFrame, kept: Column) -> None:
         arrived, time = checkpointed(batch.distinct()), self.history.time
-        ends = F.explode(F.array(later(time, -self.reach), later(time, self.reach)))
-        days = days_of(arrived.select(ends.alias(time)), time)
-        earlier = warehouse.read(self.history, days, matching=arrived.select(*self.history.cluster))
+        near = self._hours_within_reach(arrived)
+        history = warehouse.read(self.history, days_of(near, "hour")).withColumn("hour", floor_time(time, HOUR))
+        earlier = having(history, broadcast_if_small(near), near.columns).drop("hour")
         recounted = self.aggregate(arrived.unionByName(earlier).distinct()).where(kept)
-        # Other windows are unchanged, and those at the edge of the days read would be incomplete.
+        # Other windows are unchanged, and those at the edge of the hours read would be incomplete.
         touched = having(recounted, self.aggregate(arrived), self.result.key)
         concurrently(
             warehouse.spark,
             lambda: warehouse.insert(self.history, arrived),
             lambda: warehouse.update(self.result, touched),
         )
+
+    def _hours_within_reach(self, rows: DataFrame) -> DataFrame:
+        """Each key of ``rows`` with every ``hour`` whose rows can share a window with one of them."""
+        first, last = (floor_time(later(self.history.time, shift), HOUR) for shift in (-self.reach, self.reach))
+        steps = F.explode(F.sequence(F.lit(0), whole_units_between(first, last, HOUR)))
+        hour = later(first, HOUR, F.col("step")).alias("hour")
+        return rows.withColumn("step", steps).select(*self.history.cluster, hour).distinct()

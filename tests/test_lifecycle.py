@@ -10,7 +10,7 @@ from caseflow.jobs.effects import REFUSED_REQUESTS
 from caseflow.jobs.extraction import PENDING_RETRIES
 from caseflow.jobs.review import NOTICES, UNMATCHED_CORRECTIONS
 from caseflow.operators.applicants import case_details
-from caseflow.plans import cases, extraction, intake, quality, review, storage
+from caseflow.plans import cases, extraction, intake, quality, review, sql_of, storage
 from caseflow.plans.audit import audit_completeness, audit_trail, illegal_status_moves
 from caseflow.plans.inputs import OUTSIDE_SERVICE
 from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, FIELDS, MESSAGES, RECORD_TABLES, REQUESTS
@@ -28,7 +28,7 @@ from tests.building import (
     request,
     write_tables,
 )
-from tests.comparing import assert_same_rows, keyed, rows_of, values_of
+from tests.comparing import assert_same_rows, keyed, rows_of, run_sql, values_of
 
 APPLICATION = {"member_id": "M-1", "loan_type": "mortgage", "loan_amount": 250000}
 
@@ -107,6 +107,19 @@ def test_the_whole_run_survives_awkward_tables_and_ignores_requests_that_come_ag
     warehouse = given(*awkward_rows(seed=13))
     first = rows_of(intake.case_lifecycle_run(spark, warehouse))
     stored = {table: rows_of(warehouse.read(table)) for table in (*RECORD_TABLES, MESSAGES)}
+    given_rows = {table: run_sql(warehouse.base, f"FROM {table.name}") for table in RECORD_TABLES}
+
+    def added(table) -> int:
+        identifier = table.columns[0]
+        return len({row[identifier] for row in stored[table]} - {row[identifier] for row in given_rows[table]})
+
+    def expected(stage, condition: str) -> int:
+        return len(run_sql(warehouse.base, f"FROM ({sql_of(stage)}) WHERE {condition}"))
+
+    assert added(CASES) == expected(intake.case_id_assignment, "is_new") > 0
+    assert added(DOCUMENTS) == expected(intake.document_upload, "upload_status = 'success'") > 0
+    assert added(CORRECTIONS) == expected(review.review_submission, "position >= 0") > 0
+
     write_tables(warehouse.base, [row for row in awkward_rows(seed=13) if row.table is REQUESTS])
     assert_same_rows(rows_of(intake.case_lifecycle_run(spark, warehouse)), first)
     for table, rows in stored.items():

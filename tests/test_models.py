@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow import Warehouse
-from caseflow.models import correction_risk, document_types
+from caseflow.models import correction_risk, document_types, fraud
 from caseflow.plans.extraction import document_type_classifier
 from caseflow.plans.quality import correction_risk_model
 from caseflow.plans.security import application_fraud_scores
@@ -135,8 +136,19 @@ def test_a_planted_ring_gets_the_highest_fraud_scores(spark, given):
 
 
 @pytest.mark.parametrize("tables", ["awkward", "empty"])
-def test_every_case_gets_a_finite_fraud_score(spark, folders, tables):
+def test_every_fraud_score_adds_up_how_rare_its_signals_are(spark, folders, tables):
     folder = folders[tables]
     scores = keyed(application_fraud_scores(spark, folder), "case_id")
     assert scores.keys() == {row["case_id"] for row in run_sql(folder, "SELECT case_id FROM loan_cases")}
     assert all(0 <= row["fraud_score"] < 100 for row in scores.values())
+
+    def level(value: float) -> int:
+        return min(math.ceil(16 * math.log2(1 + round(value, 6))), 512)
+
+    for row in scores.values():
+        shares = {
+            signal: sum(level(other[signal]) >= level(row[signal]) for other in scores.values()) / len(scores)
+            for signal in fraud.SIGNALS
+        }
+        assert row["fraud_score"] == pytest.approx(-sum(map(math.log, shares.values())), abs=1e-5)
+        assert set(row["reasons"]) == {signal for signal, share in shares.items() if share <= fraud.REASON_SHARE}
