@@ -24,6 +24,7 @@ _SHARED_OPTIONS = {
     "threshold": "the confidence that separates what passes from what needs a look",
     "model": "plain-text, outside-service, or module:function of a document model",
     "bucket": "the address by which messages name the warehouse's tree of files",
+    "retrain": "fit and save a new model; else use the one that the warehouse has",
     "horizon_days": "look only this many days back from a message for its document's rows",
 }
 
@@ -50,6 +51,8 @@ def _reading(annotation) -> dict:
         return _reading(next(each for each in get_args(annotation) if each is not NoneType))
     if origin in (Sequence, Collection):
         return {**_reading(get_args(annotation)[0]), "nargs": "+"}
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if origin is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
     return {"type": {date: date.fromisoformat, datetime: instant}.get(annotation, annotation)}

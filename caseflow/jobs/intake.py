@@ -12,7 +12,7 @@ from caseflow.operators.audit import audit_events
 from caseflow.operators.intake import assign_case_ids, intake_answers, parse_applications
 from caseflow.operators.keyed import stacked
 from caseflow.operators.messages import upload_message
-from caseflow.operators.uploads import accepted_files, assess_uploads, with_linked_files
+from caseflow.operators.uploads import accepted_files, assess_uploads, with_linked_files, with_predicted_types
 from caseflow.session import checkpointed, concurrently
 from caseflow.sources.document_files import INCOMING, file_path, read_incoming_files, write_files
 from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, MESSAGES, Table
@@ -54,17 +54,21 @@ def open_cases(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return intake_answers(applications)
 
 
-def accept_uploads(warehouse: Warehouse, requests: DataFrame, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+def accept_uploads(
+    warehouse: Warehouse, requests: DataFrame, bucket: str = DEFAULT_BUCKET, predictions: DataFrame | None = None
+) -> DataFrame:
     """Store, record, audit and announce each new file, quarantine refused uploads, and answer each request.
 
     Files go to the warehouse's folder ``files``; ``bucket`` is the address under which the reading service finds
     that folder. An upload may also name a file that was staged there in ``incoming/``. A file is stored before its
-    row and the row before its message, so no step points at a missing one.
+    row and the row before its message, so no step points at a missing one. ``predictions`` (``request_id``,
+    ``predicted_type``) set the types of the uploads that they name.
     """
     root = warehouse.folder / FILES_FOLDER
     if (root / INCOMING).exists():
         requests = with_linked_files(requests, read_incoming_files(warehouse.spark, root.path, bucket))
-    uploads = checkpointed(assess_uploads(requests, warehouse.read(CASES), warehouse.read(DOCUMENTS)))
+    uploads = assess_uploads(requests, warehouse.read(CASES), warehouse.read(DOCUMENTS))
+    uploads = checkpointed(uploads if predictions is None else with_predicted_types(uploads, predictions))
     new = uploads.where(F.col("upload_status") == "success").withColumns(
         {
             "gcs_uri": F.concat(F.lit(f"{bucket}/"), file_path()),

@@ -100,16 +100,18 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def score_fields(warehouse: Warehouse, test_from: datetime) -> DataFrame:
-    """Fit and save a model, score every field with the saved model, and save its quality on the test period.
+def score_fields(warehouse: Warehouse, test_from: datetime, retrain: bool = True) -> DataFrame:
+    """Score every field with the saved model, and save its quality on the test period.
 
-    With nothing to learn from, the risk is one minus the confidence.
+    With ``retrain`` the model is fitted and saved first. If there is nothing to learn from, the risk is one minus
+    the confidence.
     """
     rows = examples(*map(warehouse.read, (FIELDS, CORRECTIONS, AUDIT)), test_from)
     train = rows.where(F.col("split") == "train")
-    if train.isEmpty():
+    if retrain and train.isEmpty():
         scored = rows.withColumn("risk", F.col("doubt"))
     else:
-        scored = score(LogisticRegressionModel.load(warehouse.publish(MODEL, fit(train).save)), rows)
+        path = warehouse.publish(MODEL, fit(train).save) if retrain else (warehouse.folder / MODEL).current()
+        scored = checkpointed(score(LogisticRegressionModel.load(path), rows))
     warehouse.save(QUALITY_REPORT, ranking_quality(scored.where(F.col("split") == "test")))
     return scored.select("extraction_id", "split", "corrected", "risk")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, NGram, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.operators.text_fields import text_uploads
@@ -25,7 +25,7 @@ def examples(requests: DataFrame) -> DataFrame:
     """Each text upload with its ``terms`` and its ``split``, which follows the hash so that equal files share it."""
     declared = F.col("document_type")
     split = (
-        F.when(declared.isNull() | (declared == "unknown"), "unlabelled")
+        F.when(_is_undeclared(), "unlabelled")
         .when(F.sha2("text", 256).rlike("^[012]"), "test")
         .otherwise("train")
     )
@@ -64,13 +64,29 @@ def accuracy_by_type(predictions: DataFrame) -> DataFrame:
     return tested.agg(F.count("*").alias("examples"), (right / F.count("*")).alias("accuracy"))
 
 
-def classify_uploads(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Fit and save a model, predict every text upload's type from the saved model, and save its test accuracy."""
+def classify_uploads(warehouse: Warehouse, requests: DataFrame, retrain: bool = True) -> DataFrame:
+    """Predict every text upload's type from the saved model. With ``retrain``, fit and save it first, and test it."""
+    if not retrain:
+        return predict(_saved_model(warehouse), examples(requests))
     texts = checkpointed(examples(requests))
     train = texts.where(F.col("split") == "train")
     if train.isEmpty():
         return texts.drop("terms").withColumn("predicted_type", F.lit(None).cast("string"))
-    path = warehouse.publish(MODEL, fit(train).save)
-    predictions = predict(PipelineModel.load(path), texts)
+    warehouse.publish(MODEL, fit(train).save)
+    predictions = predict(_saved_model(warehouse), texts)
     warehouse.save(ACCURACY_REPORT, accuracy_by_type(predictions))
     return predictions
+
+
+def inferred_types(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """The saved model's ``predicted_type`` for each ``request_id`` of a text upload that declares no type."""
+    predicted = classify_uploads(warehouse, requests.where(_is_undeclared()), retrain=False)
+    return predicted.select("request_id", "predicted_type")
+
+
+def _saved_model(warehouse: Warehouse) -> PipelineModel:
+    return PipelineModel.load((warehouse.folder / MODEL).current())
+
+
+def _is_undeclared() -> Column:
+    return F.isnull("document_type") | (F.col("document_type") == "unknown")

@@ -150,7 +150,8 @@ def score(model: DataFrame, measured: DataFrame) -> DataFrame:
     )
 
 
-def score_applications(warehouse: Warehouse) -> DataFrame:
-    """Fit and save a model, and return every case with its score, reasons and signals."""
+def score_applications(warehouse: Warehouse, retrain: bool = True) -> DataFrame:
+    """Every case with its score, reasons and signals, by the saved model; ``retrain`` fits and saves it first."""
     measured = checkpointed(signals(*map(warehouse.read, (CASES, AUDIT, DOCUMENTS)), current_fields(warehouse)))
-    return score(warehouse.save(MODEL, fit(measured)), measured).join(measured, "case_id")
+    model = warehouse.save(MODEL, fit(measured)) if retrain else warehouse.saved(MODEL)
+    return score(model, measured).join(measured, "case_id")

@@ -80,6 +80,12 @@ def assess_uploads(requests: DataFrame, cases: DataFrame, documents: DataFrame)
     )
 
 
+def with_predicted_types(uploads: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Give each new document of `assess_uploads` the ``predicted_type`` of its request, if it has one."""
+    chosen = F.when(F.col("upload_status") == "success", F.coalesce("predicted_type", "document_type"))
+    return uploads.join(predictions, "request_id", "left").withColumn("document_type", chosen).drop("predicted_type")
+
+
 def accepted_files(requests: DataFrame, uploads: DataFrame) -> DataFrame:
     """The ids, ``extension`` and ``content`` of the files that `assess_uploads` found to be new, copies included.
 

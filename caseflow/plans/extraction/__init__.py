@@ -16,6 +16,7 @@ from caseflow.operators.rehearsal import rehearsed_fields
 from caseflow.operators.routing import STANDARD_QUOTA, Quota
 from caseflow.plans.inputs import NOW, OUTSIDE_SERVICE, PLAIN_TEXT, Source, document_model, table, warehouse_of
 from caseflow.sources.tables import DOCUMENTS, REQUESTS
+from caseflow.sources.warehouse import Days
 from caseflow.streaming.histories import DEADLINES, start_deadlines
 from caseflow.streaming.validation import start_validation, validated_messages
 from caseflow.streaming.worker import ExtractionWorker
@@ -149,7 +150,7 @@ def case_status_merge(spark: SparkSession, source: Source, threshold: float = RE
     )
 
 
-def text_field_extraction(spark: SparkSession, source: Source) -> DataFrame:
+def text_field_extraction(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
     """Read the labelled lines of uploaded text files as fields, and set the files that are not text aside.
 
     Returns one row per ``Label: value`` line of each whole file. Files that are not UTF-8 go to
@@ -157,7 +158,7 @@ def text_field_extraction(spark: SparkSession, source: Source) -> DataFrame:
     `caseflow.jobs.reading.read_text_uploads`.
     """
     warehouse = warehouse_of(spark, source)
-    return reading.read_text_uploads(warehouse, warehouse.read(REQUESTS))
+    return reading.read_text_uploads(warehouse, warehouse.read(REQUESTS, days))
 
 
 def scanned_document_extraction(
@@ -167,6 +168,7 @@ def scanned_document_extraction(
     requests_per_minute: int = STANDARD_QUOTA.requests,
     pages_per_minute: int = STANDARD_QUOTA.pages,
     minutes: int | None = None,
+    days: Days = None,
 ) -> DataFrame:
     """Read fields, confidences and positions from the uploads with a document model, in minutes that fit its quota.
 
@@ -177,15 +179,15 @@ def scanned_document_extraction(
     if model == OUTSIDE_SERVICE:
         raise ValueError("Name the function that calls the service, as module:function")
     warehouse = warehouse_of(spark, source)
-    requests, quota = warehouse.read(REQUESTS), Quota(requests_per_minute, pages_per_minute)
+    requests, quota = warehouse.read(REQUESTS, days), Quota(requests_per_minute, pages_per_minute)
     return reading.read_uploads_with_model(warehouse, requests, model, document_model(model), quota, minutes)
 
 
-def document_type_classifier(spark: SparkSession, source: Source) -> DataFrame:
+def document_type_classifier(spark: SparkSession, source: Source, days: Days = None, retrain: bool = True) -> DataFrame:
     """Learn document types from the text of labelled uploads, so that unlabelled ones can be routed.
 
     Three sixteenths of the labelled files, chosen by their hash, are held out for testing. Returns one row per text
     upload with its ``predicted_type``. Saves ``models/document_types`` and the report ``document_type_accuracy``.
     """
     warehouse = warehouse_of(spark, source)
-    return classify_uploads(warehouse, warehouse.read(REQUESTS))
+    return classify_uploads(warehouse, warehouse.read(REQUESTS, days), retrain)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.jobs.intake import DEFAULT_BUCKET, accept_uploads, number_applications, open_cases
+from caseflow.models.document_types import inferred_types
 from caseflow.operators import intake, uploads
 from caseflow.plans.inputs import PLAIN_TEXT, Source, document_model, table, tables, warehouse_of
 from caseflow.sources.tables import CASES, CHATS, DOCUMENTS, REQUESTS
@@ -38,15 +39,19 @@ def case_id_assignment(spark: SparkSession, source: Source, days: Days = None) -
     return numbered.where(F.isnull("error")).select("request_id", "case_id", "is_new")
 
 
-def document_upload(spark: SparkSession, source: Source, days: Days = None, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+def document_upload(
+    spark: SparkSession, source: Source, days: Days = None, bucket: str = DEFAULT_BUCKET, infer_types: bool = False
+) -> DataFrame:
     """Store, record and announce uploaded files, unless their case is unknown or already has the same bytes.
 
     Files are told apart by their SHA-256. Returns one row per upload request with its ``upload_status``. A new file
     goes to ``files/cases/<case>/``, and gets a document row, an upload message and an audit event; refusals go to
-    ``refused_requests``.
+    ``refused_requests``. With ``infer_types``, the saved classifier names the type of a text file whose sender did
+    not.
     """
     warehouse = warehouse_of(spark, source)
-    return accept_uploads(warehouse, warehouse.read(REQUESTS, days), bucket)
+    requests = warehouse.read(REQUESTS, days)
+    return accept_uploads(warehouse, requests, bucket, inferred_types(warehouse, requests) if infer_types else None)
 
 
 def case_lifecycle_run(

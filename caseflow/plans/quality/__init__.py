@@ -105,11 +105,13 @@ def document_kpi_report(spark: SparkSession, source: Source) -> DataFrame:
     return reports.document_kpis(*tables(spark, source, DOCUMENTS, FIELDS))
 
 
-def correction_risk_model(spark: SparkSession, source: Source, test_from: date = TODAY.replace(day=1)) -> DataFrame:
+def correction_risk_model(
+    spark: SparkSession, source: Source, test_from: date = TODAY.replace(day=1), retrain: bool = True
+) -> DataFrame:
     """Learn from past reviews how likely each field is to be wrong, so that officers look there first.
 
     Fields of reviewed cases train the model if they were read before ``test_from``, and test it otherwise. Returns
     every field with its ``risk``. Saves ``models/correction_risk`` and ``correction_risk_quality``, which compares it
     with ranking by confidence alone.
     """
-    return score_fields(warehouse_of(spark, source), midnight(test_from))
+    return score_fields(warehouse_of(spark, source), midnight(test_from), retrain)

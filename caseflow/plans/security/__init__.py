@@ -117,13 +117,13 @@ def linked_application_groups(spark: SparkSession, source: Source) -> DataFrame:
     return anomalies.linked_groups(*tables(spark, source, CASES, DOCUMENTS))
 
 
-def application_fraud_scores(spark: SparkSession, source: Source) -> DataFrame:
+def application_fraud_scores(spark: SparkSession, source: Source, retrain: bool = True) -> DataFrame:
     """Score each case by how unusual its amount, timing, contacts, address and documents are, and say why.
 
     There are no fraud labels to learn from, so a high score asks for a look and proves nothing. Returns one row per
     case with its ``fraud_score``, ``reasons`` and signals, and saves ``models/fraud``.
     """
-    return score_applications(warehouse_of(spark, source))
+    return score_applications(warehouse_of(spark, source), retrain)
 
 
 def masked_case_view(spark: SparkSession, source: Source) -> DataFrame:

@@ -34,6 +34,10 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """Just the table's columns of ``rows``, in its order and with its types. Nulls are not checked."""
+        return rows.to(self.schema.toNullable())
+
     def first_missing(self) -> Column:
         """The name of a row's first required column that is null; null for a complete row."""
         return F.coalesce(*[F.when(F.isnull(field.name), field.name) for field in self.schema if not field.nullable])

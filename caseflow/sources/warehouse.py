@@ -71,7 +71,7 @@ class Warehouse:
             since: Only the rows from this UTC day on; the files of earlier days are not opened.
             as_of: Leave out whatever was written later. It cannot reach back beyond the last compaction.
         """
-        return self._current(table, days, matching, since, as_of).select(*table.columns)
+        return table.conformed(self._current(table, days, matching, since, as_of))
 
     def create_view(self, table: Table) -> DataFrame:
         """Name the table, as it stands now, for Spark SQL. Filters on its extra column ``day`` skip whole folders."""
@@ -123,7 +123,7 @@ class Warehouse:
 
     def update(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the current version of their keys."""
-        changes = _dated(table, rows).select(*table.columns).hint("rebalance").withColumn("written_at", F.now())
+        changes = table.conformed(rows).hint("rebalance").withColumn("written_at", F.now())
         _appending(changes).parquet((self._home(table) / "changes").path)
         logger.info("Updated %s", table.name)
 
@@ -334,7 +334,7 @@ def _partitioning(table: Table) -> list[str]:
 
 def _dated(table: Table, rows: DataFrame) -> DataFrame:
     """The table's columns with their declared types, and the ``day`` by which it is split."""
-    typed = rows.to(table.schema.toNullable())
+    typed = table.conformed(rows)
     return typed.withColumn("day", utc_day(table.time)) if table.time else typed
 
 

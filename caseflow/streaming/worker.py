@@ -102,9 +102,7 @@ class ExtractionWorker:
         waiting, given_up = F.col("result") == "EXTRACTING", F.col("result") == "DEAD_LETTER"
         work = queue.where(waiting).drop("result", "attempts")
         since = self._first_day(work)
-        if self.model:
-            earlier = warehouse.read(REPLIES, since=since)
-            read_stored_documents(warehouse, work, earlier, self.model, self.bucket, self.policy)
+        concurrently(warehouse.spark, lambda: self._mark_cases(work), lambda: self._read_files(work, since))
         replies = warehouse.read(REPLIES, since=since)
         results = checkpointed(extraction.work_results(work, replies, self.threshold, self.policy))
         extracted = results.where(F.isnotnull("avg_confidence")).withColumn("body", extraction.completion_message())
@@ -114,7 +112,7 @@ class ExtractionWorker:
             warehouse.spark,
             lambda: warehouse.insert(FIELDS, extraction.field_rows(extracted)),
             lambda: change_document_statuses(warehouse, statuses, since),
-            lambda: self._change_cases(work, extracted, since),
+            lambda: self._change_cases(extracted, since),
             lambda: warehouse.insert(DEAD_LETTERS, results.where(given_up).withColumnRenamed("error_message", "error")),
         )
         concurrently(
@@ -167,10 +165,17 @@ class ExtractionWorker:
         days = [] if self.horizon_days is None else days_of(messages, "published_at")
         return min(days) - timedelta(self.horizon_days) if days else None
 
-    def _change_cases(self, work: DataFrame, extracted: DataFrame, since: date | None) -> None:
+    def _read_files(self, work: DataFrame, since: date | None) -> None:
+        if self.model:
+            earlier = self.warehouse.read(REPLIES, since=since)
+            read_stored_documents(self.warehouse, work, earlier, self.model, self.bucket, self.policy)
+
+    def _mark_cases(self, work: DataFrame) -> None:
         if self.marks_extracting:
             begun = F.lit("EXTRACTING").alias("new_status"), F.min("published_at").alias("changed_at")
             change_case_statuses(self.warehouse, work.groupBy("case_id").agg(*begun), only_from="SUBMITTED")
+
+    def _change_cases(self, extracted: DataFrame, since: date | None) -> None:
         # A document of an earlier batch may have finished later than this batch's, so those count as well.
         finished = stacked([extracted, self.warehouse.read(RESULTS, matching=extracted.select("case_id"), since=since)])
         changes = extraction.case_changes(finished.where(F.isnotnull("avg_confidence")), self.threshold)

@@ -24,6 +24,7 @@ def test_options_are_read_by_the_types_of_the_query_parameters():
     assert options("cases_of_day", "--day", "2025-01-02").day == date(2025, 1, 2)
     assert options("confidence_threshold_sweep", "--percents", "60", "99").percents == [60, 99]
     assert options("extraction_worker_stream", "--threshold", "0.9").threshold == 0.9
+    assert options("application_fraud_scores", "--no-retrain").retrain is False
     assert options("audit_trail").case_ids is None
 
 

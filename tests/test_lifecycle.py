@@ -13,7 +13,7 @@ from caseflow.operators.applicants import case_details
 from caseflow.plans import cases, extraction, intake, quality, review, sql_of, storage
 from caseflow.plans.audit import audit_completeness, audit_trail, illegal_status_moves
 from caseflow.plans.inputs import OUTSIDE_SERVICE
-from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, FIELDS, MESSAGES, RECORD_TABLES, REQUESTS
+from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, DOCUMENTS, FIELDS, MESSAGES, RECORD_TABLES, REQUESTS
 from tests.awkward import awkward_rows
 from tests.building import (
     announcement,

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from caseflow import Warehouse
 from caseflow.models import correction_risk, document_types, fraud
 from caseflow.plans.extraction import document_type_classifier
+from caseflow.plans.intake import document_upload
 from caseflow.plans.quality import correction_risk_model
 from caseflow.plans.security import application_fraud_scores
 from caseflow.sources.tables import REQUESTS
-from tests.building import at, case, correction, document, event, field, request
+from tests.building import at, case, correction, document, event, field, request, write_tables
 from tests.comparing import assert_same_rows, keyed, rows_of, run_sql, values_of
 
 FIELD_LABELS = """
@@ -83,6 +84,20 @@ def test_the_classifier_copes_with_one_wordless_example_or_none(spark, given, de
     assert values_of(document_type_classifier(spark, warehouse), "predicted_type") == [predicted]
 
 
+def test_the_saved_classifier_types_the_uploads_that_declare_none(spark, given):
+    def upload(request_id: int, text: str, declared: str | None):
+        return request(request_id, route="upload", case_id="C1", content=text.encode(), document_type=declared)
+
+    wording = {"paystub": "Gross Pay and Net Pay", "passport": "Nationality and Place of Birth"}
+    warehouse = given(case("C1"), *[upload(None, f"{wording[name]} {n}", name) for name in wording for n in range(9)])
+    with pytest.raises(FileNotFoundError):
+        document_upload(spark, warehouse, infer_types=True)
+    document_type_classifier(spark, warehouse)
+    write_tables(warehouse.base, [upload(1, "Net Pay", None), upload(2, "Birth", "unknown"), upload(3, "Pay", "w2")])
+    answers = document_upload(spark, warehouse, infer_types=True).where("request_id <= 3")
+    assert values_of(answers, "request_id", "document_type") == [(1, "paystub"), (2, "passport"), (3, "w2")]
+
+
 def test_correction_risk_is_calibrated_and_ranks_as_well_as_confidence(spark, folders):
     warehouse = Warehouse(spark, base=folders["large"])
     doubts = run_sql(
@@ -113,6 +128,8 @@ def test_the_risk_model_copes_with_a_single_label(spark, given, corrections):
         field(extracted_at=at(days=-90), confidence=None), event(event_type="REVIEW_COMPLETED"), *corrections
     )
     assert values_of(correction_risk_model(spark, warehouse), "split", "risk") == [("train", len(corrections))]
+    write_tables(warehouse.base, [correction()])
+    assert values_of(correction_risk_model(spark, warehouse, retrain=False), "risk") == [len(corrections)]
 
 
 def test_a_planted_ring_gets_the_highest_fraud_scores(spark, given):
@@ -129,7 +146,9 @@ def test_a_planted_ring_gets_the_highest_fraud_scores(spark, given):
             document(case_id=case_id, file_hash_sha256=own),
             field(case_id=case_id, confidence=dice.uniform(0.8, 1)),
         ]
-    scores = sorted(rows_of(application_fraud_scores(spark, given(*rows))), key=lambda row: -row["fraud_score"])
+    warehouse = given(*rows)
+    scores = sorted(rows_of(application_fraud_scores(spark, warehouse)), key=lambda row: -row["fraud_score"])
+    assert_same_rows(rows_of(application_fraud_scores(spark, warehouse, retrain=False)), scores)
     for row in scores[:4]:
         assert row["case_id"].startswith("ring")
         assert {"shared_contact", "shared_file", "address_burst"} <= set(row["reasons"])
