@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions import payloads
 from caseflow.functions.times import utc_day
-from caseflow.operators.audit import of_type
 from caseflow.operators.corrections import UNKNOWN_EXTRACTION
 from caseflow.operators.keyed import broadcast_if_small, having, stacked
 from caseflow.session import checkpointed
 from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, DOCUMENTS, FIELDS, Table
 
+# The columns by which each table points at a case, a document or a field. An upload event names its document in JSON.
+FOREIGN_KEYS = {
+    DOCUMENTS: ["case_id"],
+    FIELDS: ["case_id", "document_id"],
+    CORRECTIONS: ["case_id", "document_id", "extraction_id"],
+    AUDIT: ["case_id", "document_id"],
+}
+
 
 def table_health(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Per table: rows, exact copies, ids shared by different rows, and the oldest and newest time."""
@@ -74,23 +81,19 @@ def orphans(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
     The distinct ids are checked first. Only the few rows that hold a missing one are then shuffled to be counted.
     """
-    uploads = payloads.with_json(of_type(tables[AUDIT], "DOCUMENT_UPLOADED"), "payload", "document_id")
-    relationships = [
-        *[(child, tables[child], CASES) for child in (DOCUMENTS, FIELDS, CORRECTIONS, AUDIT)],
-        *[(child, tables[child], DOCUMENTS) for child in (FIELDS, CORRECTIONS)],
-        (AUDIT, uploads.withColumn("document_id", payloads.string("json.document_id")), DOCUMENTS),
-        (CORRECTIONS, tables[CORRECTIONS].where(F.col("extraction_id") != UNKNOWN_EXTRACTION), FIELDS),
-    ]
-
-    def ids_of(parent: Table) -> list[Column]:
-        return [F.lit(parent.columns[0]).alias("reference"), F.col(parent.columns[0]).alias("missing_id")]
-
+    upload_payload = F.when(F.col("event_type") == "DOCUMENT_UPLOADED", F.col("payload"))
+    events = payloads.with_json(tables[AUDIT].withColumn("payload", upload_payload), "payload", "document_id")
+    pointing = {
+        **tables,
+        AUDIT: events.withColumn("document_id", payloads.string("json.document_id")),
+        CORRECTIONS: tables[CORRECTIONS].replace(UNKNOWN_EXTRACTION, None, "extraction_id"),
+    }
     pointer = ["reference", "missing_id"]
     children = stacked(
-        rows.select(F.lit(child.name).alias("child_table"), *ids_of(parent), *child.key)
-        for child, rows, parent in relationships
+        pointing[child].unpivot(list(child.key), columns, *pointer).withColumn("child_table", F.lit(child.name))
+        for child, columns in FOREIGN_KEYS.items()
     ).where(F.isnotnull("missing_id"))
-    parents = stacked(tables[parent].select(*ids_of(parent)) for parent in (CASES, DOCUMENTS, FIELDS))
+    parents = stacked(tables[parent].unpivot([], parent.key[0], *pointer) for parent in (CASES, DOCUMENTS, FIELDS))
     seen = stacked([children, parents]).groupBy(*pointer).agg(F.bool_or(F.isnull("child_table")).alias("exists"))
     missing = checkpointed(seen.where(~F.col("exists")).select(*pointer))
     orphaned = having(children, broadcast_if_small(missing), pointer).distinct()
