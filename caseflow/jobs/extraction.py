@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,6 @@ def reextract(warehouse: Warehouse, threshold: float = REVIEW_THRESHOLD) -> Data
     return asked
 
 
-def current_fields(warehouse: Warehouse, days: Days = None) -> DataFrame:
+def current_fields(warehouse: Warehouse, days: Days = None, since: date | None = None) -> DataFrame:
     """The stored fields, of each document's latest version only."""
-    return extraction.latest_version_fields(warehouse.read(FIELDS, days), warehouse.read(FIELD_VERSIONS))
+    return extraction.latest_version_fields(warehouse.read(FIELDS, days, since=since), warehouse.read(FIELD_VERSIONS))

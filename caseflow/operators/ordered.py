@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,22 @@ _GROUP_LIMIT = 100_000
 _MOST_SLICED_GROUPS = 4096
 
 
+class Measure(Protocol):
+    """A window function that can be worked out slice by slice."""
+
+    def over(self, window: WindowSpec) -> Column:
+        """The measure within one ordered window, which is a whole group or a slice of one."""
+
+    def of_slice(self) -> Column:
+        """Aggregate: all that other slices need to know about this one."""
+
+    def carried(self, of_slice: Column, slices: WindowSpec) -> Column:
+        """What a slice takes over from the others, given `of_slice` for each in the ordered window ``slices``."""
+
+    def combined(self, own: Column, carried: Column) -> Column:
+        """A row's final value, from the one within its slice and what the slice took over."""
+
+
 @dataclass(frozen=True)
 class RunningSum:
     """The sum of a non-null ``value`` from the start of the group through the row."""
@@ -78,9 +95,6 @@ class Previous:
         return F.coalesce(own, carried)
 
 
-Measure = RunningSum | GroupSum | Previous
-
-
 def position() -> RunningSum:
     """The row's place in its group, from 1, as a 64-bit number."""
     return RunningSum(F.lit(1))
@@ -120,6 +134,7 @@ def _large_groups(rows: DataFrame, by: Sequence[str]) -> list[int]:
 def _over_slices(
     rows: DataFrame, group: Column, order: Sequence[Column | str], measures: Mapping[str, Measure]
 ) -> DataFrame:
+    """Sort the rows over all tasks, and treat each task's part of a group as one slice."""
     # A sort samples its ranges anew each time it runs; the checkpoint fixes which slice a row belongs to.
     ranged = rows.withColumn("_group", group).orderBy("_group", *order)
     sliced = checkpointed(

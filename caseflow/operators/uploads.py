@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,23 +48,13 @@ def assess_uploads(requests: DataFrame, cases: DataFrame, documents: DataFrame)
     ).withColumn("own_id", _own_id())
     uploads = checkpointed(uploads)
     named = key_set(uploads, "case_id")
+    checked = flagged(uploads, having(cases, named, ["case_id"]), ["case_id"], "case_known")
+    originals = _originals(having(documents, named, ["case_id"]), uploads)
 
-    stored = having(documents, named, ["case_id"]).select(*SAME_FILE, "uploaded_at", "document_id")
-    originals = (
-        stacked([stored, uploads.select(*SAME_FILE, *ARRIVAL, "own_id")])
-        .groupBy(*SAME_FILE)
-        .agg(
-            F.min_by("document_id", F.when(F.isnotnull("document_id"), F.struct("uploaded_at", "document_id"))).alias(
-                "stored_id"
-            ),
-            F.min_by("own_id", F.when(F.isnotnull("own_id"), F.struct(*ARRIVAL))).alias("first_id"),
-        )
-    )
     original = F.coalesce("stored_id", "first_id")
     has_file = F.col("case_known") & F.isnotnull("file_hash_sha256")
     is_new = has_file & (original == F.col("own_id"))
     status = F.when(is_new, "success").when(has_file, "duplicate").when(F.col("case_known"), "no_file")
-    checked = flagged(uploads, having(cases, named, ["case_id"]), ["case_id"], "case_known")
     return lookup(checked, originals, SAME_FILE).select(
         "request_id",
         "case_id",
@@ -80,6 +72,20 @@ def assess_uploads(requests: DataFrame, cases: DataFrame, documents: DataFrame)
     )
 
 
+def _originals(documents: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Per file of a case: the ``stored_id`` of its earliest document and the ``first_id`` of its earliest upload."""
+
+    def earliest(column: str, order: Sequence[str]) -> Column:
+        return F.min_by(column, F.when(F.isnotnull(column), F.struct(*order)))
+
+    stored_order = ("uploaded_at", "document_id")
+    return (
+        stacked([documents.select(*SAME_FILE, *stored_order), uploads.select(*SAME_FILE, *ARRIVAL, "own_id")])
+        .groupBy(*SAME_FILE)
+        .agg(earliest("document_id", stored_order).alias("stored_id"), earliest("own_id", ARRIVAL).alias("first_id"))
+    )
+
+
 def with_predicted_types(uploads: DataFrame, predictions: DataFrame) -> DataFrame:
     """Give each new document of `assess_uploads` the ``predicted_type`` of its request, if it has one."""
     chosen = F.when(F.col("upload_status") == "success", F.coalesce("predicted_type", "document_type"))

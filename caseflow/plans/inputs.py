@@ -7,7 +7,9 @@ from datetime import date, datetime, timezone
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caseflow.functions.times import midnight
 from caseflow.jobs.extraction import current_fields
 from caseflow.models.plain_text import plain_text_model
 from caseflow.operators.scans import DocumentModel
@@ -34,11 +36,19 @@ def warehouse_of(spark: SparkSession, source: Source, copied: Sequence[Table] =
     return warehouse
 
 
-def table(spark: SparkSession, source: Source, wanted: Table, days: Days = None) -> DataFrame:
-    """One table of the source, or some of its days. Fields that a later reading has replaced are left out."""
+def table(
+    spark: SparkSession, source: Source, wanted: Table, days: Days = None, since: date | None = None
+) -> DataFrame:
+    """One table of the source: all of it, some UTC ``days``, or the days from ``since`` on.
+
+    Fields that a later reading has replaced are left out. A table whose copies a load has dropped is vouched for, so
+    that reports do not shuffle all of it to look for them again.
+    """
     if not isinstance(source, Warehouse):
-        return read_table(spark, source, wanted, days)
-    return _vouched(source, wanted, current_fields(source, days) if wanted == FIELDS else source.read(wanted, days))
+        rows = read_table(spark, source, wanted, days)
+        return rows if since is None else rows.where(F.col(wanted.time) >= midnight(since))
+    rows = current_fields(source, days, since) if wanted == FIELDS else source.read(wanted, days, since=since)
+    return wanted.vouch_for(rows) if source.holds_rows_once(wanted) else rows
 
 
 def recent(spark: SparkSession, source: Source, wanted: Table, since: date | datetime) -> DataFrame:
@@ -46,10 +56,8 @@ def recent(spark: SparkSession, source: Source, wanted: Table, since: date | dat
 
     A filter on a time column cannot rule out the warehouse's day folders, so the earlier days are left out here.
     """
-    if not isinstance(source, Warehouse):
-        return read_table(spark, source, wanted)
     first_day = since.astimezone(timezone.utc).date() if isinstance(since, datetime) else since
-    return _vouched(source, wanted, source.read(wanted, since=first_day))
+    return table(spark, source, wanted, since=first_day)
 
 
 def tables(spark: SparkSession, source: Source, *wanted: Table) -> list[DataFrame]:
@@ -62,8 +70,3 @@ def document_model(name: str) -> DocumentModel | None:
     if name == OUTSIDE_SERVICE:
         return None
     return plain_text_model() if name == PLAIN_TEXT else resolve_name(name)
-
-
-def _vouched(warehouse: Warehouse, wanted: Table, rows: DataFrame) -> DataFrame:
-    """A load drops a table's copies once, so that reports need not shuffle the whole table to do it again."""
-    return wanted.vouch_for(rows) if warehouse.holds_rows_once(wanted) else rows

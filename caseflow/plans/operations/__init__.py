@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,22 +54,22 @@ def case_log_trace(
     return logs.case_traces(table(spark, source, LOGS), limit, case_ids, document_ids)
 
 
-def service_health_alerts(spark: SparkSession, source: Source) -> DataFrame:
+def service_health_alerts(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
     """Work out each service's hourly error rate and exact latency percentiles, and the alerts that they raise.
 
     Returns one row per service and hour with its ``alerts`` and their ``level``;
-    `caseflow.operators.monitoring.ALERT_RULES` holds the limits.
+    `caseflow.operators.monitoring.ALERT_RULES` holds the limits. ``days`` limits the log that is read.
     """
-    return monitoring.service_health(table(spark, source, LOGS))
+    return monitoring.service_health(table(spark, source, LOGS, days))
 
 
-def latency_percentiles_approx(spark: SparkSession, source: Source) -> DataFrame:
+def latency_percentiles_approx(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
     """Estimate each service's daily and overall latency percentiles cheaply, for dashboards.
 
     Returns one row per service and day, and one for the period ``all``. An estimate is a real latency within a
-    twentieth of a percentile of the true one.
+    twentieth of a percentile of the true one. ``days`` limits the log that is read.
     """
-    return monitoring.approximate_latencies(table(spark, source, LOGS))
+    return monitoring.approximate_latencies(table(spark, source, LOGS, days))
 
 
 def processing_throughput(spark: SparkSession, source: Source) -> DataFrame:
@@ -111,13 +111,13 @@ def slot_utilization(spark: SparkSession, source: Source, slots: int = monitorin
     return monitoring.slot_utilization(table(spark, source, QUERY_HISTORY), slots)
 
 
-def kpi_scorecard(spark: SparkSession, source: Source) -> DataFrame:
+def kpi_scorecard(spark: SparkSession, source: Source, since: date | None = None) -> DataFrame:
     """Hold the whole service against its targets for speed, quality, compliance, availability and cost.
 
     Returns one row per indicator with its ``value``, its ``target`` and whether that is ``met``;
-    `caseflow.operators.scorecard.TARGETS` lists them.
+    `caseflow.operators.scorecard.TARGETS` lists them. With ``since``, only what happened from that day on counts.
     """
-    return scorecard({each: table(spark, source, each) for each in SCORECARD_TABLES})
+    return scorecard({each: table(spark, source, each, since=since) for each in SCORECARD_TABLES})
 
 
 def operations_incidents(spark: SparkSession, source: Source, limits: Mapping[str, float] | None = None) -> DataFrame:

@@ -59,6 +59,7 @@ class Table:
         return rows.schema[self.key[0]].metadata.get(_WITHOUT_COPIES) == self.name
 
 
+# One loan application. Ids have been issued twice, so the id alone does not identify a row.
 CASES = Table(
     "loan_cases",
     """case_id string not null, member_id string not null, loan_type string not null,
@@ -69,6 +70,7 @@ CASES = Table(
     time="created_at",
     cluster=("status", "loan_type"),
 )
+# One uploaded file; ``gcs_uri`` is where its bytes are.
 DOCUMENTS = Table(
     "case_documents",
     """document_id string not null, case_id string not null, document_type string not null,
@@ -78,6 +80,7 @@ DOCUMENTS = Table(
     time="uploaded_at",
     cluster=("case_id", "document_type"),
 )
+# One value read from a document, with the reader's confidence from 0 to 1. By far the longest table.
 FIELDS = Table(
     "extracted_fields",
     """extraction_id string not null, case_id string not null, document_id string not null,
@@ -87,6 +90,7 @@ FIELDS = Table(
     time="extracted_at",
     cluster=("case_id", "field_name"),
 )
+# One officer's change to a field. ``extraction_id`` is ``unknown`` where the field was given by name only.
 CORRECTIONS = Table(
     "field_corrections",
     """correction_id string not null, extraction_id string not null, case_id string not null,
@@ -95,6 +99,7 @@ CORRECTIONS = Table(
     key=("correction_id", "review_timestamp"),
     time="review_timestamp",
 )
+# One business event, with its details as JSON in ``payload``.
 AUDIT = Table(
     "audit_log",
     """event_id string not null, case_id string, event_type string not null, actor string not null,
@@ -105,12 +110,14 @@ AUDIT = Table(
 )
 RECORD_TABLES = (CASES, DOCUMENTS, FIELDS, CORRECTIONS, AUDIT)
 
+# One member in the core banking system.
 MEMBERS = Table(
     "member_profiles",
     """member_id string not null, first_name string, last_name string, date_of_birth date, ssn string,
     address string, accounts array<struct<account_type: string, balance: decimal(18,2)>>""",
     key=("member_id",),
 )
+# One call to the case service; ``route`` is create, upload, review or decision, and uploads carry ``content``.
 REQUESTS = Table(
     "api_requests",
     """request_id bigint not null, received_at timestamp not null, route string not null, case_id string,
@@ -119,6 +126,7 @@ REQUESTS = Table(
     key=("request_id",),
     time="received_at",
 )
+# One delivery of a message that announces an upload, on the live topic or as a dead letter.
 MESSAGES = Table(
     "upload_messages",
     "message_id bigint not null, published_at timestamp not null, topic string not null, body string",
@@ -128,6 +136,7 @@ MESSAGES = Table(
 )
 ENTITIES = """array<struct<entity_type: string, mention_text: string, confidence: double,
     page_refs: array<struct<page: bigint, vertices: array<struct<x: int, y: int>>>>>>"""
+# One answer of the document-reading service; ``outcome`` is ok, transient or permanent.
 REPLIES = Table(
     "processor_replies",
     f"""call_id bigint not null, replied_at timestamp not null, document_id string not null,
@@ -135,6 +144,7 @@ REPLIES = Table(
     key=("call_id",),
     time="replied_at",
 )
+# One call of the chat agent, with ``params`` as the member typed them.
 CHATS = Table(
     "chat_requests",
     """request_id bigint not null, received_at timestamp not null, session_id string, intent string, tag string,
@@ -142,6 +152,7 @@ CHATS = Table(
     key=("request_id",),
     time="received_at",
 )
+# One log entry of the api, webhook, worker or processor service.
 LOGS = Table(
     "service_logs",
     """log_id bigint not null, logged_at timestamp not null, service string not null, severity string,
@@ -149,6 +160,7 @@ LOGS = Table(
     key=("log_id",),
     time="logged_at",
 )
+# One query that an analyst or a service sent to the lender's SQL warehouse.
 QUERY_HISTORY = Table(
     "query_history",
     """job_id bigint not null, creation_time timestamp not null, user_email string, query_text string,

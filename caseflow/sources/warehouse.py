@@ -114,7 +114,7 @@ class Warehouse:
         return lacking(rows, present, table.key)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows that are known to be new."""
+        """Add rows that are known to be new. Small days share a writing task, and a large day is split over many."""
         _write_rows(self._home(table), table, _dated(table, rows).hint("rebalance", *_partitioning(table)), F.now())
 
     def insert(self, table: Table, rows: DataFrame) -> None:
@@ -167,6 +167,7 @@ class Warehouse:
 
         def write(edition: str) -> None:
             new_home = Folder(self.spark, edition)
+            # These rows are not new, so they are stamped as having always been there.
             _write_rows(new_home, table, _ranged(table, rows), written_at=F.timestamp_seconds(F.lit(0)))
             new_home.mark(_LOADED)
 
@@ -220,6 +221,7 @@ class Warehouse:
         since: date | None = None,
         as_of: datetime | None = None,
     ) -> DataFrame:
+        """`read`, with the column ``day``. Each part is filtered first; then changes replace the rows they concern."""
         parts = self._parts(table, days, as_of)
         if not parts:
             return _dated(table, _no_rows(self.spark, table.schema))

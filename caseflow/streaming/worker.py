@@ -115,6 +115,7 @@ class ExtractionWorker:
             lambda: self._change_cases(extracted, since),
             lambda: warehouse.insert(DEAD_LETTERS, results.where(given_up).withColumnRenamed("error_message", "error")),
         )
+        # Completion is announced only once everything that it speaks of is stored.
         concurrently(
             warehouse.spark,
             lambda: warehouse.insert(COMPLETIONS, extracted),
@@ -129,6 +130,7 @@ class ExtractionWorker:
         return last_by(everything, DOCUMENT, ["published_at"]).drop("published_at")
 
     def _enqueue(self, messages: DataFrame) -> None:
+        """Queue each document that is neither queued nor finished, or whose dead letter has been replayed since."""
         warehouse, queue = self.warehouse, self._queue()
         named, since = messages.select(*DOCUMENT), self._first_day(messages)
         finished = (

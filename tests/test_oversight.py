@@ -105,6 +105,13 @@ def test_slot_time_is_spread_over_the_hours_in_which_a_query_ran(spark, given):
     ]
 
 
+def test_the_scorecard_can_leave_out_the_past(spark, given):
+    warehouse = given(log(http_status=500, logged_at=at(days=-1)), log(http_status=200))
+    for source in (warehouse, warehouse.base):
+        known = operations.kpi_scorecard(spark, source, since=TODAY).where("value IS NOT NULL")
+        assert values_of(known, "indicator", "value", "met") == [("api_availability", 1.0, True)]
+
+
 def test_a_stored_file_is_billed_again_in_later_months(spark, given):
     warehouse = given(document(file_size_bytes=100 * 10**9, uploaded_at=at(days=-40)), log(http_status=200))
     bill = operations.itemised_bill(spark, warehouse, prices={"api_requests": 2})
