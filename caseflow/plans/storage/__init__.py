@@ -72,7 +72,7 @@ def compact_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Rewrite the tables in which changes or small writes have piled up, so that they read as plain scans again.
 
     Run it now and then while no other job writes. The files that it replaces are released, not erased. Returns each
-    such table's number of rows.
+    such table's number of rows. Like a load, it ends the reading of a rewritten table from the handed-over folder.
     """
     warehouse = warehouse_of(spark, source)
     concurrently(spark, *[partial(warehouse.compact, each) for each in COMPACTED_TABLES])

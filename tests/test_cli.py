@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+import pytest
+
 from caseflow.cli import build_parser, main
+from caseflow.plans import all_queries
 from tests.building import at, case
 from tests.comparing import values_of
 
@@ -13,6 +16,14 @@ def options(*arguments: str):
     return build_parser().parse_args([*arguments, "--tables", "somewhere"])
 
 
+def test_every_query_explains_itself(capsys):
+    parser = build_parser()
+    for name, query in all_queries().items():
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert "".join(query.__doc__.split()) in "".join(capsys.readouterr().out.split())
+
+
 def test_the_present_comes_from_the_clock():
     before = datetime.now(timezone.utc)
     assert before <= options("review_queue").now <= datetime.now(timezone.utc)

@@ -47,6 +47,12 @@ STREAMS = [
 ]
 
 
+def catch_up(running) -> None:
+    """Wait twice, since a trigger that looked just before a file came can end the first wait without it."""
+    running.processAllAvailable()
+    running.processAllAvailable()
+
+
 def run_in_instalments(warehouse: Warehouse, query, rows, instalments=3):
     for first in range(instalments):
         write_tables(warehouse.base, rows[first::instalments])
@@ -244,14 +250,27 @@ def test_a_running_stream_picks_up_new_files(given):
     warehouse = given(case("C1"))
     running = start_case_summary(warehouse, every="100 milliseconds")
     try:
-        running.processAllAvailable()
+        catch_up(running)
         write_tables(warehouse.base, [case("C1"), case("C2")])
-        running.processAllAvailable()
+        catch_up(running)
     finally:
         running.stop()
     assert values_of(case_summary(warehouse), "case_count") == [2]
 
 
+def test_a_running_worker_is_woken_by_a_reply(given):
+    worker = ExtractionWorker(given(announcement("D1")))
+    running = worker.start(every="100 milliseconds")
+    try:
+        catch_up(running)
+        assert values_of(worker.results(), "result") == ["EXTRACTING"]
+        write_tables(worker.warehouse.base, [reply(entities=entities(0.9))])
+        catch_up(running)
+    finally:
+        running.stop()
+    assert values_of(worker.results(), "result") == ["EXTRACTED"]
+
+
 def test_the_summary_follows_status_changes(spark, given):
     warehouse = given(case("C1"), case("C2", created_at=at(days=-9)), request(route="review", case_id="C1", body={}))
     case_summary_refresh_stream(spark, warehouse)
