@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.caseflow.broadcast.maxKeyBytes"
 _BROADCAST_LIMIT = 64 * 2**20
+_PUSHED_KEY_BYTES = 32 * 2**10
 _ROW_OVERHEAD = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key. Null keys match nothing.
+    """Join ``rows`` to a ``table`` with one row per key. Null keys match nothing, and key filters reach both sides.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no later step counts
-    on the join's partitioning. A table that was just grouped by the key would rule that out, so the join is made on
-    a struct of the key, which Spark partitions afresh. A table that proves small is broadcast as usual.
+    on the join's partitioning. A table that was just grouped by the key would rule that out, so the key's hash joins
+    as a further column, by which Spark partitions afresh. A table that proves small is broadcast as usual.
     """
-    key = F.struct(*on)
-    keyed = table.dropna(subset=list(on)).withColumn("_key", key).drop(*on)
-    return rows.withColumn("_key", key).join(keyed, "_key", how).drop("_key")
+    # As text, a number hashes alike whatever its width on either side.
+    key_hash = F.hash(*[F.col(column).cast("string") for column in on])
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    joined = left.join(right, [*on, "_key_hash"], how)
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns)).drop("_key_hash")
 
 
 def having(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -43,7 +47,8 @@ def flagged(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) ->
 
 def size_in_bytes(*columns: str) -> Column:
     """Aggregate: what these columns of all rows would take up in a broadcast."""
-    return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *columns)) + _ROW_OVERHEAD), F.lit(0))
+    texts = [F.col(column).cast("string") for column in columns]
+    return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *texts)) + _ROW_OVERHEAD), F.lit(0))
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -65,6 +70,28 @@ def key_set(rows: DataFrame, *columns: str) -> DataFrame:
     return broadcast_if_small(rows.select(*columns).distinct())
 
 
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows which agree with one of ``keys`` in all of its columns, before any shuffle.
+
+    The keys are measured once. A short list of them also reaches the scan, where Parquet's statistics and Bloom
+    filters skip the row groups that hold none; a longer one would find a match in nearly every row group.
+    """
+    distinct = keys.distinct()
+    size = distinct.agg(size_in_bytes(*keys.columns)).first()[0]
+    pushed = F.lit(True)
+    if size <= _PUSHED_KEY_BYTES:
+        values = keys.agg(*[F.collect_set(column) for column in keys.columns]).first()
+        pushed = reduce(and_, [_listed(column, each) for column, each in zip(keys.columns, values)])
+    side = F.broadcast(distinct) if fits_broadcast(keys.sparkSession, size) else distinct
+    return lambda rows: lookup(rows.where(pushed), side, keys.columns, "left_semi")
+
+
+def _listed(column: str, values: Sequence[str | int]) -> Column:
+    # One expression for the whole list; ``isin`` would make a call to the JVM for each value.
+    literals = [f"string(X'{each.encode().hex()}')" if isinstance(each, str) else f"{each:d}L" for each in values]
+    return F.expr(f"`{column}` IN ({', '.join(literals)})") if values else F.lit(False)
+
+
 def limited_to(rows: DataFrame, ids: DataFrame | Sequence[str] | None, column: str = "case_id") -> DataFrame:
     """The rows with one of ``ids``: a short list, which reaches the scan, or a table of any size. None keeps all."""
     if ids is None:

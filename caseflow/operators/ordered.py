@@ -14,12 +14,11 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from caseflow.operators.keyed import broadcast_if_small, lookup
 from caseflow.session import checkpointed
 
 GROUP_LIMIT_SETTING = "spark.caseflow.window.maxGroupRows"
 _GROUP_LIMIT = 100_000
-# Beyond the largest few thousand, a group holds too small a share of the rows to hold up a stage.
-_MOST_SLICED_GROUPS = 4096
 
 
 class Measure(Protocol):
@@ -117,18 +116,17 @@ def in_order(
     large = _large_groups(rows if sized_by is None else sized_by, by)
     window = Window.partitionBy(*by).orderBy(*order)
     windowed = {name: measure.over(window) for name, measure in measures.items()}
-    if not large:
+    if large.isEmpty():
         return rows.withColumns(windowed)
-    is_large = F.xxhash64(*by).isin(large)
-    sliced = _over_slices(rows.where(is_large), F.struct(*by), order, measures)
-    return rows.where(~is_large).withColumns(windowed).unionByName(sliced)
+    hashed, large = rows.withColumn("_hash", F.xxhash64(*by)), broadcast_if_small(checkpointed(large))
+    ordinary, oversized = (lookup(hashed, large, ["_hash"], how).drop("_hash") for how in ("left_anti", "left_semi"))
+    return ordinary.withColumns(windowed).unionByName(_over_slices(oversized, F.struct(*by), order, measures))
 
 
-def _large_groups(rows: DataFrame, by: Sequence[str]) -> list[int]:
-    """The hashes of the groups that are too large for one task."""
+def _large_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``_hash`` of every group that is too large for one task."""
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(_GROUP_LIMIT)))
-    sizes = rows.groupBy(F.xxhash64(*by).alias("group")).count().where(F.col("count") > limit)
-    return [row.group for row in sizes.orderBy(F.desc("count")).limit(_MOST_SLICED_GROUPS).collect()]
+    return rows.groupBy(F.xxhash64(*by).alias("_hash")).count().where(F.col("count") > limit).drop("count")
 
 
 def _over_slices(

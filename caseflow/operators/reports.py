@@ -14,7 +14,7 @@ from caseflow.functions.times import HOUR, MICROSECOND, MINUTE, as_seconds, micr
 from caseflow.operators.audit import of_type
 from caseflow.operators.corrections import with_corrections
 from caseflow.operators.distributions import distribution
-from caseflow.operators.keyed import lookup
+from caseflow.operators.keyed import broadcast_if_small, lookup
 from caseflow.sources.tables import DOCUMENTS, FIELDS
 
 FAILED_RATE_TARGET = 0.05
@@ -38,8 +38,9 @@ MILESTONES = {
 def extraction_accuracy(documents: DataFrame, fields: DataFrame, today: date, days: int = 7) -> DataFrame:
     """Mean confidence and the share of fields flagged as corrected, by type of the last ``days``' uploads."""
     recent = DOCUMENTS.once(documents.where(F.col("uploaded_at") >= midnight(today - timedelta(days))), "document_type")
+    their_fields = lookup(fields, broadcast_if_small(recent), ["document_id"], "inner")
     quality = (
-        FIELDS.once(lookup(fields, recent, ["document_id"], "inner"), "document_type", "confidence", "is_corrected")
+        FIELDS.once(their_fields, "document_type", "confidence", "is_corrected")
         .groupBy("document_type")
         .agg(
             F.avg("confidence").alias("avg_confidence"),

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -52,20 +55,36 @@ class Folder:
         system, path = (self / marker)._resolve()
         system.createNewFile(path)
 
+    def write_text(self, text: str) -> None:
+        """Create a small file at this path."""
+        system, path = self._resolve()
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        system, path = self._resolve()
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
     def publish(self, write: Callable[[str], object]) -> str:
         """Let ``write`` fill a new edition, a child that is named for the present time, and return its path.
 
         An edition counts only once it is complete, so a writer that stops midway leaves readers undisturbed.
         """
-        edition = self / f"{edition_stamp(datetime.now(timezone.utc))}-{uuid.uuid4().hex[:8]}"
+        edition = self / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         write(edition.path)
         edition.mark(_COMPLETE)
         return edition.path
 
     def editions(self) -> Iterator[Folder]:
-        """The complete editions, newest first."""
+        """The complete editions, newest first. Each is looked at only when it is asked for."""
         return (child for child in self.children("[0-9]*") if (child / _COMPLETE).exists())
 
+    def all_editions(self) -> list[Folder]:
+        """The complete editions, from a single search."""
+        system, markers = (self / "[0-9]*" / _COMPLETE)._resolve()
+        return [self / status.getPath().getParent().getName() for status in system.globStatus(markers) or ()]
+
     def current(self) -> str:
         """The path of the newest complete edition, which supersedes all earlier ones."""
         newest = next(self.editions(), None)
@@ -90,11 +109,11 @@ class _ScratchFolder(Folder):
         system.delete(path, True)
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, uniquely named folder on the cluster's shared storage."""
-    return _ScratchFolder(spark, f"{shared_folder(spark)}/caseflow-{uuid.uuid4().hex}")
+def scratch_folder(spark: SparkSession, within: Folder | None = None) -> Folder:
+    """A new, uniquely named folder, by default on the cluster's shared storage."""
+    return _ScratchFolder(spark, f"{within.path if within else shared_folder(spark)}/caseflow-{uuid.uuid4().hex}")
 
 
-def edition_stamp(instant: datetime) -> str:
-    """The text with which the name of an edition begun at ``instant`` starts. Such names sort by time."""
-    return f"{instant.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}"
+def literal_path(uri: str) -> str:
+    """A file's URI as a path for Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))

@@ -17,7 +17,8 @@ class Table:
     """A table's name, columns and layout.
 
     Delivery is at least once, so a row can occur several times: rows that agree on ``key`` are copies. Stored rows
-    are split by the UTC day of ``time`` and sorted by ``cluster`` within the day.
+    are split by the UTC day of ``time`` and sorted by ``cluster`` within the day. A table that is searched by key
+    instead of by date is split by the hash of the column ``bucket``. The ``searched`` columns get Bloom filters.
     """
 
     name: str
@@ -25,6 +26,8 @@ class Table:
     key: tuple[str, ...]
     time: str | None = None
     cluster: tuple[str, ...] = ()
+    bucket: str | None = None
+    searched: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -69,6 +72,7 @@ CASES = Table(
     key=("case_id", "created_at"),
     time="created_at",
     cluster=("status", "loan_type"),
+    searched=("case_id",),
 )
 # One uploaded file; ``gcs_uri`` is where its bytes are.
 DOCUMENTS = Table(
@@ -79,6 +83,7 @@ DOCUMENTS = Table(
     key=("document_id",),
     time="uploaded_at",
     cluster=("case_id", "document_type"),
+    searched=("case_id", "document_id"),
 )
 # One value read from a document, with the reader's confidence from 0 to 1. By far the longest table.
 FIELDS = Table(

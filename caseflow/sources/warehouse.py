@@ -4,37 +4,46 @@
 
     base/<table>.parquet                     the tables as they were handed over; never written
     location/<table>/rows/day=.../           rows added since
-    location/<table>/changes/                later versions of rows; the newest one counts
-    location/<table>/compacted/<edition>/    after a compaction, the place of those two folders
+    location/<table>/changes/day=.../        later versions of rows; the newest one counts
+    location/<table>/loaded/                 the names of the base files whose rows are among the stored ones
+    location/<table>/compacted/<edition>/    after a compaction, the place of those three folders
 
 Nothing is rewritten in place. A job can therefore stop anywhere and be repeated, and changing a status costs as
-much as the changed rows, not as the days they lie in. A table without a time column has a folder per write instead
-of one per day, which makes each write all or nothing. Each table takes one writer at a time.
+much as the changed rows, not as the days they lie in. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
-import secrets
 from collections.abc import Callable, Collection
-from datetime import date, datetime
+from datetime import date
 from functools import partial
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caseflow.functions.times import DAY, MICROSECOND, midnight, utc_day
-from caseflow.operators.keyed import fits_broadcast, having, key_set, lacking, last_by, size_in_bytes, stacked
+from caseflow.operators.keyed import (
+    fits_broadcast,
+    having,
+    key_filter,
+    key_set,
+    lacking,
+    last_by,
+    size_in_bytes,
+    stacked,
+)
 from caseflow.session import concurrently
-from caseflow.sources.folders import Folder, edition_stamp, scratch_folder
+from caseflow.sources import layout
+from caseflow.sources.folders import Folder, literal_path, scratch_folder
 from caseflow.sources.tables import Table
 
-_LOADED = "_LOADED"
 _HAS_COPIES = "_HAS_COPIES"
 _KEPT_FROM = "_KEPT_FROM_"
 _RELEASED = "_released"
+_FILE_LIST = "files.txt"
 
 Days = Collection[date] | None
 
@@ -55,23 +64,17 @@ class Warehouse:
         self.folder = Folder(spark, location) if location else scratch_folder(spark)
 
     def read(
-        self,
-        table: Table,
-        days: Days = None,
-        matching: DataFrame | None = None,
-        since: date | None = None,
-        as_of: datetime | None = None,
+        self, table: Table, days: Days = None, matching: DataFrame | None = None, since: date | None = None
     ) -> DataFrame:
         """The table's current rows.
 
         Args:
             days: Only the rows of these UTC days; the folders of other days are not even listed.
-            matching: Only the rows that agree with one of its rows in all of its columns, which must be ones that
-                never change. They are picked out before anything is shuffled.
+            matching: Only the rows that agree with one of its rows in all of its columns, which must be texts or
+                numbers that never change. Other buckets are not listed, and see `key_filter`.
             since: Only the rows from this UTC day on; the files of earlier days are not opened.
-            as_of: Leave out whatever was written later. It cannot reach back beyond the last compaction.
         """
-        return table.conformed(self._current(table, days, matching, since, as_of))
+        return table.conformed(self._current(table, days, matching, since))
 
     def create_view(self, table: Table) -> DataFrame:
         """Name the table, as it stands now, for Spark SQL. Filters on its extra column ``day`` skip whole folders."""
@@ -79,33 +82,37 @@ class Warehouse:
         view.createOrReplaceTempView(table.name)
         return view
 
-    def stream(self, table: Table, files_per_batch: int = 100_000) -> DataFrame:
+    def stream(self, table: Table, files_per_batch: int | None = 100_000) -> DataFrame:
         """The table's rows and changed rows, each with its ``source_file``: those there now, then those that come.
 
         Every batch looks at stored history, so a backlog is best worked off in few large batches.
         """
-        parts = ",".join(home + part for home in ("", "compacted/*/") for part in ("rows/day=*", "changes"))
+        parts = ",".join(f"{home}{part}/day=*" for home in ("", "compacted/*/") for part in ("rows", "changes"))
         patterns = [(self.folder / table.name / f"{{{parts}}}").path]
         if self.base:
             # As a pattern, the path may name a single file as well as a folder of files.
             patterns.append(f"{self.base}/{{{table.name}.parquet}}")
-        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = self.spark.readStream.schema(table.schema).options(**limit)
         source_file = F.col("_metadata.file_path").alias("source_file")
         return stacked(reader.parquet(pattern).select(*table.columns, source_file) for pattern in patterns)
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was handed over or has been written to."""
+        return (self.folder / table.name).exists() or self._handed_over(table)
+
     def absent(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key the table lacks. They need only its key and time columns.
+        """Those of ``rows`` whose key the table lacks. They need only its key and the column by which it is split.
 
-        These columns are computed more than once, so checkpoint ``rows`` if that is costly. Only the days that the
-        rows fall on are searched, and if their keys are few enough to broadcast, the table is not shuffled.
+        These columns are computed more than once, so checkpoint ``rows`` if that is costly. Only the days or buckets
+        that the rows fall in are searched, and if their keys are few enough to broadcast, the table is not shuffled.
         """
-        if not (self.folder / table.name).exists() and not self._handed_over(table):
+        if not self.has(table):
             return rows
-        day = utc_day(table.time) if table.time else F.lit(None).cast("date")
-        size, days = rows.agg(size_in_bytes(*table.key), F.collect_set(day)).first()
+        size, partitions = rows.agg(size_in_bytes(*table.key), F.collect_set(layout.partition_of(table))).first()
         if not size:
             return rows.limit(0)
-        parts = self._parts(table, days if table.time else None)
+        parts = self._parts(table, partitions if layout.partitioning(table) else None)
         if not parts:
             return rows
         present = stacked(part.select(*table.key) for part in parts.values())
@@ -114,8 +121,9 @@ class Warehouse:
         return lacking(rows, present, table.key)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows that are known to be new. Small days share a writing task, and a large day is split over many."""
-        _write_rows(self._home(table), table, _dated(table, rows).hint("rebalance", *_partitioning(table)), F.now())
+        """Add rows that are known to be new."""
+        layout.write_rows(self._home(table) / "rows", table, layout.balanced(table, rows))
+        logger.info("Appended to %s", table.name)
 
     def insert(self, table: Table, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, that are `absent`; doing it twice adds nothing."""
@@ -123,23 +131,23 @@ class Warehouse:
 
     def update(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the current version of their keys."""
-        changes = table.conformed(rows).hint("rebalance").withColumn("written_at", F.now())
-        _appending(changes).parquet((self._home(table) / "changes").path)
+        layout.write_rows(self._home(table) / "changes", table, layout.balanced(table, rows))
         logger.info("Updated %s", table.name)
 
     def load(self, table: Table, rows: DataFrame, *tie_breakers: str) -> None:
-        """Store in bulk those of ``rows`` that are not stored yet. After that the table is not read from ``base``.
+        """Store in bulk those of ``rows`` that are not stored yet; the base files that they came from are read no more.
 
         The rows must be distinct, unless ``tie_breakers`` tell copies apart so that they can be spread over tasks.
         """
         home = self._home(table)
         if tie_breakers:
             home.mark(_HAS_COPIES)
-        present = _stored_rows(home, table)
-        unexpired = _from_day(table, _dated(table, rows), self._kept_from(table))
+        present = layout.read_rows(home / "rows", table)
+        unexpired = _from_day(table, layout.placed(table, rows), self._kept_from(table))
         new = unexpired if present is None else lacking(unexpired, present, table.key)
-        _write_rows(home, table, _ranged(table, new, *tie_breakers), F.now())
-        home.mark(_LOADED)
+        layout.write_rows(home / "rows", table, layout.ranged(table, new, *tie_breakers))
+        _note_loaded(home, {*(_loaded_files(home) or ()), *_base_files(table, rows)})
+        logger.info("Loaded %s", table.name)
 
     def adopt(self, *tables: Table) -> None:
         """`load` tables from ``base`` row for row, copies included."""
@@ -152,42 +160,46 @@ class Warehouse:
     def holds_rows_once(self, table: Table) -> bool:
         """Whether the table is known to be free of copies, as it is from its `load` or compaction on."""
         home = self._home(table)
-        return (home / _LOADED).exists() and not (home / _HAS_COPIES).exists()
+        return any((home / "loaded").editions()) and not (home / _HAS_COPIES).exists()
 
     def compact(self, table: Table) -> None:
-        """Write a table anew if changes or small writes have piled up, so that reading it is a plain scan again.
+        """Write a table anew if changes, small writes or late base files have piled up, so that it is a plain scan.
 
-        Like `load`, this ends the reading of the table from ``base``. The old files are `released`.
+        Like `load`, this takes in the base files that are there. The old files are `released`.
         """
-        home = self._home(table)
-        piecemeal = table.time is None and len(list((home / "rows").editions())) > 1
-        if not piecemeal and not (home / "changes").exists():
+        home, parts = self._home(table), self._parts(table, None)
+        piecemeal = not table.time and "rows" in parts and parts["rows"].select("written_at").distinct().count() > 1
+        if not (piecemeal or "changes" in parts or "late" in parts):
             return
         rows = self._current(table) if self.holds_rows_once(table) else self._current(table).distinct()
 
         def write(edition: str) -> None:
             new_home = Folder(self.spark, edition)
-            # These rows are not new, so they are stamped as having always been there.
-            _write_rows(new_home, table, _ranged(table, rows), written_at=F.timestamp_seconds(F.lit(0)))
-            new_home.mark(_LOADED)
+            layout.write_rows(new_home / "rows", table, layout.ranged(table, rows))
+            _note_loaded(new_home, {*(_loaded_files(home) or ()), *_base_files(table, rows)})
 
         (self.folder / table.name / "compacted").publish(write)
         for part in home.children("{rows,changes}"):
-            self._list_as_released(part)
+            self.supersede(part)
 
     def expire(self, table: Table, kept_from: date) -> None:
-        """Drop the days before ``kept_from`` from the table and `release` their folders; other days are untouched."""
+        """Drop the days before ``kept_from``, changes included, and `release` their folders; others are untouched."""
         (self.folder / table.name).mark(f"{_KEPT_FROM}{kept_from}")
-        for day in (self._home(table) / "rows").children("day=*"):
-            if day.name < f"day={kept_from}":
-                self.release(day)
+        for part in self._home(table).children("{rows,changes}"):
+            for day in part.children("day=*"):
+                if day.name < f"day={kept_from}":
+                    self.release(day)
 
     def release(self, folder: Folder) -> None:
         """Give up a folder of the warehouse whose time is over."""
-        self._list_as_released(folder)
+        self.supersede(folder)
         folder.expire()
         logger.info("Released %s", folder.path)
 
+    def supersede(self, folder: Folder) -> None:
+        """List a folder as `released` because a newer one has taken its place; running readers can finish."""
+        (self.folder / _RELEASED).mark(quote(folder.path.removeprefix(self.folder.path).lstrip("/"), safe=""))
+
     def released(self) -> list[str]:
         """The folders that have expired or been superseded. Nothing reads them any more, so they may be erased."""
         listed = [self.folder / unquote(entry.name) for entry in (self.folder / _RELEASED).children()]
@@ -199,7 +211,7 @@ class Warehouse:
         path = (self.folder / name).publish(write)
         logger.info("Published %s", path)
         if superseded:
-            self._list_as_released(superseded)
+            self.supersede(superseded)
         return path
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
@@ -214,42 +226,47 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(newest.path) if newest else _no_rows(self.spark, schema)
 
     def _current(
-        self,
-        table: Table,
-        days: Days = None,
-        matching: DataFrame | None = None,
-        since: date | None = None,
-        as_of: datetime | None = None,
+        self, table: Table, days: Days = None, matching: DataFrame | None = None, since: date | None = None
     ) -> DataFrame:
-        """`read`, with the column ``day``. Each part is filtered first; then changes replace the rows they concern."""
-        parts = self._parts(table, days, as_of)
+        """`read`, with the day or bucket. Each part is filtered first; then changes replace the rows they concern."""
+        partitions = days
+        if matching is not None and table.bucket in matching.columns and self.has(table):
+            partitions = matching.agg(F.collect_set(layout.partition_of(table))).first()[0]
+        parts = self._parts(table, partitions)
         if not parts:
-            return _dated(table, _no_rows(self.spark, table.schema))
+            return layout.placed(table, _no_rows(self.spark, table.schema))
         first_day = max(filter(None, (since, self._kept_from(table))), default=None)
         parts = {name: _from_day(table, rows, first_day) for name, rows in parts.items()}
         if matching is not None:
-            keys = key_set(matching, *matching.columns)
-            parts = {name: having(rows, keys, keys.columns) for name, rows in parts.items()}
+            parts = dict(zip(parts, map(key_filter(matching), parts.values())))
+        if "late" in parts:
+            late = parts["late"].distinct()
+            stored = having(parts["rows"], key_set(late, *table.key), table.key) if "rows" in parts else None
+            parts["late"] = late if stored is None else lacking(late, stored, table.key)
         changes = parts.pop("changes", None)
         current = [stacked(parts.values())] if parts else []
         if changes is not None:
             current = [lacking(rows, changes, table.key) for rows in current]
-            current.append(last_by(changes, [*_partitioning(table), *table.key], ["written_at"]))
+            current.append(last_by(changes, [*layout.partitioning(table), *table.key], ["written_at"]))
         return stacked(current).drop("written_at")
 
-    def _parts(self, table: Table, days: Days, as_of: datetime | None = None) -> dict[str, DataFrame]:
-        """Whichever of ``base``, ``rows`` and ``changes`` can hold rows of ``days``."""
-        if days is not None and not days:
+    def _parts(self, table: Table, partitions: Collection | None) -> dict[str, DataFrame]:
+        """Whichever of ``rows``, ``changes`` and the base files can hold rows of these days or buckets.
+
+        The base files are ``base`` until the table is loaded. After that only those count that came ``late``.
+        """
+        if partitions is not None and not partitions:
             return {}
         home = self._home(table)
-        stored = {"rows": _stored_rows(home, table, days), "changes": _stored_changes(home, table, days)}
+        stored = {name: layout.read_rows(home / name, table, partitions) for name in ("rows", "changes")}
         parts = {name: rows for name, rows in stored.items() if rows is not None}
-        if as_of is not None:
-            if home.name != table.name and edition_stamp(as_of) < home.name:
-                raise ValueError(f"{table.name} was compacted after {as_of}; restore a snapshot instead")
-            parts = {name: rows.where(F.col("written_at") <= as_of) for name, rows in parts.items()}
-        if self._handed_over(table) and not (home / _LOADED).exists():
-            parts["base"] = _dated(table, read_table(self.spark, self.base, table, days))
+        if self._handed_over(table):
+            base, loaded = read_table(self.spark, self.base, table), _loaded_files(home)
+            if loaded is None:
+                parts["base"] = layout.placed(table, on_days(table, base, partitions))
+            elif late := [path for name, path in _base_files(table, base).items() if name not in loaded]:
+                rows = self.spark.read.schema(table.schema).parquet(*late)
+                parts["late"] = layout.placed(table, on_days(table, rows, partitions))
         return parts
 
     def _home(self, table: Table) -> Folder:
@@ -264,9 +281,6 @@ class Warehouse:
         marker = next((self.folder / table.name).children(f"{_KEPT_FROM}*"), None)
         return date.fromisoformat(marker.name.removeprefix(_KEPT_FROM)) if marker else None
 
-    def _list_as_released(self, folder: Folder) -> None:
-        (self.folder / _RELEASED).mark(quote(folder.path.removeprefix(self.folder.path).lstrip("/"), safe=""))
-
 
 def read_table(spark: SparkSession, folder: str, table: Table, days: Days = None) -> DataFrame:
     """Read ``<folder>/<table>.parquet`` with the declared schema, or only the row groups that can hold ``days``."""
@@ -295,55 +309,20 @@ def _from_day(table: Table, dated: DataFrame, first_day: date | None) -> DataFra
     return dated.where((F.col("day") >= first_day) & (F.col(table.time) >= midnight(first_day)))
 
 
-def _stored_rows(home: Folder, table: Table, days: Days = None) -> DataFrame | None:
-    folder = home / "rows"
-    if not folder.exists():
-        return None
-    if table.time is None:
-        reader, wanted = home.spark.read.schema(f"{table.ddl}, written_at timestamp"), list(folder.editions())
-    else:
-        reader = home.spark.read.schema(f"{table.ddl}, written_at timestamp, day date").option("basePath", folder.path)
-        wanted = [folder] if days is None else list(folder.children(f"day={{{','.join(map(str, days))}}}"))
-    return reader.parquet(*[each.path for each in wanted]) if wanted else None
-
-
-def _stored_changes(home: Folder, table: Table, days: Days) -> DataFrame | None:
-    folder = home / "changes"
-    if not folder.exists():
-        return None
-    changes = on_days(table, home.spark.read.schema(f"{table.ddl}, written_at timestamp").parquet(folder.path), days)
-    return changes.withColumn("day", utc_day(table.time)) if table.time else changes
-
-
-def _write_rows(home: Folder, table: Table, rows: DataFrame, written_at: Column) -> None:
-    order = [*_partitioning(table), *table.cluster]
-    stamped = (rows.sortWithinPartitions(*order) if order else rows).withColumn("written_at", written_at)
-    if table.time is None:
-        (home / "rows").publish(stamped.write.parquet)
-    else:
-        _appending(stamped).partitionBy("day").parquet((home / "rows").path)
-    logger.info("Appended to %s", table.name)
-
-
-def _appending(rows: DataFrame) -> DataFrameWriter:
-    # Under the default id, this write would also commit the finished tasks that a killed one left behind.
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
-
-
-def _partitioning(table: Table) -> list[str]:
-    return ["day"] if table.time else []
+def _base_files(table: Table, rows: DataFrame) -> dict[str, str]:
+    """The paths of the handed-over files that ``rows`` are read from, by their names from the table's own on."""
+    root = f"/{table.name}.parquet"
+    return {file[file.index(root) :]: literal_path(file) for file in rows.inputFiles() if root in file}
 
 
-def _dated(table: Table, rows: DataFrame) -> DataFrame:
-    """The table's columns with their declared types, and the ``day`` by which it is split."""
-    typed = table.conformed(rows)
-    return typed.withColumn("day", utc_day(table.time)) if table.time else typed
+def _loaded_files(home: Folder) -> set[str] | None:
+    """The names of the base files that have been taken in; None if the table was never loaded."""
+    newest = next((home / "loaded").editions(), None)
+    return set((newest / _FILE_LIST).read_text().splitlines()) if newest else None
 
 
-def _ranged(table: Table, dated: DataFrame, *tie_breakers: str) -> DataFrame:
-    """Ranges of day, cluster columns and key give files of even size, however large one day or case is."""
-    tasks = int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dated.repartitionByRange(tasks, *_partitioning(table), *table.cluster, *table.key, *tie_breakers)
+def _note_loaded(home: Folder, names: set[str]) -> None:
+    (home / "loaded").publish(lambda edition: (Folder(home.spark, edition) / _FILE_LIST).write_text("\n".join(names)))
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -119,6 +119,10 @@ def test_null_keys_match_nothing(spark):
     assert values_of(flagged(rows, rows, ["name"], "found"), "name", "found") == [(None, False), ("a", True)]
 
 
+def test_keys_of_different_widths_match(spark):
+    assert having(spark.range(3), spark.range(2).selectExpr("int(id) AS id"), ["id"]).count() == 2
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     tiny_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import re
 import shutil
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -147,7 +147,6 @@ def test_compaction_keeps_every_row_and_makes_reading_a_plain_scan(spark, given)
 
     warehouse = given(case("C1"), case("C2", created_at=at(days=-9)))
     for case_id, statuses in (("C1", ["APPROVED", "SUBMITTED"]), ("C2", ["APPROVED", "APPROVED"])):
-        before = datetime.now(timezone.utc)
         set_status(case_id, "NEEDS_REVIEW")
         set_status(case_id, "APPROVED")
         warehouse.compact(CASES)
@@ -155,8 +154,6 @@ def test_compaction_keeps_every_row_and_makes_reading_a_plain_scan(spark, given)
         assert values_of(warehouse.read(CASES), "case_id", "status") == list(zip(["C1", "C2"], statuses))
         assert "Exchange" not in planned(warehouse.read(CASES))
         assert values_of(cases.case_summary_refresh_stream(spark, warehouse), "status") == statuses
-        with pytest.raises(ValueError, match="compacted"):
-            warehouse.read(CASES, as_of=before)
 
 
 def test_compaction_gathers_small_writes_and_leaves_other_tables_alone(spark, given):
@@ -170,14 +167,29 @@ def test_compaction_gathers_small_writes_and_leaves_other_tables_alone(spark, gi
     assert values_of(open_tickets(warehouse), "request_id") == [1, 2]
 
 
-def test_a_table_can_be_read_as_it_was(given):
+def test_base_files_that_come_after_a_load_or_compaction_are_counted_once(spark, given):
+    def summary() -> list:
+        return values_of(cases.case_summary_refresh_stream(spark, warehouse), "status", "case_count")
+
     warehouse = given(case("C1"))
-    instants = []
-    for status in ("NEEDS_REVIEW", "APPROVED"):
-        instants.append(datetime.now(timezone.utc))
-        warehouse.update(CASES, warehouse.read(CASES).withColumn("status", F.lit(status)))
-    statuses = [values_of(warehouse.read(CASES, as_of=instant), "status") for instant in (*instants, None)]
-    assert statuses == [["SUBMITTED"], ["NEEDS_REVIEW"], ["APPROVED"]]
+    upkeep.load_tables(warehouse, {CASES: warehouse.read(CASES)})
+    write_tables(warehouse.base, [case("C1"), case("C2"), case("C2")])
+    assert summary() == [("SUBMITTED", 2)]
+    warehouse.update(CASES, warehouse.read(CASES).withColumn("status", F.lit("APPROVED")))
+    warehouse.compact(CASES)
+    write_tables(warehouse.base, [case("C1"), case("C3")])
+    assert summary() == [("APPROVED", 2), ("SUBMITTED", 1)]
+    warehouse.compact(CASES)
+    assert values_of(warehouse.read(CASES), "case_id") == ["C1", "C2", "C3"]
+    assert not any(warehouse.base in path for path in warehouse.read(CASES).inputFiles())
+
+
+def test_a_purge_also_releases_the_changed_versions_of_expired_rows(spark, given):
+    warehouse = given(case("old", created_at=at(days=-11)), case("new"))
+    warehouse.update(CASES, warehouse.read(CASES).withColumn("status", F.lit("APPROVED")))
+    storage.retention_purge(spark, warehouse, retention_days=10)
+    assert erase_released(warehouse) == 1
+    assert values_of(spark.read.parquet(f"{warehouse.folder.path}/loan_cases/changes"), "case_id") == ["new"]
 
 
 @pytest.mark.parametrize("own_folder", [True, False])
