@@ -39,11 +39,7 @@ def mass_export_suspects(
 
 
 def same_ip_alert_stream(
-    spark: SparkSession,
-    source: Source,
-    limit: int = APPLICATIONS_PER_HOUR,
-    every: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, source: Source, limit: int = APPLICATIONS_PER_HOUR, every: str | None = None
 ) -> DataFrame:
     """Keep a table of every hour in which one address sent too many applications.
 
@@ -51,16 +47,12 @@ def same_ip_alert_stream(
     one row per address and hour with more than ``limit``.
     """
     warehouse = warehouse_of(spark, source)
-    monitors.start_same_ip_alerts(warehouse, limit, every, lateness).awaitTermination()
+    monitors.start_same_ip_alerts(warehouse, limit, every).awaitTermination()
     return warehouse.read(monitors.SAME_IP_ALERTS.result)
 
 
 def mass_export_alert_stream(
-    spark: SparkSession,
-    source: Source,
-    limit: int = EXPORTS_PER_HOUR,
-    every: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, source: Source, limit: int = EXPORTS_PER_HOUR, every: str | None = None
 ) -> DataFrame:
     """Keep a table of every hour in which one actor exported too many cases.
 
@@ -68,16 +60,12 @@ def mass_export_alert_stream(
     than ``limit``.
     """
     warehouse = warehouse_of(spark, source)
-    monitors.start_mass_export_alerts(warehouse, limit, every, lateness).awaitTermination()
+    monitors.start_mass_export_alerts(warehouse, limit, every).awaitTermination()
     return warehouse.read(monitors.MASS_EXPORT_ALERTS.result)
 
 
 def request_rate_stream(
-    spark: SparkSession,
-    source: Source,
-    limit: int = REQUESTS_PER_MINUTE,
-    every: str | None = None,
-    lateness: str | None = None,
+    spark: SparkSession, source: Source, limit: int = REQUESTS_PER_MINUTE, every: str | None = None
 ) -> DataFrame:
     """Keep a table of every minute in which one address flooded the case service.
 
@@ -85,7 +73,7 @@ def request_rate_stream(
     how many of them were refused or failed.
     """
     warehouse = warehouse_of(spark, source)
-    monitors.start_request_floods(warehouse, limit, every, lateness).awaitTermination()
+    monitors.start_request_floods(warehouse, limit, every).awaitTermination()
     return warehouse.read(monitors.REQUEST_FLOODS.result).select(
         "remote_ip", "minute", "requests", (F.col("requests") - limit).alias("excess"), "refused_or_failed"
     )

@@ -74,34 +74,32 @@ QUOTA_USAGE = Table(
 
 
 def start_same_ip_alerts(
-    warehouse: Warehouse, limit: int = APPLICATIONS_PER_HOUR, every: str | None = None, lateness: str | None = None
+    warehouse: Warehouse, limit: int = APPLICATIONS_PER_HOUR, every: str | None = None
 ) -> StreamingQuery:
     """Alert on every hour in which one address sends more than ``limit`` applications."""
     applications = anomalies.addressed_applications(warehouse.stream(AUDIT))
-    return SAME_IP_ALERTS.start(warehouse, applications, every, lateness, F.col("case_count") > limit)
+    return SAME_IP_ALERTS.start(warehouse, applications, every, F.col("case_count") > limit)
 
 
 def start_mass_export_alerts(
-    warehouse: Warehouse, limit: int = EXPORTS_PER_HOUR, every: str | None = None, lateness: str | None = None
+    warehouse: Warehouse, limit: int = EXPORTS_PER_HOUR, every: str | None = None
 ) -> StreamingQuery:
     """Alert on every hour in which one actor exports more than ``limit`` cases."""
     exports = of_type(warehouse.stream(AUDIT), "CASE_EXPORTED")
-    return MASS_EXPORT_ALERTS.start(warehouse, exports, every, lateness, F.col("export_count") > limit)
+    return MASS_EXPORT_ALERTS.start(warehouse, exports, every, F.col("export_count") > limit)
 
 
 def start_request_floods(
-    warehouse: Warehouse, limit: int = REQUESTS_PER_MINUTE, every: str | None = None, lateness: str | None = None
+    warehouse: Warehouse, limit: int = REQUESTS_PER_MINUTE, every: str | None = None
 ) -> StreamingQuery:
     """Record every minute in which one address sends the case service more than ``limit`` requests."""
     requests = warehouse.stream(LOGS).where((F.col("service") == "api") & F.isnotnull("remote_ip"))
-    return REQUEST_FLOODS.start(warehouse, requests, every, lateness, F.col("requests") > limit)
+    return REQUEST_FLOODS.start(warehouse, requests, every, F.col("requests") > limit)
 
 
-def start_quota_usage(warehouse: Warehouse, every: str | None = None, lateness: str | None = None) -> StreamingQuery:
+def start_quota_usage(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each minute's use of the reading service's quotas current.
 
-    Replies never come twice, so the state is one row per minute even without a ``lateness``.
+    Replies never come twice, so the state is one row per minute although it is kept for late replies.
     """
-    replies = warehouse.stream(REPLIES)
-    watched = replies.withWatermark(REPLIES.time, lateness) if lateness else replies
-    return store_updates(warehouse, QUOTA_USAGE, quota_usage(watched), every)
+    return store_updates(warehouse, QUOTA_USAGE, quota_usage(warehouse.stream(REPLIES)), every)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caseflow.functions.times import HOUR, floor_time, later, whole_units_between
 from caseflow.operators.keyed import broadcast_if_small, having, stacked
 from caseflow.session import checkpointed, concurrently
+from caseflow.sources.folders import literal_path
 from caseflow.sources.tables import Table
 from caseflow.sources.warehouse import Warehouse, days_of
 
@@ -48,8 +47,7 @@ def rescanned(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame
     list of files is bounded by the stream's files per batch.
     """
     files = batch.agg(F.collect_set("source_file")).first()[0]
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in sorted(files)]
-    return warehouse.spark.read.schema(table.schema).parquet(*literal_paths) if files else None
+    return warehouse.spark.read.schema(table.schema).parquet(*map(literal_path, sorted(files))) if files else None
 
 
 def store_updates(warehouse: Warehouse, table: Table, aggregate: DataFrame, every: str | None) -> StreamingQuery:
@@ -61,8 +59,8 @@ def store_updates(warehouse: Warehouse, table: Table, aggregate: DataFrame, ever
 class Rollup:
     """An aggregate by key and time window over a stream whose rows can come late and more than once.
 
-    ``history`` describes the rows and is clustered by the key. ``aggregate`` turns distinct rows, of a table or a
-    stream, into those of ``result``. A row's windows extend no further than ``reach`` beyond the row's own hour.
+    ``history`` describes the rows and is clustered by the key. ``aggregate`` turns distinct rows into those of
+    ``result``. A row's windows extend no further than ``reach`` beyond the row's own hour.
     """
 
     history: Table
@@ -70,19 +68,13 @@ class Rollup:
     aggregate: Callable[[DataFrame], DataFrame]
     reach: timedelta = timedelta(0)
 
-    def start(
-        self, warehouse: Warehouse, stream: DataFrame, every: str | None, lateness: str | None, kept: Column
-    ) -> StreamingQuery:
+    def start(self, warehouse: Warehouse, stream: DataFrame, every: str | None, kept: Column) -> StreamingQuery:
         """Keep the aggregate's rows for which ``kept`` holds, a condition that more input cannot undo.
 
-        With a ``lateness`` such as ``"2 days"``, the counts live in the state store under that watermark, and later
-        rows are ignored. Without one, every row counts. The state store would then grow for ever, so the rows go to
-        the ``history`` table instead, and each batch counts again the windows that it touched.
+        Every row counts, however late. A state store would then grow for ever, so the rows go to the ``history``
+        table instead, and each batch counts again the windows that it touched.
         """
         rows = stream.select(*self.history.columns)
-        if lateness:
-            distinct = rows.withWatermark(self.history.time, lateness).distinct()
-            return store_updates(warehouse, self.result, self.aggregate(distinct).where(kept), every)
         return start(warehouse, self.result.name, rows, lambda batch, _: self._recount(warehouse, batch, kept), every)
 
     def _recount(self, warehouse: Warehouse, batch: DataFrame, kept: Column) -> None:
