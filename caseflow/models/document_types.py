@@ -1,13 +1,16 @@
-"""Recognising a document's type from its text, with naive Bayes over words and word pairs."""
+"""Recognising a document's type from its text, with naive Bayes over words and word pairs.
+
+The model is a table of counts by type and hashed term, so it has no limit on the number of either. Names and amounts
+would drown out the wording of a form, so a term weighs as much as it is typical of some type, however rare that type.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, NGram, StringIndexerModel
+from pyspark.ml.feature import NGram
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.operators.keyed import lookup
 from caseflow.operators.text_fields import text_uploads
 from caseflow.session import checkpointed
 from caseflow.sources.warehouse import Warehouse
@@ -15,10 +18,11 @@ from caseflow.sources.warehouse import Warehouse
 MODEL = "models/document_types"
 ACCURACY_REPORT = "document_type_accuracy"
 
-# Names, amounts and dates are rarer than the wording of a form, and would only add noise.
-_LEAST_TERM_SHARE = 0.02
-# Senders can declare any text as the type. Only the commonest become classes, which bounds the model's size.
-_MOST_CLASSES = 500
+_SMOOTHING = 0.01
+# So many examples without any term are added to each type, or the terms of a single text would all seem typical.
+_BLANK_EXAMPLES = 10
+# Every text has this term, so its count is the number of a type's examples.
+_ANY_TEXT = 0
 
 
 def examples(requests: DataFrame) -> DataFrame:
@@ -31,30 +35,44 @@ def examples(requests: DataFrame) -> DataFrame:
     )
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
     texts = text_uploads(requests, "document_type").where(F.col("text") != "").withColumn("words", words)
-    # The empty term, which every text has, keeps the vocabulary from being empty.
-    terms = F.array_union(F.concat("words", "pairs"), F.lit([""]))
+    terms = F.array_distinct(F.transform(F.concat("words", "pairs"), lambda term: F.xxhash64(term)))
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(texts)
     return paired.select("request_id", declared.alias("declared_type"), split.alias("split"), terms.alias("terms"))
 
 
-def fit(train: DataFrame) -> PipelineModel:
-    """Learn ``declared_type`` from the ``terms`` of at least one example."""
-    types = train.groupBy("declared_type").count().orderBy(F.desc("count"), "declared_type").limit(_MOST_CLASSES)
-    classes = [row.declared_type for row in types.collect()]
-    stages = [
-        StringIndexerModel.from_labels(classes, "declared_type", "label", handleInvalid="skip"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=_LEAST_TERM_SHARE),
-        NaiveBayes(smoothing=0.1),
-    ]
-    return Pipeline(stages=stages).fit(train)
+def fit(train: DataFrame) -> DataFrame:
+    """The model: for each ``type`` and ``term``, the number of ``examples`` of that type which have the term."""
+    term = F.explode(F.array_append("terms", F.lit(_ANY_TEXT).cast("long"))).alias("term")
+    occurrences = train.select(F.col("declared_type").alias("type"), term)
+    return occurrences.groupBy("type", "term").agg(F.count("*").alias("examples"))
+
 
+def predict(model: DataFrame, texts: DataFrame) -> DataFrame:
+    """Replace the ``terms`` of each text by its ``predicted_type``.
 
-def predict(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    """Replace the ``terms`` of each text by its ``predicted_type``."""
-    labels, vocabulary, classifier = model.stages
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels)
-    predicted = naming.transform(classifier.transform(vocabulary.transform(texts)))
-    return predicted.select(*texts.drop("terms").columns, "predicted_type")
+    That is the likeliest of the types with which it shares a term, or else the commonest; the greater name on a tie.
+    """
+    counts = model.where(F.col("term") != _ANY_TEXT)
+    vocabulary, commonest = model.agg(F.count_distinct("term"), F.max(F.struct("examples", "type"))["type"]).first()
+    types = model.groupBy("type").agg(
+        F.max("examples").alias("size"),
+        F.log(_SMOOTHING / (F.sum("examples") + _SMOOTHING * vocabulary)).alias("unseen"),
+    )
+    typical = F.max(F.col("examples") / (F.col("size") + _BLANK_EXAMPLES))
+    weights = lookup(counts, types, ["type"]).groupBy("term").agg(typical.alias("weight"))
+    known = lookup(texts.select("request_id", F.explode("terms").alias("term")), weights, ["term"], "inner")
+    gain = F.col("weight") * F.log1p(F.col("examples") / _SMOOTHING)
+    gains = known.join(counts, "term").groupBy("request_id", "type").agg(_exact_sum(gain).alias("gain"))
+    lengths = known.groupBy("request_id").agg(_exact_sum(F.col("weight")).alias("length"))
+    likelihood = F.log("size") + F.col("length") * F.col("unseen") + F.col("gain")
+    best = (
+        lookup(gains, types, ["type"])
+        .join(lengths, "request_id")
+        .groupBy("request_id")
+        .agg(F.max_by("type", F.struct(likelihood, "type")).alias("predicted_type"))
+    )
+    predicted = texts.drop("terms").join(best, "request_id", "left")
+    return predicted.withColumn("predicted_type", F.coalesce("predicted_type", F.lit(commonest)))
 
 
 def accuracy_by_type(predictions: DataFrame) -> DataFrame:
@@ -66,14 +84,10 @@ def accuracy_by_type(predictions: DataFrame) -> DataFrame:
 
 def classify_uploads(warehouse: Warehouse, requests: DataFrame, retrain: bool = True) -> DataFrame:
     """Predict every text upload's type from the saved model. With ``retrain``, fit and save it first, and test it."""
-    if not retrain:
-        return predict(_saved_model(warehouse), examples(requests))
     texts = checkpointed(examples(requests))
-    train = texts.where(F.col("split") == "train")
-    if train.isEmpty():
-        return texts.drop("terms").withColumn("predicted_type", F.lit(None).cast("string"))
-    warehouse.publish(MODEL, fit(train).save)
-    predictions = predict(_saved_model(warehouse), texts)
+    if not retrain:
+        return predict(warehouse.saved(MODEL), texts)
+    predictions = checkpointed(predict(warehouse.save(MODEL, fit(texts.where(F.col("split") == "train"))), texts))
     warehouse.save(ACCURACY_REPORT, accuracy_by_type(predictions))
     return predictions
 
@@ -84,8 +98,9 @@ def inferred_types(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return predicted.select("request_id", "predicted_type")
 
 
-def _saved_model(warehouse: Warehouse) -> PipelineModel:
-    return PipelineModel.load((warehouse.folder / MODEL).current())
+def _exact_sum(value: Column) -> Column:
+    """Aggregate: a sum of whole billionths, so that equal texts get equal scores in any order of summation."""
+    return F.sum(F.round(value * 1e9).cast("long")) / 1e9
 
 
 def _is_undeclared() -> Column:

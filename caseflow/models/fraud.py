@@ -39,7 +39,8 @@ SIGNALS = (
 REASON_SHARE = 0.05
 
 _LEVELS_PER_DOUBLING = 16
-_TOP_LEVEL = 512
+# Every signal is a count or a ratio that fits 64 bits, so none lies above this level.
+_TOP_LEVEL = 64 * _LEVELS_PER_DOUBLING
 
 
 def _loan_signals(cases: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def signals(cases: DataFrame, audit: DataFrame, documents: DataFrame, fields: Da
 
 def _levels(measured: DataFrame) -> DataFrame:
     """Signals on a logarithmic scale of whole levels, which bounds the model's size."""
-    level = F.least(F.ceil(F.log2(1 + F.round("value", 6)) * _LEVELS_PER_DOUBLING), F.lit(_TOP_LEVEL))
+    level = F.ceil(F.log2(1 + F.round("value", 6)) * _LEVELS_PER_DOUBLING)
     values = measured.unpivot("case_id", list(SIGNALS), "signal", "value")
     return values.select("case_id", "signal", level.alias("level"))
 
@@ -136,7 +137,7 @@ def fit(measured: DataFrame) -> DataFrame:
 def score(model: DataFrame, measured: DataFrame) -> DataFrame:
     """Each case's ``fraud_score`` and the ``reasons`` for it, the most surprising first.
 
-    The model has a row per signal and level, under 5,000 whatever the data, so it is broadcast.
+    The model has a row per signal and level, under 10,000 whatever the data, so it is broadcast.
     """
     reason = F.when(F.col("surprise") >= -log(REASON_SHARE), F.struct(-F.col("surprise"), "signal"))
     return (

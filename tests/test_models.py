@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from decimal import Decimal
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -59,6 +60,25 @@ def test_few_examples_are_enough_to_beat_the_commonest_type(spark, folders):
     assert (tested.declared_type == tested.predicted_type).sum() > (tested.declared_type == commonest).sum()
 
 
+def test_a_rare_type_is_recognised_by_its_own_words(spark, given):
+    forms = {"paystub": ("Name Date Gross Pay", 1500), "statement": ("Name Date Balance", 1500)}
+    forms["passport"] = ("Name Date Nationality", 30)
+    uploads = [
+        request(route="upload", content=f"{wording} {number}".encode(), document_type=name)
+        for name, (wording, count) in forms.items()
+        for number in range(count)
+    ]
+    predicted = document_type_classifier(spark, given(*uploads))
+    assert set(values_of(predicted, "declared_type", "predicted_type")) == {(name, name) for name in forms}
+
+
+def test_there_is_no_limit_on_the_number_of_types(spark, given):
+    names = ["".join(letters) for letters in product("abcdefghi", repeat=3)]
+    uploads = [request(route="upload", content=f"Form {name}".encode(), document_type=name) for name in names]
+    learned = rows_of(document_type_classifier(spark, given(*uploads)).where("split = 'train'"))
+    assert len(learned) > 550 and all(row["predicted_type"] == row["declared_type"] for row in learned)
+
+
 def test_test_labels_do_not_influence_predictions(spark, folders):
     warehouse = Warehouse(spark, base=folders["sample"])
     requests = warehouse.read(REQUESTS)
@@ -162,7 +182,7 @@ def test_every_fraud_score_adds_up_how_rare_its_signals_are(spark, folders, tabl
     assert all(0 <= row["fraud_score"] < 100 for row in scores.values())
 
     def level(value: float) -> int:
-        return min(math.ceil(16 * math.log2(1 + round(value, 6))), 512)
+        return math.ceil(16 * math.log2(1 + round(value, 6)))
 
     for row in scores.values():
         shares = {
