@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,7 @@ from caseflow.functions import payloads
 from caseflow.functions.text import translated
 from caseflow.functions.times import HOUR, SECOND, WEEK, utc_day, utc_month, whole_units_between
 from caseflow.operators.keyed import stacked, top_by
+from caseflow.session import checkpointed
 from caseflow.sources.tables import CASES, DOCUMENTS, LOGS, MESSAGES
 
 USD_PER_PAGE = Decimal("0.015")
@@ -91,12 +92,13 @@ def itemised_bill(
     logs: DataFrame,
     messages: DataFrame,
     documents: DataFrame,
+    today: date,
     prices: Mapping[str, float] = UNIT_PRICES_USD,
 ) -> DataFrame:
-    """Per month with any activity and ``item`` of ``prices``: the ``quantity`` used and its cost.
+    """Per month, from the first activity through ``today`` at least, and ``item``: the ``quantity`` and its cost.
 
     ``usage`` is `daily_usage`. A request is a log entry with a status or a latency, and storage is charged on all
-    files uploaded by the end of the month.
+    files uploaded by the end of the month, also in an idle one.
     """
     requests = logs.where(F.isnotnull("http_status") | F.isnotnull("latency_ms"))
     meters = [
@@ -115,9 +117,14 @@ def itemised_bill(
             F.count("message_id").alias("messages"),
         )
     )
+    # The calendar bounds the number of months.
+    months = checkpointed(months)
+    span = F.sequence(F.min("month"), F.greatest(F.max("month"), F.lit(today)), F.make_ym_interval(months=F.lit(1)))
+    calendar = months.select(F.explode(span).alias("month"))
     so_far = F.sum("quantity").over(Window.partitionBy("item").orderBy("month"))
     return (
-        months.fillna(0)
+        calendar.join(months, "month", "left")
+        .fillna(0)
         .unpivot("month", list(prices), "item", "quantity")
         .withColumn("quantity", F.when(F.col("item") == "gigabytes_stored", so_far).otherwise(F.col("quantity")))
         .withColumn("cost_usd", F.col("quantity") * translated(F.col("item"), prices))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,21 +38,25 @@ RESERVED_SLOTS = 100
 
 
 class AlertRule(NamedTuple):
-    """An alert of ``level`` is due when a metric exceeds ``limit``."""
+    """An alert of ``level`` is due when a metric exceeds ``limit``.
+
+    A rate is measured per ``period``, and an idle period is calm. A stock has no period and stays until it moves.
+    """
 
     limit: float
     level: str
+    period: timedelta | None = None
 
 
 ALERT_RULES = {
-    "api_error_rate": AlertRule(0.05, "critical"),
-    "api_latency": AlertRule(2_000, "warning"),
-    "worker_time": AlertRule(60_000, "warning"),
+    "api_error_rate": AlertRule(0.05, "critical", HOUR),
+    "api_latency": AlertRule(2_000, "warning", HOUR),
+    "worker_time": AlertRule(60_000, "warning", HOUR),
     "backlog": AlertRule(100, "warning"),
     "dead_letters": AlertRule(5, "critical"),
-    "quota_usage": AlertRule(0.8, "warning"),
-    "slot_utilization": AlertRule(0.9, "warning"),
-    "daily_cost": AlertRule(500, "warning"),
+    "quota_usage": AlertRule(0.8, "warning", MINUTE),
+    "slot_utilization": AlertRule(0.9, "warning", HOUR),
+    "daily_cost": AlertRule(500, "warning", DAY),
 }
 
 
@@ -242,20 +247,31 @@ def watched_metrics(logs: DataFrame, messages: DataFrame, replies: DataFrame, hi
     )
 
 
-def incidents(metrics: DataFrame, rules: Mapping[str, AlertRule] = ALERT_RULES) -> DataFrame:
-    """One row per unbroken run of `watched_metrics` above their limit; ``cleared_at`` is null while it lasts."""
-    rule = F.coalesce(
-        *[
-            F.when(F.col("metric") == name, F.struct(F.lit(float(limit)).alias("limit"), F.lit(level).alias("level")))
-            for name, (limit, level) in rules.items()
-        ]
-    )
-    high = F.col("value") > F.col("rule.limit")
+def incidents(metrics: DataFrame, now: datetime, rules: Mapping[str, AlertRule] = ALERT_RULES) -> DataFrame:
+    """One row per unbroken run of `watched_metrics` above their limit; ``cleared_at`` is null while it lasts.
+
+    A rate's run also ends with a period without data, once that period is over by ``now`` or a later one has data.
+    """
+
+    def described(rule: AlertRule) -> Column:
+        micros = F.lit(rule.period and rule.period // MICROSECOND).cast("long")
+        return F.struct(
+            F.lit(float(rule.limit)).alias("limit"), F.lit(rule.level).alias("level"), micros.alias("micros")
+        )
+
+    rule = F.coalesce(*[F.when(F.col("metric") == name, described(each)) for name, each in rules.items()])
+    high = F.coalesce(F.col("value") > F.col("rule.limit"), F.lit(False))
+    period_end = later("period_start", MICROSECOND, F.col("rule.micros"))
     ruled = checkpointed(metrics.withColumn("rule", rule).where(F.isnotnull("rule")))
+    # One row per rule.
+    newest = F.broadcast(ruled.groupBy("metric").agg(F.max("period_start").alias("newest")))
+    following = ruled.where(high).select("metric", "rule", period_end.alias("period_start")).join(newest, "metric")
+    observed = following.where((period_end <= now) | (F.col("period_start") < F.col("newest")))
+    periods = stacked([ruled, observed]).groupBy("metric", "rule", "period_start").agg(F.max("value").alias("value"))
     # Walking backwards, all periods of a run share the calm period that ends it.
     calm = Previous(F.when(~high, F.col("period_start")))
     return (
-        in_order(ruled, ["metric"], [F.desc("period_start")], cleared_at=calm)
+        in_order(periods, ["metric"], [F.desc("period_start")], cleared_at=calm)
         .where(high)
         .groupBy("metric", "rule", "cleared_at")
         .agg(F.min("period_start").alias("raised_at"), F.count("*").alias("periods"), F.max("value").alias("peak"))

@@ -11,7 +11,7 @@ from caseflow.functions.times import MINUTE, WEEK
 from caseflow.jobs.upkeep import PARSED_LOGS, ingest_logs
 from caseflow.operators import costs, logs, monitoring
 from caseflow.operators.scorecard import SCORECARD_TABLES, scorecard
-from caseflow.plans.inputs import NOW, Source, recent, table, tables, warehouse_of
+from caseflow.plans.inputs import NOW, TODAY, Source, recent, table, tables, warehouse_of
 from caseflow.sources.tables import CASES, DOCUMENTS, LOGS, MESSAGES, QUERY_HISTORY, REPLIES
 from caseflow.sources.warehouse import Days
 from caseflow.streaming.monitors import QUOTA_USAGE, start_quota_usage
@@ -89,16 +89,14 @@ def message_backlog(spark: SparkSession, source: Source) -> DataFrame:
     return monitoring.message_backlog(*tables(spark, source, MESSAGES, REPLIES))
 
 
-def quota_usage_stream(
-    spark: SparkSession, source: Source, every: str | None = None, lateness: str | None = None
-) -> DataFrame:
+def quota_usage_stream(spark: SparkSession, source: Source, every: str | None = None) -> DataFrame:
     """Keep each minute's use of the reading service's quotas current, and warn before they run out.
 
     Returns the table ``quota_usage``: one row per minute with the share used of both tiers. ``level`` warns above
     four fifths of the standard tier.
     """
     warehouse = warehouse_of(spark, source)
-    start_quota_usage(warehouse, every, lateness).awaitTermination()
+    start_quota_usage(warehouse, every).awaitTermination()
     return warehouse.read(QUOTA_USAGE)
 
 
@@ -120,15 +118,18 @@ def kpi_scorecard(spark: SparkSession, source: Source, since: date | None = None
     return scorecard({each: table(spark, source, each, since=since) for each in SCORECARD_TABLES})
 
 
-def operations_incidents(spark: SparkSession, source: Source, limits: Mapping[str, float] | None = None) -> DataFrame:
+def operations_incidents(
+    spark: SparkSession, source: Source, limits: Mapping[str, float] | None = None, now: datetime = NOW
+) -> DataFrame:
     """List when each watched metric went over its limit, how high it rose and when it came back.
 
-    Returns one row per unbroken run above a limit; ``cleared_at`` is null while it lasts. ``limits`` replaces the
-    limits of the metrics that it names.
+    Returns one row per unbroken run above a limit; ``cleared_at`` is null while it lasts. An idle period ends the run
+    of a rate, whereas the backlog and the dead letters stay until they move. ``limits`` replaces the limits of the
+    metrics that it names.
     """
     metrics = monitoring.watched_metrics(*tables(spark, source, LOGS, MESSAGES, REPLIES, QUERY_HISTORY))
     changed = {name: monitoring.ALERT_RULES[name]._replace(limit=limit) for name, limit in (limits or {}).items()}
-    return monitoring.incidents(metrics, monitoring.ALERT_RULES | changed)
+    return monitoring.incidents(metrics, now, monitoring.ALERT_RULES | changed)
 
 
 def daily_usage_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -167,15 +168,17 @@ def cost_per_case(spark: SparkSession, source: Source) -> DataFrame:
     return costs.cost_per_case(usage, table(spark, source, CASES))
 
 
-def itemised_bill(spark: SparkSession, source: Source, prices: Mapping[str, float] | None = None) -> DataFrame:
+def itemised_bill(
+    spark: SparkSession, source: Source, prices: Mapping[str, float] | None = None, today: date = TODAY
+) -> DataFrame:
     """Break each month's cost down into requests, pages, scans, file storage and messages.
 
-    Returns one row per month and item. ``prices`` replaces the unit prices that it names in
-    `caseflow.operators.costs.UNIT_PRICES_USD`.
+    Returns one row per month and item, up to ``today``; stored files are charged for idle months too. ``prices``
+    replaces the unit prices that it names in `caseflow.operators.costs.UNIT_PRICES_USD`.
     """
     entries, history, messages, documents = tables(spark, source, LOGS, QUERY_HISTORY, MESSAGES, DOCUMENTS)
     usage = costs.daily_usage(entries, history)
-    return costs.itemised_bill(usage, entries, messages, documents, {**costs.UNIT_PRICES_USD, **(prices or {})})
+    return costs.itemised_bill(usage, entries, messages, documents, today, {**costs.UNIT_PRICES_USD, **(prices or {})})
 
 
 def budget_alerts(spark: SparkSession, source: Source, budget_usd: float = costs.MONTHLY_BUDGET_USD) -> DataFrame:

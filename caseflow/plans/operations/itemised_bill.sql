@@ -18,7 +18,10 @@ lines AS (
         unnest(['api_requests', 'worker_requests', 'webhook_requests', 'pages_read', 'terabytes_scanned',
             'gigabytes_stored', 'messages']) AS item,
         unnest([8e-5, 4e-3, 6e-4, 15e-3, 5e0, 5e-2, 2e-7]) AS price
-    FROM (SELECT DISTINCT month FROM monthly)
+    FROM (
+        SELECT unnest(generate_series(min(month), greatest(max(month), DATE '2025-12-30'), INTERVAL 1 MONTH))::DATE AS month
+        FROM monthly
+    )
 ),
 metered AS (
     SELECT *, (SELECT coalesce(sum(amount), 0) FROM monthly m WHERE m.item = l.item

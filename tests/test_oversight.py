@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
 from caseflow.operators import privacy
 from caseflow.plans import audit, operations, security, sql_of
 from caseflow.plans.inputs import TODAY
-from tests.building import at, case, document, event, log, member, past_query, write_tables
+from tests.building import at, case, document, event, log, member, message, past_query, reply, write_tables
 from tests.comparing import rows_of, run_sql, values_of
 
 EXACT_REACH = """
@@ -75,6 +76,17 @@ def test_consecutive_bad_hours_are_one_incident(spark, given):
     assert values_of(operations.operations_incidents(spark, warehouse, {"api_latency": 1000}), "periods") == [4]
 
 
+def test_an_idle_period_ends_the_incident_of_a_rate_but_not_that_of_a_stock(spark, given):
+    bursts = [reply(replied_at=at(hours=hours), page_count=60) for hours in (-72, -1, 0)]
+    letters = [message(topic="dead_letter", published_at=at(days=-9)) for _ in range(6)]
+    assert values_of(operations.operations_incidents(spark, given(*bursts, *letters)), "raised_at", "cleared_at") == [
+        (at(days=-9), None),
+        (at(hours=-72), at(hours=-72, minutes=1)),
+        (at(hours=-1), at(minutes=-59)),
+        (at(), None),
+    ]
+
+
 @on_all_tables
 def test_incidents_cover_exactly_the_periods_that_raise_alerts(spark, folders, tables):
     folder = folders[tables]
@@ -112,13 +124,16 @@ def test_the_scorecard_can_leave_out_the_past(spark, given):
         assert values_of(known, "indicator", "value", "met") == [("api_availability", 1.0, True)]
 
 
-def test_a_stored_file_is_billed_again_in_later_months(spark, given):
-    warehouse = given(document(file_size_bytes=100 * 10**9, uploaded_at=at(days=-40)), log(http_status=200))
-    bill = operations.itemised_bill(spark, warehouse, prices={"api_requests": 2})
-    assert values_of(bill.where("cost_usd > 0"), "item", "cost_usd") == [
-        ("api_requests", 2),
-        ("gigabytes_stored", 5),
-        ("gigabytes_stored", 5),
+def test_a_stored_file_is_billed_again_in_later_months_even_idle_ones(spark, given):
+    warehouse = given(document(file_size_bytes=100 * 10**9, uploaded_at=at(days=-100)), log(http_status=200))
+    bill = operations.itemised_bill(spark, warehouse, prices={"api_requests": 2}, today=date(2026, 1, 1))
+    assert [(str(month), item, cost) for month, item, cost in values_of(bill, "month", "item", "cost_usd") if cost] == [
+        ("2025-09-01", "gigabytes_stored", 5),
+        ("2025-10-01", "gigabytes_stored", 5),
+        ("2025-11-01", "gigabytes_stored", 5),
+        ("2025-12-01", "api_requests", 2),
+        ("2025-12-01", "gigabytes_stored", 5),
+        ("2026-01-01", "gigabytes_stored", 5),
     ]
 
 
