@@ -7,36 +7,43 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.ids import message_id
 from caseflow.functions.payloads import json_object
-from caseflow.jobs.effects import live_messages, quarantine
+from caseflow.jobs.effects import REFUSED_REQUESTS, live_messages, quarantine
 from caseflow.operators.audit import audit_events
 from caseflow.operators.intake import assign_case_ids, intake_answers, parse_applications
-from caseflow.operators.keyed import stacked
+from caseflow.operators.keyed import lacking, stacked
 from caseflow.operators.messages import upload_message
-from caseflow.operators.uploads import accepted_files, assess_uploads, with_linked_files, with_predicted_types
+from caseflow.operators.uploads import assess_uploads, hashed_uploads, with_linked_files, with_predicted_types
 from caseflow.session import checkpointed, concurrently
-from caseflow.sources.document_files import INCOMING, file_path, read_incoming_files, write_files
+from caseflow.sources.document_files import INCOMING, file_path, promote, read_incoming_files, staged, with_content
 from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, MESSAGES, Table
 from caseflow.sources.warehouse import Warehouse
 
 # Written all or nothing: half a batch of ids would leave gaps in the numbering.
 ISSUED_IDS = Table(
     "issued_case_ids",
-    "request_id bigint, received_at timestamp, idempotency_key string, case_id string, is_new boolean",
+    """request_id bigint, received_at timestamp, idempotency_key string, case_id string, is_new boolean,
+    was_highest boolean""",
     key=("request_id",),
+    cluster=("was_highest", "request_id"),
+    searched=("request_id", "idempotency_key"),
 )
 FILES_FOLDER = "files"
 DEFAULT_BUCKET = "gs://documents.example"
 
 
 def number_applications(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """The parsed applications, the accepted ones with their ``case_id``. An id, once issued, is kept for good."""
+    """The parsed applications, the accepted ones with their ``case_id``. An id, once issued, is kept for good.
+
+    Of the issued ids, only those are read that these requests name and those that were once their year's highest.
+    """
     applications = checkpointed(parse_applications(requests))
     accepted = applications.where(F.isnull("error"))
-    taken = stacked(warehouse.read(table).select("case_id") for table in (CASES, ISSUED_IDS))
+    taken = stacked([warehouse.read(CASES), warehouse.read(ISSUED_IDS).where("was_highest")]).select("case_id")
+    known = warehouse.read(ISSUED_IDS, matching=accepted.select("request_id"))
     retried = warehouse.read(ISSUED_IDS, matching=accepted.select("idempotency_key"))
-    warehouse.append(ISSUED_IDS, assign_case_ids(warehouse.absent(ISSUED_IDS, accepted), taken, retried))
-    issued = warehouse.read(ISSUED_IDS, matching=accepted.select("request_id"))
-    return applications.join(issued.select("request_id", "case_id", "is_new"), "request_id", "left")
+    new = checkpointed(assign_case_ids(lacking(accepted, known, ISSUED_IDS.key), taken, retried))
+    warehouse.append(ISSUED_IDS, new)
+    return applications.join(stacked([known, new]).select("request_id", "case_id", "is_new"), "request_id", "left")
 
 
 def open_cases(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -60,15 +67,33 @@ def accept_uploads(
     """Store, record, audit and announce each new file, quarantine refused uploads, and answer each request.
 
     Files go to the warehouse's folder ``files``; ``bucket`` is the address under which the reading service finds
-    that folder. An upload may also name a file that was staged there in ``incoming/``. A file is stored before its
-    row and the row before its message, so no step points at a missing one. ``predictions`` (``request_id``,
-    ``predicted_type``) set the types of the uploads that they name.
+    that folder. An upload may also name a file that was left there in ``incoming/``. The bytes are read once, and
+    those of accepted files are never shuffled. A file is stored before its row and the row before its message, so no
+    step points at a missing one. ``predictions`` (``request_id``, ``predicted_type``) set the types of the uploads that
+    they name.
     """
     root = warehouse.folder / FILES_FOLDER
     if (root / INCOMING).exists():
         requests = with_linked_files(requests, read_incoming_files(warehouse.spark, root.path, bucket))
-    uploads = assess_uploads(requests, warehouse.read(CASES), warehouse.read(DOCUMENTS))
-    uploads = checkpointed(uploads if predictions is None else with_predicted_types(uploads, predictions))
+    with staged(hashed_uploads(requests), root.path, "request_id") as files:
+        cases, documents = (warehouse.read(table, matching=files.select("case_id")) for table in (CASES, DOCUMENTS))
+        uploads = assess_uploads(files, cases, documents)
+        uploads = checkpointed(uploads if predictions is None else with_predicted_types(uploads, predictions))
+        concurrently(
+            warehouse.spark,
+            lambda: _record_uploads(warehouse, uploads, bucket),
+            lambda: _quarantine_uploads(warehouse, files, uploads),
+        )
+    return uploads.drop("received_at", "ip_address", "user_agent", "path")
+
+
+def _quarantine_uploads(warehouse: Warehouse, files: DataFrame, uploads: DataFrame) -> None:
+    refused = warehouse.absent(REFUSED_REQUESTS, uploads.where(F.isnull("document_id")))
+    whole = files.join(refused.select("request_id", F.col("upload_status").alias("error")), "request_id")
+    warehouse.append(REFUSED_REQUESTS, with_content(whole, (warehouse.folder / FILES_FOLDER).path))
+
+
+def _record_uploads(warehouse: Warehouse, uploads: DataFrame, bucket: str) -> None:
     new = uploads.where(F.col("upload_status") == "success").withColumns(
         {
             "gcs_uri": F.concat(F.lit(f"{bucket}/"), file_path()),
@@ -79,17 +104,10 @@ def accept_uploads(
     payload = json_object("document_id", "document_type", "gcs_uri", "file_size_bytes", "file_hash_sha256", "status")
     events = audit_events(new, "DOCUMENT_UPLOADED", ["document_id"], "uploaded_at", payload)
     messages = live_messages(new, message_id("upload", "document_id"), F.col("uploaded_at"), upload_message("upload"))
-    verdicts = uploads.withColumn("error", F.when(F.isnull("document_id"), F.col("upload_status")))
 
     def store() -> None:
-        write_files(accepted_files(requests, uploads), root.path)
+        promote(new, (warehouse.folder / FILES_FOLDER).path)
         warehouse.insert(DOCUMENTS, new)
         warehouse.insert(MESSAGES, messages)
 
-    concurrently(
-        warehouse.spark,
-        store,
-        lambda: warehouse.insert(AUDIT, events),
-        lambda: quarantine(warehouse, requests, "upload", verdicts),
-    )
-    return uploads.drop("received_at", "ip_address", "user_agent")
+    concurrently(warehouse.spark, store, lambda: warehouse.insert(AUDIT, events))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from caseflow.functions import ids, payloads
 from caseflow.functions.times import utc_day
 from caseflow.operators.checklists import INTAKE, Checklist
 from caseflow.operators.keyed import first_by, lookup, stacked
-from caseflow.operators.ordered import in_order, position
+from caseflow.operators.ordered import GroupSum, in_order, position
 from caseflow.operators.requests import ARRIVAL, requests_to
 from caseflow.session import checkpointed
 from caseflow.sources.tables import CASES, CHATS
@@ -71,7 +74,7 @@ def _amount() -> Column:
 
 
 def assign_case_ids(applications: DataFrame, taken: DataFrame, issued: DataFrame) -> DataFrame:
-    """A ``case_id`` for each accepted application, and whether it ``is_new``.
+    """A ``case_id`` for each accepted application, whether it ``is_new``, and whether it ``was_highest`` of its year.
 
     New ids continue each year's numbers in ``taken`` (``case_id``), without gaps and in order of arrival. A request
     whose idempotency key has been seen gets the id of the key's first request; ``issued`` holds the results of
@@ -87,20 +90,28 @@ def assign_case_ids(applications: DataFrame, taken: DataFrame, issued: DataFrame
         .withColumn("is_new", F.col("owner") == F.col("request_id"))
     )
     opened = _next_ids(owned.where("is_new"), taken)
-    owner_ids = stacked([opened, issued.where("is_new")]).select(F.col("request_id").alias("owner"), "case_id")
-    return lookup(owned, owner_ids, ["owner"]).select(*requests.columns, "case_id", "is_new")
+    owner_ids = stacked([opened, issued.where("is_new")]).select(
+        F.col("request_id").alias("owner"), "case_id", "was_highest"
+    )
+    was_highest = (F.col("is_new") & F.col("was_highest")).alias("was_highest")
+    return lookup(owned, owner_ids, ["owner"]).select(*requests.columns, "case_id", "is_new", was_highest)
 
 
 def _next_ids(requests: DataFrame, taken: DataFrame) -> DataFrame:
+    dated = requests.select(*ARRIVAL, F.year(utc_day("received_at")).cast("string").alias("year"))
+    # The prefixes reach the scan, which then skips the ids of all other years.
+    prefixed = [F.col("case_id").startswith(f"CU-{year}-") for year in dated.agg(F.collect_set("year")).first()[0]]
     highest = (
-        taken.where(F.col("case_id").rlike(_NUMBERED_ID))
+        taken.where(reduce(or_, prefixed, F.lit(False)) & F.col("case_id").rlike(_NUMBERED_ID))
         .groupBy(F.regexp_extract("case_id", _NUMBERED_ID, 1).alias("year"))
         .agg(F.max(F.regexp_extract("case_id", _NUMBERED_ID, 2).try_cast("long")).alias("highest"))
     )
-    dated = requests.select(*ARRIVAL, F.year(utc_day("received_at")).cast("string").alias("year"))
-    numbered = lookup(in_order(dated, ["year"], ARRIVAL, place=position()), highest, ["year"])
-    number = F.coalesce("highest", F.lit(0)) + F.col("place")
-    return numbered.select("request_id", ids.case_id("year", number).alias("case_id"))
+    placed = in_order(dated, ["year"], ARRIVAL, place=position(), places=GroupSum(F.lit(1)))
+    return lookup(placed, highest, ["year"]).select(
+        "request_id",
+        ids.case_id("year", F.zeroifnull("highest") + F.col("place")).alias("case_id"),
+        (F.col("place") == F.col("places")).alias("was_highest"),
+    )
 
 
 def intake_answers(applications: DataFrame, checklist: Checklist = INTAKE) -> DataFrame:

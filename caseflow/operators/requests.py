@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 ARRIVAL = ("received_at", "request_id")
 
 
+def caller_address() -> Column:
+    """A request's ``ip_address``: what a proxy says, or else the peer's own."""
+    return F.coalesce("forwarded_for", "remote_addr").alias("ip_address")
+
+
 def requests_to(requests: DataFrame, route: str, *columns: Column | str) -> DataFrame:
     """The distinct requests of one route with ``columns``, the caller's ``ip_address`` and its ``user_agent``."""
-    address = F.coalesce("forwarded_for", "remote_addr").alias("ip_address")
-    return requests.where(F.col("route") == route).select(*ARRIVAL, address, "user_agent", *columns).distinct()
+    return requests.where(F.col("route") == route).select(*ARRIVAL, caller_address(), "user_agent", *columns).distinct()

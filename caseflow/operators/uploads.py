@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import payloads
 from caseflow.functions.ids import derived_id
-from caseflow.operators.keyed import flagged, having, key_set, lacking, lookup, stacked
-from caseflow.operators.requests import ARRIVAL, requests_to
-from caseflow.session import checkpointed
+from caseflow.operators.keyed import flagged, lookup, stacked
+from caseflow.operators.requests import ARRIVAL, caller_address
+from caseflow.sources.document_files import LONGEST_PATH, file_path
 from caseflow.sources.tables import DOCUMENTS
 
 SAME_FILE = ("case_id", "file_hash_sha256")
@@ -30,31 +30,33 @@ def with_linked_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     return requests.where(~links).unionByName(lookup(named, files, ["gcs_uri"]).select(*requests.columns))
 
 
-def assess_uploads(requests: DataFrame, cases: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each upload's ``upload_status`` (case_not_found, no_file, duplicate or success) and the document it stands for.
+def hashed_uploads(requests: DataFrame) -> DataFrame:
+    """The upload requests with the hash and size of their files."""
+    return requests.where(F.col("route") == "upload").withColumns(
+        {"file_hash_sha256": F.sha2("content", 256), "file_size_bytes": F.octet_length("content").cast("long")}
+    )
+
+
+def assess_uploads(uploads: DataFrame, cases: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``upload_status`` of each of the distinct, staged `hashed_uploads`, and the document that it stands for.
 
-    Files are hashed where they are read, so their bytes are never shuffled. A document's id follows from its request;
-    that is how a repeated run tells its own earlier work from a duplicate.
+    The status is case_not_found, no_file, name_too_long (for any file store), duplicate or success. A document's id
+    follows from its request; that is how a repeated run tells its own earlier work from a duplicate.
     """
-    uploads = requests_to(
-        requests,
-        "upload",
-        "case_id",
-        "document_type",
-        "file_name",
-        "content_type",
-        F.sha2("content", 256).alias("file_hash_sha256"),
-        F.octet_length("content").cast("long").alias("file_size_bytes"),
-    ).withColumn("own_id", _own_id())
-    uploads = checkpointed(uploads)
-    named = key_set(uploads, "case_id")
-    checked = flagged(uploads, having(cases, named, ["case_id"]), ["case_id"], "case_known")
-    originals = _originals(having(documents, named, ["case_id"]), uploads)
+    storable = F.length(file_path(_own_id(), _extension())) <= LONGEST_PATH
+    named = uploads.withColumn("own_id", F.when(storable, _own_id()))
+    checked = flagged(named, cases, ["case_id"], "case_known")
+    originals = _originals(documents, named)
 
     original = F.coalesce("stored_id", "first_id")
     has_file = F.col("case_known") & F.isnotnull("file_hash_sha256")
     is_new = has_file & (original == F.col("own_id"))
-    status = F.when(is_new, "success").when(has_file, "duplicate").when(F.col("case_known"), "no_file")
+    status = (
+        F.when(is_new, "success")
+        .when(has_file & original.isNotNull(), "duplicate")
+        .when(has_file, "name_too_long")
+        .when(F.col("case_known"), "no_file")
+    )
     return lookup(checked, originals, SAME_FILE).select(
         "request_id",
         "case_id",
@@ -67,8 +69,9 @@ def assess_uploads(requests: DataFrame, cases: DataFrame, documents: DataFrame)
         F.when(is_new, F.coalesce(F.nullif("content_type", F.lit("")), F.lit("application/pdf"))).alias("mime_type"),
         F.when(is_new, _extension()).alias("extension"),
         "received_at",
-        "ip_address",
+        caller_address(),
         "user_agent",
+        "path",
     )
 
 
@@ -92,17 +95,6 @@ def with_predicted_types(uploads: DataFrame, predictions: DataFrame) -> DataFram
     return uploads.join(predictions, "request_id", "left").withColumn("document_type", chosen).drop("predicted_type")
 
 
-def accepted_files(requests: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The ids, ``extension`` and ``content`` of the files that `assess_uploads` found to be new, copies included.
-
-    The other uploads are the few, so they are what is looked up; while they fit a broadcast, no bytes are shuffled.
-    """
-    passed_over = key_set(uploads.where(F.col("upload_status") != "success"), "request_id")
-    return lacking(requests.where(F.col("route") == "upload"), passed_over, ["request_id"]).select(
-        "case_id", _own_id().alias("document_id"), _extension().alias("extension"), "content"
-    )
-
-
 def _own_id() -> Column:
     return derived_id("doc", "request_id")
 

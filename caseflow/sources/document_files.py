@@ -1,39 +1,47 @@
-"""The tree of uploaded files, ``cases/{case_id}/{document_id}.{extension}``."""
+"""The tree of uploaded files, ``cases/{case_id}/{document_id}.{extension}``.
+
+Ids are escaped reversibly. A name that is too long for one level goes on in the next, behind a ``~``.
+"""
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import suppress
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from caseflow.sources.folders import Folder
+from caseflow.session import checkpointed
+from caseflow.sources.folders import Folder, scratch_folder
 
 INCOMING = "incoming"
+# Object stores allow 1,024 bytes, of which the root needs some.
+LONGEST_PATH = 900
 
-_LONGEST_SEGMENT = 100
-_FILES_IN_MEMORY = 16
+_FILES_AT_ONCE = 16
 _EMPTY_ID = "%"
-_SAFE_PATH = r"\Acases(/[\w%+-][\w%+.-]{0,200}){2}\z"
+_FULL_LEVEL = "(.{240})(?=.)"
+_CONTINUED = "/~"
+_SAFE_PATH = r"\Acases(/[\w%+~-][\w%+.-]{0,240}){2,8}\z"
 _FILE_PATH = rf"/(?:{_EMPTY_ID}|([^/]+))/([^/.]*)\.?([^/]*)\z"
 
 
-def _segment(value: Column | str) -> Column:
+def _escaped(value: Column | str) -> Column:
     """Text from a request made safe for a path: it can neither leave its folder nor look like a hidden file."""
     escaped = F.regexp_replace(F.replace(F.url_encode(value), F.lit("*"), F.lit("%2A")), r"\A\.", "%2E")
-    visible = F.regexp_replace(escaped, r"\A_", "%5F")
-    return F.when(F.length(visible) <= _LONGEST_SEGMENT, visible).otherwise(F.sha2(value, 256))
+    return F.regexp_replace(escaped, r"\A_", "%5F")
 
 
-def file_path() -> Column:
-    """Where the file of a row with ``case_id``, ``document_id`` and ``extension`` lies below the root."""
-    case_folder = F.when(F.col("case_id") == "", _EMPTY_ID).otherwise(_segment("case_id"))
-    return F.format_string("cases/%s/%s.%s", case_folder, _segment("document_id"), _segment("extension"))
+def file_path(document_id: Column | str = "document_id", extension: Column | str = "extension") -> Column:
+    """Where the file of a row with a ``case_id`` lies below the root."""
+    case_folder = F.when(F.col("case_id") == "", _EMPTY_ID).otherwise(_escaped("case_id"))
+    names = (case_folder, F.concat(_escaped(document_id), F.lit("."), _escaped(extension)))
+    return F.format_string("cases/%s/%s", *[F.regexp_replace(name, _FULL_LEVEL, f"$1{_CONTINUED}") for name in names])
 
 
 def path_in(bucket: str) -> Column:
@@ -42,48 +50,83 @@ def path_in(bucket: str) -> Column:
     return F.when(F.col("gcs_uri").startswith(f"{bucket}/") & path.rlike(_SAFE_PATH), path)
 
 
-def write_files(files: DataFrame, root: str) -> None:
-    """Store each row's ``content`` at its `file_path`, from the executors. Files already there are kept."""
+@contextmanager
+def staged(files: DataFrame, root: str, key: str) -> Iterator[DataFrame]:
+    """Write each row's ``content`` to a hidden folder of the tree, where it is read, and give its ``path`` instead.
+
+    The rows that result, one per ``key``, are small, and can be judged and shuffled freely. A null content has no
+    path. What has not been put in place with `promote` is erased with that folder at the end.
+    """
+    tree = Folder(files.sparkSession, root)
+    staging = scratch_folder(files.sparkSession, within=tree / "_staging")
+    root_uri, folder = tree.uri(), f"_staging/{staging.name}"
+
+    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = arrow_fs.FileSystem.from_uri(root_uri)
+
+        def write(content: pa.BinaryScalar) -> str | None:
+            if not content.is_valid:
+                return None
+            path = f"{folder}/{uuid.uuid4().hex}"
+            with system.open_output_stream(f"{base}/{path}", compression=None) as stream:
+                stream.write(content.as_buffer())
+            return path
+
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            for batch in batches:
+                paths = pa.array(pool.map(write, batch["content"]), pa.string())
+                yield batch.drop_columns("content").append_column("path", paths)
+
+    staging.create()
+    try:
+        schema = StructType([*files.drop("content").schema, StructField("path", StringType())])
+        yield checkpointed(files.mapInArrow(stage, schema).dropDuplicates([key]))
+    finally:
+        staging.expire()
+
+
+def promote(files: DataFrame, root: str) -> None:
+    """Move each `staged` file to its `file_path`, from the executors. Files already there are kept."""
     tree = Folder(files.sparkSession, root)
     (tree / "cases").create()
     root_uri = tree.uri()
 
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = arrow_fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            contents = dict(zip(batch["path"].to_pylist(), batch["content"]))
-            targets = system.get_file_info([f"{base}/{path}" for path in contents])
-            for target, content in zip(targets, contents.values()):
-                if target.type != arrow_fs.FileType.NotFound:
-                    continue
-                folder = target.path.rpartition("/")[0]
-                system.create_dir(folder)
-                # A task that dies leaves a hidden draft at most, never half a file under the real name.
-                draft = f"{folder}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_py())
-                system.move(draft, target.path)
-            yield batch.select(["path"])
-
-    located = files.select(file_path().alias("path"), "content")
-    located.mapInArrow(store, "path string").write.format("noop").mode("append").save()
+
+        def move(path: str, target: str) -> None:
+            if system.get_file_info(f"{base}/{target}").type == arrow_fs.FileType.NotFound:
+                system.create_dir(f"{base}/{target.rpartition('/')[0]}")
+                system.move(f"{base}/{path}", f"{base}/{target}")
+
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            for batch in batches:
+                list(pool.map(move, batch["path"].to_pylist(), batch["target"].to_pylist()))
+                yield batch
+
+    moves = files.select("path", file_path().alias("target"))
+    moves.mapInArrow(place, moves.schema).write.format("noop").mode("append").save()
 
 
 def with_content(rows: DataFrame, root: str) -> DataFrame:
-    """Add the ``content`` of the file at each row's ``path``, null if it is gone. The tree is not listed."""
+    """Add the ``content`` of the file at each row's ``path``, null if there is none. The tree is not listed."""
     root_uri = Folder(rows.sparkSession, root).uri()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = arrow_fs.FileSystem.from_uri(root_uri)
 
-        def content(path: str) -> bytes | None:
+        def content(path: str | None) -> bytes | None:
+            if path is None:
+                return None
             with suppress(FileNotFoundError), system.open_input_stream(f"{base}/{path}", compression=None) as stream:
                 return stream.read()
 
-        for batch in batches:
-            for first in range(0, batch.num_rows, _FILES_IN_MEMORY):
-                few = batch.slice(first, _FILES_IN_MEMORY)
-                yield few.append_column("content", pa.array(map(content, few["path"].to_pylist()), pa.binary()))
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            for batch in batches:
+                for first in range(0, batch.num_rows, _FILES_AT_ONCE):
+                    few = batch.slice(first, _FILES_AT_ONCE)
+                    contents = pa.array(pool.map(content, few["path"].to_pylist()), pa.binary())
+                    yield few.append_column("content", contents)
 
     # The rows are tiny and their files are not, so adaptive execution would give them to too few tasks.
     spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "path")
@@ -100,7 +143,8 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     """Every non-empty file of the tree: the ids in its path, its ``size_bytes`` and its ``content``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/cases")
     names = ("case_id", "document_id", "extension")
-    parts = {name: F.regexp_extract("path", _FILE_PATH, group) for group, name in enumerate(names, start=1)}
+    path = F.replace("path", F.lit(_CONTINUED))
+    parts = {name: F.regexp_extract(path, _FILE_PATH, group) for group, name in enumerate(names, start=1)}
     return files.select(
         *[F.coalesce(F.try_url_decode(part), part).alias(name) for name, part in parts.items()],
         F.col("length").alias("size_bytes"),
