@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.payloads import json_object
 from caseflow.operators.audit import audit_events
 from caseflow.operators.cases import merge_statuses
-from caseflow.operators.keyed import broadcast_if_small, lookup, stacked
+from caseflow.operators.keyed import broadcast_if_small, last_by, lookup, stacked
 from caseflow.operators.messages import LIVE
 from caseflow.session import checkpointed
 from caseflow.sources.tables import AUDIT, CASES, DOCUMENTS, MESSAGES, REQUESTS, Table
@@ -21,12 +20,9 @@ REFUSED_REQUESTS = Table("refused_requests", f"{REQUESTS.ddl}, error string", RE
 
 
 def quarantine(warehouse: Warehouse, requests: DataFrame, route: str, verdicts: DataFrame) -> None:
-    """Keep, whole and with the reason, each request of a route whose verdict has an ``error``."""
+    """Keep, whole and with the reason, each request of a route without files whose verdict has an ``error``."""
     errors = warehouse.absent(REFUSED_REQUESTS, verdicts.where(F.isnotnull("error"))).select("request_id", "error")
-    routed = requests.where(F.col("route") == route)
-    if route != "upload":
-        # Only uploads carry a file, and that column is most of the table.
-        routed = routed.withColumn("content", F.lit(None))
+    routed = requests.where(F.col("route") == route).withColumn("content", F.lit(None))
     warehouse.append(REFUSED_REQUESTS, lookup(routed, broadcast_if_small(errors), ["request_id"], "inner").distinct())
 
 
@@ -38,19 +34,19 @@ def live_messages(rows: DataFrame, message_id: Column, published_at: Column, bod
 def change_case_statuses(
     warehouse: Warehouse,
     changes: DataFrame,
+    applies: Column,
     causes: Sequence[DataFrame] = (),
-    wins_ties: bool = False,
-    only_from: str | None = None,
+    newest_only: bool = False,
 ) -> None:
     """Merge ``changes`` (see `merge_statuses`) into the cases, and log each move beside the events that caused it.
 
-    With ``only_from``, cases in any other status are left alone. The log is written first: once a case has changed,
-    a repeated run no longer sees a move to log.
+    With ``newest_only``, earlier applications under the same id are left alone. The log is written first: once a case
+    has changed, a repeated run no longer sees a move to log.
     """
     touched = warehouse.read(CASES, matching=changes.select("case_id"))
-    if only_from:
-        touched = touched.where(F.col("status") == only_from)
-    written = checkpointed(merge_statuses(touched, changes, wins_ties).where("written"))
+    if newest_only:
+        touched = last_by(touched, ["case_id"], ["created_at"])
+    written = checkpointed(merge_statuses(touched, changes, applies).where("written"))
     move = ["case_id", "status", "updated_at"]
     moves = written.where(F.col("status") != F.col("previous_status")).select(*move).distinct()
     identity = ["case_id", "status", F.unix_micros("updated_at")]
@@ -59,8 +55,8 @@ def change_case_statuses(
     warehouse.update(CASES, written)
 
 
-def change_document_statuses(warehouse: Warehouse, changes: DataFrame, since: date | None = None) -> None:
-    """Merge ``changes`` (``document_id`` and ``new_status``, one per document) into the documents from ``since`` on."""
-    touched = warehouse.read(DOCUMENTS, matching=changes.select("document_id"), since=since).distinct()
+def change_document_statuses(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Merge ``changes`` (``document_id`` and ``new_status``, one per document) into the documents."""
+    touched = warehouse.read(DOCUMENTS, matching=changes.select("document_id")).distinct()
     changed = touched.join(changes, "document_id").where(F.col("status") != F.col("new_status"))
     warehouse.update(DOCUMENTS, changed.withColumn("status", F.col("new_status")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.jobs.effects import change_case_statuses, change_document_statuses
 from caseflow.operators import extraction
-from caseflow.operators.cases import merge_statuses
+from caseflow.operators.cases import is_newer, merge_statuses
 from caseflow.operators.extraction import RetryPolicy
 from caseflow.session import checkpointed, concurrently
 from caseflow.sources.tables import CASES, CHATS, DOCUMENTS, FIELDS, REPLIES, Table
@@ -55,13 +55,14 @@ def merge_reading_outcomes(warehouse: Warehouse, threshold: float = REVIEW_THRES
     cases = warehouse.read(CASES).select(*CASES.key, "status", "updated_at")
     readings = extraction.scored_readings(warehouse.read(REPLIES), warehouse.read(DOCUMENTS))
     changes = checkpointed(extraction.case_changes(readings, threshold))
-    change_case_statuses(warehouse, changes)
-    return merge_statuses(cases, changes)
+    change_case_statuses(warehouse, changes, is_newer())
+    return merge_statuses(cases, changes, is_newer())
 
 
 def reextract(warehouse: Warehouse, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Store the new reading of each document that was asked to be read again, beside the old one."""
-    asked = checkpointed(extraction.reextractions(*map(warehouse.read, (CHATS, DOCUMENTS, REPLIES, FIELDS)), threshold))
+    tables = map(warehouse.read, (CHATS, DOCUMENTS, REPLIES, FIELDS, FIELD_VERSIONS))
+    asked = checkpointed(extraction.reextractions(*tables, threshold))
     read = asked.where(F.isnotnull("call_id"))
 
     def store_version() -> None:
@@ -74,5 +75,8 @@ def reextract(warehouse: Warehouse, threshold: float = REVIEW_THRESHOLD) -> Data
 
 
 def current_fields(warehouse: Warehouse, days: Days = None, since: date | None = None) -> DataFrame:
-    """The stored fields, of each document's latest version only."""
-    return extraction.latest_version_fields(warehouse.read(FIELDS, days, since=since), warehouse.read(FIELD_VERSIONS))
+    """The stored fields, of each document's latest version only; vouched for once a load has dropped their copies."""
+    rows = warehouse.read(FIELDS, days, since=since)
+    if warehouse.has(FIELD_VERSIONS):
+        rows = extraction.latest_version_fields(rows, warehouse.read(FIELD_VERSIONS))
+    return FIELDS.vouch_for(rows) if warehouse.holds_rows_once(FIELDS) else rows

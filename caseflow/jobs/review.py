@@ -1,87 +1,100 @@
-"""Applying what officers and the loan-origination system decide."""
+"""Applying what officers and the loan-origination system decide.
+
+On its own, each job sets the status that it answers with, whatever the case's status and time. With ``strict``, as
+in the lifecycle, a case only makes legal moves and only forward in time, so a decided case is never reopened.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.ids import derived_id
+from caseflow.jobs.corrections import REVIEW_CORRECTIONS, flag_corrected_fields
 from caseflow.jobs.effects import change_case_statuses, quarantine
+from caseflow.operators import reviews
 from caseflow.operators.audit import audit_events
-from caseflow.operators.corrections import corrected_fields, unmatched_corrections
-from caseflow.operators.reviews import final_decisions, parse_decisions, parse_reviews, review_answers
+from caseflow.operators.cases import is_not_older
+from caseflow.operators.keyed import having, lacking
+from caseflow.operators.notices import notice_message
+from caseflow.operators.statuses import is_legal_move
 from caseflow.session import checkpointed, concurrently
-from caseflow.sources.tables import CASES, CORRECTIONS, FIELDS, Table
+from caseflow.sources.tables import CASES, CORRECTIONS, Table
 from caseflow.sources.warehouse import Warehouse
 
+# A review or decision is entered here only after all its effects, and from then on moves no case again.
+REVIEWS = Table(
+    "reviews",
+    "review_id string, request_id bigint, received_at timestamp, case_id string, reviewer_id string",
+    key=("request_id",),
+    time="received_at",
+)
 DECISIONS = Table(
     "decisions",
     "request_id bigint, received_at timestamp, case_id string, status string",
-    ("request_id",),
-    "received_at",
+    key=("request_id",),
+    time="received_at",
+    searched=("case_id",),
 )
 # A member hears once of each outcome, however often the origination system repeats it.
-NOTICES = Table(
+DECISION_NOTICES = Table(
     "decision_notices",
-    "case_id string, status string, notify_email string, updated_at timestamp",
+    "case_id string, status string, notify_email string, updated_at timestamp, message string",
     key=("case_id", "status"),
 )
-CORRECTED_FIELDS = "corrected_fields"
-UNMATCHED_CORRECTIONS = "unmatched_corrections"
-
-
-def _cases_named(warehouse: Warehouse, requests: DataFrame, route: str) -> DataFrame:
-    return warehouse.read(CASES, matching=requests.where(F.col("route") == route).select("case_id"))
 
 
-def apply_reviews(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def apply_reviews(warehouse: Warehouse, requests: DataFrame, strict: bool = False) -> DataFrame:
     """Record the corrections of each accepted review, audit it and move its case on; refused ones are quarantined."""
-    reviews = checkpointed(parse_reviews(requests, _cases_named(warehouse, requests, "review")))
-    accepted = reviews.where(F.isnull("error"))
-    corrections = accepted.select("*", F.posexplode("corrections").alias("position", "correction")).select(
-        derived_id("corr", "request_id", "position").alias("correction_id"),
-        "case_id",
-        "reviewer_id",
-        F.col("received_at").alias("review_timestamp"),
-        "correction.*",
-    )
-    events = audit_events(accepted, "REVIEW_COMPLETED", ["request_id"], "received_at", F.col("body"), "reviewer_id")
+    cases = _cases_named(warehouse, requests, "review")
+    parsed = checkpointed(reviews.with_case_status(reviews.parse_reviews(requests), cases))
+    new = checkpointed(warehouse.absent(REVIEWS, parsed.where(F.isnull("error"))))
+    corrections = reviews.requested_corrections(new)
+    events = audit_events(new, "REVIEW_COMPLETED", ["request_id"], "received_at", F.col("body"), "reviewer_id")
     changes = (
-        accepted.where(F.isnotnull("case_status"))
+        new.where(F.isnotnull("case_status"))
         .groupBy("case_id", F.col("case_status").alias("new_status"))
         .agg(F.max("received_at").alias("changed_at"))
     )
     concurrently(
         warehouse.spark,
         lambda: warehouse.insert(CORRECTIONS, corrections),
-        lambda: change_case_statuses(warehouse, changes, [events]),
-        lambda: quarantine(warehouse, requests, "review", reviews),
+        lambda: warehouse.insert(REVIEW_CORRECTIONS, corrections),
+        lambda: flag_corrected_fields(warehouse, corrections),
+        lambda: change_case_statuses(warehouse, changes, _allowed(strict), [events], newest_only=strict),
+        lambda: quarantine(warehouse, requests, "review", parsed),
     )
-    return review_answers(reviews)
+    warehouse.append(REVIEWS, new.withColumn("review_id", reviews.review_id()))
+    return reviews.review_answers(parsed)
+
 
+def apply_decisions(warehouse: Warehouse, requests: DataFrame, strict: bool = False) -> DataFrame:
+    """Give each case the last decision on it, from this run or an earlier one, and then queue a notice to the member.
 
-def apply_decisions(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Give each case the last decision on it, from this run or an earlier one, and queue a notice to the member."""
+    With ``strict``, a decision for which its case is not ready is quarantined, and nobody is notified.
+    """
     cases = checkpointed(_cases_named(warehouse, requests, "decision").drop("metadata"))
-    callbacks = checkpointed(parse_decisions(requests, cases))
+    earlier = warehouse.read(DECISIONS, matching=cases.select("case_id"))
+    callbacks = reviews.parse_decisions(requests, cases)
+    callbacks = checkpointed(reviews.refusing_untimely(callbacks, cases, earlier) if strict else callbacks)
     valid = callbacks.where(F.isnull("error")).select(*DECISIONS.columns)
-    earlier = warehouse.read(DECISIONS, matching=valid.select("case_id"))
-    decided = checkpointed(final_decisions(valid.unionByName(earlier).distinct(), cases))
-    changes = decided.select("case_id", F.col("status").alias("new_status"), F.col("updated_at").alias("changed_at"))
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.insert(DECISIONS, valid),
-        lambda: change_case_statuses(warehouse, changes, wins_ties=True),
-        lambda: warehouse.insert(NOTICES, decided),
-        lambda: quarantine(warehouse, requests, "decision", callbacks),
+    new = lacking(valid, earlier, DECISIONS.key)
+    decided = checkpointed(reviews.final_decisions(new.unionByName(having(earlier, valid, ["case_id"])), cases))
+    changes = having(decided, new, ["case_id"]).select(
+        "case_id", F.col("status").alias("new_status"), F.col("updated_at").alias("changed_at")
     )
+
+    def apply() -> None:
+        change_case_statuses(warehouse, changes, _allowed(strict), newest_only=strict)
+        warehouse.insert(DECISION_NOTICES, decided.withColumn("message", notice_message()))
+        warehouse.append(DECISIONS, new)
+
+    concurrently(warehouse.spark, apply, lambda: quarantine(warehouse, requests, "decision", callbacks))
     return decided
 
 
-def merge_corrections(warehouse: Warehouse) -> DataFrame:
-    """Store the fields with corrections applied, and aside the corrections that fit none. The originals stay."""
-    fields, corrections = warehouse.read(FIELDS), warehouse.read(CORRECTIONS)
-    merged = warehouse.save(CORRECTED_FIELDS, corrected_fields(fields, corrections))
-    # Every field that a correction fits has been corrected, so the untouched majority need not be searched.
-    warehouse.save(UNMATCHED_CORRECTIONS, unmatched_corrections(merged.where(F.isnotnull("corrected_at")), corrections))
-    return merged
+def _cases_named(warehouse: Warehouse, requests: DataFrame, route: str) -> DataFrame:
+    return warehouse.read(CASES, matching=requests.where(F.col("route") == route).select("case_id"))
+
+
+def _allowed(strict: bool) -> Column:
+    return is_not_older() & is_legal_move("status", "new_status") if strict else F.lit(True)

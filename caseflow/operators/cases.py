@@ -88,16 +88,23 @@ def _typed(value: Column, data_type: str) -> Column:
     return F.when(fits, payloads.converted(value, data_type))
 
 
-def merge_statuses(cases: DataFrame, changes: DataFrame, wins_ties: bool = False) -> DataFrame:
+def is_newer() -> Column:
+    """Whether a change came after its case's last update."""
+    return F.col("changed_at") > F.col("updated_at")
+
+
+def is_not_older() -> Column:
+    """Whether a change came after its case's last update or at the same instant."""
+    return F.col("changed_at") >= F.col("updated_at")
+
+
+def merge_statuses(cases: DataFrame, changes: DataFrame, applies: Column) -> DataFrame:
     """Every application after ``changes`` (``case_id``, ``new_status``, ``changed_at``; one per case).
 
-    The last write wins, so a change older than the row is ignored and merging twice changes nothing. ``written``
-    marks the changed rows. With ``wins_ties``, another status at the row's own instant replaces it.
+    A change is ``written`` where the condition ``applies`` holds for it and the row, and the row does not show it yet.
     """
-    newer = F.col("changed_at") > F.col("updated_at")
-    if wins_ties:
-        newer |= (F.col("changed_at") == F.col("updated_at")) & (F.col("new_status") != F.col("status"))
-    written = F.coalesce(newer, F.lit(False))
+    differs = (F.col("changed_at") != F.col("updated_at")) | (F.col("new_status") != F.col("status"))
+    written = F.coalesce(applies & differs, F.lit(False))
     return lookup(cases.distinct(), changes, ["case_id"]).withColumns(
         {
             "previous_status": F.col("status"),

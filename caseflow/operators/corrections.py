@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.operators.extraction import field_rows
 from caseflow.operators.keyed import lacking, lookup, stacked
 from caseflow.operators.ordered import GroupSum, Previous, in_order, position
 from caseflow.sources.tables import FIELDS
@@ -14,18 +17,20 @@ FIELD = ("case_id", "document_id", "field_name")
 REVISION_ORDER = ("review_timestamp", "correction_id")
 
 
-def _by_id_and_by_name(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
+def by_id_and_by_name(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A correction names one field by its id; without an id it covers every field of that name in the document."""
     has_id = F.col("extraction_id") != UNKNOWN_EXTRACTION
     return corrections.where(has_id), corrections.where(~has_id)
 
 
-def winning_corrections(fields: DataFrame, corrections: DataFrame, *details: str) -> DataFrame:
-    """Per corrected ``extraction_id``, the ``correction`` that counts: the time, id and ``details`` of the latest.
+def winning_corrections(
+    fields: DataFrame, corrections: DataFrame, *details: str, order: Sequence[str] = REVISION_ORDER
+) -> DataFrame:
+    """Per corrected ``extraction_id``, the ``correction`` that counts: ``order`` and ``details`` of the last one.
 
     Corrections by name are resolved to ids on the fields' key columns, so that wide rows need to be joined only once.
     """
-    by_id, by_name = _by_id_and_by_name(corrections.withColumn("correction", F.struct(*REVISION_ORDER, *details)))
+    by_id, by_name = by_id_and_by_name(corrections.withColumn("correction", F.struct(*order, *details)))
     latest = F.max("correction").alias("correction")
     resolved = lookup(fields.select("extraction_id", *FIELD), by_name.groupBy(*FIELD).agg(latest), FIELD, "inner")
     return stacked([by_id, resolved]).groupBy("extraction_id").agg(latest)
@@ -37,23 +42,65 @@ def with_corrections(fields: DataFrame, corrections: DataFrame, *details: str) -
     return distinct.join(winning_corrections(fields, corrections, *details), "extraction_id", "left")
 
 
-def corrected_fields(fields: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Every field with its current ``value`` beside the ``original_value``, and who corrected it when."""
-    applies = F.isnotnull("correction")
-    return with_corrections(fields, corrections, "corrected_value", "reviewer_id").select(
+def current_value() -> Column:
+    """A field's value after its ``correction``, which may also clear it."""
+    return F.when(F.isnotnull("correction"), F.col("correction.corrected_value")).otherwise(F.col("value"))
+
+
+def corrected_fields(fields: DataFrame, winners: DataFrame) -> DataFrame:
+    """Every field with its current ``value`` beside the ``original_value``, given the `winning_corrections`."""
+    distinct = FIELDS.once(fields, *FIELD, "value", "is_corrected", "extracted_at")
+    return distinct.join(winners, "extraction_id", "left").select(
         "extraction_id",
         *FIELD,
-        F.when(applies, F.col("correction.corrected_value")).otherwise(F.col("value")).alias("value"),
+        current_value().alias("value"),
         F.col("value").alias("original_value"),
-        (applies | F.coalesce("is_corrected", F.lit(False))).alias("is_corrected"),
+        (F.isnotnull("correction") | F.coalesce("is_corrected", F.lit(False))).alias("is_corrected"),
         "correction.reviewer_id",
         F.col("correction.review_timestamp").alias("corrected_at"),
+        "extracted_at",
     )
 
 
+def fields_as_reviewed(
+    fields: DataFrame, readings: DataFrame, corrections: DataFrame, requested: DataFrame
+) -> DataFrame:
+    """Each document's latest fields with all stored and ``requested`` corrections applied, the originals beside them.
+
+    A document with one of the new ``readings`` has only that ``version``, 2, whose fields go by their position. Of
+    corrections at one instant, a requested one wins.
+    """
+    read = (*FIELD, "value", "confidence")
+    first = FIELDS.once(lacking(fields, readings, ["document_id"]), *read)
+    second = field_rows(readings).select("extraction_id", *read, "position")
+    latest = stacked([first, second])
+    order = ("review_timestamp", "request_id", "position", "correction_id")
+    details = ("corrected_value", "reviewer_id", "review_id")
+    winners = winning_corrections(stacked([fields, second]), stacked([corrections, requested]), *details, order=order)
+    return latest.join(winners, "extraction_id", "left").select(
+        "document_id",
+        F.coalesce(F.col("position").cast("string"), "extraction_id").alias("field_ref"),
+        F.when(F.isnull("position"), 1).otherwise(2).alias("version"),
+        "case_id",
+        "field_name",
+        current_value().alias("value"),
+        F.col("value").alias("original_value"),
+        "confidence",
+        "correction.reviewer_id",
+        F.col("correction.review_timestamp").alias("corrected_at"),
+        "correction.review_id",
+    )
+
+
+def uncorrected(fields: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The fields to which no correction applies."""
+    by_id, by_name = by_id_and_by_name(corrections)
+    return lacking(lacking(fields, by_id, ["extraction_id"]), by_name, FIELD)
+
+
 def unmatched_corrections(fields: DataFrame, corrections: DataFrame) -> DataFrame:
     """The corrections that apply to no field."""
-    by_id, by_name = _by_id_and_by_name(corrections)
+    by_id, by_name = by_id_and_by_name(corrections)
     return lacking(by_id, fields, ["extraction_id"]).unionByName(lacking(by_name, fields, FIELD)).distinct()
 
 

@@ -13,25 +13,18 @@ from caseflow.functions.ids import derived_id
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.functions.times import MICROSECOND, MILLISECOND, SECOND, iso_text, later, whole_units_between
 from caseflow.operators.confidence import document_scores
-from caseflow.operators.keyed import (
-    broadcast_if_small,
-    first_by,
-    having,
-    key_set,
-    lacking,
-    last_by,
-    lookup,
-    stacked,
-    top_by,
-)
+from caseflow.operators.keyed import first_by, key_filter, lacking, last_by, lookup, stacked, top_by
 from caseflow.operators.messages import DOCUMENT
 from caseflow.operators.ordered import Previous, in_order
 from caseflow.operators.routing import processor
+from caseflow.session import checkpointed
 from caseflow.sources.tables import DOCUMENTS
 
 REPLY_ORDER = ("replied_at", "call_id")
 EXTRACTION_DEADLINE = timedelta(minutes=5)
 
+_RETRIED_DOCUMENT = ("case_id", "document_type", "status", "requested_at")
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -124,31 +117,28 @@ def attempts(replies: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFra
     )
 
 
-def _last_attempts(work: DataFrame, replies: DataFrame, policy: RetryPolicy) -> DataFrame:
+def last_attempts(work: DataFrame, replies: DataFrame, policy: RetryPolicy) -> DataFrame:
     """The last of the `attempts` of each document in ``work`` that has had any.
 
     Replies before a document's ``replies_from``, if it has one, belong to attempts that were given up.
     """
     restarts = work.groupBy("document_id").agg(F.max("replies_from").alias("since"))
-    relevant = lookup(replies, broadcast_if_small(restarts), ["document_id"], "inner")
+    relevant = lookup(replies, restarts, ["document_id"], "inner")
     counted = relevant.where(F.isnull("since") | (F.col("replied_at") >= F.col("since")))
     return attempts(counted, policy).where(F.col("attempt") == F.col("attempts"))
 
 
 def due_attempts(work: DataFrame, replies: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """One row per document in ``work`` that is untried or whose wait is over, with the time it was ``due_at``."""
-    last = _last_attempts(work, replies, policy).select("document_id", "action", "next_attempt_at")
+    last = last_attempts(work, replies, policy).select("document_id", "action", "next_attempt_at")
     due = lookup(work, last, ["document_id"]).where(F.isnull("action") | (F.col("next_attempt_at") <= F.now()))
     due_at = F.coalesce("next_attempt_at", later("published_at", MICROSECOND))
     return first_by(due.select(*work.columns, due_at.alias("due_at")), ["document_id"], ["due_at", "case_id"])
 
 
-def work_results(
-    work: DataFrame, replies: DataFrame, threshold: float = REVIEW_THRESHOLD, policy: RetryPolicy = RetryPolicy()
-) -> DataFrame:
-    """Add to each document in ``work`` its last attempt and the ``result`` that it leads to."""
-    reply = (*REPLY_ORDER, "action", "attempts", "error_message", "entities")
-    last = _last_attempts(work, replies, policy).select("document_id", *reply)
+def work_results(work: DataFrame, last: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
+    """Add to each document in ``work`` its entry of `last_attempts`, with ``entities``, and the ``result``."""
+    reply = last.select("document_id", *REPLY_ORDER, "action", "attempts", "error_message", "entities")
     extracted = F.col("action") == "ack"
     result = (
         F.when(extracted, scores.document_status(F.col("avg_confidence"), threshold))
@@ -161,7 +151,7 @@ def work_results(
         "fields_extracted": F.when(extracted, scores.entity_count()),
         "avg_confidence": F.when(extracted, scores.entity_confidence()),
     }
-    return lookup(work, last, ["document_id"]).withColumns(measures).withColumn("result", result).drop("action")
+    return lookup(work, reply, ["document_id"]).withColumns(measures).withColumn("result", result).drop("action")
 
 
 def completion_message() -> Column:
@@ -192,29 +182,41 @@ def scored_readings(replies: DataFrame, documents: DataFrame) -> DataFrame:
     return lookup(scored, DOCUMENTS.once(documents, "case_id"), ["document_id"], "inner")
 
 
+def retry_requests(chats: DataFrame) -> DataFrame:
+    """Each ``document_id`` that was asked to be read again, and when that was last ``requested_at``."""
+    asked = chats.where(F.col("tag") == "retry_extraction")
+    return asked.groupBy("params.document_id").agg(F.max("received_at").alias("requested_at"))
+
+
+def requested_readings(asked: DataFrame, documents: DataFrame, replies: DataFrame) -> DataFrame:
+    """Each known document of `retry_requests` with its first successful reply since the request, if there is one."""
+    answered = lookup(successful(replies, "entities"), asked, ["document_id"], "inner")
+    since = answered.where(F.col("replied_at") >= F.col("requested_at")).drop("requested_at")
+    stored = DOCUMENTS.once(lookup(documents, asked, ["document_id"], "inner"), *_RETRIED_DOCUMENT)
+    return stored.join(first_by(since, ["document_id"], REPLY_ORDER), "document_id", "left")
+
+
 def reextractions(
-    chats: DataFrame, documents: DataFrame, replies: DataFrame, fields: DataFrame, threshold: float = REVIEW_THRESHOLD
+    chats: DataFrame,
+    documents: DataFrame,
+    replies: DataFrame,
+    fields: DataFrame,
+    versions: DataFrame,
+    threshold: float = REVIEW_THRESHOLD,
 ) -> DataFrame:
-    """Each document that was asked to be read again, with the first reading since and both versions' scores."""
-    asked = (
-        chats.where(F.col("tag") == "retry_extraction")
-        .groupBy("params.document_id")
-        .agg(F.max("received_at").alias("requested_at"))
-    )
-    named = key_set(asked, "document_id")
-    documents, replies, fields = (having(rows, named, ["document_id"]) for rows in (documents, replies, fields))
-    stored = DOCUMENTS.once(documents, "case_id", "document_type", "status")
-    since = lookup(successful(replies, "entities"), asked, ["document_id"], "inner").where(
-        F.col("replied_at") >= F.col("requested_at")
-    )
-    new = first_by(since.drop("requested_at"), ["document_id"], REPLY_ORDER).withColumns(
-        {"new_fields": scores.entity_count(), "new_confidence": scores.entity_confidence()}
-    )
-    new_status = F.when(F.isnotnull("call_id"), scores.document_status(F.col("new_confidence"), threshold))
+    """The `requested_readings` with their scores, beside those of the version before, even if they are stored."""
+    asked = retry_requests(chats)
+    documents, replies, fields = map(key_filter(asked.select("document_id")), (documents, replies, fields))
+    new = checkpointed(requested_readings(asked, documents, replies))
+    read = F.isnotnull("call_id")
+    labelled = lookup(fields, new.select("document_id", version_id().alias("new_version")), ["document_id"])
+    others = labelled.where(~F.col("extraction_id").startswith(F.col("new_version")))
+    old = latest_version_fields(others, lacking(versions, new, ["document_id", "call_id"]))
+    new_status = F.when(read, scores.document_status(F.col("new_confidence"), threshold))
     return (
-        stored.join(asked, "document_id")
-        .join(new, "document_id", "left")
-        .join(document_scores(fields), "document_id", "left")
+        new.withColumn("new_fields", F.when(read, scores.entity_count()))
+        .withColumn("new_confidence", F.when(read, scores.entity_confidence()))
+        .join(document_scores(old), "document_id", "left")
         .withColumnsRenamed({"fields_extracted": "old_fields", "avg_confidence": "old_confidence"})
         .fillna(0, ["old_fields", "old_confidence"])
         .withColumn("status", F.coalesce(new_status, "status"))

@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions import payloads
+from caseflow.functions.ids import derived_id
 from caseflow.functions.scores import REVIEW_THRESHOLD
-from caseflow.functions.times import DAY, HOUR, SECOND, WEEK, later
+from caseflow.functions.times import HOUR, SECOND, WEEK, later
 from caseflow.operators.cases import current_cases
-from caseflow.operators.keyed import flagged
+from caseflow.operators.corrections import uncorrected
+from caseflow.operators.keyed import flagged, having, key_set, lacking, lookup, stacked
 from caseflow.operators.ordered import in_order, position
 from caseflow.operators.requests import ARRIVAL, requests_to
-from caseflow.sources.tables import AUDIT
+from caseflow.operators.statuses import is_legal_move
+from caseflow.session import checkpointed
+from caseflow.sources.tables import AUDIT, DOCUMENTS, FIELDS
 
 REVIEW_PROMISE = 24 * HOUR
 URGENT_WITHIN = 2 * HOUR
@@ -29,10 +33,9 @@ _CORRECTION_KEYS = {
     "corrected_value": ("corrected_value", None),
     "correction_reason": ("reason", "Human review"),
 }
-_LONGEST_ESTIMATE = 3650 * DAY
 
 
-def parse_reviews(requests: DataFrame, cases: DataFrame) -> DataFrame:
+def parse_reviews(requests: DataFrame) -> DataFrame:
     """Each review request with its list of ``corrections``, or the ``error`` for which all of it is refused."""
     entry_keys = ", ".join(f"{key}: string" for key, _ in _CORRECTION_KEYS.values())
     texts = f"reviewer_id string, document_id string, field_corrections array<struct<{entry_keys}>>"
@@ -52,14 +55,12 @@ def parse_reviews(requests: DataFrame, cases: DataFrame) -> DataFrame:
     )
     officer = F.coalesce(payloads.text("json.reviewer_id", F.col("spelled.reviewer_id")), F.lit("anonymous"))
     accepted = F.isnull("error")
-    assessed = parsed.withColumn("error", error).select(
+    return parsed.withColumn("error", error).select(
         *reviews.columns,
         "error",
         F.when(accepted, officer).alias("reviewer_id"),
         F.when(accepted, F.coalesce(F.transform("entries", _correction), F.array())).alias("corrections"),
     )
-    moved_on = F.when(accepted & F.col("case_known"), "READY_FOR_DECISION")
-    return flagged(assessed, cases, ["case_id"], "case_known").withColumn("case_status", moved_on).drop("case_known")
 
 
 def _is_incomplete(entry: Column) -> Column:
@@ -79,8 +80,33 @@ def _correction(entry: Column, index: Column) -> Column:
     )
 
 
+def review_id() -> Column:
+    """The id of the review that a row's request brings."""
+    return derived_id("rev", "request_id")
+
+
+def requested_corrections(reviews: DataFrame) -> DataFrame:
+    """The corrections of the accepted reviews as table rows, with ``review_id``, ``request_id`` and ``position``."""
+    return reviews.select("*", F.posexplode("corrections").alias("position", "correction")).select(
+        derived_id("corr", "request_id", "position").alias("correction_id"),
+        review_id().alias("review_id"),
+        "request_id",
+        "position",
+        "case_id",
+        "reviewer_id",
+        F.col("received_at").alias("review_timestamp"),
+        "correction.*",
+    )
+
+
+def with_case_status(reviews: DataFrame, cases: DataFrame) -> DataFrame:
+    """Add the ``case_status`` to which an accepted review moves its case, if that is a known one."""
+    moved_on = F.when(F.isnull("error") & F.col("case_known"), "READY_FOR_DECISION")
+    return flagged(reviews, cases, ["case_id"], "case_known").withColumn("case_status", moved_on).drop("case_known")
+
+
 def review_answers(reviews: DataFrame) -> DataFrame:
-    """`parse_reviews` with one row per correction; a request without any has one row at position -1."""
+    """Reviews `with_case_status` as one row per correction; a request without any has one row at position -1."""
     return reviews.select("*", F.posexplode_outer("corrections").alias("index", "correction")).select(
         "request_id",
         F.coalesce("index", F.lit(-1)).alias("position"),
@@ -111,6 +137,37 @@ def review_queue(cases: DataFrame, fields: DataFrame, now: datetime, threshold:
     return in_order(queue, [], order, position=position()).select("case_id", "position", *queue.columns[1:])
 
 
+def worklist(
+    queue: DataFrame,
+    documents: DataFrame,
+    fields: DataFrame,
+    corrections: DataFrame,
+    threshold: float = REVIEW_THRESHOLD,
+) -> DataFrame:
+    """The `review_queue` as numbered items: one per document with doubtful fields that nobody has corrected yet.
+
+    A case without any is one item without a document. Only the doubtful fields of queued cases are shuffled.
+    """
+    shown = ("extraction_id", "field_name", "value", "confidence", "page_number", "bounding_box")
+    doubtful = fields.where((F.col("confidence") < threshold) & ~F.coalesce("is_corrected", F.lit(False)))
+    queued = FIELDS.once(having(doubtful, key_set(queue, "case_id"), ["case_id"]), "case_id", "document_id", *shown)
+    entry = F.struct("confidence", F.struct(*shown).alias("field"))
+    tasks = checkpointed(
+        uncorrected(queued, corrections)
+        .groupBy("case_id", "document_id")
+        .agg(F.min("confidence").alias("least"), F.sort_array(F.collect_list(entry))["field"].alias("fields"))
+    )
+    named = having(documents, key_set(tasks, "document_id"), ["document_id"])
+    described = lookup(tasks, DOCUMENTS.once(named, "document_type", "gcs_uri"), ["document_id"])
+    items = stacked([lookup(described, queue, ["case_id"]), lacking(queue, tasks, ["case_id"])])
+    return (
+        in_order(items, [], ["position", "least", "document_id"], item=position())
+        .withColumn("fields", F.coalesce("fields", F.array()))
+        .select("item", "position", "case_id", "due_at", "urgent", "document_id", "document_type", "gcs_uri", "fields")
+        .orderBy("item")
+    )
+
+
 def completion_estimates(cases: DataFrame, audit: DataFrame, now: datetime) -> DataFrame:
     """When each waiting case can expect its review, if the queue moves at the pace of the last week.
 
@@ -119,10 +176,7 @@ def completion_estimates(cases: DataFrame, audit: DataFrame, now: datetime) -> D
     last_week = (F.col("timestamp") > now - WEEK) & (F.col("timestamp") <= now)
     reviews = AUDIT.once(audit.where((F.col("event_type") == "REVIEW_COMPLETED") & last_week)).count()
     waiting = current_cases(cases, "status", "created_at").where(F.col("status").isin(*WAITING_STATUSES))
-    if reviews:
-        wait = F.least(F.ceil(F.col("place") * (WEEK / SECOND / reviews)), F.lit(_LONGEST_ESTIMATE // SECOND))
-    else:
-        wait = F.lit(REVIEW_PROMISE // SECOND)
+    wait = F.ceil(F.col("place") * (WEEK / SECOND / reviews)) if reviews else F.lit(REVIEW_PROMISE // SECOND)
     due_at = later("created_at", REVIEW_PROMISE)
     return in_order(waiting, [], ["created_at", "case_id"], place=position()).select(
         "case_id",
@@ -150,6 +204,15 @@ def parse_decisions(requests: DataFrame, cases: DataFrame) -> DataFrame:
     )
 
 
+def refusing_untimely(callbacks: DataFrame, cases: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Give an ``error`` to each callback that is not ``recorded`` yet and whose case was not ready for it."""
+    states = current_cases(cases, "status", "updated_at").withColumnRenamed("status", "case_status")
+    checked = flagged(lookup(callbacks, states, ["case_id"]), recorded, ["request_id"], "recorded")
+    ready = is_legal_move("case_status", "status") & (F.col("received_at") >= F.col("updated_at"))
+    untimely = F.when(~F.col("recorded") & ~ready, "The case is not ready for this decision")
+    return checked.withColumn("error", F.coalesce("error", untimely)).select(*callbacks.columns)
+
+
 def final_decisions(decisions: DataFrame, cases: DataFrame) -> DataFrame:
     """Per decided case, the last of its valid ``decisions``, whether they disagreed and whom to notify."""
     decided = decisions.groupBy("case_id").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions import payloads
@@ -36,18 +36,23 @@ def status_events(audit: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def _moves(events: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+def is_legal_move(origin: str, target: str) -> Column:
+    """Whether the state machine leads from the status in the column ``origin`` to the one in ``target``."""
+    legal = F.col(origin) == F.col(target)
+    for status, successors in LEGAL_MOVES.items():
+        legal |= (F.col(origin) == status) & F.col(target).isin(*successors)
+    return legal
+
+
+def status_moves(events: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Add ``from_status`` and ``illegal`` to distinct status events; a case's first event has neither."""
     moves = in_order(events, ["case_id"], EVENT_ORDER, sized_by=sized_by, from_status=Previous(F.col("status")))
-    legal = F.col("from_status") == F.col("status")
-    for origin, targets in LEGAL_MOVES.items():
-        legal |= (F.col("from_status") == origin) & F.col("status").isin(*targets)
-    return moves.withColumn("illegal", ~legal)
+    return moves.withColumn("illegal", ~is_legal_move("from_status", "status"))
 
 
 def illegal_moves(audit: DataFrame) -> DataFrame:
     """The status changes that break the state machine."""
-    moves = _moves(status_events(audit, "actor").distinct(), sized_by=of_type(audit, *STATUS_EVENT_TYPES))
+    moves = status_moves(status_events(audit, "actor").distinct(), sized_by=of_type(audit, *STATUS_EVENT_TYPES))
     return moves.where("illegal").select(
         "event_id", "case_id", "timestamp", "actor", "from_status", F.col("status").alias("to_status")
     )
@@ -56,7 +61,7 @@ def illegal_moves(audit: DataFrame) -> DataFrame:
 def case_states(events: DataFrame) -> DataFrame:
     """From all distinct `status_events` of some cases: each one's status and its count of illegal moves."""
     return (
-        _moves(events)
+        status_moves(events)
         .groupBy("case_id")
         .agg(
             F.max_by("status", F.struct(*EVENT_ORDER)).alias("status"),
@@ -70,7 +75,7 @@ def case_states(events: DataFrame) -> DataFrame:
 def dwell_times(audit: DataFrame) -> DataFrame:
     """How long cases stay in each status. A case's last stay is open and has no duration yet."""
     candidates = of_type(audit, *STATUS_EVENT_TYPES)
-    moves = _moves(status_events(audit).distinct(), sized_by=candidates)
+    moves = status_moves(status_events(audit).distinct(), sized_by=candidates)
     arrivals = moves.where(~F.col("status").eqNullSafe(F.col("from_status")))
     backwards = [F.desc(name) for name in EVENT_ORDER]
     stays = in_order(arrivals, ["case_id"], backwards, sized_by=candidates, left_at=Previous(F.col("timestamp")))

@@ -7,12 +7,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.functions.times import WEEK
-from caseflow.jobs.review import apply_decisions, apply_reviews, merge_corrections
+from caseflow.jobs.corrections import create_current_fields_view, merge_corrections, record_review_ids
+from caseflow.jobs.review import apply_decisions, apply_reviews
 from caseflow.operators import audit, corrections, reports, reviews
 from caseflow.operators.keyed import limited_to
 from caseflow.plans.inputs import NOW, TODAY, Source, recent, table, tables, warehouse_of
-from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, FIELDS, REQUESTS
+from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, DOCUMENTS, FIELDS, REQUESTS
 from caseflow.sources.warehouse import Days
 
 
@@ -20,7 +22,8 @@ def review_submission(spark: SparkSession, source: Source, days: Days = None) ->
     """Apply officers' reviews: record their corrections, audit them and move the cases on to decision.
 
     A request with any faulty correction is refused whole and kept in ``refused_requests``. Returns one row per
-    correction, and one at position -1 for a request without any.
+    correction, and one at position -1 for a request without any. Each accepted review gets an id, which is kept in
+    ``reviews`` and ``review_corrections``, and the fields that it corrects are flagged.
     """
     warehouse = warehouse_of(spark, source)
     return apply_reviews(warehouse, warehouse.read(REQUESTS, days))
@@ -40,10 +43,23 @@ def decision_callback_merge(spark: SparkSession, source: Source, days: Days = No
 def corrected_fields_merge(spark: SparkSession, source: Source) -> DataFrame:
     """Store every field with its latest correction applied and its original value beside it.
 
-    A correction names its field by id, or else by document and field name. Returns the table ``corrected_fields``;
-    corrections that fit no field go to ``unmatched_corrections``.
+    A correction names its field by id, or else by document and field name. Returns the table ``corrected_fields``,
+    of which only the days with a new field or correction are rewritten. Corrections that fit no field go to
+    ``unmatched_corrections``.
     """
-    return merge_corrections(warehouse_of(spark, source))
+    return merge_corrections(warehouse_of(spark, source)).drop("extracted_at")
+
+
+def current_fields_view(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish the view current_fields: each document's latest fields with every review applied, beside the originals.
+
+    The view is a query, not a copy, so nothing has to be rebuilt: a session that stays open sees new files after
+    ``REFRESH TABLE current_fields``. Returns one row per field, with the ``review_id`` where a review request set its
+    value. Those ids are stored with their corrections in ``review_corrections``.
+    """
+    warehouse = warehouse_of(spark, source)
+    record_review_ids(warehouse)
+    return create_current_fields_view(warehouse)
 
 
 def correction_history(spark: SparkSession, source: Source, case_ids: Sequence[str] | None = None) -> DataFrame:
@@ -63,6 +79,18 @@ def review_queue(spark: SparkSession, source: Source, now: datetime = NOW) -> Da
     return reviews.review_queue(*tables(spark, source, CASES, FIELDS), now)
 
 
+def reviewer_worklist(
+    spark: SparkSession, source: Source, now: datetime = NOW, threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
+    """List the reviewers' work in queue order: each waiting case, its doubtful documents and the fields to verify.
+
+    Returns one numbered ``item`` per document that has uncorrected fields below ``threshold``, with their places on
+    the page, the least confident first. A queued case without any is an item too.
+    """
+    cases, documents, fields, made = tables(spark, source, CASES, DOCUMENTS, FIELDS, CORRECTIONS)
+    return reviews.worklist(reviews.review_queue(cases, fields, now), documents, fields, made, threshold)
+
+
 def completion_time_estimate(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
     """Estimate when each waiting case will be reviewed, from the queue ahead of it and last week's pace.
 

@@ -8,5 +8,5 @@ queue AS (
     FROM cases WHERE status IN ('SUBMITTED', 'EXTRACTING', 'NEEDS_REVIEW', 'READY_FOR_REVIEW')
 )
 SELECT *, TIMESTAMPTZ '2025-12-30 18:00:00+00' + to_seconds(if(reviews_last_week = 0, 86400,
-    least(ceil((cases_ahead + 1) * (7 * 86400 / reviews_last_week)), 3650 * 86400))) AS estimated_at
+    ceil((cases_ahead + 1) * (7 * 86400 / reviews_last_week)))) AS estimated_at
 FROM queue
