@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from caseflow.jobs.review import DECISION_NOTICES
 from caseflow.operators.audit import of_type
 from caseflow.operators.chat import callback_tickets
+from caseflow.operators.keyed import lacking
 from caseflow.operators.notices import status_notices
 from caseflow.operators.statuses import STATUS_EVENT_TYPES
 from caseflow.session import checkpointed
@@ -34,8 +36,12 @@ def open_tickets(warehouse: Warehouse) -> DataFrame:
 
 
 def queue_status_notices(warehouse: Warehouse, days: Days = None) -> DataFrame:
-    """Append each notice that is not queued yet, for the status events of ``days`` or of all time; returns theirs."""
+    """Append the notices that are due for the status events of ``days`` or of all time; returns all of theirs.
+
+    A decision that has its own notice gets no second one.
+    """
     moved = None if days is None else of_type(warehouse.read(AUDIT, days), *STATUS_EVENT_TYPES).select("case_id")
-    notices = status_notices(warehouse.read(AUDIT, matching=moved), warehouse.read(CASES, matching=moved))
-    warehouse.insert(STATUS_NOTICES, checkpointed(on_days(STATUS_NOTICES, notices, days)))
+    notices = status_notices(*[warehouse.read(table, matching=moved) for table in (AUDIT, CASES, STATUS_NOTICES)])
+    untold = lacking(notices, warehouse.read(DECISION_NOTICES, matching=moved), DECISION_NOTICES.key)
+    warehouse.insert(STATUS_NOTICES, checkpointed(on_days(STATUS_NOTICES, untold, days)))
     return warehouse.read(STATUS_NOTICES, days)

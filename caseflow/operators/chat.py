@@ -13,6 +13,7 @@ from caseflow.operators.checklists import CHAT, Checklist, display_names, with_r
 from caseflow.operators.keyed import having, lookup
 from caseflow.operators.ordered import in_order, position
 from caseflow.operators.requests import ARRIVAL
+from caseflow.operators.waiting import with_prospects
 from caseflow.sources.tables import CHATS
 
 STATUS_TAG = "get_case_status"
@@ -40,7 +41,6 @@ CLOSING_LINES = {
 FIXED_ANSWERS = {
     "ask_number": "Which application is this about? Its number has the form CU-YYYY-NNNNN.",
     "not_found": "There is no application under that number. Could you check it and send it again?",
-    "timeline": "We aim to review every application within 24 hours and will e-mail you as soon as there is news.",
     "fallback": "Sorry, I did not understand. I can look up an application, give a timeline or arrange a call.",
 }
 
@@ -94,9 +94,42 @@ def status_messages(cases: DataFrame, documents: DataFrame, checklist: Checklist
     return worded.select("case_id", "status", "phrase", "waiting", message.alias("message"))
 
 
-def answer_requests(chats: DataFrame, cases: DataFrame, documents: DataFrame) -> DataFrame:
-    """The kind of ``answer`` and the JSON ``response`` for each request."""
-    requests = chats.select(*ARRIVAL, "tag", "params.case_id", "params.phone").distinct()
+def queue_questions(chats: DataFrame) -> DataFrame:
+    """The distinct requests for a timeline or for a person."""
+    about_queue = chats.where(F.col("tag").isin(TIMELINE_TAG, ESCALATION_TAG))
+    return about_queue.select(*ARRIVAL, "tag", "params.case_id", "params.phone").distinct()
+
+
+def queue_replies(questions: DataFrame, events: DataFrame, moves: DataFrame) -> DataFrame:
+    """Word a ``message`` for each of the `queue_questions` from how things stood when it was asked."""
+    timeline = F.col("tag") == TIMELINE_TAG
+    named = F.col("case_id") != ""
+    callback = F.format_string(
+        "A loan officer will call you%s at %s within two hours during business hours.",
+        F.when(named, F.concat(F.lit(" about application "), "case_id")).otherwise(""),
+        F.coalesce("phone", F.lit(DEFAULT_PHONE)),
+    )
+    promise = "We aim to review every application within 24 hours and will e-mail you as soon as there is news."
+    day = utc_day("estimated_at").cast("string")
+    message = (
+        F.when(~timeline, callback)
+        .when(day.isNotNull(), F.format_string("We expect to have reviewed application %s by %s.", "case_id", day))
+        .when(F.isnotnull("case_status"), F.format_string("Application %s is not waiting for review.", "case_id"))
+        .when(named, F.format_string(f"We have no news of application %s yet. {promise}", "case_id"))
+        .otherwise(promise)
+    )
+    return (
+        with_prospects(questions, events, moves)
+        .withColumns({name: F.when(timeline, F.col(name)) for name in ("due_at", "estimated_at")})
+        .withColumn("message", message)
+        .drop("received_at", "phone")
+    )
+
+
+def answer_requests(chats: DataFrame, cases: DataFrame, documents: DataFrame, replies: DataFrame) -> DataFrame:
+    """The kind of ``answer`` and the JSON ``response`` for each request, given the `queue_replies` among them."""
+    worded = replies.select("request_id", F.col("message").alias("queue_reply"))
+    requests = chats.select(*ARRIVAL, "tag", "params.case_id").distinct().join(worded, "request_id", "left")
     about_status = F.col("tag") == STATUS_TAG
     answer = (
         F.when(F.col("tag") == ESCALATION_TAG, "callback")
@@ -107,10 +140,7 @@ def answer_requests(chats: DataFrame, cases: DataFrame, documents: DataFrame) ->
         .otherwise("fallback")
     )
     found = F.col("answer") == "status"
-    callback = F.format_string(
-        "A loan officer will call you at %s within two business hours.", F.coalesce("phone", F.lit(DEFAULT_PHONE))
-    )
-    text = F.coalesce(translated(F.col("answer"), FIXED_ANSWERS), F.when(found, F.col("message")), callback)
+    text = F.coalesce(translated(F.col("answer"), FIXED_ANSWERS), F.when(found, F.col("message")), "queue_reply")
     return (
         lookup(requests, status_messages(cases, documents), ["case_id"])
         .withColumn("answer", answer)

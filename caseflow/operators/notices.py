@@ -7,18 +7,27 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.functions.text import translated
 from caseflow.functions.times import DAY, whole_units_between
 from caseflow.operators.audit import EVENT_ORDER, of_type
 from caseflow.operators.cases import current_cases
-from caseflow.operators.chat import status_phrase, status_sentence
 from caseflow.operators.checklists import INTAKE, Checklist, display_names
 from caseflow.operators.keyed import lookup
 from caseflow.operators.ordered import Previous, in_order
-from caseflow.operators.reviews import WAITING_STATUSES
+from caseflow.operators.reviews import DECISIONS
 from caseflow.operators.statuses import STATUS_EVENT_TYPES, status_events
 
 STALLED_AFTER_DAYS = 3
 
+# What a notice says of an application in each status; in any other it "is in progress".
+NEWS = {
+    "SUBMITTED": "has been received",
+    **dict.fromkeys(("EXTRACTING", "NEEDS_REVIEW", "READY_FOR_REVIEW"), "is under review"),
+    "READY_FOR_DECISION": "has been reviewed and awaits our decision",
+    "APPROVED": "has been approved",
+    "REJECTED": "could not be approved",
+}
+
 # The ways to reach a member, best first, and the column of a case that holds the address for each.
 _CHANNELS = {"email": "member_contact_email", "sms": "member_contact_phone"}
 
@@ -30,17 +39,29 @@ def _contact() -> list[Column]:
     return [channel.alias("channel"), F.coalesce(*addresses.values()).alias("address")]
 
 
-def status_notices(audit: DataFrame, cases: DataFrame) -> DataFrame:
-    """One notice per status event that changes what the member of a known case would be told.
+def _news(status: Column) -> Column:
+    return F.when(status.isNotNull(), F.coalesce(translated(status, NEWS), F.lit("is in progress")))
+
+
+def notice_message() -> Column:
+    """The sentence that tells a member the new ``status`` of the row's case."""
+    return F.format_string("Your application %s %s.", "case_id", _news(F.col("status")))
+
+
+def status_notices(audit: DataFrame, cases: DataFrame, queued: DataFrame) -> DataFrame:
+    """One notice per status event that changes what the member of a known case was last told.
 
-    Several statuses are worded alike, and a move between those is no news.
+    Several statuses are worded alike, and a move between those is no news. Neither is an event that turns up late,
+    from before the last of the notices already ``queued``.
     """
-    worded = status_events(audit).distinct().withColumn("phrase", status_phrase())
+    last = queued.groupBy("case_id").agg(F.max(F.struct(*EVENT_ORDER, "status")).alias("last"))
+    events = lookup(status_events(audit).distinct(), last, ["case_id"])
+    fresh = events.where(F.isnull("last") | (F.struct(*EVENT_ORDER, "status") > F.col("last")))
     candidates = of_type(audit, *STATUS_EVENT_TYPES)
-    moves = in_order(worded, ["case_id"], EVENT_ORDER, sized_by=candidates, told=Previous(F.col("phrase")))
-    news = moves.where(~F.col("phrase").eqNullSafe(F.col("told")))
+    moves = in_order(fresh, ["case_id"], EVENT_ORDER, sized_by=candidates, before=Previous(F.col("status")))
+    news = moves.where(~_news(F.col("status")).eqNullSafe(_news(F.coalesce("before", "last.status"))))
     return lookup(news, current_cases(cases, *_CHANNELS.values()), ["case_id"], "inner").select(
-        "event_id", "case_id", "timestamp", "status", *_contact(), status_sentence().alias("message")
+        "event_id", "case_id", "timestamp", "status", *_contact(), notice_message().alias("message")
     )
 
 
@@ -59,7 +80,7 @@ def stalled_applications(
     wanted = F.array_join(display_names("missing_documents"), ", ")
     return (
         current_cases(cases, "status", "loan_type", "created_at", *_CHANNELS.values())
-        .where(F.col("status").isin(*WAITING_STATUSES))
+        .where(~F.col("status").isin(*DECISIONS))
         .join(uploads, "case_id", "left")
         .withColumns({"received": F.coalesce("received", F.array()), "active": F.greatest("created_at", "uploaded_at")})
         .select(

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.jobs.outreach import open_tickets, queue_status_notices
 from caseflow.operators import chat, notices
+from caseflow.operators.statuses import status_events
+from caseflow.operators.waiting import queue_moves
 from caseflow.plans.inputs import NOW, Source, table, tables, warehouse_of
-from caseflow.sources.tables import CASES, CHATS, DOCUMENTS, MEMBERS
+from caseflow.session import checkpointed
+from caseflow.sources.tables import AUDIT, CASES, CHATS, DOCUMENTS, MEMBERS
 from caseflow.sources.warehouse import Days
 from caseflow.streaming.chat import CHAT_REPLIES, start_chat
 
@@ -17,14 +20,25 @@ from caseflow.streaming.chat import CHAT_REPLIES, start_chat
 def chat_webhook_stream(spark: SparkSession, source: Source, every: str | None = None) -> DataFrame:
     """Answer each request of the chat stream once, from the stored cases and documents.
 
-    A request's tag chooses the answer: a status, a timeline, a callback or a fallback. Returns the table
-    ``chat_replies``: one row per request with the JSON ``response`` for the chat agent.
+    A request's tag chooses the answer: a status, a timeline, a callback or a fallback. Timelines and callbacks are
+    worded as by ``chat_queue_replies``. Returns the table ``chat_replies``: one row per request with the JSON
+    ``response`` for the chat agent.
     """
     warehouse = warehouse_of(spark, source)
     start_chat(warehouse, every).awaitTermination()
     return warehouse.read(CHAT_REPLIES).drop("received_at")
 
 
+def chat_queue_replies(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
+    """Answer timeline questions and escalations from the case's status and the review queue as they stood then.
+
+    Returns one row per such request, of ``days`` or of all time, with the ``queue_depth`` and the ``message``. For a
+    waiting case, ``estimated_at`` is when that queue would be worked off at the pace of the week before.
+    """
+    events = checkpointed(status_events(table(spark, source, AUDIT)).distinct())
+    return chat.queue_replies(chat.queue_questions(table(spark, source, CHATS, days)), events, queue_moves(events))
+
+
 def chat_status_message(spark: SparkSession, source: Source) -> DataFrame:
     """Word each case's status and outstanding documents the way a member reads them in chat.
 
@@ -63,9 +77,9 @@ def chat_deflection(spark: SparkSession, source: Source) -> DataFrame:
 def member_status_notices(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
     """Queue an e-mail or text message to the member whenever there is news of a case's status.
 
-    A move between statuses that are worded alike is no news. Returns the outbox ``status_notices``: one row per
-    notice with its ``channel``, which is null where the case has no contact. With ``days``, only the events of those
-    days are taken.
+    A move between statuses that are worded alike is no news, nor is a late event from before the last notice or a
+    decision that is in ``decision_notices``. Returns the outbox ``status_notices``: one row per notice with its
+    ``channel``, which is null where the case has no contact. With ``days``, only the events of those days are taken.
     """
     return queue_status_notices(warehouse_of(spark, source), days)
 

@@ -13,7 +13,7 @@ checked AS (
             WHEN 'mortgage' THEN ['w2_2years', 'bank_statement_60days', 'tax_returns_2years']
             ELSE ['bank_statement_30days'] END, lambda type: type NOT IN coalesce(types, [])) AS missing_documents
     FROM cases LEFT JOIN uploads USING (case_id)
-    WHERE status IN ('SUBMITTED', 'EXTRACTING', 'NEEDS_REVIEW', 'READY_FOR_REVIEW')
+    WHERE status NOT IN ('APPROVED', 'REJECTED')
 )
 SELECT case_id, status, last_activity_at, idle_days, missing_documents,
     CASE WHEN email IS NOT NULL THEN 'email' WHEN phone IS NOT NULL THEN 'sms' END AS channel,

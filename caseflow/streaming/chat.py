@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caseflow.operators.chat import answer_requests
-from caseflow.sources.tables import CASES, CHATS, DOCUMENTS, Table
-from caseflow.sources.warehouse import Warehouse
+from caseflow.functions.times import DAY, floor_time
+from caseflow.operators.chat import answer_requests, queue_questions, queue_replies
+from caseflow.operators.keyed import stacked
+from caseflow.operators.statuses import status_events
+from caseflow.operators.waiting import PACE_PERIOD, flow_by, queue_moves
+from caseflow.session import checkpointed, concurrently
+from caseflow.sources.tables import AUDIT, CASES, CHATS, DOCUMENTS, Table
+from caseflow.sources.warehouse import Warehouse, days_of, on_days
+from caseflow.streaming.histories import STATUS_EVENTS
 from caseflow.streaming.runner import start
 
 CHAT_REPLIES = Table(
@@ -17,14 +27,51 @@ CHAT_REPLIES = Table(
     CHATS.key,
     CHATS.time,
 )
+# The stream's own record of the review queue: events by case, their effect on the queue by day, and each day's total.
+CHAT_EVENTS = replace(STATUS_EVENTS, name="chat_status_events")
+QUEUE_MOVES = Table(
+    "queue_moves", "event_id string, timestamp timestamp, joined bigint, left bigint", AUDIT.key, AUDIT.time
+)
+QUEUE_DAYS = Table("queue_days", "timestamp timestamp, joined bigint, left bigint", ("timestamp",), "timestamp")
 
 
 def start_chat(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Store one reply per request, worded from the cases and documents as they stand when it first arrives."""
+    """Store one reply per request, worded from the cases, documents and audit log as they stand when it first arrives.
+
+    The stream follows the status events too, so that a batch reads only the cases and the days that it asks about.
+    """
 
     def handle(batch: DataFrame, _: int) -> None:
-        asked = batch.select("params.case_id")
-        cases, documents = warehouse.read(CASES, matching=asked), warehouse.read(DOCUMENTS, matching=asked)
-        warehouse.append(CHAT_REPLIES, answer_requests(warehouse.absent(CHAT_REPLIES, batch), cases, documents))
+        arrived = checkpointed(batch.distinct())
+        _follow_queue(warehouse, arrived.select(*CHAT_EVENTS.columns).dropna())
+        requests = checkpointed(warehouse.absent(CHAT_REPLIES, arrived.where(F.isnotnull("request_id"))))
+        questions, named = queue_questions(requests), requests.select("params.case_id")
+        events = warehouse.read(CHAT_EVENTS, matching=questions.select("case_id"))
+        days = [each for day in days_of(questions, CHATS.time) for each in (day, day - PACE_PERIOD)]
+        moves = stacked([warehouse.read(QUEUE_MOVES, set(days)), _totals_except(warehouse, days)])
+        cases, documents = warehouse.read(CASES, matching=named), warehouse.read(DOCUMENTS, matching=named)
+        replies = queue_replies(questions, events, moves)
+        warehouse.append(CHAT_REPLIES, answer_requests(requests, cases, documents, replies))
+
+    chats = warehouse.stream(CHATS).select("request_id", "received_at", "tag", "params")
+    both = stacked([chats, status_events(warehouse.stream(AUDIT, files_per_batch=None))])
+    return start(warehouse, CHAT_REPLIES.name, both, handle, every)
+
+
+def _follow_queue(warehouse: Warehouse, events: DataFrame) -> None:
+    """Work out again the moves of the cases that have new ``events``, and the totals of the days of those moves."""
+    if events.isEmpty():
+        return
+    earlier = warehouse.read(CHAT_EVENTS, matching=events.select("case_id"))
+    moves = checkpointed(queue_moves(events.unionByName(earlier).distinct()))
+    concurrently(
+        warehouse.spark, lambda: warehouse.insert(CHAT_EVENTS, events), lambda: warehouse.update(QUEUE_MOVES, moves)
+    )
+    days = days_of(moves, QUEUE_MOVES.time)
+    totals = flow_by(warehouse.read(QUEUE_MOVES, days), floor_time("timestamp", DAY))
+    warehouse.save(QUEUE_DAYS.name, totals.unionByName(_totals_except(warehouse, days)))
+
 
-    return start(warehouse, CHAT_REPLIES.name, warehouse.stream(CHATS), handle, every)
+def _totals_except(warehouse: Warehouse, days: list[date]) -> DataFrame:
+    totals = warehouse.saved(QUEUE_DAYS.name, QUEUE_DAYS.schema)
+    return totals.subtract(on_days(QUEUE_DAYS, totals, days))

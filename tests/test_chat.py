@@ -6,11 +6,15 @@ import json
 
 import pytest
 
+from caseflow.jobs.review import DECISION_NOTICES
 from caseflow.operators.chat import from_webhook_calls
 from caseflow.plans import sql_of
 from caseflow.plans.cases import documents_received, missing_documents
-from caseflow.plans.chat import chat_status_message, chat_webhook_stream, member_status_notices
-from tests.building import at, case, chat, document, event, write_tables
+from caseflow.plans.chat import chat_queue_replies, chat_status_message, chat_webhook_stream, member_status_notices
+from caseflow.plans.review import decision_callback_merge
+from caseflow.sources.tables import AUDIT, CHATS
+from tests.awkward import awkward_rows
+from tests.building import at, case, chat, document, event, request, write_tables
 from tests.comparing import keyed, run_sql, values_of
 
 PHRASES = {
@@ -23,6 +27,10 @@ PHRASES = {
 }
 
 
+def moved(status: str, hours: int, case_id: str = "C1"):
+    return event(case_id=case_id, event_type="STATUS_CHANGED", payload={"status": status}, timestamp=at(hours=hours))
+
+
 def statuses_and_gaps(folder: str) -> tuple[dict, list]:
     applications = run_sql(folder, "SELECT case_id, status FROM loan_cases ORDER BY created_at")
     gaps = [row["case_id"] for row in run_sql(folder, sql_of(missing_documents)) if row["ruleset"] == "chat"]
@@ -89,10 +97,48 @@ def test_a_request_that_comes_again_keeps_its_first_answer(spark, given):
     assert values_of(chat_webhook_stream(spark, warehouse), "request_id", "answer") == [(1, "not_found"), (2, "status")]
 
 
-def test_a_days_notices_take_earlier_days_into_account(spark, given):
-    def moved(status: str, hours: int):
-        return event(event_type="STATUS_CHANGED", payload={"status": status}, timestamp=at(hours=hours))
+def test_the_timeline_follows_the_queue_as_it_stood_when_the_member_asked(spark, given):
+    def asked(request_id: int, hours: int, tag: str = "get_timeline", **params):
+        return chat(request_id, tag=tag, received_at=at(hours=hours), params={"case_id": "C1", **params})
+
+    history = [moved("SUBMITTED", 1), *[moved("SUBMITTED", 3, f"other {n}") for n in range(4)], moved("APPROVED", 5)]
+    questions = [asked(1, 0), asked(2, 1), asked(3, 3), asked(4, 5), asked(5, 3, "escalate_to_human", phone="555")]
+    replies = chat_queue_replies(spark, given(*history, *questions))
+    assert values_of(replies, "request_id", "case_status", "queue_depth", "due_at", "estimated_at") == [
+        (1, None, 0, None, None),
+        (2, "SUBMITTED", 1, at(hours=25), at(hours=2)),
+        (3, "SUBMITTED", 5, at(hours=25), at(hours=8)),
+        (4, "APPROVED", 4, None, None),
+        (5, "SUBMITTED", 5, None, None),
+    ]
+    assert values_of(replies.where("request_id IN (3, 5)"), "message") == [
+        "A loan officer will call you about application C1 at 555 within two hours during business hours.",
+        "We expect to have reviewed application C1 by 2025-12-31.",
+    ]
 
+
+def test_the_stream_words_queue_replies_like_the_report_although_events_come_in_any_order(spark, given):
+    rows, warehouse = awkward_rows(seed=11), given()
+    events, chats = ([row for row in rows if row.table is table] for table in (AUDIT, CHATS))
+    for arriving in (events[::2], events[1::2], chats[:40], chats[40:]):
+        write_tables(warehouse.base, arriving)
+        responses = dict(values_of(chat_webhook_stream(spark, warehouse), "request_id", "response"))
+    for row in run_sql(warehouse.base, sql_of(chat_queue_replies)):
+        [message] = json.loads(responses[row["request_id"]])["fulfillmentResponse"]["messages"]
+        assert message["text"]["text"] == [row["message"]]
+
+
+def test_a_late_event_queues_no_repeat_and_a_decision_gives_one_notice(spark, given):
+    warehouse = given(case("C1"), moved("NEEDS_REVIEW", -2))
+    member_status_notices(spark, warehouse)
+    rejection = request(route="decision", case_id="C1", body={"status": "REJECTED"})
+    write_tables(warehouse.base, [moved("EXTRACTING", -3), moved("READY_FOR_REVIEW", -1), rejection])
+    decision_callback_merge(spark, warehouse)
+    assert values_of(member_status_notices(spark, warehouse), "message") == ["Your application C1 is under review."]
+    assert values_of(warehouse.read(DECISION_NOTICES), "message") == ["Your application C1 could not be approved."]
+
+
+def test_a_days_notices_take_earlier_days_into_account(spark, given):
     warehouse = given(
         case("C1", member_contact_email=" ", member_contact_phone="555"),
         moved("EXTRACTING", -24),
@@ -100,7 +146,7 @@ def test_a_days_notices_take_earlier_days_into_account(spark, given):
         moved("APPROVED", -1),
     )
     assert values_of(member_status_notices(spark, warehouse, [at().date()]), "channel", "address", "message") == [
-        ("sms", "555", "Your application C1 has been approved! Congratulations.")
+        ("sms", "555", "Your application C1 has been approved.")
     ]
 
 
