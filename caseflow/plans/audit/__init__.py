@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from caseflow.functions.times import DAY, midnight, months_before
 from caseflow.jobs.exports import export_audit_log
 from caseflow.jobs.upkeep import refresh_audit_sketches
-from caseflow.operators import audit, statuses
+from caseflow.operators import audit, evidence, statuses
 from caseflow.operators.keyed import limited_to
 from caseflow.plans.inputs import NOW, Source, recent, table, tables, warehouse_of
 from caseflow.session import checkpointed
-from caseflow.sources.tables import AUDIT, CASES
+from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, DOCUMENTS
 from caseflow.streaming.histories import CASE_STATES, start_case_states
 
 
@@ -85,6 +85,16 @@ def case_status_as_of(spark: SparkSession, source: Source, instant: datetime = N
     return warehouse_of(spark, source).save(f"cases_as_of/{instant:%Y%m%dT%H%M%S%z}", rebuilt)
 
 
+def decision_evidence(spark: SparkSession, source: Source, case_ids: Sequence[str] | None = None) -> DataFrame:
+    """Show examiners what was on file when each loan was decided: documents, gaps, the review and its reasons.
+
+    Returns one row per logged approval or rejection. Only what the case had at that instant counts, and
+    ``unreviewed_documents`` are those that came after its last review.
+    """
+    records = tables(spark, source, AUDIT, CASES, DOCUMENTS, CORRECTIONS)
+    return evidence.decision_evidence(*[limited_to(rows, case_ids) for rows in records])
+
+
 def illegal_status_moves(spark: SparkSession, source: Source) -> DataFrame:
     """List the status changes that the case state machine does not allow.
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.functions.times import DAY
 from caseflow.jobs.exports import export_origination_records
-from caseflow.operators import applicants, cases, checklists, members
+from caseflow.operators import applicants, cases, checklists, figures, members
 from caseflow.plans.inputs import TODAY, Source, recent, table, tables, warehouse_of
-from caseflow.session import text_table
+from caseflow.session import checkpointed, text_table
 from caseflow.sources.tables import CASES, CORRECTIONS, DOCUMENTS, FIELDS, MEMBERS
 from caseflow.streaming.summary import case_summary, start_case_summary
 
@@ -139,6 +139,19 @@ def extracted_applicant(spark: SparkSession, source: Source) -> DataFrame:
     return applicants.extracted_applicant(table(spark, source, FIELDS))
 
 
+def financial_document_figures(spark: SparkSession, source: Source) -> DataFrame:
+    """Turn the text read from paystubs, tax forms and bank statements into typed amounts and dates for underwriting.
+
+    An officer's correction beats any reading, and a misreading is never repaired. Returns the table
+    ``financial_figures``: one row per document with a column per figure. Values that do not parse are named in
+    ``unreadable`` and kept with their text in ``unreadable_figures``.
+    """
+    warehouse = warehouse_of(spark, source)
+    read = checkpointed(figures.read_figures(*tables(spark, warehouse, FIELDS, CORRECTIONS)))
+    warehouse.save("unreadable_figures", read.where("unreadable").drop("amount", "date", "unreadable"))
+    return warehouse.save("financial_figures", figures.figures_by_document(read))
+
+
 def origination_export(spark: SparkSession, source: Source) -> DataFrame:
     """Export each case with its best and corrected values as JSON, XML and CSV for a loan-origination system.
 
