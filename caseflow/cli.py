@@ -13,6 +13,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseflow.jobs.corrections import create_current_fields_view
 from caseflow.plans import all_queries
 from caseflow.session import build_session
 from caseflow.sources.tables import INPUT_TABLES
@@ -20,12 +21,11 @@ from caseflow.sources.warehouse import Warehouse
 
 _SHARED_OPTIONS = {
     "every": 'keep running, with a batch at this interval, such as "1 minute"; else work off what is there and stop',
-    "lateness": 'ignore rows that come later than this, such as "2 days", for less work per batch',
     "threshold": "the confidence that separates what passes from what needs a look",
-    "model": "plain-text, outside-service, or module:function of a document model",
+    "model": "module:function of a document model that reads images and PDFs",
+    "tier": "the model's quota: standard, advanced or unmetered",
     "bucket": "the address by which messages name the warehouse's tree of files",
     "retrain": "fit and save a new model; else use the one that the warehouse has",
-    "horizon_days": "look only this many days back from a message for its document's rows",
 }
 
 
@@ -38,9 +38,10 @@ def instant(text: str) -> datetime:
 def sql(
     spark: SparkSession, source: Warehouse, statement: str, values: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run a Spark SQL statement over the tables, with values for its :named parameters."""
+    """Run a Spark SQL statement over the tables and current_fields, with values for its :named parameters."""
     for table in INPUT_TABLES:
         source.create_view(table)
+    create_current_fields_view(source)
     return spark.sql(statement, values)
 
 

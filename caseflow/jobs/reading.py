@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import time
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.ids import message_id
 from caseflow.jobs.intake import FILES_FOLDER
-from caseflow.operators.extraction import RetryPolicy, due_attempts, entity_columns
-from caseflow.operators.keyed import having, key_set, lacking, stacked
+from caseflow.operators.extraction import entity_columns
+from caseflow.operators.keyed import key_filter, lacking, stacked
 from caseflow.operators.routing import STANDARD_QUOTA, Quota
 from caseflow.operators.scans import DocumentModel, plan_calls, read_with_model, uploaded_files, with_format
-from caseflow.operators.text_fields import Extractor, extract_text_fields, unreadable_uploads
+from caseflow.operators.text_fields import Extractor, extract_text_fields, text_entities, unreadable_uploads
 from caseflow.session import checkpointed
-from caseflow.sources.document_files import path_in, with_content
-from caseflow.sources.tables import ENTITIES, REPLIES, Table
+from caseflow.sources.document_files import with_content
+from caseflow.sources.tables import ENTITIES, Table
 from caseflow.sources.warehouse import Warehouse
 
 UNREADABLE_UPLOADS = Table(
@@ -33,6 +34,8 @@ MODEL_READINGS = Table(
     time="received_at",
 )
 
+_GONE = "The file is not in the store"
+
 
 def read_text_uploads(
     warehouse: Warehouse, requests: DataFrame, extractors: Mapping[str, Extractor] | None = None
@@ -43,22 +46,32 @@ def read_text_uploads(
 
 
 def read_stored_documents(
-    warehouse: Warehouse, work: DataFrame, replies: DataFrame, model: DocumentModel, bucket: str, policy: RetryPolicy
-) -> None:
-    """Let ``model`` make the attempt that is due on each document of ``work`` whose file is in the warehouse's tree.
+    warehouse: Warehouse, due: DataFrame, model: DocumentModel | None, quota: Quota | None
+) -> Iterator[DataFrame]:
+    """Make the `due_attempts` on files of the warehouse's tree, and yield the replies, a period of quota at a time.
 
-    Its answers are stored as replies, like those of an outside service. Each is dated when it fell due, so working
-    off a backlog gives the same history as keeping up would have.
+    Text files are read by their labelled lines. All other files go to ``model``; without one they get no reply. A
+    reply is dated when it fell due, so working off a backlog gives the same history as keeping up would have.
     """
-    own = work.withColumn("path", path_in(bucket)).where(F.isnotnull("path"))
-    due = due_attempts(own, replies, policy).select("document_id", "document_type", "path", "due_at")
-    answers = read_with_model(with_format(with_content(due, (warehouse.folder / FILES_FOLDER).path)), model)
-    reply = {
-        "call_id": message_id("call", "document_id", "due_at"),
-        "replied_at": F.col("due_at"),
-        "page_count": F.when(F.col("outcome") == "ok", F.col("pages")),
-    }
-    warehouse.append(REPLIES, answers.withColumns(reply))
+    root = (warehouse.folder / FILES_FOLDER).path
+    call_id = message_id("call", "document_id", "due_at").alias("call_id")
+    calls = due.select(call_id, F.col("due_at").alias("replied_at"), "document_id", "document_type", "path")
+    readable, gone = F.col("mime_type") == "text/plain", F.col("gone")
+    opened = checkpointed(
+        with_format(with_content(calls, root))
+        .withColumns({"text": F.when(readable, F.col("content").cast("string")), "gone": F.isnull("content")})
+        .withColumns({"request_id": F.col("call_id"), "received_at": F.col("replied_at")})
+        .drop("content")
+    )
+    files = opened.drop("text")
+    entities = text_entities(opened.where(readable).select("request_id", "text"))
+    read = files.where(readable).join(entities, "request_id", "left").withColumn("outcome", F.lit("ok"))
+    lost = files.where(gone).withColumns({"outcome": F.lit("permanent"), "error_message": F.lit(_GONE)})
+    billed = F.when(F.col("outcome") == "ok", F.col("pages"))
+    yield stacked([read, lost]).withColumn("page_count", billed)
+    if model:
+        for scans in _paced(_planned(files.where(~readable & ~gone), quota), quota):
+            yield read_with_model(with_content(scans, root), model).withColumn("page_count", billed)
 
 
 def read_uploads_with_model(
@@ -66,25 +79,25 @@ def read_uploads_with_model(
     requests: DataFrame,
     name: str,
     model: DocumentModel,
-    quota: Quota = STANDARD_QUOTA,
+    quota: Quota | None = STANDARD_QUOTA,
     minutes: int | None = None,
 ) -> DataFrame:
     """Send the model the files that it has not settled yet, and return a row per field or per file without any.
 
-    A run spends at most ``minutes`` of the quota and leaves the other files ``waiting``: schedule it every minute
-    with 1 for a metered service. With None, as for a model that runs on the executors, it reads everything.
+    A run keeps to the ``quota``, which is None for a model that runs on the executors. It stops after ``minutes``, if
+    given, and leaves the other files ``waiting``.
     """
 
     def readings() -> DataFrame:
         return warehouse.read(MODEL_READINGS).where(F.col("model") == name)
 
     settled = readings().where(F.col("outcome") != "transient")
-    planned = checkpointed(plan_calls(checkpointed(lacking(uploaded_files(requests), settled, ["request_id"])), quota))
-    due = planned if minutes is None else planned.where(F.col("minute") < minutes)
+    planned = _planned(checkpointed(lacking(uploaded_files(requests), settled, ["request_id"])), quota)
     contents = requests.where(F.col("route") == "upload").select("request_id", "content")
-    files = having(contents, key_set(due, "request_id"), ["request_id"]).dropDuplicates(["request_id"])
-    answers = read_with_model(files.join(due, "request_id"), model)
-    warehouse.update(MODEL_READINGS, answers.withColumn("model", F.lit(name)))
+    for due in _paced(planned if minutes is None else planned.where(F.col("minute") < minutes), quota):
+        files = key_filter(due.select("request_id"))(contents).dropDuplicates(["request_id"])
+        answers = read_with_model(files.join(due, "request_id"), model)
+        warehouse.update(MODEL_READINGS, answers.withColumn("model", F.lit(name)))
 
     unsent = lacking(planned, readings(), ["request_id"]).withColumn("outcome", F.lit("waiting"))
     described = ("request_id", "case_id", "mime_type", "pages", "minute", "outcome", "error_message")
@@ -93,3 +106,16 @@ def read_uploads_with_model(
         .select(*described, F.posexplode_outer("entities").alias("position", "entity"))
         .select(*described, "position", *entity_columns())
     )
+
+
+def _planned(files: DataFrame, quota: Quota | None) -> DataFrame:
+    return checkpointed(plan_calls(files, quota)) if quota else files.withColumn("minute", F.lit(0).cast("long"))
+
+
+def _paced(planned: DataFrame, quota: Quota | None) -> Iterator[DataFrame]:
+    """The files of each planned ``minute`` in turn, with a whole period's rest after the caller has sent them."""
+    last = planned.agg(F.max("minute")).first()[0]
+    for minute in range(0 if last is None else last + 1):
+        yield planned.where(F.col("minute") == minute)
+        if quota:
+            time.sleep(quota.period.total_seconds())

@@ -25,7 +25,7 @@ DEAD_LETTERS = Table(
 HANDLED_DEAD_LETTERS = Table(
     "handled_dead_letters",
     """message_id bigint, case_id string, document_id string, action string, batch_number bigint, body string,
-    handled_at timestamp""",
+    place bigint, handled_at timestamp""",
     MESSAGES.key,
 )
 
@@ -33,8 +33,8 @@ HANDLED_DEAD_LETTERS = Table(
 def republished_messages(warehouse: Warehouse) -> DataFrame:
     """The live messages that stand for the dead letters republished so far."""
     chosen = warehouse.read(HANDLED_DEAD_LETTERS).where(F.col("action") == "republish")
-    # Each batch is a microsecond younger than the one before, which keeps them in order on the topic.
-    published_at = later("handled_at", MICROSECOND, F.col("batch_number"))
+    # Each message is a microsecond younger than the one before, which keeps them in order on the topic.
+    published_at = later("handled_at", MICROSECOND, F.col("place"))
     return live_messages(chosen, message_id("replay", "message_id"), published_at, F.col("body"))
 
 
@@ -50,9 +50,11 @@ def replay_dead_letters(warehouse: Warehouse, now: datetime, batch_size: int = 1
         "body",
     )
     messages = stacked([warehouse.read(MESSAGES), given_up, republished_messages(warehouse)])
-    unhandled = lacking(messages, warehouse.read(HANDLED_DEAD_LETTERS), MESSAGES.key)
-    decided = plan_replay(unhandled, warehouse.read(FIELDS), batch_size)
-    warehouse.insert(HANDLED_DEAD_LETTERS, decided.withColumn("handled_at", F.lit(now)))
+    handled = warehouse.read(HANDLED_DEAD_LETTERS)
+    decided = plan_replay(lacking(messages, handled, MESSAGES.key), warehouse.read(FIELDS), batch_size)
+    taken = handled.where(F.col("handled_at") == now).agg(F.zeroifnull(F.max("place"))).scalar()
+    stamps = {"place": F.col("place") + taken, "handled_at": F.lit(now)}
+    warehouse.insert(HANDLED_DEAD_LETTERS, decided.withColumns(stamps))
     warehouse.insert(MESSAGES, republished_messages(warehouse))
     return warehouse.read(HANDLED_DEAD_LETTERS)
 

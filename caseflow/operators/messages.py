@@ -66,7 +66,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def plan_replay(messages: DataFrame, fields: DataFrame, batch_size: int = 100) -> DataFrame:
     """What to do with each dead letter: invalid, already_extracted, already_queued, duplicate or republish.
 
-    Those to republish get a ``batch_number`` in order of publication.
+    Those to republish get their ``place`` in order of publication, and a ``batch_number``.
     """
     letters = parse_messages(messages.where(F.col("topic") == DEAD_LETTER).distinct())
     queued = (
@@ -86,11 +86,11 @@ def plan_replay(messages: DataFrame, fields: DataFrame, batch_size: int = 100) -
     )
     firsts = assessed.where(F.isnull("obstacle")).groupBy(*DOCUMENT).agg(F.min(F.struct(*PUBLICATION)).alias("first"))
     batches = in_order(firsts.select("first.*"), [], PUBLICATION, place=position()).select(
-        "message_id", F.ceil(F.col("place") / batch_size).alias("batch_number")
+        "message_id", "place", F.ceil(F.col("place") / batch_size).alias("batch_number")
     )
     action = F.coalesce("obstacle", F.when(F.isnull("batch_number"), "duplicate").otherwise("republish"))
     return assessed.join(batches, "message_id", "left").select(
-        *PUBLICATION, *DOCUMENT, "body", action.alias("action"), "batch_number"
+        *PUBLICATION, *DOCUMENT, "body", action.alias("action"), "place", "batch_number"
     )
 
 

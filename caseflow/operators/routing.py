@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -11,10 +12,11 @@ IDENTITY_TYPES = ("drivers_license", "passport")
 
 
 class Quota(NamedTuple):
-    """What the service allows per minute."""
+    """What the service allows per ``period``."""
 
     requests: int
     pages: int
+    period: timedelta = timedelta(minutes=1)
 
     def usage(self) -> Column:
         """The share of the quota that a row's ``requests`` and ``pages`` take."""

@@ -28,17 +28,23 @@ SIGNATURES = {
     b"II*\x00": "image/tiff",
     b"MM\x00*": "image/tiff",
 }
+_PDF_PAGE = r"/Type\s*/Page\b"
+_PDF_IMAGE = r"/Subtype\s*/Image\b"
+_PDF_DECLARED_PAGES = r"(?:/Linearized[^>]*?/N|/Type\s*/Pages[^>]*?/Count)\s+([0-9]{1,6})"
 
 
 def with_format(files: DataFrame) -> DataFrame:
     """Add each file's ``mime_type`` and ``pages``, both assessed from its ``content`` and not from what senders say.
 
-    A PDF that compresses its page objects counts as one page, and so does every image.
+    An image is one page. Where a PDF compresses its page objects, the pages that its header or page tree declares
+    count, or else its images, since a scan has one on each page.
     """
     known = [F.when(F.substring("content", 1, len(start)) == F.lit(start), name) for start, name in SIGNATURES.items()]
     mime_type = F.coalesce(*known, F.when(is_text(), "text/plain").otherwise("application/octet-stream"))
     characters = F.decode("content", "ISO-8859-1")
-    pdf_pages = F.when(F.col("mime_type") == "application/pdf", F.regexp_count(characters, F.lit(r"/Type\s*/Page\b")))
+    objects, images = (F.regexp_count(characters, F.lit(pattern)) for pattern in (_PDF_PAGE, _PDF_IMAGE))
+    declared = F.regexp_extract(characters, _PDF_DECLARED_PAGES, 1).try_cast("int")
+    pdf_pages = F.when(F.col("mime_type") == "application/pdf", F.coalesce(F.nullifzero(objects), declared, images))
     text_pages = F.when(F.col("mime_type") == "text/plain", F.regexp_count(characters, F.lit("\f")) + 1)
     return files.withColumn("mime_type", mime_type).withColumn("pages", F.greatest(pdf_pages, text_pages, F.lit(1)))
 
@@ -77,9 +83,7 @@ def read_with_model(files: DataFrame, model: DocumentModel) -> DataFrame:
     reply = StructType([REPLIES.schema[name] for name in ("outcome", "error_message", "entities")]).toNullable()
     kept_names, reply_layout = kept.names, to_arrow_schema(reply)
 
-    def answer(content: bytes | None, mime_type: str, route: str) -> dict:
-        if content is None:
-            return {"outcome": "permanent", "error_message": "The file is not in the store"}
+    def answer(content: bytes, mime_type: str, route: str) -> dict:
         try:
             return {"outcome": "ok", "entities": list(model(content, mime_type, route))}
         except ValueError as error:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.keyed import stacked
 from caseflow.operators.routing import processor
+from caseflow.sources.tables import ENTITIES
 
 FIELD_COLUMNS = {"line_number": "int", "field_name": "string", "value": "string", "page_number": "int"}
 
@@ -69,6 +70,14 @@ def labelled_lines(documents: DataFrame) -> DataFrame:
     )
 
 
+def text_entities(documents: DataFrame) -> DataFrame:
+    """The `labelled_lines` of each ``request_id`` that has any, as a reply's ``entities`` of confidence 1."""
+    page = F.struct(F.col("page_number").alias("page"), F.lit(None).alias("vertices"))
+    entity = F.struct("field_name", "value", F.lit(1.0), F.array(page)).alias("entity")
+    in_order = F.sort_array(F.collect_list(F.struct("line_number", entity)))["entity"]
+    return labelled_lines(documents).groupBy("request_id").agg(in_order.cast(ENTITIES).alias("entities"))
+
+
 def python_extractor(read: Callable[[str], Iterable[tuple[int, str, str | None, int]]]) -> Extractor:
     """An extractor from a function that yields ``(line_number, field_name, value, page_number)`` for one text."""
     names = list(FIELD_COLUMNS)

@@ -12,10 +12,8 @@ from caseflow.jobs import reading, recovery
 from caseflow.jobs.intake import DEFAULT_BUCKET
 from caseflow.models.document_types import classify_uploads
 from caseflow.operators.extraction import RetryPolicy
-from caseflow.operators.rehearsal import rehearsed_fields
-from caseflow.operators.routing import STANDARD_QUOTA, Quota
-from caseflow.plans.inputs import NOW, OUTSIDE_SERVICE, PLAIN_TEXT, Source, document_model, table, warehouse_of
-from caseflow.sources.tables import DOCUMENTS, REQUESTS
+from caseflow.plans.inputs import NOW, Source, document_model, quota_of, warehouse_of
+from caseflow.sources.tables import REQUESTS
 from caseflow.sources.warehouse import Days
 from caseflow.streaming.histories import DEADLINES, start_deadlines
 from caseflow.streaming.validation import start_validation, validated_messages
@@ -26,9 +24,9 @@ def extraction_worker_stream(
     spark: SparkSession,
     source: Source,
     threshold: float = REVIEW_THRESHOLD,
-    model: str = OUTSIDE_SERVICE,
+    model: str | None = None,
+    tier: str = "standard",
     bucket: str = DEFAULT_BUCKET,
-    horizon_days: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Work off the upload messages: store fields, set statuses, announce completions and dead-letter failures.
@@ -38,7 +36,7 @@ def extraction_worker_stream(
     ``completion_messages`` and ``dead_letters``.
     """
     worker = ExtractionWorker(
-        warehouse_of(spark, source), threshold, model=document_model(model), bucket=bucket, horizon_days=horizon_days
+        warehouse_of(spark, source), threshold, model=document_model(model), quota=quota_of(tier), bucket=bucket
     )
     worker.start(every).awaitTermination()
     return worker.results()
@@ -75,15 +73,6 @@ def extraction_field_rows(spark: SparkSession, source: Source) -> DataFrame:
     return jobs.store_new_fields(warehouse_of(spark, source)).withColumnRenamed("processor_id", "processor")
 
 
-def extraction_rehearsal(spark: SparkSession, source: Source, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-    """Show what extraction would do with every document, using sample fields in place of the reading service.
-
-    For demonstrations and for trying out routing and ``threshold`` at no cost; nothing is stored. Returns one row per
-    document and sample field.
-    """
-    return rehearsed_fields(table(spark, source, DOCUMENTS), threshold)
-
-
 def extraction_retry_schedule(
     spark: SparkSession,
     source: Source,
@@ -103,13 +92,14 @@ def extraction_retry_schedule(
 
 
 def dead_letter_replay(spark: SparkSession, source: Source, now: datetime = NOW, batch_size: int = 100) -> DataFrame:
-    """Republish dead letters in batches, leaving out work that is done or queued already.
+    """Republish dead letters in their order and in batches, leaving out work that is done or queued already.
 
     Meant for after the cause of the failures is mended. Returns one row per dead letter with its ``action``. The
     decisions are kept in ``handled_dead_letters``, where invalid bodies wait for a person, so nothing is republished
     twice.
     """
-    return recovery.replay_dead_letters(warehouse_of(spark, source), now, batch_size).drop("body", "handled_at")
+    handled = recovery.replay_dead_letters(warehouse_of(spark, source), now, batch_size)
+    return handled.drop("body", "place", "handled_at")
 
 
 def stuck_document_requeue(spark: SparkSession, source: Source, now: datetime = NOW) -> DataFrame:
@@ -161,26 +151,23 @@ def text_field_extraction(spark: SparkSession, source: Source, days: Days = None
     return reading.read_text_uploads(warehouse, warehouse.read(REQUESTS, days))
 
 
-def scanned_document_extraction(
+def read_with_document_model(
     spark: SparkSession,
     source: Source,
-    model: str = PLAIN_TEXT,
-    requests_per_minute: int = STANDARD_QUOTA.requests,
-    pages_per_minute: int = STANDARD_QUOTA.pages,
+    model: str,
+    tier: str = "standard",
     minutes: int | None = None,
     days: Days = None,
 ) -> DataFrame:
-    """Read fields, confidences and positions from the uploads with a document model, in minutes that fit its quota.
+    """Read fields, confidences and positions from the uploads with your own document model, within its quota.
 
-    ``model`` is named as module:function. The built-in one recognises no characters: it reads text files and fails
-    images and PDFs. Returns one row per field, or per file without any. Answers are kept in ``model_readings``, so no
-    file is paid for twice; ``minutes`` limits a run to that much of the quota.
+    ``model`` is named as module:function; none is included. Returns one row per field, or per file without any.
+    Answers are kept in ``model_readings``, so no file is paid for twice; ``minutes`` limits a run to that much of the
+    quota.
     """
-    if model == OUTSIDE_SERVICE:
-        raise ValueError("Name the function that calls the service, as module:function")
     warehouse = warehouse_of(spark, source)
-    requests, quota = warehouse.read(REQUESTS, days), Quota(requests_per_minute, pages_per_minute)
-    return reading.read_uploads_with_model(warehouse, requests, model, document_model(model), quota, minutes)
+    requests = warehouse.read(REQUESTS, days)
+    return reading.read_uploads_with_model(warehouse, requests, model, document_model(model), quota_of(tier), minutes)
 
 
 def document_type_classifier(spark: SparkSession, source: Source, days: Days = None, retrain: bool = True) -> DataFrame:

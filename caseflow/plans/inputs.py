@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.times import midnight
 from caseflow.jobs.extraction import current_fields
-from caseflow.models.plain_text import plain_text_model
+from caseflow.operators.routing import ADVANCED_QUOTA, STANDARD_QUOTA, Quota
 from caseflow.operators.scans import DocumentModel
 from caseflow.sources.tables import FIELDS, Table
 from caseflow.sources.warehouse import Days, Warehouse, read_table
@@ -23,9 +23,6 @@ Source = str | Warehouse
 NOW = datetime(2025, 12, 30, 18, tzinfo=timezone.utc)
 TODAY = NOW.date()
 
-PLAIN_TEXT = "plain-text"
-OUTSIDE_SERVICE = "outside-service"
-
 
 def warehouse_of(spark: SparkSession, source: Source, copied: Sequence[Table] = ()) -> Warehouse:
     """The given warehouse, or a new one over the given folder with its own copy of each table in ``copied``."""
@@ -47,7 +44,9 @@ def table(
     if not isinstance(source, Warehouse):
         rows = read_table(spark, source, wanted, days)
         return rows if since is None else rows.where(F.col(wanted.time) >= midnight(since))
-    rows = current_fields(source, days, since) if wanted == FIELDS else source.read(wanted, days, since=since)
+    if wanted == FIELDS:
+        return current_fields(source, days, since)
+    rows = source.read(wanted, days, since=since)
     return wanted.vouch_for(rows) if source.holds_rows_once(wanted) else rows
 
 
@@ -65,8 +64,11 @@ def tables(spark: SparkSession, source: Source, *wanted: Table) -> list[DataFram
     return [table(spark, source, each) for each in wanted]
 
 
-def document_model(name: str) -> DocumentModel | None:
-    """The model named `PLAIN_TEXT` or ``module:function``; None for `OUTSIDE_SERVICE`, whose replies are a table."""
-    if name == OUTSIDE_SERVICE:
-        return None
-    return plain_text_model() if name == PLAIN_TEXT else resolve_name(name)
+def document_model(name: str | None) -> DocumentModel | None:
+    """The model that is named as ``module:function``, if any."""
+    return resolve_name(name) if name else None
+
+
+def quota_of(tier: str) -> Quota | None:
+    """The quota of the reading service's ``standard`` or ``advanced`` tier; None for an ``unmetered`` model."""
+    return {"standard": STANDARD_QUOTA, "advanced": ADVANCED_QUOTA, "unmetered": None}[tier]

@@ -9,7 +9,7 @@ from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.jobs.intake import DEFAULT_BUCKET, accept_uploads, number_applications, open_cases
 from caseflow.models.document_types import inferred_types
 from caseflow.operators import intake, uploads
-from caseflow.plans.inputs import PLAIN_TEXT, Source, document_model, table, tables, warehouse_of
+from caseflow.plans.inputs import Source, document_model, quota_of, table, tables, warehouse_of
 from caseflow.sources.tables import CASES, CHATS, DOCUMENTS, REQUESTS
 from caseflow.sources.warehouse import Days
 from caseflow.streaming.lifecycle import reconciliation, start_lifecycle
@@ -58,21 +58,21 @@ def case_lifecycle_run(
     spark: SparkSession,
     source: Source,
     threshold: float = REVIEW_THRESHOLD,
-    model: str = PLAIN_TEXT,
+    model: str | None = None,
+    tier: str = "standard",
     bucket: str = DEFAULT_BUCKET,
-    horizon_days: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Apply all requests and messages, from intake to decision, and reconcile every case with its audit trail.
 
-    Follows the requests as a stream, so a later run takes only what is new and a stopped one resumes. Uploaded files
-    are read by ``model`` within the same run. Returns one row per case with its row counts, and whether its status is
-    ``consistent`` with the log.
+    Follows the requests as a stream, so a later run takes only what is new and a stopped one resumes. Uploaded text
+    files are read within the same run; images and PDFs go to ``model``, or wait for an outside reply. A decided case
+    is never reopened, and a decision on a case that is not ready for it goes to ``refused_requests``. Returns one row
+    per case with its row counts, and whether its status is ``consistent`` with the log.
     """
     warehouse = warehouse_of(spark, source)
-    reader = document_model(model)
     worker = ExtractionWorker(
-        warehouse, threshold, model=reader, bucket=bucket, marks_extracting=True, horizon_days=horizon_days
+        warehouse, threshold, model=document_model(model), quota=quota_of(tier), bucket=bucket, strict=True
     )
     start_lifecycle(worker, every).awaitTermination()
     return reconciliation(warehouse)

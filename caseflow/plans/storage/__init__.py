@@ -17,14 +17,16 @@ from caseflow.operators.uploads import check_files
 from caseflow.plans.inputs import TODAY, Source, table, warehouse_of
 from caseflow.session import concurrently, text_table
 from caseflow.sources.document_files import read_files
-from caseflow.sources.tables import CASES, DOCUMENTS, INPUT_TABLES, RECORD_TABLES, Table
+from caseflow.sources.tables import CASES, DOCUMENTS, FIELDS, INPUT_TABLES, RECORD_TABLES, Table
 from caseflow.sources.warehouse import read_table
-from caseflow.streaming import histories, monitors
+from caseflow.streaming import chat, histories, monitors, worker
 
 COMPACTED_TABLES = (
     # Tables whose rows are updated.
     CASES,
     DOCUMENTS,
+    FIELDS,
+    chat.QUEUE_MOVES,
     reading.MODEL_READINGS,
     upkeep.AUDIT_SKETCHES,
     histories.CASE_STATES,
@@ -40,7 +42,13 @@ COMPACTED_TABLES = (
     extraction.FIELD_VERSIONS,
     reading.UNREADABLE_UPLOADS,
     recovery.HANDLED_DEAD_LETTERS,
-    review.NOTICES,
+    review.DECISION_NOTICES,
+    # Tables whose buckets gain a file with every batch.
+    histories.STATUS_EVENTS,
+    chat.CHAT_EVENTS,
+    worker.EXTRACTED,
+    worker.OUTCOMES,
+    worker.RESULTS,
 )
 
 
@@ -72,7 +80,7 @@ def compact_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Rewrite the tables in which changes or small writes have piled up, so that they read as plain scans again.
 
     Run it now and then while no other job writes. The files that it replaces are released, not erased. Returns each
-    such table's number of rows. Like a load, it ends the reading of a rewritten table from the handed-over folder.
+    such table's number of rows. Files that are handed over afterwards are read as before.
     """
     warehouse = warehouse_of(spark, source)
     concurrently(spark, *[partial(warehouse.compact, each) for each in COMPACTED_TABLES])

@@ -27,8 +27,9 @@ STATUS_EVENTS = Table(
     "status_events",
     "event_id string, case_id string, timestamp timestamp, status string",
     key=("event_id",),
-    time="timestamp",
     cluster=("case_id",),
+    bucket="case_id",
+    searched=("case_id",),
 )
 CASE_STATES = Table(
     "case_states",

@@ -22,7 +22,7 @@ def start_lifecycle(worker: ExtractionWorker, every: str | None = None) -> Strea
     """Take each batch of new requests through intake, upload, extraction, review and decision.
 
     The stages run in turn on the ``worker``'s warehouse, so each sees what the earlier ones stored and no table has
-    two writers. A case ends with the status of its latest event, whichever stage applied it.
+    two writers. Reviews and decisions are as ``strict`` about the state machine as the worker is.
     """
     warehouse = worker.warehouse
 
@@ -33,8 +33,8 @@ def start_lifecycle(worker: ExtractionWorker, every: str | None = None) -> Strea
             accept_uploads(warehouse, requests, worker.bucket)
         worker.start().awaitTermination()
         if requests is not None:
-            apply_reviews(warehouse, requests)
-            apply_decisions(warehouse, requests)
+            apply_reviews(warehouse, requests, worker.strict)
+            apply_decisions(warehouse, requests, worker.strict)
 
     arrivals = woken_by(warehouse.stream(REQUESTS).select("source_file"), warehouse, MESSAGES, REPLIES)
     return start(warehouse, "lifecycle", arrivals, handle, every)
@@ -47,11 +47,16 @@ def reconciliation(warehouse: Warehouse) -> DataFrame:
         table.once(warehouse.read(table), "case_id").select("case_id", F.lit(True).alias(name))
         for name, table in counted.items()
     ]
+    corrected = FIELDS.once(warehouse.read(FIELDS).where("is_corrected"), "case_id")
     logged = status_events(warehouse.read(AUDIT)).select("case_id", F.struct(*EVENT_ORDER, "status").alias("event"))
     totals = (
-        stacked([*children, logged])
+        stacked([*children, corrected, logged])
         .groupBy("case_id")
-        .agg(*[F.count(name).alias(name) for name in counted], F.max("event")["status"].alias("logged_status"))
+        .agg(
+            *[F.count(name).alias(name) for name in counted],
+            F.count("extraction_id").alias("corrected_fields"),
+            F.max("event")["status"].alias("logged_status"),
+        )
     )
     return (
         current_cases(warehouse.read(CASES), "status", "updated_at")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,33 +10,55 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.jobs.effects import change_case_statuses, change_document_statuses
-from caseflow.jobs.intake import DEFAULT_BUCKET
+from caseflow.jobs.intake import DEFAULT_BUCKET, FILES_FOLDER
 from caseflow.jobs.reading import read_stored_documents
 from caseflow.jobs.recovery import DEAD_LETTERS, republished_messages
 from caseflow.operators import extraction
 from caseflow.operators.audit import audit_events
+from caseflow.operators.cases import is_newer, is_not_older
 from caseflow.operators.extraction import RetryPolicy
 from caseflow.operators.keyed import first_by, flagged, having, lacking, last_by, stacked
 from caseflow.operators.messages import DOCUMENT, LIVE, PUBLICATION, parse_messages
+from caseflow.operators.reviews import WAITING_STATUSES
+from caseflow.operators.routing import STANDARD_QUOTA, Quota
 from caseflow.operators.scans import DocumentModel
 from caseflow.session import checkpointed, concurrently
+from caseflow.sources.document_files import path_in
 from caseflow.sources.tables import FIELDS, MESSAGES, REPLIES, Table
 from caseflow.sources.warehouse import Warehouse, days_of
-from caseflow.streaming.runner import start, woken_by
+from caseflow.streaming.runner import start
 
 QUEUE = Table(
     "extraction_queue",
     """case_id string, document_id string, document_type string, gcs_uri string, message_id bigint,
-    published_at timestamp, body string, replies_from timestamp, result string, attempts int""",
+    published_at timestamp, body string, replies_from timestamp, result string, attempts int, opened boolean""",
     key=DOCUMENT,
 )
+# What a batch needs to know of all fields, replies and results so far, laid out so that it reads only its own keys.
+EXTRACTED = Table(
+    "extracted_documents",
+    "case_id string, document_id string",
+    key=DOCUMENT,
+    cluster=("document_id",),
+    bucket="document_id",
+    searched=("document_id",),
+)
+OUTCOMES = Table(
+    "reply_outcomes",
+    "call_id bigint, replied_at timestamp, document_id string, outcome string, error_message string",
+    key=REPLIES.key,
+    cluster=("document_id",),
+    bucket="document_id",
+    searched=("document_id",),
+)
 RESULTS = Table(
     "extraction_results",
     """case_id string, document_id string, published_at timestamp, result string, attempts int,
     fields_extracted bigint, avg_confidence double, replied_at timestamp, call_id bigint""",
     key=(*DOCUMENT, "published_at"),
-    time="published_at",
     cluster=DOCUMENT,
+    bucket="case_id",
+    searched=("case_id",),
 )
 COMPLETIONS = Table(
     "completion_messages",
@@ -58,23 +79,24 @@ class ExtractionWorker:
     Attributes:
         threshold: The score below which a document needs review.
         policy: How often a document is tried, and how long it waits in between.
-        model: Reads the files in the warehouse's own tree. Without one, all replies come from an outside service.
+        model: Reads the images and PDFs in the warehouse's own tree, whose text files the worker reads itself. All
+            other documents wait for the reply of an outside service.
+        quota: How fast the model may be called; None for a model that runs on the executors.
         bucket: The address by which messages name that tree.
-        marks_extracting: Move a SUBMITTED case to EXTRACTING when work on its first document begins.
-        horizon_days: A promise that a document's upload, replies and fields are at most this many days older than
-            its message. A batch then reads only recent days of those tables, instead of scanning all of them.
+        strict: Take cases through EXTRACTING, and leave those alone that are reviewed or decided.
     """
 
     warehouse: Warehouse
     threshold: float = REVIEW_THRESHOLD
     policy: RetryPolicy = RetryPolicy()
     model: DocumentModel | None = None
+    quota: Quota | None = STANDARD_QUOTA
     bucket: str = DEFAULT_BUCKET
-    marks_extracting: bool = False
-    horizon_days: int | None = None
+    strict: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Follow the message stream. New replies also start a batch, since they may finish waiting documents."""
+        """Follow the messages, the replies, which may finish waiting documents, and the fields that others store."""
+        warehouse = self.warehouse
         if self.model and not self._queue().isEmpty():
             self.settle()
 
@@ -82,18 +104,25 @@ class ExtractionWorker:
             self.accept(batch)
             self.settle()
 
-        live = self.warehouse.stream(MESSAGES).where(F.col("topic") == LIVE)
+        live = warehouse.stream(MESSAGES).where(F.col("topic") == LIVE)
         messages = parse_messages(live).select(*DOCUMENT, *PUBLICATION, "document_type", "gcs_uri", "body", "problem")
-        return start(self.warehouse, "extraction_worker", woken_by(messages, self.warehouse, REPLIES), handle, every)
-
-    def accept(self, messages: DataFrame) -> None:
-        """Queue the documents of parsed ``messages`` that need work, and dead-letter the invalid messages."""
-        messages = checkpointed(messages)
+        # A message may only be judged against all fields and replies that exist, so these come without a limit.
+        replies = warehouse.stream(REPLIES, files_per_batch=None).select(*OUTCOMES.columns)
+        fields = warehouse.stream(FIELDS, files_per_batch=None).select(*DOCUMENT)
+        return start(warehouse, "extraction_worker", stacked([messages, replies, fields]), handle, every)
+
+    def accept(self, arrivals: DataFrame) -> None:
+        """Note the new replies and fields, queue the documents that need work, and dead-letter invalid messages."""
+        warehouse, arrivals = self.warehouse, checkpointed(arrivals.distinct())
+        messages = arrivals.where(F.isnotnull("message_id"))
         invalid = messages.where(F.isnotnull("problem")).withColumns({"error": F.col("problem"), "attempts": F.lit(0)})
+        extracted = arrivals.where(F.isnull("message_id") & F.isnull("call_id")).select(*DOCUMENT)
         concurrently(
-            self.warehouse.spark,
-            lambda: self._enqueue(messages.where(F.isnull("problem"))),
-            lambda: self.warehouse.insert(DEAD_LETTERS, invalid.distinct()),
+            warehouse.spark,
+            lambda: self._enqueue(messages.where(F.isnull("problem")), extracted),
+            lambda: warehouse.insert(EXTRACTED, extracted),
+            lambda: warehouse.insert(OUTCOMES, arrivals.where(F.isnotnull("call_id"))),
+            lambda: warehouse.insert(DEAD_LETTERS, invalid),
         )
 
     def settle(self) -> None:
@@ -101,18 +130,16 @@ class ExtractionWorker:
         warehouse, queue = self.warehouse, self._queue()
         waiting, given_up = F.col("result") == "EXTRACTING", F.col("result") == "DEAD_LETTER"
         work = queue.where(waiting).drop("result", "attempts")
-        since = self._first_day(work)
-        concurrently(warehouse.spark, lambda: self._mark_cases(work), lambda: self._read_files(work, since))
-        replies = warehouse.read(REPLIES, since=since)
-        results = checkpointed(extraction.work_results(work, replies, self.threshold, self.policy))
+        concurrently(warehouse.spark, lambda: self._mark_cases(work), lambda: self._read_files(work))
+        results = checkpointed(extraction.work_results(work, self._last_attempts(work), self.threshold))
         extracted = results.where(F.isnotnull("avg_confidence")).withColumn("body", extraction.completion_message())
         status = F.when(given_up, "FAILED").otherwise(F.col("result"))
-        statuses = results.select("document_id", status.alias("new_status")).distinct()
+        statuses = results.where(~waiting | ~F.col("opened")).select("document_id", status.alias("new_status"))
         concurrently(
             warehouse.spark,
             lambda: warehouse.insert(FIELDS, extraction.field_rows(extracted)),
-            lambda: change_document_statuses(warehouse, statuses, since),
-            lambda: self._change_cases(extracted, since),
+            lambda: change_document_statuses(warehouse, statuses.distinct()),
+            lambda: self._change_cases(extracted),
             lambda: warehouse.insert(DEAD_LETTERS, results.where(given_up).withColumnRenamed("error_message", "error")),
         )
         # Completion is announced only once everything that it speaks of is stored.
@@ -121,7 +148,7 @@ class ExtractionWorker:
             lambda: warehouse.insert(COMPLETIONS, extracted),
             lambda: warehouse.insert(RESULTS, stacked([results, queue]).where(~waiting)),
         )
-        self._save_queue(results.where(waiting))
+        self._save_queue(results.where(waiting).withColumn("opened", F.lit(True)))
 
     def results(self) -> DataFrame:
         """Where every document stands that the worker has been told about."""
@@ -129,12 +156,11 @@ class ExtractionWorker:
         everything = stacked([self.warehouse.read(RESULTS), self._queue()]).select(*DOCUMENT, "published_at", *shown)
         return last_by(everything, DOCUMENT, ["published_at"]).drop("published_at")
 
-    def _enqueue(self, messages: DataFrame) -> None:
+    def _enqueue(self, messages: DataFrame, newly_extracted: DataFrame) -> None:
         """Queue each document that is neither queued nor finished, or whose dead letter has been replayed since."""
-        warehouse, queue = self.warehouse, self._queue()
-        named, since = messages.select(*DOCUMENT), self._first_day(messages)
+        warehouse, queue, named = self.warehouse, self._queue(), messages.select(*DOCUMENT)
         finished = (
-            warehouse.read(RESULTS, matching=named, since=since)
+            warehouse.read(RESULTS, matching=named)
             .groupBy(*DOCUMENT)
             .agg(F.max(F.struct("published_at", "result")).alias("last"))
         )
@@ -152,8 +178,10 @@ class ExtractionWorker:
             "replies_from": F.col("replay.published_at"),
             "result": F.when(F.col("has_fields"), "SKIPPED").otherwise("EXTRACTING"),
             "attempts": F.lit(0),
+            "opened": F.lit(False),
         }
-        checked = flagged(new, warehouse.read(FIELDS, matching=named, since=since), DOCUMENT, "has_fields")
+        extracted = stacked([newly_extracted, warehouse.read(EXTRACTED, matching=named)])
+        checked = flagged(new, extracted, DOCUMENT, "has_fields")
         self._save_queue(stacked([queue, checked.withColumns(entry)]))
 
     def _queue(self) -> DataFrame:
@@ -162,24 +190,41 @@ class ExtractionWorker:
     def _save_queue(self, documents: DataFrame) -> None:
         self.warehouse.save(QUEUE.name, documents.select(*QUEUE.columns))
 
-    def _first_day(self, messages: DataFrame) -> date | None:
-        """The earliest day that can hold anything about the documents of ``messages``; None for any day."""
-        days = [] if self.horizon_days is None else days_of(messages, "published_at")
-        return min(days) - timedelta(self.horizon_days) if days else None
-
-    def _read_files(self, work: DataFrame, since: date | None) -> None:
-        if self.model:
-            earlier = self.warehouse.read(REPLIES, since=since)
-            read_stored_documents(self.warehouse, work, earlier, self.model, self.bucket, self.policy)
+    def _outcomes(self, work: DataFrame) -> DataFrame:
+        return self.warehouse.read(OUTCOMES, matching=work.select("document_id"))
+
+    def _stored_replies(self, calls: DataFrame) -> DataFrame:
+        return self.warehouse.read(REPLIES, days_of(calls, REPLIES.time), matching=calls.select("call_id"))
+
+    def _last_attempts(self, work: DataFrame) -> DataFrame:
+        """Choose each document's last attempt from the outcomes, and fetch the entities of the successful ones only."""
+        last = checkpointed(extraction.last_attempts(work, self._outcomes(work), self.policy))
+        successes = self._stored_replies(last.where(F.col("action") == "ack"))
+        return last.join(successes.select("call_id", "entities"), "call_id", "left")
+
+    def _read_files(self, work: DataFrame) -> None:
+        warehouse = self.warehouse
+        if not (warehouse.folder / FILES_FOLDER).exists():
+            return
+        # Without a model, a second look at a waiting file could not read it either.
+        readable = work if self.model else work.where(~F.col("opened"))
+        own = readable.withColumn("path", path_in(self.bucket)).where(F.isnotnull("path"))
+        due = extraction.due_attempts(own, self._outcomes(own), self.policy)
+        for replies in map(checkpointed, read_stored_documents(warehouse, due, self.model, self.quota)):
+            warehouse.insert(REPLIES, replies)
+            warehouse.insert(OUTCOMES, self._stored_replies(replies))
 
     def _mark_cases(self, work: DataFrame) -> None:
-        if self.marks_extracting:
+        if self.strict:
             begun = F.lit("EXTRACTING").alias("new_status"), F.min("published_at").alias("changed_at")
-            change_case_statuses(self.warehouse, work.groupBy("case_id").agg(*begun), only_from="SUBMITTED")
+            changes = work.where(~F.col("opened")).groupBy("case_id").agg(*begun)
+            submitted = F.col("status") == "SUBMITTED"
+            change_case_statuses(self.warehouse, changes, is_newer() & submitted, newest_only=True)
 
-    def _change_cases(self, extracted: DataFrame, since: date | None) -> None:
+    def _change_cases(self, extracted: DataFrame) -> None:
         # A document of an earlier batch may have finished later than this batch's, so those count as well.
-        finished = stacked([extracted, self.warehouse.read(RESULTS, matching=extracted.select("case_id"), since=since)])
+        finished = stacked([extracted, self.warehouse.read(RESULTS, matching=extracted.select("case_id"))])
         changes = extraction.case_changes(finished.where(F.isnotnull("avg_confidence")), self.threshold)
         events = audit_events(extracted, "EXTRACTION_COMPLETED", [*DOCUMENT, "call_id"], "replied_at", F.col("body"))
-        change_case_statuses(self.warehouse, changes, [events], wins_ties=True)
+        applies = is_not_older() & F.col("status").isin(*WAITING_STATUSES) if self.strict else is_not_older()
+        change_case_statuses(self.warehouse, changes, applies, [events], newest_only=self.strict)

@@ -6,13 +6,13 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+from caseflow.jobs.corrections import UNMATCHED_CORRECTIONS
 from caseflow.jobs.effects import REFUSED_REQUESTS
 from caseflow.jobs.extraction import PENDING_RETRIES
-from caseflow.jobs.review import NOTICES, UNMATCHED_CORRECTIONS
+from caseflow.jobs.review import DECISION_NOTICES
 from caseflow.operators.applicants import case_details
 from caseflow.plans import cases, extraction, intake, quality, review, sql_of, storage
 from caseflow.plans.audit import audit_completeness, audit_trail, illegal_status_moves
-from caseflow.plans.inputs import OUTSIDE_SERVICE
 from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, DOCUMENTS, FIELDS, MESSAGES, RECORD_TABLES, REQUESTS
 from tests.awkward import awkward_rows
 from tests.building import (
@@ -23,6 +23,7 @@ from tests.building import (
     correction,
     document,
     entities,
+    event,
     field,
     reply,
     request,
@@ -42,10 +43,10 @@ def test_a_case_goes_from_application_to_approval(spark, given):
     warehouse = given(
         request(route="create", body=APPLICATION, received_at=at(hours=1)),
         request(
-            route="upload", case_id=case_id, document_type="drivers_license", content=b"x", received_at=at(hours=2)
+            route="upload", case_id=case_id, document_type="drivers_license", content=b"\xff", received_at=at(hours=2)
         ),
     )
-    outcome = intake.case_lifecycle_run(spark, warehouse, model=OUTSIDE_SERVICE)
+    outcome = intake.case_lifecycle_run(spark, warehouse)
     assert values_of(outcome, "status", "documents", "fields") == [("EXTRACTING", 1, 0)]
 
     [document_id] = values_of(warehouse.read(DOCUMENTS), "document_id")
@@ -56,9 +57,9 @@ def test_a_case_goes_from_application_to_approval(spark, given):
         request(route="decision", case_id=case_id, body={"status": "APPROVED"}, received_at=at(hours=5)),
     ]
     write_tables(warehouse.base, later_traffic)
-    outcome = intake.case_lifecycle_run(spark, warehouse, model=OUTSIDE_SERVICE)
-    assert values_of(outcome, "status", "documents", "fields", "corrections", "consistent") == [
-        ("APPROVED", 1, 2, 1, True)
+    outcome = intake.case_lifecycle_run(spark, warehouse)
+    assert values_of(outcome, "status", "documents", "fields", "corrections", "corrected_fields", "consistent") == [
+        ("APPROVED", 1, 2, 1, 1, True)
     ]
     assert values_of(audit_trail(spark, warehouse), "position", "event_type", "status_change") == [
         (1, "CASE_CREATED", "SUBMITTED"),
@@ -81,7 +82,7 @@ def test_a_case_goes_from_application_to_approval(spark, given):
     assert storage.orphan_report(spark, warehouse).isEmpty()
 
 
-def test_uploaded_files_are_read_in_the_same_run(spark, given):
+def test_uploaded_text_is_read_in_the_same_run_and_images_wait_for_a_reply(spark, given):
     def upload(content: bytes, document_type: str):
         return request(
             route="upload",
@@ -99,10 +100,29 @@ def test_uploaded_files_are_read_in_the_same_run(spark, given):
     file.rename(file.with_name("day 1+[a].parquet"))
     outcome = intake.case_lifecycle_run(spark, warehouse)
     assert values_of(outcome, "status", "documents", "fields", "consistent") == [("READY_FOR_REVIEW", 2, 1, True)]
-    assert values_of(warehouse.read(DOCUMENTS), "status") == ["EXTRACTED", "FAILED"]
+    assert values_of(warehouse.read(DOCUMENTS), "status") == ["EXTRACTED", "EXTRACTING"]
     assert values_of(cases.case_detail_view(spark, warehouse), "full_name") == ["Al Oak"]
 
 
+def test_the_lifecycle_makes_only_legal_moves_and_notifies_of_applied_decisions_only(spark, given):
+    statuses = {"decided": "APPROVED", "unreviewed": "NEEDS_REVIEW", "ready": "READY_FOR_DECISION"}
+    warehouse = given(
+        *[case(name, status=status) for name, status in statuses.items()],
+        *[event(case_id=name, event_type="CASE_CREATED", payload={"status": statuses[name]}) for name in statuses],
+        *[request(route="decision", case_id=name, body={"status": "REJECTED"}) for name in statuses],
+        request(route="upload", case_id="decided", content=b"A: 1"),
+        request(route="review", case_id="decided", body={}),
+    )
+    assert values_of(intake.case_lifecycle_run(spark, warehouse), "case_id", "status", "fields", "consistent") == [
+        ("decided", "APPROVED", 1, True),
+        ("ready", "REJECTED", 0, True),
+        ("unreviewed", "NEEDS_REVIEW", 0, True),
+    ]
+    assert illegal_status_moves(spark, warehouse).isEmpty()
+    assert values_of(warehouse.read(REFUSED_REQUESTS), "case_id") == ["decided", "unreviewed"]
+    assert values_of(warehouse.read(DECISION_NOTICES), "case_id") == ["ready"]
+
+
 def test_the_whole_run_survives_awkward_tables_and_ignores_requests_that_come_again(spark, given):
     warehouse = given(*awkward_rows(seed=13))
     first = rows_of(intake.case_lifecycle_run(spark, warehouse))
@@ -217,6 +237,22 @@ def test_names_in_a_request_cannot_lead_out_of_the_file_tree(spark, given):
     ]
 
 
+def test_long_names_survive_storage_and_those_that_no_store_holds_are_refused(spark, given):
+    storable = [("é" * 17, "txt"), ("é" * 100, "~" + "x." * 100 + "y" * 250)]
+    uploads = [*storable, ("é" * 200, "txt")]
+    warehouse = given(
+        *[case(name) for name, _ in uploads],
+        *[request(route="upload", case_id=name, content=b"A: 1", file_name=f"a.{ending}") for name, ending in uploads],
+    )
+    assert values_of(intake.document_upload(spark, warehouse), "upload_status") == ["name_too_long", *["success"] * 2]
+    scanned = storage.check_document_files(spark, warehouse)
+    assert values_of(scanned, "case_id", "extension", "registered") == [
+        (name, ending.rpartition(".")[2], True) for name, ending in storable
+    ]
+    assert values_of(warehouse.read(REFUSED_REQUESTS), "error", "content") == [("name_too_long", b"A: 1")]
+    assert values_of(extraction.extraction_worker_stream(spark, warehouse), "result") == ["EXTRACTED"] * 2
+
+
 def test_an_upload_can_name_a_staged_file(spark, given):
     def link(name: str):
         body = {"gcs_uri": f"gs://documents.example/incoming/{name}", "document_type": "paystub"}
@@ -242,7 +278,7 @@ def test_a_late_older_decision_changes_neither_case_nor_notice(spark, given):
     write_tables(warehouse.base, [decision("REJECTED", 1)])
     assert values_of(review.decision_callback_merge(spark, warehouse), "status", "conflicting") == [("APPROVED", True)]
     assert values_of(warehouse.read(CASES), "status", "updated_at", "metadata") == [("APPROVED", at(hours=2), "{}")]
-    assert values_of(warehouse.read(NOTICES), "status", "notify_email") == [("APPROVED", "al@mail.example")]
+    assert values_of(warehouse.read(DECISION_NOTICES), "status", "notify_email") == [("APPROVED", "al@mail.example")]
 
 
 def test_corrections_that_fit_no_field_are_kept_aside(spark, given):
@@ -281,12 +317,14 @@ def test_waits_double_up_to_their_cap(spark, given):
     assert values_of(warehouse.saved(PENDING_RETRIES), "attempt", "next_attempt_at") == [(8, at(hours=-2, seconds=600))]
 
 
-def test_dead_letters_are_republished_unchanged_and_in_batches(spark, given):
-    letters = [announcement(f"D{number}", topic="dead_letter") for number in range(5)]
-    warehouse = given(*letters)
+def test_dead_letters_are_republished_unchanged_in_order_and_in_batches(spark, given):
+    letters = [announcement(f"D{number}", topic="dead_letter") for number in (3, 7, 0, 1, 6, 5, 4, 2)]
+    warehouse = given(*letters[:5])
     assert values_of(extraction.dead_letter_replay(spark, warehouse, batch_size=2), "batch_number") == [1, 1, 2, 2, 3]
-    live = warehouse.read(MESSAGES).where("topic = 'uploaded'")
-    assert values_of(live, "body") == [letter.values["body"] for letter in letters]
+    write_tables(warehouse.base, letters[5:])
+    extraction.dead_letter_replay(spark, warehouse)
+    live = warehouse.read(MESSAGES).where("topic = 'uploaded'").orderBy("published_at", "message_id")
+    assert [row["body"] for row in rows_of(live)] == [letter.values["body"] for letter in letters]
 
 
 def test_details_can_be_asked_for_by_id(spark, given):

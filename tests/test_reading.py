@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from datetime import timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from caseflow.jobs.reading import UNREADABLE_UPLOADS, read_text_uploads, read_uploads_with_model
-from caseflow.operators.rehearsal import ANY_OTHER_TYPE, SAMPLE_FIELDS, rehearsal_replies
 from caseflow.operators.routing import Quota
-from caseflow.operators.scans import plan_calls
+from caseflow.operators.scans import plan_calls, with_format
 from caseflow.operators.text_fields import python_extractor
 from caseflow.plans import extraction, quality
-from caseflow.sources.tables import DOCUMENTS, REPLIES, REQUESTS
-from tests.building import at, document, request
-from tests.comparing import rows_of, run_sql, values_of
+from caseflow.sources.tables import REQUESTS
+from tests.building import at, document, field, request
+from tests.comparing import values_of
 
 # The beginnings of made-up files; none is a real image or PDF.
 JPEG = b"\xff\xd8\xff\xe0"
@@ -77,7 +76,8 @@ def test_a_model_is_given_a_minute_at_a_time_and_failures_are_told_apart(given):
     )
 
     def run(reader):
-        return read_uploads_with_model(warehouse, warehouse.read(REQUESTS), "made up", reader, Quota(2, 60), minutes=1)
+        quota = Quota(2, 60, period=timedelta(0))
+        return read_uploads_with_model(warehouse, warehouse.read(REQUESTS), "made up", reader, quota, minutes=1)
 
     assert values_of(run(model), "request_id", "outcome") == [(1, "ok"), (2, "permanent"), (3, "waiting")]
     assert values_of(run(model), "request_id", "outcome") == [(1, "ok"), (2, "permanent"), (3, "transient")]
@@ -88,37 +88,22 @@ def test_a_model_is_given_a_minute_at_a_time_and_failures_are_told_apart(given):
     ]
 
 
-@pytest.mark.parametrize("tables", ["sample", "empty"])
-def test_the_plain_text_model_finds_what_the_extractor_finds_and_fails_images(spark, folders, tables):
-    folder = folders[tables]
-    read = extraction.scanned_document_extraction(spark, folder)
-    columns = ("request_id", "field_name", "value", "page_number")
-    assert values_of(read.dropna(subset=["field_name"]), *columns) == values_of(
-        extraction.text_field_extraction(spark, folder), *columns
-    )
-    assert all((row["outcome"] == "ok") == (row["mime_type"] == "text/plain") for row in rows_of(read))
-
+def test_a_pdf_with_compressed_page_objects_is_counted_by_its_header_or_its_images(spark):
+    contents = [b"%PDF- <</Linearized 1/L 9/N 12>> /ObjStm", b"%PDF- /ObjStm" + b" /Subtype /Image" * 3, b"%PDF-"]
+    assert values_of(with_format(spark.createDataFrame(zip(contents), "content binary")), "pages") == [1, 3, 12]
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_a_rehearsal_gives_every_document_the_sample_of_its_type(spark, folders, tables):
-    documents = run_sql(folders[tables], "SELECT DISTINCT document_id, document_type FROM case_documents")
-    rehearsed = extraction.extraction_rehearsal(spark, folders[tables], threshold=0.9)
-    assert values_of(rehearsed, "document_id", "field_name", "value", "confidence", "status") == sorted(
-        (row["document_id"], *sample, "EXTRACTED" if row["document_type"] in SAMPLE_FIELDS else "NEEDS_REVIEW")
-        for row in documents
-        for sample in SAMPLE_FIELDS.get(row["document_type"], SAMPLE_FIELDS[ANY_OTHER_TYPE])
-    )
 
-
-def test_a_rehearsal_shows_how_the_policies_differ(spark, given):
-    types = ("bank_statement_30days", "drivers_license", "paystub", "other")
-    warehouse = given(*[document(name, document_type=name) for name in types])
-    warehouse.insert(REPLIES, rehearsal_replies(warehouse.read(DOCUMENTS)))
-    extraction.extraction_field_rows(spark, warehouse)
-    verdicts = quality.confidence_policies(spark, warehouse)
+def test_the_policies_differ_at_their_boundaries(spark, given):
+    confidences = {"even": (0.85, 0.85), "critical": (0.79, 1.0), "just critical": (0.8, 1.0), "weak": (0.9, 0.79)}
+    rows = [
+        field(document_id=document_id, field_name=name, confidence=confidence)
+        for document_id, pair in confidences.items()
+        for name, confidence in zip(("ssn", "address"), pair)
+    ]
+    verdicts = quality.confidence_policies(spark, given(*map(document, confidences), *rows))
     assert values_of(verdicts, "document_id", "avg_confidence", "by_average", "by_critical", "by_any_field") == [
-        ("bank_statement_30days", 0.96, "READY_FOR_REVIEW", "READY_FOR_DECISION", "READY_FOR_REVIEW"),
-        ("drivers_license", 0.955, "READY_FOR_REVIEW", "READY_FOR_DECISION", "READY_FOR_REVIEW"),
-        ("other", 0.875, "READY_FOR_REVIEW", "READY_FOR_DECISION", "READY_FOR_REVIEW"),
-        ("paystub", 0.9175, "READY_FOR_REVIEW", "NEEDS_REVIEW", "NEEDS_HUMAN_REVIEW"),
+        ("critical", 0.895, "READY_FOR_REVIEW", "NEEDS_REVIEW", "NEEDS_HUMAN_REVIEW"),
+        ("even", 0.85, "READY_FOR_REVIEW", "READY_FOR_DECISION", "READY_FOR_REVIEW"),
+        ("just critical", 0.9, "READY_FOR_REVIEW", "READY_FOR_DECISION", "NEEDS_HUMAN_REVIEW"),
+        ("weak", 0.845, "NEEDS_REVIEW", "NEEDS_REVIEW", "NEEDS_HUMAN_REVIEW"),
     ]

@@ -8,13 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from caseflow import Warehouse
-from caseflow.jobs import effects, extraction, outreach, reading, recovery, review, upkeep
+from caseflow.jobs import corrections, effects, extraction, outreach, reading, recovery, review, upkeep
 from caseflow.jobs.intake import ISSUED_IDS
 from caseflow.plans import all_queries
 from caseflow.session import concurrently
 from caseflow.sources.tables import AUDIT, CASES, CORRECTIONS, DOCUMENTS, FIELDS, MESSAGES
 from caseflow.streaming import histories, monitors, validation, worker
-from caseflow.streaming.chat import CHAT_REPLIES
+from caseflow.streaming.chat import CHAT_EVENTS, CHAT_REPLIES, QUEUE_MOVES
 from tests.building import announcement, at, case, chat, document, entities, event, field, log, message, reply, request
 from tests.comparing import assert_same_rows, rows_of
 
@@ -42,10 +42,12 @@ ROWS = [
 WRITTEN_BY = {
     "case_intake": [ISSUED_IDS, CASES, AUDIT, effects.REFUSED_REQUESTS],
     "document_upload": [DOCUMENTS, MESSAGES, AUDIT, effects.REFUSED_REQUESTS],
-    "review_submission": [CORRECTIONS, AUDIT, CASES, effects.REFUSED_REQUESTS],
-    "decision_callback_merge": [review.DECISIONS, review.NOTICES, AUDIT, CASES, effects.REFUSED_REQUESTS],
+    "review_submission": [
+        CORRECTIONS, corrections.REVIEW_CORRECTIONS, FIELDS, AUDIT, CASES, effects.REFUSED_REQUESTS, review.REVIEWS
+    ],
+    "decision_callback_merge": [review.DECISIONS, review.DECISION_NOTICES, AUDIT, CASES, effects.REFUSED_REQUESTS],
     "extraction_worker_stream": [
-        recovery.DEAD_LETTERS, AUDIT, CASES, FIELDS, DOCUMENTS, worker.COMPLETIONS, worker.RESULTS
+        recovery.DEAD_LETTERS, worker.OUTCOMES, AUDIT, CASES, FIELDS, DOCUMENTS, worker.COMPLETIONS, worker.RESULTS
     ],
     "extraction_field_rows": [FIELDS],
     "extraction_retry_schedule": [extraction.EXHAUSTED_DOCUMENTS],
@@ -54,11 +56,11 @@ WRITTEN_BY = {
     "dead_letter_replay": [recovery.HANDLED_DEAD_LETTERS, MESSAGES],
     "stuck_document_requeue": [MESSAGES],
     "text_field_extraction": [reading.UNREADABLE_UPLOADS],
-    "scanned_document_extraction": [reading.MODEL_READINGS],
+    "current_fields_view": [corrections.REVIEW_CORRECTIONS],
     "callback_tickets": [outreach.TICKETS],
     "member_status_notices": [outreach.STATUS_NOTICES],
     "service_log_ingest": [upkeep.PARSED_LOGS],
-    "chat_webhook_stream": [CHAT_REPLIES],
+    "chat_webhook_stream": [CHAT_EVENTS, QUEUE_MOVES, CHAT_REPLIES],
     "upload_message_validation_stream": [validation.PARSED_MESSAGES, validation.FAULTY_MESSAGES, validation.DELIVERIES],
     "case_state_stream": [histories.STATUS_EVENTS, histories.CASE_STATES],
     "extraction_deadline_stream": [histories.ANNOUNCEMENTS, histories.READINGS, histories.DEADLINES],

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import time
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,12 +12,11 @@ import pytest
 from caseflow import Warehouse
 from caseflow.jobs.intake import DEFAULT_BUCKET
 from caseflow.jobs.recovery import DEAD_LETTERS
-from caseflow.models.plain_text import plain_text_model
+from caseflow.operators.routing import Quota
 from caseflow.plans import all_queries, sql_of
 from caseflow.plans.audit import case_state_stream
 from caseflow.plans.cases import case_summary_refresh_stream
 from caseflow.plans.extraction import dead_letter_replay, extraction_deadline_stream, extraction_worker_stream
-from caseflow.plans.inputs import PLAIN_TEXT
 from caseflow.plans.intake import document_upload
 from caseflow.plans.review import review_submission
 from caseflow.plans.security import same_ip_alert_stream
@@ -153,13 +154,16 @@ def test_the_worker_retries_its_own_model_once_the_wait_is_over(spark, given):
     def busy_model(content: bytes, mime_type: str, processor: str):
         raise TimeoutError("busy")
 
+    def recovered_model(content: bytes, mime_type: str, processor: str):
+        return [{"entity_type": "net_pay", "mention_text": "5", "confidence": 1.0}]
+
     def upload(case_id: str, days: int):
-        return request(route="upload", case_id=case_id, content=b"Net Pay: 5", received_at=at(days=days))
+        return request(route="upload", case_id=case_id, content=b"\xff\xd8", received_at=at(days=days))
 
     warehouse = given(case("due"), case("not due"), upload("due", -365), upload("not due", 36500))
     document_upload(spark, warehouse)
-    for model in (busy_model, plain_text_model()):
-        worker = ExtractionWorker(warehouse, model=model)
+    for model in (busy_model, recovered_model):
+        worker = ExtractionWorker(warehouse, model=model, quota=None)
         worker.start().awaitTermination()
     assert values_of(worker.results(), "case_id", "result", "attempts") == [
         ("due", "EXTRACTED", 2),
@@ -177,7 +181,7 @@ def test_the_worker_reads_no_file_outside_its_tree(spark, given):
     warehouse = given(*[message(body=body) for body in bodies])
     Path(warehouse.folder.path, "files/cases").mkdir(parents=True)
     Path(warehouse.folder.path, "files/secret").write_text("Secret: 1")
-    results = extraction_worker_stream(spark, warehouse, model=PLAIN_TEXT)
+    results = extraction_worker_stream(spark, warehouse)
     assert values_of(results, "document_id", "result", "attempts") == [
         ("beside", "EXTRACTING", 0),
         ("gone", "FAILED", 1),
@@ -185,15 +189,23 @@ def test_the_worker_reads_no_file_outside_its_tree(spark, given):
     ]
 
 
-def test_a_horizon_hides_only_what_is_older_from_the_worker(spark, given):
-    ages = {"within": 7, "beyond": 8}
-    warehouse = given(
-        *[announcement(name) for name in ages],
-        *[reply(document_id=name, entities=entities(1.0)) for name in ages],
-        *[field(document_id=name, extracted_at=at(days=-age)) for name, age in ages.items()],
-    )
-    results = extraction_worker_stream(spark, warehouse, horizon_days=7)
-    assert values_of(results, "document_id", "result") == [("beyond", "EXTRACTED"), ("within", "SKIPPED")]
+def test_the_worker_calls_its_model_no_faster_than_the_quota_allows(spark, given):
+    def clock_model(content: bytes, mime_type: str, processor: str):
+        return [{"entity_type": "called_at", "confidence": time.time()}]
+
+    warehouse = given(case("C1"), *[request(route="upload", case_id="C1", content=bytes([255, n])) for n in range(3)])
+    document_upload(spark, warehouse)
+    ExtractionWorker(warehouse, model=clock_model, quota=Quota(2, 60, timedelta(seconds=20))).start().awaitTermination()
+    _, second, third = values_of(warehouse.read(FIELDS), "confidence")
+    assert third - second >= 20
+
+
+def test_a_document_is_skipped_however_long_ago_and_by_whom_it_was_extracted(spark, given):
+    replies = [reply(document_id=name, entities=entities(1.0)) for name in ("ancient", "meanwhile")]
+    warehouse = given(announcement("ancient"), field(document_id="ancient", extracted_at=at(days=-2500)), *replies)
+    extraction_worker_stream(spark, warehouse)
+    write_tables(warehouse.base, [field(document_id="meanwhile"), announcement("meanwhile")])
+    assert values_of(extraction_worker_stream(spark, warehouse), "result") == ["SKIPPED", "SKIPPED"]
 
 
 def test_kafka_records_become_upload_messages(spark, given):
@@ -229,21 +241,14 @@ def test_a_late_reply_from_after_midnight_clears_an_overdue_message(spark, given
     assert overdue_messages(warehouse).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["same_ip_alert", "mass_export_alert", "request_rate", "quota_usage"])
-def test_a_generous_watermark_gives_the_batch_result_too(spark, folders, name):
-    query, awkward = all_queries()[f"{name}_stream"], folders["awkward"]
-    assert_same_rows(rows_of(query(spark, awkward, lateness="9999 days")), run_sql(awkward, sql_of(query)))
-
-
-def test_a_lateness_limit_ignores_only_what_is_later(spark, given):
+def test_a_burst_raises_its_alerts_however_late_it_is_reported(spark, given):
     def burst(address: str, days: int):
         return [event(event_type="CASE_CREATED", ip_address=address, timestamp=at(days=days)) for _ in range(6)]
 
     warehouse = given(*burst("first", 0))
-    same_ip_alert_stream(spark, warehouse, lateness="2 days")
-    write_tables(warehouse.base, [*burst("late", -1), *burst("too late", -3)])
-    alerts = same_ip_alert_stream(spark, warehouse, lateness="2 days")
-    assert values_of(alerts, "ip_address") == ["first"] * 12 + ["late"] * 12
+    same_ip_alert_stream(spark, warehouse)
+    write_tables(warehouse.base, burst("late", -3000))
+    assert values_of(same_ip_alert_stream(spark, warehouse), "ip_address") == ["first"] * 12 + ["late"] * 12
 
 
 def test_a_running_stream_picks_up_new_files(given):
