@@ -1,102 +1,61 @@
 """Token counts without token ids.
 
-A byte-level BPE tokenizer cuts a text into pre-tokens and never merges across them, so a text's count is the sum of
-theirs. Spark cuts the texts, the tokenizer sees each distinct pre-token of the corpus once, and a join brings its
-number of pieces to the documents.
+A tokenizer cuts a text into pre-tokens and never merges across them, so a text's count is the sum of theirs. Spark
+cuts the texts, the tokenizer sees each distinct pre-token of the corpus once, and a join brings its number of pieces
+to the documents' pre-token frequencies.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Iterator
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from caseflow.llm.expressions import bind, value_counts
+from caseflow.llm.expressions import value_counts
 from caseflow.llm.frames import document_key, whole_text, with_lookup
+from caseflow.llm.vocabularies import Vocabulary, load_vocabulary
 from caseflow.operators.keyed import lookup
 from caseflow.session import checkpointed
 
-# The cut of byte-level BPE, with Unicode's white space in place of Java's narrower \s.
-_SPACE, _NOT_SPACE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
-_PRE_TOKEN = (
-    rf" ?\p{{L}}++|'(?:s|t|re|ve|m|ll|d)| ?\p{{N}}++| ?[^{_SPACE}\p{{L}}\p{{N}}]++"
-    rf"|{_SPACE}+(?!{_NOT_SPACE})|{_SPACE}++"
-)
-# A character that is newer than the JVM may be a letter to the tokenizer, which therefore cuts such a word itself.
-_UNASSIGNED = r"\p{Cn}"
-_UNSURE_WORD = rf" ?(?<!{_NOT_SPACE})[^{_SPACE}{_UNASSIGNED}]*+{_UNASSIGNED}{_NOT_SPACE}*+"
-
 _LONGEST_BROADCAST_BYTES = 32
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_entries: int = 500_000) -> DataFrame:
-    """Add ``n_tokens``: how many ids the byte-level BPE in ``tokenizer_file`` (JSON) gives the whole text.
+    """Add ``n_tokens``: how many ids the tokenizer in that file (see `load_vocabulary`) gives the whole text.
 
-    No special token is added, and one that is spelled out in a text counts as one. A null or empty text has 0.
+    No special token is added, and one that is spelled out in a text counts as its library counts it by default. A null
+    or empty text has 0.
 
     The commonest pre-tokens would be the join's hot keys. At most ``broadcast_entries`` of them, of at most 32 bytes
     each, are broadcast and summed where the texts lie; all the others are joined by a shuffle.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    pre_tokens = _pre_tokens(whole_text(), _special_strings(json.loads(definition)))
+    vocabulary = load_vocabulary(tokenizer_file)
+    pre_tokens = vocabulary.pre_tokens(whole_text())
     distinct = docs.select(F.explode(pre_tokens).alias("pre_token")).groupBy("pre_token").count()
-    vocabulary = checkpointed(_with_pieces(distinct, definition))
-    frequencies = docs.select(document_key().alias("key"), value_counts(pre_tokens).alias("counts")).select(
-        "key", F.posexplode_outer("counts")
-    )
-    totals = _totals(frequencies, vocabulary, _commonest(vocabulary, broadcast_entries))
-    return with_lookup(docs, document_key(), totals, lambda match: {"n_tokens": F.coalesce(match["n_tokens"], F.lit(0))})
-
-
-def _special_strings(definition: dict) -> list[str]:
-    """The strings that are tokens wherever they stand, longest first. Refuses a tokenizer that cuts differently."""
-    cutter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    byte_level = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True) and not cutter["add_prefix_space"]
-    contextual = any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
-    if not byte_level or contextual or definition["normalizer"]:
-        raise ValueError("Only a byte-level tokenizer that leaves the text as it is can be counted by pre-token")
-    return sorted((token["content"] for token in added), key=len, reverse=True)
-
+    counted = checkpointed(_with_pieces(distinct, vocabulary))
+    frequencies = docs.select(document_key().alias("key"), value_counts(pre_tokens).alias("counts"))
+    totals = _totals(frequencies, counted, _commonest(counted, broadcast_entries))
+    return with_lookup(docs, document_key(), totals, lambda match: {"n_tokens": F.zeroifnull(match["n_tokens"])})
 
-def _pre_tokens(text: Column, special_strings: list[str]) -> Column:
-    def cut(part: Column) -> Column:
-        careful = F.regexp_extract_all(part, F.lit(f"{_UNSURE_WORD}|{_PRE_TOKEN}"), 0)
-        return F.when(part.rlike(_UNASSIGNED), careful).otherwise(F.regexp_extract_all(part, F.lit(_PRE_TOKEN), 0))
 
-    def cut_around_specials(whole: Column) -> Column:
-        special = "|".join(map(re.escape, special_strings))
-        between = F.flatten(F.transform(F.split(whole, special), cut))
-        holds_one = F.exists(F.lit(special_strings), lambda string: whole.contains(string))
-        return F.when(holds_one, F.concat(between, F.regexp_extract_all(whole, F.lit(special), 0))).otherwise(cut(whole))
-
-    return bind(text, cut_around_specials if special_strings else cut)
-
-
-def _with_pieces(distinct: DataFrame, definition: str) -> DataFrame:
-    shared = distinct.sparkSession.sparkContext.broadcast(definition)
+def _with_pieces(distinct: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    content, counter = distinct.sparkSession.sparkContext.broadcast(vocabulary.content), vocabulary.counter
 
     @F.arrow_udf("long")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        count = counter(content.value)
         for batch in batches:
-            sizes = [len(tokenizer.encode(each, add_special_tokens=False)) for each in batch.to_pylist()]
-            yield pa.array(sizes, pa.int64())
+            yield pa.array(map(count, batch.to_pylist()), pa.int64())
 
     return distinct.withColumn("pieces", pieces("pre_token"))
 
 
-def _commonest(vocabulary: DataFrame, most: int) -> DataFrame:
+def _commonest(counted: DataFrame, most: int) -> DataFrame:
     """At most ``most`` short pre-tokens, chosen from a histogram of their counts' magnitudes instead of by a sort."""
     magnitude = F.floor(F.log2("count"))
-    short = vocabulary.where(F.octet_length("pre_token") <= _LONGEST_BROADCAST_BYTES)
+    short = counted.where(F.octet_length("pre_token") <= _LONGEST_BROADCAST_BYTES)
     taken, chosen = 0, []
     for level, entries in sorted(short.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True):
         if (taken := taken + entries) <= most:
@@ -104,10 +63,12 @@ def _commonest(vocabulary: DataFrame, most: int) -> DataFrame:
     return short.where(magnitude.isin(chosen))
 
 
-def _totals(frequencies: DataFrame, vocabulary: DataFrame, common: DataFrame) -> DataFrame:
-    """Each distinct document's ``n_tokens``. Repeated rows add up under one key, so the sum is divided by their number."""
-    entries = frequencies.select("key.*", "pos", F.col("col.value").alias("pre_token"), "col.frequency")
-    # The common pre-tokens of a document collapse into one row, which has a null pre-token.
+def _totals(frequencies: DataFrame, counted: DataFrame, common: DataFrame) -> DataFrame:
+    """Each distinct document's ``n_tokens``. Repeated rows add up under one key, and are divided out again."""
+    entries = frequencies.select("key", F.posexplode_outer("counts")).select(
+        "key.*", "pos", F.col("col.value").alias("pre_token"), "col.frequency"
+    )
+    # The common pre-tokens of a document collapse into one row, whose null pre-token is salted for the join.
     partly_summed = (
         entries.join(F.broadcast(common.select("pre_token", "pieces")), "pre_token", "left")
         .groupBy("doc_id", "text_hash", F.when(F.col("pieces").isNull(), F.col("pre_token")).alias("pre_token"))
@@ -116,9 +77,10 @@ def _totals(frequencies: DataFrame, vocabulary: DataFrame, common: DataFrame) ->
             F.count_if(F.col("pos") == 0).alias("copies"),
         )
     )
-    salted = partly_summed.withColumn("salt", F.when(F.col("pre_token").isNull(), F.hash("doc_id", "text_hash")).otherwise(0))
+    salt = F.when(F.isnull("pre_token"), F.hash("doc_id", "text_hash")).otherwise(0)
+    pieces = counted.select("pre_token", "pieces", F.lit(0).alias("salt"))
     return (
-        lookup(salted, vocabulary.select("pre_token", "pieces", F.lit(0).alias("salt")), ["pre_token", "salt"])
+        lookup(partly_summed.withColumn("salt", salt), pieces, ["pre_token", "salt"])
         .groupBy("doc_id", "text_hash")
         .agg(F.expr("sum(amount * coalesce(pieces, 1)) div nullif(sum(copies), 0)").alias("n_tokens"))
         .select(F.struct("doc_id", "text_hash").alias("key"), "n_tokens")

@@ -5,12 +5,18 @@ from __future__ import annotations
 import os
 import random
 import sys
+from base64 import b64decode
+from functools import partial
 from pathlib import Path
 
 import pytest
+import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from caseflow.llm.token_counts import count_tokens
+from caseflow.llm.vocabularies import load_vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, rows_table, texts_table
 
 
@@ -18,19 +24,37 @@ def vocabulary(name: str = "byte_bpe_50k.json") -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
-def assert_counts_match(docs, **options):
-    rows = by_id(count_tokens(docs, vocabulary(), **options))
-    encodings = Tokenizer.from_file(vocabulary()).encode_batch([row.text or "" for row in rows], add_special_tokens=False)
-    assert [row.text for row, encoding in zip(rows, encodings) if row.n_tokens != len(encoding)] == []
+def encoder_of(file: str):
+    """The library's own way from a whole text to its ids."""
+    if file.endswith(".model"):
+        return SentencePieceProcessor(model_file=file).encode
+    if file.endswith(".json"):
+        return partial(Tokenizer.from_file(file).encode, add_special_tokens=False)
+    ranks = {b64decode(piece): int(rank) for piece, rank in map(bytes.split, Path(file).read_bytes().splitlines())}
+    cut = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    return tiktoken.Encoding("test", pat_str=cut, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+def assert_counts_match(docs, name: str = "byte_bpe_50k.json", **options):
+    rows, encode = by_id(count_tokens(docs, vocabulary(name), **options)), encoder_of(vocabulary(name))
+    assert [row.text for row in rows if row.n_tokens != len(encode(row.text or ""))] == []
     assert len(rows) == docs.count()
 
 
+def jumbled_texts() -> list[str | None]:
+    characters = "a Z9'!éΣ中٣😀▁\n\t\r\x1c\x85\xa0\u2028\u180e\u0301\U00011f04\U0001e4f1"
+    pieces, rng = [*characters, "  ", "'s", "'ll", "<|endoftext|>", "<|", "</s>"], random.Random(3)
+    return [*ODD_TEXTS, *("".join(rng.choices(pieces, k=30)) for _ in range(1500)), *map(prose, range(20))]
+
+
 @pytest.mark.parametrize("broadcast_entries", [0, 40, 500_000])
 def test_counts_do_not_depend_on_how_much_is_broadcast(as_if_huge, broadcast_entries):
-    pieces = [*"a Z9'!é中٣😀\n\t\r\x1c\x85\xa0 ᠎́\U00011f04\U0001e4f1", "  ", "'s", "'ll", "<|endoftext|>", "<|"]
-    rng = random.Random(3)
-    texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=30)) for _ in range(1500)), *map(prose, range(20))]
-    assert_counts_match(texts_table(as_if_huge, texts), broadcast_entries=broadcast_entries)
+    assert_counts_match(texts_table(as_if_huge, jumbled_texts()), broadcast_entries=broadcast_entries)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"])
+def test_other_kinds_of_tokenizer(spark, name):
+    assert_counts_match(texts_table(spark, jumbled_texts()), name)
 
 
 def test_every_character_is_cut_as_the_tokenizer_cuts_it(spark):
@@ -40,7 +64,9 @@ def test_every_character_is_cut_as_the_tokenizer_cuts_it(spark):
 
 
 def test_very_long_texts_and_words(spark):
-    assert_counts_match(texts_table(spark, [prose(1, 200_000), "a" * 100_000, " " * 100_000 + "b", "\U00011f04" * 20_000]))
+    assert_counts_match(
+        texts_table(spark, [prose(1, 200_000), "a" * 100_000, " " * 100_000 + "b", "\U00011f04" * 20_000])
+    )
 
 
 def test_repeated_rows_and_shared_ids_are_counted_apart(spark):
@@ -49,6 +75,7 @@ def test_repeated_rows_and_shared_ids_are_counted_apart(spark):
     assert sorted(row.n_tokens for row in counted) == [0, 1, 2, 2, 2, 3, 3, 3]
 
 
-def test_a_tokenizer_that_rewrites_the_text_is_refused(spark):
-    with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(texts_table(spark, ["a"]), vocabulary("word_bpe_49k.json"))
+def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
+    Tokenizer(BPE()).save(str(tmp_path / "uncut.json"))
+    with pytest.raises(ValueError, match="pre-token"):
+        load_vocabulary(str(tmp_path / "uncut.json"))
