@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.expressions import bind, running_totals
 from caseflow.llm.frames import document_key, settled, whole_text, with_lookup
+from caseflow.llm.spans import with_spans_replaced
 from caseflow.operators.keyed import lacking, lookup
 from caseflow.session import checkpointed
 
@@ -103,12 +104,13 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     is equally likely of two kinds takes the one that sorts last. Null and empty texts have no spans.
     """
     mentions = checkpointed(_mentions(docs))
-    known = mentions.where(F.col("kind").isNotNull()).select("instance", "kind")
+    validated = mentions.where(F.isnotnull("kind")).withColumns({"validated": F.lit(True), "confidence": F.lit(1.0)})
+    known = validated.select("instance", "kind")
     if seeds is not None:
         known = known.unionByName(seeds.select(F.lower("value").alias("instance"), "kind").dropna())
-    learned = _bootstrap(_graph(mentions, settings), known.groupBy("instance").agg(F.max("kind").alias("kind")), settings)
-    validated = mentions.where(F.col("kind").isNotNull()).withColumns({"validated": F.lit(True), "confidence": F.lit(1.0)})
-    discovered = lookup(mentions.where(F.col("kind").isNull()).drop("kind"), learned, ["instance"], "inner")
+    known = known.groupBy("instance").agg(F.max("kind").alias("kind"))
+    learned = _bootstrap(_graph(mentions, settings), known, settings)
+    discovered = lookup(mentions.where(F.isnull("kind")).drop("kind"), learned, ["instance"], "inner")
     spans = (
         validated.unionByName(discovered.withColumn("validated", F.lit(False)))
         .groupBy("key")
@@ -118,6 +120,13 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     return with_lookup(docs, document_key(), settled(spans), lambda match: {"spans": F.coalesce(match["spans"], none)})
 
 
+def redact_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap(), mask: str = "[PERSONAL]"
+) -> DataFrame:
+    """Like `find_personal_data`, and add ``clean_text``, which has ``mask`` in place of the spans. Null stays null."""
+    return with_spans_replaced(find_personal_data(docs, seeds, settings), "spans", mask)
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """Each distinct document's seeds, and with a null ``kind`` its candidates that overlap no seed."""
     text = F.col("text")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.frames import batched_udf, whole_text, with_fields
+from caseflow.llm.expressions import bind
+from caseflow.llm.frames import whole_text, with_fields
+
+_UNIT_BYTES = 4
 
 
 def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -22,17 +26,27 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def with_spans_replaced(docs: DataFrame, column: str, mask: str, start: str = "start") -> DataFrame:
-    """Add ``clean_text``: the text with ``mask`` for each run of the spans in ``column``.
+    """Add ``clean_text``: the text with one ``mask`` for each run of the spans in ``column`` that overlap or touch.
 
-    Only texts that have spans are sent to Python; the others, null ones included, stay as they are.
+    A text without spans, also a null one, stays as it is.
     """
-
-    def replace(text: str | None, starts: list[int], ends: list[int]) -> str | None:
-        if text is None:
-            return None
-        borders = [0, *(border for span in merged(zip(starts, ends)) for border in span), len(text)]
-        return mask.join(text[since:until] for since, until in zip(borders[::2], borders[1::2]))
-
     spans = F.col(column)
-    replaced = batched_udf(replace, "string")(F.when(F.size(spans) > 0, whole_text()), spans[start], spans["end"])
-    return with_fields(docs, F.struct(F.coalesce(replaced, "text").alias("clean_text")))
+    # With starts and ends sorted apart, uncovered text lies exactly where an end comes before the next start.
+    borders = F.struct(
+        F.encode(whole_text(), "UTF-32").alias("units"),
+        F.array_prepend(F.sort_array(spans["end"]), 0).alias("ends"),
+        F.array_append(F.sort_array(spans[start]), F.length(whole_text())).alias("starts"),
+    )
+
+    def uncovered(text: Column) -> Column:
+        def piece(since: Column, at: Column) -> Column:
+            until = text["starts"][at]
+            # Units of fixed width can be cut without counting characters from the start each time.
+            units = F.substring(text["units"], since * _UNIT_BYTES + 1, (until - since) * _UNIT_BYTES)
+            outermost = (at == 0) | (at == F.size(spans))
+            return F.when((since < until) | outermost, F.decode(F.concat(F.lit(BOM_UTF32_BE), units), "UTF-32"))
+
+        return F.array_join(F.transform(text["ends"], piece), mask)
+
+    clean_text = F.when(F.size(spans) > 0, bind(borders, uncovered)).otherwise(F.col("text"))
+    return with_fields(docs, F.struct(clean_text.alias("clean_text")))

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from caseflow.llm.personal_data import Bootstrap, find_personal_data
+from caseflow.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from tests.llm.corpus import ODD_TEXTS, by_id, plan_of, texts_table
 
 CARD = "4111 1111 1111 1111"
@@ -28,7 +28,9 @@ def plain_search(text: str | None) -> list[tuple]:
         "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(digits(value))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     }
-    matches = ((kind, valid, match) for kind, (pattern, valid) in kinds.items() for match in re.finditer(pattern, text or ""))
+    matches = (
+        (kind, valid, match) for kind, (pattern, valid) in kinds.items() for match in re.finditer(pattern, text or "")
+    )
     return sorted((*match.span(), kind) for kind, valid, match in matches if valid(match[0]))
 
 
@@ -43,9 +45,13 @@ def phones(context: str, count: int = 6) -> list[str]:
 
 @pytest.mark.parametrize("huge", [False, True])
 def test_validated_spans_equal_a_plain_search(spark, as_if_huge, huge):
-    pieces = ["a", "b.c", "@", ".", "-", " ", "+", "1", "25", "256", "007", "(", ")", "😀", "é", "\n", "x@y.z", "1.2.3", CARD]
+    pieces = [
+        "a", "b.c", "@", ".", "-", " ", "+", "1", "25", "256", "007", "(", ")", "😀", "é", "\n", "x@y.z", "1.2.3", CARD
+    ]
     rng = random.Random(5)
-    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "0000000000001.2.3.4", *("".join(rng.choices(pieces, k=40)) for _ in range(400))]
+    texts = [
+        *ODD_TEXTS, "a@b.c_d@e.f", "0000000000001.2.3.4", *("".join(rng.choices(pieces, k=40)) for _ in range(400))
+    ]
     rows = by_id(find_personal_data(texts_table(as_if_huge if huge else spark, texts)))
     assert {kind for text in texts for *_, kind in plain_search(text)} == {"email", "ip", "card", "phone"}
     for row in rows:
@@ -71,7 +77,9 @@ def test_knowledge_spreads_one_step_further_with_each_iteration(spark):
     local = [f"(202) 555-014{number}" for number in range(5)]
     texts = ["Fax: 202.555.0199", *phones("ring us at {}", 10), *(f"ring us at {each}\nFax: {each}" for each in local)]
     assert discovered(spark, texts, settings=Bootstrap(iterations=1, min_confidence=0.5))[0] == []
-    assert discovered(spark, texts, settings=Bootstrap(iterations=2, min_confidence=0.5))[0] == [("phone", "202.555.0199")]
+    assert discovered(spark, texts, settings=Bootstrap(iterations=2, min_confidence=0.5))[0] == [
+        ("phone", "202.555.0199")
+    ]
 
 
 def test_copies_mixed_contexts_and_wrong_shapes_teach_nothing(spark):
@@ -83,10 +91,22 @@ def test_copies_mixed_contexts_and_wrong_shapes_teach_nothing(spark):
 
 def test_own_seeds_teach_a_new_kind(spark):
     texts = [f"member number MB-{number}0042 applied" for number in range(6)]
-    seeds = spark.createDataFrame([("member", f"MB-{number}0042") for number in range(1, 6)], "kind string, value string")
+    seeds = spark.createDataFrame(
+        [("member", f"MB-{number}0042") for number in range(1, 6)], "kind string, value string"
+    )
     assert discovered(spark, texts, seeds=seeds) == [[("member", f"MB-{number}0042")] for number in range(6)]
 
 
+def test_redaction_masks_overlapping_spans_once_and_keeps_every_other_character(spark):
+    texts = ["a@1.2.3.4\ufeff😀 and 10.0.0.1", "é 10.0.0.1, " * 30_000, "nothing", None]
+    assert [row.clean_text for row in by_id(redact_personal_data(texts_table(spark, texts), mask="#"))] == [
+        "#\ufeff😀 and #",
+        "é #, " * 30_000,
+        "nothing",
+        None,
+    ]
+
+
 def test_no_python_runs_on_the_executors(spark, folders):
-    plan = plan_of(find_personal_data(spark.read.parquet(f"{folders['sample']}/documents.parquet")))
+    plan = plan_of(redact_personal_data(spark.read.parquet(f"{folders['sample']}/documents.parquet")))
     assert not re.search("Python|Arrow|Pandas", plan)
