@@ -69,7 +69,8 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's bytes and tokens. ``tokenizer_dir`` defaults to the variable ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    docs = read_table(spark, tables, "documents").withColumn("n_bytes", F.zeroifnull(F.octet_length("text")).cast("long"))
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    docs = read_table(spark, tables, "documents").withColumn("n_bytes", n_bytes)
     over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     return count_tokens(docs, tokenizer_file).select("doc_id", "n_bytes", "n_tokens", over_limit)
 
@@ -118,10 +119,16 @@ def language_predictions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Judge each page's URL by `URL_RULES`, or else by trees that learned from the URLs which those rules label."""
-    pages = read_table(spark, tables, "pages").select("page_id", "url")
-    labelled = apply_rules(pages, URL_RULES).select("url", (F.col("verdict") == BLOCK).alias("blocked"))
-    judged = judge_urls(pages, URL_RULES, train_url_model(labelled))
+    """Judge each page's URL by `URL_RULES`, or else by trees that see nothing but the URL.
+
+    The trees learn from the crawl. A URL's label is its rule's verdict, or else whether its page fails the line rules;
+    from the rules alone they would hold one blocked folder against its whole domain.
+    """
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    ruled = apply_rules(pages, URL_RULES)
+    read = clean_lines(ruled.withColumn("text", F.when(F.isnull("rule"), _visible_text(F.col("html")))))
+    labelled = read.select("url", F.coalesce(F.col("verdict") == BLOCK, ~F.col("kept")).alias("blocked"))
+    judged = judge_urls(pages.drop("html"), URL_RULES, train_url_model(labelled))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
@@ -138,6 +145,12 @@ def benchmark_overlap(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _visible_text(html: Column) -> Column:
+    """A page without scripts, styles and tags, its blocks on lines of their own."""
+    breaks = r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|/?(?:p|br|div|li|h[1-6]|tr|title|footer)\b[^<>]*>)"
+    return F.regexp_replace(F.regexp_replace(html, breaks, "\n"), "<[^<>]*>", "")
+
+
 def _of_kind(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda span: span["kind"] == kind)
 
@@ -146,7 +159,8 @@ def _span_report(docs: DataFrame, spans: Column, base: Column, kinds: Iterable[s
     """Counts and a digest of the ``base`` spans, and all ``spans`` as ``kind:start:end``. No found text is shown."""
 
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(some, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     counts = [F.size(_of_kind(base, kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
     return docs.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))

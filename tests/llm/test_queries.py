@@ -39,7 +39,9 @@ def test_queries_match_their_sql(spark, folders, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_empty_results(spark, folders, name):
-    empty = folder_of(spark, **{table: queries.read_table(spark, folders["sample"], table).limit(0) for table in TABLES})
+    empty = folder_of(
+        spark, **{table: queries.read_table(spark, folders["sample"], table).limit(0) for table in TABLES}
+    )
     assert QUERIES[name](spark, empty).collect() == []
 
 
@@ -52,12 +54,26 @@ def test_span_reports_list_and_digest_their_spans(spark):
         (0, 1, 1, 0, 0, sha256(personal), personal),
         (1, 0, 0, 0, 0, sha256(""), ""),
     ]
-    assert by_id(queries.secret_spans(spark, tables)) == [(0, 1, 1, 1, sha256(secret), secret), (1, 0, 0, 0, sha256(""), "")]
+    assert by_id(queries.secret_spans(spark, tables)) == [
+        (0, 1, 1, 1, sha256(secret), secret), (1, 0, 0, 0, sha256(""), "")
+    ]
 
 
 def test_the_token_limit_is_exclusive(spark):
     tables = folder_of(spark, documents=texts_table(spark, [" a" * 512, " a" * 513, "é", None]))
-    assert by_id(queries.token_counts(spark, tables)) == [(0, 1024, 512, False), (1, 1026, 513, True), (2, 2, 1, False), (3, 0, 0, False)]
+    assert by_id(queries.token_counts(spark, tables)) == [
+        (0, 1024, 512, False), (1, 1026, 513, True), (2, 2, 1, False), (3, 0, 0, False)
+    ]
+
+
+def test_urls_are_judged_by_rules_and_by_what_pages_like_them_hold(spark):
+    # The sites and their junk are made up.
+    good = [(n, f"https://example.com/en/{n}", f"<script>a<b</script><p><b>{prose(n)}</b></p>") for n in range(40)]
+    junk = [(n, f"https://x{n}.invalid/?a=1&b={n}", "<li>BUY!! NOW!!" * 40) for n in range(40, 70)]
+    ruled = [(n, f"https://example.com/de/{n}", prose(n)) for n in range(70, 75)]
+    pages = spark.createDataFrame([*good, *junk, *ruled], "page_id long, url string, html string")
+    verdicts = by_id(queries.url_verdicts(spark, folder_of(spark, pages=pages)), "page_id")
+    assert [row.verdict for row in verdicts] == ["allow"] * 40 + ["block"] * 35
 
 
 def test_held_out_languages_are_predicted(spark, folders):
