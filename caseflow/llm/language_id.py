@@ -10,7 +10,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -151,11 +151,15 @@ def _fit(sample: DataFrame, sizes: list[int], code: np.ndarray) -> np.ndarray:
         rows = rows.sort_by([("label", "ascending"), ("rank", "ascending")])
         features = np.stack([ngram_features(text.as_py()) for text in rows["text"]])
         weights = _logistic_weights(features, rows["label"].to_numpy(), code)
-        return pa.table({"shard": rows["shard"][:1], "weights": [weights.tobytes()]})
+        return pa.table({"bit": range(code.shape[1]), "weights": [column.tobytes() for column in weights.T]})
 
-    fitted = sample.withColumn("shard", shard).groupBy("shard").applyInArrow(fit_shard, "shard long, weights binary")
-    total = sum(np.frombuffer(row.weights, np.float32).astype(np.float64) for row in fitted.collect())
-    return (total / shards).astype(np.float32).reshape(_FEATURES, -1)
+    def average(rows: pa.Table) -> pa.Table:
+        columns = [np.frombuffer(column, np.float32) for column in sorted(rows["weights"].to_pylist())]
+        return pa.table({"bit": rows["bit"][:1], "weights": [np.mean(columns, axis=0).tobytes()]})
+
+    fitted = sample.withColumn("shard", shard).groupBy("shard").applyInArrow(fit_shard, "bit long, weights binary")
+    averaged = sorted(fitted.groupBy("bit").applyInArrow(average, fitted.schema).collect())
+    return np.column_stack([np.frombuffer(row.weights, np.float32) for row in averaged])
 
 
 def _logistic_weights(features: np.ndarray, labels: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -177,12 +181,12 @@ def _logistic_weights(features: np.ndarray, labels: np.ndarray, code: np.ndarray
 def _reliability(sample: DataFrame, code: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """How often each bit is right for each language, smoothed, and scaled to a mean of 1 per language."""
     shared = sample.sparkSession.sparkContext.broadcast(weights)
-    right_bits = batched_udf(partial(_right_bits, code=code, weights=shared), "array<int>")("text", "label")
+
+    def right_bits(text: str, label: int) -> list[int]:
+        return np.flatnonzero(code[label] * (ngram_features(text) @ shared.value) > 0).tolist()
+
+    hits = sample.select("label", F.explode(batched_udf(right_bits, "array<int>")("text", "label")).alias("bit"))
     right = np.ones_like(code)
-    for label, bit, times in sample.select("label", F.explode(right_bits)).groupBy("label", "col").count().collect():
+    for label, bit, times in hits.groupBy("label", "bit").count().collect():
         right[label, bit] += times
     return right / right.mean(axis=1, keepdims=True)
-
-
-def _right_bits(text: str, label: int, code: np.ndarray, weights) -> list[int]:
-    return np.flatnonzero(code[label] * (ngram_features(text) @ weights.value) > 0).tolist()

@@ -40,7 +40,9 @@ def test_decoding_corrects_a_wrong_bit_and_discounts_unreliable_ones():
 def test_rare_languages_odd_texts_and_mixtures(as_if_huge):
     counts = {"en": 700, "de": 300, "es": 300, "ru": 1}
     rows = [(prose(seed, 40, lang), lang) for lang, count in counts.items() for seed in range(count)]
-    model = model_of(as_if_huge, [*rows, *rows[:50], (None, "xx"), ("123", "xx"), ("words", None)], texts_per_language=500)
+    model = model_of(
+        as_if_huge, [*rows, *rows[:50], (None, "xx"), ("123", "xx"), ("words", None)], texts_per_language=500
+    )
     assert model.languages == ["de", "en", "es", "ru"]
     late_turn = prose(1, 2000, "en") + prose(1, 200_000, "de")
     unseen = [*(prose(-1, 30, lang) for lang in SYLLABLES), late_turn, None, "", "12 + 3 ́"]
