@@ -60,7 +60,7 @@ def _compare(
     # The counters start so high that one difference more than the radius carries out of the top digit.
     digits = max(radius.bit_length(), 1)
     head_start = 2**digits - 1 - radius
-    counters = [np.full(len(probes), _ALL_LANES if head_start >> digit & 1 else 0, np.uint64) for digit in range(digits)]
+    counters = [np.full_like(alive, _ALL_LANES if head_start >> digit & 1 else 0) for digit in range(digits)]
     for first in range(0, BITS, _PLANES_PER_CHECK):
         values = fingerprints[probes]
         for bit in range(first, first + _PLANES_PER_CHECK, 2):

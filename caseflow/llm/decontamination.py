@@ -77,8 +77,10 @@ def find_contamination(
     return with_lookup(counted, document_key(), settled(hits), columns)
 
 
-def decontaminate(docs: DataFrame, items: DataFrame, limits: Limits = Limits(), automaton_bytes: int = 2**20) -> DataFrame:
-    """Like `find_contamination`, and add ``clean_text``, with `GAP` for each span, and whether the document is ``kept``.
+def decontaminate(
+    docs: DataFrame, items: DataFrame, limits: Limits = Limits(), automaton_bytes: int = 2**20
+) -> DataFrame:
+    """Like `find_contamination`, and add ``clean_text``, with `GAP` for each span, and whether it is ``kept``.
 
     A text without spans, also a null or empty one, is kept as it is.
     """

@@ -20,7 +20,10 @@ def running_totals(numbers: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), step)
         return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - stride), F.lit(0)))
 
-    return bind(numbers, lambda each: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(each)).cast("int")), each, add_stride))
+    def scanned(terms: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(terms)).cast("int")), terms, add_stride)
+
+    return bind(numbers, scanned)
 
 
 def value_counts(values: Column) -> Column:

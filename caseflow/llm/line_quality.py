@@ -33,8 +33,16 @@ BOILERPLATE = (
     "uses cookies",
 )
 # Whole lines that are links or buttons.
-NAVIGATION = frozenset(
-    {"back to top", "click here", "contact us", "log in", "next page", "previous page", "read more", "sign in", "skip to content"}
+NAVIGATION = (
+    "back to top",
+    "click here",
+    "contact us",
+    "log in",
+    "next page",
+    "previous page",
+    "read more",
+    "sign in",
+    "skip to content",
 )
 
 _SYMBOLS = b"#*$%&|<>"
@@ -55,7 +63,7 @@ class QualityRules:
     max_separators_per_word: float = 0.2
     max_marks_per_word: float = 0.3
     boilerplate: tuple[str, ...] = BOILERPLATE
-    navigation: frozenset[str] = NAVIGATION
+    navigation: tuple[str, ...] = NAVIGATION
     max_removed_share: float = 0.5
     min_words: int = 50
     max_repeated_share: float = 0.5
@@ -97,7 +105,8 @@ def _examine(text: str, rules: QualityRules) -> tuple:
             removed.append((number, fault))
         else:
             left.append(line)
-    return len(words), word_chars, symbols, repeated_lines, _repeated_words(words), removed_chars, removed, "\n".join(left)
+    measures = len(words), word_chars, symbols, repeated_lines, _repeated_words(words)
+    return *measures, removed_chars, removed, "\n".join(left)
 
 
 def _line_fault(line: str, words: int, symbols: int, rules: QualityRules) -> str | None:

@@ -140,7 +140,8 @@ def _fill(children: DataFrame) -> DataFrame:
         def share_up_to(running_weight: Column) -> Column:
             return F.call_function("div", rest.cast(_EXACT) * (running_weight - skipped), F.col("all_weight") - skipped)
 
-        return {"budget": F.when(F.col("short"), capacity).otherwise(share_up_to(through) - share_up_to(through - weight))}
+        share = share_up_to(through) - share_up_to(through - weight)
+        return {"budget": F.when(F.col("short"), capacity).otherwise(share)}
 
     return with_lookup(marked, F.col("parent"), spent, budget).select("key", "budget")
 

@@ -69,8 +69,9 @@ def is_base58check(token: str) -> bool:
 def is_bech32(token: str) -> bool:
     """Whether the Bech32 checksum over the prefix and the data holds."""
     prefix, _, data = token.lower().rpartition("1")
+    high, low = zip(*(divmod(ord(each), 32) for each in prefix))
     remainder = 1
-    for value in [*(ord(each) >> 5 for each in prefix), 0, *(ord(each) & 31 for each in prefix), *map(_BECH32.index, data)]:
+    for value in [*high, 0, *low, *map(_BECH32.index, data)]:
         terms = (term for bit, term in enumerate(_BECH32_GENERATOR, 25) if remainder >> bit & 1)
         remainder = reduce(int.__xor__, terms, (remainder & 0x1FFFFFF) << 5 | value)
     return remainder == 1

@@ -38,7 +38,9 @@ def test_the_automaton_finds_every_window_of_every_item():
         runs = ["".join(rng.choices("abc", k=rng.randint(1, 12))) for _ in range(rng.randint(0, 6))]
         items = [(name, run, rng.randint(1, len(run))) for name, run in enumerate(runs)]
         automaton, words = SuffixAutomaton(items), "".join(rng.choices([*"abcd", *runs], k=12))
-        found = {(end, window[1], name) for end, window in automaton.occurrences(words) for name in automaton.owners(window)}
+        found = {
+            (end, window[1], name) for end, window in automaton.occurrences(words) for name in automaton.owners(window)
+        }
         assert found == plain_occurrences(items, words)
 
 
@@ -56,9 +58,13 @@ def test_results_do_not_depend_on_the_number_of_automata(as_if_huge, automaton_b
     for row in find_contamination(texts_table(as_if_huge, texts), benchmark, automaton_bytes=automaton_bytes).collect():
         words = plain_words(row.text)
         found = plain_occurrences(windows, words)
-        assert (row.n_words, row.n_hit) == (len(words), len({end - back for end, width, _ in found for back in range(width)}))
+        assert (row.n_words, row.n_hit) == (
+            len(words), len({end - back for end, width, _ in found for back in range(width)})
+        )
         assert row.item_ids == sorted({name for *_, name in found})
-        assert all(plain_words(row.text[span.start : span.end]) == words[span.first_word : span.end_word] for span in row.spans)
+        assert all(
+            plain_words(row.text[span.start : span.end]) == words[span.first_word : span.end_word] for span in row.spans
+        )
 
 
 def test_passages_are_cut_and_mostly_copied_documents_go(spark):
@@ -77,5 +83,7 @@ def test_a_cut_does_not_splice_a_new_passage_together(spark):
 
 def test_a_match_that_covers_enough_of_an_item_counts_although_it_is_short(spark):
     texts = [" ".join(QUESTION.split()[2:end]) for end in (7, 8)]
-    found = find_contamination(texts_table(spark, texts), items_table(spark, [(1, QUESTION)]), Limits(min_item_coverage=0.5))
+    found = find_contamination(
+        texts_table(spark, texts), items_table(spark, [(1, QUESTION)]), Limits(min_item_coverage=0.5)
+    )
     assert [row.n_hit for row in by_id(found)] == [0, 6]

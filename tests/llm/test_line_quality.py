@@ -23,16 +23,29 @@ def plain_counts(text: str) -> tuple:
 
 def test_counts_equal_a_plain_computation(spark):
     rng = random.Random(2)
-    texts = [*ODD_TEXTS, *("".join(rng.choices("ab#é😀   \n\n\r\t\x1c\x85\xa0", k=rng.randint(1, 300))) for _ in range(300))]
+    texts = [
+        *ODD_TEXTS, *("".join(rng.choices("ab#é😀   \n\n\r\t\x1c\x85\xa0", k=rng.randint(1, 300))) for _ in range(300))
+    ]
     for row in clean_lines(texts_table(spark, texts)).collect():
-        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == plain_counts(row.text or "")
+        counts = row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words
+        assert counts == plain_counts(row.text or "")
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert not (row.base_failed and row.kept)
 
 
 def test_each_rule_removes_its_line_and_the_prose_stays(spark):
     paragraph = prose(1, 60).replace("\n", " ") + " It even names a privacy policy."
-    lines = ["Home | News | About.", paragraph, "", "Read more…", "BUY!! NOW!! $$$.", "a heading", "Fine.", "Fine.", "All Rights Reserved."]
+    lines = [
+        "Home | News | About.",
+        paragraph,
+        "",
+        "Read more…",
+        "BUY!! NOW!! $$$.",
+        "a heading",
+        "Fine.",
+        "Fine.",
+        "All Rights Reserved.",
+    ]
     row = clean_lines(texts_table(spark, ["\n".join(lines)])).first()
     assert [tuple(line) for line in row.removed_lines] == [
         (0, "navigation"),

@@ -20,14 +20,19 @@ DOCS = "doc_id long, text string, lang string, source string"
 
 
 def budgets_of(spark, available: dict[tuple, int], mixture: Mixture) -> dict[tuple, int]:
-    leaves = spark.createDataFrame([(list(path), n) for path, n in available.items()], "key array<string>, available long")
+    leaves = spark.createDataFrame(
+        [(list(path), n) for path, n in available.items()], "key array<string>, available long"
+    )
     return {tuple(row.key): row.budget for row in leaf_budgets(leaves, mixture).collect()}
 
 
 def plain_budgets(available: dict[tuple, int], levels, pool: Fraction, depth: int = 0) -> dict[tuple, Fraction]:
     if depth == len(levels):
         return dict.fromkeys(available, pool)
-    branches = {name: {path: n for path, n in available.items() if path[depth] == name} for name in {p[depth] for p in available}}
+    branches = {
+        name: {path: n for path, n in available.items() if path[depth] == name}
+        for name in {p[depth] for p in available}
+    }
     weights = {name: Fraction(levels[depth].weights.get(name, 1)) for name in branches}
     shares = dict.fromkeys(branches, Fraction(0))
     while pool and (hungry := [name for name in branches if shares[name] < sum(branches[name].values())]):
@@ -53,11 +58,14 @@ def test_a_shortage_moves_up_once_all_siblings_have_used_their_epochs(spark):
 
 def test_a_deep_tree_of_huge_budgets_equals_a_plain_recursion(as_if_huge):
     rng = random.Random(4)
-    levels = [Level(column, {name: rng.randint(1, 9) for name in "abcdefghij"}) for column in ("domain", "lang", "source")]
+    levels = [
+        Level(column, {name: rng.randint(1, 9) for name in "abcdefghij"}) for column in ("domain", "lang", "source")
+    ]
     paths = {(rng.choice("abc"), rng.choice("abc"), rng.choice("abcdefghij")) for _ in range(200)}
     available = {path: rng.randint(1, 10 ** rng.randint(10, 13)) for path in sorted(paths)}
     total = sum(available.values()) * 2 // 3
-    budgets, exact = budgets_of(as_if_huge, available, Mixture(levels, total)), plain_budgets(available, levels, Fraction(total))
+    budgets = budgets_of(as_if_huge, available, Mixture(levels, total))
+    exact = plain_budgets(available, levels, Fraction(total))
     assert sum(budgets.values()) == total
     assert all(abs(budgets[path] - exact[path]) < len(levels) for path in available)
 
@@ -80,15 +88,20 @@ def test_each_leaf_draws_whole_epochs_and_then_the_nearest_prefix(spark, as_if_h
 
 
 def test_the_seed_alone_decides_the_draw(spark):
-    docs, mixture = spark.createDataFrame([(n, "w", "en", "a") for n in range(100)], DOCS), Mixture(LEVELS, corpus_share=0.5)
+    docs = spark.createDataFrame([(n, "w", "en", "a") for n in range(100)], DOCS)
+    mixture = Mixture(LEVELS, corpus_share=0.5)
     runs = [(docs, mixture), (docs.repartition(5), mixture), (docs, replace(mixture, seed=1))]
     first, reshuffled, reseeded = ({row.doc_id for row in mix(*run).collect()} for run in runs)
     assert first == reshuffled != reseeded and len(first) == len(reseeded) == 50
 
 
 def test_a_budget_beyond_the_corpus_draws_every_row_that_has_tokens(spark):
-    rows = [(1, "a b", "en", "s"), (1, "a b", "en", "s"), (None, "c", None, None), (2, None, "de", "s"), (3, "", "en", "t")]
-    drawn = mix(spark.createDataFrame([*rows, (4, "w " * 500_000, "de", "u")], DOCS), Mixture(LEVELS, 10**9, max_epochs=2))
+    rows = [
+        (1, "a b", "en", "s"), (1, "a b", "en", "s"), (None, "c", None, None), (2, None, "de", "s"), (3, "", "en", "t")
+    ]
+    drawn = mix(
+        spark.createDataFrame([*rows, (4, "w " * 500_000, "de", "u")], DOCS), Mixture(LEVELS, 10**9, max_epochs=2)
+    )
     assert Counter(row.doc_id for row in drawn.select("doc_id").collect()) == {1: 4, None: 2, 4: 2}
 
 

@@ -56,13 +56,17 @@ def test_bit_slices_find_exactly_the_close_pairs_of_each_bucket(radius):
     values, buckets = clustered(sum(sizes), radius), np.repeat(range(len(sizes)), sizes)
     found = [pair for some in close_pairs(np.array(values), np.array(sizes), radius) for pair in zip(*some)]
     pairs = combinations(range(len(values)), 2)
-    assert sorted(found) == [(a, b) for a, b in pairs if buckets[a] == buckets[b] and distance(values[a], values[b]) <= radius]
+    assert sorted(found) == [
+        (a, b) for a, b in pairs if buckets[a] == buckets[b] and distance(values[a], values[b]) <= radius
+    ]
 
 
 @pytest.mark.parametrize(("radius", "bucket_size"), [(0, 4096), (2, 4096), (2, 16), (3, 64)])
 def test_splitting_crowded_buckets_loses_no_link(as_if_huge, radius, bucket_size):
     values = clustered(700, seed=1, free_bits=24)
-    links = fingerprint_links(as_if_huge.createDataFrame(zip(values), "fingerprint long"), radius, bucket_size).collect()
+    links = fingerprint_links(
+        as_if_huge.createDataFrame(zip(values), "fingerprint long"), radius, bucket_size
+    ).collect()
     all_links = [pair for pair in combinations(set(values), 2) if distance(*pair) <= radius]
     assert least_reachable(values, links) == least_reachable(values, all_links)
 
@@ -78,7 +82,9 @@ def test_groups_follow_chains_of_small_edits(spark):
     expected = least_reachable(range(len(texts)), links)
     assert any(distance(prints[doc], prints[least]) > 2 for doc, least in expected.items())
     rows = by_id(near_duplicate_groups(texts_table(spark, texts)))
-    assert [(row.fingerprint & UNSIGNED, row.component_id) for row in rows] == [(prints[n], expected[n]) for n in expected]
+    assert [(row.fingerprint & UNSIGNED, row.component_id) for row in rows] == [
+        (prints[n], expected[n]) for n in expected
+    ]
 
 
 @pytest.mark.parametrize("huge", [False, True])
@@ -87,4 +93,6 @@ def test_exactly_one_row_of_each_group_stays(spark, as_if_huge, huge):
     copies = [(number, one) for number in range(10, 200)]
     rows = [*copies, (None, one), (5, two), (5, two), (5, three), (None, four), (None, four), (8, None), (7, "")]
     left = drop_near_duplicates(rows_table(as_if_huge if huge else spark, rows)).collect()
-    assert sorted(map(tuple, left), key=str) == sorted([(10, one), (5, two), (5, three), (None, four), (7, "")], key=str)
+    assert sorted(map(tuple, left), key=str) == sorted(
+        [(10, one), (5, two), (5, three), (None, four), (7, "")], key=str
+    )

@@ -54,7 +54,9 @@ def test_lexical_features_of_one_url(spark):
 @pytest.mark.parametrize("huge", [False, True])
 def test_trees_judge_unseen_urls_and_rules_overrule_them(spark, as_if_huge, huge):
     session = as_if_huge if huge else spark
-    training = session.createDataFrame([*labelled_urls(1, 900), (None, False), ("x", None)], "url string, blocked boolean")
+    training = session.createDataFrame(
+        [*labelled_urls(1, 900), (None, False), ("x", None)], "url string, blocked boolean"
+    )
     model, unseen = train_url_model(training, max_training_rows=300, trees=5), labelled_urls(2, 300)
     odd = ["https://ok.invalid/kalo", None, "", "http://a.example/" + "é9" * 100_000]
     clutter = ["features", "probability", "prediction", "page", "label"]
@@ -68,5 +70,7 @@ def test_trees_judge_unseen_urls_and_rules_overrule_them(spark, as_if_huge, huge
 
 @pytest.mark.parametrize(("labels", "verdict"), [([], ALLOW), ([False], ALLOW), ([True, True], BLOCK)])
 def test_labels_that_are_all_alike_give_a_constant_verdict(spark, labels, verdict):
-    model = train_url_model(spark.createDataFrame([("http://a/", each) for each in labels], "url string, blocked boolean"))
+    model = train_url_model(
+        spark.createDataFrame([("http://a/", each) for each in labels], "url string, blocked boolean")
+    )
     assert [row.verdict for row in judge_urls(pages_of(spark, ["http://b/"] * 2), {}, model).collect()] == [verdict] * 2

@@ -21,7 +21,8 @@ PAGES = "page_id long, url string, html string"
 
 
 def page(number: int) -> tuple:
-    return number, f"https://example.org/{number}", f"<html><body><nav>Home</nav><p>{prose(number, 30)}</p></body></html>"
+    html = f"<html><body><nav>Home</nav><p>{prose(number, 30)}</p></body></html>"
+    return number, f"https://example.org/{number}", html
 
 
 def archived(spark, rows, **options):
@@ -63,7 +64,9 @@ def test_equal_payloads_revisit_the_largest_id(spark, as_if_huge, huge):
 
 
 def test_payloads_below_the_minimum_are_all_responses(spark):
-    folder, _ = archived(spark, [(1, "a", "abc"), (2, "b", "abc"), (3, "c", "abcd"), (4, "d", "abcd")], min_revisit_bytes=4)
+    folder, _ = archived(
+        spark, [(1, "a", "abc"), (2, "b", "abc"), (3, "c", "abcd"), (4, "d", "abcd")], min_revisit_bytes=4
+    )
     assert [record.refers_to for record in by_id(read_archives(spark, folder), "page_id")] == [None, None, 4, None]
 
 
