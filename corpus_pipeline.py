@@ -37,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the benchmark's passages out, and drop the documents that are mostly made of them. Others stay as they are."""
+    """Cut the benchmark's passages out, and drop the documents that mostly consist of them. Others stay as they are."""
     return _rewritten(decontaminate(_packed(docs), read_table(spark, sf_dir, "benchmark")).where("kept"))
 
 
