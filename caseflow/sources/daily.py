@@ -34,7 +34,7 @@ def refresh_days(
         edition = Folder(warehouse.spark, path)
         layout.write_rows(edition, table, build(stale))
         days.update({str(day): {"digest": digests[day], "folder": f"{edition.name}/day={day}"} for day in stale})
-        (edition / _CONTENTS).write_text(json.dumps(days))
+        (edition / _CONTENTS).write(json.dumps(days).encode())
 
     if stale or replaced:
         root.publish(write)

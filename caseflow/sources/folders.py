@@ -55,11 +55,11 @@ class Folder:
         system, path = (self / marker)._resolve()
         system.createNewFile(path)
 
-    def write_text(self, text: str) -> None:
+    def write(self, content: bytes) -> None:
         """Create a small file at this path."""
         system, path = self._resolve()
         with closing(system.create(path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_text(self) -> str:
         system, path = self._resolve()

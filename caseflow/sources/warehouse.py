@@ -322,7 +322,8 @@ def _loaded_files(home: Folder) -> set[str] | None:
 
 
 def _note_loaded(home: Folder, names: set[str]) -> None:
-    (home / "loaded").publish(lambda edition: (Folder(home.spark, edition) / _FILE_LIST).write_text("\n".join(names)))
+    lines = "\n".join(sorted(names)).encode()
+    (home / "loaded").publish(lambda edition: (Folder(home.spark, edition) / _FILE_LIST).write(lines))
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
