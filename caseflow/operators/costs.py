@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from caseflow.functions import payloads
 from caseflow.functions.text import translated
 from caseflow.functions.times import HOUR, SECOND, WEEK, utc_day, utc_month, whole_units_between
-from caseflow.operators.keyed import stacked, top_by
+from caseflow.operators.keyed import stacked
+from caseflow.operators.ordered import top_by
 from caseflow.session import checkpointed
 from caseflow.sources.tables import CASES, DOCUMENTS, LOGS, MESSAGES
 

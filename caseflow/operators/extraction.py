@@ -13,9 +13,9 @@ from caseflow.functions.ids import derived_id
 from caseflow.functions.scores import REVIEW_THRESHOLD
 from caseflow.functions.times import MICROSECOND, MILLISECOND, SECOND, iso_text, later, whole_units_between
 from caseflow.operators.confidence import document_scores
-from caseflow.operators.keyed import first_by, key_filter, lacking, last_by, lookup, stacked, top_by
+from caseflow.operators.keyed import first_by, key_filter, lacking, last_by, lookup, stacked
 from caseflow.operators.messages import DOCUMENT
-from caseflow.operators.ordered import Previous, in_order
+from caseflow.operators.ordered import Previous, in_order, top_by
 from caseflow.operators.routing import processor
 from caseflow.session import checkpointed
 from caseflow.sources.tables import DOCUMENTS

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import payloads
 from caseflow.functions.times import MINUTE
-from caseflow.operators.keyed import limited_to, top_by
+from caseflow.operators.keyed import limited_to
+from caseflow.operators.ordered import top_by
 from caseflow.sources.tables import LOGS
 
 ERROR_SEVERITIES = ("ERROR", "CRITICAL")

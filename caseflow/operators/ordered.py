@@ -123,6 +123,18 @@ def in_order(
     return ordinary.withColumns(windowed).unionByName(_over_slices(oversized, F.struct(*by), order, measures))
 
 
+def top_by(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], limit: int, name: str) -> DataFrame:
+    """Each group's first ``limit`` rows, numbered from 1 in ``name``. A large group never arrives anywhere whole.
+
+    Spark applies a small limit in every task before the shuffle; beyond its threshold, large groups are sliced.
+    """
+    if limit <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    else:
+        numbered = in_order(rows, by, order, **{name: position()})
+    return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
+
+
 def _large_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``_hash`` of every group that is too large for one task."""
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(_GROUP_LIMIT)))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.components import component_roots
 from caseflow.operators.distributions import distribution
-from caseflow.operators.keyed import BROADCAST_LIMIT_SETTING, flagged, having, key_set, lacking, lookup, top_by
-from caseflow.operators.ordered import GroupSum, Previous, RunningSum, in_order, position
+from caseflow.operators.keyed import BROADCAST_LIMIT_SETTING, flagged, having, key_set, lacking, lookup
+from caseflow.operators.ordered import GroupSum, Previous, RunningSum, in_order, position, top_by
 from caseflow.plans.security import linked_application_groups
 from tests.building import with_settings
 from tests.comparing import final_plan, keyed, run_sql, values_of
@@ -142,6 +142,12 @@ def test_top_rows_are_chosen_before_the_shuffle(spark):
     assert "row_number(), 5, Partial" in plan
 
 
+def test_top_rows_beyond_that_limit_are_chosen_over_many_tasks(as_if_huge):
+    top = top_by(as_if_huge.range(8000).withColumn("name", F.lit("hot")), ["name"], ["id"], 5000, "place")
+    assert values_of(top, "id", "place") == [(number, number + 1) for number in range(5000)]
+    assert max(values_of(top.groupBy(F.spark_partition_id()).count(), "count")) < 4000
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [("1000000", True), ("100", False)])
 def test_keys_are_broadcast_only_if_they_are_small(spark, limit, broadcast):
     session = with_settings(spark, {BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
