@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.jobs import extraction, outreach, reading, recovery, review, upkeep
-from caseflow.jobs.intake import FILES_FOLDER, ISSUED_IDS
+from caseflow.jobs.intake import DEFAULT_BUCKET, FILES_FOLDER, ISSUED_IDS
 from caseflow.operators import integrity, retention
 from caseflow.operators.keyed import stacked
 from caseflow.operators.retention import RETENTION_DAYS
 from caseflow.operators.uploads import check_files
 from caseflow.plans.inputs import TODAY, Source, table, warehouse_of
 from caseflow.session import concurrently, text_table
-from caseflow.sources.document_files import read_files
+from caseflow.sources.document_files import path_in, read_files
 from caseflow.sources.tables import CASES, DOCUMENTS, FIELDS, INPUT_TABLES, RECORD_TABLES, Table
 from caseflow.sources.warehouse import read_table
 from caseflow.streaming import chat, histories, monitors, worker
@@ -144,13 +144,18 @@ def restore_case_snapshot(spark: SparkSession, source: Source, day: date = TODAY
     return changed.select("side", "case_id", "created_at", "status", "updated_at", "surplus")
 
 
-def check_document_files(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+def check_document_files(
+    spark: SparkSession, source: Source, root: str | None = None, bucket: str = DEFAULT_BUCKET
+) -> DataFrame:
     """Hash every file of a document tree, by default the warehouse's, and tell whether a document row records it.
 
-    Finds files that were stored but never recorded, or that changed since. Returns one row per file.
+    Finds files that were stored but never recorded, or that changed since. Returns one row per file; an empty file is
+    found only if it is recorded.
     """
     warehouse = warehouse_of(spark, source)
-    return check_files(read_files(spark, root or (warehouse.folder / FILES_FOLDER).path), warehouse.read(DOCUMENTS))
+    documents = warehouse.read(DOCUMENTS)
+    empty = documents.where(F.col("file_size_bytes") == 0).select(path_in(bucket).alias("path"))
+    return check_files(read_files(root or (warehouse.folder / FILES_FOLDER).path, empty), documents)
 
 
 def table_integrity_report(spark: SparkSession, source: Source) -> DataFrame:

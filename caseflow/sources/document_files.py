@@ -139,9 +139,14 @@ def read_incoming_files(spark: SparkSession, root: str, bucket: str) -> DataFram
     return spark.read.format("binaryFile").load(f"{root}/{INCOMING}").select(uri.alias("gcs_uri"), "content")
 
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-empty file of the tree: the ids in its path, its ``size_bytes`` and its ``content``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/cases")
+def read_files(root: str, empty: DataFrame) -> DataFrame:
+    """Every file of the tree: the ids in its path, its ``size_bytes`` and its ``content``.
+
+    Spark's scan passes over files without bytes, so those are looked for at each ``path`` of ``empty``.
+    """
+    scanned = empty.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/cases")
+    probed = with_content(empty.select("path").distinct(), root).withColumn("length", F.octet_length("content"))
+    files = scanned.select(*probed.columns).union(probed.where(F.col("length") == 0))
     names = ("case_id", "document_id", "extension")
     path = F.replace("path", F.lit(_CONTINUED))
     parts = {name: F.regexp_extract(path, _FILE_PATH, group) for group, name in enumerate(names, start=1)}

@@ -253,6 +253,13 @@ def test_long_names_survive_storage_and_those_that_no_store_holds_are_refused(sp
     assert values_of(extraction.extraction_worker_stream(spark, warehouse), "result") == ["EXTRACTED"] * 2
 
 
+def test_an_empty_upload_is_stored_and_found_again(spark, given):
+    warehouse = given(case("C1"), request(route="upload", case_id="C1", content=b""), document(file_size_bytes=0))
+    intake.document_upload(spark, warehouse)
+    scanned = storage.check_document_files(spark, warehouse)
+    assert values_of(scanned, "case_id", "size_bytes", "registered") == [("C1", 0, True)]
+
+
 def test_an_upload_can_name_a_staged_file(spark, given):
     def link(name: str):
         body = {"gcs_uri": f"gs://documents.example/incoming/{name}", "document_type": "paystub"}
