@@ -31,7 +31,7 @@ from caseflow.operators.messages import DEAD_LETTER, LIVE, parse_messages
 from caseflow.operators.ordered import Previous, RunningSum, in_order
 from caseflow.operators.routing import ADVANCED_QUOTA, STANDARD_QUOTA
 from caseflow.session import checkpointed
-from caseflow.sources.tables import LOGS, MESSAGES
+from caseflow.sources.tables import LOGS, MESSAGES, RESOURCE_SAMPLES
 
 LATENCY_PERCENTS = (50, 95, 99)
 RESERVED_SLOTS = 100
@@ -56,6 +56,7 @@ ALERT_RULES = {
     "dead_letters": AlertRule(5, "critical"),
     "quota_usage": AlertRule(0.8, "warning", MINUTE),
     "slot_utilization": AlertRule(0.9, "warning", HOUR),
+    "cpu_utilization": AlertRule(0.8, "warning", HOUR),
     "daily_cost": AlertRule(500, "warning", DAY),
 }
 
@@ -220,9 +221,33 @@ def slot_utilization(history: DataFrame, slots: int = RESERVED_SLOTS) -> DataFra
     )
 
 
-def watched_metrics(logs: DataFrame, messages: DataFrame, replies: DataFrame, history: DataFrame) -> DataFrame:
+def resource_utilization(samples: DataFrame) -> DataFrame:
+    """Per resource, service and hour: the share of all sampled capacity in use, and that of the fullest sample.
+
+    A sample without a use or a positive capacity says nothing.
+    """
+    usable = samples.where((F.col("used") >= 0) & (F.col("capacity") > 0))
+    used, capacity = (F.sum(F.col(name).cast("decimal(19,0)")).cast("double") for name in ("used", "capacity"))
+    of_slots = F.when(F.col("resource") == "slots", _exceeds("utilization", "slot_utilization"))
+    return (
+        RESOURCE_SAMPLES.once(usable, "resource", "service", "sampled_at", "instance", "used", "capacity")
+        .groupBy("resource", "service", floor_time("sampled_at", HOUR).alias("hour"))
+        .agg(
+            F.count_distinct("instance").alias("instances"),
+            (used / capacity).alias("utilization"),
+            F.max(F.col("used") / F.col("capacity")).alias("peak"),
+        )
+        .withColumn("warning", of_slots.otherwise(_exceeds("utilization", "cpu_utilization")))
+    )
+
+
+def watched_metrics(
+    logs: DataFrame, messages: DataFrame, replies: DataFrame, history: DataFrame, samples: DataFrame
+) -> DataFrame:
     """Every metric of `ALERT_RULES` as a series of ``period_start``, ``metric`` and ``value``."""
     backlog = message_backlog(messages, replies)
+    processors = resource_utilization(samples.where(F.col("resource") == "cpu"))
+    busiest = processors.groupBy("hour").agg(F.max("utilization").alias("utilization"))
 
     def series(rows: DataFrame, start: Column | str, **metrics: Column) -> DataFrame:
         values = F.map_from_arrays(F.lit(list(metrics)), F.array(*[each.cast("double") for each in metrics.values()]))
@@ -242,6 +267,7 @@ def watched_metrics(logs: DataFrame, messages: DataFrame, replies: DataFrame, hi
             series(backlog, "minute", backlog=F.col("backlog"), dead_letters=F.col("dead_letters")),
             series(quota_usage(replies), "minute", quota_usage=F.col("standard_usage")),
             series(slot_utilization(history), "hour", slot_utilization=F.col("utilization")),
+            series(busiest, "hour", cpu_utilization=F.col("utilization")),
             series(daily_usage(logs, history), day_start("day"), daily_cost=F.col("cost_usd")),
         ]
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.functions.times import as_seconds
-from caseflow.operators import reports
+from caseflow.operators import management, reports
 from caseflow.operators.audit import lacking_events
 from caseflow.operators.chat import DEFLECTION_TARGET, deflection
 from caseflow.operators.corrections import with_corrections
@@ -18,9 +18,20 @@ from caseflow.operators.costs import cost_per_case, daily_usage
 from caseflow.operators.distributions import distribution
 from caseflow.operators.keyed import stacked
 from caseflow.operators.logs import is_server_error
-from caseflow.sources.tables import AUDIT, CASES, CHATS, CORRECTIONS, DOCUMENTS, FIELDS, LOGS, QUERY_HISTORY, Table
-
-SCORECARD_TABLES = (CASES, DOCUMENTS, FIELDS, CORRECTIONS, AUDIT, CHATS, LOGS, QUERY_HISTORY)
+from caseflow.sources.tables import (
+    AUDIT,
+    CASES,
+    CHATS,
+    CORRECTIONS,
+    DOCUMENTS,
+    FIELDS,
+    LOGS,
+    MANAGEMENT_TABLES,
+    QUERY_HISTORY,
+    Table,
+)
+
+SCORECARD_TABLES = (CASES, DOCUMENTS, FIELDS, CORRECTIONS, AUDIT, CHATS, LOGS, QUERY_HISTORY, *MANAGEMENT_TABLES)
 
 _COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 
@@ -44,6 +55,12 @@ TARGETS = {
     "api_availability": Target(">", 0.995),
     "chat_p95_ms": Target("<", 2_000),
     "usd_per_1000_cases": Target("<=", 500),
+    "entry_minutes_per_case": Target("<", management.ENTRY_MINUTES_TARGET),
+    "value_add_share": Target(">", management.VALUE_ADD_TARGET),
+    "weekly_status_calls": Target("<", management.WEEKLY_CALLS_TARGET),
+    "net_promoter_score": Target(">", management.PROMOTER_SCORE_TARGET),
+    "findings_per_exam": Target("<=", 0),
+    "compliance_score": Target(">", management.COMPLIANCE_TARGET),
 }
 
 
@@ -56,6 +73,7 @@ def scorecard(tables: Mapping[Table, DataFrame]) -> DataFrame:
             _waiting_times(tables[AUDIT]),
             *_document_indicators(tables[DOCUMENTS], tables[FIELDS], tables[CORRECTIONS]),
             *_service_indicators(tables[LOGS]),
+            *_management_indicators(*[tables[each] for each in MANAGEMENT_TABLES]),
             _indicators(trails, complete_audit_share=_share(F.size("lacks") == 0)),
             _indicators(deflection(tables[CHATS]), self_service_rate=1 - F.sum("escalated") / F.sum("sessions")),
             _indicators(months, usd_per_1000_cases=1000 * F.try_divide(F.sum("total_cost_usd"), F.sum("applications"))),
@@ -93,6 +111,26 @@ def _service_indicators(logs: DataFrame) -> list[DataFrame]:
     ]
 
 
+def _management_indicators(activities: DataFrame, surveys: DataFrame, checks: DataFrame) -> list[DataFrame]:
+    def weighted(value: str, weight: str) -> Column:
+        return F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(weight))
+
+    return [
+        _indicators(
+            management.weekly_staff_time(activities),
+            entry_minutes_per_case=weighted("entry_minutes_per_case", "cases_entered"),
+            value_add_share=weighted("value_add_share", "minutes_worked"),
+            weekly_status_calls=F.avg("status_calls"),
+        ),
+        _indicators(management.promoter_scores(surveys), net_promoter_score=weighted("net_promoter_score", "answers")),
+        _indicators(
+            management.exam_results(checks),
+            findings_per_exam=F.avg("findings"),
+            compliance_score=F.try_divide(F.sum("passes"), F.sum("passes") + F.sum("findings")),
+        ),
+    ]
+
+
 def _share(condition: Column) -> Column:
     """Aggregate: the share of rows for which ``condition`` holds, among those for which it is known."""
     return F.avg(condition.cast("double"))

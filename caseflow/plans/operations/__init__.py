@@ -12,7 +12,7 @@ from caseflow.jobs.upkeep import PARSED_LOGS, ingest_logs
 from caseflow.operators import costs, logs, monitoring
 from caseflow.operators.scorecard import SCORECARD_TABLES, scorecard
 from caseflow.plans.inputs import NOW, TODAY, Source, recent, table, tables, warehouse_of
-from caseflow.sources.tables import CASES, DOCUMENTS, LOGS, MESSAGES, QUERY_HISTORY, REPLIES
+from caseflow.sources.tables import CASES, DOCUMENTS, LOGS, MESSAGES, QUERY_HISTORY, REPLIES, RESOURCE_SAMPLES
 from caseflow.sources.warehouse import Days
 from caseflow.streaming.monitors import QUOTA_USAGE, start_quota_usage
 
@@ -109,6 +109,15 @@ def slot_utilization(spark: SparkSession, source: Source, slots: int = monitorin
     return monitoring.slot_utilization(table(spark, source, QUERY_HISTORY), slots)
 
 
+def resource_utilization(spark: SparkSession, source: Source, days: Days = None) -> DataFrame:
+    """Show from the load samples how busy each service's processors and query slots were in each hour.
+
+    Returns one row per resource, service and hour. It warns above four fifths of the processors or nine tenths of
+    the slots.
+    """
+    return monitoring.resource_utilization(table(spark, source, RESOURCE_SAMPLES, days))
+
+
 def kpi_scorecard(spark: SparkSession, source: Source, since: date | None = None) -> DataFrame:
     """Hold the whole service against its targets for speed, quality, compliance, availability and cost.
 
@@ -127,9 +136,9 @@ def operations_incidents(
     of a rate, whereas the backlog and the dead letters stay until they move. ``limits`` replaces the limits of the
     metrics that it names.
     """
-    metrics = monitoring.watched_metrics(*tables(spark, source, LOGS, MESSAGES, REPLIES, QUERY_HISTORY))
+    watched = tables(spark, source, LOGS, MESSAGES, REPLIES, QUERY_HISTORY, RESOURCE_SAMPLES)
     changed = {name: monitoring.ALERT_RULES[name]._replace(limit=limit) for name, limit in (limits or {}).items()}
-    return monitoring.incidents(metrics, now, monitoring.ALERT_RULES | changed)
+    return monitoring.incidents(monitoring.watched_metrics(*watched), now, monitoring.ALERT_RULES | changed)
 
 
 def daily_usage_report(spark: SparkSession, source: Source) -> DataFrame:

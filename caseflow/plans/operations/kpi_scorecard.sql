@@ -46,6 +46,17 @@ billed_cases AS (
     SELECT DISTINCT case_id, created_at FROM loan_cases
     WHERE date_trunc('month', created_at AT TIME ZONE 'UTC') IN (SELECT month FROM costs)
 ),
+sheets AS (
+    SELECT DISTINCT *, lower(regexp_replace(activity, '^\s+|\s+$', '', 'g')) AS kind,
+        CASE WHEN minutes BETWEEN 0 AND 480 THEN minutes END AS worked,
+        date_trunc('week', started_at AT TIME ZONE 'UTC') AS week
+    FROM staff_activities
+),
+answers AS (
+    SELECT * FROM (SELECT DISTINCT * FROM member_surveys WHERE score BETWEEN 0 AND 10)
+    QUALIFY case_id IS NULL OR row_number() OVER (PARTITION BY case_id ORDER BY answered_at DESC, response_id DESC) = 1
+),
+checks AS (SELECT DISTINCT * FROM exam_checks),
 indicators(indicator, value, comparison, target) AS (
     SELECT 'mean_first_response_seconds', avg(seconds), '<', 6e2 FROM waits WHERE event_type = 'EXTRACTION_COMPLETED'
     UNION ALL SELECT 'mean_review_seconds', avg(seconds), '<', 172800 FROM waits WHERE event_type = 'REVIEW_COMPLETED'
@@ -59,6 +70,14 @@ indicators(indicator, value, comparison, target) AS (
     UNION ALL SELECT 'chat_p95_ms', quantile_disc(latency_ms, 0.95), '<', 2000 FROM logs WHERE service = 'webhook'
     UNION ALL SELECT 'usd_per_1000_cases', 1000 * sum(usd) / nullif((SELECT count(*) FROM billed_cases), 0), '<=', 500
     FROM costs
+    UNION ALL SELECT 'entry_minutes_per_case', sum(worked) / count(DISTINCT (case_id, week)), '<', 5
+    FROM sheets WHERE kind = 'data_entry' AND case_id IS NOT NULL AND worked IS NOT NULL
+    UNION ALL SELECT 'value_add_share',
+        sum(if(kind IN ('underwriting', 'advising'), worked, 0)) / nullif(sum(worked), 0), '>', 0.7 FROM sheets
+    UNION ALL SELECT 'weekly_status_calls', sum((kind = 'status_call')::INT) / count(DISTINCT week), '<', 250 FROM sheets
+    UNION ALL SELECT 'net_promoter_score', 100 * avg((score >= 9)::INT - (score <= 6)::INT), '>', 60 FROM answers
+    UNION ALL SELECT 'findings_per_exam', sum((passed IS FALSE)::INT) / count(DISTINCT exam_id), '<=', 0 FROM checks
+    UNION ALL SELECT 'compliance_score', avg(passed::INT), '>', 0.95 FROM checks
 )
 SELECT *, CASE comparison WHEN '<' THEN value < target WHEN '<=' THEN value <= target
     WHEN '>' THEN value > target ELSE value >= target END AS met

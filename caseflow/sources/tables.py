@@ -173,4 +173,37 @@ QUERY_HISTORY = Table(
     key=("job_id",),
     time="creation_time",
 )
-INPUT_TABLES = (*RECORD_TABLES, MEMBERS, REQUESTS, MESSAGES, REPLIES, CHATS, LOGS, QUERY_HISTORY)
+# One reading of an instance's load; ``resource`` is cpu or slots.
+RESOURCE_SAMPLES = Table(
+    "resource_samples",
+    """sample_id bigint not null, sampled_at timestamp not null, resource string not null, service string not null,
+    instance string, used bigint, capacity bigint""",
+    key=("sample_id",),
+    time="sampled_at",
+)
+# One entry of an officer's time sheet.
+STAFF_ACTIVITIES = Table(
+    "staff_activities",
+    """activity_id bigint not null, started_at timestamp not null, officer string, activity string not null,
+    case_id string, minutes double not null""",
+    key=("activity_id",),
+    time="started_at",
+)
+# One member's answer, from 0 to 10, to whether they would recommend the lender.
+SURVEYS = Table(
+    "member_surveys",
+    "response_id bigint not null, answered_at timestamp not null, case_id string, score int, comment string",
+    key=("response_id",),
+    time="answered_at",
+)
+# One item that an examiner checked; ``passed`` is null while it is undecided.
+EXAM_CHECKS = Table(
+    "exam_checks",
+    """check_id bigint not null, checked_at timestamp not null, exam_id bigint not null, case_id string,
+    topic string, passed boolean""",
+    key=("check_id",),
+    time="checked_at",
+)
+TRAFFIC_TABLES = (REQUESTS, MESSAGES, REPLIES, CHATS, LOGS, QUERY_HISTORY, RESOURCE_SAMPLES)
+MANAGEMENT_TABLES = (STAFF_ACTIVITIES, SURVEYS, EXAM_CHECKS)
+INPUT_TABLES = (*RECORD_TABLES, MEMBERS, *TRAFFIC_TABLES, *MANAGEMENT_TABLES)

@@ -292,6 +292,29 @@ def _operations(dice: _Dice):
         )
 
 
+def _management(dice: _Dice):
+    for _ in range(90):
+        case_id = dice.one([None, dice.case_id()])
+        yield building.sample(
+            sampled_at=dice.time(),
+            resource=dice.one("cpu cpu slots"),
+            service=dice.one("api worker"),
+            instance=dice.one([None, "a", "b"]),
+            used=dice.one([None, -1, 0, 800, 900, 1500]),
+            capacity=dice.one([None, 0, 1000, 1000, 1000]),
+        )
+        yield building.activity(
+            started_at=dice.time(),
+            activity=dice.one(["data_entry", " Data_Entry\t", "advising", "underwriting", "status_call", ""]),
+            case_id=case_id,
+            minutes=dice.one([-1.0, 0.0, 2.5, 5.0, 480.0, 480.5]),
+        )
+        yield building.opinion(answered_at=dice.time(), case_id=case_id, score=dice.one([None, -1, 0, 6, 7, 9, 10, 11]))
+        yield building.exam_check(
+            exam_id=dice.randrange(30), topic=dice.one(TEXTS), passed=dice.one([None, False, True, True])
+        )
+
+
 def awkward_rows(seed: int) -> list[TableRow]:
     """Rows for all tables, shuffled, with copies in the tables that can have them."""
     dice = _Dice(seed)
@@ -300,4 +323,5 @@ def awkward_rows(seed: int) -> list[TableRow]:
     unique = ("member_profiles", "processor_replies", "query_history")
     rows += [row for row in dice.choices(rows, k=len(rows) // 5) if row.table.name not in unique]
     dice.shuffle(rows)
-    return rows
+    others = list(_management(dice))
+    return [*rows, *others, *others[::7]]

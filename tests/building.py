@@ -91,6 +91,10 @@ reply = _builder(tables.REPLIES, replied_at=at(hours=-2), document_id="D1", outc
 chat = _builder(tables.CHATS, received_at=at(minutes=-5), tag="get_case_status")
 log = _builder(tables.LOGS, logged_at=at(minutes=-1), service="api")
 past_query = _builder(tables.QUERY_HISTORY, creation_time=at(minutes=-1))
+sample = _builder(tables.RESOURCE_SAMPLES, sampled_at=at(), resource="cpu", service="api", capacity=1000)
+activity = _builder(tables.STAFF_ACTIVITIES, started_at=at(), activity="data_entry", case_id="C1")
+opinion = _builder(tables.SURVEYS, answered_at=at())
+exam_check = _builder(tables.EXAM_CHECKS, checked_at=at(), exam_id=1)
 
 
 def announcement(document_id: str, case_id: str = "C1", **values) -> TableRow:

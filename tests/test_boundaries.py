@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from caseflow.plans import audit, cases, extraction, intake, operations, quality, review, security, storage
+from caseflow.plans import audit, cases, extraction, intake, management, operations, quality, review, security, storage
 from caseflow.plans import chat as talk
 from tests.building import (
+    activity,
     announcement,
     at,
     case,
@@ -16,12 +17,15 @@ from tests.building import (
     document,
     entities,
     event,
+    exam_check,
     field,
     log,
     member,
     message,
+    opinion,
     past_query,
     reply,
+    sample,
 )
 from tests.comparing import rows_of, values_of
 
@@ -466,3 +470,33 @@ def test_integrity_tells_copies_from_collisions_and_a_snapshot_keeps_both(spark,
     report = storage.table_integrity_report(spark, warehouse).where("row_count > 0")
     assert values_of(report, "row_count", "repeated_rows", "colliding_ids", "newest_at") == [(4, 1, 1, at())]
     assert values_of(storage.snapshot_tables(spark, warehouse), "row_count") == [0, 0, 0, 0, 4]
+
+
+def test_processors_warn_above_four_fifths_and_slots_above_nine_tenths(spark, given):
+    rows = [sample(used=600), sample(used=1000), sample(used=9, capacity=0), sample(used=801, service="worker")]
+    load = operations.resource_utilization(spark, given(*rows, sample(used=900, resource="slots")))
+    assert values_of(load, "utilization", "peak", "warning") == [
+        (0.8, 1, False), (0.801, 0.801, True), (0.9, 0.9, False)
+    ]
+
+
+def test_staff_time_leaves_out_timers_that_were_left_running(spark, given):
+    rows = [activity(minutes=2), activity(minutes=3, activity=" DATA_ENTRY"), activity(minutes=481)]
+    report = management.staff_time_report(spark, given(*rows, activity(minutes=15, activity="advising")))
+    assert values_of(report, "week", "implausible", "entry_minutes_per_case", "value_add_share", "missed_targets") == [
+        (date(2025, 12, 29), 1, 5, 0.75, ["data_entry"])
+    ]
+
+
+def test_only_a_cases_last_answer_on_the_scale_counts(spark, given):
+    rows = [*[opinion(case_id="C1", score=score) for score in (0, 9, 11)], *[opinion(score=n) for n in (6, 7, 10)]]
+    scores = management.member_satisfaction(spark, given(*rows))
+    assert values_of(scores, "answers", "net_promoter_score", "meets_target") == [(4, 25, False)]
+
+
+def test_an_exam_needs_more_than_95_percent_of_its_decided_checks(spark, given):
+    rows = [*[exam_check(passed=True) for _ in range(19)], exam_check(passed=False, topic="privacy"), exam_check()]
+    exams = management.exam_findings(spark, given(*rows))
+    assert values_of(exams, "topics", "undecided", "compliance_score", "meets_target") == [
+        (["privacy"], 1, 0.95, False)
+    ]

@@ -96,6 +96,7 @@ def test_incidents_cover_exactly_the_periods_that_raise_alerts(spark, folders, t
             bool(row["raised"]) for row in run_sql(folder, f"SELECT {condition} AS raised FROM ({sql_of(query)})")
         )
 
+    load = run_sql(folder, sql_of(operations.resource_utilization))
     hourly = ("api_error_rate", "api_latency", "worker_time")
     expected = {
         **{name: count(operations.service_health_alerts, f"'{name}' IN alerts") for name in hourly},
@@ -103,6 +104,7 @@ def test_incidents_cover_exactly_the_periods_that_raise_alerts(spark, folders, t
         "dead_letters": count(operations.message_backlog, "dead_letter_critical"),
         "quota_usage": count(operations.quota_usage_stream, "level <> 'ok'"),
         "slot_utilization": count(operations.slot_utilization, "warning"),
+        "cpu_utilization": len({row["hour"] for row in load if row["warning"] and row["resource"] == "cpu"}),
         "daily_cost": count(operations.budget_alerts, "over_prod_limit"),
     }
     periods = operations.operations_incidents(spark, folder).groupBy("metric").sum("periods").collect()
