@@ -36,9 +36,9 @@ def batched_udf(function: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(apply, kind)
 
 
-def spare_name(rows: DataFrame) -> str:
-    """A column name that ``rows`` does not use."""
-    taken = {name.lower() for name in rows.columns}
+def spare_name(rows: DataFrame, *reserved: str) -> str:
+    """A column name that is neither used by ``rows`` nor ``reserved``."""
+    taken = {name.lower() for name in (*rows.columns, *reserved)}
     return next(name for number in count() if (name := f"_work{number}") not in taken)
 
 
@@ -75,5 +75,8 @@ def settled(table: DataFrame) -> DataFrame:
 
 
 def _joined(rows: DataFrame, key: Column, table: DataFrame, name: str, how: str) -> DataFrame:
+    # The key is computed ahead of the join, or the text that it is made from would be carried through the shuffle.
+    probe = spare_name(rows, name)
     # Packing the table hides its names and its partitioning, which leaves adaptive execution free to split a hot key.
-    return rows.join(table.select(F.struct("*").alias(name)), key == F.col(name)["key"], how)
+    packed = table.select(F.struct("*").alias(name))
+    return rows.withColumn(probe, key).join(packed, F.col(probe) == F.col(name)["key"], how).drop(probe)

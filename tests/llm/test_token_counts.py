@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import sys
 from base64 import b64decode
 from functools import partial
@@ -17,7 +18,7 @@ from tokenizers.models import BPE
 
 from caseflow.llm.token_counts import count_tokens
 from caseflow.llm.vocabularies import load_vocabulary
-from tests.llm.corpus import ODD_TEXTS, by_id, prose, rows_table, texts_table
+from tests.llm.corpus import ODD_TEXTS, by_id, plan_of, prose, rows_table, texts_table
 
 
 def vocabulary(name: str = "byte_bpe_50k.json") -> str:
@@ -75,6 +76,11 @@ def test_repeated_rows_and_shared_ids_are_counted_apart(spark):
     assert sorted(row.n_tokens for row in counted) == [0, 1, 2, 2, 2, 3, 3, 3]
 
 
+def test_texts_that_are_not_asked_for_are_not_shuffled(as_if_huge):
+    plan = plan_of(count_tokens(texts_table(as_if_huge, ["a"]), vocabulary()).drop("text"))
+    assert "Exchange hashpartitioning" in plan and not re.search(r"Exchange hashpartitioning.*\btext#", plan)
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
     Tokenizer(BPE()).save(str(tmp_path / "uncut.json"))
     with pytest.raises(ValueError, match="pre-token"):
