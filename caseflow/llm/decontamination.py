@@ -73,7 +73,7 @@ def find_contamination(
             "n_hit": F.aggregate(spans, zero, lambda words, span: words + span["end_word"] - span["first_word"]),
         }
 
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(WORD)).cast("long"))
+    counted = docs.withColumn("n_words", batched_udf(lambda text: len(_words(text)), "long")(whole_text()))
     return with_lookup(counted, document_key(), settled(hits), columns)
 
 
