@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.frames import settled, whole_text, with_lookup
-from caseflow.operators.keyed import stacked
+from caseflow.operators.keyed import lookup, stacked
 from caseflow.operators.ordered import GroupSum, RunningSum, in_order
 from caseflow.session import checkpointed
 
 # Weights are held in millionths and multiplied as whole decimals, so budgets add up exactly at any size.
 _WEIGHT_UNIT = 1_000_000
 _EXACT = "decimal(38, 0)"
+# The leading byte of a turn names its stretch of the epoch.
+_STRETCH_SHIFT = 56
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
     are drawn together. Documents without tokens are never drawn. If the corpus cannot fill the budget within
     ``max_epochs``, all of it is drawn that often.
 
-    Only sizes are sorted, a large leaf over many tasks. The texts meet one cut-off per leaf.
+    No leaf is sorted or gathered: a histogram of sizes locates its cut-off, and the texts are compared with that.
     """
     size = F.regexp_count(whole_text(), F.lit(r"\S+")) if tokens is None else tokens
     sized = docs.withColumn("n_tokens", size.cast("long"))
@@ -73,7 +75,8 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
     plans = settled(_leaf_plans(sizes.where(F.col("n_tokens") > 0), mixture))
 
     def draws(plan: Column) -> dict[str, Column]:
-        in_prefix = _turn(identity, plan["full_epochs"], mixture) <= plan["last_turn"]
+        turn = _turn(identity, plan["full_epochs"], mixture)
+        in_prefix = F.when(plan["taken"], turn <= plan["turn"]).otherwise(turn < plan["turn"])
         times = plan["full_epochs"] + F.when(in_prefix, 1).otherwise(0)
         return {"leaf_budget": plan["budget"], "epoch": F.when(times > 0, F.sequence(F.lit(0), times - 1))}
 
@@ -152,7 +155,7 @@ def _turn(identity: Column, epoch: Column, mixture: Mixture) -> Column:
 
 
 def _leaf_plans(sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    """For each leaf its ``budget``, its number of ``full_epochs`` and the ``last_turn`` that the next epoch takes."""
+    """For each leaf its ``budget``, its number of ``full_epochs`` and the cut-off in the next epoch."""
     leaves = checkpointed(sizes.groupBy("key").agg(F.sum("n_tokens").alias("available")))
     epochs = settled(
         leaves.join(leaf_budgets(leaves, mixture), "key").select(
@@ -166,16 +169,24 @@ def _leaf_plans(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     def place(plan: Column) -> dict[str, Column]:
         return {"turn": _turn(F.col("identity"), plan["full_epochs"], mixture), "rest": plan["rest"]}
 
-    turns = (
-        with_lookup(sizes, F.col("key"), epochs, place)
-        .where(F.col("rest") > 0)
-        .groupBy("key", "rest", "turn")
-        .agg(F.sum("n_tokens").alias("n_tokens"))
-    )
-    cut_offs = (
-        in_order(turns, ["key"], ["turn"], sized_by=sizes, through=RunningSum(F.col("n_tokens")))
-        .where(2 * F.col("through") - F.col("n_tokens") < 2 * F.col("rest"))
-        .groupBy("key")
-        .agg(F.max("turn").alias("last_turn"))
-    )
-    return cut_offs.join(epochs, "key", "right")
+    turns = with_lookup(sizes, F.col("key"), epochs, place).where(F.col("rest") > 0)
+    return _cut_offs(turns).join(epochs, "key", "right")
+
+
+def _cut_offs(turns: DataFrame) -> DataFrame:
+    """For each leaf the ``turn`` at which the ``rest`` of its budget runs out, and whether that turn is ``taken``.
+
+    The sums of 256 stretches of the epoch show in which one that happens, and only its documents are put in order.
+    """
+
+    def crossing(rows: DataFrame, step: str) -> DataFrame:
+        """Each leaf's step in which the rest runs out, with the ``rest`` that is left at its start."""
+        steps = rows.groupBy("key", "rest", step).agg(F.sum("n_tokens").alias("n_tokens"))
+        summed = in_order(checkpointed(steps), ["key"], [step], through=RunningSum(F.col("n_tokens")))
+        left = summed.withColumn("rest", F.col("rest") - F.col("through") + F.col("n_tokens"))
+        return left.where(F.col("rest").between(1, F.col("n_tokens")))
+
+    stretched = turns.withColumn("stretch", F.shiftright("turn", _STRETCH_SHIFT))
+    last_stretches = settled(crossing(stretched, "stretch").select("key", "stretch", "rest"))
+    contenders = lookup(stretched.drop("rest"), last_stretches, ["key", "stretch"], "inner")
+    return crossing(contenders, "turn").select("key", "turn", (2 * F.col("rest") > F.col("n_tokens")).alias("taken"))
