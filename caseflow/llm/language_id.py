@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.frames import among, batched_udf, settled, whole_text, with_fields, with_lookup
-from caseflow.operators.ordered import in_order, position
+from caseflow.llm.frames import batched_udf, settled, whole_text, with_fields
+from caseflow.operators.keyed import lookup, top_by
 from caseflow.session import checkpointed
 
 UNDETERMINED = "und"
@@ -32,6 +32,7 @@ _OTHER, _MARK, _LETTER = range(3)
 
 _MOST_LANGUAGES = 1024
 _LARGEST_EXHAUSTIVE_CODE = 5
+_SPARE_LOTS = 32
 _SHARD_ROWS = 500
 _STEPS = 300
 _PENALTY = 1e-4
@@ -130,16 +131,15 @@ def _character_classes() -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, most: int) -> DataFrame:
-    """Each language's ``most`` texts with the least hashes, ranked from 1. Only hashes are sorted."""
-    usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
-    key = F.struct("lang", F.xxhash64("text").alias("hash"))
-    hashes = checkpointed(usable.select(key.alias("key")).select("key.*").distinct())
-    ranked = in_order(hashes, ["lang"], ["hash"], rank=position()).where(F.col("rank") <= most)
-    chosen = settled(ranked.select(F.struct("lang", "hash").alias("key"), "rank"))
-    texts = with_lookup(among(usable, key, chosen), key, chosen, lambda match: {"rank": match["rank"]})
-    return texts.dropDuplicates(["lang", "rank"])
+    """Up to ``most`` different texts of each language, drawn by hash and ranked from 1."""
+    texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"), F.xxhash64("text").alias("hash"))
+    usable = texts.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    hashes = checkpointed(usable.select("lang", "hash").distinct())
+    # Each text draws a lot below its language's size. Only the low lots are ranked, however large the language.
+    lots = lookup(hashes, settled(hashes.groupBy("lang").count()), ["lang"]).withColumn("lot", F.pmod("hash", "count"))
+    ranked = top_by(lots.where(F.col("lot") < 2 * most + _SPARE_LOTS), ["lang"], ["lot", "hash"], most, "rank")
+    chosen = settled(ranked.select("lang", "hash", "rank"))
+    return lookup(usable, chosen, ["lang", "hash"], "inner").dropDuplicates(["lang", "rank"])
 
 
 def _fit(sample: DataFrame, sizes: list[int], code: np.ndarray) -> np.ndarray:
