@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from caseflow.llm.shipping import ship_library
 from caseflow.operators.keyed import fits_broadcast, size_in_bytes
 from caseflow.session import checkpointed
 
@@ -27,6 +28,7 @@ def document_key() -> Column:
 
 def batched_udf(function: Callable, returns: str) -> Callable[..., Column]:
     """Turn a function of one row's values into a column function that is fed in Arrow batches."""
+    ship_library()
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 

@@ -14,11 +14,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.frames import batched_udf, settled, whole_text, with_fields
-from caseflow.operators.keyed import lookup, top_by
+from caseflow.operators.keyed import lookup
 from caseflow.session import checkpointed
 
 UNDETERMINED = "und"
@@ -137,8 +137,9 @@ def _sample(labelled: DataFrame, most: int) -> DataFrame:
     hashes = checkpointed(usable.select("lang", "hash").distinct())
     # Each text draws a lot below its language's size. Only the low lots are ranked, however large the language.
     lots = lookup(hashes, settled(hashes.groupBy("lang").count()), ["lang"]).withColumn("lot", F.pmod("hash", "count"))
-    ranked = top_by(lots.where(F.col("lot") < 2 * most + _SPARE_LOTS), ["lang"], ["lot", "hash"], most, "rank")
-    chosen = settled(ranked.select("lang", "hash", "rank"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "hash"))
+    ranked = lots.where(F.col("lot") < 2 * most + _SPARE_LOTS).select("lang", "hash", rank.alias("rank"))
+    chosen = settled(ranked.where(F.col("rank") <= most))
     return lookup(usable, chosen, ["lang", "hash"], "inner").dropDuplicates(["lang", "rank"])
 
 

@@ -28,6 +28,7 @@ from caseflow.llm.frames import (
     whole_text,
     with_lookup,
 )
+from caseflow.llm.shipping import ship_library
 from caseflow.operators.components import component_roots
 from caseflow.operators.keyed import stacked
 from caseflow.session import checkpointed
@@ -104,6 +105,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, bucket_siz
             pending = checkpointed(among(entries, bucket, crowded))
     buckets = stacked(placed).groupBy(bucket).agg(F.collect_set("fingerprint").alias("members"))
     shared = buckets.select("members").where(F.size("members") > 1)
+    ship_library()
     return shared.mapInArrow(partial(_link_buckets, max_distance=max_distance), "node long, lesser long").distinct()
 
 

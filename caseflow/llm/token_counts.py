@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caseflow.llm.expressions import value_counts
 from caseflow.llm.frames import document_key, whole_text, with_lookup
+from caseflow.llm.shipping import ship_library
 from caseflow.llm.vocabularies import Vocabulary, load_vocabulary
 from caseflow.operators.keyed import lookup
 from caseflow.session import checkpointed
@@ -41,6 +42,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_entries: int =
 
 
 def _with_pieces(distinct: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    ship_library()
     content, counter = distinct.sparkSession.sparkContext.broadcast(vocabulary.content), vocabulary.counter
 
     @F.arrow_udf("long")

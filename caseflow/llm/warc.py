@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from caseflow.llm.frames import settled, whole_text, with_lookup
+from caseflow.llm.shipping import ship_library
 from caseflow.sources.folders import Folder
 
 SUFFIX = ".warc.zst"
@@ -73,6 +74,7 @@ def write_archives(
     target = Folder(pages.sparkSession, folder)
     if any(target.children()):
         raise FileExistsError(f"{folder} is not empty")
+    ship_library()
     captures = pages.select(
         F.col("page_id").cast("long"),
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
@@ -102,6 +104,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     A revisit has no ``payload``, but the ``payload_bytes`` and ``payload_digest`` of the page that it ``refers_to``.
     """
+    ship_library()
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
     return files.select("path").mapInArrow(_read_partition, from_arrow_schema(_RECORDS))
 
