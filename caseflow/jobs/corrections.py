@@ -13,7 +13,7 @@ from caseflow.operators import corrections as rules
 from caseflow.operators.extraction import requested_readings, retry_requests
 from caseflow.operators.keyed import broadcast_if_small, having, stacked
 from caseflow.operators.reviews import parse_reviews, requested_corrections
-from caseflow.session import checkpointed
+from caseflow.session import checkpointed, concurrently
 from caseflow.sources import layout
 from caseflow.sources.daily import refresh_days
 from caseflow.sources.tables import CHATS, CORRECTIONS, DOCUMENTS, FIELDS, REPLIES, REQUESTS, Table
@@ -63,9 +63,13 @@ def merge_corrections(warehouse: Warehouse) -> DataFrame:
         return arrange(CORRECTED_FIELDS, rules.corrected_fields(stale, winners))
 
     # Every field that a correction fits has a winner, so the untouched majority need not be searched.
-    touched = having(fields, winners, ["extraction_id"])
-    warehouse.save(UNMATCHED_CORRECTIONS, rules.unmatched_corrections(touched, corrections))
-    return refresh_days(warehouse, CORRECTED_FIELDS, dict(digests.collect()), build)
+    unmatched = rules.unmatched_corrections(having(fields, winners, ["extraction_id"]), corrections)
+    merged, _ = concurrently(
+        warehouse.spark,
+        lambda: refresh_days(warehouse, CORRECTED_FIELDS, dict(digests.collect()), build),
+        lambda: warehouse.save(UNMATCHED_CORRECTIONS, unmatched),
+    )
+    return merged
 
 
 def record_review_ids(warehouse: Warehouse) -> None:

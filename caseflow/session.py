@@ -64,8 +64,7 @@ def text_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Seque
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema))
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Submit independent Spark actions side by side, wait for all of them and raise the first failure."""
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side to the end, and return their results or raise the first failure."""
     with ThreadPoolExecutor() as pool:
-        for future in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            future.result()
+        return [future.result() for future in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
