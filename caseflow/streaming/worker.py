@@ -28,10 +28,11 @@ from caseflow.sources.tables import FIELDS, MESSAGES, REPLIES, Table
 from caseflow.sources.warehouse import Warehouse, days_of
 from caseflow.streaming.runner import start
 
+# A document is ``stirred`` from its arrival, or that of a reply for it, until a batch has looked at it.
 QUEUE = Table(
     "extraction_queue",
     """case_id string, document_id string, document_type string, gcs_uri string, message_id bigint,
-    published_at timestamp, body string, replies_from timestamp, result string, attempts int, opened boolean""",
+    published_at timestamp, body string, replies_from timestamp, result string, attempts int, stirred boolean""",
     key=DOCUMENT,
 )
 # What a batch needs to know of all fields, replies and results so far, laid out so that it reads only its own keys.
@@ -116,12 +117,13 @@ class ExtractionWorker:
         warehouse, arrivals = self.warehouse, checkpointed(arrivals.distinct())
         messages = arrivals.where(F.isnotnull("message_id"))
         invalid = messages.where(F.isnotnull("problem")).withColumns({"error": F.col("problem"), "attempts": F.lit(0)})
+        replies = arrivals.where(F.isnotnull("call_id"))
         extracted = arrivals.where(F.isnull("message_id") & F.isnull("call_id")).select(*DOCUMENT)
         concurrently(
             warehouse.spark,
-            lambda: self._enqueue(messages.where(F.isnull("problem")), extracted),
+            lambda: self._enqueue(messages.where(F.isnull("problem")), replies, extracted),
             lambda: warehouse.insert(EXTRACTED, extracted),
-            lambda: warehouse.insert(OUTCOMES, arrivals.where(F.isnotnull("call_id"))),
+            lambda: warehouse.insert(OUTCOMES, replies),
             lambda: warehouse.insert(DEAD_LETTERS, invalid),
         )
 
@@ -129,16 +131,18 @@ class ExtractionWorker:
         """Apply the replies to the queue. Documents without a decisive reply stay for the next batch."""
         warehouse, queue = self.warehouse, self._queue()
         waiting, given_up = F.col("result") == "EXTRACTING", F.col("result") == "DEAD_LETTER"
-        work = queue.where(waiting).drop("result", "attempts")
+        # With a model, the mere passing of time can make a retry due.
+        attended = F.col("stirred") | F.lit(self.model is not None)
+        work = queue.where(waiting & attended).drop("result", "attempts")
         concurrently(warehouse.spark, lambda: self._mark_cases(work), lambda: self._read_files(work))
         results = checkpointed(extraction.work_results(work, self._last_attempts(work), self.threshold))
         extracted = results.where(F.isnotnull("avg_confidence")).withColumn("body", extraction.completion_message())
         status = F.when(given_up, "FAILED").otherwise(F.col("result"))
-        statuses = results.where(~waiting | ~F.col("opened")).select("document_id", status.alias("new_status"))
+        statuses = results.select("document_id", status.alias("new_status")).distinct()
         concurrently(
             warehouse.spark,
             lambda: warehouse.insert(FIELDS, extraction.field_rows(extracted)),
-            lambda: change_document_statuses(warehouse, statuses.distinct()),
+            lambda: change_document_statuses(warehouse, statuses),
             lambda: self._change_cases(extracted),
             lambda: warehouse.insert(DEAD_LETTERS, results.where(given_up).withColumnRenamed("error_message", "error")),
         )
@@ -148,7 +152,7 @@ class ExtractionWorker:
             lambda: warehouse.insert(COMPLETIONS, extracted),
             lambda: warehouse.insert(RESULTS, stacked([results, queue]).where(~waiting)),
         )
-        self._save_queue(results.where(waiting).withColumn("opened", F.lit(True)))
+        self._save_queue(stacked([results, queue.where(~attended)]).where(waiting).withColumn("stirred", F.lit(False)))
 
     def results(self) -> DataFrame:
         """Where every document stands that the worker has been told about."""
@@ -156,7 +160,7 @@ class ExtractionWorker:
         everything = stacked([self.warehouse.read(RESULTS), self._queue()]).select(*DOCUMENT, "published_at", *shown)
         return last_by(everything, DOCUMENT, ["published_at"]).drop("published_at")
 
-    def _enqueue(self, messages: DataFrame, newly_extracted: DataFrame) -> None:
+    def _enqueue(self, messages: DataFrame, replies: DataFrame, newly_extracted: DataFrame) -> None:
         """Queue each document that is neither queued nor finished, or whose dead letter has been replayed since."""
         warehouse, queue, named = self.warehouse, self._queue(), messages.select(*DOCUMENT)
         finished = (
@@ -178,11 +182,13 @@ class ExtractionWorker:
             "replies_from": F.col("replay.published_at"),
             "result": F.when(F.col("has_fields"), "SKIPPED").otherwise("EXTRACTING"),
             "attempts": F.lit(0),
-            "opened": F.lit(False),
+            "stirred": F.lit(True),
         }
         extracted = stacked([newly_extracted, warehouse.read(EXTRACTED, matching=named)])
         checked = flagged(new, extracted, DOCUMENT, "has_fields")
-        self._save_queue(stacked([queue, checked.withColumns(entry)]))
+        answered = flagged(queue, replies, ["document_id"], "answered")
+        earlier = answered.withColumn("stirred", F.col("stirred") | F.col("answered"))
+        self._save_queue(stacked([earlier, checked.withColumns(entry)]))
 
     def _queue(self) -> DataFrame:
         return self.warehouse.saved(QUEUE.name, QUEUE.schema)
@@ -206,9 +212,7 @@ class ExtractionWorker:
         warehouse = self.warehouse
         if not (warehouse.folder / FILES_FOLDER).exists():
             return
-        # Without a model, a second look at a waiting file could not read it either.
-        readable = work if self.model else work.where(~F.col("opened"))
-        own = readable.withColumn("path", path_in(self.bucket)).where(F.isnotnull("path"))
+        own = work.withColumn("path", path_in(self.bucket)).where(F.isnotnull("path"))
         due = extraction.due_attempts(own, self._outcomes(own), self.policy)
         for replies in map(checkpointed, read_stored_documents(warehouse, due, self.model, self.quota)):
             warehouse.insert(REPLIES, replies)
@@ -217,7 +221,7 @@ class ExtractionWorker:
     def _mark_cases(self, work: DataFrame) -> None:
         if self.strict:
             begun = F.lit("EXTRACTING").alias("new_status"), F.min("published_at").alias("changed_at")
-            changes = work.where(~F.col("opened")).groupBy("case_id").agg(*begun)
+            changes = work.groupBy("case_id").agg(*begun)
             submitted = F.col("status") == "SUBMITTED"
             change_case_statuses(self.warehouse, changes, is_newer() & submitted, newest_only=True)
 
