@@ -15,7 +15,8 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from string import punctuation
 from urllib.parse import quote
 
@@ -109,6 +110,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path").mapInArrow(_read_partition, from_arrow_schema(_RECORDS))
 
 
+def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
+    """Like `read_archives`, but only for some ``entries`` of the index; nothing else is read but the dictionaries."""
+    ship_library()
+    fetch = partial(_fetch_partition, folder=Folder(entries.sparkSession, folder).uri())
+    places = entries.select("archive", "offset", "length").sortWithinPartitions("archive", "offset")
+    return places.mapInArrow(fetch, from_arrow_schema(_RECORDS))
+
+
 def _write_partition(batches: Iterable[pa.RecordBatch], folder: str, date: str, level: int) -> Iterator[pa.RecordBatch]:
     records = ((page["page_id"], _record(page, date)) for batch in batches for page in batch.to_pylist())
     opening, size = [], 0
@@ -198,18 +207,28 @@ def _read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _read_archive(path: str) -> Iterator[dict]:
     system, file = FileSystem.from_uri(quote(path, safe="/:@"))
     with system.open_input_stream(file, compression=None) as archive:
-        magic, size = _FRAME_HEADER.unpack(archive.read(_FRAME_HEADER.size))
-        if magic != DICTIONARY_MAGIC:
-            raise ValueError(f"{path} does not open with a dictionary")
-        dictionary = archive.read(size)
-        if dictionary.startswith(zstandard.FRAME_HEADER):
-            dictionary = zstandard.decompress(dictionary)
-        decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
-        for frame in _frames(archive, decompressor):
-            record = io.BytesIO(frame)
-            fields = _read_head(record)
-            if fields["warc-type"] in ("response", "revisit"):
-                yield _capture(fields, io.BytesIO(record.read(int(fields["content-length"]))))
+        yield from _captures(_frames(archive, _decompressor(archive)))
+
+
+def _fetch_partition(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(folder)
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    for name, places in groupby(entries, itemgetter("archive")):
+        with system.open_input_file(f"{root}/{name}") as archive:
+            decompressor = _decompressor(archive)
+            frames = (decompressor.decompress(archive.read_at(each["length"], each["offset"])) for each in places)
+            yield from _in_batches(_captures(frames), _RECORDS)
+
+
+def _decompressor(archive: pa.NativeFile) -> zstandard.ZstdDecompressor:
+    """Take the dictionary off the start of an archive."""
+    magic, size = _FRAME_HEADER.unpack(archive.read(_FRAME_HEADER.size))
+    if magic != DICTIONARY_MAGIC:
+        raise ValueError("An archive does not open with a dictionary")
+    dictionary = archive.read(size)
+    if dictionary.startswith(zstandard.FRAME_HEADER):
+        dictionary = zstandard.decompress(dictionary)
+    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
 
 
 def _frames(archive: pa.NativeFile, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
@@ -236,6 +255,13 @@ def _read_head(stream: io.BytesIO) -> dict[str, str]:
     return fields
 
 
+def _captures(frames: Iterable[bytes]) -> Iterator[dict]:
+    for record in map(io.BytesIO, frames):
+        fields = _read_head(record)
+        if fields.get("warc-type") in ("response", "revisit"):
+            yield _capture(fields, io.BytesIO(record.read(int(fields["content-length"]))))
+
+
 def _capture(fields: dict[str, str], block: io.BytesIO) -> dict:
     http = _read_head(block)
     digest = fields["warc-payload-digest"].removeprefix("sha1:")

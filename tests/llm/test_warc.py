@@ -13,7 +13,7 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from caseflow.llm.warc import read_archives, write_archives
+from caseflow.llm.warc import fetch_records, read_archives, write_archives
 from caseflow.sources.folders import scratch_folder
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clutter
 
@@ -88,6 +88,12 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark):
     assert len(archive) < 0.7 * without_dictionary
 
 
+def test_single_records_are_fetched_by_their_offsets(spark):
+    folder, index = archived(spark, [page(number) for number in range(100)])
+    fetched = by_id(fetch_records(index.where("page_id IN (0, 57, 99)"), folder), "page_id")
+    assert [(each.page_id, each.url, bytes(each.payload).decode()) for each in fetched] == [page(0), page(57), page(99)]
+
+
 def test_a_repeated_write_gives_the_same_bytes_whatever_the_order_of_rows(spark):
     rows, noon = [page(number) for number in range(50)], datetime(2025, 1, 1, 12, tzinfo=timezone.utc)
     folders = [archived(spark, each, captured_at=noon)[0] for each in (rows, rows[::-1])]
