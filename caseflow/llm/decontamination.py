@@ -55,8 +55,11 @@ def find_contamination(
     - ``n_words``, and ``n_hit``, the number of words in spans.
 
     Null texts and items have no words. An item with a null id causes spans but is not listed, and items that share
-    an id are listed once. An automaton takes ``automaton_bytes`` of item text, plus one item at most, which bounds
-    each broadcast; a larger benchmark takes several automata and a pass over the texts for each.
+    an id are listed once.
+
+    An automaton takes ``automaton_bytes`` of item text, plus one item at most. Its broadcast is about 8 times that,
+    and a Python worker needs about 150 times that in memory. A larger benchmark takes several automata and a pass over
+    the texts for each, so raise the bound as far as the executors allow.
     """
     context = docs.sparkSession.sparkContext
     found = stacked(_scan(docs, context.broadcast(each)) for each in _automata(items, limits, automaton_bytes))
