@@ -6,9 +6,12 @@ the columns that they are given. An empty table passes through all of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow import build_session
 from caseflow.llm.decontamination import decontaminate
 from caseflow.llm.language_id import UNDETERMINED, identify_languages, train_language_model
 from caseflow.llm.mixing import mix
@@ -80,3 +83,16 @@ def _rewritten(cleaned: DataFrame) -> DataFrame:
     n_chars = F.when(unchanged, F.col("doc.n_chars")).otherwise(F.length("clean_text"))
     doc = F.col("doc").withField("text", F.col("clean_text")).withField("n_chars", n_chars)
     return cleaned.select(doc.alias("doc")).select("doc.*")
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mixture as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
