@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.frames import batched_udf, settled, whole_text, with_fields
+from caseflow.llm.shipping import ship_library
 from caseflow.operators.keyed import lookup
 from caseflow.session import checkpointed
 
@@ -158,6 +159,7 @@ def _fit(sample: DataFrame, sizes: list[int], code: np.ndarray) -> np.ndarray:
         columns = [np.frombuffer(column, np.float32) for column in sorted(rows["weights"].to_pylist())]
         return pa.table({"bit": rows["bit"][:1], "weights": [np.mean(columns, axis=0).tobytes()]})
 
+    ship_library()
     fitted = sample.withColumn("shard", shard).groupBy("shard").applyInArrow(fit_shard, "bit long, weights binary")
     averaged = sorted(fitted.groupBy("bit").applyInArrow(average, fitted.schema).collect())
     return np.column_stack([np.frombuffer(row.weights, np.float32) for row in averaged])

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import inspect
+import os
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from importlib import resources
@@ -121,3 +124,11 @@ def test_each_stage_of_the_pipeline_acts_on_its_planted_cases_only(spark):
 def test_without_labels_the_first_stage_drops_only_texts_without_letters(spark):
     docs = spark.createDataFrame([(1, "word", None, None, None), (2, "42", None, None, None)], DOCUMENTS)
     assert [row.doc_id for row in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()] == [1]
+
+
+def test_the_pipeline_runs_as_a_script_whose_workers_cannot_import_the_library(spark, folders, tmp_path):
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    environment["PYSPARK_SUBMIT_ARGS"] = f"--conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell"
+    command = [sys.executable, corpus_pipeline.__file__, folders["sample"], "mixture"]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
+    assert spark.read.parquet(str(tmp_path / "mixture")).count() > 0
