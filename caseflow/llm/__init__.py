@@ -3,7 +3,7 @@
 They share these rules:
 
 - Documents have an integer ``doc_id`` and a ``text``. A null text counts as empty, and every text is read whole.
-- An operator keeps the columns that it is given and adds its own, which replace any of the same name.
+- An operator that adds columns keeps all others, whatever they are called, and replaces only those of its own names.
 - Every input row gets its own result, also if its id is null or repeated. An empty table gives an empty result.
 - Intermediate results go to ``spark.checkpoint.dir``, so a job survives the loss of executors.
 

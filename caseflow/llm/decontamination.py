@@ -55,7 +55,8 @@ def find_contamination(
     - ``n_words``, and ``n_hit``, the number of words in spans.
 
     Null texts and items have no words. An item with a null id causes spans but is not listed, and items that share
-    an id are listed once.
+    an id are listed once. Without items nothing is found. Repeated documents and those with a null id each get their
+    own result, and other columns stay.
 
     An automaton takes ``automaton_bytes`` of item text, plus one item at most. Its broadcast is about 8 times that,
     and a Python worker needs about 150 times that in memory. A larger benchmark takes several automata and a pass over

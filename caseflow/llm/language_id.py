@@ -80,6 +80,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     Only the text is looked at, and nothing is shuffled. A tie goes to the language that sorts first. A text that is
     null or has no letter is ``und`` with score 0 and not ambiguous, as is every text if no language was learned.
+    Each whole text is judged alone, so repeated rows and other columns stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

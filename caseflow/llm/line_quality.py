@@ -79,6 +79,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
       ``max_removed_share`` of the characters in its words.
 
     Blank lines stay. A null or empty text has all counts 0 and an empty ``clean_text``, and is too short to be kept.
+    Each whole text is judged alone, so ids, repeated rows and other columns play no part and stay as they are.
     """
     found = with_fields(docs, batched_udf(partial(_examine, rules=rules), _FINDINGS)(whole_text()))
     words = F.col("n_words")

@@ -63,7 +63,8 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
     ``tokens`` gives a document's size, by default its number of words. Documents are never cut: of its last epoch a
     leaf takes the prefix that comes nearest to its budget, the shorter one on a tie. Rows with the same id and text
     are drawn together. Documents without tokens are never drawn. If the corpus cannot fill the budget within
-    ``max_epochs``, all of it is drawn that often.
+    ``max_epochs``, all of it is drawn that often, and an empty one gives no rows. A null in a level's column is a
+    branch of its own. Other columns stay, unless they bear the name of an added one.
 
     No leaf is sorted or gathered: a histogram of sizes locates its cut-off, and the texts are compared with that.
     """

@@ -101,7 +101,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     ``(kind, value)`` may add known identifiers of any kind, such as account numbers.
 
     The graph holds each pair of pattern and identifier once, so copies of a text add no evidence. An identifier that
-    is equally likely of two kinds takes the one that sorts last. Null and empty texts have no spans.
+    is equally likely of two kinds takes the one that sorts last. Null and empty texts have no spans, and long ones are
+    searched to their end. Repeated rows and rows with a null id keep their places, and so do all other columns.
     """
     mentions = checkpointed(_mentions(docs))
     validated = mentions.where(F.isnotnull("kind")).withColumns({"validated": F.lit(True), "confidence": F.lit(1.0)})

@@ -101,7 +101,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     """Add ``secrets``, an array of ``(kind, start, end, value_start)`` in code points, by start and then by rule.
 
     A rule's matches are the leftmost that do not overlap each other; one that fails its check is dropped without a
-    second try inside it. Matches of different rules may overlap. Null and empty texts have none. Nothing is shuffled.
+    second try inside it. Matches of different rules may overlap. Null and empty texts have none.
+
+    Each whole text is scanned where it lies, so ids, repeated rows and other columns play no part and stay as they are.
     """
     scanner = _Scanner(rules)
     return with_fields(docs, batched_udf(lambda text: (list(scanner.scan(text)),), _SECRETS)(whole_text()))

@@ -62,7 +62,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits. Null and empty texts have the fingerprint
     0 and link like any other. Null ids link too, and ``component_id`` is null only if all ids of a group are.
-    Copies count as one fingerprint, and no task gets a bucket of more than ``bucket_size`` different ones.
+    Copies count as one fingerprint, and no task gets a bucket of more than ``bucket_size`` different ones. A repeated
+    row is listed again, other columns are ignored, and an empty table gives no rows.
     """
     members = _members(docs, shingle_words, max_distance, bucket_size).select("key.doc_id", "fingerprint", "group")
     names = members.groupBy(F.col("group").alias("key")).agg(F.min("doc_id").alias("doc_id"))
@@ -75,6 +76,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the `near_duplicate_groups`: the one with the smallest id, null ids last.
 
     Different texts under that id are told apart by their hashes. Of rows with the same id and text, any one stays.
+    The columns are unchanged.
     """
     members = _members(docs, shingle_words, max_distance, bucket_size).groupBy("group", "key").count()
     first = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))

@@ -27,7 +27,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_entries: int =
     """Add ``n_tokens``: how many ids the tokenizer in that file (see `load_vocabulary`) gives the whole text.
 
     No special token is added, and one that is spelled out in a text counts as its library counts it by default. A null
-    or empty text has 0.
+    or empty text has 0, and no text is truncated. Repeated rows and rows that share an id, also a null one, are counted
+    apart. Other columns stay, and an empty table stays empty.
 
     The commonest pre-tokens would be the join's hot keys. At most ``broadcast_entries`` of them, of at most 32 bytes
     each, are broadcast and summed where the texts lie; all the others are joined by a shuffle.

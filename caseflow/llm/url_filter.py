@@ -95,7 +95,8 @@ def train_url_model(
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel, threshold: float = 0.5) -> DataFrame:
     """Like `apply_rules`, and add the model's ``block_score``; where no rule fits, a score over ``threshold`` blocks.
 
-    A null URL is scored as an empty one.
+    A null URL is scored as an empty one, and a score equal to the threshold allows. Each row is judged alone, so
+    repeated rows and other columns stay as they are, and an empty table stays empty.
     """
     if model.trees is None:
         scored = pages.withColumn("block_score", F.lit(model.prior))

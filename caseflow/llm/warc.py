@@ -67,7 +67,8 @@ def write_archives(
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is stored as a
     response and the others as revisits of it. Rows that tie for that id are all responses, and a null id counts as the
-    smallest. Null html is an empty payload. Characters that a URL may not hold are percent-encoded.
+    smallest. Null html is an empty payload. Characters that a URL may not hold are percent-encoded. A repeated
+    row is archived again, other columns are ignored, and an empty table gives no archive.
 
     Each partition becomes one archive, which gets its name only when it is complete. A repeated task writes the same
     bytes under the same name.

@@ -87,3 +87,8 @@ def test_a_match_that_covers_enough_of_an_item_counts_although_it_is_short(spark
         texts_table(spark, texts), items_table(spark, [(1, QUESTION)]), Limits(min_item_coverage=0.5)
     )
     assert [row.n_hit for row in by_id(found)] == [0, 6]
+
+
+def test_an_empty_benchmark_contaminates_nothing(spark):
+    row = decontaminate(texts_table(spark, [QUESTION]), items_table(spark, [])).first()
+    assert (row.n_words, row.n_hit, row.item_ids, row.clean_text, row.kept) == (12, 0, [], QUESTION, True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from caseflow.llm.bit_slices import close_pairs
 from caseflow.llm.simhash import drop_near_duplicates, fingerprint_links, fingerprint_of, near_duplicate_groups
-from tests.llm.corpus import ODD_TEXTS, by_id, prose, rows_table, texts_table
+from tests.llm.corpus import ODD_TEXTS, by_id, prose, rows_table, texts_table, with_clutter
 
 UNSIGNED = 2**64 - 1
 
@@ -96,3 +97,12 @@ def test_exactly_one_row_of_each_group_stays(spark, as_if_huge, huge):
     assert sorted(map(tuple, left), key=str) == sorted(
         [(10, one), (5, two), (5, three), (None, four), (7, "")], key=str
     )
+
+
+def test_repeated_rows_null_ids_and_other_columns(spark):
+    rows = [(3, "a b"), (3, "a b"), (None, "A  B"), (None, prose(1, 300_000)), (3, prose(2))]
+    docs = with_clutter(rows_table(spark, rows), ["fingerprint", "component_id", "key", "group", "count", "_work0"])
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id").collect()
+    assert Counter(groups) == {(3, 3): 3, (None, 3): 1, (None, None): 1}
+    assert [list(row[2:]) for row in drop_near_duplicates(docs).collect()] == [docs.columns[2:]] * 3
+    assert near_duplicate_groups(docs.limit(0)).collect() == drop_near_duplicates(docs.limit(0)).collect() == []
