@@ -1,7 +1,8 @@
 """From raw documents to a training mixture, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All stages but the last return
-the columns that they are given. An empty table passes through all of them.
+the columns that they are given. Texts are read whole, further columns pass through whatever they are called, and
+so does an empty table.
 """
 
 from __future__ import annotations
