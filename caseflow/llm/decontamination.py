@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.frames import batched_udf, document_key, settled, whole_text, with_lookup
+from caseflow.llm.frames import batched_udf, document_key, settled, whole_text, with_fields, with_lookup
 from caseflow.llm.spans import merged, with_spans_replaced
 from caseflow.llm.suffix_automaton import SuffixAutomaton
 from caseflow.operators.keyed import stacked
@@ -77,7 +77,7 @@ def find_contamination(
             "n_hit": F.aggregate(spans, zero, lambda words, span: words + span["end_word"] - span["first_word"]),
         }
 
-    counted = docs.withColumn("n_words", batched_udf(lambda text: len(_words(text)), "long")(whole_text()))
+    counted = with_fields(docs, batched_udf(lambda text: (len(_words(text)),), "struct<n_words: long>")(whole_text()))
     return with_lookup(counted, document_key(), settled(hits), columns)
 
 

@@ -127,9 +127,9 @@ def ngram_features(text: str) -> np.ndarray | None:
 
 @cache
 def _character_classes() -> np.ndarray:
-    majors = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))[::2]
-    codes = np.frombuffer(majors.encode(), np.uint8)
-    return np.select([codes == ord("L"), codes == ord("M")], [_LETTER, _MARK], _OTHER).astype(np.uint8)
+    classes = {"L": _LETTER, "M": _MARK}
+    majors = (unicodedata.category(chr(point))[0] for point in range(sys.maxunicode + 1))
+    return np.fromiter((classes.get(major, _OTHER) for major in majors), np.uint8)
 
 
 def _sample(labelled: DataFrame, most: int) -> DataFrame:
@@ -152,7 +152,8 @@ def _fit(sample: DataFrame, sizes: list[int], code: np.ndarray) -> np.ndarray:
 
     def fit_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("label", "ascending"), ("rank", "ascending")])
-        features = np.stack([ngram_features(text.as_py()) for text in rows["text"]])
+        vectors = (ngram_features(text.as_py()) for text in rows["text"])
+        features = np.fromiter(vectors, (np.float32, _FEATURES), len(rows))
         weights = _logistic_weights(features, rows["label"].to_numpy(), code)
         return pa.table({"bit": range(code.shape[1]), "weights": [column.tobytes() for column in weights.T]})
 

@@ -9,7 +9,7 @@ import pytest
 
 from caseflow.llm.decontamination import Limits, decontaminate, find_contamination
 from caseflow.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpus import ODD_TEXTS, by_id, prose, texts_table
+from tests.llm.corpus import ODD_TEXTS, by_id, plan_of, prose, texts_table
 
 QUESTION = "Which of the following twelve words comes last in this invented question"
 
@@ -92,3 +92,8 @@ def test_a_match_that_covers_enough_of_an_item_counts_although_it_is_short(spark
 def test_an_empty_benchmark_contaminates_nothing(spark):
     row = decontaminate(texts_table(spark, [QUESTION]), items_table(spark, [])).first()
     assert (row.n_words, row.n_hit, row.item_ids, row.clean_text, row.kept) == (12, 0, [], QUESTION, True)
+
+
+def test_filtering_the_result_does_not_send_the_texts_to_python_again(spark):
+    kept = decontaminate(texts_table(spark, [QUESTION]), items_table(spark, [(1, QUESTION)])).where("kept")
+    assert plan_of(kept).count("ArrowEvalPython") == 1
