@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from caseflow.sources.tables import INPUT_TABLES
-
 
 def rows_of(frame: DataFrame) -> list[dict]:
     """A result as plain Python values, times in UTC."""
@@ -45,11 +43,9 @@ def final_plan(frame: DataFrame) -> str:
 def run_sql(folder: str, sql: str) -> list[dict]:
     """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(folder, f"{table.name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         result = connection.sql(sql)
         return [_plain(dict(zip(result.columns, row))) for row in result.fetchall()]
 
