@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from caseflow.llm.shipping import ship_library
-from caseflow.operators.keyed import fits_broadcast, size_in_bytes
+from caseflow.operators.keyed import broadcast_if_small
 from caseflow.session import checkpointed
 
 
@@ -71,9 +71,7 @@ def not_among(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
 
 def settled(table: DataFrame) -> DataFrame:
     """Compute a side table once and measure it: a small one is broadcast, so the texts it joins stay in place."""
-    stored = checkpointed(table)
-    size = stored.select(F.struct("*").cast("string").alias("row")).agg(size_in_bytes("row")).first()[0]
-    return F.broadcast(stored) if fits_broadcast(table.sparkSession, size) else stored
+    return broadcast_if_small(checkpointed(table))
 
 
 def _joined(rows: DataFrame, key: Column, table: DataFrame, name: str, how: str) -> DataFrame:

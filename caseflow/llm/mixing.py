@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.frames import settled, whole_text, with_lookup
-from caseflow.operators.keyed import lookup, stacked
+from caseflow.operators.keyed import broadcast_if_small, lookup, stacked
 from caseflow.operators.ordered import GroupSum, RunningSum, in_order
 from caseflow.session import checkpointed
 
@@ -158,7 +158,7 @@ def _turn(identity: Column, epoch: Column, mixture: Mixture) -> Column:
 def _leaf_plans(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """For each leaf its ``budget``, its number of ``full_epochs`` and the cut-off in the next epoch."""
     leaves = checkpointed(sizes.groupBy("key").agg(F.sum("n_tokens").alias("available")))
-    epochs = settled(
+    epochs = checkpointed(
         leaves.join(leaf_budgets(leaves, mixture), "key").select(
             "key",
             "budget",
@@ -170,8 +170,8 @@ def _leaf_plans(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     def place(plan: Column) -> dict[str, Column]:
         return {"turn": _turn(F.col("identity"), plan["full_epochs"], mixture), "rest": plan["rest"]}
 
-    turns = with_lookup(sizes, F.col("key"), epochs, place).where(F.col("rest") > 0)
-    return _cut_offs(turns).join(epochs, "key", "right")
+    turns = with_lookup(sizes, F.col("key"), broadcast_if_small(epochs), place).where(F.col("rest") > 0)
+    return epochs.join(_cut_offs(turns), "key", "left")
 
 
 def _cut_offs(turns: DataFrame) -> DataFrame:

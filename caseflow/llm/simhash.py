@@ -18,19 +18,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from caseflow.llm.bit_slices import BITS, least_linked
-from caseflow.llm.frames import (
-    among,
-    batched_udf,
-    document_key,
-    not_among,
-    settled,
-    spare_name,
-    whole_text,
-    with_lookup,
-)
+from caseflow.llm.frames import among, batched_udf, document_key, not_among, spare_name, whole_text, with_lookup
 from caseflow.llm.shipping import ship_library
 from caseflow.operators.components import component_roots
-from caseflow.operators.keyed import stacked
+from caseflow.operators.keyed import broadcast_if_small, stacked
 from caseflow.session import checkpointed
 
 _HASH_SEED = 42
@@ -82,13 +73,12 @@ def drop_near_duplicates(
     first = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
     keepers = members.groupBy("group").agg(first.alias("keeper")).withColumnRenamed("group", "key")
     judged = with_lookup(members, F.col("group"), keepers, lambda match: {"stays": match["keeper"] == F.col("key")})
-    contested = settled(judged.where(~F.col("stays") | (F.col("count") > 1)).select("key", "stays"))
-    undisputed, repeated = not_among(docs, document_key(), contested), contested.where("stays")
+    contested = checkpointed(judged.where(~F.col("stays") | (F.col("count") > 1)).select("key", "stays"))
+    undisputed, repeated = not_among(docs, document_key(), broadcast_if_small(contested)), contested.where("stays")
     if repeated.isEmpty():
         return undisputed
-    key = spare_name(docs)
-    once = among(docs, document_key(), repeated).withColumn(key, document_key()).dropDuplicates([key]).drop(key)
-    return undisputed.union(once)
+    key, copies = spare_name(docs), among(docs, document_key(), broadcast_if_small(repeated))
+    return undisputed.union(copies.withColumn(key, document_key()).dropDuplicates([key]).drop(key))
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, bucket_size: int = 4096) -> DataFrame:
@@ -100,11 +90,12 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2, bucket_siz
     masks, placed = [0], []
     while masks:
         entries = _refined(pending, masks, max_distance)
-        crowded = settled(entries.groupBy(bucket.alias("key")).count().where(F.col("count") > bucket_size))
-        masks = [row.mask for row in crowded.select("key.mask").distinct().collect()]
-        placed.append(not_among(entries, bucket, crowded) if masks else entries)
-        if masks:
-            pending = checkpointed(among(entries, bucket, crowded))
+        crowded = checkpointed(entries.groupBy(bucket.alias("key")).count().where(F.col("count") > bucket_size))
+        # The number of masks follows from the distance, whatever the number of fingerprints.
+        if masks := [row.mask for row in crowded.select("key.mask").distinct().collect()]:
+            crowded = broadcast_if_small(crowded)
+            pending, entries = checkpointed(among(entries, bucket, crowded)), not_among(entries, bucket, crowded)
+        placed.append(entries)
     buckets = stacked(placed).groupBy(bucket).agg(F.collect_set("fingerprint").alias("members"))
     shared = buckets.select("members").where(F.size("members") > 1)
     ship_library()

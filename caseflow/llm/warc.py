@@ -71,7 +71,7 @@ def write_archives(
     row is archived again, other columns are ignored, and an empty table gives no archive.
 
     Each partition becomes one archive, which gets its name only when it is complete. A repeated task writes the same
-    bytes under the same name.
+    bytes under the same name. The returned index is kept in the subfolder ``index``.
     """
     target = Folder(pages.sparkSession, folder)
     if any(target.children()):
@@ -96,7 +96,7 @@ def write_archives(
     )
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_partition, folder=target.uri(), date=date, level=level)
-    index, schema = (target / "_index").path, from_arrow_schema(_INDEX)
+    index, schema = (target / "index").path, from_arrow_schema(_INDEX)
     records.sortWithinPartitions("page_id", "url", "key").mapInArrow(write, schema).write.parquet(index)
     return pages.sparkSession.read.schema(schema).parquet(index)
 

@@ -11,12 +11,12 @@ import zlib
 from collections import Counter
 from importlib import resources
 
-import duckdb
 import pytest
 
 import corpus_pipeline
 from caseflow.llm import queries
 from caseflow.session import checkpointed
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.llm.corpus import DOCUMENTS, by_id, folder_of, prose, texts_table, with_clutter
 
 TABLES = ("documents", "pages", "benchmark")
@@ -33,11 +33,8 @@ def sha256(text: str) -> str:
 
 @pytest.mark.parametrize("name", ["warc_round_trip", "benchmark_overlap"])
 def test_queries_match_their_sql(spark, folders, name):
-    with duckdb.connect() as database:
-        for table in TABLES:
-            database.read_parquet(f"{folders['sample']}/{table}.parquet").create_view(table)
-        expected = database.sql((resources.files("caseflow.llm") / f"{name}.sql").read_text()).fetchall()
-    assert sorted(map(tuple, QUERIES[name](spark, folders["sample"]).collect())) == sorted(expected)
+    sql = (resources.files("caseflow.llm") / f"{name}.sql").read_text()
+    assert_same_rows(rows_of(QUERIES[name](spark, folders["sample"])), run_sql(folders["sample"], sql))
 
 
 @pytest.mark.parametrize("name", QUERIES)
