@@ -1,26 +1,31 @@
 """Token counts without token ids.
 
 A tokenizer cuts a text into pre-tokens and never merges across them, so a text's count is the sum of theirs. Spark
-cuts the texts, the tokenizer sees each distinct pre-token of the corpus once, and a join brings its number of pieces
+groups the pre-tokens of the corpus, the tokenizer sees each distinct one once, and a join brings its number of pieces
 to the documents' pre-token frequencies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.expressions import value_counts
-from caseflow.llm.frames import document_key, whole_text, with_lookup
+from caseflow.llm.frames import batched_udf, document_key, whole_text, with_lookup
 from caseflow.llm.shipping import ship_library
-from caseflow.llm.vocabularies import Vocabulary, load_vocabulary
+from caseflow.llm.vocabularies import Cutter, Vocabulary, load_vocabulary
 from caseflow.operators.keyed import lookup
 from caseflow.session import checkpointed
 
 _LONGEST_BROADCAST_BYTES = 32
+_TALLY_CHARS = 2**24
+_TALLY_ENTRIES = 2**18
+_TERMS = "array<struct<pre_token: string, amount: long>>"
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_entries: int = 500_000) -> DataFrame:
@@ -34,16 +39,38 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_entries: int =
     each, are broadcast and summed where the texts lie; all the others are joined by a shuffle.
     """
     vocabulary = load_vocabulary(tokenizer_file)
-    pre_tokens = vocabulary.pre_tokens(whole_text())
-    distinct = docs.select(F.explode(pre_tokens).alias("pre_token")).groupBy("pre_token").count()
-    counted = checkpointed(_with_pieces(distinct, vocabulary))
-    frequencies = docs.select(document_key().alias("key"), value_counts(pre_tokens).alias("counts"))
-    totals = _totals(frequencies, counted, _commonest(counted, broadcast_entries))
+    counted = checkpointed(_with_pieces(_distinct_pre_tokens(docs, vocabulary.pre_tokens), vocabulary))
+    common = docs.sparkSession.sparkContext.broadcast(_commonest(counted, broadcast_entries))
+    terms = batched_udf(partial(_terms_of, cut=vocabulary.pre_tokens, common=common), _TERMS)(whole_text())
+    # The key is computed ahead of the generator, or the text would be hashed again for each of its terms.
+    keyed = docs.select(document_key().alias("key"), terms.alias("terms"))
+    totals = _totals(keyed.select("key", F.inline_outer("terms")), counted)
     return with_lookup(docs, document_key(), totals, lambda match: {"n_tokens": F.zeroifnull(match["n_tokens"])})
 
 
-def _with_pieces(distinct: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _distinct_pre_tokens(docs: DataFrame, cut: Cutter) -> DataFrame:
+    """Each ``pre_token`` of the corpus with its ``count``."""
     ship_library()
+    tallies = docs.select(whole_text()).mapInArrow(partial(_tallies, cut=cut), "pre_token string, count long")
+    return tallies.groupBy("pre_token").agg(F.sum("count").alias("count"))
+
+
+def _tallies(batches: Iterable[pa.RecordBatch], cut: Cutter) -> Iterator[pa.RecordBatch]:
+    """Pre-aggregate a task's pre-tokens. The tally is handed on whenever it is full, which bounds its memory."""
+    texts = (text.as_py() for batch in batches for text in batch[0])
+    while True:
+        tally, chars = Counter(), 0
+        for text in texts:
+            tally.update(cut(text))
+            chars += len(text)
+            if tally and (chars >= _TALLY_CHARS or len(tally) >= _TALLY_ENTRIES):
+                break
+        if not tally:
+            return
+        yield pa.record_batch({"pre_token": list(tally), "count": list(tally.values())})
+
+
+def _with_pieces(distinct: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     content, counter = distinct.sparkSession.sparkContext.broadcast(vocabulary.content), vocabulary.counter
 
     @F.arrow_udf("long")
@@ -55,36 +82,37 @@ def _with_pieces(distinct: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return distinct.withColumn("pieces", pieces("pre_token"))
 
 
-def _commonest(counted: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` short pre-tokens, chosen from a histogram of their counts' magnitudes instead of by a sort."""
+def _commonest(counted: DataFrame, most: int) -> dict[str, int]:
+    """The pieces of at most ``most`` short pre-tokens, chosen from a histogram of their counts instead of by a sort."""
     magnitude = F.floor(F.log2("count"))
     short = counted.where(F.octet_length("pre_token") <= _LONGEST_BROADCAST_BYTES)
     taken, chosen = 0, []
     for level, entries in sorted(short.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True):
         if (taken := taken + entries) <= most:
             chosen.append(level)
-    return short.where(magnitude.isin(chosen))
+    entries = short.where(magnitude.isin(chosen)).select("pre_token", "pieces").toArrow().to_pydict()
+    return dict(zip(entries["pre_token"], entries["pieces"]))
+
+
+def _terms_of(text: str, cut: Cutter, common: Broadcast) -> list[tuple[str | None, int]]:
+    """The frequency of each rare pre-token of a text, and under a null one the pieces of all its common ones."""
+    pieces, known, rare = common.value, 0, []
+    for pre_token, frequency in Counter(cut(text)).items():
+        if (each := pieces.get(pre_token)) is None:
+            rare.append((pre_token, frequency))
+        else:
+            known += each * frequency
+    return [(None, known), *rare]
 
 
-def _totals(frequencies: DataFrame, counted: DataFrame, common: DataFrame) -> DataFrame:
+def _totals(terms: DataFrame, counted: DataFrame) -> DataFrame:
     """Each distinct document's ``n_tokens``. Repeated rows add up under one key, and are divided out again."""
-    entries = frequencies.select("key", F.posexplode_outer("counts")).select(
-        "key.*", "pos", F.col("col.value").alias("pre_token"), "col.frequency"
-    )
-    # The common pre-tokens of a document collapse into one row, whose null pre-token is salted for the join.
-    partly_summed = (
-        entries.join(F.broadcast(common.select("pre_token", "pieces")), "pre_token", "left")
-        .groupBy("doc_id", "text_hash", F.when(F.col("pieces").isNull(), F.col("pre_token")).alias("pre_token"))
-        .agg(
-            F.sum(F.col("frequency") * F.coalesce("pieces", F.lit(1))).alias("amount"),
-            F.count_if(F.col("pos") == 0).alias("copies"),
-        )
-    )
-    salt = F.when(F.isnull("pre_token"), F.hash("doc_id", "text_hash")).otherwise(0)
+    # Every row of the corpus has one term with a null pre-token, which is salted for the join.
+    salt = F.when(F.isnull("pre_token"), F.hash("key")).otherwise(0).alias("salt")
     pieces = counted.select("pre_token", "pieces", F.lit(0).alias("salt"))
     return (
-        lookup(partly_summed.withColumn("salt", salt), pieces, ["pre_token", "salt"])
+        lookup(terms.select("key.*", "pre_token", "amount", salt), pieces, ["pre_token", "salt"])
         .groupBy("doc_id", "text_hash")
-        .agg(F.expr("sum(amount * coalesce(pieces, 1)) div nullif(sum(copies), 0)").alias("n_tokens"))
+        .agg(F.expr("sum(amount * coalesce(pieces, 1)) div count_if(pre_token IS NULL)").alias("n_tokens"))
         .select(F.struct("doc_id", "text_hash").alias("key"), "n_tokens")
     )

@@ -1,43 +1,36 @@
-"""Tokenizer files as two steps: Spark cuts texts where no token can span, and the library counts what is between."""
+"""Tokenizer files as two steps: texts are cut where no token can span, and the library counts what is between."""
 
 from __future__ import annotations
 
 import base64
 import json
 import re
+import unicodedata
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 import tiktoken
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from caseflow.llm.expressions import bind
-
-# The cut of byte-level BPE, and the same for Java, whose \s is narrower than Unicode's white space.
+# The cut of byte-level BPE, and the characters that Unicode calls white space.
 _BYTE_LEVEL_CUT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPACE, _NOT_SPACE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
-_PRE_TOKEN = (
-    rf" ?\p{{L}}++|'(?:s|t|re|ve|m|ll|d)| ?\p{{N}}++| ?[^{_SPACE}\p{{L}}\p{{N}}]++"
-    rf"|{_SPACE}+(?!{_NOT_SPACE})|{_SPACE}++"
-)
-# A character that is newer than the JVM may be a letter to the tokenizer, which therefore cuts such a word itself.
-_UNASSIGNED = r"\p{Cn}"
-_UNSURE_WORD = rf" ?(?<!{_NOT_SPACE})[^{_SPACE}{_UNASSIGNED}]*+{_UNASSIGNED}{_NOT_SPACE}*+"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_BASIC_PLANE = 2**16
 
+Cutter = Callable[[str], list[str]]
 PieceCounter = Callable[[str], int]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``pre_tokens`` cuts a text column; on an executor, ``counter`` turns the file's ``content`` into a counter."""
+    """``pre_tokens`` cuts a text; on an executor, ``counter`` turns the file's ``content`` into a counter."""
 
     content: bytes
-    pre_tokens: Callable[[Column], Column]
+    pre_tokens: Cutter
     counter: Callable[[bytes], PieceCounter]
 
 
@@ -48,7 +41,7 @@ def load_vocabulary(file: str) -> Vocabulary:
     """
     content, kind = Path(file).read_bytes(), Path(file).suffix
     if kind == ".tiktoken":
-        return Vocabulary(content, partial(_byte_level, special_strings=[]), _rank_counter)
+        return Vocabulary(content, _byte_level, _rank_counter)
     if kind == ".model" and _pieces_end_with_words(content):
         return Vocabulary(content, _spaced_words, _sentencepiece_counter)
     if kind == ".json" and (cut := _cut_of(content)):
@@ -56,14 +49,14 @@ def load_vocabulary(file: str) -> Vocabulary:
     raise ValueError(f"{file} is not a tokenizer that can be counted by pre-token")
 
 
-def _cut_of(content: bytes) -> Callable[[Column], Column] | None:
+def _cut_of(content: bytes) -> Cutter | None:
     definition = json.loads(content)
     cutter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     strings = sorted((token["content"] for token in added), key=len, reverse=True)
     byte_level = cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True) and not cutter["add_prefix_space"]
     contextual = any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
     if byte_level and not contextual and not definition["normalizer"]:
-        return partial(_byte_level, special_strings=strings)
+        return partial(_around_specials, special="|".join(map(re.escape, strings))) if strings else _byte_level
     drops_white_space = cutter and not Tokenizer.from_buffer(content).pre_tokenizer.pre_tokenize_str(" \n　")
     return _words if drops_white_space and not re.search(r"\s", "".join(strings)) else None
 
@@ -73,29 +66,44 @@ def _pieces_end_with_words(content: bytes) -> bool:
     return not any("▁" in piece.lstrip("▁") for piece in model.id_to_piece(list(range(len(model)))))
 
 
-def _byte_level(text: Column, special_strings: list[str]) -> Column:
-    def cut(part: Column) -> Column:
-        careful = F.regexp_extract_all(part, F.lit(f"{_UNSURE_WORD}|{_PRE_TOKEN}"), 0)
-        return F.when(part.rlike(_UNASSIGNED), careful).otherwise(F.regexp_extract_all(part, F.lit(_PRE_TOKEN), 0))
+@cache
+def _byte_level_patterns() -> tuple[re.Pattern, re.Pattern, re.Pattern]:
+    """Patterns for a run of settled characters, for the cut of such a run, and for the cut of any text.
+
+    Libraries follow different versions of Unicode, and may disagree on whether a newer character is a letter. Settled
+    are those whose class has stood since Unicode 3.2. A word with any other stays whole, for the tokenizer to cut.
+    """
+    classes = defaultdict(list)
+    for character in map(chr, range(_BASIC_PLANE)):
+        then, now = unicodedata.ucd_3_2_0.category(character), unicodedata.category(character)
+        if then != "Cn" and then[0] == now[0] and not re.match(f"[{_SPACE}]", character):
+            classes[now[0] if now[0] in "LN" else "other"].append(re.escape(character))
+    letter, number, other = ("".join(classes[name]) for name in ("L", "N", "other"))
+    settled = letter + number + other
+    cut = rf" ?[{letter}]++|'(?:s|t|re|ve|m|ll|d)| ?[{number}]++| ?[{other}]++|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]++"
+    unsure_word = rf" ?(?<![^{_SPACE}])[{settled}]*+[^{_SPACE}]++"
+    return re.compile(f"[{settled}{_SPACE}]*+"), re.compile(cut), re.compile(f"{unsure_word}|{cut}")
+
+
+def _byte_level(text: str) -> list[str]:
+    settled, plain, careful = _byte_level_patterns()
+    return (plain if settled.fullmatch(text) else careful).findall(text)
 
-    def cut_around_specials(whole: Column) -> Column:
-        special = "|".join(map(re.escape, special_strings))
-        between = F.flatten(F.transform(F.split(whole, special), cut))
-        with_specials = F.concat(between, F.regexp_extract_all(whole, F.lit(special), 0))
-        holds_one = F.exists(F.lit(special_strings), lambda string: whole.contains(string))
-        return F.when(holds_one, with_specials).otherwise(cut(whole))
 
-    return bind(text, cut_around_specials if special_strings else cut)
+def _around_specials(text: str, special: str) -> list[str]:
+    pre_tokens = re.findall(special, text)
+    for part in re.split(special, text):
+        pre_tokens += _byte_level(part)
+    return pre_tokens
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"{_NOT_SPACE}+"), 0)
+def _words(text: str) -> list[str]:
+    return re.findall(f"[^{_SPACE}]+", text)
 
 
-def _spaced_words(text: Column) -> Column:
+def _spaced_words(text: str) -> list[str]:
     """Each word with the spaces before it. SentencePiece spells them ▁, and puts one before a non-empty text."""
-    spaced = F.when(text != "", F.concat(F.lit(" "), text)).otherwise("")
-    return F.regexp_extract_all(spaced, F.lit("[ ▁]+[^ ▁]*"), 0)
+    return re.findall("[ ▁]+[^ ▁]*", f" {text}") if text else []
 
 
 def _json_counter(content: bytes) -> PieceCounter:

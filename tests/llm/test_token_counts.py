@@ -85,3 +85,8 @@ def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
     Tokenizer(BPE()).save(str(tmp_path / "uncut.json"))
     with pytest.raises(ValueError, match="pre-token"):
         load_vocabulary(str(tmp_path / "uncut.json"))
+
+
+def test_a_task_may_hold_more_pre_tokens_than_one_tally(spark):
+    texts = [" ".join(map(str, range(start, start + 150_000))) for start in (0, 140_000, 100_000)]
+    assert_counts_match(texts_table(spark, [*texts, "", None, "7 8"]).coalesce(1), broadcast_entries=1000)
