@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from caseflow.llm.frames import batched_udf, document_key, settled, whole_text, with_fields, with_lookup
 from caseflow.llm.spans import merged, with_spans_replaced
 from caseflow.llm.suffix_automaton import SuffixAutomaton
+from caseflow.llm.window_sieve import WindowSieve
 from caseflow.operators.keyed import stacked
+from caseflow.session import checkpointed
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The ellipsis is a word, so the two sides of a cut cannot join into a new match.
@@ -28,6 +30,10 @@ GAP = "[…]"
 
 _NORMAL_FORM = bytes(byte if re.match(WORD, chr(byte)) else ord(" ") for byte in range(256)).lower()
 _SPANS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
+_FINDINGS = f"struct<n_words: long, spans: {_SPANS}, item_ids: array<string>>"
+_LARGEST_SIEVE_BYTES = 2**27
+
+_Item = tuple[str | None, list[bytes], int]
 
 
 @dataclass(frozen=True)
@@ -59,26 +65,20 @@ def find_contamination(
     own result, and other columns stay.
 
     An automaton takes ``automaton_bytes`` of item text, plus one item at most. Its broadcast is about 8 times that,
-    and a Python worker needs about 150 times that in memory. A larger benchmark takes several automata and a pass over
-    the texts for each, so raise the bound as far as the executors allow.
+    and a Python worker needs about 150 times that in memory. If one automaton holds the benchmark, the texts are read
+    once and not shuffled. A larger benchmark takes several, which see only the texts that a Bloom filter of all its
+    windows (128 MiB at most) cannot clear. The result is the same either way.
     """
-    context = docs.sparkSession.sparkContext
-    found = stacked(_scan(docs, context.broadcast(each)) for each in _automata(items, limits, automaton_bytes))
-    hits = found.distinct().groupBy("key").agg(
-        batched_udf(_united, _SPANS)(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-    )
-
-    def columns(match: Column) -> dict[str, Column]:
-        spans, zero = F.coalesce(match["spans"], F.array()), F.lit(0).cast("long")
-        return {
-            "spans": spans,
-            "item_ids": F.coalesce(match["item_ids"], F.array()),
-            "n_hit": F.aggregate(spans, zero, lambda words, span: words + span["end_word"] - span["first_word"]),
-        }
-
-    counted = with_fields(docs, batched_udf(lambda text: (len(_words(text)),), "struct<n_words: long>")(whole_text()))
-    return with_lookup(counted, document_key(), settled(hits), columns)
+    distinct = checkpointed(items.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct())
+    size = distinct.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    shards = _shards(distinct, limits, automaton_bytes)
+    if size <= automaton_bytes:
+        [shard] = shards
+        found = _scanned(docs, docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(shard)))
+    else:
+        found = _scanned_in_shards(docs, shards, WindowSieve(min(size, _LARGEST_SIEVE_BYTES)))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda hit, span: hit + span["end_word"] - span["first_word"])
+    return found.withColumn("n_hit", n_hit)
 
 
 def decontaminate(
@@ -96,35 +96,61 @@ def _words(text: str) -> list[bytes]:
     return text.encode().translate(_NORMAL_FORM).split()
 
 
-def _automata(items: DataFrame, limits: Limits, most_bytes: int) -> Iterator[SuffixAutomaton]:
-    """Automata that cover all items between them; at least one. The items arrive a partition at a time."""
-    distinct = items.select(F.col("item_id").cast("string"), whole_text()).distinct()
+def _shards(items: DataFrame, limits: Limits, most_bytes: int) -> Iterator[list[_Item]]:
+    """The items that have words, in portions for one automaton each; at least one. They arrive by the partition."""
     shard, size = [], 0
-    for item_id, text in distinct.toLocalIterator():
-        if size >= most_bytes:
-            yield SuffixAutomaton(shard)
-            shard, size = [], 0
+    for item_id, text in items.toLocalIterator():
         if words := _words(text):
+            if size >= most_bytes:
+                yield shard
+                shard, size = [], 0
             shard.append((item_id, words, limits.width(len(words))))
             size += len(text.encode())
-    yield SuffixAutomaton(shard)
+    yield shard
+
+
+def _scanned(docs: DataFrame, automaton: Broadcast) -> DataFrame:
+    """Add ``n_words``, and the ``spans`` and ``item_ids`` that one automaton finds."""
+    return with_fields(docs, batched_udf(partial(_match, shared=automaton), _FINDINGS)(whole_text()))
+
+
+def _scanned_in_shards(docs: DataFrame, shards: Iterable[list[_Item]], sieve: WindowSieve) -> DataFrame:
+    """Like `_scanned` for several automata. The corpus is read twice, however many there are."""
+    context, automata = docs.sparkSession.sparkContext, []
+    for shard in shards:
+        automata.append(context.broadcast(SuffixAutomaton(shard)))
+        for _, words, width in shard:
+            sieve.add(words, width)
+    suspects = checkpointed(_suspects(docs, context.broadcast(sieve)))
+    found = stacked(_scanned(suspects, automaton) for automaton in automata).where(F.size("spans") > 0)
+    hits = found.groupBy("key").agg(
+        batched_udf(_united, _SPANS)(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+    )
+
+    def columns(match: Column) -> dict[str, Column]:
+        return {name: F.coalesce(match[name], F.array()) for name in ("spans", "item_ids")}
+
+    counted = with_fields(docs, batched_udf(lambda text: (len(_words(text)),), "struct<n_words: long>")(whole_text()))
+    return with_lookup(counted, document_key(), settled(hits), columns)
 
 
-def _scan(docs: DataFrame, automaton: Broadcast) -> DataFrame:
-    """``(key, spans, item_ids)`` of the documents in which one automaton finds something."""
-    match = batched_udf(partial(_match, shared=automaton), f"array<struct<spans: {_SPANS}, item_ids: array<string>>>")
-    return docs.select(document_key().alias("key"), F.inline(match(whole_text())))
+def _suspects(docs: DataFrame, sieve: Broadcast) -> DataFrame:
+    """``(key, text)`` of each distinct document that may hold a window."""
+    suspect = batched_udf(lambda text: sieve.value.suspects(_words(text)), "boolean")(whole_text())
+    return docs.where(suspect).select(document_key().alias("key"), "text").distinct()
 
 
-def _match(text: str, shared: Broadcast) -> list[tuple]:
-    automaton = shared.value
-    occurrences = list(automaton.occurrences(_words(text)))
+def _match(text: str, shared: Broadcast) -> tuple[int, list[tuple], list[str]]:
+    automaton, words = shared.value, _words(text)
+    occurrences = list(automaton.occurrences(words))
     if not occurrences:
-        return []
+        return len(words), [], []
     places = [word.span() for word in re.finditer(WORD, text)]
     runs = merged((end - width, end) for end, (_, width) in occurrences)
     owners = set().union(*map(automaton.owners, {window for _, window in occurrences}))
-    return [([(first, end, places[first][0], places[end - 1][1]) for first, end in runs], sorted(owners - {None}))]
+    spans = [(first, end, places[first][0], places[end - 1][1]) for first, end in runs]
+    return len(words), spans, sorted(owners - {None})
 
 
 def _united(spans: list[dict]) -> list[tuple]:

@@ -9,6 +9,7 @@ import pytest
 
 from caseflow.llm.decontamination import Limits, decontaminate, find_contamination
 from caseflow.llm.suffix_automaton import SuffixAutomaton
+from caseflow.llm.window_sieve import WindowSieve
 from tests.llm.corpus import ODD_TEXTS, by_id, plan_of, prose, texts_table
 
 QUESTION = "Which of the following twelve words comes last in this invented question"
@@ -97,3 +98,45 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
 def test_filtering_the_result_does_not_send_the_texts_to_python_again(spark):
     kept = decontaminate(texts_table(spark, [QUESTION]), items_table(spark, [(1, QUESTION)])).where("kept")
     assert plan_of(kept).count("ArrowEvalPython") == 1
+
+
+def test_one_automaton_needs_neither_a_shuffle_nor_a_join(as_if_huge):
+    plan = plan_of(decontaminate(texts_table(as_if_huge, [QUESTION]), items_table(as_if_huge, [(1, QUESTION)])))
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize(("automaton_bytes", "passes"), [(2**20, 1), (200, 2)])
+def test_passes_over_the_corpus_do_not_grow_with_the_benchmark(spark, automaton_bytes, passes):
+    reads = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    items = [(number, prose(number, 30)) for number in range(8)]
+    docs = texts_table(spark, [prose(100), f"{prose(101)} {items[0][1]} {items[7][1]}", None])
+    watched = docs.mapInArrow(noted, docs.schema)
+    found = find_contamination(watched, items_table(spark, items), automaton_bytes=automaton_bytes)
+    assert [(row.n_hit, row.item_ids) for row in by_id(found)] == [(0, []), (60, ["0", "7"]), (0, [])]
+    assert reads.value == 3 * passes
+
+
+@pytest.mark.parametrize("size", [1, 100, 50_000])
+def test_the_sieve_misses_no_window_however_small_it_is(size):
+    rng, sieve = random.Random(size), WindowSieve(size)
+    items = [(prose(number, 20).encode().split(), rng.randint(1, 12)) for number in range(100)]
+    assert not sieve.suspects(items[0][0])
+    for words, width in items:
+        sieve.add(words, width)
+    for words, width in items:
+        assert all(sieve.suspects([b"x", *words[start : start + width]]) for start in range(len(words) - width + 1))
+    assert not sieve.suspects([])
+
+
+def test_the_sieve_clears_nearly_all_other_texts():
+    items = [prose(number, 40).encode() for number in range(300)]
+    sieve = WindowSieve(sum(map(len, items)))
+    for item in items:
+        sieve.add(item.split(), 10)
+    assert sum(sieve.suspects(prose(number, 500).encode().split()) for number in range(1000, 1200)) <= 2
