@@ -3,6 +3,9 @@
 The items' words make up a generalised suffix automaton, through which every text is streamed. Words are runs of
 anything but ASCII punctuation, white space and control characters, with A-Z in lower case, so a passage is found
 however it was re-punctuated or wrapped.
+
+A benchmark that is too large for one automaton is cut into shards. A join on the hashes of their windows sends each
+text to just those shards that it may quote, and the task that receives a shard builds its automaton.
 """
 
 from __future__ import annotations
@@ -12,16 +15,18 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.frames import batched_udf, document_key, settled, whole_text, with_fields, with_lookup
+from caseflow.llm.frames import batched_udf, document_key, mapped_rows, settled, whole_text, with_fields, with_lookup
 from caseflow.llm.spans import merged, with_spans_replaced
 from caseflow.llm.suffix_automaton import SuffixAutomaton
-from caseflow.llm.window_sieve import WindowSieve
-from caseflow.operators.keyed import stacked
+from caseflow.llm.window_sieve import WindowSieve, sieve_of, window_hashes
+from caseflow.operators.keyed import lookup
+from caseflow.operators.ordered import RunningSum, in_order
 from caseflow.session import checkpointed
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -32,8 +37,8 @@ _NORMAL_FORM = bytes(byte if re.match(WORD, chr(byte)) else ord(" ") for byte in
 _SPANS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
 _FINDINGS = f"struct<n_words: long, spans: {_SPANS}, item_ids: array<string>>"
 _LARGEST_SIEVE_BYTES = 2**27
-
-_Item = tuple[str | None, list[bytes], int]
+# A task streams this many times an automaton's own text through it, which repays building it.
+_TEXT_PER_AUTOMATON = 32
 
 
 @dataclass(frozen=True)
@@ -64,19 +69,18 @@ def find_contamination(
     an id are listed once. Without items nothing is found. Repeated documents and those with a null id each get their
     own result, and other columns stay.
 
-    An automaton takes ``automaton_bytes`` of item text, plus one item at most. Its broadcast is about 8 times that,
-    and a Python worker needs about 150 times that in memory. If one automaton holds the benchmark, the texts are read
-    once and not shuffled. A larger benchmark takes several, which see only the texts that a Bloom filter of all its
-    windows (128 MiB at most) cannot clear. The result is the same either way.
+    An automaton takes ``automaton_bytes`` of items, plus one item at most, and a Python worker needs about 150 times
+    that in memory. A benchmark that is measured to fit one is broadcast, at about 8 times its size; the texts are then
+    read once and not shuffled. Of a larger one only a Bloom filter (128 MiB at most) is broadcast, the texts are read
+    twice, and those that the filter cannot clear are shuffled. The result is the same either way.
     """
-    distinct = checkpointed(items.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct())
-    size = distinct.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    shards = _shards(distinct, limits, automaton_bytes)
+    worded = items.select(F.col("item_id").cast("string"), whole_text().alias("text")).where(F.col("text").rlike(WORD))
+    distinct = checkpointed(worded.distinct().withColumn("bytes", F.octet_length(F.concat_ws("", "item_id", "text"))))
+    size = distinct.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
     if size <= automaton_bytes:
-        [shard] = shards
-        found = _scanned(docs, docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(shard)))
+        found = _scanned(docs, _automaton(distinct.select("item_id", "text").collect(), limits))
     else:
-        found = _scanned_in_shards(docs, shards, WindowSieve(min(size, _LARGEST_SIEVE_BYTES)))
+        found = _scanned_in_shards(docs, distinct, limits, automaton_bytes, min(size, _LARGEST_SIEVE_BYTES))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda hit, span: hit + span["end_word"] - span["first_word"])
     return found.withColumn("n_hit", n_hit)
 
@@ -96,35 +100,29 @@ def _words(text: str) -> list[bytes]:
     return text.encode().translate(_NORMAL_FORM).split()
 
 
-def _shards(items: DataFrame, limits: Limits, most_bytes: int) -> Iterator[list[_Item]]:
-    """The items that have words, in portions for one automaton each; at least one. They arrive by the partition."""
-    shard, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if words := _words(text):
-            if size >= most_bytes:
-                yield shard
-                shard, size = [], 0
-            shard.append((item_id, words, limits.width(len(words))))
-            size += len(text.encode())
-    yield shard
+def _automaton(items: Iterable[tuple[str | None, str]], limits: Limits) -> SuffixAutomaton:
+    worded = ((item_id, _words(text)) for item_id, text in items)
+    return SuffixAutomaton([(item_id, words, limits.width(len(words))) for item_id, words in worded])
 
 
-def _scanned(docs: DataFrame, automaton: Broadcast) -> DataFrame:
+def _scanned(docs: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
     """Add ``n_words``, and the ``spans`` and ``item_ids`` that one automaton finds."""
-    return with_fields(docs, batched_udf(partial(_match, shared=automaton), _FINDINGS)(whole_text()))
-
-
-def _scanned_in_shards(docs: DataFrame, shards: Iterable[list[_Item]], sieve: WindowSieve) -> DataFrame:
-    """Like `_scanned` for several automata. The corpus is read twice, however many there are."""
-    context, automata = docs.sparkSession.sparkContext, []
-    for shard in shards:
-        automata.append(context.broadcast(SuffixAutomaton(shard)))
-        for _, words, width in shard:
-            sieve.add(words, width)
-    suspects = checkpointed(_suspects(docs, context.broadcast(sieve)))
-    found = stacked(_scanned(suspects, automaton) for automaton in automata).where(F.size("spans") > 0)
+    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    return with_fields(docs, batched_udf(lambda text: _match(text, shared.value), _FINDINGS)(whole_text()))
+
+
+def _scanned_in_shards(
+    docs: DataFrame, items: DataFrame, limits: Limits, automaton_bytes: int, sieve_bytes: int
+) -> DataFrame:
+    """Like `_scanned` for items that need several automata. The corpus is read twice, however many there are."""
+    shards = checkpointed(_in_shards(items, automaton_bytes))
+    windows = checkpointed(_windows(shards, limits))
+    suspects = checkpointed(_suspects(docs, sieve_of(windows, sieve_bytes)))
+    lanes = _in_lanes(shards, checkpointed(_visits(suspects, windows)), suspects, _TEXT_PER_AUTOMATON * automaton_bytes)
+    returns = f"key {suspects.schema['key'].dataType.simpleString()}, spans {_SPANS}, item_ids array<string>"
+    found = mapped_rows(lanes, partial(_scan_lanes, limits=limits), returns)
     hits = found.groupBy("key").agg(
-        batched_udf(_united, _SPANS)(F.flatten(F.collect_list("spans"))).alias("spans"),
+        batched_udf(_united, _SPANS)(F.flatten(F.collect_set("spans"))).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
     )
 
@@ -135,14 +133,68 @@ def _scanned_in_shards(docs: DataFrame, shards: Iterable[list[_Item]], sieve: Wi
     return with_lookup(counted, document_key(), settled(hits), columns)
 
 
-def _suspects(docs: DataFrame, sieve: Broadcast) -> DataFrame:
-    """``(key, text)`` of each distinct document that may hold a window."""
-    suspect = batched_udf(lambda text: sieve.value.suspects(_words(text)), "boolean")(whole_text())
-    return docs.where(suspect).select(document_key().alias("key"), "text").distinct()
+def _in_shards(items: DataFrame, most_bytes: int) -> DataFrame:
+    """Give each item a ``shard``. Items that open alike lie together, so that a text which quotes them visits few."""
+    lined_up = in_order(items, [], ["text", "item_id"], through=RunningSum(F.col("bytes")))
+    shard = F.call_function("div", F.col("through") - F.col("bytes"), F.lit(most_bytes))
+    return lined_up.select(shard.alias("shard"), "item_id", "text")
+
+
+def _windows(shards: DataFrame, limits: Limits) -> DataFrame:
+    """The distinct ``(shard, width, window)`` of all items, each window as its hash."""
+
+    def hashed(text: str) -> tuple[int, list[int]]:
+        words = _words(text)
+        width = limits.width(len(words))
+        return width, window_hashes(words, [width]).tolist()
+
+    listed = with_fields(shards, batched_udf(hashed, "struct<width: int, windows: array<long>>")("text"))
+    return listed.select("shard", "width", F.explode("windows").alias("window")).distinct()
+
+
+def _suspects(docs: DataFrame, sieve: WindowSieve) -> DataFrame:
+    """``(key, text, windows)`` of each distinct document with runs of words that pass the sieve."""
+    shared = docs.sparkSession.sparkContext.broadcast(sieve)
+    passed = batched_udf(lambda text: (shared.value.suspects(_words(text)),), "struct<windows: array<long>>")
+    sifted = with_fields(docs.select(document_key().alias("key"), whole_text().alias("text")), passed("text"))
+    return sifted.where(F.size("windows") > 0).distinct()
+
+
+def _visits(suspects: DataFrame, windows: DataFrame) -> DataFrame:
+    """``(key, bytes, shard)`` for each text and each shard that has one of its windows."""
+    holders = windows.groupBy("window").agg(F.collect_set("shard").alias("shards"))
+    sized = suspects.select("key", F.octet_length("text").alias("bytes"), "windows")
+    quoted = lookup(sized.select("key", "bytes", F.explode("windows").alias("window")), holders, ["window"], "inner")
+    return quoted.select("key", "bytes", F.explode("shards").alias("shard")).distinct()
+
+
+def _in_lanes(shards: DataFrame, visits: DataFrame, suspects: DataFrame, lane_bytes: int) -> DataFrame:
+    """Line each shard's items up ahead of its visitors. A much-quoted shard is repeated in several lanes."""
+    loads = settled(visits.groupBy("shard").agg(F.ceil(F.sum("bytes") / lane_bytes).alias("lanes")))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    hosts = lookup(shards, loads, ["shard"], "inner").withColumn("lane", every_lane)
+    routed = lookup(visits, loads, ["shard"], "inner").withColumn("lane", F.pmod(F.xxhash64("key"), "lanes"))
+    visitors = with_lookup(routed, F.col("key"), suspects.drop("windows"), lambda match: {"text": match["text"]})
+    rows = hosts.unionByName(visitors, allowMissingColumns=True).select("shard", "lane", "item_id", "key", "text")
+    return rows.repartition("shard", "lane").sortWithinPartitions("shard", "lane", F.isnotnull("key"))
+
+
+def _scan_lanes(rows: Iterable[dict], limits: Limits) -> Iterator[dict]:
+    """Stream each lane's texts through the automaton of its items. Only one automaton is held at a time."""
+    for _, lane in groupby(rows, itemgetter("shard", "lane")):
+        items, automaton = [], None
+        for row in lane:
+            if row["key"] is None:
+                items.append((row["item_id"], row["text"]))
+                continue
+            automaton = automaton or _automaton(items, limits)
+            _, spans, item_ids = _match(row["text"], automaton)
+            if spans:
+                yield {"key": row["key"], "spans": spans, "item_ids": item_ids}
 
 
-def _match(text: str, shared: Broadcast) -> tuple[int, list[tuple], list[str]]:
-    automaton, words = shared.value, _words(text)
+def _match(text: str, automaton: SuffixAutomaton) -> tuple[int, list[tuple], list[str]]:
+    words = _words(text)
     occurrences = list(automaton.occurrences(words))
     if not occurrences:
         return len(words), [], []

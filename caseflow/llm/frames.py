@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import count
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from caseflow.llm.shipping import ship_library
 from caseflow.operators.keyed import broadcast_if_small
 from caseflow.session import checkpointed
 
+_ROWS_PER_BATCH = 1024
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with nulls as empty texts and malformed UTF-8 as replacement characters."""
@@ -38,6 +40,20 @@ def batched_udf(function: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(apply, kind)
 
 
+def mapped_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], returns: str) -> DataFrame:
+    """Stream each partition's rows, in their order, through a generator of rows with the columns ``returns``."""
+    ship_library()
+    schema = DataType.fromDDL(returns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(row.as_py() for batch in batches for row in batch.to_struct_array())
+        for some in batched(results, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
 def spare_name(rows: DataFrame, *reserved: str) -> str:
     """A column name that is neither used by ``rows`` nor ``reserved``."""
     taken = {name.lower() for name in (*rows.columns, *reserved)}

@@ -1,55 +1,89 @@
-"""A Bloom filter over runs of words, which tells cheaply that a text holds none of very many such runs."""
+"""A Bloom filter over runs of words, which tells cheaply that a text holds none of very many such runs.
+
+All probes of a run fall into one block of the filter. So Spark groups the runs by block, and tasks fill the blocks
+independently of each other.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from caseflow.llm.shipping import ship_library
+
 _PROBES = 8
+_BLOCK_BYTES = 2**14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WindowSieve:
     """Never misses a window that was added. With too small a ``size`` in bytes it only raises more false alarms."""
 
-    def __init__(self, size: int):
-        self._bytes = np.zeros(size, np.uint8)
-        self._widths: set[int] = set()
-
-    def add(self, words: Sequence[bytes], width: int) -> None:
-        """Add each run of ``width`` of these words."""
-        self._widths.add(width)
-        for hashes in _window_hashes(words, [width]):
-            for _ in range(_PROBES):
-                hashes = _stirred(hashes)
-                np.bitwise_or.at(self._bytes, *self._places(hashes))
-
-    def suspects(self, words: Sequence[bytes]) -> bool:
-        """Whether any run of these words may have been added."""
-        hashes = np.concatenate([np.empty(0, np.uint64), *_window_hashes(words, self._widths)])
+    def __init__(self, size: int, widths: Collection[int]):
+        blocks = -(-size // _BLOCK_BYTES)
+        self.blocks = np.zeros((blocks, size // blocks), np.uint8)
+        self.widths = frozenset(widths)
+
+    def add(self, windows: np.ndarray) -> None:
+        """Add some `window_hashes`."""
+        probes = windows.view(np.uint64)
         for _ in range(_PROBES):
-            hashes = _stirred(hashes)
-            places, bits = self._places(hashes)
-            hashes = hashes[self._bytes[places] & bits != 0]
-            if not len(hashes):
-                return False
-        return True
+            probes = _stirred(probes)
+            np.bitwise_or.at(self.blocks, *self._places(windows, probes))
 
-    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each hash a byte, and a bit within it."""
-        return (hashes >> 24) % len(self._bytes), (1 << (hashes >> 61)).astype(np.uint8)
+    def suspects(self, words: Sequence[bytes]) -> list[int]:
+        """The distinct hashes of those runs of these words that may have been added."""
+        windows = window_hashes(words, self.widths)
+        probes = windows.view(np.uint64)
+        for _ in range(_PROBES):
+            probes = _stirred(probes)
+            places, bits = self._places(windows, probes)
+            passed = self.blocks[places] & bits != 0
+            if not passed.any():
+                return []
+            windows, probes = windows[passed], probes[passed]
+        return np.unique(windows).tolist()
 
+    def _places(self, windows: np.ndarray, probes: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """For each window its block and the byte that its probe names there, and a bit within that byte."""
+        blocks, block_bytes = self.blocks.shape
+        return (windows % blocks, (probes >> 24) % block_bytes), (1 << (probes >> 61)).astype(np.uint8)
 
-def _stirred(hashes: np.ndarray) -> np.ndarray:
-    return (hashes ^ hashes >> 32) * _MULTIPLIER
+
+def sieve_of(windows: DataFrame, size: int) -> WindowSieve:
+    """The sieve of rows ``(width, window)``, the latter from `window_hashes`. Only its ``size`` bytes are fetched."""
+    sieve = WindowSieve(size, windows.agg(F.collect_set("width")).first()[0])
+    ship_library()
+    by_block = windows.select("window").repartition(F.pmod("window", F.lit(len(sieve.blocks))))
+    for number, bits in by_block.mapInArrow(partial(_filled_blocks, size=size), "number long, bits binary").collect():
+        sieve.blocks[number] = np.frombuffer(bits, np.uint8)
+    return sieve
 
 
-def _window_hashes(words: Sequence[bytes], widths: Collection[int]) -> Iterator[np.ndarray]:
-    """For each of ``widths``, the hashes of all runs of that many words."""
+def window_hashes(words: Sequence[bytes], widths: Collection[int]) -> np.ndarray:
+    """The signed 64-bit hashes of all runs of these words that are as long as one of ``widths``."""
     runs = single = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    found = [runs[:0]]
     for width in range(1, max(widths, default=0) + 1):
         if width in widths:
-            yield runs
+            found.append(runs)
         runs = _stirred(runs[:-1]) + single[width:]
+    return np.concatenate(found).view(np.int64)
+
+
+def _filled_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    sieve = WindowSieve(size, ())
+    for batch in batches:
+        sieve.add(batch["window"].to_numpy())
+    for number in np.flatnonzero(sieve.blocks.any(axis=1)):
+        yield pa.record_batch({"number": [number], "bits": [sieve.blocks[number].tobytes()]})
+
+
+def _stirred(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> 32) * _MULTIPLIER

@@ -9,8 +9,8 @@ import pytest
 
 from caseflow.llm.decontamination import Limits, decontaminate, find_contamination
 from caseflow.llm.suffix_automaton import SuffixAutomaton
-from caseflow.llm.window_sieve import WindowSieve
-from tests.llm.corpus import ODD_TEXTS, by_id, plan_of, prose, texts_table
+from caseflow.llm.window_sieve import WindowSieve, sieve_of, window_hashes
+from tests.llm.corpus import ODD_TEXTS, by_id, plan_of, prose, rows_table, texts_table, with_clutter
 
 QUESTION = "Which of the following twelve words comes last in this invented question"
 
@@ -122,13 +122,47 @@ def test_passes_over_the_corpus_do_not_grow_with_the_benchmark(spark, automaton_
     assert reads.value == 3 * passes
 
 
+def test_a_much_quoted_shard_serves_all_its_texts_from_several_lanes(as_if_huge):
+    items = [(number, f"{prose(number, 20)} {QUESTION}" if number < 3 else prose(number, 30)) for number in range(8)]
+    texts = [f"{prose(number)} {QUESTION}" if number % 3 == 0 else prose(number) for number in range(100, 400)]
+    found = find_contamination(texts_table(as_if_huge, texts), items_table(as_if_huge, items), automaton_bytes=100)
+    expected = [(12, ["0", "1", "2"]) if text.endswith(QUESTION) else (0, []) for text in texts]
+    assert [(row.n_hit, row.item_ids) for row in by_id(found)] == expected
+
+
+def test_shards_give_repeated_rows_and_null_ids_their_own_results(spark):
+    items, clutter = [(1, QUESTION), (2, prose(2, 30)), (None, "Short item")], ["key", "shard", "lane", "windows"]
+    rows = [(1, QUESTION), (1, QUESTION), (1, prose(3)), (None, items[1][1]), (None, "a short item"), (None, None)]
+    docs = with_clutter(rows_table(spark, rows), [*clutter, "spans"])
+    found = find_contamination(docs, items_table(spark, items), automaton_bytes=50).collect()
+    hits = [(12, ["1"]), (12, ["1"]), (0, []), (30, ["2"]), (2, []), (0, [])]
+    results = [((row.doc_id, row.text), (row.n_hit, row.item_ids)) for row in found]
+    assert sorted(results, key=str) == sorted(zip(rows, hits), key=str)
+    assert all(row[name] == name for row in found for name in clutter)
+
+
+@pytest.mark.parametrize("texts", [[], [prose(50), None]], ids=["empty", "clean"])
+def test_shards_that_no_text_visits_find_nothing(spark, texts):
+    items = items_table(spark, [(number, prose(number, 30)) for number in range(4)])
+    found = find_contamination(texts_table(spark, texts), items, automaton_bytes=100)
+    assert [(row.n_hit, row.item_ids) for row in found.collect()] == [(0, [])] * len(texts)
+
+
+def test_the_sieve_that_tasks_fill_equals_one_filled_at_once(spark):
+    windows, whole = window_hashes(prose(1, 5000).encode().split(), [7]), WindowSieve(100_000, [7])
+    whole.add(windows)
+    rows = spark.createDataFrame([(7, window) for window in windows.tolist()], "width int, window long")
+    assembled = sieve_of(rows, 100_000)
+    assert len(whole.blocks) > 1 and assembled.widths == {7} and (assembled.blocks == whole.blocks).all()
+
+
 @pytest.mark.parametrize("size", [1, 100, 50_000])
 def test_the_sieve_misses_no_window_however_small_it_is(size):
-    rng, sieve = random.Random(size), WindowSieve(size)
+    rng, sieve = random.Random(size), WindowSieve(size, range(1, 13))
     items = [(prose(number, 20).encode().split(), rng.randint(1, 12)) for number in range(100)]
     assert not sieve.suspects(items[0][0])
     for words, width in items:
-        sieve.add(words, width)
+        sieve.add(window_hashes(words, [width]))
     for words, width in items:
         assert all(sieve.suspects([b"x", *words[start : start + width]]) for start in range(len(words) - width + 1))
     assert not sieve.suspects([])
@@ -136,7 +170,7 @@ def test_the_sieve_misses_no_window_however_small_it_is(size):
 
 def test_the_sieve_clears_nearly_all_other_texts():
     items = [prose(number, 40).encode() for number in range(300)]
-    sieve = WindowSieve(sum(map(len, items)))
+    sieve = WindowSieve(sum(map(len, items)), [10])
     for item in items:
-        sieve.add(item.split(), 10)
-    assert sum(sieve.suspects(prose(number, 500).encode().split()) for number in range(1000, 1200)) <= 2
+        sieve.add(window_hashes(item.split(), [10]))
+    assert sum(bool(sieve.suspects(prose(number, 500).encode().split())) for number in range(1000, 1200)) <= 2
