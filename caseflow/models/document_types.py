@@ -7,10 +7,10 @@ would drown out the wording of a form, so a term weighs as much as it is typical
 from __future__ import annotations
 
 from pyspark.ml.feature import NGram
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.operators.keyed import lookup
+from caseflow.operators.keyed import broadcast_if_small, lookup
 from caseflow.operators.text_fields import text_uploads
 from caseflow.session import checkpointed
 from caseflow.sources.warehouse import Warehouse
@@ -23,6 +23,7 @@ _SMOOTHING = 0.01
 _BLANK_EXAMPLES = 10
 # Every text has this term, so its count is the number of a type's examples.
 _ANY_TEXT = 0
+_BILLION = 1e9
 
 
 def examples(requests: DataFrame) -> DataFrame:
@@ -52,26 +53,30 @@ def predict(model: DataFrame, texts: DataFrame) -> DataFrame:
 
     That is the likeliest of the types with which it shares a term, or else the commonest; the greater name on a tie.
     """
-    counts = model.where(F.col("term") != _ANY_TEXT)
     vocabulary, commonest = model.agg(F.count_distinct("term"), F.max(F.struct("examples", "type"))["type"]).first()
     types = model.groupBy("type").agg(
         F.max("examples").alias("size"),
         F.log(_SMOOTHING / (F.sum("examples") + _SMOOTHING * vocabulary)).alias("unseen"),
     )
-    typical = F.max(F.col("examples") / (F.col("size") + _BLANK_EXAMPLES))
-    weights = lookup(counts, types, ["type"]).groupBy("term").agg(typical.alias("weight"))
-    known = lookup(texts.select("request_id", F.explode("terms").alias("term")), weights, ["term"], "inner")
-    gain = F.col("weight") * F.log1p(F.col("examples") / _SMOOTHING)
-    gains = known.join(counts, "term").groupBy("request_id", "type").agg(_exact_sum(gain).alias("gain"))
-    lengths = known.groupBy("request_id").agg(_exact_sum(F.col("weight")).alias("length"))
-    likelihood = F.log("size") + F.col("length") * F.col("unseen") + F.col("gain")
+    types = broadcast_if_small(types)
+    terms = texts.select("request_id", F.explode("terms").alias("term"))
+    # Spark's size estimate does not grow with ``explode``, so without the hints it would broadcast every text's terms.
+    known = lookup(terms, _evidence(model, types).hint("merge"), ["term"], "inner")
+    # A term's gains are unpacked only after the shuffle, and its weight is counted with the first of them.
+    gains = (
+        known.repartition("request_id")
+        .select("request_id", "weight", F.posexplode("gains").alias("place", "type", "gain"))
+        .groupBy("request_id", "type")
+        .agg(F.sum("gain").alias("gain"), F.sum(F.when(F.col("place") == 0, F.col("weight"))).alias("weight"))
+        .withColumn("length", F.sum("weight").over(Window.partitionBy("request_id")))
+    )
+    likelihood = F.log("size") + F.col("length") / _BILLION * F.col("unseen") + F.col("gain") / _BILLION
     best = (
         lookup(gains, types, ["type"])
-        .join(lengths, "request_id")
         .groupBy("request_id")
         .agg(F.max_by("type", F.struct(likelihood, "type")).alias("predicted_type"))
     )
-    predicted = texts.drop("terms").join(best, "request_id", "left")
+    predicted = texts.drop("terms").join(best.hint("merge"), "request_id", "left")
     return predicted.withColumn("predicted_type", F.coalesce("predicted_type", F.lit(commonest)))
 
 
@@ -98,9 +103,19 @@ def inferred_types(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return predicted.select("request_id", "predicted_type")
 
 
-def _exact_sum(value: Column) -> Column:
-    """Aggregate: a sum of whole billionths, so that equal texts get equal scores in any order of summation."""
-    return F.sum(F.round(value * 1e9).cast("long")) / 1e9
+def _evidence(model: DataFrame, types: DataFrame) -> DataFrame:
+    """One row per ``term``: its ``weight``, and the ``gains`` in likelihood by type that has it, all in billionths."""
+    typical = F.max(F.col("examples") / (F.col("size") + _BLANK_EXAMPLES))
+    by_type = F.map_from_entries(F.collect_list(F.struct("type", "examples")))
+    counts = lookup(model.where(F.col("term") != _ANY_TEXT), types, ["type"])
+    terms = counts.groupBy("term").agg(typical.alias("typical"), by_type.alias("by_type"))
+    gains = F.transform_values("by_type", lambda _, count: _billionths(F.col("typical") * F.log1p(count / _SMOOTHING)))
+    return terms.select("term", _billionths(F.col("typical")).alias("weight"), gains.alias("gains"))
+
+
+def _billionths(value: Column) -> Column:
+    """A value in whole billionths, so that equal texts get equal scores in any order of summation."""
+    return F.round(value * _BILLION).cast("long")
 
 
 def _is_undeclared() -> Column:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import random
+import re
+from collections import Counter
 from decimal import Decimal
 from itertools import product
 
@@ -18,8 +20,8 @@ from caseflow.plans.intake import document_upload
 from caseflow.plans.quality import correction_risk_model
 from caseflow.plans.security import application_fraud_scores
 from caseflow.sources.tables import REQUESTS
-from tests.building import at, case, correction, document, event, field, request, write_tables
-from tests.comparing import assert_same_rows, keyed, rows_of, run_sql, values_of
+from tests.building import at, case, correction, document, event, field, request, with_settings, write_tables
+from tests.comparing import assert_same_rows, keyed, planned, rows_of, run_sql, values_of
 
 FIELD_LABELS = """
     SELECT DISTINCT extraction_id,
@@ -79,6 +81,39 @@ def test_there_is_no_limit_on_the_number_of_types(spark, given):
     assert len(learned) > 550 and all(row["predicted_type"] == row["declared_type"] for row in learned)
 
 
+def test_only_the_types_are_broadcast_however_small_the_texts_seem(spark):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    # Spark takes these 50,000 terms for a few kilobytes.
+    terms = F.sequence(F.col("id") * 1000 + 1, F.col("id") * 1000 + 1000).alias("terms")
+    declared = (F.col("id") % 2).cast("string").alias("declared_type")
+    texts = session.range(50).select(F.col("id").alias("request_id"), declared, terms)
+    predicted = document_types.predict(document_types.fit(texts), texts)
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#", planned(predicted))) == {"type"}
+    assert values_of(predicted, "request_id", "predicted_type") == [(number, str(number % 2)) for number in range(50)]
+
+
+def test_predictions_from_terms_that_types_share_equal_a_loop(as_if_huge):
+    dice = random.Random(5)
+    rows = [(number, dice.choice("aaabbcd"), dice.sample(range(1, 60), 6)) for number in range(200)]
+    sizes = Counter(name for _, name, _ in rows[:40])
+    counts = Counter((name, term) for _, name, terms in rows[:40] for term in [0, *terms])
+    vocabulary = len({term for _, term in counts})
+
+    def likelihood(name: str, terms: list[int]) -> float:
+        total = sum(count for (each, _), count in counts.items() if each == name) + 0.01 * vocabulary
+        weights = {term: max(counts[each, term] / (size + 10) for each, size in sizes.items()) for term in terms}
+        evidence = sum(weight * math.log((counts[name, term] + 0.01) / total) for term, weight in weights.items())
+        return math.log(sizes[name]) + evidence
+
+    def likeliest(terms: list[int]) -> str:
+        return max((likelihood(name, terms), name) for name in sizes if any(counts[name, term] for term in terms))[1]
+
+    texts = as_if_huge.createDataFrame(rows, "request_id long, declared_type string, terms array<long>")
+    predicted = document_types.predict(document_types.fit(texts.where("request_id < 40")), texts)
+    expected = [(number, likeliest(terms)) for number, _, terms in rows]
+    assert values_of(predicted, "request_id", "predicted_type") == expected
+
+
 def test_test_labels_do_not_influence_predictions(spark, folders):
     warehouse = Warehouse(spark, base=folders["sample"])
     requests = warehouse.read(REQUESTS)
