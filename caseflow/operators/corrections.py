current_fields_view: shuffle field values once, by id

Symptom: The view shuffled five times the bytes of the tables it reads.
Evidence: On the large input (0.04 GB) it wrote 206 MB of shuffle and read 207. Every field moved four times: to drop re-read documents (46 MB), drop copies (51), resolve corrections by name (39) and join the winners (54).
Fix: One pass over the key columns finds the fields of documents that were read again or corrected by name. Values then move once, by id, and that shuffle drops copies and replaced fields and joins the corrections. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 435 -> 489 s, shuffle 2.15 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 186 -> 189 MB; at 6 GB of input CPU 1202 -> 1250 s, shuffle 14.58 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.26 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 260 -> 235 MB; with hot keys, at 1 GB of input CPU 401 -> 377 s, shuffle 2.14 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 188 MB.

@@ -69,15 +69,22 @@ def fields_as_reviewed(
 
     A document with one of the new ``readings`` has only that ``version``, 2, whose fields go by their position. Of
     corrections at one instant, a requested one wins.
+
+    Whatever concerns a whole document is traced to ids on the fields' key columns, so values are shuffled only by id.
     """
-    read = (*FIELD, "value", "confidence")
-    first = FIELDS.once(lacking(fields, readings, ["document_id"]), *read)
+    read, has_id = (*FIELD, "value", "confidence"), F.isnotnull("extraction_id")
+    made = stacked([corrections, requested])
+    affected = _affected_fields(fields.where(has_id), readings, made)
+    stored = FIELDS.once(fields.where(has_id), *read, by_key=True)
+    first = lacking(stored, affected.where("replaced"), ["document_id"], via="extraction_id")
+    without_id = FIELDS.once(lacking(fields.where(~has_id), readings, ["document_id"]), *read)
     second = field_rows(readings).select("extraction_id", *read, "position")
-    latest = stacked([first, second])
     order = ("review_timestamp", "request_id", "position", "correction_id")
     details = ("corrected_value", "reviewer_id", "review_id")
-    winners = winning_corrections(stacked([fields, second]), stacked([corrections, requested]), *details, order=order)
-    return latest.join(winners, "extraction_id", "left").select(
+    winners = winning_corrections(stacked([affected, second]), made, *details, order=order)
+    # The versions are joined one by one; stacked, they would be shuffled again.
+    reviewed = [version.join(winners, "extraction_id", "left") for version in (first, second)]
+    return stacked([*reviewed, without_id]).select(
         "document_id",
         F.coalesce(F.col("position").cast("string"), "extraction_id").alias("field_ref"),
         F.when(F.isnull("position"), 1).otherwise(2).alias("version"),
@@ -92,6 +99,17 @@ def fields_as_reviewed(
     )
 
 
+def _affected_fields(fields: DataFrame, readings: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The key columns of the fields whose document has a correction by name, or is ``replaced`` by a new reading."""
+    _, by_name = by_id_and_by_name(corrections)
+    documents = (
+        stacked([by_name.select("document_id"), readings.select("document_id", F.lit(True).alias("replaced"))])
+        .groupBy("document_id")
+        .agg(F.bool_or("replaced").alias("replaced"))
+    )
+    return FIELDS.once(lookup(fields, documents, ["document_id"], "inner"), *FIELD, "replaced", by_key=True)
+
+
 def uncorrected(fields: DataFrame, corrections: DataFrame) -> DataFrame:
     """The fields to which no correction applies."""
     by_id, by_name = by_id_and_by_name(corrections)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.caseflow.broadcast.maxKeyBytes"
@@ -34,9 +34,18 @@ def having(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     return lookup(rows, others.select(*on).distinct(), on, "left_semi")
 
 
-def lacking(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``others``."""
-    return lookup(rows, others.select(*on).distinct(), on, "left_anti")
+def lacking(rows: DataFrame, others: DataFrame, on: Sequence[str], via: str | None = None) -> DataFrame:
+    """The rows whose key does not occur in ``others``.
+
+    With ``via``, only the others that agree with the row in that column count, and the join is partitioned by it
+    instead of by the key.
+    """
+    if via is None:
+        return lookup(rows, others.select(*on).distinct(), on, "left_anti")
+    keys = F.collect_set(F.struct(*on)).over(Window.partitionBy(via))
+    listed = others.dropna(subset=list(on)).select(F.col(via).alias("_via"), keys.alias("_keys"))
+    occurs = (F.col(via) == F.col("_via")) & F.array_contains("_keys", F.struct(*on))
+    return rows.join(listed.dropDuplicates(["_via"]), occurs, "left_anti")
 
 
 def flagged(rows: DataFrame, others: DataFrame, on: Sequence[str], flag: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,10 +45,18 @@ class Table:
         """The name of a row's first required column that is null; null for a complete row."""
         return F.coalesce(*[F.when(F.isnull(field.name), field.name) for field in self.schema if not field.nullable])
 
-    def once(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """The key and ``columns`` of each row, copies dropped. Only those columns are read and shuffled."""
+    def once(self, rows: DataFrame, *columns: str, by_key: bool = False) -> DataFrame:
+        """The key and ``columns`` of each row, copies dropped. Only those columns are read and shuffled.
+
+        With ``by_key`` the rows come out partitioned and sorted by the key, so a join on it moves them no further.
+        """
         narrow = rows.select(*dict.fromkeys(self.key + columns))
-        return narrow if self.is_vouched_for(rows) else narrow.distinct()
+        if not by_key:
+            return narrow if self.is_vouched_for(rows) else narrow.distinct()
+        # Equal rows share a rank, which is the row number of the first of them.
+        same_key = Window.partitionBy(*self.key).orderBy(*(columns or self.key))
+        is_first = F.rank().over(same_key) == F.row_number().over(same_key)
+        return narrow.withColumn("_first", is_first).where("_first").drop("_first")
 
     def vouch_for(self, rows: DataFrame) -> DataFrame:
         """Note on ``rows`` that they hold no copies, which spares `once` its shuffle.
