@@ -57,6 +57,7 @@ def change_case_statuses(
 
 def change_document_statuses(warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge ``changes`` (``document_id`` and ``new_status``, one per document) into the documents."""
-    touched = warehouse.read(DOCUMENTS, matching=changes.select("document_id")).distinct()
+    stored = warehouse.read(DOCUMENTS, matching=changes.select("document_id"))
+    touched = DOCUMENTS.once(stored, *DOCUMENTS.columns, by_key=True)
     changed = touched.join(changes, "document_id").where(F.col("status") != F.col("new_status"))
     warehouse.update(DOCUMENTS, changed.withColumn("status", F.col("new_status")))

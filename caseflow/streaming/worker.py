@@ -135,13 +135,14 @@ class ExtractionWorker:
         attended = F.col("stirred") | F.lit(self.model is not None)
         work = queue.where(waiting & attended).drop("result", "attempts")
         concurrently(warehouse.spark, lambda: self._mark_cases(work), lambda: self._read_files(work))
-        results = checkpointed(extraction.work_results(work, self._last_attempts(work), self.threshold))
+        last, successes = self._last_attempts(work)
+        results = checkpointed(extraction.work_results(work, last, successes, self.threshold))
         extracted = results.where(F.isnotnull("avg_confidence")).withColumn("body", extraction.completion_message())
         status = F.when(given_up, "FAILED").otherwise(F.col("result"))
         statuses = results.select("document_id", status.alias("new_status")).distinct()
         concurrently(
             warehouse.spark,
-            lambda: warehouse.insert(FIELDS, extraction.field_rows(extracted)),
+            lambda: warehouse.insert(FIELDS, extraction.field_rows(extracted), likely_new=True),
             lambda: change_document_statuses(warehouse, statuses),
             lambda: self._change_cases(extracted),
             lambda: warehouse.insert(DEAD_LETTERS, results.where(given_up).withColumnRenamed("error_message", "error")),
@@ -171,8 +172,10 @@ class ExtractionWorker:
         replays = having(messages, republished_messages(warehouse), MESSAGES.key)
         replayed = replays.groupBy(*DOCUMENT).agg(F.max(F.struct(*PUBLICATION)).alias("replay"))
         reopened = (F.col("last.result") == "DEAD_LETTER") & (F.col("replay.published_at") > F.col("last.published_at"))
+        extracted = stacked([newly_extracted, warehouse.read(EXTRACTED, matching=named)])
+        checked = flagged(first_by(messages, DOCUMENT, PUBLICATION), extracted, DOCUMENT, "has_fields", grouped=True)
         new = (
-            lacking(first_by(messages, DOCUMENT, PUBLICATION), queue, DOCUMENT)
+            lacking(checked, queue, DOCUMENT)
             .join(finished, list(DOCUMENT), "left")
             .join(replayed, list(DOCUMENT), "left")
             .where(F.isnull("last") | reopened)
@@ -184,11 +187,9 @@ class ExtractionWorker:
             "attempts": F.lit(0),
             "stirred": F.lit(True),
         }
-        extracted = stacked([newly_extracted, warehouse.read(EXTRACTED, matching=named)])
-        checked = flagged(new, extracted, DOCUMENT, "has_fields")
         answered = flagged(queue, replies, ["document_id"], "answered")
         earlier = answered.withColumn("stirred", F.col("stirred") | F.col("answered"))
-        self._save_queue(stacked([earlier, checked.withColumns(entry)]))
+        self._save_queue(stacked([earlier, new.withColumns(entry)]))
 
     def _queue(self) -> DataFrame:
         return self.warehouse.saved(QUEUE.name, QUEUE.schema)
@@ -202,11 +203,10 @@ class ExtractionWorker:
     def _stored_replies(self, calls: DataFrame) -> DataFrame:
         return self.warehouse.read(REPLIES, days_of(calls, REPLIES.time), matching=calls.select("call_id"))
 
-    def _last_attempts(self, work: DataFrame) -> DataFrame:
-        """Choose each document's last attempt from the outcomes, and fetch the entities of the successful ones only."""
+    def _last_attempts(self, work: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Choose each document's last attempt from the outcomes, and fetch the replies of the successful ones only."""
         last = checkpointed(extraction.last_attempts(work, self._outcomes(work), self.policy))
-        successes = self._stored_replies(last.where(F.col("action") == "ack"))
-        return last.join(successes.select("call_id", "entities"), "call_id", "left")
+        return last, self._stored_replies(last.where(F.col("action") == "ack"))
 
     def _read_files(self, work: DataFrame) -> None:
         warehouse = self.warehouse

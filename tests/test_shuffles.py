@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow import Warehouse
 from caseflow.jobs.corrections import create_current_fields_view
-from tests.building import at, chat, correction, document, entities, field, reply, with_settings
+from caseflow.operators.extraction import RetryPolicy, last_attempts, work_results
+from caseflow.operators.keyed import BROADCAST_LIMIT_SETTING
+from caseflow.plans.extraction import extraction_worker_stream
+from caseflow.sources.tables import DOCUMENTS, FIELDS, REPLIES
+from caseflow.streaming.worker import QUEUE
+from tests.building import announcement, at, chat, correction, document, entities, field, message, reply, with_settings
 from tests.comparing import values_of
 
 FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {**FIXED_PLANS, BROADCAST_LIMIT_SETTING: "0"}
 
 
 def rows_shuffled(frame: DataFrame, column: str) -> int:
@@ -25,6 +33,28 @@ def rows_shuffled(frame: DataFrame, column: str) -> int:
     return count(frame._jdf.queryExecution().executedPlan())
 
 
+class MeteredWarehouse(Warehouse):
+    """Notes, at the first write of each table in ``watched``, the `rows_shuffled` with the column named there."""
+
+    def __init__(self, spark: SparkSession, base: str, watched: dict[str, str]):
+        super().__init__(spark, base=base)
+        self.watched, self.shuffled = watched, {}
+
+    def append(self, table, rows):
+        super().append(table, self._metered(table.name, rows))
+
+    def update(self, table, rows):
+        super().update(table, self._metered(table.name, rows))
+
+    def save(self, name, rows):
+        return super().save(name, self._metered(name, rows))
+
+    def _metered(self, name: str, rows: DataFrame) -> DataFrame:
+        if name in self.watched and name not in self.shuffled:
+            self.shuffled[name] = rows_shuffled(rows, self.watched[name])
+        return rows
+
+
 def test_the_view_shuffles_each_value_once(spark, given):
     base = given(*[field() for _ in range(10)], correction()).base
     view = create_current_fields_view(Warehouse(with_settings(spark, FIXED_PLANS), base=base))
@@ -57,3 +87,62 @@ def test_the_view_keeps_fields_with_null_keys_or_repeated_ids_apart(spark, given
         ("D1", "shared", 1, "x", "by id"),
         ("again", "0", 2, "x", "new"),
     ]
+
+
+def test_the_worker_shuffles_each_message_and_document_once_to_join_it(spark, given):
+    rows = [row for name in "ABC" for row in (announcement(name), document(name), reply(document_id=name))]
+    watched = {QUEUE.name: "body", DOCUMENTS.name: "gcs_uri"}
+    warehouse = MeteredWarehouse(with_settings(spark, FIXED_PLANS), given(*rows, field()).base, watched)
+    extraction_worker_stream(warehouse.spark, warehouse)
+    # The one shuffle of a message carries it inside the aggregate that picks a document's first.
+    assert warehouse.shuffled == {QUEUE.name: 0, DOCUMENTS.name: 3}
+
+
+def test_entities_are_shuffled_once_on_their_way_to_the_results(spark, given):
+    rows = [row for name in "ABC" for row in (document(name), reply(document_id=name, entities=entities(0.9)))]
+    warehouse = Warehouse(with_settings(spark, FIXED_PLANS), base=given(*rows).base)
+    work = warehouse.read(DOCUMENTS).withColumn("replies_from", F.lit(None).cast("timestamp"))
+    last = last_attempts(work, warehouse.read(REPLIES).drop("entities"), RetryPolicy())
+    assert rows_shuffled(work_results(work, last, warehouse.read(REPLIES)), "entities") == 3
+
+
+def test_the_worker_does_not_shuffle_many_fields_to_learn_that_they_are_new(spark, given):
+    base = given(announcement("D1"), reply(entities=entities(0.9, 0.8)), field(document_id="other")).base
+    warehouse = MeteredWarehouse(with_settings(spark, NO_BROADCASTS), base, {FIELDS.name: "value"})
+    extraction_worker_stream(warehouse.spark, warehouse)
+    assert warehouse.shuffled == {FIELDS.name: 0}
+    assert values_of(warehouse.read(FIELDS), "document_id") == ["D1", "D1", "other"]
+
+
+@pytest.mark.parametrize("offered", [[], ["new"], ["stored"], ["new", "stored"], [None, "new", "new"]], ids=str)
+def test_rows_that_are_likely_new_are_still_held_against_the_stored_ones(spark, given, offered):
+    session = with_settings(spark, NO_BROADCASTS)
+    warehouse = Warehouse(session, base=given(field("stored"), field("stored"), field(extraction_id=None)).base)
+    rows = Warehouse(session, base=given(*[field(extraction_id=name) for name in offered]).base).read(FIELDS)
+    absent = warehouse.absent(FIELDS, rows, likely_new=True)
+    assert values_of(absent, "extraction_id") == [name for name in offered if name != "stored"]
+
+
+def test_the_worker_copes_with_copies_null_keys_and_a_document_of_several_cases(as_if_huge, given):
+    # Rows that break the tables' rules, made up for the test.
+    base = given(
+        *[document("D1"), announcement("D1"), field(case_id="C3")] * 2,
+        *[announcement("D1", name) for name in ("C2", "C3")],
+        *[announcement(name) for name in ("blank", "unanswered")],
+        message(body=None),
+        field(case_id=None, document_id="blank"),
+        reply(entities=entities(0.9)),
+        reply(document_id="blank", entities=None),
+        reply(document_id=None, entities=entities(0.1)),
+    ).base
+    warehouse = Warehouse(as_if_huge, base=base)
+    results = extraction_worker_stream(as_if_huge, warehouse)
+    assert values_of(results, "case_id", "document_id", "result", "attempts", "fields_extracted") == [
+        ("C1", "D1", "EXTRACTED", 1, 1),
+        ("C1", "blank", "NEEDS_REVIEW", 1, 0),
+        ("C1", "unanswered", "EXTRACTING", 0, None),
+        ("C2", "D1", "EXTRACTED", 1, 1),
+        ("C3", "D1", "SKIPPED", 0, None),
+    ]
+    assert values_of(warehouse.read(FIELDS).where("field_name = 'field_0'"), "case_id") == ["C1", "C2"]
+    assert values_of(warehouse.read(DOCUMENTS), "status") == ["EXTRACTED"]
