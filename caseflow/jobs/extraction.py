extraction_field_rows: shuffle less to find out what is new

Symptom: The job shuffled more bytes than it reads, and far more once its new field ids outgrew the broadcast limit.
Evidence: On the large input (0.03 GB) it wrote and read 42 MB of shuffle: 20 for the replies, 12 to write by day and 10 to find the unprocessed documents, which moved every document twice. Past the broadcast limit, whole field rows also moved just to learn that they are new.
Fix: Processed documents are dropped first, and copies in the shuffle that the join with the replies needs anyway. Many new fields are compared with the stored ones by hashes of the ids. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 252 -> 295 s, shuffle 0.79 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 570 -> 588 s, shuffle 4.78 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 273 -> 302 MB; with hot keys, at 1 GB of input CPU 322 -> 348 s, shuffle 0.88 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -33,7 +33,7 @@ def store_new_fields(warehouse: Warehouse) -> DataFrame:
     """Append the fields of every document that has a successful reply but no fields yet; returns those rows."""
     replies, documents, fields = map(warehouse.read, (REPLIES, DOCUMENTS, FIELDS))
     rows = checkpointed(extraction.new_field_rows(replies, documents, fields))
-    warehouse.insert(FIELDS, rows)
+    warehouse.insert(FIELDS, rows, likely_new=True)
     return rows
 
 

@@ -86,7 +86,7 @@ def field_rows(readings: DataFrame) -> DataFrame:
 
 def new_field_rows(replies: DataFrame, documents: DataFrame, fields: DataFrame) -> DataFrame:
     """The field rows of the first successful reply for every document that has none yet."""
-    unprocessed = lacking(DOCUMENTS.once(documents, "case_id", "document_type"), fields, DOCUMENT)
+    unprocessed = DOCUMENTS.once(lacking(documents, fields, DOCUMENT), "case_id", "document_type", by_key=True)
     first_replies = first_by(successful(replies, "entities"), ["document_id"], REPLY_ORDER)
     return field_rows(unprocessed.join(first_replies, "document_id"))
 

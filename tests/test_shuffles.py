@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from caseflow import Warehouse
 from caseflow.jobs.corrections import create_current_fields_view
-from caseflow.operators.extraction import RetryPolicy, last_attempts, work_results
+from caseflow.operators.extraction import RetryPolicy, last_attempts, new_field_rows, work_results
 from caseflow.operators.keyed import BROADCAST_LIMIT_SETTING
-from caseflow.plans.extraction import extraction_worker_stream
+from caseflow.plans.extraction import extraction_field_rows, extraction_worker_stream
 from caseflow.sources.tables import DOCUMENTS, FIELDS, REPLIES
 from caseflow.streaming.worker import QUEUE
 from tests.building import announcement, at, chat, correction, document, entities, field, message, reply, with_settings
@@ -106,12 +106,13 @@ def test_entities_are_shuffled_once_on_their_way_to_the_results(spark, given):
     assert rows_shuffled(work_results(work, last, warehouse.read(REPLIES)), "entities") == 3
 
 
-def test_the_worker_does_not_shuffle_many_fields_to_learn_that_they_are_new(spark, given):
-    base = given(announcement("D1"), reply(entities=entities(0.9, 0.8)), field(document_id="other")).base
+@pytest.mark.parametrize("job", [extraction_worker_stream, extraction_field_rows])
+def test_many_fields_are_not_shuffled_to_learn_that_they_are_new(spark, given, job):
+    base = given(document("D1"), announcement("D1"), reply(entities=entities(0.9, 0.8)), field(document_id="D2")).base
     warehouse = MeteredWarehouse(with_settings(spark, NO_BROADCASTS), base, {FIELDS.name: "value"})
-    extraction_worker_stream(warehouse.spark, warehouse)
+    job(warehouse.spark, warehouse)
     assert warehouse.shuffled == {FIELDS.name: 0}
-    assert values_of(warehouse.read(FIELDS), "document_id") == ["D1", "D1", "other"]
+    assert values_of(warehouse.read(FIELDS), "document_id") == ["D1", "D1", "D2"]
 
 
 @pytest.mark.parametrize("offered", [[], ["new"], ["stored"], ["new", "stored"], [None, "new", "new"]], ids=str)
@@ -146,3 +147,33 @@ def test_the_worker_copes_with_copies_null_keys_and_a_document_of_several_cases(
     ]
     assert values_of(warehouse.read(FIELDS).where("field_name = 'field_0'"), "case_id") == ["C1", "C2"]
     assert values_of(warehouse.read(DOCUMENTS), "status") == ["EXTRACTED"]
+
+
+def test_only_unprocessed_documents_are_shuffled_a_second_time(spark, given):
+    base = given(*map(document, "ABCD"), *[field(document_id=name) for name in "ABC"]).base
+    warehouse = Warehouse(with_settings(spark, FIXED_PLANS), base=base)
+    assert rows_shuffled(new_field_rows(*map(warehouse.read, (REPLIES, DOCUMENTS, FIELDS))), "document_type") == 4 + 1
+
+
+def test_field_rows_cope_with_copies_null_keys_and_a_rerun(as_if_huge, given):
+    # Rows that break the tables' rules, made up for the test.
+    base = given(
+        *[document("copied"), document("done"), field(document_id="done")] * 2,
+        *[document("shared", case_id=name) for name in ("C1", "C2", "C3")],
+        field(document_id="shared"),
+        document("caseless", case_id=None, document_type=None),
+        field(document_id="caseless", case_id=None),
+        document("blank"),
+        document(document_id=None),
+        *[reply(document_id=name, entities=entities(0.9)) for name in ("copied", "done", "shared", "caseless", None)],
+        reply(document_id="blank", entities=None),
+    ).base
+    warehouse = Warehouse(as_if_huge, base=base)
+    assert values_of(extraction_field_rows(as_if_huge, warehouse), "document_id", "case_id", "processor") == [
+        ("caseless", None, "form"),
+        ("copied", "C1", "identity"),
+        ("shared", "C2", "identity"),
+        ("shared", "C3", "identity"),
+    ]
+    extraction_field_rows(as_if_huge, warehouse)
+    assert warehouse.read(FIELDS).where("field_name = 'field_0'").count() == 4
